@@ -1,0 +1,20 @@
+"""Quoting for values and names that are placed in SQL expressions."""
+
+from collections.abc import Iterable
+
+
+def literal(text: str) -> str:
+    """A string literal that stands for exactly ``text``."""
+    # Spark would expand ${...} as a variable before parsing, so that brace is escaped too.
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, texts))
+
+
+def identifier(name: str) -> str:
+    """A column or field name that may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"

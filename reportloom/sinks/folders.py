@@ -1,0 +1,38 @@
+"""Small marker files on whatever file system Spark is configured for."""
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop, with the session's own settings and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
+        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def names(self) -> list[str]:
+        """What lies directly in the folder; nothing if the folder does not exist."""
+        if not self._system.exists(self._path):
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all."""
+        draft = self._child(f"{name}.draft")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        if not self._system.rename(draft, self._child(name)):
+            raise OSError(f"could not finish writing {self._child(name).toString()}")
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._path, name)
