@@ -19,7 +19,9 @@ def freshness(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     # From a checkpoint this side is shuffled afresh, which lets adaptive execution split a huge series.
     served = checkpointed(
-        snapshots.groupBy(*SERIES).agg(F.count("*").alias("good"), F.max(F.struct(*SERIES_ORDER)).alias("served"))
+        requests.join(snapshots, "run_id", "left_semi")
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("good"), F.max(F.struct(*SERIES_ORDER)).alias("served"))
     )
     age = requests.agg(F.max("requested_at")).scalar() - F.col("served_at")
     return (

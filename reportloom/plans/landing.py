@@ -12,7 +12,7 @@ from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
 from reportloom.sources.tables import read_table
 
-# A run determines the other key columns. They are listed so that filters on them reach the files.
+# Run and page identify a row. The other key columns are listed so that filters on them reach the files.
 LANDING = Table(
     "landing",
     partition_by=("report", "scope_folder"),
@@ -39,9 +39,8 @@ def land_responses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             F.expr("count(in_delivery) AS kept"),
         )
     )
-    return stored.join(delivered, ["report", "scope"], "left").selectExpr(
-        "* EXCEPT (count, kept)", "coalesce(count, 0) - kept AS dropped_rows"
-    )
+    accounts = stored.join(delivered, ["report", "scope"], "full").fillna(0)
+    return accounts.selectExpr("* EXCEPT (count, kept)", "count - kept AS dropped_rows")
 
 
 def upsert_responses(store: Store, landed: Landed) -> None:
@@ -50,11 +49,17 @@ def upsert_responses(store: Store, landed: Landed) -> None:
     fresh = latest_attempts(scoped, landed.catalog)
     if LANDING.name in store.table_names():
         stored = store.read_during(LANDING.name, landed.responses, "requested_at")
-        held = stored.select("run_id", "page_no", F.struct(*ATTEMPT_ORDER).alias("held"))
-        compared = fresh.join(held, ["run_id", "page_no"], "left")
-        fresh = compared.where(F.col("held").isNull() | (F.struct(*ATTEMPT_ORDER) > F.col("held"))).select(scoped.columns)
-        if fresh.isEmpty():
+        held = stored.select(
+            "run_id", "page_no", F.struct(*ATTEMPT_ORDER).alias("held"), F.col("scope_folder").alias("held_in")
+        )
+        newer = fresh.join(held, ["run_id", "page_no"], "left").where(
+            F.isnull("held") | (F.struct(*ATTEMPT_ORDER) > F.col("held"))
+        )
+        if newer.isEmpty():
             return
+        # A retry that names another subsidiary must not leave its predecessor behind in the old folder.
+        moved = newer.where("held_in <> scope_folder").withColumn("scope_folder", F.col("held_in"))
+        fresh = with_deletes(newer.select(scoped.columns), moved.select(*LANDING.key))
     with store.load("delivery") as load:
         load.write({LANDING: fresh})
 

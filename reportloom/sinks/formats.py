@@ -52,8 +52,7 @@ def write_files(rows: DataFrame, table: Table, path: str) -> None:
 def read_files(spark: SparkSession, table: Table, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_files` wrote, in the same column order."""
     if table.nested:
-        folders = StructType([schema[name] for name in table.partition_by])
-        rows = _unnest(spark.read.schema(folders.add("value", "string")).text(path), table, schema)
+        rows = _unnest(spark.read.text(path), table, schema)
     else:
         rows = spark.read.options(**_OPTIONS[table.format]).load(path, table.format, schema)
     return rows.selectExpr(*map(identifier, schema.names))
@@ -83,8 +82,10 @@ def _unnest(lines: DataFrame, table: Table, schema: StructType) -> DataFrame:
     head = F.substring_index("value", prefix, 1)
     plain_schema = StructType([column for column in schema if column.name not in (table.nested, *table.partition_by)])
     start = F.length(head) + len(prefix) + 1
+    # A table without rows has no partition folders, and so no such columns.
+    folders = {name: F.col(name) if name in lines.columns else F.lit(None) for name in table.partition_by}
     return lines.select(
-        *table.partition_by,
+        *(value.cast(schema[name].dataType).alias(name) for name, value in folders.items()),
         F.from_json(F.concat(head, F.lit("}")), plain_schema, _TIMESTAMPS).alias("plain"),
         F.substring("value", start, F.length("value") - start).alias(table.nested),
     ).select(*table.partition_by, "plain.*", table.nested)

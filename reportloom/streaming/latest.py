@@ -71,13 +71,13 @@ def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
     """The upserts and deletes that the attempts now counting for a batch's runs bring to ``table``."""
     held = checkpointed(
         store.read(table.name)
-        .join(counted.select(*_OWNER), list(_OWNER), "left_semi")
+        .join(counted.select("tenant_id"), "tenant_id", "left_semi")
         .join(counted.selectExpr("run_id", "response_id AS counted_id"), "run_id", "left")
         .selectExpr("* EXCEPT (counted_id)", "coalesce(counted_id = response_id, true) AS stands")
     )
     withdrawn = held.where("NOT stands")
     if not withdrawn.isEmpty():
-        history = store.read(ATTEMPTS.name).join(withdrawn.select(*_OWNER), list(_OWNER), "left_semi")
+        history = store.read(ATTEMPTS.name).join(withdrawn.select("tenant_id"), "tenant_id", "left_semi")
         counted = last_per_group(counted.unionByName(history), ["run_id"], ATTEMPT_ORDER)
     candidates = _entries(counted).unionByName(held.where("stands"), allowMissingColumns=True)
     new_winners = _winners(candidates, table).where("stands IS NULL").drop("stands")

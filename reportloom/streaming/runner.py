@@ -7,16 +7,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reportloom.session import configure
 from reportloom.sinks.store import Load, Store
-from reportloom.sources.tables import SCHEMAS
+from reportloom.sources.tables import SCHEMAS, table_path
+
+FILES_PER_BATCH = 1000
 
 # Given a batch, the store as earlier batches left it, and the load in which to write the changes.
 ApplyBatch = Callable[[DataFrame, Store, Load], None]
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files arriving in ``folder``, under the declared schema of the input ``table``."""
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files arriving in an input table's folder, under the table's declared schema."""
     configure(spark)
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would ignore a file that is a week older than the newest one.
+    return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, name))
 
 
 def start(stream: DataFrame, store: Store, apply_batch: ApplyBatch, every: str | None = None) -> StreamingQuery:
