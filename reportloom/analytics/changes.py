@@ -19,9 +19,11 @@ def compare_snapshots(snapshots: DataFrame, records: DataFrame, state: str) -> D
     """
     pairs = previous_value(snapshots.select(*RUN), SERIES, SERIES_ORDER, "run_id", "previous_run_id")
     readers = pairs.selectExpr("*", "explode(array_compact(array(run_id, previous_run_id))) AS holder")
+    # Spark sizes records by the compressed replies they came from, and might otherwise broadcast them.
     return (
         records.selectExpr("run_id AS holder", "record_id", f"{state} AS state")
-        .join(readers, "holder")
+        .join(readers.hint("merge"), "holder")
+        .repartition("record_id", "run_id")
         .groupBy("record_id", *RUN, "previous_run_id")
         .agg(
             F.expr("any_value(IF(holder = run_id, NULL, state), true) AS before"),

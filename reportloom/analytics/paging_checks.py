@@ -8,7 +8,7 @@ from reportloom.operators.envelope import DOCUMENT
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
 from reportloom.operators.landed import Landed
 from reportloom.operators.paging import follow_pages, latest_attempts
-from reportloom.operators.records import DeclaredRecord
+from reportloom.operators.records import RecordLayout
 
 
 def page_dispositions(landed: Landed) -> DataFrame:
@@ -69,10 +69,9 @@ def pages_to_refetch(landed: Landed) -> DataFrame:
 
 def audit_paging(landed: Landed) -> DataFrame:
     """Per good run, how many pages misstate their count, number or total, and how many ids span pages."""
-    catalog = landed.catalog.with_only_fields()
-    record = DeclaredRecord(catalog)
-    record_id = catalog.per_report(lambda report: record.typed(report.record_id))
-    ids = f"coalesce(transform({record.array}, record -> coalesce({record_id}, '')), array())"
+    layout = RecordLayout(landed.catalog.with_only_fields())
+    record_id = ", ".join(f"CAST({slot.typed} AS STRING)" for slot in layout.slots)
+    ids = f"coalesce(transform({layout.array}, record -> coalesce({record_id}, '')), array())"
     # The empty id is on every page exactly once, so its group holds the run's page figures.
     per_id = (
         landed.good_pages(f"array_union(array(''), {ids}) AS ids")

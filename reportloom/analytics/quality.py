@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.catalog import Catalog, Field, Report
+from reportloom.catalog import Catalog
 from reportloom.functions.json_values import Json
-from reportloom.functions.sql_text import identifier, literal, literals
-from reportloom.operators.keys import PAGE, SERIES, SERIES_ORDER
+from reportloom.functions.sql_text import literal, literals
+from reportloom.operators.keys import SERIES, SERIES_ORDER
 from reportloom.operators.landed import Landed
 from reportloom.operators.ordering import trailing_aggregate
-from reportloom.operators.records import DeclaredRecord, explode_records, record_array
+from reportloom.operators.records import RecordLayout, Slot, explode_records, record_array
 from reportloom.session import checkpointed
 
 BASELINE_SNAPSHOTS = 5
@@ -70,49 +70,24 @@ def infer_fields(pages: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def check_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """Typed records with their ``violations``, and with ``record_json`` for those that have any."""
-    record = DeclaredRecord(catalog)
-
-    def violation(field: Field) -> str:
-        is_blank = record.raw(field).is_blank
-        problem = f"""CASE WHEN {identifier(field.name)} IS NULL AND NOT {is_blank} THEN 'wrong_type'
-            WHEN {field.is_required} AND {is_blank} THEN 'required' END"""
-        return f"struct({literal(field.name)} AS field_name, {problem} AS problem)"
-
-    def checks(report: Report) -> str:
-        return f"array({', '.join(map(violation, report.fields))})"
-
-    not_object = "array(struct('' AS field_name, 'not_object' AS problem))"
-    return (
-        explode_records(pages, catalog)
-        .selectExpr(*PAGE, "pos", "record AS element", f"{record.of(Json('record'))} AS record")
-        .selectExpr("*", *record.columns)
-        .selectExpr("* EXCEPT (record)", f"IF(record IS NULL, {not_object}, {catalog.per_report(checks)}) AS checks")
-        .selectExpr("* EXCEPT (checks)", "filter(checks, found -> found.problem IS NOT NULL) AS violations")
-        .selectExpr(
-            "* EXCEPT (element)", "IF(size(violations) > 0, coalesce(to_json(element), 'null'), NULL) AS record_json"
-        )
-    )
-
-
 def distinct_text_values(pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per report and string field that has values: their number, and a HyperLogLog estimate of the distinct ones."""
+    """Per string field of the reports with records: its values, and a HyperLogLog estimate of the distinct ones."""
     texts = {report.name: [field for field in report.fields if field.type == "string"] for report in catalog}
-    record = DeclaredRecord(catalog.with_fields(texts))
+    layout = RecordLayout(catalog.with_fields(texts))
 
-    def values(report: Report) -> str:
-        named = (f"struct({literal(f.name)} AS field_name, {record.typed(f)} AS value)" for f in texts[report.name])
-        return f"array({', '.join(named)})"
+    def figures(slot: Slot) -> str:
+        # The sketch would skip an empty string, so every value gets a prefix.
+        estimate = f"hll_sketch_estimate(hll_sketch_agg(concat('.', {slot.name}), {_SKETCH_BITS}))"
+        name = layout.describe(slot, lambda field: literal(field.name))
+        return f"struct({name} AS field_name, count({slot.name}) AS filled, {estimate} AS distinct_estimate)"
 
-    # The sketch would skip an empty string, so it is given hashes.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {_SKETCH_BITS}))"
     return (
-        pages.selectExpr("report", f"explode({record.array}) AS record")
-        .selectExpr("report", f"inline({catalog.per_report(values)})")
-        .where("value IS NOT NULL")
-        .groupBy("report", "field_name")
-        .agg(F.expr("count(*) AS filled"), F.expr(f"{estimate} AS distinct_estimate"))
+        pages.selectExpr("report", f"explode({layout.array}) AS record")
+        .selectExpr("report", *layout.typed_slots)
+        .groupBy("report")
+        .agg(F.expr(f"array({', '.join(map(figures, layout.slots))}) AS fields"))
+        .selectExpr("report", "inline(fields)")
+        .where("field_name IS NOT NULL")
     )
 
 

@@ -85,10 +85,11 @@ def customers_as_of(orders: DataFrame, snapshots: DataFrame, customers: DataFram
     details = customers.selectExpr(
         "run_id AS customers_run_id", "customer_id", "true AS found", "name", "sales_region", "credit_limit"
     )
+    # Spark sizes records by the compressed replies they came from, and might otherwise broadcast them.
     return (
         orders.select("run_id", "pos", "order_no", "customer_id")
-        .join(as_of.select("run_id", "customers_run_id"), "run_id")
-        .join(details, ["customers_run_id", "customer_id"], "left")
+        .join(as_of.select("run_id", "customers_run_id").hint("merge"), "run_id")
+        .join(details.hint("merge"), ["customers_run_id", "customer_id"], "left")
         .selectExpr(
             "run_id",
             "pos",

@@ -53,6 +53,10 @@ class Report:
     max_pages: int = MAX_PAGES
     fields: tuple[Field, ...] = ()
 
+    def __post_init__(self) -> None:
+        if len({field.label for field in self.fields}) < len(self.fields):
+            raise ValueError(f"report {self.name!r} declares a label twice")
+
     @property
     def is_paged(self) -> bool:
         return self.handling is Handling.PAGED
@@ -121,6 +125,7 @@ class Catalog:
             branches.setdefault(expression(report), []).append(report.name)
         if len(branches) <= 1:
             return f"({next(iter(branches), 'NULL')})"
+        branches.pop("NULL", None)
         cases = " ".join(f"WHEN report IN ({literals(names)}) THEN {sql}" for sql, names in branches.items())
         return f"CASE {cases} END"
 

@@ -30,7 +30,8 @@ def as_flag(value: Json) -> str:
 
 def as_decimal(value: Json) -> str:
     """A number, or a string of plain digits, rounded half away from zero to cents."""
-    return f"IF({value.is_number} OR {value.string} RLIKE {_DECIMAL_TEXT}, {value.cast(AMOUNT)}, NULL)"
+    digits = f"IF({value.is_number}, to_json({value.variant}), regexp_substr({value.string}, {_DECIMAL_TEXT}))"
+    return f"try_cast({digits} AS {AMOUNT})"
 
 
 def as_amount_or_zero(value: Json) -> str:

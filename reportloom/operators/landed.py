@@ -14,14 +14,15 @@ from reportloom.operators.faults import judge_attempts
 from reportloom.operators.keys import SERIES, SERIES_ORDER
 from reportloom.operators.ordering import last_per_group
 from reportloom.operators.records import keyed_records
+from reportloom.session import broadcast_if_few
 
 
 @dataclass(frozen=True)
 class Landed:
     """Rows in the ``responses`` schema, with the catalog that says how to read them.
 
-    Every method is lazy. ``derived`` arguments are named SQL expressions over the decoded reply. They
-    are computed before the first shuffle, so a job moves their values instead of whole replies.
+    ``derived`` arguments are named SQL expressions over the decoded reply. They are computed
+    before the first shuffle, so a job moves their values instead of whole replies.
     """
 
     responses: DataFrame
@@ -77,5 +78,6 @@ class Landed:
 
     def pages_of(self, runs: DataFrame) -> DataFrame:
         """The pages read by the given run outcomes. Only these replies are decoded."""
-        read = self.responses.join(runs.select("run_id", "stop_page"), "run_id").where("page_no <= stop_page")
+        wanted = broadcast_if_few(runs.select("run_id", "stop_page"))
+        read = self.responses.join(wanted, "run_id").where("page_no <= stop_page")
         return judge_attempts(paging.latest_attempts(read, self.catalog), self.catalog)

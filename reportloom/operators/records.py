@@ -1,6 +1,7 @@
 """From decoded pages to rows of records."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,56 +16,89 @@ from reportloom.operators.ordering import last_per_group
 
 def record_array(catalog: Catalog, element_type: str) -> str:
     """SQL for a page's records, each cast to ``element_type``; null if the payload is a scalar."""
+    return catalog.per_report(lambda report: _record_array(report, element_type))
 
+
+def _record_array(report: Report, element_type: str) -> str:
     def elements(payload: Json) -> str:
         single = f"IF({payload.is_object}, array({payload.cast(element_type)}), NULL)"
         return f"coalesce({payload.cast(f'array<{element_type}>')}, {single})"
 
-    def of_report(report: Report) -> str:
-        if report.handling is Handling.SINGLE_ROW:
-            return f"array({DATA.cast(element_type)})"
-        return read_payload(report, elements)
+    if report.handling is Handling.SINGLE_ROW:
+        return f"array({DATA.cast(element_type)})"
+    return read_payload(report, elements)
+
 
-    return catalog.per_report(of_report)
+class Slot(NamedTuple):
+    """The n-th field of one type in a record, whichever report the record is from."""
 
+    type: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        return f"_{self.type}_{self.number}"
 
-class DeclaredRecord:
-    """SQL for the declared members of a record, which is in scope under the name ``record``.
+    @property
+    def raw(self) -> Json:
+        """The member as upstream wrote it, where an element of ``RecordLayout.array`` is named ``record``."""
+        return Json(f"record.{self.name}")
+
+    @property
+    def typed(self) -> str:
+        return FIELD_TYPES[self.type](self.raw)
 
-    Labels are matched exactly and then known by position, as Spark would confuse names that differ
-    in case only. ``record`` is null for an element that is not an object.
+
+class RecordLayout:
+    """Places the declared fields of a catalog's reports in shared slots.
+
+    One pass can then type the records of all reports, with no more generated code than the widest
+    needs. It also keeps labels out of column names, where Spark would ignore their case.
     """
 
     def __init__(self, catalog: Catalog) -> None:
-        self._catalog = catalog
-        labels = dict.fromkeys(field.label for report in catalog for field in report.fields)
-        self._slots = {label: f"member_{place}" for place, label in enumerate(labels)}
+        self.catalog = catalog
+        self.fields: dict[str, dict[Slot, Field]] = {report.name: {} for report in catalog}
+        for report in catalog:
+            placed = self.fields[report.name]
+            for field in report.fields:
+                placed[Slot(field.type, sum(slot.type == field.type for slot in placed))] = field
+        self.slots = sorted({slot for placed in self.fields.values() for slot in placed})
 
     @property
     def array(self) -> str:
-        """All records of a decoded page."""
-        by_label = record_array(self._catalog, members_type(self._slots))
-        return f"CAST({by_label} AS array<{members_type(self._slots.values())}>)"
+        """SQL for a decoded page's records as structs of slots. An element that is no object is null."""
+        return self.catalog.per_report(
+            lambda report: f"CAST({_record_array(report, self._by_label(report))} AS array<{self._by_slot}>)"
+        )
+
+    @property
+    def typed_slots(self) -> list[str]:
+        return [f"{slot.typed} AS {slot.name}" for slot in self.slots]
+
+    @property
+    def named_columns(self) -> list[str]:
+        """From ``typed_slots`` to a column per field name; null for the reports without that field."""
+        columns: dict[str, dict[str, str]] = {}
+        for report, placed in self.fields.items():
+            for slot, field in placed.items():
+                columns.setdefault(field.name, {})[report] = slot.name
+        return [f"{self._by_report(slots)} AS {identifier(name)}" for name, slots in columns.items()]
 
-    def of(self, element: Json) -> str:
-        """One record, from the variant that holds it."""
-        return f"CAST({element.cast(members_type(self._slots))} AS {members_type(self._slots.values())})"
+    def describe(self, slot: Slot, expression: Callable[[Field], str]) -> str:
+        """SQL about the field that each row's report has in ``slot``; null if it has none there."""
+        return self._by_report({name: expression(placed[slot]) for name, placed in self.fields.items() if slot in placed})
 
-    def raw(self, field: Field) -> Json:
-        return Json(f"record.{self._slots[field.label]}")
+    def _by_report(self, expressions: Mapping[str, str]) -> str:
+        return self.catalog.per_report(lambda report: expressions.get(report.name, "NULL"))
 
-    def typed(self, field: Field) -> str:
-        return FIELD_TYPES[field.type](self.raw(field))
+    def _by_label(self, report: Report) -> str:
+        placed = self.fields[report.name]
+        return members_type(placed[slot].label if slot in placed else f"(unused {slot.name})" for slot in self.slots)
 
     @property
-    def columns(self) -> list[str]:
-        """A named expression per field name of any report; null for the reports without that field."""
-        typed = {report.name: {field.name: self.typed(field) for field in report.fields} for report in self._catalog}
-        names = dict.fromkeys(name for fields in typed.values() for name in fields)
-        return [
-            f"{self._catalog.per_report(lambda r, name=name: typed[r.name].get(name, 'NULL'))} AS {identifier(name)}"
-            for name in names
-        ]
+    def _by_slot(self) -> str:
+        return members_type(slot.name for slot in self.slots)
 
 
 def explode_records(
@@ -79,9 +113,12 @@ def typed_records(pages: DataFrame, catalog: Catalog, keep: Sequence[str] = PAGE
 
     Nothing is filtered or deduplicated, and ``page_no`` and ``pos`` keep upstream's order.
     """
-    record = DeclaredRecord(catalog)
-    exploded = pages.selectExpr(*dict.fromkeys((*keep, "report")), f"posexplode({record.array}) AS (pos, record)")
-    return exploded.selectExpr(*keep, "pos", *record.columns)
+    layout, carried = RecordLayout(catalog), dict.fromkeys((*keep, "report"))
+    return (
+        pages.selectExpr(*carried, f"posexplode({layout.array}) AS (pos, record)")
+        .selectExpr(*carried, "pos", *layout.typed_slots)
+        .selectExpr(*keep, "pos", *layout.named_columns)
+    )
 
 
 def identified_records(pages: DataFrame, catalog: Catalog) -> DataFrame:

@@ -1,7 +1,6 @@
 """Files for spreadsheet and BI clients: JSON payloads, nested bundles and CSV blocks."""
 
 import math
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +16,19 @@ from reportloom.operators.ordering import assign_chunks
 from reportloom.operators.records import typed_records
 from reportloom.session import cached
 from reportloom.sinks.bundles import BUNDLES, build_bundles
-from reportloom.sinks.formats import Table, one_file_per_block
+from reportloom.sinks.formats import FILE, LINE, Table
 from reportloom.sinks.report_tables import MANIFEST, SUMMARY
 from reportloom.sinks.store import FULL, Store
 from reportloom.sources.tables import read_declared, read_landed, read_table
 
 PAYLOADS = Table("payloads", "json", partition_by=("report",), nested="payload")
-PAGE_FILES = Table("pages", "csv", partition_by=("block",))
 CUT = Table("cut", partition_by=("wave",))
-BLOCKS = Table("blocks", "csv", partition_by=("tenant", "chunk"))
+BLOCKS = Table("blocks", "csv")
 
 _PASSED_THROUGH = (Handling.DATA_ONLY, Handling.SINGLE_ROW, Handling.DATA_OR_SELF, Handling.UNCHANGED)
-_BLOCK_NAME = "concat_ws('_', tenant_id, run_id, page_no)"
+_BLOCK_FILE = "concat('tenant_', tenant_id, '/block_', chunk, '.csv')"
+_PAGE_FILE = "concat('tenant_', tenant_id, '/run_', run_id, '_page_', page_no, '.csv')"
+_PAGE_FILE_PARTS = literal(r"/tenant_(-?\d+)/run_(-?\d+)_page_(\d+)\.csv\z")
 
 
 def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,17 +75,17 @@ def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def write_chunk_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each tenant's current paged extracts as one CSV file per non-empty page; returns a row per file.
 
-    A page's file lies in ``REPORT/block=TENANT_RUN_PAGE``. The ``manifest`` lists empty pages as well.
+    A page's file is ``REPORT/tenant_T/run_R_page_P.csv``. The ``manifest`` lists empty pages as well.
     Each run of this job publishes a folder of its own, which holds no file of an older snapshot.
     """
     landed, store = read_declared(spark, data_dir, *PAGED_REPORTS), Store(spark, out_dir)
-    current = landed.current_pages(f"{_BLOCK_NAME} AS block").select(*PAGE, *VERDICT, "block", "parsed")
+    current = landed.current_pages(f"{_PAGE_FILE} AS {FILE}").select(*PAGE, *VERDICT, FILE, "parsed")
     with cached(current) as pages, store.load(FULL) as load:
-        folder = f"IF(record_count > 0, concat({literal(load.path)}, '/', report, '/block=', block), NULL) AS folder"
-        outputs = {MANIFEST: pages.selectExpr(*PAGE, "chunk", "count", "record_count", folder)}
+        path = f"IF(record_count > 0, concat_ws('/', {literal(load.path)}, report, {FILE}), NULL) AS path"
+        outputs = {MANIFEST: pages.selectExpr(*PAGE, "chunk", "count", "record_count", path)}
         for report in landed.catalog.names:
-            records = typed_records(pages.where(F.col("report") == report), landed.catalog.only(report), ["block"])
-            outputs[replace(PAGE_FILES, name=report)] = one_file_per_block(records, PAGE_FILES, "pos")
+            records = typed_records(pages.where(F.col("report") == report), landed.catalog.only(report), [FILE])
+            outputs[Table(report, "csv")] = records.withColumnRenamed("pos", LINE)
         load.write(outputs)
     return reduce(DataFrame.union, (_page_files(store, report) for report in landed.catalog))
 
@@ -111,9 +111,9 @@ def export_table_in_blocks(
     cut = store.read(CUT.name)
     for wave in range((cut.agg(F.max("wave")).first()[0] or 0) + 1):
         if f"wave-{wave}" not in store.load_names():
-            rows = cut.where(F.col("wave") == wave).selectExpr(*lines.columns, "tenant_id AS tenant", "chunk", "pos")
+            rows = cut.where(F.col("wave") == wave).selectExpr(*lines.columns, f"{_BLOCK_FILE} AS {FILE}", f"pos AS {LINE}")
             with store.load(f"wave-{wave}") as load:
-                load.write({BLOCKS: one_file_per_block(rows, BLOCKS, "pos")})
+                load.write({BLOCKS: rows})
     with store.load("manifest") as load:
         load.write({MANIFEST: _block_files(store)})
         totals = F.expr("sum(row_count) AS totalRecords"), F.expr("max(chunk) AS totalChunks")
@@ -122,42 +122,38 @@ def export_table_in_blocks(
     return files.selectExpr("*", "chunk < totalChunks AS hasNextChunk")
 
 
-def _with_file_order(rows: DataFrame) -> DataFrame:
-    """Add ``_path`` and ``_line``. A multi-line CSV file is read whole and in order by one task."""
-    return rows.withColumns({"_path": F.input_file_name(), "_line": F.monotonically_increasing_id()})
-
-
 def _page_files(store: Store, report: Report) -> DataFrame:
     record_id = f"coalesce({identifier(report.record_id.name)}, '')"
     return (
-        _with_file_order(store.read(report.name))
-        .groupBy("block", "_path")
+        store.read(report.name)
+        .groupBy(F.col(FILE).alias("path"))
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr(f"min_by({record_id}, _line) AS first_id"),
-            F.expr(f"max_by({record_id}, _line) AS last_id"),
+            F.expr(f"min_by({record_id}, {LINE}) AS first_id"),
+            F.expr(f"max_by({record_id}, {LINE}) AS last_id"),
         )
         .selectExpr(
-            "CAST(split_part(block, '_', 2) AS BIGINT) AS run_id",
-            "CAST(split_part(block, '_', 3) AS INT) AS page_no",
-            "CAST(split_part(block, '_', 1) AS BIGINT) AS tenant_id",
+            f"CAST(regexp_extract(path, {_PAGE_FILE_PARTS}, 2) AS BIGINT) AS run_id",
+            f"CAST(regexp_extract(path, {_PAGE_FILE_PARTS}, 3) AS INT) AS page_no",
+            f"CAST(regexp_extract(path, {_PAGE_FILE_PARTS}, 1) AS BIGINT) AS tenant_id",
             f"{literal(report.name)} AS report",
             "row_count",
             "first_id",
             "last_id",
-            "_path AS path",
+            "path",
         )
     )
 
 
 def _block_files(store: Store) -> DataFrame:
     return (
-        _with_file_order(store.read(BLOCKS.name))
-        .groupBy("tenant_id", "chunk", F.expr("_path AS path"))
+        store.read(BLOCKS.name)
+        .groupBy("tenant_id", F.col(FILE).alias("path"))
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("min_by(line_id, _line) AS first_line_id"),
-            F.expr("max_by(line_id, _line) AS last_line_id"),
+            F.expr(f"min_by(line_id, {LINE}) AS first_line_id"),
+            F.expr(f"max_by(line_id, {LINE}) AS last_line_id"),
             F.expr("coalesce(sum(octet_length(memo)), 0) AS memo_bytes"),
         )
+        .selectExpr("tenant_id", "CAST(regexp_extract(path, '_([0-9]+).csv$') AS INT) AS chunk", "* EXCEPT (tenant_id)")
     )

@@ -121,15 +121,15 @@ def partner_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def partner_access_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current partners with login access per department, and the flags whose spelling makes that count doubtful."""
     landed = read_landed(spark, data_dir, "partners")
-    raw_flags = [replace(field, name="access", type="variant") for field in PARTNER_FIELDS if field.type == "flag"]
-    catalog = landed.catalog.with_fields({"partners": [*PARTNER_FIELDS, *raw_flags]})
+    fields = [replace(f, name="flag", type="variant") if f.type == "flag" else f for f in PARTNER_FIELDS]
     return (
-        keyed_records(landed.current_pages(), catalog)
-        .groupBy("tenant_id", F.expr("coalesce(departamento, '') AS departamento"))
+        keyed_records(landed.current_pages(), landed.catalog.with_fields({"partners": fields}))
+        .selectExpr("tenant_id", "coalesce(departamento, '') AS departamento", f"{Json('flag').string} AS access")
+        .groupBy("tenant_id", "departamento")
         .agg(
             F.expr("count(*) AS partners"),
-            F.expr("count_if(hasLoginAccess) AS with_access"),
-            F.expr(f"count_if(NOT hasLoginAccess AND NOT {Json('access').string} <=> 'false') AS doubtful"),
+            F.expr("count_if(access = 'true') AS with_access"),
+            F.expr("count(*) - count_if(access IN ('true', 'false')) AS doubtful"),
         )
     )
 

@@ -1,10 +1,10 @@
 """Checks that upstream still delivers what the declared fields expect."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reportloom.analytics import quality
+from reportloom.analytics import quality, quarantine
 from reportloom.catalog import STANDARD_CATALOG
+from reportloom.operators.records import RecordLayout
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, publish_table, split_by_report
 from reportloom.sources.tables import read_declared, read_landed, read_table
@@ -29,12 +29,10 @@ def infer_record_schema(spark: SparkSession, data_dir: str, out_dir: str | None
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send each record either to its report's typed table or, with its JSON, to ``quarantine``; returns the violations."""
     landed = read_declared(spark, data_dir)
-    checked = split_by_report(quality.check_records(landed.snapshot_pages(), landed.catalog))
-    place = ("run_id", "tenant_id", "page_no", "pos")
-    outputs = {QUARANTINE: checked.where("record_json IS NOT NULL").select(*place, "report", "violations", "record_json")}
-    for report in landed.catalog:
-        clean = checked.where((F.col("report") == report.name) & F.isnull("record_json"))
-        outputs[Table(report.name)] = clean.select(*place, *report.columns)
+    layout = RecordLayout(landed.catalog)
+    checked = split_by_report(quarantine.check_records(landed.snapshot_pages(), layout))
+    outputs = {Table(report): quarantine.clean_records(checked, layout, report) for report in landed.catalog.names}
+    outputs[QUARANTINE] = quarantine.quarantined_records(checked, layout)
     quarantined = Store(spark, out_dir).publish(outputs).read(QUARANTINE.name).selectExpr("*", "inline(violations)")
     return quarantined.select("run_id", "page_no", "pos", "field_name", "report", "problem")
 

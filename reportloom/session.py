@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 # Applied only where the session does not set them.
 _TUNING = {
     # Split a hot join key even if a later step then needs a shuffle of its own.
@@ -64,6 +66,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Prepare rows of a few numbers for a join: broadcast them if a count shows them to be few, else shuffle."""
+    stored = checkpointed(keys)
+    allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored.hint("broadcast" if allowed and stored.count() <= MAX_BROADCAST_KEYS else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between several writes. The lineage is kept, so lost blocks are recomputed."""

@@ -13,6 +13,11 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def create(self) -> str:
+        """Make the folder if need be, and return its full location, scheme included."""
+        self._system.mkdirs(self._path)
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """What lies directly in the folder; nothing if the folder does not exist."""
         if not self._system.exists(self._path):

@@ -1,5 +1,7 @@
 """How a table is laid out in files, and how it is read back without loss."""
 
+import csv
+import io
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportloom.functions.sql_text import identifier
+from reportloom.sinks.block_files import write_block_files
+
+# Columns of a CSV table that are not in its files: a row's file, and a number that orders it there.
+FILE, LINE = "_file", "_line"
 
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _OPTIONS = {
@@ -14,9 +20,7 @@ _OPTIONS = {
     "json": {"ignoreNullFields": "false", **_TIMESTAMPS},
     # Quoting as spreadsheets expect it. Spark's defaults would trim values and escape with backslashes.
     "csv": {
-        "header": "true",
         "escape": '"',
-        "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -29,9 +33,10 @@ _OPTIONS = {
 class Table:
     """An output table.
 
-    ``format`` is parquet, json (one object per line) or csv. For json, ``nested`` may name a column
-    of one-line JSON text that is written as a value rather than as a quoted string. With a ``key``,
-    the rows that a load holds for a key replace the rows that earlier loads hold for it.
+    ``format`` is parquet, json (one object per line) or csv (one file with a header per value of
+    ``FILE``). For json, ``nested`` may name a column of one-line JSON text that is written as a value
+    rather than as a quoted string. With a ``key``, the rows that a load holds for a key replace the
+    rows that earlier loads hold for it.
     """
 
     name: str
@@ -43,27 +48,44 @@ class Table:
 
 def write_files(rows: DataFrame, table: Table, path: str) -> None:
     """Write ``rows`` to a folder that does not exist yet."""
-    if table.nested:
+    if table.format == "csv":
+        _write_csv(rows, path)
+    elif table.nested:
         _nest(rows, table).write.partitionBy(*table.partition_by).text(path)
     else:
         rows.write.partitionBy(*table.partition_by).options(**_OPTIONS[table.format]).save(path, table.format)
 
 
 def read_files(spark: SparkSession, table: Table, path: str, schema: StructType) -> DataFrame:
-    """Read back what :func:`write_files` wrote, in the same column order."""
-    if table.nested:
+    """Read back what :func:`write_files` wrote, in the same column order. ``FILE`` becomes a full location."""
+    if table.format == "csv":
+        rows = _read_csv(spark, path, schema)
+    elif table.nested:
         rows = _unnest(spark.read.text(path), table, schema)
     else:
         rows = spark.read.options(**_OPTIONS[table.format]).load(path, table.format, schema)
     return rows.selectExpr(*map(identifier, schema.names))
 
 
-def one_file_per_block(rows: DataFrame, table: Table, order: str) -> DataFrame:
-    """Arrange rows so that each partition folder of ``table`` gets a single file, sorted by ``order``.
-
-    ``order`` itself is left out of the files.
-    """
-    return rows.repartition(*table.partition_by).sortWithinPartitions(*table.partition_by, order).drop(order)
+def _write_csv(rows: DataFrame, path: str) -> None:
+    names, header = [name for name in rows.columns if name not in (FILE, LINE)], io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(names)
+    cells = [F.col(identifier(name)) for name in names]
+    if len(cells) == 1:  # a lone null would make a blank line, which readers skip
+        cells = [F.coalesce(cells[0].cast("string"), F.lit(""))]
+    lines = rows.select(FILE, LINE, F.concat(F.to_csv(F.struct(*cells), _OPTIONS["csv"]), F.lit("\n")))
+    write_block_files(lines.toDF("file", "line", "text"), path, header.getvalue())
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A multi-line CSV file is read whole and in order by one task, so increasing ids keep its order."""
+    in_files = StructType([column for column in schema if column.name not in (FILE, LINE)])
+    # Each small file gets a parser of its own, whose default buffers would be larger than the file.
+    buffers = {"inputBufferSize": 2**15, "maxColumns": len(in_files) + 1}
+    reader = spark.read.options(**_OPTIONS["csv"], **buffers, header=True, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(path, in_files).withColumns(
+        {FILE: F.col("_metadata.file_path"), LINE: F.monotonically_increasing_id()}
+    )
 
 
 def _nest(rows: DataFrame, table: Table) -> DataFrame:

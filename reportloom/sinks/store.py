@@ -138,7 +138,8 @@ class Store:
 
         Loads arrive roughly in time order, so Parquet statistics skip the older history unread.
         """
-        first, last = (rows.agg(bound(clock)).scalar() for bound in (F.min, F.max))
+        span = rows.select(F.min(clock).cast("string"), F.max(clock).cast("string")).first()
+        first, last = (F.lit(bound).cast(rows.schema[clock].dataType) for bound in span)
         return self.read(name).where(F.col(clock).between(first, last))
 
     def with_history(self, name: str, rows: DataFrame, on: Sequence[str], clock: str | None = None) -> DataFrame:

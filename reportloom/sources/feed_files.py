@@ -1,4 +1,4 @@
-"""A folder of landed feed documents, one JSON document per file."""
+"""A folder of landed feed documents, each in a file named ``tenant_T/run_R.json``."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,6 @@ from reportloom.session import configure
 _FILE_NAME = literal(r"/tenant_(-?[0-9]+)/run_(-?[0-9]+)\.json\z")
 
 
-def feed_file_name(tenant_id: int, run_id: int) -> str:
-    """Where a run's document belongs, relative to the folder."""
-    return f"tenant_{tenant_id}/run_{run_id}.json"
-
-
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.json`` file: ``path``, ``tenant_id`` and ``run_id`` from its name, and its whole ``body``.
 

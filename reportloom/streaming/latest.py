@@ -9,7 +9,7 @@ from reportloom.operators.keys import ATTEMPT_ORDER, PAGE, SERIES_ORDER
 from reportloom.operators.landed import Landed
 from reportloom.operators.matrix import AMOUNTS
 from reportloom.operators.ordering import last_per_group
-from reportloom.operators.records import DeclaredRecord
+from reportloom.operators.records import RecordLayout
 from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Load, Store, with_deletes
@@ -25,8 +25,9 @@ CELLS = Table("cells", key=(*_OWNER, "week_start"))
 def partner_directory(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``directories``. A tenant's current partners are one row, so they are replaced all at once."""
     landed = Landed(batch).only("partners")
-    record = DeclaredRecord(landed.catalog)
-    partners = f"transform({record.array}, record -> struct({', '.join(record.columns)}))"
+    layout = RecordLayout(landed.catalog)
+    columns = ", ".join(f"{slot.typed} AS {field.name}" for slot, field in layout.fields["partners"].items())
+    partners = f"transform({layout.array}, record -> struct({columns}))"
     _keep_latest(landed, f"array(struct({partners} AS partners))", DIRECTORIES, store, load)
 
 

@@ -15,7 +15,6 @@ from pyspark import TaskContext
 from reportloom import Store
 from reportloom.plans import scans
 from reportloom.sources import oauth
-from reportloom.sources.feed_files import feed_file_name
 from reportloom.sources.oauth import Credentials
 from reportloom.sources.scan import Scanner
 from reportloom.sources.tables import read_table
@@ -161,8 +160,8 @@ def test_feed_folder_matches_brute_force_and_quarantines_broken_files(spark, odd
     files = {(run.tenant_id, run.run_id): run.last.body.encode() for run in runs}
     # Made-up broken deliveries: an empty file, and one that is not UTF-8.
     files |= {(99, 1_000_001): b"", (99, 1_000_002): b'"\xff"'}
-    for owner, content in files.items():
-        path = tmp_path / "feed files" / feed_file_name(*owner)
+    for (tenant_id, run_id), content in files.items():
+        path = tmp_path / "feed files" / f"tenant_{tenant_id}/run_{run_id}.json"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
     expected = [*ingestion.load_feed_files(odd), *((n, 99, False, None, None, None) for n in (1_000_001, 1_000_002))]

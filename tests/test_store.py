@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 
 from reportloom.sinks import store as store_module
-from reportloom.sinks.formats import Table
+from reportloom.sinks.formats import FILE, LINE, Table
 from reportloom.sinks.store import FULL, Store, with_deletes
-from tests.compare import assert_rows, json_lines, rows_of
+from tests.compare import assert_rows, csv_rows, json_lines, rows_of
 from tests.odd_sample import ODD_TEXTS
 
 PLAIN = Table("plain")
@@ -75,7 +75,7 @@ def test_a_load_name_cannot_leave_the_store(store):
         pass
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_values_survive_every_format(spark, store, file_format):
     moment = datetime.datetime(2026, 3, 8, 2, 30, 0, 123456)
     rows = [(text, Decimal("-0.10"), datetime.date(1500, 3, 1), moment, "02") for text in [*ODD_TEXTS, None, "\r"]]
@@ -83,6 +83,14 @@ def test_values_survive_every_format(spark, store, file_format):
     assert_rows(store.publish({Table("t", file_format, partition_by=("part",)): frame}).read("t"), rows)
 
 
+def test_csv_files_keep_their_names_their_order_and_odd_text(spark, store):
+    texts = [*ODD_TEXTS, None, "\r", "x" * 100_000]
+    rows = [("a b/one.csv", -line, text) for line, text in enumerate(texts)]
+    store.publish({Table("t", "csv"): spark.createDataFrame(rows, [FILE, LINE, "a,b"])})
+    assert csv_rows(f"{store.path('t')}/a b/one.csv") == [["a,b"], *([text or ""] for text in reversed(texts))]
+    assert [row["a,b"] for row in store.read("t").orderBy(LINE).collect()] == texts[::-1]
+
+
 def test_nested_json_is_a_value_on_disk_and_text_in_spark(spark, store):
     table = Table("t", "json", partition_by=("part",), nested="payload")
     rows = [(',"payload":}', 1, '{"a":null,"payload":[1]}'), (None, 2, '"📦"')]
