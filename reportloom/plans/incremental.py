@@ -42,6 +42,7 @@ def apply_load(store: Store, landed: Landed, name: str) -> None:
         with cached(paging.latest_attempts(known, landed.catalog)) as pages:
             tables = _tables_of(pages, landed.catalog)
             load.write({Table(table, key=("run_id",)): with_deletes(rows, touched) for table, rows in tables.items()})
+    store.compact()
 
 
 def stored_state(store: Store, catalog: Catalog) -> DataFrame:

@@ -14,7 +14,7 @@ from reportloom.sources.tables import read_table
 
 # Run and page identify a row. The other key columns are listed so that filters on them reach the files.
 LANDING = Table(
-    "landing",
+    "responses",
     partition_by=("report", "scope_folder"),
     key=("run_id", "page_no", "report", "scope_folder", "requested_at"),
 )
@@ -62,6 +62,7 @@ def upsert_responses(store: Store, landed: Landed) -> None:
         fresh = with_deletes(newer.select(scoped.columns), moved.select(*LANDING.key))
     with store.load("delivery") as load:
         load.write({LANDING: fresh})
+    store.compact()
 
 
 def read_landing(

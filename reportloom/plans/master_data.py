@@ -47,32 +47,39 @@ def upsert_customers(store: Store, landed: Landed) -> None:
     The merge takes only minima and maxima in series order, so loads may come in any order or twice.
     Only the tenants in the load are rewritten.
     """
-    (report,) = landed.catalog
-    details = [name for name in report.columns if name != "customer_id"]
-    seen = F.struct(*SERIES_ORDER)
     with store.load("customers") as load:
-        newest = landed.snapshots().groupBy("tenant_id").agg(F.max(seen).alias("current"))
-        if CURRENT_EXTRACTS.name in store.table_names():
-            earlier = store.read(CURRENT_EXTRACTS.name).withColumnRenamed("current", "earlier")
-            newest = newest.join(earlier, "tenant_id", "left").selectExpr("tenant_id", "greatest(current, earlier) AS current")
-        load.write({CURRENT_EXTRACTS: newest})
+        load.write({CURRENT_EXTRACTS: _current_extracts(store, landed)})
         tenants = load.read(CURRENT_EXTRACTS.name)
-
-        sightings = landed.snapshot_records().select(
-            *CUSTOMERS.key, *details, seen.alias("first_seen"), seen.alias("last_seen")
-        )
-        if CUSTOMERS.name in store.table_names():
-            stored = store.read(CUSTOMERS.name).join(tenants, "tenant_id", "left_semi")
-            sightings = sightings.unionByName(stored.drop("is_active"))
-        merged = sightings.groupBy(*CUSTOMERS.key).agg(
+        master = _merged_customers(store, landed, tenants).join(tenants, "tenant_id")
+        load.write({CUSTOMERS: master.selectExpr("* EXCEPT (current)", "last_seen = current AS is_active")})
+    store.compact()
+
+
+def _current_extracts(store: Store, landed: Landed) -> DataFrame:
+    """For each tenant with a snapshot in the load, its last snapshot in this load or any before."""
+    newest = landed.snapshots().groupBy("tenant_id").agg(F.max(F.struct(*SERIES_ORDER)).alias("current"))
+    if CURRENT_EXTRACTS.name not in store.table_names():
+        return newest
+    earlier = store.read(CURRENT_EXTRACTS.name).withColumnRenamed("current", "earlier")
+    return newest.join(earlier, "tenant_id", "left").selectExpr("tenant_id", "greatest(current, earlier) AS current")
+
+
+def _merged_customers(store: Store, landed: Landed, tenants: DataFrame) -> DataFrame:
+    details = [name for name in landed.catalog["customers"].columns if name not in CUSTOMERS.key]
+    seen = (F.struct(*SERIES_ORDER).alias(name) for name in ("first_seen", "last_seen"))
+    sightings = landed.snapshot_records().select(*CUSTOMERS.key, *details, *seen)
+    if CUSTOMERS.name in store.table_names():
+        stored = store.read(CUSTOMERS.name).join(tenants, "tenant_id", "left_semi")
+        sightings = sightings.unionByName(stored.drop("is_active"))
+    return (
+        sightings.groupBy(*CUSTOMERS.key)
+        .agg(
             F.max_by(F.struct(*details), "last_seen").alias("details"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        master = merged.join(tenants, "tenant_id").selectExpr(
-            *CUSTOMERS.key, "details.*", "first_seen", "last_seen", "last_seen = current AS is_active"
-        )
-        load.write({CUSTOMERS: master})
+        .select(*CUSTOMERS.key, "details.*", "first_seen", "last_seen")
+    )
 
 
 def item_sales_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -85,9 +85,9 @@ def resume_broken_runs(
     before = read_landed(spark, data_dir, *PAGED_REPORTS)
     with cached(pages_to_refetch(before)) as plan:
         calls = plan_calls(plan, read_table(spark, data_dir, "report_catalog"))
-        fetched = (scanner or Scanner()).land(calls, Store(spark, out_dir)).select(before.responses.columns)
+        fetched = (scanner or Scanner()).land(calls, Store(spark, out_dir), before.responses)
     earlier = before.responses.join(fetched.select("run_id"), "run_id", "left_semi")
-    return _endings(Landed(earlier.unionByName(fetched), before.catalog).runs())
+    return _endings(Landed(earlier.union(fetched.select(earlier.columns)), before.catalog).runs())
 
 
 def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:

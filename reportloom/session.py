@@ -14,6 +14,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 _TUNING = {
     # Split a hot join key even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached table be merged into few partitions, and so be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Compressed JSON costs far more work per byte than Spark's defaults assume.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

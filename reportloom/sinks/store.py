@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -30,37 +30,30 @@ from reportloom.sinks.folders import Folder
 from reportloom.sinks.formats import Table, read_files, write_files
 
 FULL = "full"
-COMPACT_AFTER_LOADS = 32
+LOADS_PER_MERGE = 8
 
 _MARKER = "_load.json"
-_LOAD_FOLDER = re.compile(r"(?P<number>[0-9]{6,})-(?P<name>[A-Za-z0-9_.-]+)")
+_LOAD_FOLDER = re.compile(r"([0-9]{6,})-([A-Za-z0-9_.-]+)")
 _DELETED = "_deleted"
 _WRITES_AT_ONCE = 8
 
 
-def with_deletes(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows for a keyed table that also withdraw whatever earlier loads hold for ``keys``."""
-    return rows.unionByName(keys.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
-
-
-def split_by_report(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, laid out so that each report's branch reads only its own."""
-    table, path = Table("split", partition_by=("report",)), new_folder(rows.sparkSession, "split")
-    write_files(rows, table, path)
-    return read_files(rows.sparkSession, table, path, rows.schema)
-
-
+@dataclass
 class Load:
-    """The tables in one numbered folder."""
+    """The tables in one numbered folder. It stands for the loads from number ``covers_from`` on, ``merged`` in all."""
 
-    def __init__(self, spark: SparkSession, path: str, tables: dict[str, dict] | None = None) -> None:
-        self.spark, self.path, self.tables = spark, path, tables or {}
+    spark: SparkSession
+    path: str
+    name: str
+    covers_from: int
+    merged: int = 1
+    tables: dict[str, dict] = field(default_factory=dict)
 
     def write(self, outputs: Mapping[Table, DataFrame]) -> None:
         """Write several tables side by side, so that small ones do not leave the cluster idle."""
         with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write_files), rows, table, f"{self.path}/{table.name}")
+                pool.submit(inheritable_thread_target(self.spark)(write_files), rows, table, self.folder(table.name))
                 for table, rows in outputs.items()
             ]
         for finished in writes:
@@ -68,6 +61,9 @@ class Load:
         for table, rows in outputs.items():
             self.tables[table.name] = {"layout": asdict(table), "schema": rows.schema.jsonValue()}
 
+    def folder(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
     def table(self, name: str) -> Table:
         layout = self.tables[name]["layout"]
         return Table(**{**layout, "partition_by": tuple(layout["partition_by"]), "key": tuple(layout["key"])})
@@ -75,7 +71,7 @@ class Load:
     def read(self, name: str) -> DataFrame:
         """The rows that this load wrote to a table."""
         schema = StructType.fromJson(self.tables[name]["schema"])
-        return read_files(self.spark, self.table(name), f"{self.path}/{name}", schema)
+        return read_files(self.spark, self.table(name), self.folder(name), schema)
 
 
 class Store:
@@ -96,42 +92,35 @@ class Store:
     @contextmanager
     def load(self, name: str) -> Iterator[Load]:
         """Begin a load. Its tables become visible when the block ends without an error."""
-        folder = f"{max(map(_number, self._load_folders()), default=0) + 1:06d}-{name}"
+        number = max((number for number, _ in self._begun()), default=0) + 1
+        folder = _folder_name(number, name)
         if not _LOAD_FOLDER.fullmatch(folder):
             raise ValueError(f"a load name may hold letters, digits, '_', '.' and '-', unlike {name!r}")
-        load = Load(self.spark, f"{self.root}/{folder}")
+        load = Load(self.spark, f"{self.root}/{folder}", name, covers_from=0 if name == FULL else number)
         yield load
-        self._folder.write_text(f"{folder}/{_MARKER}", json.dumps(load.tables))
+        marker = {"covers_from": load.covers_from, "merged": load.merged, "tables": load.tables}
+        self._folder.write_text(f"{folder}/{_MARKER}", json.dumps(marker))
         self._finished[folder] = load
-        if name != FULL and len(self._live_loads()) > COMPACT_AFTER_LOADS:
-            self.compact()
 
     def has_load(self, name: str) -> bool:
-        """Whether a load of this name has ever finished."""
-        return any(self._open(folder) for folder in self._load_folders() if _name(folder) == name)
+        """Whether a load of this name has finished, even if it has since been merged or replaced."""
+        return any(self._open(number, name) for number, begun in self._begun() if begun == name)
 
     def load_names(self) -> list[str]:
         """The finished loads that make up the current state, oldest first."""
-        return [_name(load.path.rpartition("/")[2]) for load in self._live_loads()]
+        return [load.name for load in self._live_loads()]
 
     def table_names(self) -> list[str]:
         return sorted({name for load in self._live_loads() for name in load.tables})
 
     def path(self, name: str) -> str:
         """The folder with a table's newest files. After :meth:`publish` that is the whole table."""
-        return f"{self._loads_with(name)[-1].path}/{name}"
+        return self._loads_with(name)[-1].folder(name)
 
     def read(self, name: str) -> DataFrame:
         """A table as all finished loads have left it."""
-        loads = self._loads_with(name)
-        key = loads[-1].table(name).key
-        parts = [load.read(name).withColumn("_age", F.lit(age)) for age, load in enumerate(reversed(loads))]
-        rows = reduce(lambda newer, older: newer.unionByName(older, allowMissingColumns=True), parts)
-        if key and len(loads) > 1:
-            rows = rows.withColumn("_age", F.rank().over(Window.partitionBy(*key).orderBy("_age"))).where("_age = 1")
-        if _DELETED in rows.columns:
-            rows = rows.where(f"{_DELETED} IS NULL")
-        return rows.drop("_age", _DELETED)
+        rows = _combined(self._loads_with(name), name)
+        return rows.where(F.isnull(_DELETED)).drop(_DELETED) if _DELETED in rows.columns else rows
 
     def read_during(self, name: str, rows: DataFrame, clock: str) -> DataFrame:
         """The stored rows whose time column ``clock`` lies within the span that it has in ``rows``.
@@ -150,32 +139,42 @@ class Store:
         return rows.unionByName(stored.join(rows.select(*on), list(on), "left_semi"))
 
     def compact(self) -> None:
-        """Merge all loads into a full one, so that reading does not slow down as loads add up."""
-        self.publish({self._loads_with(name)[-1].table(name): self.read(name) for name in self.table_names()})
+        """Merge the newest loads once enough of one size have piled up.
+
+        Over n loads, readers then open O(log n) folders and each row is rewritten O(log n) times.
+        """
+        newest = self._live_loads()[-LOADS_PER_MERGE:]
+        if len(newest) == LOADS_PER_MERGE and newest[0].merged <= newest[-1].merged:
+            tables = {load.table(name) for load in newest for name in load.tables}
+            with self.load("merged") as load:
+                load.covers_from, load.merged = newest[0].covers_from, sum(part.merged for part in newest)
+                load.write({table: _combined(newest, table.name) for table in tables})
+            self.compact()
 
     def obsolete_paths(self) -> list[str]:
         """Folders that new readers no longer open, for the storage's own retention rules to remove."""
         live = [load.path for load in self._live_loads()]
-        paths = [f"{self.root}/{folder}" for folder in self._load_folders()]
+        paths = [f"{self.root}/{_folder_name(*begun)}" for begun in self._begun()]
         return [path for path in paths[: paths.index(live[-1])] if path not in live] if live else []
 
-    def _load_folders(self) -> list[str]:
-        return sorted(filter(_LOAD_FOLDER.fullmatch, self._folder.names()), key=_number)
+    def _begun(self) -> list[tuple[int, str]]:
+        """The number and name of every load folder, oldest first."""
+        folders = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.names()))
+        return sorted((int(folder[1]), folder[2]) for folder in folders)
 
-    def _open(self, folder: str) -> Load | None:
-        marker = f"{folder}/{_MARKER}"
-        if folder not in self._finished and self._folder.exists(marker):
-            self._finished[folder] = Load(self.spark, f"{self.root}/{folder}", json.loads(self._folder.read_text(marker)))
+    def _open(self, number: int, name: str) -> Load | None:
+        folder = _folder_name(number, name)
+        if folder not in self._finished and self._folder.exists(f"{folder}/{_MARKER}"):
+            marker = json.loads(self._folder.read_text(f"{folder}/{_MARKER}"))
+            self._finished[folder] = Load(self.spark, f"{self.root}/{folder}", name, **marker)
         return self._finished.get(folder)
 
     def _live_loads(self) -> list[Load]:
-        """The finished loads from the last full one on, oldest first."""
+        """The finished loads that no later one stands for, oldest first."""
         live: list[Load] = []
-        for folder in reversed(self._load_folders()):
-            if load := self._open(folder):
+        for number, name in reversed(self._begun()):
+            if (not live or number < live[0].covers_from) and (load := self._open(number, name)):
                 live.insert(0, load)
-                if _name(folder) == FULL:
-                    break
         return live
 
     def _loads_with(self, name: str) -> list[Load]:
@@ -185,14 +184,32 @@ class Store:
         return loads
 
 
+def with_deletes(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows for a keyed table that also withdraw whatever earlier loads hold for ``keys``."""
+    return rows.unionByName(keys.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
+
+
 def publish_table(rows: DataFrame, name: str, root: str | None) -> DataFrame:
     """Publish a job's only table, as Parquet, and read it back."""
     return Store(rows.sparkSession, root).publish({Table(name): rows}).read(name)
 
 
-def _number(folder: str) -> int:
-    return int(_LOAD_FOLDER.fullmatch(folder)["number"])
+def split_by_report(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, laid out so that each report's branch reads only its own."""
+    table, path = Table("split", partition_by=("report",)), new_folder(rows.sparkSession, "split")
+    write_files(rows, table, path)
+    return read_files(rows.sparkSession, table, path, rows.schema)
+
+
+def _combined(loads: Sequence[Load], name: str) -> DataFrame:
+    """A table's rows in these loads, withdrawals included; for a keyed table, those of each key's newest load."""
+    newest_first = [load for load in reversed(loads) if name in load.tables]
+    parts = [load.read(name).withColumn("_age", F.lit(age)) for age, load in enumerate(newest_first)]
+    rows = reduce(lambda newer, older: newer.unionByName(older, allowMissingColumns=True), parts)
+    if len(parts) > 1 and (key := newest_first[0].table(name).key):
+        rows = rows.withColumn("_age", F.rank().over(Window.partitionBy(*key).orderBy("_age"))).where("_age = 1")
+    return rows.drop("_age")
 
 
-def _name(folder: str) -> str:
-    return _LOAD_FOLDER.fullmatch(folder)["name"]
+def _folder_name(number: int, name: str) -> str:
+    return f"{number:06d}-{name}"

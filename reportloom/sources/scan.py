@@ -32,11 +32,15 @@ class Scanner:
     max_in_flight: int | None = None
     max_per_tenant: int | None = None
 
-    def land(self, calls: DataFrame, store: Store) -> DataFrame:
-        """Make the calls once, append every reply and failure to the store's ``responses``, and return those rows."""
-        last_id = 0
+    def land(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
+        """Make the calls once, append every reply and failure to the store's ``responses``, and return those rows.
+
+        Their ids lie above all in the store and in ``landed_elsewhere``.
+        """
+        earlier = [] if landed_elsewhere is None else [landed_elsewhere]
         if RESPONSES.name in store.table_names():
-            last_id = store.read(RESPONSES.name).agg(F.max("response_id")).first()[0] or 0
+            earlier.append(store.read(RESPONSES.name))
+        last_id = max((rows.agg(F.max("response_id")).first()[0] or 0 for rows in earlier), default=0)
         response_id = (F.monotonically_increasing_id() + (last_id + 1)).alias("response_id")
         with store.load("scan") as load:
             load.write({RESPONSES: self._fetch(calls).select(response_id, "*")})

@@ -1,4 +1,7 @@
-"""The input tables: their declared schemas, and readers for a folder that holds them as ``NAME.parquet``."""
+"""The input tables: their declared schemas, and readers for the folder that holds them.
+
+A table is ``NAME.parquet`` or, failing that, what a scan or landing job has stored in the subfolder ``NAME``.
+"""
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -6,6 +9,8 @@ from pyspark.sql.types import StructType
 from reportloom.catalog import MAX_PAGES, STANDARD_CATALOG, Catalog, Field, Handling, Report
 from reportloom.operators.landed import Landed
 from reportloom.session import configure
+from reportloom.sinks.folders import Folder
+from reportloom.sinks.store import Store
 
 SCHEMAS = {
     "responses": """response_id bigint, run_id bigint, tenant_id bigint, report string, subsidiary string,
@@ -35,6 +40,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which spares Spark a job to infer one."""
     configure(spark)
+    if store := _store_of(spark, data_dir, name):
+        return store.read(name).select(StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -42,7 +49,8 @@ def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Fail with every difference between the stored tables and their declared schemas. Extra columns are fine."""
     problems = []
     for name in names:
-        stored = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+        store = _store_of(spark, data_dir, name)
+        stored = dict((store.read(name) if store else spark.read.parquet(table_path(data_dir, name))).dtypes)
         for column in StructType.fromDDL(SCHEMAS[name]):
             declared, found = column.dataType.simpleString(), stored.get(column.name, "missing")
             if found != declared:
@@ -81,6 +89,12 @@ def read_declared(spark: SparkSession, data_dir: str, *reports: str) -> Landed:
     return landed.only(*(reports or (name for name in STANDARD_CATALOG.names if name in fields)))
 
 
+def _store_of(spark: SparkSession, data_dir: str, name: str) -> Store | None:
+    folder = Folder(spark, str(data_dir))
+    is_stored = not folder.exists(f"{name}.parquet") and folder.exists(name)
+    return Store(spark, f"{data_dir}/{name}") if is_stored else None
+
+
 def _settings(spark: SparkSession, data_dir: str, name: str) -> list[Row]:
     rows = read_table(spark, data_dir, name).take(MAX_SETTINGS_ROWS + 1)
     if len(rows) > MAX_SETTINGS_ROWS:

@@ -92,8 +92,9 @@ class ReplayTransport:
         self._responses = responses
 
     def attach(self, calls: DataFrame) -> DataFrame:
-        # No call goes beyond its page cap, which bounds the replies gathered for a run.
-        reachable = self._responses.where(F.col("page_no") <= calls.agg(F.max("last_page")).scalar())
+        # One row per report called. No call goes beyond its page cap, which bounds the replies gathered for a run.
+        reach = F.broadcast(calls.groupBy("report").agg(F.max("last_page").alias("last_page")))
+        reachable = self._responses.join(reach, "report").where("page_no <= last_page")
         recorded = (
             last_per_group(reachable, ["run_id", "page_no"], ATTEMPT_ORDER)
             .groupBy("run_id")

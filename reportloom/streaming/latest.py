@@ -15,6 +15,7 @@ from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Load, Store, with_deletes
 
 _OWNER = ("tenant_id", "scope")
+_ENTRY_ORDER = (*SERIES_ORDER, "entry_no")
 
 ATTEMPTS = Table("attempts")
 ERRORS = Table("errors", key=("run_id",))
@@ -53,7 +54,7 @@ def _keep_latest(landed: Landed, entries: str, table: Table, store: Store, load:
     """Keep, for each key of ``table``, the entry of the last snapshot that has one; and keep ``errors``.
 
     ``entries`` is SQL for a reply's array of entries. New ones compete with the stored ones alone. A
-    series' older attempts are read only if a retry has superseded the attempt behind a stored entry.
+    tenant's older attempts are read only if a retry has superseded the attempt behind a stored entry.
     """
     attempts = landed.pages(f"IF(fault IS NULL AND NOT declined, {entries}, NULL) AS entries")
     load.write({ATTEMPTS: attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries")})
@@ -74,7 +75,7 @@ def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
         store.read(table.name)
         .join(counted.select("tenant_id"), "tenant_id", "left_semi")
         .join(counted.selectExpr("run_id", "response_id AS counted_id"), "run_id", "left")
-        .selectExpr("* EXCEPT (counted_id)", "coalesce(counted_id = response_id, true) AS stands")
+        .selectExpr(*table.key, *_ENTRY_ORDER, "coalesce(counted_id = response_id, true) AS stands")
     )
     withdrawn = held.where("NOT stands")
     if not withdrawn.isEmpty():
@@ -91,4 +92,4 @@ def _entries(attempts: DataFrame) -> DataFrame:
 
 
 def _winners(entries: DataFrame, table: Table) -> DataFrame:
-    return last_per_group(entries, table.key, (*SERIES_ORDER, "entry_no"))
+    return last_per_group(entries, table.key, _ENTRY_ORDER)

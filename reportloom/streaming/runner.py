@@ -35,6 +35,7 @@ def start(stream: DataFrame, store: Store, apply_batch: ApplyBatch, every: str |
         if not store.has_load(name):
             with store.load(name) as load:
                 apply_batch(batch, store, load)
+        store.compact()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.root}/_checkpoint")

@@ -6,15 +6,21 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
+
 _PLAIN = (type(None), bool, int, float, str, Decimal, datetime.date)
 
 
-def assert_rows(actual, expected):
+def assert_rows(actual, *expectations):
     """Expected cells are plain values, matched exactly, or matchers such as ``pytest.approx``."""
-    expected = [tuple(row) for row in expected]
     found = [tuple(row) for row in actual.collect()]
-    assert all(len(row) == len(actual.columns) for row in expected), actual.columns
-    exact = [i for i in range(len(actual.columns)) if all(isinstance(row[i], _PLAIN) for row in expected)]
+    for expected in expectations:
+        _assert_same(actual.columns, found, [tuple(row) for row in expected])
+
+
+def _assert_same(columns, found, expected):
+    assert all(len(row) == len(columns) for row in expected), columns
+    exact = [i for i in range(len(columns)) if all(isinstance(row[i], _PLAIN) for row in expected)]
 
     def identity(row):
         """As text, NaN equals NaN, while -0.0 differs from 0.0 and True from 1."""
@@ -22,7 +28,7 @@ def assert_rows(actual, expected):
 
     for got, wanted in zip(sorted(found, key=identity), sorted(expected, key=identity)):
         loose_cells_match = all(wanted[i] == got[i] for i in range(len(got)) if i not in exact)
-        assert identity(got) == identity(wanted) and loose_cells_match, f"{actual.columns}\n got {got}\nwant {wanted}"
+        assert identity(got) == identity(wanted) and loose_cells_match, f"{columns}\n got {got}\nwant {wanted}"
     assert len(found) == len(expected)
 
 
@@ -40,3 +46,11 @@ def csv_rows(file):
     """The header and rows of a CSV file, read without Spark."""
     with open(file, newline="", encoding="utf-8") as text:
         return list(csv.reader(text))
+
+
+def sql_rows(statement, folder):
+    """The rows of a DuckDB statement over the tables in a folder."""
+    with duckdb.connect() as connection:
+        for file in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
+        return connection.sql(statement).fetchall()

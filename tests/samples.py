@@ -120,7 +120,7 @@ class Sample:
         self.responses.append(response)
         return response
 
-    def save(self, folder):
+    def save(self, folder, without=None):
         tables = {
             "report_requests": self.requests,
             "responses": self.responses,
@@ -132,6 +132,7 @@ class Sample:
                 for n, field in reversed(list(enumerate(fields, 1)))
             ],
         }
+        tables.pop(without, None)
         for name, rows in tables.items():
             write_table(f"{folder}/{name}.parquet", name, rows)
         return str(folder)

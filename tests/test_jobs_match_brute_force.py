@@ -1,10 +1,11 @@
-"""Every batch job against its brute-force version, on tables full of odd rows and on the supplied ones."""
+"""Every batch job against its brute-force version and its SQL statement, on odd rows and on the supplied tables."""
 
 import pytest
 
 from reportloom.cli import batch_jobs
+from reportloom.plans import sql
 from tests.brute_force import analysis, ingestion
-from tests.compare import assert_rows
+from tests.compare import assert_rows, sql_rows
 
 EXPECTED = {**vars(ingestion), **vars(analysis)}
 
@@ -18,6 +19,13 @@ def test_job_matches_brute_force(spark, odd, supplied, side_by_side, name):
     def check(tables):
         expected = list(EXPECTED[name](tables))
         assert expected, f"{tables.folder} gives {name} nothing to do"
-        assert_rows(JOBS[name](spark, tables.folder), expected)
+        # DuckDB reads JSON numbers as doubles, so it cannot judge the longest digits of the odd rows.
+        is_stated = tables is supplied and name in sql.stated_jobs()
+        stated = [sql_rows(sql.statement(name), tables.folder)] if is_stated else []
+        assert_rows(JOBS[name](spark, tables.folder), expected, *stated)
 
     side_by_side(check, [odd, supplied])
+
+
+def test_every_statement_belongs_to_a_job():
+    assert set(sql.stated_jobs()) <= set(JOBS)

@@ -97,7 +97,7 @@ def test_history_outside_a_batchs_span_is_filtered_in_the_scan(spark, sample, tm
         sample.run("partners", {})
         landing.land_responses(spark, sample.save(tmp_path / name), store.root)
     write_table(tmp_path / "batch.parquet", "responses", sample.responses[1:])
-    recent = store.read_during("landing", spark.read.parquet(f"{tmp_path}/batch.parquet"), "requested_at")
+    recent = store.read_during("responses", spark.read.parquet(f"{tmp_path}/batch.parquet"), "requested_at")
     assert [row.run_id for row in recent.collect()] == [2]
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(requested_at", plan_of(recent))) == 2
 

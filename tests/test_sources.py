@@ -14,6 +14,7 @@ from pyspark import TaskContext
 
 from reportloom import Store
 from reportloom.plans import scans
+from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sources import oauth
 from reportloom.sources.oauth import Credentials
 from reportloom.sources.scan import Scanner
@@ -109,6 +110,14 @@ def test_replies_are_landed_once_and_later_scans_append_with_new_ids(spark, samp
     assert len({row.response_id for row, _ in echoes(spark, tmp_path / "out")}) == 2
 
 
+def test_fetched_replies_are_the_input_of_the_report_jobs(spark, sample, tmp_path):
+    sample.run("customers")
+    folder = sample.save(tmp_path, without="responses")
+    scans.fetch_live_reports(spark, folder, f"{folder}/responses", scanner(echoing(pages=3)))
+    assert rows_of(refresh_all_reports(spark, folder, tmp_path / "out", ["customers"]), "success") == [(True,)]
+    assert rows_of(Store(spark, tmp_path / "out").read("summary"), "filesGenerated") == [(3,)]
+
+
 def test_requests_in_flight_are_limited_overall_and_per_tenant(spark, sample, tmp_path):
     for number in range(90):
         sample.run("partners", tenant_id=number % 3)

@@ -55,18 +55,23 @@ def test_one_failed_table_keeps_the_others_of_its_load_hidden(spark, store, pair
 
 
 def test_loads_replace_and_withdraw_whole_keys_across_compaction(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AFTER_LOADS", 2)
+    monkeypatch.setattr(store_module, "LOADS_PER_MERGE", 2)
     loads = [
         (pairs((1, "a"), (1, "b"), (2, "c"), (3, "d")), [(1, "a"), (1, "b"), (2, "c"), (3, "d")]),
         (with_deletes(pairs((1, "e")), pairs((1, ""), (2, "")).select("key")), [(1, "e"), (3, "d")]),
         (pairs((2, "f"), (2, "f")), [(1, "e"), (2, "f"), (2, "f"), (3, "d")]),
         (with_deletes(pairs(), pairs((3, "")).select("key")), [(1, "e"), (2, "f"), (2, "f")]),
     ]
+    loads += [(with_deletes(pairs(), pairs((2, "")).select("key")), [(1, "e")]), (pairs(), [(1, "e")])]
+    folders_read = []
     for number, (rows, state) in enumerate(loads):
         with store.load(f"load-{number}") as load:
-            load.write({KEYED: rows})
+            load.write({KEYED: rows, PLAIN: pairs((number, ""))})
+        store.compact()
         assert rows_of(store.read("keyed")) == state
-    assert store.load_names() == [FULL, "load-3"]
+        folders_read.append(len(store.load_names()))
+    assert folders_read == [1, 1, 2, 1, 2, 2]
+    assert rows_of(Store(store.spark, store.root).read("plain"), "key") == [(number,) for number in range(6)]
     assert store.has_load("load-0")
 
 
