@@ -48,10 +48,8 @@ def clean_records(checked: DataFrame, layout: RecordLayout, report: str) -> Data
 
 def quarantined_records(checked: DataFrame, layout: RecordLayout) -> DataFrame:
     """All other checked records, with their JSON and their ``violations``: pairs of field name and problem."""
-    checks = ", ".join(
-        f"struct({layout.describe(slot, lambda field: literal(field.name))} AS field_name, {slot.name}_problem AS problem)"
-        for slot in layout.slots
-    )
+    names = {slot: layout.describe(slot, lambda field: literal(field.name)) for slot in layout.slots}
+    checks = ", ".join(f"struct({name} AS field_name, {slot.name}_problem AS problem)" for slot, name in names.items())
     violations = f"""IF(is_object,
         filter(array({checks}), found -> found.problem IS NOT NULL),
         array(struct('' AS field_name, 'not_object' AS problem))) AS violations"""

@@ -66,7 +66,7 @@ class WinModel:
 
 
 def label_opportunities(records: DataFrame, test_from: datetime.date) -> DataFrame:
-    """Each opportunity as last seen, with ``won`` and its ``split``: open, train, or test if opened from ``test_from``."""
+    """Each opportunity as last seen, with ``won`` and ``split``: open, train, or test if opened from ``test_from``."""
     won = f"CASE stage WHEN {literal(WON_STAGE)} THEN true WHEN {literal(LOST_STAGE)} THEN false END"
     split = f"CASE WHEN won IS NULL THEN 'open' WHEN opened_on >= DATE '{test_from}' THEN 'test' ELSE 'train' END"
     return (

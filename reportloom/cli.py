@@ -22,7 +22,8 @@ _PREVIEW_ROWS = 20
 
 def batch_jobs() -> dict[str, Job]:
     """Every job in ``reportloom.plans``, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    names = (f"{plans.__name__}.{found.name}" for found in pkgutil.iter_modules(plans.__path__))
+    modules = map(importlib.import_module, names)
     return {name: job for module in modules for name, job in _jobs_in(module).items()}
 
 
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     if "max_in_flight" in options:
-        options["scanner"] = Scanner(max_in_flight=options.pop("max_in_flight"), max_per_tenant=options.pop("max_per_tenant"))
+        options["scanner"] = Scanner(**{limit: options.pop(limit) for limit in ("max_in_flight", "max_per_tenant")})
     result = job(build_session(), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -51,7 +52,7 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reportloom", description="Fetch, validate and publish ERP reports with Spark.")
+    parser = argparse.ArgumentParser(prog="reportloom", description="Fetch, validate and publish ERP reports.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     batch = batch_jobs()
     for name, job in (batch | _jobs_in(streaming_jobs)).items():

@@ -43,7 +43,7 @@ def fill_blank_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fill_zero_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace null and NaN, or any falsy JSON value, by 0."""
-    return _rewrite(rows, columns, lambda value: f"IF({value} IS NULL OR isnan({value}), 0, {value})", as_amount_or_zero)
+    return _rewrite(rows, columns, lambda x: f"IF({x} IS NULL OR isnan({x}), 0, {x})", as_amount_or_zero)
 
 
 def round_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

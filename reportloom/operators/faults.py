@@ -48,7 +48,7 @@ def judge_attempts(responses: DataFrame, catalog: Catalog) -> DataFrame:
         "*",
         f"coalesce({DELIVERY_FAULT}, {catalog.per_report(_content_fault)}) AS fault",
         f"{has_next} AS has_next",
-        f"CAST({catalog.per_report(record_count)} AS BIGINT) AS record_count",
+        f"CAST({catalog.per_report(_record_count)} AS BIGINT) AS record_count",
         *(f"{DOCUMENT[name].whole_number(sql_type)} AS {name}" for name, sql_type in CLAIMS.items()),
     )
     # A feed's error pages are never passed on.
@@ -62,16 +62,14 @@ def judge_attempts(responses: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def enforce_page_cap(pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """Give the fault ``page_cap`` to a sound page that announces one beyond the cap, so no run is cut short silently."""
+    """Give the fault ``page_cap`` to a sound page that leads beyond the cap, so no run is cut short silently."""
     capped = f"IF(page_no >= {catalog.page_cap} AND has_next, 'page_cap', NULL)"
     return pages.withColumn("fault", F.expr(f"coalesce(fault, {capped})"))
 
 
-def record_count(report: Report) -> str:
-    """SQL for the records on a decoded page: an array's elements, one for an object, else none."""
-    if report.handling is Handling.SINGLE_ROW:
-        return "1"
-    return read_payload(report, lambda payload: f"coalesce({payload.length}, IF({payload.is_object}, 1, 0))")
+def records_in(payload: Json) -> str:
+    """SQL for the number of records in a payload: an array's elements, one for an object, else none."""
+    return f"coalesce({payload.length}, IF({payload.is_object}, 1, 0))"
 
 
 def collect_errors(runs: DataFrame) -> DataFrame:
@@ -88,6 +86,10 @@ def collect_errors(runs: DataFrame) -> DataFrame:
     )
 
 
+def _record_count(report: Report) -> str:
+    return "1" if report.handling is Handling.SINGLE_ROW else read_payload(report, records_in)
+
+
 def _content_fault(report: Report) -> str:
     if report.handling is Handling.UNCHANGED:
         return "NULL"

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.session import checkpointed
+from reportloom.session import staged
 
 
 def top_parents(nodes: DataFrame, group: str, node_id: str, parent_id: str) -> DataFrame:
@@ -15,12 +15,12 @@ def top_parents(nodes: DataFrame, group: str, node_id: str, parent_id: str) -> D
     whose parent is unknown, and "loop", with no top, if they never end.
 
     Each pass lets every open node jump to its ancestor's ancestor, so a chain of depth d takes about
-    log2(d) joins. A pass that settles nothing proves that only loops are left. Both sides of each
-    join come from checkpoints, so adaptive execution can split an ancestor that most nodes share.
+    log2(d) joins. A pass that settles nothing proves that only loops are left. Each pass is written
+    out, which cuts the lineage and lets adaptive execution split an ancestor that most nodes share.
     """
-    links = checkpointed(nodes.select(group, node_id, F.nullif(parent_id, F.lit(""))).toDF("family", "node", "parent"))
+    links = staged(nodes.select(group, node_id, F.nullif(parent_id, F.lit(""))).toDF("family", "node", "parent"))
     known = links.selectExpr("family", "node AS parent", "true AS is_known")
-    step = checkpointed(
+    step = staged(
         links.join(known, ["family", "parent"], "left").selectExpr(
             "family",
             "node",
@@ -36,7 +36,7 @@ def top_parents(nodes: DataFrame, group: str, node_id: str, parent_id: str) -> D
         if newly_settled in (0, size):
             break
         settled.append(step.where("state IS NOT NULL"))
-        step = checkpointed(_jump(step.where("state IS NULL"), everyone))
+        step = staged(_jump(step.where("state IS NULL"), everyone))
     return everyone.selectExpr(
         "family",
         "node",

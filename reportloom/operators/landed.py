@@ -32,8 +32,8 @@ class Landed:
         return Landed(self.responses.where(F.col("report").isin(*reports)), self.catalog.only(*reports))
 
     def for_subsidiary(self, subsidiary: str | None) -> Landed:
-        """The runs that asked for one subsidiary; None and "" mean the default one."""
-        scoped = with_scope(self.responses, self.catalog)
+        """The runs whose latest attempt asked for one subsidiary; None and "" mean the default one."""
+        scoped = with_scope(paging.latest_attempts(self.responses, self.catalog), self.catalog)
         return Landed(filter_subsidiary(scoped, subsidiary, "scope").drop("scope"), self.catalog)
 
     def attempts(self, *derived: str) -> DataFrame:

@@ -48,8 +48,8 @@ def read_periods(decoded: DataFrame, catalog: Catalog) -> DataFrame:
         transform(_by_key, period -> get(map_keys(period), 0)))"""
     paired = f"zip_with(_by_key, {weeks}, (period, week) -> named_struct('week', week, 'figures', period[week]))"
     amounts = ", ".join(f"'{c.column}', {as_amount_or_zero(Json('pair.figures')[c.metric])}" for c in CATEGORIES)
-    periods = f"""transform({paired}, pair -> IF(
-        pair.figures IS NULL OR is_variant_null(pair.figures), NULL, named_struct('week_start', pair.week, {amounts})))"""
+    period = f"named_struct('week_start', pair.week, {amounts})"
+    periods = f"transform({paired}, pair -> IF(pair.figures IS NULL OR is_variant_null(pair.figures), NULL, {period}))"
     return decoded.selectExpr("*", f"IF({is_matrix}, {by_key}, NULL) AS _by_key").selectExpr(
         "* EXCEPT (_by_key)", f"{periods} AS periods"
     )

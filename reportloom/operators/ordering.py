@@ -115,8 +115,11 @@ def _fold_earlier_rows(
         .select(_GROUP, _SLICE, fold(_TOTAL).over(_before([_GROUP], _SLICE)).alias(_CARRY))
         .where(f"{_CARRY} IS NOT NULL")
     )
+    # Hashing could bring several slices of one group back together, so each gets the task of its number.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sliced.withColumn(_TOTAL, fold(value).over(_before([_GROUP, _SLICE], _PLACE)))
+        sliced.repartitionById(tasks, _SLICE)
+        .withColumn(_TOTAL, fold(value).over(_before([_GROUP, _SLICE], _PLACE)))
         .join(F.broadcast(carries), [_GROUP, _SLICE], "left")
         .drop(_GROUP, _SLICE, _PLACE)
     )

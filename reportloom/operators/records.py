@@ -87,7 +87,8 @@ class RecordLayout:
 
     def describe(self, slot: Slot, expression: Callable[[Field], str]) -> str:
         """SQL about the field that each row's report has in ``slot``; null if it has none there."""
-        return self._by_report({name: expression(placed[slot]) for name, placed in self.fields.items() if slot in placed})
+        held = {report: placed[slot] for report, placed in self.fields.items() if slot in placed}
+        return self._by_report({report: expression(field) for report, field in held.items()})
 
     def _by_report(self, expressions: Mapping[str, str]) -> str:
         return self.catalog.per_report(lambda report: expressions.get(report.name, "NULL"))

@@ -10,7 +10,7 @@ from reportloom.catalog import CHUNK_SIZE, PAGED_REPORTS, STANDARD_CATALOG, Hand
 from reportloom.functions.json_values import Json
 from reportloom.functions.sql_text import identifier, literal
 from reportloom.operators.envelope import payload_json
-from reportloom.operators.faults import VERDICT
+from reportloom.operators.faults import VERDICT, records_in
 from reportloom.operators.keys import PAGE
 from reportloom.operators.ordering import assign_chunks
 from reportloom.operators.records import typed_records
@@ -53,15 +53,11 @@ def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each paged run as one nested bundle, or as an error object; returns the bundles of good runs."""
     store = Store(spark, out_dir).publish({BUNDLES: build_bundles(read_landed(spark, data_dir, *PAGED_REPORTS))})
-    files = Json("value")["files"]
-    sizes = f"""zip_with(
-        {files.cast("array<struct<data: array<binary>>>")}, {files.cast("array<struct<data: struct<>>>")},
-        (as_array, as_object) -> coalesce(array_size(as_array.data), IF(as_object.data IS NULL, 0, 1)))"""
+    files = "from_json(bundle, 'files array<struct<data: variant>>').files"
     return (
         store.read(BUNDLES.name)
         .where("success")
-        .selectExpr("*", "parse_json(bundle) AS value")
-        .selectExpr("run_id", "report", f"{sizes} AS sizes", "bundle")
+        .selectExpr("*", f"transform({files}, file -> {records_in(Json('file.data'))}) AS sizes")
         .selectExpr(
             "run_id",
             "report",
@@ -111,7 +107,7 @@ def export_table_in_blocks(
     cut = store.read(CUT.name)
     for wave in range((cut.agg(F.max("wave")).first()[0] or 0) + 1):
         if f"wave-{wave}" not in store.load_names():
-            rows = cut.where(F.col("wave") == wave).selectExpr(*lines.columns, f"{_BLOCK_FILE} AS {FILE}", f"pos AS {LINE}")
+            rows = cut.where(f"wave = {wave}").selectExpr(*lines.columns, f"{_BLOCK_FILE} AS {FILE}", f"pos AS {LINE}")
             with store.load(f"wave-{wave}") as load:
                 load.write({BLOCKS: rows})
     with store.load("manifest") as load:

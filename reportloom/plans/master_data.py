@@ -102,10 +102,10 @@ def upsert_item_sales(store: Store, landed: Landed) -> None:
     if ITEM_SALES.name in store.table_names():
         lines = (
             lines.unionByName(store.read(ITEM_SALES.name))
-            .groupBy(*key)
+            .groupBy(*key)  # at most one new and one stored row
             .agg(
                 F.max_by(F.struct(*values), F.struct(*SERIES_ORDER)).alias("line"),
-                F.expr("array_sort(array_union(min(sources), max(sources))) AS sources"),  # of at most two rows
+                F.expr("array_sort(array_distinct(flatten(collect_list(sources)))) AS sources"),
             )
             .select(*key, "line.*", "sources")
         )

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reportloom.analytics import quality, quarantine
 from reportloom.catalog import STANDARD_CATALOG
 from reportloom.operators.records import RecordLayout
+from reportloom.session import staged
 from reportloom.sinks.formats import Table
-from reportloom.sinks.store import Store, publish_table, split_by_report
+from reportloom.sinks.store import Store, publish_table
 from reportloom.sources.tables import read_declared, read_landed, read_table
 
 QUARANTINE = Table("quarantine")
@@ -27,10 +28,10 @@ def infer_record_schema(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Send each record either to its report's typed table or, with its JSON, to ``quarantine``; returns the violations."""
+    """Send each record to its report's typed table or, with its JSON, to ``quarantine``; returns the violations."""
     landed = read_declared(spark, data_dir)
     layout = RecordLayout(landed.catalog)
-    checked = split_by_report(quarantine.check_records(landed.snapshot_pages(), layout))
+    checked = staged(quarantine.check_records(landed.snapshot_pages(), layout), "report")
     outputs = {Table(report): quarantine.clean_records(checked, layout, report) for report in landed.catalog.names}
     outputs[QUARANTINE] = quarantine.quarantined_records(checked, layout)
     quarantined = Store(spark, out_dir).publish(outputs).read(QUARANTINE.name).selectExpr("*", "inline(violations)")
@@ -40,9 +41,9 @@ def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 def field_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each declared text field has, to tell identifiers from categories."""
     landed = read_declared(spark, data_dir)
-    declared = read_table(spark, data_dir, "report_fields").where("field_type = 'string'").select("report", "field_name")
+    declared = read_table(spark, data_dir, "report_fields").where("field_type = 'string'")
     estimates = quality.distinct_text_values(landed.snapshot_pages(), landed.catalog)
-    return declared.join(estimates, ["report", "field_name"], "left").fillna(0)
+    return declared.select("report", "field_name").join(estimates, ["report", "field_name"], "left").fillna(0)
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from reportloom.operators.faults import VERDICT, collect_errors
 from reportloom.operators.keys import PAGE
 from reportloom.operators.landed import Landed
 from reportloom.operators.matrix import read_periods
-from reportloom.session import cached
+from reportloom.session import cached, staged
 from reportloom.sinks.formats import Table
 from reportloom.sinks.report_tables import COUNTS, ERRORS, MANIFEST, SUMMARY, report_table
-from reportloom.sinks.store import Store, split_by_report
+from reportloom.sinks.store import Store
 from reportloom.sources.tables import check_schemas, read_catalog, read_fields, read_table
 
 RUNS = Table("runs")
@@ -42,7 +42,7 @@ def refresh_all_reports(
     requests, responses = (
         _selected(read_table(spark, data_dir, name), catalog, subsidiary) for name in ("report_requests", "responses")
     )
-    pages = split_by_report(Landed(responses, catalog).pages().select(*PAGE, *VERDICT, "body"))
+    pages = staged(Landed(responses, catalog).pages().select(*PAGE, *VERDICT, "body"), "report")
 
     def handled_as(handling: Handling, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("report").isin(catalog.where(lambda report: report.handling is handling).names))

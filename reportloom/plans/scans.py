@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportloom.analytics.paging_checks import pages_to_refetch
 from reportloom.catalog import PAGED_REPORTS, STANDARD_CATALOG, Handling
 from reportloom.functions.money import TOTAL, total_of
 from reportloom.operators.envelope import DECODED, decode_responses
@@ -79,19 +78,18 @@ def fetch_live_reports(
 
 
 def resume_broken_runs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
+    spark: SparkSession, data_dir: str, plan_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
-    """Fetch only the missing and faulty pages of failed paged runs; returns how each of those runs now ends."""
+    """Fetch only the pages that ``refetch_plan`` stored in ``plan_dir``; returns how each of their runs now ends."""
     before = read_landed(spark, data_dir, *PAGED_REPORTS)
-    with cached(pages_to_refetch(before)) as plan:
-        calls = plan_calls(plan, read_table(spark, data_dir, "report_catalog"))
-        fetched = (scanner or Scanner()).land(calls, Store(spark, out_dir), before.responses)
+    calls = plan_calls(Store(spark, plan_dir).read("requests"), read_table(spark, data_dir, "report_catalog"))
+    fetched = (scanner or Scanner()).land(calls, Store(spark, out_dir), read_table(spark, data_dir, "responses"))
     earlier = before.responses.join(fetched.select("run_id"), "run_id", "left_semi")
     return _endings(Landed(earlier.union(fetched.select(earlier.columns)), before.catalog).runs())
 
 
 def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type a folder of ledger documents into ``lines`` and list broken files in ``quarantine``; returns totals per file."""
+    """Type a folder of ledger documents into ``lines``, and ``quarantine`` broken files; returns totals per file."""
     catalog = STANDARD_CATALOG.only("general_ledger").with_fields(read_fields(spark, data_dir))
     decoded = decode_responses(read_feed_folder(spark, feed_dir)).withColumn("report", F.lit("general_ledger"))
     origin = ("path", "run_id", "tenant_id")

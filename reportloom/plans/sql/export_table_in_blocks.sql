@@ -5,6 +5,7 @@ WITH numbered AS (
 blocks AS (
     SELECT tenant_id, ceil(row_no / 3900)::INT AS chunk, count(*) AS row_count,
         arg_min(line_id, row_no) AS first_line_id, arg_max(line_id, row_no) AS last_line_id,
-        coalesce(sum(strlen(memo)), 0)::BIGINT AS memo_bytes, totalRecords, ceil(totalRecords / 3900)::INT AS totalChunks
+        coalesce(sum(strlen(memo)), 0)::BIGINT AS memo_bytes,
+        totalRecords, ceil(totalRecords / 3900)::INT AS totalChunks
     FROM numbered GROUP BY ALL)
 SELECT *, chunk < totalChunks AS hasNextChunk FROM blocks

@@ -1,5 +1,6 @@
 WITH deliveries AS (
-    SELECT a.*, row_number() OVER (PARTITION BY a.run_id, a.page_no ORDER BY a.fetched_at DESC, response_id DESC) = 1 AS kept
+    SELECT a.*,
+        row_number() OVER (PARTITION BY a.run_id, a.page_no ORDER BY a.fetched_at DESC, response_id DESC) = 1 AS kept
     FROM responses JOIN attempts a USING (response_id))
 SELECT report, scope,
     count(DISTINCT run_id) FILTER (kept) AS runs,

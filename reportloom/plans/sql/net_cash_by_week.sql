@@ -4,7 +4,8 @@ WITH entries AS (
 going AS (
     SELECT tenant_id, scope, entry ->> 'Semana' AS week_start,
         sum(try_cast(entry ->> 'Importe' AS DECIMAL(18, 2))) FILTER (
-            json_type(entry, '$.Importe') <> 'VARCHAR' OR regexp_full_match(entry ->> 'Importe', '-?\d+(\.\d+)?')) AS due
+            json_type(entry, '$.Importe') <> 'VARCHAR' OR regexp_full_match(entry ->> 'Importe', '-?\d+(\.\d+)?')
+        ) AS due
     FROM entries WHERE json_type(entry, '$.Semana') = 'VARCHAR' GROUP BY ALL)
 SELECT tenant_id, scope, week_start, coalesce(total, 0) AS inflow, coalesce(due, 0)::DECIMAL(28, 2) AS outflow,
     (inflow - outflow)::DECIMAL(28, 2) AS net

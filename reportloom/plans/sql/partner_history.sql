@@ -4,5 +4,6 @@ WITH stretches AS (
     FROM keyed WHERE report = 'partners')
 SELECT tenant_id, internalId,
     (row_number() OVER (PARTITION BY tenant_id, internalId ORDER BY min(place)))::INT AS version_no,
-    name, hasLoginAccess, departamento, min(requested_at) AS valid_from, last(next_requested_at ORDER BY place) AS valid_to
+    name, hasLoginAccess, departamento,
+    min(requested_at) AS valid_from, last(next_requested_at ORDER BY place) AS valid_to
 FROM stretches GROUP BY tenant_id, internalId, name, hasLoginAccess, departamento, stretch

@@ -6,7 +6,9 @@ kinds(type, kind) AS (VALUES
     ('BIGINT', 'number'), ('UBIGINT', 'number'), ('DOUBLE', 'number'), (NULL, 'missing')),
 
 categories(ord, metric, label) AS (VALUES
-    (1, 'accountsReceivable', 'Cuentas por Cobrar'), (2, 'salesOrders', 'Órdenes de Venta'), (3, 'totalInflow', 'Total')),
+    (1, 'accountsReceivable', 'Cuentas por Cobrar'),
+    (2, 'salesOrders', 'Órdenes de Venta'),
+    (3, 'totalInflow', 'Total')),
 
 requests AS (
     SELECT *, if(takes_subsidiary, coalesce(nullif(subsidiary, ''), '2'), '') AS scope
@@ -64,7 +66,8 @@ period_cells AS (
     SELECT response_id, pos, ord, label, json_keys(element)[1] AS week_start,
         json_extract(element, '$.*')[1] AS figures,
         coalesce(json_extract(figures, '$.' || metric)::VARCHAR, 'null') AS written,
-        CASE WHEN json_type(figures) <> 'NULL' THEN if(written IN (FROM falsy), 0, try_cast(written AS DOUBLE)) END AS amount
+        CASE WHEN json_type(figures) <> 'NULL'
+            THEN if(written IN (FROM falsy), 0, try_cast(written AS DOUBLE)) END AS amount
     FROM elements, categories
     WHERE handling = 'matrix'),
 
@@ -85,7 +88,8 @@ judged AS (
     FROM listings),
 
 counted AS (
-    FROM judged QUALIFY row_number() OVER (PARTITION BY run_id, page_no ORDER BY fetched_at DESC, response_id DESC) = 1),
+    FROM judged
+    QUALIFY row_number() OVER (PARTITION BY run_id, page_no ORDER BY fetched_at DESC, response_id DESC) = 1),
 
 -- The pages from 1 on that lead on without a gap.
 leading_pages AS (
@@ -140,7 +144,8 @@ cells AS (
             WHEN 'decimal' THEN try_cast(
                 if(json_type(value) = 'VARCHAR', regexp_extract(value ->> '$', '^-?\d+(\.\d+)?$'), value::VARCHAR)
                 AS DECIMAL(18, 2))::VARCHAR END AS typed
-    FROM raw_records JOIN report_fields USING (report) LEFT JOIN members USING (run_id, report, page_no, pos, field_label)),
+    FROM raw_records JOIN report_fields USING (report)
+    LEFT JOIN members USING (run_id, report, page_no, pos, field_label)),
 
 gathered AS (
     SELECT run_id, report, page_no, pos, any_value(typed) FILTER (is_record_id) AS record_id,
@@ -160,7 +165,8 @@ records AS (
         f['opened_on']::DATE AS opened_on, f['posted_on']::DATE AS posted_on,
         f['amount']::DECIMAL(18, 2) AS amount, f['quantity']::DECIMAL(18, 2) AS quantity,
         f['credit_limit']::DECIMAL(18, 2) AS credit_limit, f['open_amount']::DECIMAL(18, 2) AS open_amount,
-        f['contacts']::DECIMAL(18, 2) AS contacts, f['debit']::DECIMAL(18, 2) AS debit, f['credit']::DECIMAL(18, 2) AS credit
+        f['contacts']::DECIMAL(18, 2) AS contacts,
+        f['debit']::DECIMAL(18, 2) AS debit, f['credit']::DECIMAL(18, 2) AS credit
     FROM gathered),
 
 -- The keyed records of snapshots.

@@ -4,7 +4,8 @@ WITH states AS (
     WHERE report IN ('customers', 'sales_orders', 'general_ledger')),
 compared AS (
     SELECT run_id, record_id,
-        CASE WHEN old.field_no IS NULL THEN 'insert' WHEN new.field_no IS NULL THEN 'delete' ELSE 'update' END AS change,
+        CASE WHEN old.field_no IS NULL THEN 'insert' WHEN new.field_no IS NULL THEN 'delete'
+            ELSE 'update' END AS change,
         string_agg(new.field_name, ',' ORDER BY new.field_no) FILTER (old.typed IS DISTINCT FROM new.typed) AS differing
     FROM states new
     FULL JOIN (SELECT * REPLACE (next_run_id AS run_id) FROM states) old USING (run_id, record_id, field_name)

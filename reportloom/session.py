@@ -16,6 +16,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached table be merged into few partitions, and so be written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A full page is over half a megabyte; the default 4,096 rows per batch could not be held.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Compressed JSON costs far more work per byte than Spark's defaults assume.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -68,6 +70,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table: readers can skip partitions, and Spark knows its true size."""
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Prepare rows of a few numbers for a join: broadcast them if a count shows them to be few, else shuffle."""
     stored = checkpointed(keys)

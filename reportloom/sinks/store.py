@@ -131,12 +131,15 @@ class Store:
         first, last = (F.lit(bound).cast(rows.schema[clock].dataType) for bound in span)
         return self.read(name).where(F.col(clock).between(first, last))
 
-    def with_history(self, name: str, rows: DataFrame, on: Sequence[str], clock: str | None = None) -> DataFrame:
-        """``rows`` and the stored rows that share ``on`` with any of them, and so ``clock`` too if it is given."""
+    def history(self, name: str, rows: DataFrame, on: Sequence[str], clock: str | None = None) -> DataFrame:
+        """The stored rows that share ``on`` with any of ``rows``, and so ``clock`` too if it is given.
+
+        ``rows`` has the table's columns. A table that does not exist yet counts as empty.
+        """
         if name not in self.table_names():
-            return rows
+            return rows.where("false")
         stored = self.read_during(name, rows, clock) if clock else self.read(name)
-        return rows.unionByName(stored.join(rows.select(*on), list(on), "left_semi"))
+        return stored.join(rows.select(*on), list(on), "left_semi")
 
     def compact(self) -> None:
         """Merge the newest loads once enough of one size have piled up.
@@ -194,13 +197,6 @@ def publish_table(rows: DataFrame, name: str, root: str | None) -> DataFrame:
     return Store(rows.sparkSession, root).publish({Table(name): rows}).read(name)
 
 
-def split_by_report(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, laid out so that each report's branch reads only its own."""
-    table, path = Table("split", partition_by=("report",)), new_folder(rows.sparkSession, "split")
-    write_files(rows, table, path)
-    return read_files(rows.sparkSession, table, path, rows.schema)
-
-
 def _combined(loads: Sequence[Load], name: str) -> DataFrame:
     """A table's rows in these loads, withdrawals included; for a keyed table, those of each key's newest load."""
     newest_first = [load for load in reversed(loads) if name in load.tables]

@@ -56,4 +56,5 @@ def stream_unanswered_requests(
 ) -> StreamingQuery:
     """Match requests with responses, and keep an alert for each run without a reply in ten minutes."""
     streams = (read_stream(spark, data_dir, table, files_per_batch) for table in ("report_requests", "responses"))
-    return start(monitoring.requests_and_replies(*streams), Store(spark, out_dir), monitoring.unanswered_requests, every)
+    both = monitoring.requests_and_replies(*streams)
+    return start(both, Store(spark, out_dir), monitoring.unanswered_requests, every)

@@ -60,7 +60,7 @@ def _keep_latest(landed: Landed, entries: str, table: Table, store: Store, load:
     load.write({ATTEMPTS: attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries")})
     arrived = load.read(ATTEMPTS.name)
     if table.name in store.table_names():
-        known = store.with_history(ATTEMPTS.name, arrived, ["run_id"], "requested_at")
+        known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
         counted = checkpointed(paging.latest_attempts(known, landed.catalog))
         changes = _changes(counted, table, store)
     else:

@@ -26,7 +26,8 @@ def assemble_runs(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``run_states``: each paged run is complete, failed, or waiting for a page. A retry can change any state."""
     landed = Landed(batch).only(*PAGED_REPORTS)
     load.write({ATTEMPTS: landed.pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT)})
-    known = store.with_history(ATTEMPTS.name, load.read(ATTEMPTS.name), ["run_id"], "requested_at")
+    arrived = load.read(ATTEMPTS.name)
+    known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
     runs = paging.run_outcomes(paging.latest_attempts(known, landed.catalog), landed.catalog)
     state = "CASE WHEN code IS NULL THEN 'complete' WHEN code = 'missing_page' THEN 'waiting' ELSE 'failed' END"
     states = runs.selectExpr("run_id", "report", f"{state} AS run_state", "code", "stop_page", "record_count")
@@ -34,7 +35,7 @@ def assemble_runs(batch: DataFrame, store: Store, load: Load) -> None:
 
 
 def hourly_health(batch: DataFrame, store: Store, load: Load) -> None:
-    """Keep ``hours``: attempts, faults, bytes and the slowest call per report and hour. Late rows correct their hour."""
+    """Keep ``hours``: attempts, faults, bytes and the slowest call per report and hour. Late rows correct theirs."""
     measured = decode_responses(batch).selectExpr(
         "response_id", "report", "fetched_at", "elapsed_ms", f"{DELIVERY_FAULT} AS fault", "octet_length(body) AS bytes"
     )
@@ -51,10 +52,10 @@ def hourly_health(batch: DataFrame, store: Store, load: Load) -> None:
     added = (
         load.read(ATTEMPTS.name)
         .groupBy("report", F.expr(f"{hour} AS hour_start"))
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in counters.items()), F.expr("max(elapsed_ms) AS max_elapsed_ms"))
+        .agg(*(F.expr(sql).alias(name) for name, sql in counters.items()), F.expr("max(elapsed_ms) AS max_elapsed_ms"))
     )
     hours = (
-        store.with_history(HOURS.name, added, HOURS.key)
+        added.unionByName(store.history(HOURS.name, added, HOURS.key))
         .groupBy(*HOURS.key)
         .agg(*(F.sum(name).alias(name) for name in counters), F.expr("max(max_elapsed_ms) AS max_elapsed_ms"))
     )
@@ -80,7 +81,7 @@ def unanswered_requests(batch: DataFrame, store: Store, load: Load) -> None:
     load.write({SIGHTINGS: sightings})
     arrived = load.read(SIGHTINGS.name)
     alerts = (
-        store.with_history(SIGHTINGS.name, arrived, ["run_id"], "requested_at")
+        arrived.unionByName(store.history(SIGHTINGS.name, arrived, ["run_id"], "requested_at"))
         .groupBy(*run)
         .agg(F.expr("any(is_requested) AS is_requested"), F.expr("min(first_fetched_at) AS first_fetched_at"))
         .selectExpr("*", f"requested_at + INTERVAL {REPLY_DEADLINE_SECONDS} SECONDS AS due_at")

@@ -6,6 +6,7 @@ import math
 import statistics
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 from itertools import pairwise
 
 from pytest import approx
@@ -150,8 +151,9 @@ def _age_band(run, order):
 
 
 def order_backlog_aging(tables):
-    banded = [(r.tenant_id, _age_band(r, o), o.open_amount) for r in tables.current("sales_orders") for o in r.keyed.values()]
-    return [(*key, len(group), total(o[2] for o in group)) for key, group in grouped(banded, lambda o: o[:2]).items()]
+    for run in tables.current("sales_orders"):
+        for band, orders in grouped(run.keyed.values(), partial(_age_band, run)).items():
+            yield run.tenant_id, band, len(orders), total(order.open_amount for order in orders)
 
 
 def sales_reconciliation(tables):
@@ -207,7 +209,8 @@ def _sides(lines):
 
 def ledger_trial_balance(tables):
     for run in tables.current("general_ledger"):
-        for account, lines in grouped([r for r in run.keyed.values() if r.posted_on], lambda r: r.account or "").items():
+        dated = [line for line in run.keyed.values() if line.posted_on]
+        for account, lines in grouped(dated, lambda line: line.account or "").items():
             balance = ZERO
             for month, group in sorted(grouped(lines, lambda line: line.posted_on.replace(day=1)).items()):
                 count, debit, credit = _sides(group)
@@ -304,7 +307,8 @@ def infer_record_schema(tables):
             kinds = Counter(kind(member(raw, label)) for raw in objects)
             kinds["nested"] = kinds["array"] + kinds["object"]
             types = ("string", "number", "boolean", "nested")
-            yield report, label, *(kinds[name] for name in (*types, "null", "missing")), max(types, key=lambda t: kinds[t])
+            counts = [kinds[name] for name in (*types, "null", "missing")]
+            yield report, label, *counts, max(types, key=kinds.__getitem__)
 
 
 def violations(run, record):
@@ -371,14 +375,16 @@ def outage_spells(tables):
 def peak_concurrency(tables):
     timed = [a for a in tables.attempts if (a.elapsed_ms or 0) > 0 and a.report != "general_ledger"]
     for tenant, attempts in grouped(timed, lambda attempt: attempt.tenant_id).items():
-        calls = [(a.fetched_at - datetime.timedelta(milliseconds=a.elapsed_ms), a.fetched_at, a.status) for a in attempts]
+        millisecond = datetime.timedelta(milliseconds=1)
+        calls = [(a.fetched_at - a.elapsed_ms * millisecond, a.fetched_at, a.status) for a in attempts]
         for day, started in grouped(calls, lambda call: call[0].date()).items():
             peak = max(sum(start <= call[0] < end for start, end, _ in calls) for call in started)
             yield tenant, day, len(started), sum(status == 429 for *_, status in started), peak
 
 
 def latency_percentiles(tables):
-    for report, attempts in grouped([a for a in tables.attempts if a.elapsed_ms is not None], lambda a: a.report).items():
+    timed = [attempt for attempt in tables.attempts if attempt.elapsed_ms is not None]
+    for report, attempts in grouped(timed, lambda attempt: attempt.report).items():
         times = sorted(attempt.elapsed_ms for attempt in attempts)
         count, slack = len(times), 0.001 * len(times) + 1
         places = [(math.ceil(q * count - slack), math.floor(q * count + slack)) for q in (0.5, 0.95, 0.99)]
@@ -387,9 +393,11 @@ def latency_percentiles(tables):
 
 def fetch_time_model(tables):
     whole = [a for a in tables.attempts if a.status == 200 and a.transport_error is None]
-    for report, attempts in grouped([a for a in whole if None not in (a.body, a.elapsed_ms)], lambda a: a.report).items():
+    measured = [attempt for attempt in whole if None not in (attempt.body, attempt.elapsed_ms)]
+    for report, attempts in grouped(measured, lambda attempt: attempt.report).items():
         sizes, times = [size(a.body) / 1000 for a in attempts], [a.elapsed_ms for a in attempts]
-        slope, base = statistics.linear_regression(sizes, times) if len(set(sizes)) > 1 else (0, statistics.fmean(times))
+        flat = 0, statistics.fmean(times)
+        slope, base = statistics.linear_regression(sizes, times) if len(set(sizes)) > 1 else flat
         error = _rmse(ms - base - slope * kb for kb, ms in zip(sizes, times))
         yield report, len(attempts), approx(base, rel=1e-9), approx(slope, rel=1e-9), error
 

@@ -309,7 +309,8 @@ def refetch_plan(tables):
             continue
         sound = {number: page for number, page in run.counted.items() if number <= CAP and not page.fault}
         ends = [number for number, page in sound.items() if not truthy(page["hasNextChunk"])]
-        hints = [*run.counted, *(number + 1 for number in sound), *(whole(p["totalChunks"]) or 0 for p in sound.values())]
+        announced = [whole(page["totalChunks"]) or 0 for page in sound.values()]
+        hints = [*run.counted, *(number + 1 for number in sound), *announced]
         last_page = min(ends) if ends else min(max(hints), CAP)
         for number in set(range(1, last_page + 1)) - set(sound):
             reason = run.counted[number].fault if number in run.counted else "missing_page"

@@ -10,27 +10,34 @@ from tests.samples import FIELDS, HANDLINGS, START, Sample, page
 # Values are JSON text, so that digits, escapes and repeated keys reach the library as written.
 FALSY = ["null", "false", "0", "0.00", "0e5", "-0.0", '""']
 TRUTHY = ["true", "1", '"false"', '"0"', "[]", "{}", "2.5", '"[1]"']
-ODD_TEXTS = ["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", " pad ", "é", "é", "📦", "￮", "back\\slash", "${x}", "#"]
+ODD_TEXTS = [
+    *["a,b", 'say "hi"', "two\nlines", "cr\r\nlf", " pad "],
+    *["é", "e\u0301", "📦", "\uffee", "back\\slash", "${x}", "#"],
+]
 ODD_VALUES = [
     *FALSY,
     *TRUTHY,
     *map(json.dumps, ODD_TEXTS),
     *["7", "-3", "1.0", "1e2", "1005e-3", "12345678901234567890123", "9999999999999999.994", "9999999999999999.995"],
-    *['"12.345"', '"-0.005"', '"1e2"', '" 5"', '"5\\n"', '"+5"', '".5"', '"N/D"', '"$1,000.00"', '"٣"', '"true"', '"TRUE"'],
-    *['"2026-02-30"', '"2026-2-3"', '"2026-02-03T00"', '"2026-02-03\\n"', '"0000-01-01"', '"1500-03-01"', '"2024-02-29"'],
+    *['"12.345"', '"-0.005"', '"1e2"', '" 5"', '"5\\n"', '"+5"', '".5"', '"N/D"', '"$1,000.00"', '"٣"'],
+    *['"true"', '"TRUE"', '"2026-02-30"', '"2026-2-3"', '"2026-02-03T00"', '"2026-02-03\\n"'],
+    *['"0000-01-01"', '"1500-03-01"', '"2024-02-29"'],
     *['[1,{"a":null}]', '{"b":[1.10],"a":"\\u00e9"}'],
 ]
 BROKEN_BODIES = [
     *[None, "", " ", "<html>down</html>", "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"data":[1', '{"a":1} x', '{"a":1}}'],
-    *["[1]]", "1,2", '{"a":1},2] x', "1 2", "﻿{}", '{"a":"raw\ttab"}', "01", "[1]\x00"],
+    *["[1]]", "1,2", '{"a":1},2] x', "1 2", "\ufeff{}", '{"a":"raw\ttab"}', "01", "[1]\x00"],
 ]
 ODD_DOCUMENTS = [
-    *[" null ", "7", "true", '"text"', '""', "[]", "[1,null]", "{}", '{"data":{"success":false}}', '[{"success":false}]'],
+    *[" null ", "7", "true", '"text"', '""', "[]", "[1,null]", "{}"],
+    *['{"data":{"success":false}}', '[{"success":false}]'],
     *['{"success":false,"error":"boom"}', '{"success":false,"error":""}', '{"success":false,"error":{"code":1}}'],
 ]
 WEEKS = ["2026-02-23", "2026-03-02", "2026-03-09", "2026-03-16", "2026-03-23"]
 ODD_WEEKS = ["2/3/2026", "2026/03/02", "", "W1", "w1", "2026-02-30", 'a"b`c.d', "categoriaCuenta", "run_id"]
 AMOUNTS = ["1.005", "2.675", "0.125", "-0.125", "8.345", "-0.001", "3e-11", "100", "1234567.891", "0.01", "100.01"]
+ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.0, 1e300, 2**45 + 0.125]
+ODD_DURATIONS = [None, 0, -5, 1000, 1000, 2000, 30000, 30001, 9_000_000]
 
 
 def odd_sample(seed=7):
@@ -63,7 +70,8 @@ class _Builder:
 
     def add_run(self, report, run_id):
         # Few distinct times, so many tie. Some fall into an hour that local clocks skip.
-        at = START + datetime.timedelta(days=self.pick([0, 3, 6, 7, 13, 14, 20]), hours=2, seconds=self.pick([0, 0, 0.6]))
+        days, seconds = self.pick([0, 3, 6, 7, 13, 14, 20]), self.pick([0, 0, 0.6])
+        at = START + datetime.timedelta(days=days, hours=2, seconds=seconds)
         request = self.sample.run(
             report,
             run_id=run_id,
@@ -88,7 +96,7 @@ class _Builder:
             subsidiary=None if self.sometimes(0.1) else request["subsidiary"],
             status=self.pick([None, 199, 204, 299, 300, 429, 429, 500]) if self.sometimes(0.08) else 200,
             transport_error=self.pick(["reset", ""]) if self.sometimes(0.02) else None,
-            elapsed_ms=self.pick([None, 0, -5, 1000, 1000, 2000, 30000, 30001, 9_000_000, self.chance.randint(1, 5000)]),
+            elapsed_ms=self.pick([*ODD_DURATIONS, self.chance.randint(1, 5000)]),
         )
 
     def document(self, report, page_no, pages):
@@ -105,14 +113,17 @@ class _Builder:
             data = self.record(report)
         if self.sometimes({"unchanged": 0.9, "data_or_self": 0.3, "matrix": 0.2}.get(handling, 0.03)):
             return data
-        members = [("success", self.pick(FALSY) if self.sometimes(0.08) else "true"), ("count", self.claim(len(records)))]
+        success = self.pick(FALSY) if self.sometimes(0.08) else "true"
+        members = [("success", success), ("count", self.claim(len(records)))]
         if handling == "paged":
             members += [("chunk", self.claim(page_no)), ("totalRecords", self.claim(len(records)))]
-            members += [("totalChunks", self.claim(pages)), ("hasNextChunk", self.pick(TRUTHY if page_no < pages else FALSY))]
+            members += [("totalChunks", self.claim(pages))]
+            members += [("hasNextChunk", self.pick(TRUTHY if page_no < pages else FALSY))]
         return self.pick(["", "\n", " \t"]) + self.object([*members, ("data", data)]) + self.pick(["", "\r\n"])
 
     def claim(self, truth):
-        odd = [f"{truth}.0", f"{truth}e0", f"{truth}.5", f'"{truth}"', "null", "true", "[1]", "9", "3000000000", "1e30", "-1"]
+        spellings = [f"{truth}.0", f"{truth}e0", f"{truth}.5", f'"{truth}"']
+        odd = [*spellings, "null", "true", "[1]", "9", "3000000000", "1e30", "-1"]
         return self.pick(odd) if self.sometimes(0.3) else str(truth)
 
     def object(self, members):
@@ -142,7 +153,8 @@ class _Builder:
         if self.sometimes(0.04):
             return self.pick(["null", "5", '"x"', "[]", "{}", "false"])
         choices = AMOUNTS * 20 + FALSY * 4 + ['"12.5"', "true", "[]"]
-        return self.object([(name, self.pick(choices)) for name in ("accountsReceivable", "salesOrders", "totalInflow")])
+        metrics = ("accountsReceivable", "salesOrders", "totalInflow")
+        return self.object([(name, self.pick(choices)) for name in metrics])
 
     def value(self, name, field_type):
         if self.sometimes(0.15):
@@ -150,7 +162,8 @@ class _Builder:
         if field_type == "decimal":
             return self.pick(["10", "10", "10", "10.005", '"20"', "-2.5"])
         if field_type == "date":
-            return json.dumps(str(START.date() - datetime.timedelta(days=self.pick([-20, 10, 11, 40, 41, 70, 71, 400]))))
+            age = datetime.timedelta(days=self.pick([-20, 10, 11, 40, 41, 70, 71, 400]))
+            return json.dumps(str(START.date() - age))
         if field_type == "flag":
             return self.pick(['"true"', '"true"', '"false"'])
         if name == "stage":
@@ -169,7 +182,7 @@ class _Builder:
             "sales_region": self.pick(texts),
             "item": self.pick(texts),
             "quantity": self.pick([None, 0, -1, 2**31 - 1]),
-            "amount": self.pick([None, math.nan, math.inf, -math.inf, -0.0, 1e300, 2**45 + 0.125, *map(float, AMOUNTS)]),
+            "amount": self.pick([*ODD_DOUBLES, *map(float, AMOUNTS)]),
             "billed": self.pick([None, "true", "true", "TRUE", "T", " true", "false"]),
             "memo": self.pick([*texts, "long " * 8000]),
         }

@@ -42,7 +42,8 @@ def test_running_sum(rows):
 
 
 def test_previous_value_crosses_slices_that_have_none(rows):
-    expected = rows.withColumn("last", F.last("value", True).over(in_order().rowsBetween(Window.unboundedPreceding, -1)))
+    before = in_order().rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("last", F.last("value", True).over(before))
     assert_rows(ordering.previous_value(rows, ["key"], ["time", "id"], "value", "last"), expected.collect())
 
 

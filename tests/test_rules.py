@@ -58,6 +58,12 @@ def test_the_latest_attempt_counts_even_if_it_is_worse(spark, sample, tmp_path):
     assert rows_of(runs, "run_id", "code", "detail") == [(1, "http", "denied"), (2, None, None)]
 
 
+def test_choosing_a_subsidiary_does_not_revive_a_superseded_attempt(spark, sample, tmp_path):
+    sample.reply(sample.run("cash_inflow", {}), {}, subsidiary="3")
+    landed = read_landed(spark, sample.save(tmp_path), "cash_inflow")
+    assert [landed.for_subsidiary(subsidiary).runs().count() for subsidiary in (None, "3")] == [0, 1]
+
+
 def test_a_caller_can_define_a_report(spark, sample, tmp_path):
     sample.run("stock", page([{"SKU": "A", "sku": 1}], True), page([{"a`b.c": "2026-01-05"}]))
     sample.run("stock", page([], True), page([], True), page([]))
@@ -65,7 +71,8 @@ def test_a_caller_can_define_a_report(spark, sample, tmp_path):
     catalog = Catalog((Report("stock", Handling.PAGED, max_pages=2, fields=fields),))
     landed = Landed(read_table(spark, sample.save(tmp_path), "responses"), catalog)
     records = typed_records(landed.good_pages(), catalog)
-    assert rows_of(records, "page_no", "code", "serial no", F.year("seen")) == [(1, "A", "1", None), (2, None, None, 2026)]
+    expected = [(1, "A", "1", None), (2, None, None, 2026)]
+    assert rows_of(records, "page_no", "code", "serial no", F.year("seen")) == expected
     assert rows_of(landed.runs(), "run_id", "code") == [(1, None), (2, "page_cap")]
     assert rows_of(paging.run_summary(landed.runs()), "filesGenerated") == [(2,)]
 
@@ -107,7 +114,12 @@ def test_too_many_weeks_for_columns_is_an_error_rather_than_a_cut(spark, odd, wi
 
 
 def test_clean_up_steps_see_the_kind_of_a_variant(spark):
-    cases = {'"true"': (True, "true", None), "true": (False, "true", None), "0": (False, "", 0.0), "7": (False, "7", 7.0)}
+    cases = {
+        '"true"': (True, "true", None),
+        "true": (False, "true", None),
+        "0": (False, "", 0.0),
+        "7": (False, "7", 7.0),
+    }
     cleaned = (
         spark.createDataFrame([(text,) for text in cases], "json string")
         .selectExpr(*(f"parse_json(json) AS {name}" for name in ("flag", "text", "amount")))

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 
 from reportloom import Store
 from reportloom.plans import scans
+from reportloom.plans.paged_runs import refetch_plan
 from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sources import oauth
 from reportloom.sources.oauth import Credentials
@@ -28,7 +29,10 @@ VARIABLES = ("ACCOUNT_ID", "CONSUMER_KEY", "CONSUMER_SECRET", "TOKEN_ID", "TOKEN
 
 
 def scanner(transport, **limits):
-    return Scanner(transport, lambda tenant: Credentials(f"acct{tenant}", "ckey", "c&secret", "tkey", "tsecret"), **limits)
+    def credentials(tenant_id):
+        return Credentials(f"acct{tenant_id}", "ckey", "c&secret", "tkey", "tsecret")
+
+    return Scanner(transport, credentials, **limits)
 
 
 def echoing(pages=1, fail_on=None):
@@ -90,7 +94,8 @@ def test_every_request_is_signed_afresh_over_exactly_what_is_sent(spark, sample,
     ]
     nonces = set()
     for echo in signed:
-        header = {key: unquote(value) for key, value in re.findall(r'(\w+)="([^"]*)"', echo["headers"]["Authorization"])}
+        members = re.findall(r'(\w+)="([^"]*)"', echo["headers"]["Authorization"])
+        header = {key: unquote(value) for key, value in members}
         signature, realm = header.pop("oauth_signature"), header.pop("realm")
         digest = hmac.new(b"c%26secret&tsecret", oauth.signature_base(echo["url"], header).encode(), hashlib.sha256)
         assert (realm, header["oauth_signature_method"]) == ("acct1", "HMAC-SHA256")
@@ -159,7 +164,9 @@ def test_broken_runs_resume_with_only_the_pages_they_lack(spark, sample, tmp_pat
     sample.run("customers", page([1], True), "<html>", page([3]))
     sample.run("customers", page([1], True))
     sample.run("customers", page([1]))
-    runs = scans.resume_broken_runs(spark, sample.save(tmp_path), tmp_path / "out", scanner(echoing(pages=4)))
+    folder = sample.save(tmp_path)
+    refetch_plan(spark, folder, tmp_path / "plan")
+    runs = scans.resume_broken_runs(spark, folder, tmp_path / "plan", tmp_path / "out", scanner(echoing(pages=4)))
     assert rows_of(runs, "run_id", "success", "pages_read") == [(1, True, 3), (2, True, 4)]
     assert [(row.run_id, row.page_no) for row, _ in echoes(spark, tmp_path / "out")] == [(1, 2), (2, 2), (2, 3), (2, 4)]
 

@@ -8,7 +8,7 @@ import pytest
 
 from reportloom.sinks import store as store_module
 from reportloom.sinks.formats import FILE, LINE, Table
-from reportloom.sinks.store import FULL, Store, with_deletes
+from reportloom.sinks.store import Store, with_deletes
 from tests.compare import assert_rows, csv_rows, json_lines, rows_of
 from tests.odd_sample import ODD_TEXTS
 
@@ -84,7 +84,8 @@ def test_a_load_name_cannot_leave_the_store(store):
 def test_values_survive_every_format(spark, store, file_format):
     moment = datetime.datetime(2026, 3, 8, 2, 30, 0, 123456)
     rows = [(text, Decimal("-0.10"), datetime.date(1500, 3, 1), moment, "02") for text in [*ODD_TEXTS, None, "\r"]]
-    frame = spark.createDataFrame(rows, "text string, amount decimal(18,2), day date, moment timestamp_ntz, part string")
+    schema = "text string, amount decimal(18,2), day date, moment timestamp_ntz, part string"
+    frame = spark.createDataFrame(rows, schema)
     assert_rows(store.publish({Table("t", file_format, partition_by=("part",)): frame}).read("t"), rows)
 
 
