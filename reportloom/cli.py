@@ -18,6 +18,7 @@ from reportloom.streaming import jobs as streaming_jobs
 Job = Callable[..., Any]
 
 _PREVIEW_ROWS = 20
+_SCANNER_OPTIONS = ("max_in_flight", "max_per_tenant", "prefetch")
 
 
 def batch_jobs() -> dict[str, Job]:
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     if "max_in_flight" in options:
-        options["scanner"] = Scanner(**{limit: options.pop(limit) for limit in ("max_in_flight", "max_per_tenant")})
+        options["scanner"] = Scanner(**{name: options.pop(name) for name in _SCANNER_OPTIONS})
     result = job(build_session(), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -70,6 +71,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if Scanner in types:
         command.add_argument("--max-in-flight", type=int, help="requests in flight at once, over all tenants")
         command.add_argument("--max-per-tenant", type=int, help="requests in flight at once for one tenant")
+        command.add_argument("--prefetch", action="store_true", help="fetch the pages of a run side by side")
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name)
     else:

@@ -15,8 +15,9 @@ DATA = DOCUMENT["data"]
 # The columns of a decoded row from which its records are read.
 DECODED = ("parsed", "doc_kind", "data_kind", "data_truthy")
 
-# Line breaks in valid JSON can only be padding.
-_DOCUMENT_JSON = r"replace(replace(body, '\n', ' '), '\r', ' ')"
+# A document is passed on as written, unless its envelope repeats a key. Its line breaks can only be padding.
+_DOCUMENT_JSON = rf"""IF(size(json_object_keys(body)) > size({DOCUMENT.cast("map<string, struct<>>")}),
+    to_json({DOCUMENT.variant}), replace(replace(body, '\n', ' '), '\r', ' '))"""
 # Copying a large member token by token is several times faster than printing a variant.
 _DATA_JSON = f"IF(data_kind IN ('object', 'array'), from_json(body, 'data string').data, to_json({DATA.variant}))"
 _SINGLE_ROW_JSON = f"concat('[', coalesce({_DATA_JSON}, 'null'), ']')"

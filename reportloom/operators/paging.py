@@ -89,6 +89,15 @@ def good_pages(pages: DataFrame, catalog: Catalog) -> DataFrame:
     return trim_pages(pages, catalog).where("run_is_good").drop("run_is_good")
 
 
+def good_stored_pages(pages: DataFrame, catalog: Catalog) -> DataFrame:
+    """:func:`good_pages` for pages that are cached or stored, and so cheap to read twice.
+
+    Only the verdicts are gathered by run. The replies stay spread by page, so a long run has many tasks.
+    """
+    good, page = good_pages(pages, catalog), ["run_id", "page_no"]
+    return pages.join(good.select(page), page, "left_semi") if catalog.has_paged else good
+
+
 def chunk_manifest(good: DataFrame) -> DataFrame:
     """One row per block, with ``chunk`` and ``count`` as upstream reported them, right or wrong."""
     return good.select("run_id", "page_no", "report", "chunk", "count")

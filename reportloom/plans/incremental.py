@@ -71,6 +71,6 @@ def _tables_of(pages: DataFrame, catalog: Catalog) -> dict[str, DataFrame]:
     }
     for report in catalog.names:
         alone = catalog.only(report)
-        good = paging.good_pages(pages.where(F.col("report") == report), alone)
+        good = paging.good_stored_pages(pages.where(F.col("report") == report), alone)
         tables[report] = typed_records(decode_responses(good), alone, ("run_id", "tenant_id", "page_no"))
     return tables

@@ -44,7 +44,7 @@ def collect_errors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         store = Store(spark, out_dir).publish(
             {
                 ERRORS: faults.collect_errors(paging.run_outcomes(pages, landed.catalog)),
-                GOOD_RESPONSES: paging.good_pages(pages, landed.catalog).select(landed.responses.columns),
+                GOOD_RESPONSES: paging.good_stored_pages(pages, landed.catalog).select(landed.responses.columns),
             }
         )
     return store.read(ERRORS.name).drop("tenant_id")

@@ -78,5 +78,5 @@ def _selected(rows: DataFrame, catalog: Catalog, subsidiary: str | None) -> Data
 
 def _decoded_good_pages(pages: DataFrame, report: Report) -> DataFrame:
     alone = Catalog((report,))
-    good = decode_responses(paging.good_pages(pages.where(F.col("report") == report.name), alone))
+    good = decode_responses(paging.good_stored_pages(pages.where(F.col("report") == report.name), alone))
     return read_periods(good, alone) if report.handling is Handling.MATRIX else good

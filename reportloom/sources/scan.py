@@ -10,6 +10,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reportloom.catalog import CHUNK_SIZE, FEED_TIMEOUT_MS, MAX_PAGES, Handling
 from reportloom.operators.columns import ASKED_SUBSIDIARY
+from reportloom.operators.envelope import DOCUMENT, decode_responses
+from reportloom.operators.faults import DELIVERY_FAULT
+from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
 from reportloom.sources import fetch, oauth, transport
@@ -24,6 +27,8 @@ class Scanner:
 
     Each task has one request in flight, so ``max_in_flight`` is the number of tasks; by default, the
     cluster's cores. ``max_per_tenant`` further confines each ERP account to that many of them.
+    With ``prefetch``, the pages of a run are fetched side by side once its first has said how many
+    there are. That shortens a few long runs, but wastes calls where a run fails or ends early.
     ``credentials`` is called on the executors, so secrets never enter a plan, a column or a log.
     """
 
@@ -31,12 +36,19 @@ class Scanner:
     credentials: fetch.CredentialSource = oauth.credentials_from_environment
     max_in_flight: int | None = None
     max_per_tenant: int | None = None
+    prefetch: bool = False
 
     def land(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
         """Make the calls once, append every reply and failure to the store's ``responses``, and return those rows.
 
         Their ids lie above all in the store and in ``landed_elsewhere``.
         """
+        if not self.prefetch:
+            return self._land_once(calls, store, landed_elsewhere)
+        first_pages = self._land_once(calls.withColumn("last_page", F.col("page_no")), store, landed_elsewhere)
+        return first_pages.unionByName(self._land_once(_calls_after(first_pages, calls), store))
+
+    def _land_once(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
         earlier = [] if landed_elsewhere is None else [landed_elsewhere]
         if RESPONSES.name in store.table_names():
             earlier.append(store.read(RESPONSES.name))
@@ -91,3 +103,21 @@ def plan_calls(requests: DataFrame, endpoints: DataFrame) -> DataFrame:
         "page_no",
         f"IF({is_paged} AND follow, coalesce(max_chunks, {MAX_PAGES}), page_no) AS last_page",
     )
+
+
+def _calls_after(first_pages: DataFrame, calls: DataFrame) -> DataFrame:
+    """One call per page that a first page announces. ``totalChunks`` is only a hint, so the last call reads on."""
+    announcing = decode_responses(first_pages).selectExpr(
+        "run_id",
+        "page_no",
+        f"IF({DELIVERY_FAULT} IS NULL AND {DOCUMENT['hasNextChunk'].is_truthy}, "
+        f"coalesce({DOCUMENT['totalChunks'].whole_number('int')}, 0), NULL) AS announced",
+    )
+    return (
+        calls.where("page_no < last_page")
+        .join(checkpointed(announcing).where("announced IS NOT NULL"), ["run_id", "page_no"])
+        .withColumn("expected_end", F.expr("least(greatest(announced, page_no + 1), last_page)"))
+        .withColumn("page_no", F.expr("explode(sequence(page_no + 1, expected_end))"))
+        .withColumn("last_page", F.expr("IF(page_no = expected_end, last_page, page_no)"))
+        .select(calls.columns)
+    )

@@ -26,6 +26,11 @@ def test_unwrapping(spark, unwrap, payloads):
     assert [row.payload for row in unwrap(decoded).select("payload").collect()] == payloads
 
 
+def test_an_envelope_is_passed_on_without_its_repeated_keys(spark):
+    body = spark.createDataFrame([('{"success": true, "success": false}',)], "body string")
+    assert envelope.unwrap_or_self(envelope.decode_responses(body)).first().payload == '{"success":false}'
+
+
 def test_a_body_may_already_be_parsed(spark):
     parsed = spark.sql("""SELECT parse_json('{"data": [1]}') AS body""")
     assert envelope.unwrap_data(envelope.decode_responses(parsed)).first().payload == "[1]"

@@ -35,7 +35,7 @@ def scanner(transport, **limits):
     return Scanner(transport, credentials, **limits)
 
 
-def echoing(pages=1, fail_on=None):
+def echoing(pages=1, announced=None, fail_on=None):
     """The real HTTP transport, over an adapter that answers with what it was sent."""
 
     class Echo(requests.adapters.BaseAdapter):
@@ -43,7 +43,7 @@ def echoing(pages=1, fail_on=None):
             sent = dict(parse_qsl(urlsplit(request.url).query))
             if fail_on and fail_on in request.url:
                 raise requests.ConnectionError("refused")
-            echo = {"url": request.url, "headers": dict(request.headers), "timeout": timeout}
+            echo = {"url": request.url, "headers": dict(request.headers), "timeout": timeout, "totalChunks": announced}
             echo |= {"task": TaskContext.get().partitionId(), "hasNextChunk": int(sent.get("chunk", pages)) < pages}
             answer = requests.Response()
             answer.status_code, answer.raw = 200, io.BytesIO(json.dumps(echo).encode("utf-8-sig"))
@@ -68,6 +68,20 @@ def test_replayed_scan_matches_brute_force(spark, odd, job):
     assert_rows(job(spark, odd.folder, scanner=replay), getattr(ingestion, job.__name__)(odd))
 
 
+def test_prefetching_changes_no_result_whatever_the_announced_totals(spark, odd):
+    replay = scanner(ReplayTransport(read_table(spark, odd.folder, "responses")), prefetch=True)
+    assert_rows(scans.scan_paged(spark, odd.folder, scanner=replay), ingestion.scan_paged(odd))
+
+
+def test_prefetching_spreads_one_run_over_tasks_and_asks_for_each_page_once(spark, sample, tmp_path):
+    sample.run("customers")
+    eager = scanner(echoing(pages=30, announced=20), prefetch=True, max_in_flight=4)
+    scans.scan_paged(spark, sample.save(tmp_path), tmp_path / "out", eager)
+    landed = echoes(spark, tmp_path / "out")
+    assert [row.page_no for row, _ in landed] == list(range(1, 31))
+    assert len({echo["task"] for _, echo in landed}) > 1
+
+
 def test_signature_base_matches_the_example_in_the_standard():
     """RFC 5849, section 3.4.1.1, for a GET."""
     url = "http://EXAMPLE.com:80/request?b5=%3D%253D&a3=a&c%40=&a2=r%20b"
