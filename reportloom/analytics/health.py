@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.operators.keys import SERIES, SERIES_ORDER
+from reportloom.operators.keys import ATTEMPT_ORDER, SERIES, SERIES_ORDER
 from reportloom.operators.ordering import previous_value, running_sum
 from reportloom.session import checkpointed
 
@@ -96,6 +96,29 @@ def daily_concurrency(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_results(attempts: DataFrame) -> DataFrame:
+    """Per report and fault of a page's first attempt: how many such pages were retried, and ended sound.
+
+    The row for "none" shows the sound pages that a needless retry broke.
+    """
+    in_order = f"struct({', '.join(ATTEMPT_ORDER)})"
+    return (
+        attempts.selectExpr("run_id", "page_no", "report", *ATTEMPT_ORDER, "coalesce(fault, 'none') AS fault")
+        .groupBy("run_id", "page_no", "report")
+        .agg(
+            F.expr(f"min_by(fault, {in_order}) AS first_fault"),
+            F.expr(f"max_by(fault, {in_order}) = 'none' AS ends_sound"),
+            F.expr("min(response_id) < max(response_id) AS was_retried"),
+        )
+        .groupBy("report", "first_fault")
+        .agg(
+            F.expr("count(*) AS pages"),
+            F.expr("count_if(was_retried) AS retried"),
+            F.expr("count_if(was_retried AND ends_sound) AS sound_after_retry"),
+        )
+    )
+
+
 def latency_quantiles(responses: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of each report's attempts, from mergeable summaries."""
     return (

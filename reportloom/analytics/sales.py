@@ -102,3 +102,31 @@ def customers_as_of(orders: DataFrame, snapshots: DataFrame, customers: DataFram
             "credit_limit",
         )
     )
+
+
+def by_family(documents: DataFrame, families: DataFrame) -> DataFrame:
+    """Documents summed by their customers' top parent. Customers on a loop, and "unknown" ones, have no ``top_id``.
+
+    Documents are summed per customer first, so the join has one row per key on each side.
+    """
+    return (
+        documents.groupBy("tenant_id", "customer_id")
+        .agg(F.expr("count(*) AS documents"), F.expr("sum(amount) AS amount"))
+        .join(families, ["tenant_id", "customer_id"], "left")
+        .groupBy("tenant_id", "top_id", F.expr("coalesce(link_state, 'unknown') AS link_state"))
+        .agg(
+            F.expr("count(customer_id) AS customers"),
+            F.expr("sum(documents) AS documents"),
+            F.expr(f"{total_of('amount')} AS amount"),
+        )
+    )
+
+
+def weighted_by_stage(scored: DataFrame) -> DataFrame:
+    """Scored opportunities by tenant and stage: their face value, and the wins and amount to expect."""
+    return scored.groupBy("tenant_id", F.expr("coalesce(stage, '') AS stage")).agg(
+        F.expr("count(*) AS opportunities"),
+        F.expr(f"{total_of('amount')} AS face_amount"),
+        F.expr("round(sum(win_probability), 4) AS expected_wins"),
+        F.expr(f"{total_of('amount * win_probability')} AS expected_amount"),
+    )

@@ -18,6 +18,7 @@ from reportloom.operators.ordering import last_per_group
 # The stages in which upstream closes an opportunity.
 WON_STAGE = "Ganada"
 LOST_STAGE = "Perdida"
+WON = f"CASE stage WHEN {literal(WON_STAGE)} THEN true WHEN {literal(LOST_STAGE)} THEN false END"
 
 # Channels with a weight of their own; the rarer ones share the intercept.
 _NAMED_CHANNELS = 64
@@ -67,11 +68,10 @@ class WinModel:
 
 def label_opportunities(records: DataFrame, test_from: datetime.date) -> DataFrame:
     """Each opportunity as last seen, with ``won`` and ``split``: open, train, or test if opened from ``test_from``."""
-    won = f"CASE stage WHEN {literal(WON_STAGE)} THEN true WHEN {literal(LOST_STAGE)} THEN false END"
     split = f"CASE WHEN won IS NULL THEN 'open' WHEN opened_on >= DATE '{test_from}' THEN 'test' ELSE 'train' END"
     return (
         last_per_group(records, ["tenant_id", "opportunity_id"], SERIES_ORDER)
-        .selectExpr("*", f"{won} AS won")
+        .selectExpr("*", f"{WON} AS won")
         .selectExpr("tenant_id", "opportunity_id", "channel", "contacts", "amount", "won", f"{split} AS split")
     )
 

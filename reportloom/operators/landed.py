@@ -16,6 +16,8 @@ from reportloom.operators.ordering import last_per_group
 from reportloom.operators.records import keyed_records
 from reportloom.session import broadcast_if_few
 
+IS_SNAPSHOT = "code IS NULL AND NOT declined"
+
 
 @dataclass(frozen=True)
 class Landed:
@@ -54,7 +56,7 @@ class Landed:
 
     def snapshots(self) -> DataFrame:
         """The good runs that hold a report, rather than a failure envelope."""
-        return self.runs().where("code IS NULL AND NOT declined")
+        return self.runs().where(IS_SNAPSHOT)
 
     def snapshot_pages(self, *derived: str) -> DataFrame:
         return self.good_pages(*derived).where("NOT declined")

@@ -40,15 +40,16 @@ def read_periods(decoded: DataFrame, catalog: Catalog) -> DataFrame:
     A period's week is its first key as written. A malformed period has a null among its amounts.
     """
     is_matrix = catalog.per_report(lambda report: str(report.handling is Handling.MATRIX))
-    by_key = TRUTHY_DATA_OR_SELF.read(lambda holder: holder["periods"].cast("array<map<string, variant>>"))
+    by_key = TRUTHY_DATA_OR_SELF.read(lambda value: value["periods"].cast("array<map<string, variant>>"))
     # Variants sort their keys, so the rare reply with several keys in a period is read again as text.
-    as_written = f"from_json(from_json({TRUTHY_DATA_OR_SELF.json}, 'periods string').periods, 'array<string>')"
+    holder = f"IF({TRUTHY_DATA_OR_SELF.takes_data}, from_json(body, 'data string').data, body)"
+    as_written = f"from_json(from_json({holder}, 'periods string').periods, 'array<string>')"
     weeks = f"""IF(exists(_by_key, period -> size(period) > 1),
         transform({as_written}, period -> get(json_object_keys(period), 0)),
         transform(_by_key, period -> get(map_keys(period), 0)))"""
-    paired = f"zip_with(_by_key, {weeks}, (period, week) -> named_struct('week', week, 'figures', period[week]))"
-    amounts = ", ".join(f"'{c.column}', {as_amount_or_zero(Json('pair.figures')[c.metric])}" for c in CATEGORIES)
-    period = f"named_struct('week_start', pair.week, {amounts})"
+    paired = f"zip_with(_by_key, {weeks}, (period, week) -> struct(week AS week, period[week] AS figures))"
+    amounts = ", ".join(f"{as_amount_or_zero(Json('pair.figures')[c.metric])} AS {c.column}" for c in CATEGORIES)
+    period = f"struct(pair.week AS week_start, {amounts})"
     periods = f"transform({paired}, pair -> IF(pair.figures IS NULL OR is_variant_null(pair.figures), NULL, {period}))"
     return decoded.selectExpr("*", f"IF({is_matrix}, {by_key}, NULL) AS _by_key").selectExpr(
         "* EXCEPT (_by_key)", f"{periods} AS periods"
@@ -134,8 +135,8 @@ def week_columns(wanted: Sequence[str]) -> dict[str, str]:
 def pivot_weeks(weeks: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Three rows per run, with a column per wanted week; null where the run lacks the week.
 
-    Each column carries the week's exact text in its metadata. Cells are looked up in a map per row,
-    which stays fast for thousands of columns and needs no shuffle beyond the one by run.
+    Each column carries the week's exact text in its metadata. A row's cells all came from one
+    reply, which bounds the map that they are gathered in.
     """
     cell = "IF(week_start IS NULL, NULL, struct(week_start, amount))"
     rows = (

@@ -129,6 +129,9 @@ def identified_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def keyed_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """The records that have an id, and of an id's repeats within a run only the last."""
-    with_id = identified_records(pages, catalog).where("record_id <> ''")
-    return last_per_group(with_id, (*RUN, "record_id"), ("page_no", "pos"))
+    """The typed records that have an id, and of an id's repeats within a run only the last."""
+    return last_of_each_id(identified_records(pages, catalog))
+
+
+def last_of_each_id(identified: DataFrame) -> DataFrame:
+    return last_per_group(identified.where("record_id <> ''"), (*RUN, "record_id"), ("page_no", "pos"))

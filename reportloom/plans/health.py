@@ -29,6 +29,11 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.daily_concurrency(read_landed(spark, data_dir, *_ERP_REPORTS).responses)
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a retry mended each kind of fault, or broke a sound page, to decide what is worth retrying."""
+    return health.retry_results(read_landed(spark, data_dir).attempts())
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail latency of each report, to choose time limits."""
     return health.latency_quantiles(read_table(spark, data_dir, "responses"))

@@ -15,6 +15,7 @@ from reportloom.operators.landed import Landed
 from reportloom.operators.records import keyed_records
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, publish_table
+from reportloom.sources.published import read_records
 from reportloom.sources.tables import read_declared, read_landed
 
 CUSTOMERS = Table("customers", key=("tenant_id", "customer_id"))
@@ -141,7 +142,7 @@ def partner_access_by_department(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def customer_top_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_top_parent(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Each current customer's top-level parent, so that figures can be grouped by customer family."""
-    customers = read_declared(spark, data_dir, "customers").current_records()
+    customers = read_records(spark, data_dir, "customers", published_dir).current_records()
     return top_parents(customers, "tenant_id", "customer_id", "parent_id")

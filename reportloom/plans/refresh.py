@@ -14,13 +14,10 @@ from reportloom.operators.keys import PAGE
 from reportloom.operators.landed import Landed
 from reportloom.operators.matrix import read_periods
 from reportloom.session import cached, staged
-from reportloom.sinks.formats import Table
-from reportloom.sinks.report_tables import COUNTS, ERRORS, MANIFEST, SUMMARY, report_table
+from reportloom.sinks.report_tables import COUNTS, ERRORS, MANIFEST, RUNS, SUMMARY, report_table
 from reportloom.sinks.store import Store
 from reportloom.sources.tables import check_schemas, read_catalog, read_fields, read_table
 
-RUNS = Table("runs")
-
 
 def refresh_all_reports(
     spark: SparkSession,

@@ -1,4 +1,7 @@
-"""Sales, funnel and backlog reporting."""
+"""Sales, funnel and backlog reporting.
+
+Given ``published_dir``, the output of ``refresh_all_reports``, a job reads typed records instead of decoding replies.
+"""
 
 import datetime
 
@@ -8,9 +11,11 @@ from pyspark.sql import functions as F
 from reportloom.analytics import changes, sales, win_model
 from reportloom.analytics.win_model import WinModel
 from reportloom.operators.records import keyed_records, typed_records
+from reportloom.plans.master_data import customer_top_parent
 from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import FULL, Store
+from reportloom.sources.published import read_records
 from reportloom.sources.tables import read_declared
 
 MODEL = Table("model")
@@ -21,19 +26,27 @@ _DOCUMENTS = "region_sales_accumulated"
 _LINES = "region_item_sales_accumulated"
 
 
-def region_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_sales_by_month(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Each tenant's current sales by region and month, with the year to date."""
-    return sales.monthly_by_region(read_declared(spark, data_dir, _DOCUMENTS).current_records())
+    return sales.monthly_by_region(read_records(spark, data_dir, _DOCUMENTS, published_dir).current_records())
+
+
+def sales_by_customer_family(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    """Each tenant's current sales, rolled up from customers to their top-level parents."""
+    documents = read_records(spark, data_dir, _DOCUMENTS, published_dir).current_records()
+    return sales.by_family(documents, customer_top_parent(spark, data_dir, published_dir))
 
 
-def top_items_by_region(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def top_items_by_region(
+    spark: SparkSession, data_dir: str, published_dir: str | None = None, count: int = 5
+) -> DataFrame:
     """The best-selling items of each tenant and region in the current item extract."""
-    return sales.top_items(read_declared(spark, data_dir, _LINES).current_records(), count)
+    return sales.top_items(read_records(spark, data_dir, _LINES, published_dir).current_records(), count)
 
 
-def order_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_backlog_aging(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Each tenant's current sales orders, banded by how far they are past their delivery date."""
-    return sales.backlog_by_age(read_declared(spark, data_dir, "sales_orders").current_records())
+    return sales.backlog_by_age(read_records(spark, data_dir, "sales_orders", published_dir).current_records())
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,23 +69,35 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def funnel_stage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_stage_moves(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """How opportunities moved between stages from one funnel snapshot to the next."""
-    landed = read_declared(spark, data_dir, "sales_funnel")
-    return changes.stage_moves(landed.snapshots(), landed.snapshot_records())
+    funnel = read_records(spark, data_dir, "sales_funnel", published_dir)
+    return changes.stage_moves(funnel.snapshots(), funnel.snapshot_records())
 
 
 def funnel_win_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_from: str = "2026-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    published_dir: str | None = None,
+    test_from: str = "2026-01-01",
 ) -> DataFrame:
     """Learn from closed opportunities how likely each is to be won, holding out those opened from ``test_from``.
 
     Stores the ``model``, the ``scores`` that the stored model gives, and their ``evaluation``.
     """
-    records = read_declared(spark, data_dir, "sales_funnel").snapshot_records()
+    records = read_records(spark, data_dir, "sales_funnel", published_dir).snapshot_records()
     opportunities = checkpointed(win_model.label_opportunities(records, datetime.date.fromisoformat(test_from)))
     with Store(spark, out_dir).load(FULL) as load:
         load.write({MODEL: WinModel.fit(opportunities.where("split = 'train'")).to_table(spark)})
         scored = WinModel.from_table(load.read(MODEL.name)).score(opportunities)
         load.write({SCORES: scored, EVALUATION: win_model.evaluate(scored)})
     return load.read(SCORES.name).select("tenant_id", "opportunity_id", "split", "won", "win_probability")
+
+
+def weighted_funnel(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    """What each tenant can expect from its open opportunities, by stage, going by all closed ones so far."""
+    funnel = read_records(spark, data_dir, "sales_funnel", published_dir)
+    history = win_model.label_opportunities(funnel.snapshot_records(), test_from=datetime.date.max)
+    model = WinModel.fit(checkpointed(history.where("won IS NOT NULL")))
+    return sales.weighted_by_stage(model.score(funnel.current_records().where(f"{win_model.WON} IS NULL")))

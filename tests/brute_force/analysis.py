@@ -12,8 +12,8 @@ from itertools import pairwise
 from pytest import approx
 
 from tests.brute_force.ingestion import partner
-from tests.brute_force.model import METRICS, PAGED
-from tests.brute_force.values import MISSING, ZERO, grouped, kind, member, size, to_cents, total, typed
+from tests.brute_force.model import CAP, METRICS, PAGED
+from tests.brute_force.values import MISSING, ZERO, grouped, kind, member, size, to_cents, total, truthy, typed
 
 
 class Between:
@@ -203,6 +203,15 @@ def funnel_win_model(tables):
         yield *key, "open" if won is None else "test" if is_recent else "train", won, Between(0, 1)
 
 
+def weighted_funnel(tables):
+    for run in tables.current("sales_funnel"):
+        still_open = [record for record in run.keyed.values() if record.stage not in ("Ganada", "Perdida")]
+        for stage, records in grouped(still_open, lambda record: record.stage or "").items():
+            amounts = [record.amount or ZERO for record in records]
+            possible = Between(total(min(a, 0) for a in amounts), total(max(a, 0) for a in amounts))
+            yield run.tenant_id, stage, len(records), total(amounts), Between(0, len(records)), possible
+
+
 def _sides(lines):
     return len(lines), total(line.debit for line in lines), total(line.credit for line in lines)
 
@@ -289,6 +298,18 @@ def customer_top_parent(tables):
             yield run.tenant_id, key, *top_of(parents, key)
 
 
+def sales_by_customer_family(tables):
+    families = {(tenant, key): (top, state) for tenant, key, top, _, state in customer_top_parent(tables)}
+    placed = [
+        ((run.tenant_id, *families.get((run.tenant_id, document.customer_id), (None, "unknown"))), document)
+        for run in tables.current("region_sales_accumulated")
+        for document in run.keyed.values()
+    ]
+    for family, pairs in grouped(placed, lambda pair: pair[0]).items():
+        customers = {document.customer_id for _, document in pairs} - {None}
+        yield *family, len(customers), len(pairs), total(document.amount for _, document in pairs)
+
+
 def schema_drift(tables):
     sightings = {}
     for run in tables.snapshots(*tables.fields):
@@ -382,6 +403,18 @@ def peak_concurrency(tables):
             yield tenant, day, len(started), sum(status == 429 for *_, status in started), peak
 
 
+def retry_outcomes(tables):
+    def fault(attempt):
+        is_capped = attempt.page_no >= CAP and truthy(attempt["hasNextChunk"])
+        return attempt.fault or ("page_cap" if is_capped else "none")
+
+    in_order = sorted(tables.attempts, key=lambda attempt: (attempt.fetched_at, attempt.response_id))
+    pages = grouped(in_order, lambda attempt: (attempt.run_id, attempt.page_no)).values()
+    for key, alike in grouped(pages, lambda tries: (tries[0].report, fault(tries[0]))).items():
+        retried = [tries for tries in alike if len(tries) > 1]
+        yield *key, len(alike), len(retried), sum(fault(tries[-1]) == "none" for tries in retried)
+
+
 def latency_percentiles(tables):
     timed = [attempt for attempt in tables.attempts if attempt.elapsed_ms is not None]
     for report, attempts in grouped(timed, lambda attempt: attempt.report).items():

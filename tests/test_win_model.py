@@ -4,7 +4,7 @@ import math
 import random
 
 from reportloom import Store
-from reportloom.plans.sales import funnel_win_model
+from reportloom.plans.sales import funnel_win_model, weighted_funnel
 from tests.compare import rows_of
 
 
@@ -47,3 +47,10 @@ def test_without_train_rows_every_probability_is_a_half(spark, sample, tmp_path)
 def test_a_history_of_only_wins_still_gives_a_probability(spark, sample, tmp_path):
     sample.run("sales_funnel", [opportunity(1, "Ganada"), opportunity(2, "Abierta")])
     assert all(0.5 < row.win_probability < 1 for row in funnel_win_model(spark, sample.save(tmp_path)).collect())
+
+
+def test_open_opportunities_are_weighted_by_the_win_rate_of_their_like(spark, sample, tmp_path):
+    stages = ["Ganada"] * 30 + ["Perdida"] * 10 + ["Abierta"] * 4
+    sample.run("sales_funnel", [opportunity(number, stage, Importe=100) for number, stage in enumerate(stages)])
+    (row,) = weighted_funnel(spark, sample.save(tmp_path)).collect()
+    assert (row.opportunities, row.face_amount, row.expected_wins, row.expected_amount) == (4, 400, 3, 300)
