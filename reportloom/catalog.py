@@ -15,6 +15,8 @@ MAX_PAGES = 200
 FEED_TIMEOUT_MS = 30000
 DEFAULT_SUBSIDIARY = "2"
 
+_RECORD_COLUMNS = ("run_id", "tenant_id", "report", "scope", "requested_at", "page_no", "pos", "record_id")
+
 
 class Handling(Enum):
     """Where a report's payload lies in the reply, and how it is delivered."""
@@ -41,6 +43,8 @@ class Field:
     def __post_init__(self) -> None:
         if self.type not in FIELD_TYPES:
             raise ValueError(f"field {self.name!r} has type {self.type!r}; expected one of {sorted(FIELD_TYPES)}")
+        if self.name.lower() in _RECORD_COLUMNS:
+            raise ValueError(f"field name {self.name!r} is taken by a column that every record has")
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from reportloom.operators.keys import PAGE
 from reportloom.operators.ordering import assign_chunks
 from reportloom.operators.records import typed_records
 from reportloom.session import cached
-from reportloom.sinks.bundles import BUNDLES, build_bundles
+from reportloom.sinks.bundles import BUNDLES, build_bundles, publish_bundles
 from reportloom.sinks.formats import FILE, LINE, Table
 from reportloom.sinks.report_tables import MANIFEST, SUMMARY
 from reportloom.sinks.store import FULL, Store
@@ -52,7 +52,8 @@ def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each paged run as one nested bundle, or as an error object; returns the bundles of good runs."""
-    store = Store(spark, out_dir).publish({BUNDLES: build_bundles(read_landed(spark, data_dir, *PAGED_REPORTS))})
+    store = Store(spark, out_dir)
+    publish_bundles(build_bundles(read_landed(spark, data_dir, *PAGED_REPORTS)), store)
     files = "from_json(bundle, 'files array<struct<data: variant>>').files"
     return (
         store.read(BUNDLES.name)
@@ -101,9 +102,7 @@ def export_table_in_blocks(
     """
     lines, store = read_table(spark, data_dir, "order_lines"), Store(spark, out_dir)
     if CUT.name not in store.table_names() or MANIFEST.name in store.table_names():
-        waves = math.ceil((lines.count() + 1) / (chunk_size * blocks_per_wave))
-        blocks = assign_chunks(lines, [F.asc_nulls_last("doc_date"), "line_id"], chunk_size, keys=["tenant_id"])
-        store.publish({CUT: blocks.selectExpr("*", f"pmod(hash(tenant_id, chunk), {waves}) AS wave")})
+        store.publish({CUT: _cut(lines, chunk_size, blocks_per_wave)})
     cut = store.read(CUT.name)
     for wave in range((cut.agg(F.max("wave")).first()[0] or 0) + 1):
         if f"wave-{wave}" not in store.load_names():
@@ -118,6 +117,14 @@ def export_table_in_blocks(
     return files.selectExpr("*", "chunk < totalChunks AS hasNextChunk")
 
 
+def _cut(lines: DataFrame, chunk_size: int, blocks_per_wave: int) -> DataFrame:
+    waves = math.ceil((lines.count() + 1) / (chunk_size * blocks_per_wave))
+    blocks = assign_chunks(lines, [F.asc_nulls_last("doc_date"), "line_id"], chunk_size, keys=["tenant_id"])
+    cut = blocks.selectExpr("*", f"pmod(hash(tenant_id, chunk), {waves}) AS wave")
+    # Without rebalancing, every task would write a sliver of every wave.
+    return cut.hint("rebalance", "wave") if waves > 1 else cut
+
+
 def _page_files(store: Store, report: Report) -> DataFrame:
     record_id = f"coalesce({identifier(report.record_id.name)}, '')"
     return (

@@ -36,7 +36,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
 
 def configure(spark: SparkSession) -> None:
     """Apply the library's tuning to a session, leaving alone whatever its owner has set."""
-    # Exports have a folder per block; by default Spark would start a task for listing each.
+    # Exports and feeds have a folder per tenant; by default Spark would start a task for listing each.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     for key, value in {**_TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}.items():
         if spark.conf.get(key, None) is None:

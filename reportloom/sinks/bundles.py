@@ -44,7 +44,12 @@ def build_bundles(landed: Landed) -> DataFrame:
         "report",
         "code IS NULL AS success",
         f"IF(code IS NULL, {bundle}, to_json(named_struct('error', {ERROR_MESSAGE}))) AS bundle",
-    ).withColumn("shelf", _shelf(F.col("run_id")))
+    )
+
+
+def publish_bundles(bundles: DataFrame, store: Store) -> None:
+    """Store bundles in a folder per range of run ids. Rebalancing keeps each task from writing into every folder."""
+    store.publish({BUNDLES: bundles.withColumn("shelf", _shelf(F.col("run_id"))).hint("rebalance", "shelf")})
 
 
 def find_bundle(store: Store, run_id: int) -> DataFrame:

@@ -56,6 +56,7 @@ class Scanner:
         response_id = (F.monotonically_increasing_id() + (last_id + 1)).alias("response_id")
         with store.load("scan") as load:
             load.write({RESPONSES: self._fetch(calls).select(response_id, "*")})
+        store.compact()
         return load.read(RESPONSES.name)
 
     def _fetch(self, calls: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every batch job against its brute-force version and its SQL statement, on odd rows and on the supplied tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reportloom.cli import batch_jobs
@@ -14,17 +16,29 @@ OTHER_MODULES = ("reportloom.plans.scans", "reportloom.plans.incremental")
 JOBS = {name: job for name, job in batch_jobs().items() if job.__module__ not in OTHER_MODULES}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_brute_force(spark, odd, supplied, side_by_side, name):
-    def check(tables):
+@pytest.fixture(scope="module")
+def checks(request, spark, odd, supplied):
+    """The selected comparisons, running ahead on a few threads; jobs this small leave most cores idle."""
+
+    def check(name, source):
+        tables = {"odd": odd, "supplied": supplied}[source]
         expected = list(EXPECTED[name](tables))
-        assert expected, f"{tables.folder} gives {name} nothing to do"
+        assert expected, f"the {source} tables give {name} nothing to do"
         # DuckDB reads JSON numbers as doubles, so it cannot judge the longest digits of the odd rows.
-        is_stated = tables is supplied and name in sql.stated_jobs()
+        is_stated = source == "supplied" and name in sql.stated_jobs()
         stated = [sql_rows(sql.statement(name), tables.folder)] if is_stated else []
         assert_rows(JOBS[name](spark, tables.folder), expected, *stated)
 
-    side_by_side(check, [odd, supplied])
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {item.nodeid: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("source", ["odd", "supplied"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_brute_force(request, checks, name, source):
+    checks[request.node.nodeid].result()
 
 
 def test_every_statement_belongs_to_a_job():

@@ -82,9 +82,13 @@ def test_a_caller_can_define_a_report(spark, sample, tmp_path):
     assert rows_of(paging.run_summary(landed.runs()), "filesGenerated") == [(2,)]
 
 
-def test_an_unknown_field_type_is_refused():
+def test_unusable_fields_are_refused():
     with pytest.raises(ValueError, match="money"):
         Field("Importe", "amount", "money")
+    with pytest.raises(ValueError, match="taken"):
+        Field("Posición", "Pos")
+    with pytest.raises(ValueError, match="twice"):
+        Report("stock", Handling.PAGED, fields=(Field("SKU", "code"), Field("SKU", "again")))
 
 
 def test_a_repeated_week_keeps_its_first_place_and_its_last_figures(spark, sample, tmp_path):
