@@ -67,28 +67,31 @@ def reconcile(records: DataFrame) -> DataFrame:
     )
 
 
-def customers_as_of(orders: DataFrame, snapshots: DataFrame, customers: DataFrame) -> DataFrame:
-    """Give each order its customer as the tenant's last customers snapshot up to that time had it.
+def extracts_as_of(snapshots: DataFrame) -> DataFrame:
+    """For each sales-order snapshot, as ``extract``, its tenant's last customers snapshot up to that time.
 
-    ``snapshots`` holds the runs of both reports. They are matched in one ordered pass, with customers
-    first on a tie, which leaves two equi-joins; adaptive execution splits a customer with many orders.
+    ``snapshots`` holds the runs of both reports. They are matched in one ordered pass, customers first on a tie.
     """
     timeline = snapshots.selectExpr(
         "tenant_id",
         "requested_at",
         "run_id",
         "report <> 'customers' AS is_order_run",
-        "IF(report = 'customers', run_id, NULL) AS extract",
+        "IF(report = 'customers', struct(run_id, stop_page), NULL) AS offered",
     )
-    order = ["requested_at", "is_order_run", "run_id"]
-    as_of = previous_value(timeline, ["tenant_id"], order, "extract", "customers_run_id").where("is_order_run")
+    matched = previous_value(timeline, ["tenant_id"], ["requested_at", "is_order_run", "run_id"], "offered", "extract")
+    return matched.where("is_order_run").select("run_id", "extract")
+
+
+def with_customers(orders: DataFrame, extracts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Look up each order's customer in its run's extract. Adaptive execution splits a customer with many orders."""
     details = customers.selectExpr(
         "run_id AS customers_run_id", "customer_id", "true AS found", "name", "sales_region", "credit_limit"
     )
     # Spark sizes records by the compressed replies they came from, and might otherwise broadcast them.
     return (
         orders.select("run_id", "pos", "order_no", "customer_id")
-        .join(as_of.select("run_id", "customers_run_id").hint("merge"), "run_id")
+        .join(extracts.selectExpr("run_id", "extract.run_id AS customers_run_id").hint("merge"), "run_id")
         .join(details.hint("merge"), ["customers_run_id", "customer_id"], "left")
         .selectExpr(
             "run_id",

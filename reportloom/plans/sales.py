@@ -61,11 +61,13 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order of every sales-order snapshot, with its customer as known at that time."""
     landed = read_declared(spark, data_dir, "sales_orders", "customers")
-    orders = landed.only("sales_orders")
-    return sales.customers_as_of(
-        typed_records(orders.snapshot_pages(), orders.catalog),
-        landed.snapshots(),
-        landed.only("customers").snapshot_records(),
+    orders, customers = landed.only("sales_orders"), landed.only("customers")
+    extracts = checkpointed(sales.extracts_as_of(landed.snapshots()))
+    consulted = extracts.where("extract IS NOT NULL").select("extract.*").distinct()
+    return sales.with_customers(
+        typed_records(orders.snapshot_pages(), orders.catalog.with_only_fields("customer_id")),
+        extracts,
+        keyed_records(customers.pages_of(consulted), customers.catalog),
     )
 
 

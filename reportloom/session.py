@@ -9,6 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_KEYS = 1_000_000
+# Stores replies in about half the space of Spark's default codec.
+PARQUET_OPTIONS = {"compression": "zstd"}
 
 # Applied only where the session does not set them.
 _TUNING = {
@@ -73,7 +75,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table: readers can skip partitions, and Spark knows its true size."""
     folder = new_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportloom.functions.sql_text import identifier
+from reportloom.session import PARQUET_OPTIONS
 from reportloom.sinks.block_files import write_block_files
 
 # Columns of a CSV table that are not in its files: a row's file, and a number that orders it there.
@@ -16,7 +17,7 @@ FILE, LINE = "_file", "_line"
 
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _OPTIONS = {
-    "parquet": {},
+    "parquet": PARQUET_OPTIONS,
     "json": {"ignoreNullFields": "false", **_TIMESTAMPS},
     # Quoting as spreadsheets expect it. Spark's defaults would trim values and escape with backslashes.
     "csv": {

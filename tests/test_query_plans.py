@@ -6,9 +6,11 @@ import re
 
 import pytest
 
-from reportloom import Store
+from reportloom import Store, session
+from reportloom.analytics.health import freshness
+from reportloom.operators.columns import with_scope
 from reportloom.plans import cash, flat_extract, health, inspection, landing, ledger, paged_runs, quality, sales
-from reportloom.sources.tables import read_landed
+from reportloom.sources.tables import read_landed, read_table
 from tests.brute_force import analysis, ingestion
 from tests.brute_force.model import Tables
 from tests.compare import assert_rows
@@ -123,3 +125,23 @@ def test_a_customer_with_most_orders_is_split_in_the_join(spark, sample, tmp_pat
     result = sales.orders_with_customer_as_of(spark, sample.save(tmp_path))
     assert_rows(result, analysis.orders_with_customer_as_of(Tables(tmp_path)))
     assert "skew=true" in plan_of(result)
+
+
+def test_a_series_with_most_requests_is_split_in_the_join(spark, sample, tmp_path, with_settings):
+    for number in range(6000):
+        sample.run("partners", *[{}] * (number % 7 > 0), tenant_id=max(number - 5900, 0))
+    with_settings(AS_IF_HUGE)
+    landed = read_landed(spark, sample.save(tmp_path))
+    result = freshness(with_scope(read_table(spark, tmp_path, "report_requests"), landed.catalog), landed.snapshots())
+    assert_rows(result, analysis.report_freshness(Tables(tmp_path)))
+    assert "skew=true" in plan_of(result)
+
+
+def test_run_ids_are_broadcast_only_while_they_are_few(spark, odd, monkeypatch):
+    customers = read_landed(spark, odd.folder, "customers")
+    expected = [(reply.response_id,) for run in odd.current("customers") for reply in run.pages]
+    for limit, join in ((1000, "BroadcastHashJoin"), (3, "SortMergeJoin")):
+        monkeypatch.setattr(session, "MAX_BROADCAST_KEYS", limit)
+        pages = customers.current_pages().select("response_id")
+        assert_rows(pages, expected)
+        assert join in plan_of(pages)
