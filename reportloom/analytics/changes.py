@@ -1,57 +1,58 @@
 """What changed between consecutive snapshots. Each run restates its report in full."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.catalog import Catalog, Report
+from reportloom.catalog import Catalog
+from reportloom.functions.common import column
 from reportloom.functions.money import total_of
-from reportloom.functions.sql_text import identifier, literals
 from reportloom.operators.keys import RUN, SERIES, SERIES_ORDER
 from reportloom.operators.ordering import previous_value, running_sum
 
 
-def compare_snapshots(snapshots: DataFrame, records: DataFrame, state: str) -> DataFrame:
+def compare_snapshots(snapshots: DataFrame, records: DataFrame, state: Column) -> DataFrame:
     """One row per snapshot and record id that it, or the snapshot before it, holds.
 
-    ``before`` and ``after`` are the non-null SQL expression ``state`` of the keyed record in each of
-    the two, or null where it is absent. Every record is sent to its own snapshot and to the next, so
-    a group has at most two rows however long a series or large a tenant is.
+    ``before`` and ``after`` are the non-null ``state`` of the keyed record in each of the two, or null
+    where it is absent. Every record is sent to its own snapshot and to the next, so a group has at
+    most two rows however long a series or large a tenant is.
     """
     pairs = previous_value(snapshots.select(*RUN), SERIES, SERIES_ORDER, "run_id", "previous_run_id")
-    readers = pairs.selectExpr("*", "explode(array_compact(array(run_id, previous_run_id))) AS holder")
+    readers = pairs.withColumn("holder", F.explode(F.array("run_id", "previous_run_id")))
+    is_own = F.col("holder") == F.col("run_id")
     # Spark sizes records by the compressed replies they came from, and might otherwise broadcast them.
     return (
-        records.selectExpr("run_id AS holder", "record_id", f"{state} AS state")
+        records.select(F.col("run_id").alias("holder"), "record_id", state.alias("state"))
         .join(readers.hint("merge"), "holder")
         .repartition("record_id", "run_id")
         .groupBy("record_id", *RUN, "previous_run_id")
         .agg(
-            F.expr("any_value(IF(holder = run_id, NULL, state), true) AS before"),
-            F.expr("any_value(IF(holder = run_id, state, NULL), true) AS after"),
+            F.any_value(F.when(~is_own, F.col("state")), True).alias("before"),
+            F.any_value(F.when(is_own, F.col("state")), True).alias("after"),
         )
     )
 
 
 def change_feed(snapshots: DataFrame, records: DataFrame, catalog: Catalog) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot to the next; updates name their fields."""
+    before, after = F.col("before"), F.col("after")
+
+    def values(names: Sequence[str]) -> Column:
+        return F.array(*(column(name).cast("string") for name in names))
 
-    def values(report: Report) -> str:
-        return "array(" + ", ".join(f"CAST({identifier(name)} AS STRING)" for name in report.columns) + ")"
+    def differing(names: Sequence[str]) -> Column:
+        return F.concat_ws(",", *(F.when(~F.equal_null(before[i], after[i]), name) for i, name in enumerate(names)))
 
-    names = catalog.per_report(lambda report: f"array({literals(report.columns)})")
-    differing = f"array_join(filter({names}, (name, i) -> NOT before[i] <=> after[i]), ',')"
+    state = catalog.per_report(lambda report: tuple(report.columns), values)
+    changed_fields = catalog.per_report(lambda report: tuple(report.columns), differing)
     return (
-        compare_snapshots(snapshots, records, catalog.per_report(values))
-        .where("NOT before <=> after")
-        .selectExpr(
-            "run_id",
-            "record_id",
-            "tenant_id",
-            "report",
-            "previous_run_id",
-            "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END AS change",
-            f"IF(before IS NULL OR after IS NULL, '', {differing}) AS changed_fields",
-        )
+        compare_snapshots(snapshots, records, state)
+        .where(~F.equal_null(before, after))
+        .withColumn("change", F.when(F.isnull(before), "insert").when(F.isnull(after), "delete").otherwise("update"))
+        .withColumn("changed_fields", F.when(F.col("change") == "update", changed_fields).otherwise(""))
+        .select("run_id", "record_id", "tenant_id", "report", "previous_run_id", "change", "changed_fields")
     )
 
 
@@ -60,43 +61,44 @@ def partner_versions(snapshots: DataFrame, partners: DataFrame) -> DataFrame:
 
     Each change closes the version before it, opens a new one, or both.
     """
+    partner = ("tenant_id", "internalId")
     changes = (
-        compare_snapshots(snapshots, partners, "struct(name, hasLoginAccess, departamento)")
-        .where("NOT before <=> after")
-        .selectExpr(
+        compare_snapshots(snapshots, partners, F.struct("name", "hasLoginAccess", "departamento"))
+        .where(~F.equal_null("before", "after"))
+        .select(
             "tenant_id",
-            "record_id AS internalId",
+            F.col("record_id").alias("internalId"),
             *SERIES_ORDER,
             "after",
-            "before IS NOT NULL AS closes",
-            "IF(after IS NULL, 0, 1) AS opens",
+            F.isnotnull("before").alias("closes"),
+            F.isnotnull("after").cast("int").alias("opens"),
         )
     )
-    edges = """array_compact(array(
-        IF(closes, struct(opened - opens AS version_no, false AS is_start), NULL),
-        IF(opens = 1, struct(opened AS version_no, true AS is_start), NULL)))"""
+    is_start, opened, at = F.col("is_start"), F.col("opened"), F.col("requested_at")
     return (
-        running_sum(changes, ["tenant_id", "internalId"], SERIES_ORDER, "opens", "opened")
-        .selectExpr("*", f"inline({edges})")
-        .groupBy("tenant_id", "internalId", "version_no")
+        running_sum(changes, partner, SERIES_ORDER, "opens", "opened")
+        .withColumn("is_start", F.explode(F.lit([True, False])))
+        .where("IF(is_start, opens = 1, closes)")
+        .withColumn("version_no", F.when(is_start, opened).otherwise(opened - F.col("opens")).cast("int"))
+        .groupBy(*partner, "version_no")
         .agg(
-            F.expr("any_value(IF(is_start, after, NULL), true) AS state"),
-            F.expr("max(IF(is_start, requested_at, NULL)) AS valid_from"),
-            F.expr("max(IF(is_start, NULL, requested_at)) AS valid_to"),
+            F.any_value(F.when(is_start, F.col("after")), True).alias("state"),
+            F.max(F.when(is_start, at)).alias("valid_from"),
+            F.max(F.when(~is_start, at)).alias("valid_to"),
         )
-        .selectExpr("tenant_id", "internalId", "CAST(version_no AS INT)", "state.*", "valid_from", "valid_to")
+        .select(*partner, "version_no", "state.*", "valid_from", "valid_to")
     )
 
 
 def stage_moves(snapshots: DataFrame, opportunities: DataFrame) -> DataFrame:
     """How often, and with what amounts, each tenant's opportunities moved from one stage to another."""
     return (
-        compare_snapshots(snapshots, opportunities, "struct(stage, amount)")
+        compare_snapshots(snapshots, opportunities, F.struct("stage", "amount"))
         .where("before.stage <> after.stage")
-        .groupBy("tenant_id", F.expr("before.stage AS from_stage"), F.expr("after.stage AS to_stage"))
+        .groupBy("tenant_id", F.col("before.stage").alias("from_stage"), F.col("after.stage").alias("to_stage"))
         .agg(
-            F.expr("count(*) AS moves"),
-            F.expr("count(DISTINCT record_id) AS opportunities"),
-            F.expr(f"{total_of('after.amount')} AS amount"),
+            F.count("*").alias("moves"),
+            F.count_distinct("record_id").alias("opportunities"),
+            total_of("after.amount").alias("amount"),
         )
     )

@@ -8,6 +8,7 @@ from reportloom.operators.ordering import previous_value, running_sum
 from reportloom.session import checkpointed
 
 TOO_MANY_REQUESTS = 429
+_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
 
@@ -17,22 +18,23 @@ def freshness(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Age is measured against the newest request of all, so that a rerun gives the same figures.
     """
+    in_series = F.struct(*SERIES_ORDER)
     # From a checkpoint this side is shuffled afresh, which lets adaptive execution split a huge series.
     served = checkpointed(
         requests.join(snapshots, "run_id", "left_semi")
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("good"), F.max(F.struct(*SERIES_ORDER)).alias("served"))
+        .agg(F.count("*").alias("good"), F.max(in_series).alias("served"))
     )
     age = requests.agg(F.max("requested_at")).scalar() - F.col("served_at")
     return (
         requests.join(served, list(SERIES), "left")
         .groupBy(*SERIES)
         .agg(
-            F.expr("count(*) AS requests"),
-            F.expr("coalesce(max(good), 0) AS snapshots"),
-            F.expr("max(served.run_id) AS current_run_id"),
-            F.expr("count_if(served IS NULL OR struct(requested_at, run_id) > served) AS misses"),
-            F.expr("max(served.requested_at) AS served_at"),
+            F.count("*").alias("requests"),
+            F.zeroifnull(F.max("good")).alias("snapshots"),
+            F.max("served.run_id").alias("current_run_id"),
+            F.count_if(F.isnull("served") | (in_series > F.col("served"))).alias("misses"),
+            F.max("served.requested_at").alias("served_at"),
         )
         .withColumn("stale_seconds", age.cast("bigint"))
         .drop("served_at")
@@ -44,26 +46,26 @@ def failure_spells(runs: DataFrame, at_least: int = 2) -> DataFrame:
 
     The runs of a spell, and the good run that ends it, have the same good run before them.
     """
-    timeline = runs.selectExpr("tenant_id", *SERIES_ORDER, "report", "code", "IF(code IS NULL, run_id, NULL) AS good")
-    failed = "FILTER (WHERE code IS NOT NULL)"
+    failed, at = F.isnotnull("code"), F.col("requested_at")
+    timeline = runs.select("tenant_id", *SERIES_ORDER, "report", "code", F.when(~failed, F.col("run_id")).alias("good"))
     return (
         previous_value(timeline, ["tenant_id"], SERIES_ORDER, "good", "last_good")
         .groupBy("tenant_id", "last_good")
         .agg(
-            F.expr(f"min(struct(requested_at, run_id, code)) {failed} AS first"),
-            F.expr("count(code) AS failed_runs"),
-            F.expr(f"CAST(size(collect_set(report) {failed}) AS BIGINT) AS reports"),
-            F.expr(f"max(requested_at) {failed} AS last_failed_at"),
-            F.expr("max(requested_at) FILTER (WHERE code IS NULL) AS recovered_at"),
+            F.min(F.when(failed, F.struct(*SERIES_ORDER, "code"))).alias("first"),
+            F.count("code").alias("failed_runs"),
+            F.collect_set(F.when(failed, F.col("report"))).alias("reports"),  # bounded by the catalog
+            F.max(F.when(failed, at)).alias("last_failed_at"),
+            F.max(F.when(~failed, at)).alias("recovered_at"),
         )
         .where(F.col("failed_runs") >= at_least)
-        .selectExpr(
-            "first.run_id AS first_run_id",
+        .select(
+            F.col("first.run_id").alias("first_run_id"),
             "tenant_id",
-            "first.code AS first_code",
+            F.col("first.code").alias("first_code"),
             "failed_runs",
-            "reports",
-            "first.requested_at AS started_at",
+            F.size("reports").cast("bigint").alias("reports"),
+            F.col("first.requested_at").alias("started_at"),
             "last_failed_at",
             "recovered_at",
         )
@@ -75,24 +77,25 @@ def daily_concurrency(responses: DataFrame) -> DataFrame:
 
     Calls are never paired. Starts and ends are netted per instant and summed in time order.
     """
-    started = "fetched_at - elapsed_ms * INTERVAL '0.001' SECOND"
+    is_start = F.col("edge") == "started_at"
     instants = (
         responses.where("elapsed_ms > 0")
         .select("response_id", "tenant_id", "fetched_at", "elapsed_ms", "status")
         .distinct()
-        .selectExpr("tenant_id", "status", f"stack(2, {started}, 1, fetched_at, -1) AS (instant, change)")
+        .withColumn("started_at", F.expr("fetched_at - elapsed_ms * INTERVAL '0.001' SECOND"))
+        .unpivot(["tenant_id", "status"], ["started_at", "fetched_at"], "edge", "instant")
         .groupBy("tenant_id", "instant")
         .agg(
-            F.expr("sum(change) AS change"),
-            F.expr("count_if(change = 1) AS calls"),
-            F.expr(f"count_if(change = 1 AND status = {TOO_MANY_REQUESTS}) AS throttled"),
+            F.sum(F.when(is_start, 1).otherwise(-1)).alias("change"),
+            F.count_if(is_start).alias("calls"),
+            F.count_if(is_start & (F.col("status") == TOO_MANY_REQUESTS)).alias("throttled"),
         )
     )
     return (
         running_sum(instants, ["tenant_id"], ["instant"], "change", "in_flight")
         .where("calls > 0")
-        .groupBy("tenant_id", F.expr("CAST(instant AS DATE) AS call_day"))
-        .agg(F.expr("sum(calls) AS calls"), F.expr("sum(throttled) AS throttled"), F.expr("max(in_flight) AS peak"))
+        .groupBy("tenant_id", F.to_date("instant").alias("call_day"))
+        .agg(F.sum("calls").alias("calls"), F.sum("throttled").alias("throttled"), F.max("in_flight").alias("peak"))
     )
 
 
@@ -101,59 +104,50 @@ def retry_results(attempts: DataFrame) -> DataFrame:
 
     The row for "none" shows the sound pages that a needless retry broke.
     """
-    in_order = f"struct({', '.join(ATTEMPT_ORDER)})"
+    fault, in_order = F.ifnull("fault", F.lit("none")), F.struct(*ATTEMPT_ORDER)
     return (
-        attempts.selectExpr("run_id", "page_no", "report", *ATTEMPT_ORDER, "coalesce(fault, 'none') AS fault")
+        attempts.select("run_id", "page_no", "report", *ATTEMPT_ORDER, fault.alias("fault"))
         .groupBy("run_id", "page_no", "report")
         .agg(
-            F.expr(f"min_by(fault, {in_order}) AS first_fault"),
-            F.expr(f"max_by(fault, {in_order}) = 'none' AS ends_sound"),
-            F.expr("min(response_id) < max(response_id) AS was_retried"),
+            F.min_by("fault", in_order).alias("first_fault"),
+            (F.max_by("fault", in_order) == "none").alias("ends_sound"),
+            (F.min("response_id") < F.max("response_id")).alias("was_retried"),
         )
         .groupBy("report", "first_fault")
         .agg(
-            F.expr("count(*) AS pages"),
-            F.expr("count_if(was_retried) AS retried"),
-            F.expr("count_if(was_retried AND ends_sound) AS sound_after_retry"),
+            F.count("*").alias("pages"),
+            F.count_if("was_retried").alias("retried"),
+            F.count_if(F.col("was_retried") & F.col("ends_sound")).alias("sound_after_retry"),
         )
     )
 
 
 def latency_quantiles(responses: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of each report's attempts, from mergeable summaries."""
+    quantiles = F.percentile_approx("elapsed_ms", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        responses.where("elapsed_ms IS NOT NULL")
+        responses.where(F.isnotnull("elapsed_ms"))
         .select("response_id", "report", "elapsed_ms")
         .distinct()
         .groupBy("report")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], _QUANTILE_ACCURACY).alias("ms"),
-        )
-        .selectExpr("report", "attempts", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
+        .agg(F.count("*").alias("attempts"), *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)))
     )
 
 
 def fit_fetch_time(responses: DataFrame) -> DataFrame:
     """Per report, the least-squares line from the kilobytes of a whole reply to its milliseconds."""
+    covariance = F.covar_pop("kb", "elapsed_ms")
+    slope = F.when(F.min("kb") == F.max("kb"), 0.0).otherwise(covariance / F.var_pop("kb"))
+    mean_squared_error = F.greatest(F.var_pop("elapsed_ms") - slope * covariance, F.lit(0.0))
     return (
         responses.where("status = 200 AND transport_error IS NULL AND body IS NOT NULL AND elapsed_ms IS NOT NULL")
-        .selectExpr("response_id", "report", "elapsed_ms AS ms", "octet_length(body) / 1000 AS kb")
+        .select("response_id", "report", "elapsed_ms", (F.octet_length("body") / 1000).alias("kb"))
         .distinct()
         .groupBy("report")
         .agg(
-            F.expr("count(*) AS attempts"),
-            F.expr("avg(kb) AS mean_kb"),
-            F.expr("avg(ms) AS mean_ms"),
-            F.expr("var_pop(ms) AS variance"),
-            F.expr("covar_pop(kb, ms) AS covariance"),
-            F.expr("IF(min(kb) = max(kb), 0D, covar_pop(kb, ms) / var_pop(kb)) AS ms_per_kb"),
-        )
-        .selectExpr(
-            "report",
-            "attempts",
-            "mean_ms - ms_per_kb * mean_kb AS base_ms",
-            "ms_per_kb",
-            "round(sqrt(greatest(variance - ms_per_kb * covariance, 0D)), 2) AS rmse_ms",
+            F.count("*").alias("attempts"),
+            (F.avg("elapsed_ms") - slope * F.avg("kb")).alias("base_ms"),
+            slope.alias("ms_per_kb"),
+            F.round(F.sqrt(mean_squared_error), 2).alias("rmse_ms"),
         )
     )

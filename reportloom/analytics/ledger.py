@@ -10,24 +10,24 @@ def trial_balance(lines: DataFrame) -> DataFrame:
     """Dated lines summed by tenant, account and month, with the balance carried from month to month."""
     months_so_far = Window.partitionBy("tenant_id", "account").orderBy("month_start")
     return (
-        lines.where("posted_on IS NOT NULL")
-        .groupBy(
-            "tenant_id", F.expr("coalesce(account, '') AS account"), F.expr("trunc(posted_on, 'month') AS month_start")
-        )
+        lines.where(F.isnotnull("posted_on"))
+        .fillna({"account": ""})
+        .groupBy("tenant_id", "account", F.trunc("posted_on", "month").alias("month_start"))
         .agg(*_sides())
-        .withColumn("closing_balance", F.expr("sum(debit - credit)").over(months_so_far).cast(TOTAL))
+        .withColumn("closing_balance", F.sum(F.col("debit") - F.col("credit")).over(months_so_far).cast(TOTAL))
     )
 
 
 def unbalanced_entries(lines: DataFrame) -> DataFrame:
     """The journal entries of each run whose debits and credits differ, if only by a cent."""
     return (
-        lines.groupBy("run_id", F.expr("coalesce(entry_no, '') AS entry_no"), "tenant_id")
+        lines.fillna({"entry_no": ""})
+        .groupBy("run_id", "entry_no", "tenant_id")
         .agg(*_sides())
-        .selectExpr("*", f"CAST(debit - credit AS {TOTAL}) AS difference")
+        .withColumn("difference", (F.col("debit") - F.col("credit")).cast(TOTAL))
         .where("difference <> 0")
     )
 
 
 def _sides() -> list[Column]:
-    return [F.expr("count(*) AS line_count"), *(F.expr(f"{total_of(side)} AS {side}") for side in ("debit", "credit"))]
+    return [F.count("*").alias("line_count"), total_of("debit").alias("debit"), total_of("credit").alias("credit")]

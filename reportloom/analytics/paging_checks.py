@@ -1,11 +1,12 @@
 """How well paging went: wasted fetches, pages to fetch again, inconsistent extracts and room below the cap."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog
+from reportloom.functions.common import aliased
 from reportloom.operators.envelope import DOCUMENT
-from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
+from reportloom.operators.keys import ATTEMPT_ORDER, REQUEST
 from reportloom.operators.landed import Landed
 from reportloom.operators.paging import follow_pages, latest_attempts
 from reportloom.operators.records import RecordLayout
@@ -14,14 +15,18 @@ from reportloom.operators.records import RecordLayout
 def page_dispositions(landed: Landed) -> DataFrame:
     """What became of each attempt: superseded, read, surplus (past a good run's end) or stranded (past a fault)."""
     attempts = landed.responses.select("run_id", "page_no", *ATTEMPT_ORDER)
-    counted = latest_attempts(attempts, landed.catalog).selectExpr("response_id", "true AS counts")
-    disposition = """CASE WHEN counts IS NULL THEN 'superseded' WHEN page_no <= stop_page THEN 'read'
-        WHEN code IS NULL THEN 'surplus' ELSE 'stranded' END"""
+    counted = latest_attempts(attempts, landed.catalog).select("response_id", F.lit(True).alias("counts"))
+    disposition = (
+        F.when(F.isnull("counts"), "superseded")
+        .when(F.col("page_no") <= F.col("stop_page"), "read")
+        .when(F.isnull("code"), "surplus")
+        .otherwise("stranded")
+    )
     return (
         attempts.dropDuplicates(["response_id"])
         .join(counted, "response_id", "left")
         .join(landed.runs().select("run_id", "stop_page", "code"), "run_id")
-        .selectExpr("response_id", "run_id", "page_no", f"{disposition} AS disposition", "stop_page")
+        .select("response_id", "run_id", "page_no", disposition.alias("disposition"), "stop_page")
     )
 
 
@@ -31,37 +36,20 @@ def pages_to_refetch(landed: Landed) -> DataFrame:
     A run ends at its first sound page that announces no other. If none has landed, the end is
     estimated from what has, and the request for that page has ``follow`` set, to read on from there.
     """
-    cap = landed.catalog.page_cap
-    total = DOCUMENT["totalChunks"]
-    attempts = landed.responses.groupBy("run_id", "page_no").agg(F.expr("count(DISTINCT response_id) AS attempts"))
-    pages = landed.pages(
-        f"page_no <= {cap} AND (fault IS NULL OR fault = 'page_cap') AS is_sound",
-        f"IF({total.is_number} AND {total.cast('double')} % 1 = 0, {total.cast('double')}, NULL) AS announced",
-    )
-    runs = follow_pages(
-        pages.join(attempts, ["run_id", "page_no"]),
-        subsidiary=F.max("subsidiary"),
-        known_end=F.expr("min(IF(is_sound AND NOT has_next, page_no, NULL))"),
-        likely_end=F.expr("max(IF(is_sound, greatest(page_no + 1, announced), page_no))"),
-        landed=F.expr(
-            f"map_from_entries(collect_list(IF(page_no <= {cap}, (page_no, (is_sound, fault, attempts)), NULL)))"
-        ),
-    )
+    last_page = F.ifnull("known_end", F.least("likely_end", landed.catalog.page_cap)).cast("int")
+    page = F.try_element_at("landed", F.col("page_no"))
     return (
-        runs.where("code <> 'page_cap'")
-        .selectExpr("*", f"CAST(coalesce(known_end, least(likely_end, {cap})) AS INT) AS last_page")
-        .selectExpr("*", "explode(sequence(1, last_page)) AS page_no")
-        .where("landed[page_no].is_sound IS NOT TRUE")
-        .selectExpr(
-            "run_id",
-            "tenant_id",
-            "report",
-            "subsidiary",
-            "requested_at",
+        _landed_pages_by_run(landed)
+        .where(F.col("code") != "page_cap")
+        .withColumn("last_page", last_page)
+        .withColumn("page_no", F.explode(F.sequence(F.lit(1), "last_page")))
+        .where(~page.is_sound.eqNullSafe(True))
+        .select(
+            *REQUEST,
             "page_no",
-            "known_end IS NULL AND page_no = last_page AS follow",
-            "coalesce(landed[page_no].fault, 'missing_page') AS reason",
-            "coalesce(landed[page_no].attempts, 0) AS attempts",
+            (F.isnull("known_end") & (F.col("page_no") == F.col("last_page"))).alias("follow"),
+            F.ifnull(page.fault, F.lit("missing_page")).alias("reason"),
+            F.zeroifnull(page.attempts).alias("attempts"),
             "last_page",
         )
     )
@@ -69,47 +57,73 @@ def pages_to_refetch(landed: Landed) -> DataFrame:
 
 def audit_paging(landed: Landed) -> DataFrame:
     """Per good run, how many pages misstate their count, number or total, and how many ids span pages."""
-    layout = RecordLayout(landed.catalog.with_only_fields())
-    record_id = ", ".join(f"CAST({slot.typed} AS STRING)" for slot in layout.slots)
-    ids = f"coalesce(transform({layout.array}, record -> coalesce({record_id}, '')), array())"
-    # The empty id is on every page exactly once, so its group holds the run's page figures.
-    per_id = (
-        landed.good_pages(f"array_union(array(''), {ids}) AS ids")
+    page_figures = {
+        "record_count": F.max("run_records"),
+        "wrong_counts": F.count_if(~F.equal_null("count", "record_count")),
+        "wrong_echoes": F.count_if(~F.equal_null("chunk", "page_no")),
+        "wrong_totals": F.count_if(~F.equal_null("totalRecords", "run_records")),
+    }
+    # The empty id is put on every page exactly once, so its group holds the figures of all the run's pages.
+    is_empty_id = F.col("id") == ""
+    return (
+        landed.good_pages(ids=F.array_union(F.lit([""]), _record_ids(landed.catalog)))
         .withColumn("run_records", F.sum("record_count").over(Window.partitionBy("run_id")))
-        .selectExpr(*PAGE, "record_count", "run_records", "count", "chunk", "totalRecords", "explode(ids) AS id")
+        .withColumn("id", F.explode("ids"))
         .groupBy("run_id", "report", "id")
+        .agg(F.count("*").alias("pages"), *aliased(page_figures))
+        .groupBy("run_id", "report")
         .agg(
-            F.expr("count(*) AS pages"),
-            F.expr("max(run_records) AS record_count"),
-            F.expr("count_if(NOT count <=> record_count) AS wrong_counts"),
-            F.expr("count_if(NOT chunk <=> page_no) AS wrong_echoes"),
-            F.expr("count_if(NOT totalRecords <=> run_records) AS wrong_totals"),
-        )
-    )
-    page_figures = ("record_count", "wrong_counts", "wrong_echoes", "wrong_totals")
-    return (
-        per_id.groupBy("run_id", "report")
-        .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE id = '') AS {name}") for name in page_figures),
-            F.expr("count_if(id <> '' AND pages > 1) AS overlapping_ids"),
+            *(F.max(F.when(is_empty_id, F.col(name))).alias(name) for name in page_figures),
+            F.count_if(~is_empty_id & (F.col("pages") > 1)).alias("overlapping_ids"),
         )
-        .selectExpr("*", "wrong_counts + wrong_echoes + wrong_totals + overlapping_ids = 0 AS consistent")
+        .withColumn("consistent", F.greatest("wrong_counts", "wrong_echoes", "wrong_totals", "overlapping_ids") == 0)
     )
 
 
 def cap_headroom(runs: DataFrame, catalog: Catalog, near_percent: int = 90) -> DataFrame:
     """Per tenant and report, how close its last good or capped run came to the page cap."""
-    cap = catalog.page_cap
-    verdict = f"""CASE WHEN last.code IS NOT NULL THEN 'over'
-        WHEN 100 * last.stop_page >= {near_percent:d} * {cap} THEN 'near' ELSE 'ok' END"""
+    is_good, last, cap = F.isnull("code"), F.col("last"), catalog.page_cap
+    is_near = last.stop_page * 100 >= cap * near_percent
     return (
-        runs.where("code IS NULL OR code = 'page_cap'")
+        runs.where(is_good | (F.col("code") == "page_cap"))
         .groupBy("tenant_id", "report")
         .agg(
-            F.expr("count_if(code IS NULL) AS good_runs"),
-            F.expr("count(code) AS capped_runs"),
-            F.expr("max(stop_page) FILTER (WHERE code IS NULL) AS max_pages"),
-            F.expr("max(struct(requested_at, run_id, stop_page, code)) AS last"),
+            F.count_if(is_good).alias("good_runs"),
+            F.count("code").alias("capped_runs"),
+            F.max(F.when(is_good, F.col("stop_page"))).alias("max_pages"),
+            F.max(F.struct("requested_at", "run_id", "stop_page", "code")).alias("last"),
         )
-        .selectExpr("* EXCEPT (last)", f"{cap} - last.stop_page AS pages_left", f"{verdict} AS verdict")
+        .withColumn("pages_left", cap - last.stop_page)
+        .withColumn("verdict", F.when(F.isnotnull(last.code), "over").when(is_near, "near").otherwise("ok"))
+        .drop("last")
     )
+
+
+def _landed_pages_by_run(landed: Landed) -> DataFrame:
+    """Each run's outcome, where it is known or likely to end, and a map of its ``landed`` pages up to the cap."""
+    page_no, is_sound = F.col("page_no"), F.col("is_sound")
+    within_cap = page_no <= landed.catalog.page_cap
+    total = DOCUMENT["totalChunks"]
+    pages = landed.pages(
+        is_sound=within_cap & (F.isnull("fault") | (F.col("fault") == "page_cap")),
+        announced=F.when(total.is_number & (total.cast("double") % 1 == 0), total.cast("double")),
+    )
+    attempts = landed.responses.groupBy("run_id", "page_no").agg(F.count_distinct("response_id").alias("attempts"))
+    entry = F.struct(page_no, F.struct(is_sound, "fault", "attempts"))
+    return follow_pages(
+        pages.join(attempts, ["run_id", "page_no"]),
+        subsidiary=F.max("subsidiary"),
+        known_end=F.min(F.when(is_sound & ~F.col("has_next"), page_no)),
+        likely_end=F.max(F.when(is_sound, F.greatest(page_no + 1, "announced")).otherwise(page_no)),
+        landed=F.map_from_entries(F.collect_list(F.when(within_cap, entry))),
+    )
+
+
+def _record_ids(catalog: Catalog) -> Column:
+    """The typed ids of a page's records, with "" for a record that has none."""
+    layout = RecordLayout(catalog.with_only_fields())
+
+    def record_id(record: Column) -> Column:
+        return F.coalesce(*(slot.typed(record).cast("string") for slot in layout.slots), F.lit(""))
+
+    return F.ifnull(F.transform(layout.records, record_id), F.array())

@@ -1,11 +1,11 @@
 """Data quality: what upstream's records look like, and where they depart from the declared fields."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog
+from reportloom.functions.common import first_match
 from reportloom.functions.json_values import Json
-from reportloom.functions.sql_text import literal, literals
 from reportloom.operators.keys import SERIES, SERIES_ORDER
 from reportloom.operators.landed import Landed
 from reportloom.operators.ordering import trailing_aggregate
@@ -15,9 +15,16 @@ from reportloom.session import checkpointed
 BASELINE_SNAPSHOTS = 5
 # 2**14 registers: a standard error of 0.8%.
 _SKETCH_BITS = 14
-_BY_LABEL = "map<string, variant>"
-# The inferred types, in the order that wins a tie, and the columns that count their evidence.
-_EVIDENCE = {"string": "strings", "number": "numbers", "boolean": "booleans", "nested": "nested"}
+# The columns that count a label's values, and the kinds that each counts.
+_EVIDENCE = {
+    "strings": ["string"],
+    "numbers": ["number"],
+    "booleans": ["boolean"],
+    "nested": ["array", "object"],
+    "nulls": ["null"],
+}
+# The inferred types, in the order that wins a tie, and their evidence.
+_INFERRED_TYPES = {"string": "strings", "number": "numbers", "boolean": "booleans", "nested": "nested"}
 
 
 def label_drift(landed: Landed) -> DataFrame:
@@ -25,22 +32,26 @@ def label_drift(landed: Landed) -> DataFrame:
 
     Each page is reduced to its set of labels before anything is shuffled.
     """
-    declared = landed.catalog.per_report(lambda report: f"array({literals(field.label for field in report.fields)})")
-    objects = f"array_compact({record_array(landed.catalog, _BY_LABEL)})"
+    declared = landed.catalog.per_report(
+        lambda report: tuple(field.label for field in report.fields), lambda labels: F.lit(list(labels))
+    )
+    objects = F.array_compact(record_array(landed.catalog, "map<string, struct<>>"))
     run = ("run_id", "tenant_id", "report", "requested_at")
+    among_seen = F.col("place") < F.size("seen")
     return (
-        landed.snapshot_pages(f"array_distinct(transform({objects}, record -> map_keys(record))) AS layouts")
-        .where("size(layouts) > 0")
-        .selectExpr(*run, "array_distinct(flatten(layouts)) AS seen", f"{declared} AS declared")
-        .selectExpr(*run, "size(seen) AS seen_count", "posexplode(concat(seen, declared)) AS (place, field_label)")
+        landed.snapshot_pages(layouts=F.array_distinct(F.transform(objects, lambda record: F.map_keys(record))))
+        .where(F.size("layouts") > 0)
+        .select(*run, F.array_distinct(F.flatten("layouts")).alias("seen"))
+        .select("*", F.posexplode(F.concat("seen", declared)).alias("place", "field_label"))
         .groupBy(*run, "field_label")
-        .agg(F.expr("any(place < seen_count) AS is_seen"), F.expr("any(place >= seen_count) AS is_declared"))
+        .agg(F.bool_or(among_seen).alias("is_seen"), F.bool_or(~among_seen).alias("is_declared"))
         .where("is_seen <> is_declared")
-        .groupBy("tenant_id", "report", "field_label", F.expr("IF(is_seen, 'undeclared', 'absent') AS drift"))
+        .withColumn("drift", F.when(F.col("is_seen"), "undeclared").otherwise("absent"))
+        .groupBy("tenant_id", "report", "field_label", "drift")
         .agg(
-            F.expr("count(*) AS snapshots"),
-            F.expr("min(requested_at) AS first_seen"),
-            F.expr("max(requested_at) AS last_seen"),
+            F.count("*").alias("snapshots"),
+            F.min("requested_at").alias("first_seen"),
+            F.max("requested_at").alias("last_seen"),
         )
     )
 
@@ -48,25 +59,25 @@ def label_drift(landed: Landed) -> DataFrame:
 def infer_fields(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """Per report and label: how many object records hold each kind of value there, and the likeliest type."""
     # Each record also yields one member without a label, so the same pass counts the records.
+    members = F.array_prepend(F.map_entries("record"), None)
     counts = checkpointed(
-        explode_records(pages, catalog, _BY_LABEL, keep=["report"])
-        .selectExpr("report", "explode(array_prepend(map_entries(record), NULL)) AS member")
-        .groupBy("report", F.expr("member.key AS field_label"), F.expr(f"{Json('member.value').kind} AS kind"))
+        explode_records(pages, catalog, "map<string, variant>", keep=["report"])
+        .select("report", F.explode(members).alias("member"))
+        .groupBy("report", F.col("member.key").alias("field_label"), Json(F.col("member.value")).kind.alias("kind"))
         .count()
     )
-    kinds = {"strings": ["string"], "numbers": ["number"], "booleans": ["boolean"], "nested": ["array", "object"]}
-    evidence = [
-        F.expr(f"sum(IF(kind IN ({literals(among)}), count, 0)) AS {name}")
-        for name, among in {**kinds, "nulls": ["null"]}.items()
-    ]
-    totals = counts.where("field_label IS NULL").selectExpr("report", "count AS records")  # one row per report
-    likeliest = " ".join(f"WHEN {column} THEN '{name}'" for name, column in _EVIDENCE.items())
+    totals = counts.where(F.isnull("field_label")).select("report", F.col("count").alias("records"))
+    evidence = (
+        F.sum(F.when(F.col("kind").isin(kinds), F.col("count")).otherwise(0)).alias(name)
+        for name, kinds in _EVIDENCE.items()
+    )
+    most = F.greatest(*_INFERRED_TYPES.values())
     return (
-        counts.where("field_label IS NOT NULL")
-        .join(F.broadcast(totals), "report")
+        counts.where(F.isnotnull("field_label"))
+        .join(F.broadcast(totals), "report")  # one row per report
         .groupBy("report", "field_label")
-        .agg(*evidence, F.expr("max(records) - sum(count) AS absent"))
-        .selectExpr("*", f"CASE greatest({', '.join(_EVIDENCE.values())}) {likeliest} END AS inferred_type")
+        .agg(*evidence, (F.max("records") - F.sum("count")).alias("absent"))
+        .withColumn("inferred_type", first_match((F.col(by) == most, name) for name, by in _INFERRED_TYPES.items()))
     )
 
 
@@ -75,30 +86,32 @@ def distinct_text_values(pages: DataFrame, catalog: Catalog) -> DataFrame:
     texts = {report.name: [field for field in report.fields if field.type == "string"] for report in catalog}
     layout = RecordLayout(catalog.with_fields(texts))
 
-    def figures(slot: Slot) -> str:
+    def figures(slot: Slot) -> Column:
         # The sketch would skip an empty string, so every value gets a prefix.
-        estimate = f"hll_sketch_estimate(hll_sketch_agg(concat('.', {slot.name}), {_SKETCH_BITS}))"
-        name = layout.describe(slot, lambda field: literal(field.name))
-        return f"struct({name} AS field_name, count({slot.name}) AS filled, {estimate} AS distinct_estimate)"
+        sketch = F.hll_sketch_agg(F.concat(F.lit("."), slot.name), _SKETCH_BITS)
+        return F.struct(
+            layout.describe(slot, lambda field: field.name).alias("field_name"),
+            F.count(slot.name).alias("filled"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        )
 
     return (
-        pages.selectExpr("report", f"explode({layout.array}) AS record")
-        .selectExpr("report", *layout.typed_slots)
+        pages.select("report", F.explode(layout.records).alias("record"))
+        .select("report", *layout.typed_slots)
         .groupBy("report")
-        .agg(F.expr(f"array({', '.join(map(figures, layout.slots))}) AS fields"))
-        .selectExpr("report", "inline(fields)")
-        .where("field_name IS NOT NULL")
+        .agg(F.array(*map(figures, layout.slots)).alias("fields"))
+        .select("report", F.inline("fields"))
+        .where(F.isnotnull("field_name"))
     )
 
 
 def volume_verdicts(snapshots: DataFrame) -> DataFrame:
     """Each snapshot's record count against the median of the few before it: shrunk, grown or normal."""
     counts = snapshots.select(*SERIES, *SERIES_ORDER, "record_count")
-    median = F.percentile("record_count", 0.5)
-    verdict = """CASE WHEN record_count < baseline / 2 THEN 'shrunk'
-        WHEN record_count > baseline * 2 THEN 'grown' ELSE 'normal' END"""
+    count, baseline = F.col("record_count"), F.col("baseline")
+    verdict = F.when(count < baseline / 2, "shrunk").when(count > baseline * 2, "grown").otherwise("normal")
     return (
-        trailing_aggregate(counts, SERIES, SERIES_ORDER, median, BASELINE_SNAPSHOTS, "baseline")
-        .where("baseline IS NOT NULL")
-        .selectExpr("run_id", "tenant_id", "report", "record_count", "baseline", f"{verdict} AS verdict")
+        trailing_aggregate(counts, SERIES, SERIES_ORDER, F.percentile(count, 0.5), BASELINE_SNAPSHOTS, "baseline")
+        .where(F.isnotnull(baseline))
+        .select("run_id", "tenant_id", "report", count, baseline, verdict.alias("verdict"))
     )

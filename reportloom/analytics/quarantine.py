@@ -1,64 +1,82 @@
 """Checking every record against its declared fields."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.functions.sql_text import identifier, literal
+from reportloom.functions.common import built_once
+from reportloom.functions.json_text import or_null
 from reportloom.operators.records import RecordLayout, Slot, record_array
 
-_PLACE = ("run_id", "tenant_id", "page_no")
+_PLACE = ("run_id", "tenant_id", "page_no", "pos")
 
 
 def check_records(pages: DataFrame, layout: RecordLayout) -> DataFrame:
-    """The records of all reports in one pass: each slot's typed value and problem, if any.
+    """The records of all reports in one pass: each slot's typed value, and ``violations`` if there are any.
 
-    A blank value is a problem ("required") only for a required field; any other value that cannot be
-    typed is one ("wrong_type"). ``record_json`` is set for the records with a problem and for non-objects.
+    A violation is a field name and a problem. A blank value is a problem ("required") only for a
+    required field; any other value that cannot be typed is one ("wrong_type"). A record that is no
+    object has just one ("not_object"). Records with violations also keep their ``record_json``.
     """
-    if_blank = [
-        f"IF({layout.describe(slot, lambda field: str(field.is_required))}, 'required', NULL) AS {slot.name}_if_blank"
-        for slot in layout.slots
-    ]
-    problems = [f"{slot.name}_problem" for slot in layout.slots]
-    is_clean = f"record IS NOT NULL AND coalesce({', '.join(problems)}) IS NULL"
-    raw_and_placed = f"arrays_zip({record_array(layout.catalog, 'variant')}, {layout.array})"
+    required = {_required(slot): layout.describe(slot, lambda field: field.is_required) for slot in layout.slots}
+    both_forms = F.arrays_zip(record_array(layout.catalog, "variant").alias("element"), layout.records.alias("record"))
+    is_object = F.isnotnull("record")
+    is_bad = ~is_object | F.isnotnull(F.coalesce(*map(_problem_name, layout.slots)))
+    not_object = F.array(_violation(F.lit(""), F.lit("not_object")))
+    violations = F.when(is_object, _field_violations(layout)).otherwise(not_object)
     return (
-        pages.selectExpr("*", *if_blank)
-        .selectExpr("*", f"posexplode({raw_and_placed}) AS (pos, pair)")
-        .selectExpr("*", "pair.`0` AS element", "pair.`1` AS record")
-        .selectExpr("*", *layout.typed_slots)
-        .selectExpr("*", *map(_problem, layout.slots))
-        .selectExpr(
+        pages.withColumns(required)
+        .select("*", F.posexplode(both_forms).alias("pos", "forms"))
+        .select(*_PLACE, "report", *required, "forms.*")
+        .select("*", *layout.typed_slots)
+        .select("*", *map(_problem, layout.slots))
+        .select(
             *_PLACE,
-            "pos",
             "report",
             *(slot.name for slot in layout.slots),
-            *problems,
-            "record IS NOT NULL AS is_object",
-            f"IF({is_clean}, NULL, coalesce(to_json(element), 'null')) AS record_json",
+            F.when(is_bad, violations).alias("violations"),
+            F.when(is_bad, or_null(F.to_json("element"))).alias("record_json"),
         )
     )
 
 
 def clean_records(checked: DataFrame, layout: RecordLayout, report: str) -> DataFrame:
-    """One report's checked records that have no problem, with a column per field."""
-    columns = (f"{slot.name} AS {identifier(field.name)}" for slot, field in layout.fields[report].items())
-    return checked.where((F.col("report") == report) & F.isnull("record_json")).selectExpr(*_PLACE, "pos", *columns)
+    """One report's checked records that have no violation, with a column per field."""
+    columns = (F.col(slot.name).alias(field.name) for slot, field in layout.fields[report].items())
+    return checked.where((F.col("report") == report) & F.isnull("record_json")).select(*_PLACE, *columns)
 
 
-def quarantined_records(checked: DataFrame, layout: RecordLayout) -> DataFrame:
-    """All other checked records, with their JSON and their ``violations``: pairs of field name and problem."""
-    names = {slot: layout.describe(slot, lambda field: literal(field.name)) for slot in layout.slots}
-    checks = ", ".join(f"struct({name} AS field_name, {slot.name}_problem AS problem)" for slot, name in names.items())
-    violations = f"""IF(is_object,
-        filter(array({checks}), found -> found.problem IS NOT NULL),
-        array(struct('' AS field_name, 'not_object' AS problem))) AS violations"""
-    return checked.where("record_json IS NOT NULL").selectExpr(*_PLACE, "pos", "report", violations, "record_json")
+def quarantined_records(checked: DataFrame) -> DataFrame:
+    """All other checked records, with their violations and their JSON."""
+    return checked.where(F.isnotnull("record_json")).select(*_PLACE, "report", "violations", "record_json")
 
 
-def _problem(slot: Slot) -> str:
+def _required(slot: Slot) -> str:
+    return f"{slot.name}_required"
+
+
+def _problem_name(slot: Slot) -> str:
+    return f"{slot.name}_problem"
+
+
+@built_once
+def _problem(slot: Slot) -> Column:
+    typed, raw_is_blank = F.col(slot.name), slot.raw(F.col("record")).is_blank
+    if_blank = F.when(F.col(_required(slot)), "required")
+    problem = F.when(F.isnull(typed), F.when(raw_is_blank, if_blank).otherwise("wrong_type"))
     # A decimal or date that has a value cannot have been blank, and a string shows whether it was.
-    known = {"string": f"{slot.name} = ''", "decimal": "false", "date": "false"}
-    return f"""CASE
-        WHEN {slot.name} IS NULL THEN IF({slot.raw.is_blank}, {slot.name}_if_blank, 'wrong_type')
-        WHEN {known.get(slot.type, slot.raw.is_blank)} THEN {slot.name}_if_blank END AS {slot.name}_problem"""
+    if slot.type not in ("decimal", "date"):
+        problem = problem.when(typed == "" if slot.type == "string" else raw_is_blank, if_blank)
+    return problem.alias(_problem_name(slot))
+
+
+def _field_violations(layout: RecordLayout) -> Column:
+    def of(slot: Slot) -> Column:
+        problem = F.col(_problem_name(slot))
+        return F.when(F.isnotnull(problem), _violation(layout.describe(slot, lambda field: field.name), problem))
+
+    # Unlike array_compact, array_except keeps the whole check in generated code.
+    return F.array_except(F.array(*map(of, layout.slots)), F.array(F.lit(None)))
+
+
+def _violation(field_name: Column, problem: Column) -> Column:
+    return F.struct(field_name.alias("field_name"), problem.alias("problem"))

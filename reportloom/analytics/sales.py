@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reportloom.functions.common import first_match
 from reportloom.functions.money import TOTAL, total_of
 from reportloom.operators.ordering import previous_value
 
@@ -14,13 +15,10 @@ def monthly_by_region(documents: DataFrame) -> DataFrame:
     """Dated documents summed by tenant, region and month, with a running total per calendar year."""
     same_year = Window.partitionBy("tenant_id", "sales_region", F.year("month_start")).orderBy("month_start")
     return (
-        documents.where("doc_date IS NOT NULL")
-        .groupBy(
-            "tenant_id",
-            F.expr("coalesce(sales_region, '') AS sales_region"),
-            F.expr("trunc(doc_date, 'month') AS month_start"),
-        )
-        .agg(F.expr("count(*) AS documents"), F.expr(f"{total_of('amount')} AS amount"))
+        documents.where(F.isnotnull("doc_date"))
+        .fillna({"sales_region": ""})
+        .groupBy("tenant_id", "sales_region", F.trunc("doc_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("documents"), total_of("amount").alias("amount"))
         .withColumn("year_to_date", F.sum("amount").over(same_year).cast(TOTAL))
     )
 
@@ -29,9 +27,10 @@ def top_items(lines: DataFrame, count: int) -> DataFrame:
     """The ``count`` items with the greatest amount in each tenant's regions; ties go by item."""
     best_first = Window.partitionBy("tenant_id", "sales_region").orderBy(F.desc("amount"), "item")
     return (
-        lines.where("item <> ''")
-        .groupBy("tenant_id", F.expr("coalesce(sales_region, '') AS sales_region"), "item")
-        .agg(F.expr(f"{total_of('quantity')} AS quantity"), F.expr(f"{total_of('amount')} AS amount"))
+        lines.where(F.col("item") != "")
+        .fillna({"sales_region": ""})
+        .groupBy("tenant_id", "sales_region", "item")
+        .agg(total_of("quantity").alias("quantity"), total_of("amount").alias("amount"))
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
         .select("tenant_id", "sales_region", "item_rank", "item", "quantity", "amount")
@@ -40,11 +39,12 @@ def top_items(lines: DataFrame, count: int) -> DataFrame:
 
 def backlog_by_age(orders: DataFrame) -> DataFrame:
     """Orders and open amounts by how far past delivery they were when the report was requested."""
-    bands = " ".join(f"WHEN delay <= {days} THEN '{band}'" for band, days in AGE_BANDS.items())
+    delay = F.datediff(F.to_date("requested_at"), "due_date")
+    bands = first_match((delay <= days, band) for band, days in AGE_BANDS.items())
     return (
-        orders.selectExpr("tenant_id", "open_amount", "datediff(CAST(requested_at AS DATE), due_date) AS delay")
-        .groupBy("tenant_id", F.expr(f"CASE WHEN delay IS NULL THEN 'undated' {bands} ELSE 'over_90' END AS age_band"))
-        .agg(F.expr("count(*) AS order_count"), F.expr(f"{total_of('open_amount')} AS open_amount"))
+        orders.withColumn("age_band", bands.when(F.isnull("due_date"), "undated").otherwise("over_90"))
+        .groupBy("tenant_id", "age_band")
+        .agg(F.count("*").alias("order_count"), total_of("open_amount").alias("open_amount"))
     )
 
 
@@ -53,17 +53,22 @@ def reconcile(records: DataFrame) -> DataFrame:
 
     One grouping does the work of an outer join, and sums a huge document's lines before the shuffle.
     """
-    verdict = """CASE WHEN line_count = 0 THEN 'no_lines' WHEN doc_amount IS NULL THEN 'no_document'
-        WHEN doc_amount = line_amount THEN 'match' ELSE 'differs' END"""
+    is_document, amount = F.col("is_document"), F.zeroifnull("amount")
+    verdict = (
+        F.when(F.isnull("line_amount"), "no_lines")
+        .when(F.isnull("doc_amount"), "no_document")
+        .when(F.col("doc_amount") == F.col("line_amount"), "match")
+        .otherwise("differs")
+    )
     return (
-        records.where("doc_no <> ''")
+        records.where(F.col("doc_no") != "")
         .groupBy("tenant_id", "doc_no")
         .agg(
-            F.expr("max(coalesce(amount, 0)) FILTER (WHERE is_document) AS doc_amount"),
-            F.expr("count_if(NOT is_document) AS line_count"),
-            F.expr("sum(coalesce(amount, 0)) FILTER (WHERE NOT is_document) AS line_amount"),
+            F.max(F.when(is_document, amount)).alias("doc_amount"),
+            F.count_if(~is_document).alias("line_count"),
+            F.sum(F.when(~is_document, amount)).alias("line_amount"),
         )
-        .selectExpr("*", f"{verdict} AS verdict")
+        .withColumn("verdict", verdict)
     )
 
 
@@ -72,12 +77,13 @@ def extracts_as_of(snapshots: DataFrame) -> DataFrame:
 
     ``snapshots`` holds the runs of both reports. They are matched in one ordered pass, customers first on a tie.
     """
-    timeline = snapshots.selectExpr(
+    is_order_run = F.col("report") != "customers"
+    timeline = snapshots.select(
         "tenant_id",
         "requested_at",
         "run_id",
-        "report <> 'customers' AS is_order_run",
-        "IF(report = 'customers', struct(run_id, stop_page), NULL) AS offered",
+        is_order_run.alias("is_order_run"),
+        F.when(~is_order_run, F.struct("run_id", "stop_page")).alias("offered"),
     )
     matched = previous_value(timeline, ["tenant_id"], ["requested_at", "is_order_run", "run_id"], "offered", "extract")
     return matched.where("is_order_run").select("run_id", "extract")
@@ -85,25 +91,23 @@ def extracts_as_of(snapshots: DataFrame) -> DataFrame:
 
 def with_customers(orders: DataFrame, extracts: DataFrame, customers: DataFrame) -> DataFrame:
     """Look up each order's customer in its run's extract. Adaptive execution splits a customer with many orders."""
-    details = customers.selectExpr(
-        "run_id AS customers_run_id", "customer_id", "true AS found", "name", "sales_region", "credit_limit"
+    order = ("run_id", "pos", "order_no", "customer_id")
+    consulted = extracts.select("run_id", F.col("extract.run_id").alias("customers_run_id"))
+    details = customers.select(
+        F.col("run_id").alias("customers_run_id"),
+        "customer_id",
+        F.lit(True).alias("matched"),
+        F.col("name").alias("customer_name"),
+        "sales_region",
+        "credit_limit",
     )
     # Spark sizes records by the compressed replies they came from, and might otherwise broadcast them.
     return (
-        orders.select("run_id", "pos", "order_no", "customer_id")
-        .join(extracts.selectExpr("run_id", "extract.run_id AS customers_run_id").hint("merge"), "run_id")
+        orders.select(*order)
+        .join(consulted.hint("merge"), "run_id")
         .join(details.hint("merge"), ["customers_run_id", "customer_id"], "left")
-        .selectExpr(
-            "run_id",
-            "pos",
-            "order_no",
-            "customer_id",
-            "customers_run_id",
-            "found IS NOT NULL AS matched",
-            "name AS customer_name",
-            "sales_region",
-            "credit_limit",
-        )
+        .fillna({"matched": False})
+        .select(*order, "customers_run_id", "matched", "customer_name", "sales_region", "credit_limit")
     )
 
 
@@ -114,22 +118,27 @@ def by_family(documents: DataFrame, families: DataFrame) -> DataFrame:
     """
     return (
         documents.groupBy("tenant_id", "customer_id")
-        .agg(F.expr("count(*) AS documents"), F.expr("sum(amount) AS amount"))
+        .agg(F.count("*").alias("documents"), F.sum("amount").alias("amount"))
         .join(families, ["tenant_id", "customer_id"], "left")
-        .groupBy("tenant_id", "top_id", F.expr("coalesce(link_state, 'unknown') AS link_state"))
+        .fillna({"link_state": "unknown"})
+        .groupBy("tenant_id", "top_id", "link_state")
         .agg(
-            F.expr("count(customer_id) AS customers"),
-            F.expr("sum(documents) AS documents"),
-            F.expr(f"{total_of('amount')} AS amount"),
+            F.count("customer_id").alias("customers"),
+            F.sum("documents").alias("documents"),
+            total_of("amount").alias("amount"),
         )
     )
 
 
 def weighted_by_stage(scored: DataFrame) -> DataFrame:
     """Scored opportunities by tenant and stage: their face value, and the wins and amount to expect."""
-    return scored.groupBy("tenant_id", F.expr("coalesce(stage, '') AS stage")).agg(
-        F.expr("count(*) AS opportunities"),
-        F.expr(f"{total_of('amount')} AS face_amount"),
-        F.expr("round(sum(win_probability), 4) AS expected_wins"),
-        F.expr(f"{total_of('amount * win_probability')} AS expected_amount"),
+    return (
+        scored.fillna({"stage": ""})
+        .groupBy("tenant_id", "stage")
+        .agg(
+            F.count("*").alias("opportunities"),
+            total_of("amount").alias("face_amount"),
+            F.round(F.sum("win_probability"), 4).alias("expected_wins"),
+            total_of(F.col("amount") * F.col("win_probability")).alias("expected_amount"),
+        )
     )

@@ -8,17 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportloom.functions.sql_text import literal
 from reportloom.operators.keys import SERIES_ORDER
 from reportloom.operators.ordering import last_per_group
 
 # The stages in which upstream closes an opportunity.
 WON_STAGE = "Ganada"
 LOST_STAGE = "Perdida"
-WON = f"CASE stage WHEN {literal(WON_STAGE)} THEN true WHEN {literal(LOST_STAGE)} THEN false END"
 
 # Channels with a weight of their own; the rarer ones share the intercept.
 _NAMED_CHANNELS = 64
@@ -37,12 +35,12 @@ class WinModel:
     @classmethod
     def fit(cls, closed: DataFrame) -> WinModel:
         """Fit on opportunities whose ``won`` is known. Without any, every probability is 0.5."""
-        examples, wins = closed.selectExpr("count(*)", "count_if(won)").first()
+        examples, wins = closed.select(F.count("*"), F.count_if("won")).first()
         if wins in (0, examples):
             return cls([], [0.0] * len(_features([])), math.log((wins + 1) / (examples - wins + 1)))
-        common = closed.where("channel IS NOT NULL").groupBy("channel").count().orderBy(F.desc("count"), "channel")
+        common = closed.where(F.isnotnull("channel")).groupBy("channel").count().orderBy(F.desc("count"), "channel")
         channels = [row.channel for row in common.take(_NAMED_CHANNELS)]
-        features = array_to_vector(F.expr(f"array({', '.join(_features(channels))})"))
+        features = array_to_vector(F.array(*_features(channels)))
         fitted = LogisticRegression(regParam=_PRIOR_EXAMPLES / examples, tol=1e-4).fit(
             closed.select(features.alias("features"), F.col("won").cast("double").alias("label"))
         )
@@ -61,43 +59,43 @@ class WinModel:
 
     def score(self, opportunities: DataFrame) -> DataFrame:
         """Add ``win_probability``."""
-        terms = (f"{weight!r}D * {feature}" for weight, feature in zip(self.weights, _features(self.channels)))
-        log_odds = " + ".join([f"{self.intercept!r}D", *terms])
-        return opportunities.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS win_probability")
+        log_odds = F.lit(self.intercept)
+        for weight, feature in zip(self.weights, _features(self.channels), strict=True):
+            log_odds += feature * weight
+        return opportunities.withColumn("win_probability", 1 / (1 + F.exp(-log_odds)))
+
+
+def is_won() -> Column:
+    """True for a won opportunity, false for a lost one, and null while it is open."""
+    return F.when(F.col("stage").isin(WON_STAGE, LOST_STAGE), F.col("stage") == WON_STAGE)
 
 
 def label_opportunities(records: DataFrame, test_from: datetime.date) -> DataFrame:
     """Each opportunity as last seen, with ``won`` and ``split``: open, train, or test if opened from ``test_from``."""
-    split = f"CASE WHEN won IS NULL THEN 'open' WHEN opened_on >= DATE '{test_from}' THEN 'test' ELSE 'train' END"
+    is_recent = F.col("opened_on") >= F.to_date(F.lit(test_from.isoformat()))
     return (
         last_per_group(records, ["tenant_id", "opportunity_id"], SERIES_ORDER)
-        .selectExpr("*", f"{WON} AS won")
-        .selectExpr("tenant_id", "opportunity_id", "channel", "contacts", "amount", "won", f"{split} AS split")
+        .withColumn("won", is_won())
+        .withColumn("split", F.when(F.isnull("won"), "open").when(is_recent, "test").otherwise("train"))
+        .select("tenant_id", "opportunity_id", "channel", "contacts", "amount", "won", "split")
     )
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: the mean squared error on the test split, beside that of always predicting the train win rate."""
-    return (
-        scored.selectExpr("split", "win_probability", "CAST(won AS DOUBLE) AS outcome")
-        .selectExpr(
-            "count_if(split = 'train') AS train_rows",
-            "count_if(split = 'test') AS test_rows",
-            "avg(pow(win_probability - outcome, 2)) FILTER (WHERE split = 'test') AS test_error",
-            "coalesce(avg(outcome) FILTER (WHERE split = 'train'), 0.5) AS train_rate",
-            "avg(outcome) FILTER (WHERE split = 'test') AS test_rate",
-        )
-        .selectExpr(
-            "train_rows",
-            "test_rows",
-            "test_error",
-            "test_rate * pow(1 - train_rate, 2) + (1 - test_rate) * pow(train_rate, 2) AS baseline_error",
-        )
+    is_train, is_test, outcome = F.col("split") == "train", F.col("split") == "test", F.col("won").cast("double")
+    train_rate = F.ifnull(F.avg(F.when(is_train, outcome)), F.lit(0.5))
+    test_rate = F.avg(F.when(is_test, outcome))
+    return scored.agg(
+        F.count_if(is_train).alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.avg(F.when(is_test, (F.col("win_probability") - outcome) ** 2)).alias("test_error"),
+        (test_rate * (1 - train_rate) ** 2 + (1 - test_rate) * train_rate**2).alias("baseline_error"),
     )
 
 
-def _features(channels: list[str]) -> list[str]:
+def _features(channels: list[str]) -> list[Column]:
     """Contacts and amount on a log scale, a marker for each being unknown, and a marker per channel."""
-    sizes = [f"coalesce(signum({name}) * log1p(abs({name})), 0D)" for name in ("contacts", "amount")]
-    markers = ["contacts IS NULL", "amount IS NULL", *(f"channel = {literal(channel)}" for channel in channels)]
-    return [*sizes, *(f"IF({marker}, 1D, 0D)" for marker in markers)]
+    sizes = [F.signum(name) * F.log1p(F.abs(name)) for name in ("contacts", "amount")]
+    markers = [F.isnull("contacts"), F.isnull("amount"), *(F.col("channel") == channel for channel in channels)]
+    return [F.zeroifnull(feature.cast("double")) for feature in (*sizes, *markers)]

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from typing import TypeVar
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reportloom.functions.common import first_match
 from reportloom.functions.field_types import FIELD_TYPES
-from reportloom.functions.sql_text import literals
+
+Setting = TypeVar("Setting", bound=Hashable)
 
 # Records per page or block, pages per run, the feed's time limit, and the subsidiary meant by default.
 CHUNK_SIZE = 3900
@@ -102,9 +108,9 @@ class Catalog:
         return any(report.is_paged for report in self)
 
     @property
-    def page_cap(self) -> str:
-        """SQL for the most pages that a run of each row's report may read."""
-        return self.per_report(lambda report: str(report.max_pages))
+    def page_cap(self) -> Column:
+        """The most pages that a run of each row's report may read."""
+        return self.per_report(lambda report: report.max_pages)
 
     def only(self, *names: str) -> Catalog:
         return Catalog(tuple(self[name] for name in dict.fromkeys(names)))
@@ -112,6 +118,9 @@ class Catalog:
     def where(self, keep: Callable[[Report], object]) -> Catalog:
         return Catalog(tuple(report for report in self if keep(report)))
 
+    def handled_as(self, *handlings: Handling) -> Catalog:
+        return self.where(lambda report: report.handling in handlings)
+
     def with_fields(self, fields: Mapping[str, Sequence[Field]]) -> Catalog:
         """Declare, or replace, the fields of the named reports."""
         return Catalog(tuple(replace(report, fields=tuple(fields.get(report.name, report.fields))) for report in self))
@@ -122,16 +131,29 @@ class Catalog:
             {report.name: [f for f in report.fields if f.is_record_id or f.name in names] for report in self}
         )
 
-    def per_report(self, expression: Callable[[Report], str]) -> str:
-        """SQL that gives each row the expression of its own report, so one scan serves many reports."""
-        branches: dict[str, list[str]] = {}
+    def report_is(self, keep: Callable[[Report], object]) -> Column:
+        """Whether each row's report passes a test."""
+        kept = self.where(keep)
+        return F.lit(True) if kept == self else F.col("report").isin(kept.names)
+
+    def per_report(self, setting: Callable[[Report], Setting], build: Callable[[Setting], Column] = F.lit) -> Column:
+        """Give each row the column built for its own report's setting, so that one scan serves many reports.
+
+        Reports with the same setting share a branch. The setting None gives null.
+        """
+        sharing: dict[Setting, list[str]] = {}
         for report in self:
-            branches.setdefault(expression(report), []).append(report.name)
-        if len(branches) <= 1:
-            return f"({next(iter(branches), 'NULL')})"
-        branches.pop("NULL", None)
-        cases = " ".join(f"WHEN report IN ({literals(names)}) THEN {sql}" for sql, names in branches.items())
-        return f"CASE {cases} END"
+            if (value := setting(report)) is not None:
+                sharing.setdefault(value, []).append(report.name)
+        if not sharing:
+            return F.lit(None)
+        if list(sharing.values()) == [self.names]:
+            return build(*sharing)
+        return first_match((F.col("report").isin(names), build(value)) for value, names in sharing.items())
+
+    def per_handling(self, build: Callable[[Handling], Column]) -> Column:
+        """Give each row the column built for its report's handling."""
+        return self.per_report(lambda report: report.handling, build)
 
 
 # Upstream's labels for a partner, and the columns that the directory gives them.

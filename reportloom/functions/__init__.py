@@ -1,5 +1 @@
-"""Building blocks that return Spark SQL expressions as text.
-
-Text works in ``selectExpr``, in ``F.expr`` and inside the lambdas of higher-order functions alike.
-Every expression is made of built-in functions, so no row leaves the JVM.
-"""
+"""Column functions for JSON values, field types and money. All are made of Spark's built-in functions."""

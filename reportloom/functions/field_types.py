@@ -2,54 +2,55 @@
 
 from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from reportloom.functions.json_values import Json
 from reportloom.functions.money import AMOUNT
-from reportloom.functions.sql_text import literal
 
-_DECIMAL_TEXT = literal(r"\A-?[0-9]+(\.[0-9]+)?\z")
-_DAY_TEXT = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+_DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_DAY_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Variant types of booleans and integers. An integer beyond 64 bits is held as a long decimal.
-_BOOLEAN_OR_INTEGER = literal(r"\A(BOOLEAN|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z")
+_BOOLEAN_OR_INTEGER = r"\A(BOOLEAN|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
 
 
-def as_string(value: Json) -> str:
+def as_string(value: Json) -> Column:
     """A string unchanged, or a boolean or an integer as its JSON text, so that numeric ids survive."""
-    printable = f"schema_of_variant({value.variant}) RLIKE {_BOOLEAN_OR_INTEGER}"
-    return f"coalesce({value.string}, IF({printable}, to_json({value.variant}), NULL))"
+    return F.ifnull(value.string, F.when(value.type_name.rlike(_BOOLEAN_OR_INTEGER), value.text))
 
 
-def as_string_or_blank(value: Json) -> str:
+def as_string_or_blank(value: Json) -> Column:
     """Like :func:`as_string`, but a falsy value gives the empty string."""
-    return f"coalesce({value.string}, IF({value.is_truthy}, {as_string(value)}, ''))"
+    return F.ifnull(value.string, F.when(value.is_truthy, as_string(value)).otherwise(""))
 
 
-def as_flag(value: Json) -> str:
+def as_flag(value: Json) -> Column:
     """True for the string ``"true"`` alone, and never null."""
-    return f"({value.string} <=> 'true')"
+    return value.string.eqNullSafe("true")
 
 
-def as_decimal(value: Json) -> str:
+def as_decimal(value: Json) -> Column:
     """A number, or a string of plain digits, rounded half away from zero to cents."""
-    digits = f"IF({value.is_number}, to_json({value.variant}), regexp_substr({value.string}, {_DECIMAL_TEXT}))"
-    return f"try_cast({digits} AS {AMOUNT})"
+    digits = F.when(value.is_number, value.text).otherwise(F.regexp_substr(value.string, F.lit(_DECIMAL_TEXT)))
+    return digits.try_cast(AMOUNT)
 
 
-def as_amount_or_zero(value: Json) -> str:
+def as_amount_or_zero(value: Json) -> Column:
     """A number as a double, or 0 for a falsy value. Numeric text is not converted."""
-    return f"CASE WHEN {value.is_number} THEN {value.cast('double')} WHEN NOT {value.is_truthy} THEN 0D END"
+    return F.when(value.is_number, value.cast("double")).when(~value.is_truthy, 0.0)
 
 
-def day_from_text(text: str) -> str:
+def day_from_text(text: Column | str) -> Column:
     """The date for text that is exactly yyyy-MM-dd and a real day."""
-    return f"try_cast(regexp_substr({text}, {_DAY_TEXT}) AS DATE)"
+    return F.regexp_extract(text, _DAY_TEXT, 0).try_cast("date")
 
 
-def as_date(value: Json) -> str:
+def as_date(value: Json) -> Column:
     """A string that is exactly yyyy-MM-dd and a real day."""
     return day_from_text(value.string)
 
 
-FIELD_TYPES: dict[str, Callable[[Json], str]] = {
+FIELD_TYPES: dict[str, Callable[[Json], Column]] = {
     "string": as_string,
     "string_or_blank": as_string_or_blank,
     "flag": as_flag,

@@ -1,7 +1,7 @@
 """Questions about a JSON value held in a variant.
 
 Spark's variant casts are lenient: ``"2"`` becomes a number and ``0`` becomes false. Report rules
-depend on what upstream really wrote, so these expressions look at a value's kind first.
+depend on what upstream really wrote, so these columns look at a value's kind first.
 """
 
 from __future__ import annotations
@@ -9,90 +9,106 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from reportloom.functions.sql_text import identifier, literal, literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from reportloom.functions.common import lookup, quoted
 
 # Every way in which Spark prints a falsy JSON value.
 _FALSY_JSON = ("null", "false", "0", "0.0", "-0.0", '""')
+# The kinds of scalars, by the name of their variant type. All other types are numbers.
+_SCALAR_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "": "missing"}
+_NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def members_type(keys: Iterable[str]) -> str:
     """The struct type that picks the given members out of an object in one pass, by exact key."""
-    return "struct<" + ", ".join(f"{identifier(key)}: variant" for key in keys) + ">"
+    return "struct<" + ", ".join(f"{quoted(key)}: variant" for key in keys) + ">"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Json:
-    """The value at ``path`` inside the variant expression ``root``.
+    """The value at ``path`` inside the variant column ``root``.
 
     Extracting a variant copies it. Addressing by path lets a large array be measured or tested
     where it lies; only scalars are ever extracted.
     """
 
-    root: str
+    root: Column | str
     path: str = "$"
 
     def __getitem__(self, key: str) -> Json:
         """A member with a plain key. Any member of a non-object is missing."""
         return Json(self.root, f"{self.path}.{key}")
 
-    def cast(self, sql_type: str) -> str:
+    def cast(self, sql_type: str) -> Column:
         """Spark's lenient cast; null where it does not apply."""
-        return f"try_variant_get({self.root}, {literal(self.path)}, {literal(sql_type)})"
+        return F.try_variant_get(self.root, self.path, sql_type)
 
     @property
-    def variant(self) -> str:
+    def variant(self) -> Column:
         """The value as a variant of its own; SQL null if it is missing."""
-        return self.root if self.path == "$" else self.cast("variant")
+        return self.root if self.path == "$" and isinstance(self.root, Column) else self.cast("variant")
+
+    @property
+    def text(self) -> Column:
+        """The value as JSON text; SQL null if it is missing."""
+        return F.to_json(self.variant)
 
     @property
-    def length(self) -> str:
+    def type_name(self) -> Column:
+        """Spark's name for the value's type, such as BIGINT or DECIMAL(3,2)."""
+        return F.schema_of_variant(self.variant)
+
+    @property
+    def string(self) -> Column:
+        """The content of a JSON string, else null. No other kind can be cast to binary."""
+        return self.cast("binary").cast("string")
+
+    @property
+    def length(self) -> Column:
         """The number of elements of an array, else null."""
-        return f"array_size({self.cast('array<binary>')})"
+        return F.array_size(self.cast("array<struct<>>"))
+
+    @property
+    def key_count(self) -> Column:
+        """The number of distinct keys of an object, else null."""
+        return F.array_size(F.map_keys(self.cast("map<string, struct<>>")))
 
     @property
-    def is_object(self) -> str:
-        return f"({self.cast('struct<>')} IS NOT NULL)"
+    def is_object(self) -> Column:
+        return F.isnotnull(self.cast("struct<>"))
 
     @property
-    def is_array(self) -> str:
-        return f"({self.length} IS NOT NULL)"
+    def is_array(self) -> Column:
+        return F.isnotnull(self.cast("array<struct<>>"))
 
     @property
-    def is_number(self) -> str:
-        return f"(substring_index(schema_of_variant({self.variant}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE'))"
+    def is_number(self) -> Column:
+        return F.substring_index(self.type_name, "(", 1).isin(*_NUMBER_TYPES)
 
     @property
-    def is_false(self) -> str:
+    def is_false(self) -> Column:
         """True for the boolean ``false`` alone: not for 0, ``"false"``, null or a missing value."""
-        return f"(to_json({self.variant}) <=> 'false')"
+        return self.text.eqNullSafe("false")
 
     @property
-    def is_blank(self) -> str:
+    def is_blank(self) -> Column:
         """True for a missing value, null and the empty string."""
-        return f"(coalesce({self.cast('string')}, '') = '')"
+        return F.ifnull(self.cast("string"), F.lit("")) == ""
 
     @property
-    def is_truthy(self) -> str:
+    def is_truthy(self) -> Column:
         """False for a missing value, null, false, zero and the empty string; true for all else."""
-        scalar = f"coalesce(to_json({self.variant}), 'null') NOT IN ({literals(_FALSY_JSON)})"
-        return f"({self.is_object} OR {self.is_array} OR {scalar})"
+        return self.is_object | self.is_array | ~F.ifnull(self.text, F.lit("null")).isin(*_FALSY_JSON)
 
     @property
-    def kind(self) -> str:
+    def kind(self) -> Column:
         """One of object, array, string, number, boolean, null and missing."""
-        scalar = f"""coalesce(
-            try_element_at(
-                map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', '', 'missing'),
-                coalesce(schema_of_variant({self.variant}), '')),
-            'number')"""
-        return f"CASE WHEN {self.is_object} THEN 'object' WHEN {self.is_array} THEN 'array' ELSE {scalar} END"
-
-    @property
-    def string(self) -> str:
-        """The text of a JSON string, else null. No other kind can be cast to binary."""
-        return f"CAST({self.cast('binary')} AS STRING)"
+        scalar = F.ifnull(lookup(_SCALAR_KINDS, F.ifnull(self.type_name, F.lit(""))), F.lit("number"))
+        return F.when(self.is_object, "object").when(self.is_array, "array").otherwise(scalar)
 
-    def whole_number(self, sql_type: str) -> str:
+    def whole_number(self, sql_type: str) -> Column:
         """A JSON number with a whole value that fits ``sql_type``, else null."""
-        exponent_form = f"schema_of_variant({self.variant}) = 'DOUBLE' AND {self.cast('double')} % 1 = 0"
-        return f"IF({exponent_form}, {self.cast(sql_type)}, try_cast(to_json({self.variant}) AS {sql_type}))"
+        in_exponent_form = (self.type_name == "DOUBLE") & (self.cast("double") % 1 == 0)
+        return F.when(in_exponent_form, self.cast(sql_type)).otherwise(self.text.try_cast(sql_type))

@@ -1,34 +1,38 @@
 """Rounding and summing of amounts."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 # From here on doubles lie more than a cent apart, so each is its own rounding.
-_NO_CENTS_FROM = f"{2**46}D"
+_NO_CENTS_FROM = 2.0**46
 # Multiplying by this splits a double into two halves of at most 26 bits (Dekker, 1971).
-_SPLITTER = f"{2**27 + 1}D"
+_SPLITTER = 2.0**27 + 1
 
 
-def round_cents(amount: str) -> str:
-    """Round the exact binary value of a double column to 2 places, ties away from zero.
+def round_cents(amount: Column) -> Column:
+    """Round the exact binary value of a double to 2 places, ties away from zero.
 
     Spreadsheet clients see 1.005, which is stored as 1.00499..., as 1.00. Spark's ``round`` works on
     the printed digits and would give 1.01. Here the size is split into two halves whose products
     with 100 are exact, so the comparison with the half cent is exact too. Never gives -0.0.
     """
-    size = f"abs({amount})"
-    high = f"({size} * {_SPLITTER} - ({size} * {_SPLITTER} - {size}))"
-    cents = f"floor({size} * 100D)"
-    rounds_up = f"({high} * 100D - {cents} - 0.5D) + ({size} - {high}) * 100D >= 0D"
-    rounded = f"signum({amount}) * ({cents} + IF({rounds_up}, 1, 0)) / 100D + 0D"
-    return f"IF({size} < {_NO_CENTS_FROM}, {rounded}, {amount})"
+    size = F.abs(amount)
+    spread = size * _SPLITTER
+    high = spread - (spread - size)
+    cents = F.floor(size * 100)
+    rounds_up = (high * 100 - cents - 0.5) + (size - high) * 100 >= 0
+    rounded = F.signum(amount) * (cents + rounds_up.cast("int")) / 100 + 0.0
+    return F.when(size < _NO_CENTS_FROM, rounded).otherwise(amount)
 
 
-def exact_cents(rounded: str) -> str:
+def exact_cents(rounded: Column) -> Column:
     """An already rounded double as a decimal that sums without drift; 0 if it is too large for one."""
-    return f"coalesce(try_cast({rounded} AS {AMOUNT}), 0)"
+    return F.zeroifnull(rounded.try_cast(AMOUNT))
 
 
-def total_of(amount: str) -> str:
+def total_of(amount: Column | str) -> Column:
     """The aggregate sum of a decimal amount, with nulls as 0."""
-    return f"CAST(coalesce(sum({amount}), 0) AS {TOTAL})"
+    return F.zeroifnull(F.sum(amount)).cast(TOTAL)

@@ -2,60 +2,68 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from reportloom.catalog import DEFAULT_SUBSIDIARY, Catalog
+from reportloom.functions.common import built_once, column
 from reportloom.functions.field_types import as_amount_or_zero, as_flag, as_string_or_blank
 from reportloom.functions.json_values import Json
 from reportloom.functions.money import round_cents
-from reportloom.functions.sql_text import identifier, literal
 
-ASKED_SUBSIDIARY = f"coalesce(nullif(subsidiary, ''), {literal(DEFAULT_SUBSIDIARY)})"
+
+def asked_subsidiary() -> Column:
+    """The subsidiary that a request's raw parameter stands for: null and "" mean the default one."""
+    return F.ifnull(F.nullif("subsidiary", F.lit("")), F.lit(DEFAULT_SUBSIDIARY))
 
 
 def with_scope(runs: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``scope``: the subsidiary that a run really asked for, or "" if its report takes none."""
-    scope = catalog.per_report(lambda report: ASKED_SUBSIDIARY if report.takes_subsidiary else "''")
-    return runs.withColumn("scope", F.expr(scope))
+    takes_one = catalog.report_is(lambda report: report.takes_subsidiary)
+    return runs.withColumn("scope", F.when(takes_one, asked_subsidiary()).otherwise(""))
 
 
-def filter_subsidiary(rows: DataFrame, subsidiary: str | None = None, column: str = "subsidiary") -> DataFrame:
+def filter_subsidiary(rows: DataFrame, subsidiary: str | None = None, name: str = "subsidiary") -> DataFrame:
     """Keep one subsidiary, compared as exact text. None and "" mean the default one; "0" is a subsidiary."""
-    return rows.where(F.col(column) == (subsidiary or DEFAULT_SUBSIDIARY))
+    return rows.where(column(name) == (subsidiary or DEFAULT_SUBSIDIARY))
 
 
 def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the mapped columns under their new names, in the mapping's order, and drop the rest."""
-    return rows.selectExpr(*(f"{identifier(old)} AS {identifier(new)}" for old, new in names.items()))
+    return rows.select(*(column(old).alias(new) for old, new in names.items()))
 
 
-def flags_from_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def flags_from_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn text into booleans: true for exactly "true", false for all else, null included."""
-    return _rewrite(rows, columns, lambda text: f"{text} <=> 'true'", as_flag)
+    return _rewrite(rows, names, lambda text: text.eqNullSafe("true"), as_flag)
 
 
-def fill_blank_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_blank_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace null, or any falsy JSON value, by the empty string."""
-    return _rewrite(rows, columns, lambda text: f"coalesce({text}, '')", as_string_or_blank)
+    return _rewrite(rows, names, lambda text: F.ifnull(text, F.lit("")), as_string_or_blank)
 
 
-def fill_zero_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_zero_amounts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace null and NaN, or any falsy JSON value, by 0."""
-    return _rewrite(rows, columns, lambda x: f"IF({x} IS NULL OR isnan({x}), 0, {x})", as_amount_or_zero)
+    return _rewrite(rows, names, lambda x: F.when(F.isnull(x) | F.isnan(x), 0).otherwise(x), as_amount_or_zero)
 
 
-def round_amounts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def round_amounts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Round double columns to cents by their exact binary value; see :func:`round_cents`."""
-    return rows.withColumns({name: F.expr(round_cents(identifier(name))) for name in columns})
+    return rows.withColumns({name: _rounded(name) for name in names})
+
+
+@built_once
+def _rounded(name: str) -> Column:
+    return round_cents(column(name))
 
 
 def _rewrite(
-    rows: DataFrame, columns: Sequence[str], plain: Callable[[str], str], variant: Callable[[Json], str]
+    rows: DataFrame, names: Sequence[str], plain: Callable[[Column], Column], variant: Callable[[Json], Column]
 ) -> DataFrame:
-    def rewritten(name: str) -> str:
+    def rewritten(name: str) -> Column:
         is_variant = isinstance(rows.schema[name].dataType, VariantType)
-        return variant(Json(identifier(name))) if is_variant else plain(identifier(name))
+        return variant(Json(column(name))) if is_variant else plain(column(name))
 
-    return rows.withColumns({name: F.expr(rewritten(name)) for name in columns})
+    return rows.withColumns({name: rewritten(name) for name in names})

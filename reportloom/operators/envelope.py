@@ -1,13 +1,15 @@
 """From a reply's text to its JSON document, and from the document to its payload."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from reportloom.catalog import Handling, Report
+from reportloom.catalog import Handling
+from reportloom.functions.common import built_once
+from reportloom.functions.json_text import array_of, or_null
 from reportloom.functions.json_values import Json
 
 DOCUMENT = Json("parsed", "$[0]")
@@ -15,13 +17,6 @@ DATA = DOCUMENT["data"]
 # The columns of a decoded row from which its records are read.
 DECODED = ("parsed", "doc_kind", "data_kind", "data_truthy")
 
-# A document is passed on as written, unless its envelope repeats a key. Its line breaks can only be padding.
-_DOCUMENT_JSON = rf"""IF(size(json_object_keys(body)) > size({DOCUMENT.cast("map<string, struct<>>")}),
-    to_json({DOCUMENT.variant}), replace(replace(body, '\n', ' '), '\r', ' '))"""
-# Copying a large member token by token is several times faster than printing a variant.
-_DATA_JSON = f"IF(data_kind IN ('object', 'array'), from_json(body, 'data string').data, to_json({DATA.variant}))"
-_SINGLE_ROW_JSON = f"concat('[', coalesce({_DATA_JSON}, 'null'), ']')"
-
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Parse ``body``, which is JSON text or already a variant, as one strict JSON value.
@@ -35,103 +30,126 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if isinstance(responses.schema["body"].dataType, VariantType):
         responses = responses.withColumn("body", F.to_json("body"))
-    intact = f"{Json('_framed', '$[1]').cast('bigint')} = xxhash64(body)"
+    seal = F.xxhash64("body")
     return (
-        responses.selectExpr("*", "try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS _framed")
-        .selectExpr("* EXCEPT (_framed)", f"IF({intact}, _framed, NULL) AS parsed")
-        .selectExpr(
-            "*",
-            "parsed IS NOT NULL AS valid",
-            f"{DOCUMENT.kind} AS doc_kind",
-            f"{DATA.kind} AS data_kind",
-            f"{DATA.is_truthy} AS data_truthy",
-        )
+        responses.withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))))
+        .withColumn("parsed", F.when(Json("parsed", "$[1]").cast("bigint") == seal, F.col("parsed")))
+        .withColumns(_document_facts())
     )
 
 
 def check_success(decoded: DataFrame) -> DataFrame:
     """Add ``declined``, true if ``success`` is the boolean false, and ``upstream_error``, its reason if it gave one."""
-    return decoded.selectExpr(
-        "*",
-        f"{DOCUMENT['success'].is_false} AS declined",
-        f"nullif({DOCUMENT['error'].string}, '') AS upstream_error",
+    return decoded.withColumns(
+        {"declined": DOCUMENT["success"].is_false, "upstream_error": F.nullif(DOCUMENT["error"].string, F.lit(""))}
     )
 
 
-@dataclass(frozen=True)
-class Unwrapping:
-    """A rule that takes ``data`` from decoded rows where ``takes_data`` holds, else the whole document."""
+class Unwrapping(Enum):
+    """The rules that find a payload. Each is the condition for taking ``data`` rather than the whole document."""
+
+    DATA_ONLY = "true"
+    DATA_OR_SELF = "data_kind NOT IN ('missing', 'null')"
+    TRUTHY_DATA_OR_SELF = "data_truthy"
+    WHOLE_DOCUMENT = "false"
 
-    takes_data: str
+    @property
+    def takes_data(self) -> Column:
+        return F.expr(self.value)
 
-    def read(self, question: Callable[[Json], str]) -> str:
-        return self._choose(question(DATA), question(DOCUMENT))
+    def read(self, question: Callable[[Json], Column]) -> Column:
+        """Ask ``question`` of the value that this rule takes from each decoded row."""
+        if self is Unwrapping.DATA_ONLY:
+            return question(DATA)
+        if self is Unwrapping.WHOLE_DOCUMENT:
+            return question(DOCUMENT)
+        return F.when(self.takes_data, question(DATA)).otherwise(question(DOCUMENT))
 
     @property
-    def kind(self) -> str:
-        return self._choose("data_kind", "doc_kind")
+    def kind(self) -> Column:
+        return self.read(lambda value: F.col("data_kind" if value is DATA else "doc_kind"))
 
     @property
-    def json(self) -> str:
+    def text(self) -> Column:
         """The value as JSON text on one line; SQL null if it is missing."""
-        return self._choose(_DATA_JSON, _DOCUMENT_JSON)
-
-    def _choose(self, of_data: str, of_document: str) -> str:
-        fixed = {"true": of_data, "false": of_document}
-        return fixed.get(self.takes_data, f"IF({self.takes_data}, {of_data}, {of_document})")
+        return self.read(lambda value: _data_text() if value is DATA else _document_text())
 
 
-DATA_ONLY = Unwrapping("true")
-DATA_OR_SELF = Unwrapping("data_kind NOT IN ('missing', 'null')")
-TRUTHY_DATA_OR_SELF = Unwrapping("data_truthy")
-WHOLE_DOCUMENT = Unwrapping("false")
+# All other handlings take `data` only.
+_UNWRAPPINGS = {
+    Handling.DATA_OR_SELF: Unwrapping.DATA_OR_SELF,
+    Handling.MATRIX: Unwrapping.TRUTHY_DATA_OR_SELF,
+    Handling.UNCHANGED: Unwrapping.WHOLE_DOCUMENT,
+}
 
 
-def unwrapping_of(report: Report) -> Unwrapping:
-    return {
-        Handling.DATA_OR_SELF: DATA_OR_SELF,
-        Handling.MATRIX: TRUTHY_DATA_OR_SELF,
-        Handling.UNCHANGED: WHOLE_DOCUMENT,
-    }.get(report.handling, DATA_ONLY)
+def read_payload(handling: Handling, question: Callable[[Json], Column]) -> Column:
+    """Ask ``question`` of the value in which reports of this handling keep their records."""
+    unwrapping = _UNWRAPPINGS.get(handling, Unwrapping.DATA_ONLY)
+    if handling is Handling.MATRIX:
+        return unwrapping.read(lambda holder: question(holder["periods"]))
+    return unwrapping.read(question)
 
 
-def read_payload(report: Report, question: Callable[[Json], str]) -> str:
-    """SQL that asks ``question`` of the value in which a report keeps its records."""
-    if report.handling is Handling.MATRIX:
-        return unwrapping_of(report).read(lambda holder: question(holder["periods"]))
-    return unwrapping_of(report).read(question)
+def payload_text(handling: Handling) -> Column:
+    """The JSON text that reports of this handling pass on untyped. A missing payload is written as null."""
+    text = or_null(_UNWRAPPINGS.get(handling, Unwrapping.DATA_ONLY).text)
+    return array_of(text) if handling is Handling.SINGLE_ROW else text
 
 
-def payload_json(report: Report) -> str:
-    """SQL for the JSON text that a report passes on untyped. A missing payload is written as null."""
-    if report.handling is Handling.SINGLE_ROW:
-        return _SINGLE_ROW_JSON
-    return f"coalesce({unwrapping_of(report).json}, 'null')"
+def member_as_written(json_object: Column | str, key: str) -> Column:
+    """The JSON text of an array or object member, with its keys in upstream's order."""
+    return F.from_json(json_object, f"{key} string")[key]
 
 
 def unwrap_or_self(decoded: DataFrame) -> DataFrame:
     """Add ``payload``: ``data`` unless it is null or missing, else the document."""
-    return _with_payload(decoded, DATA_OR_SELF.kind, DATA_OR_SELF.json)
+    return _with_payload(decoded, Unwrapping.DATA_OR_SELF.kind, Unwrapping.DATA_OR_SELF.text)
 
 
 def unwrap_truthy(decoded: DataFrame) -> DataFrame:
     """Add ``payload``: ``data`` unless it is falsy, else the document."""
-    return _with_payload(decoded, TRUTHY_DATA_OR_SELF.kind, TRUTHY_DATA_OR_SELF.json)
+    return _with_payload(decoded, Unwrapping.TRUTHY_DATA_OR_SELF.kind, Unwrapping.TRUTHY_DATA_OR_SELF.text)
 
 
 def unwrap_data(decoded: DataFrame) -> DataFrame:
     """Add ``payload``: ``data`` with no fallback, so SQL null if it is missing."""
-    return _with_payload(decoded, DATA_ONLY.kind, DATA_ONLY.json)
+    return _with_payload(decoded, Unwrapping.DATA_ONLY.kind, Unwrapping.DATA_ONLY.text)
 
 
 def wrap_single_row(decoded: DataFrame) -> DataFrame:
     """Add ``payload``: a one-element array holding ``data``, which is not flattened."""
-    return _with_payload(decoded, "'array'", _SINGLE_ROW_JSON)
+    return _with_payload(decoded, F.lit("array"), payload_text(Handling.SINGLE_ROW))
 
 
-def _with_payload(decoded: DataFrame, kind: str, json: str) -> DataFrame:
-    """Add the payload as JSON text, and its kind. An invalid or null document has neither."""
-    has_members = "valid AND doc_kind <> 'null'"
-    return decoded.selectExpr(
-        "*", f"IF({has_members}, {kind}, NULL) AS payload_kind", f"IF({has_members}, {json}, NULL) AS payload"
-    )
+def if_unwrappable(value: Column) -> Column:
+    """``value``, or null for an invalid or null document, from which nothing can be taken."""
+    return F.when(F.col("valid") & (F.col("doc_kind") != "null"), value)
+
+
+def _with_payload(decoded: DataFrame, kind: Column, text: Column) -> DataFrame:
+    return decoded.withColumns({"payload_kind": if_unwrappable(kind), "payload": if_unwrappable(text)})
+
+
+@built_once
+def _document_facts() -> dict[str, Column]:
+    return {
+        "valid": F.isnotnull("parsed"),
+        "doc_kind": DOCUMENT.kind,
+        "data_kind": DATA.kind,
+        "data_truthy": DATA.is_truthy,
+    }
+
+
+@built_once
+def _document_text() -> Column:
+    """The document as written, unless its envelope repeats a key. Line breaks in valid JSON can only be padding."""
+    repeats_a_key = F.array_size(F.json_object_keys("body")) > DOCUMENT.key_count
+    on_one_line = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.when(repeats_a_key, DOCUMENT.text).otherwise(on_one_line)
+
+
+@built_once
+def _data_text() -> Column:
+    """Copying a large member token by token is several times faster than printing a variant."""
+    return F.when(F.col("data_kind").isin("object", "array"), member_as_written("body", "data")).otherwise(DATA.text)

@@ -1,14 +1,14 @@
 """Judging each reply on its own: is it usable, and if not, why not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.catalog import Catalog, Handling, Report
+from reportloom.catalog import Catalog, Handling
+from reportloom.functions.common import built_once, lookup
 from reportloom.functions.json_values import Json
-from reportloom.functions.sql_text import literals
 from reportloom.operators.columns import with_scope
 from reportloom.operators.envelope import DOCUMENT, check_success, decode_responses, read_payload
-from reportloom.operators.matrix import HAS_MALFORMED_PERIOD, read_periods
+from reportloom.operators.matrix import has_malformed_period, read_periods
 
 FAULT_MESSAGES = {
     "missing_page": "no response has landed",
@@ -19,14 +19,6 @@ FAULT_MESSAGES = {
     "upstream": "upstream reported a failure",
     "page_cap": "the run needs more pages than the cap allows",
 }
-_MESSAGES = f"map({literals(text for entry in FAULT_MESSAGES.items() for text in entry)})"
-ERROR_MESSAGE = f"concat_ws(': ', concat('Page ', stop_page), {_MESSAGES}[code], detail)"
-
-# The faults that any decoded reply can have, whatever its report.
-DELIVERY_FAULT = """CASE
-    WHEN transport_error IS NOT NULL OR status IS NULL THEN 'transport'
-    WHEN status NOT BETWEEN 200 AND 299 THEN 'http'
-    WHEN NOT valid THEN 'invalid_json' END"""
 
 # The figures that upstream claims on a page, and their column types.
 CLAIMS = {"chunk": "int", "count": "bigint", "totalRecords": "bigint", "totalChunks": "int"}
@@ -41,67 +33,106 @@ def judge_attempts(responses: DataFrame, catalog: Catalog) -> DataFrame:
     about it. ``leads_on`` is true for a sound page that announces another. Spark computes only the
     columns that a job goes on to use, so jobs that need no records never shuffle a body.
     """
-    decoded = check_success(decode_responses(with_scope(responses, catalog)))
-    if any(report.handling is Handling.MATRIX for report in catalog):
+    decoded = responses.transform(with_scope, catalog).transform(decode_responses).transform(check_success)
+    if catalog.handled_as(Handling.MATRIX).reports:
         decoded = read_periods(decoded, catalog)
-    has_next = catalog.per_report(lambda report: DOCUMENT["hasNextChunk"].is_truthy if report.is_paged else "false")
-    judged = decoded.selectExpr(
-        "*",
-        f"coalesce({DELIVERY_FAULT}, {catalog.per_report(_content_fault)}) AS fault",
-        f"{has_next} AS has_next",
-        f"CAST({catalog.per_report(_record_count)} AS BIGINT) AS record_count",
-        *(f"{DOCUMENT[name].whole_number(sql_type)} AS {name}" for name, sql_type in CLAIMS.items()),
-    )
-    # A feed's error pages are never passed on.
-    error_body = catalog.per_report(lambda r: "NULL" if r.handling is Handling.UNCHANGED else "nullif(body, '')")
-    return enforce_page_cap(judged, catalog).selectExpr(
-        "*",
-        "has_next AND fault IS NULL AS leads_on",
-        f"""CASE fault WHEN 'transport' THEN transport_error WHEN 'http' THEN {error_body}
-            WHEN 'upstream' THEN upstream_error END AS detail""",
+    return (
+        decoded.withColumns(_findings(catalog) | _claims())
+        .transform(enforce_page_cap, catalog)
+        .withColumns({"leads_on": F.col("has_next") & F.isnull("fault"), "detail": _detail(catalog)})
     )
 
 
 def enforce_page_cap(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """Give the fault ``page_cap`` to a sound page that leads beyond the cap, so no run is cut short silently."""
-    capped = f"IF(page_no >= {catalog.page_cap} AND has_next, 'page_cap', NULL)"
-    return pages.withColumn("fault", F.expr(f"coalesce(fault, {capped})"))
-
-
-def records_in(payload: Json) -> str:
-    """SQL for the number of records in a payload: an array's elements, one for an object, else none."""
-    return f"coalesce({payload.length}, IF({payload.is_object}, 1, 0))"
+    leads_beyond = (F.col("page_no") >= catalog.page_cap) & F.col("has_next")
+    return pages.withColumn("fault", F.ifnull("fault", F.when(leads_beyond, "page_cap")))
 
 
 def collect_errors(runs: DataFrame) -> DataFrame:
     """The errors table: one row per failed run, with the page at fault and a readable message."""
-    return runs.where("code IS NOT NULL").selectExpr(
+    return runs.where(F.isnotnull("code")).select(
         "run_id",
         "tenant_id",
         "report",
-        "stop_page AS page_no",
-        "false AS success",
+        F.col("stop_page").alias("page_no"),
+        F.lit(False).alias("success"),
         "code",
         "detail",
-        f"{ERROR_MESSAGE} AS error",
+        error_message().alias("error"),
+    )
+
+
+@built_once
+def error_message() -> Column:
+    """A failed run's page, fault and detail in words."""
+    page = F.concat(F.lit("Page "), "stop_page")
+    return F.concat_ws(": ", page, lookup(FAULT_MESSAGES, F.col("code")), "detail")
+
+
+@built_once
+def delivery_fault() -> Column:
+    """The faults that any decoded reply can have, whatever its report."""
+    return (
+        F.when(F.isnotnull("transport_error") | F.isnull("status"), "transport")
+        .when(~F.col("status").between(200, 299), "http")
+        .when(~F.col("valid"), "invalid_json")
+    )
+
+
+def records_in(payload: Json) -> Column:
+    """The number of records in a payload: an array's elements, one for an object, else none."""
+    return F.ifnull(payload.length, payload.is_object.cast("int"))
+
+
+@built_once
+def _findings(catalog: Catalog) -> dict[str, Column]:
+    return {
+        "fault": F.ifnull(delivery_fault(), catalog.per_handling(_content_fault)),
+        "has_next": catalog.per_report(lambda report: report.is_paged, _has_next),
+        "record_count": catalog.per_handling(_record_count).cast("bigint"),
+    }
+
+
+@built_once
+def _claims() -> dict[str, Column]:
+    return {name: DOCUMENT[name].whole_number(sql_type) for name, sql_type in CLAIMS.items()}
+
+
+@built_once
+def _detail(catalog: Catalog) -> Column:
+    # A feed's error pages are never passed on.
+    shows_body = catalog.report_is(lambda report: report.handling is not Handling.UNCHANGED)
+    fault = F.col("fault")
+    return (
+        F.when(fault == "transport", F.col("transport_error"))
+        .when((fault == "http") & shows_body, F.nullif("body", F.lit("")))
+        .when(fault == "upstream", F.col("upstream_error"))
     )
 
 
-def _record_count(report: Report) -> str:
-    return "1" if report.handling is Handling.SINGLE_ROW else read_payload(report, records_in)
-
-
-def _content_fault(report: Report) -> str:
-    if report.handling is Handling.UNCHANGED:
-        return "NULL"
-    rules = {"doc_kind = 'null'": "bad_shape"}
-    if report.handling in (Handling.PAGED, Handling.DIRECTORY):
-        rules["declined"] = "upstream"
-    if report.handling in (Handling.DIRECTORY, Handling.MATRIX):
-        rules[read_payload(report, lambda payload: f"NOT {payload.is_array} AND {payload.is_truthy}")] = "bad_shape"
-    if report.handling is Handling.DIRECTORY:
-        elements = read_payload(report, lambda payload: payload.cast("array<variant>"))
-        rules[f"exists({elements}, element -> is_variant_null(element))"] = "bad_shape"
-    if report.handling is Handling.MATRIX:
-        rules[HAS_MALFORMED_PERIOD] = "bad_shape"
-    return "CASE " + " ".join(f"WHEN {condition} THEN '{code}'" for condition, code in rules.items()) + " END"
+@built_once
+def _has_next(is_paged: bool) -> Column:
+    return DOCUMENT["hasNextChunk"].is_truthy if is_paged else F.lit(False)
+
+
+@built_once
+def _record_count(handling: Handling) -> Column:
+    return F.lit(1) if handling is Handling.SINGLE_ROW else read_payload(handling, records_in)
+
+
+@built_once
+def _content_fault(handling: Handling) -> Column:
+    if handling is Handling.UNCHANGED:
+        return F.lit(None)
+    fault = F.when(F.col("doc_kind") == "null", "bad_shape")
+    if handling in (Handling.PAGED, Handling.DIRECTORY):
+        fault = fault.when(F.col("declined"), "upstream")
+    if handling in (Handling.DIRECTORY, Handling.MATRIX):
+        fault = fault.when(read_payload(handling, lambda payload: ~payload.is_array & payload.is_truthy), "bad_shape")
+    if handling is Handling.DIRECTORY:
+        elements = read_payload(handling, lambda payload: payload.cast("array<variant>"))
+        fault = fault.when(F.exists(elements, lambda element: F.is_variant_null(element)), "bad_shape")
+    if handling is Handling.MATRIX:
+        fault = fault.when(has_malformed_period(), "bad_shape")
+    return fault

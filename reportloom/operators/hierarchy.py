@@ -1,5 +1,6 @@
 """Following parent links to the top, however deep."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from reportloom.session import staged
 
+log = logging.getLogger(__name__)
+
 
 def top_parents(nodes: DataFrame, group: str, node_id: str, parent_id: str) -> DataFrame:
     """Resolve each node, unique within its ``group``, to ``top_id``, ``depth`` and ``link_state``.
@@ -19,35 +22,45 @@ def top_parents(nodes: DataFrame, group: str, node_id: str, parent_id: str) -> D
     out, which cuts the lineage and lets adaptive execution split an ancestor that most nodes share.
     """
     links = staged(nodes.select(group, node_id, F.nullif(parent_id, F.lit(""))).toDF("family", "node", "parent"))
-    known = links.selectExpr("family", "node AS parent", "true AS is_known")
-    step = staged(
-        links.join(known, ["family", "parent"], "left").selectExpr(
-            "family",
-            "node",
-            "IF(is_known, parent, node) AS ancestor",
-            "IF(is_known, 1L, 0L) AS depth",
-            "CASE WHEN parent IS NULL THEN 'rooted' WHEN is_known IS NULL THEN 'dangling' END AS state",
-        )
-    )
+    step = staged(_first_step(links))
     settled: list[DataFrame] = []
+    is_settled = F.isnotnull("state")
     while True:
         everyone = reduce(DataFrame.union, [*settled, step])
-        newly_settled, size = step.selectExpr("count(state)", "count(*)").first()
+        newly_settled, size = step.select(F.count("state"), F.count("*")).first()
+        log.info("parent links: pass %d settled %d of %d open nodes", len(settled) + 1, newly_settled, size)
         if newly_settled in (0, size):
             break
-        settled.append(step.where("state IS NOT NULL"))
-        step = staged(_jump(step.where("state IS NULL"), everyone))
-    return everyone.selectExpr(
+        settled.append(step.where(is_settled))
+        step = staged(_jump(step.where(~is_settled), everyone))
+    return everyone.select(
+        F.col("family").alias(group),
+        F.col("node").alias(node_id),
+        F.when(is_settled, F.col("ancestor")).alias("top_id"),
+        F.when(is_settled, F.col("depth")).cast("int").alias("depth"),
+        F.ifnull("state", F.lit("loop")).alias("link_state"),
+    )
+
+
+def _first_step(links: DataFrame) -> DataFrame:
+    """Point each node at its parent. One that has no known parent is settled as its own top."""
+    known = links.select("family", F.col("node").alias("parent"), F.lit(True).alias("is_known"))
+    is_known = F.isnotnull("is_known")
+    return links.join(known, ["family", "parent"], "left").select(
         "family",
         "node",
-        "IF(state IS NULL, NULL, ancestor)",
-        "CAST(IF(state IS NULL, NULL, depth) AS INT)",
-        "coalesce(state, 'loop')",
-    ).toDF(group, node_id, "top_id", "depth", "link_state")
+        F.when(is_known, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
+        is_known.cast("bigint").alias("depth"),
+        F.when(F.isnull("parent"), "rooted").when(~is_known, "dangling").alias("state"),
+    )
 
 
 def _jump(open_nodes: DataFrame, everyone: DataFrame) -> DataFrame:
     above = everyone.toDF("family", "ancestor", "next_ancestor", "further", "next_state")
-    return open_nodes.join(above, ["family", "ancestor"]).selectExpr(
-        "family", "node", "next_ancestor AS ancestor", "depth + further AS depth", "next_state AS state"
+    return open_nodes.join(above, ["family", "ancestor"]).select(
+        "family",
+        "node",
+        F.col("next_ancestor").alias("ancestor"),
+        (F.col("depth") + F.col("further")).alias("depth"),
+        F.col("next_state").alias("state"),
     )

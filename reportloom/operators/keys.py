@@ -1,5 +1,8 @@
 """The columns that identify and order attempts, pages, runs and series."""
 
+# What a caller asks for. Every response repeats these columns of its request.
+REQUEST = ("run_id", "tenant_id", "report", "subsidiary", "requested_at")
+
 # A series is one report of one tenant and subsidiary, requested again and again.
 SERIES = ("tenant_id", "report", "scope")
 SERIES_ORDER = ("requested_at", "run_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.catalog import STANDARD_CATALOG, Catalog
@@ -23,14 +23,15 @@ IS_SNAPSHOT = "code IS NULL AND NOT declined"
 class Landed:
     """Rows in the ``responses`` schema, with the catalog that says how to read them.
 
-    ``derived`` arguments are named SQL expressions over the decoded reply. They are computed
-    before the first shuffle, so a job moves their values instead of whole replies.
+    ``derived`` arguments are further columns over the decoded reply. They are computed before the
+    first shuffle, so a job moves their values instead of whole replies.
     """
 
     responses: DataFrame
     catalog: Catalog = STANDARD_CATALOG
 
     def only(self, *reports: str) -> Landed:
+        """The responses of the named reports."""
         return Landed(self.responses.where(F.col("report").isin(*reports)), self.catalog.only(*reports))
 
     def for_subsidiary(self, subsidiary: str | None) -> Landed:
@@ -38,17 +39,17 @@ class Landed:
         scoped = with_scope(paging.latest_attempts(self.responses, self.catalog), self.catalog)
         return Landed(filter_subsidiary(scoped, subsidiary, "scope").drop("scope"), self.catalog)
 
-    def attempts(self, *derived: str) -> DataFrame:
+    def attempts(self, **derived: Column) -> DataFrame:
         """Every delivery, judged on its own."""
-        return judge_attempts(self.responses, self.catalog).selectExpr("*", *derived)
+        return judge_attempts(self.responses, self.catalog).withColumns(derived)
 
-    def pages(self, *derived: str) -> DataFrame:
+    def pages(self, **derived: Column) -> DataFrame:
         """The attempt that counts for each page."""
-        return paging.latest_attempts(self.attempts(*derived), self.catalog)
+        return paging.latest_attempts(self.attempts(**derived), self.catalog)
 
-    def good_pages(self, *derived: str) -> DataFrame:
+    def good_pages(self, **derived: Column) -> DataFrame:
         """The pages read by good runs."""
-        return paging.good_pages(self.pages(*derived), self.catalog)
+        return paging.good_pages(self.pages(**derived), self.catalog)
 
     def runs(self) -> DataFrame:
         """The outcome of every run that has a response."""
@@ -58,8 +59,9 @@ class Landed:
         """The good runs that hold a report, rather than a failure envelope."""
         return self.runs().where(IS_SNAPSHOT)
 
-    def snapshot_pages(self, *derived: str) -> DataFrame:
-        return self.good_pages(*derived).where("NOT declined")
+    def snapshot_pages(self, **derived: Column) -> DataFrame:
+        """The pages of all snapshots."""
+        return self.good_pages(**derived).where(~F.col("declined"))
 
     def snapshot_records(self) -> DataFrame:
         """The keyed records of all snapshots."""
@@ -69,10 +71,11 @@ class Landed:
         """The last snapshot of every series."""
         return last_per_group(self.snapshots(), SERIES, SERIES_ORDER)
 
-    def current_pages(self, *derived: str) -> DataFrame:
+    def current_pages(self, **derived: Column) -> DataFrame:
+        """The pages of the last snapshot of every series."""
         if self.catalog.has_paged:
-            return self.pages_of(self.current_snapshots()).selectExpr("*", *derived)
-        return last_per_group(self.snapshot_pages(*derived), SERIES, SERIES_ORDER)
+            return self.pages_of(self.current_snapshots()).withColumns(derived)
+        return last_per_group(self.snapshot_pages(**derived), SERIES, SERIES_ORDER)
 
     def current_records(self) -> DataFrame:
         """The keyed records of the last snapshot of every series."""

@@ -1,18 +1,20 @@
 """The weekly cash-inflow series: from ``periods`` to a category by week matrix."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog, Handling
+from reportloom.functions.common import built_once
 from reportloom.functions.field_types import as_amount_or_zero
-from reportloom.functions.json_values import Json
-from reportloom.functions.sql_text import literal
+from reportloom.functions.json_text import array_of, members_of, object_of
+from reportloom.functions.json_values import Json, members_type
 from reportloom.operators.columns import round_amounts
-from reportloom.operators.envelope import TRUTHY_DATA_OR_SELF
+from reportloom.operators.envelope import Unwrapping, member_as_written, read_payload
 from reportloom.operators.keys import RUN, SERIES_ORDER
 
 
@@ -31,7 +33,7 @@ CATEGORIES = (
 LABEL_COLUMN = "categoriaCuenta"
 AMOUNTS = tuple(category.column for category in CATEGORIES)
 
-HAS_MALFORMED_PERIOD = f"exists(periods, period -> {' OR '.join(f'period.{name} IS NULL' for name in AMOUNTS)})"
+_METRICS_TYPE = members_type(category.metric for category in CATEGORIES)
 
 
 def read_periods(decoded: DataFrame, catalog: Catalog) -> DataFrame:
@@ -39,26 +41,19 @@ def read_periods(decoded: DataFrame, catalog: Catalog) -> DataFrame:
 
     A period's week is its first key as written. A malformed period has a null among its amounts.
     """
-    is_matrix = catalog.per_report(lambda report: str(report.handling is Handling.MATRIX))
-    by_key = TRUTHY_DATA_OR_SELF.read(lambda value: value["periods"].cast("array<map<string, variant>>"))
-    # Variants sort their keys, so the rare reply with several keys in a period is read again as text.
-    holder = f"IF({TRUTHY_DATA_OR_SELF.takes_data}, from_json(body, 'data string').data, body)"
-    as_written = f"from_json(from_json({holder}, 'periods string').periods, 'array<string>')"
-    weeks = f"""IF(exists(_by_key, period -> size(period) > 1),
-        transform({as_written}, period -> get(json_object_keys(period), 0)),
-        transform(_by_key, period -> get(map_keys(period), 0)))"""
-    paired = f"zip_with(_by_key, {weeks}, (period, week) -> struct(week AS week, period[week] AS figures))"
-    amounts = ", ".join(f"{as_amount_or_zero(Json('pair.figures')[c.metric])} AS {c.column}" for c in CATEGORIES)
-    period = f"struct(pair.week AS week_start, {amounts})"
-    periods = f"transform({paired}, pair -> IF(pair.figures IS NULL OR is_variant_null(pair.figures), NULL, {period}))"
-    return decoded.selectExpr("*", f"IF({is_matrix}, {by_key}, NULL) AS _by_key").selectExpr(
-        "* EXCEPT (_by_key)", f"{periods} AS periods"
-    )
+    is_matrix = catalog.report_is(lambda report: report.handling is Handling.MATRIX)
+    as_maps = read_payload(Handling.MATRIX, lambda periods: periods.cast("array<map<string, variant>>"))
+    return decoded.withColumn("periods", F.when(is_matrix, as_maps)).withColumn("periods", _typed_periods())
+
+
+def has_malformed_period() -> Column:
+    """Whether any of a row's ``periods`` could not be read."""
+    return F.exists("periods", lambda period: F.isnull(sum(period[name] for name in AMOUNTS)))
 
 
 def explode_periods(pages: DataFrame) -> DataFrame:
     """One row per period of good pages, with ``pos`` from 0. A run without periods keeps one row of nulls."""
-    return pages.selectExpr(*RUN, "posexplode_outer(periods) AS (pos, period)").select(*RUN, "pos", "period.*")
+    return pages.select(*RUN, F.posexplode_outer("periods").alias("pos", "period")).select(*RUN, "pos", "period.*")
 
 
 def weekly_figures(pages: DataFrame) -> DataFrame:
@@ -67,22 +62,24 @@ def weekly_figures(pages: DataFrame) -> DataFrame:
     A repeated week keeps its first position and its last amounts. ``week_pos`` counts a run's weeks
     from 1; a run without periods has one row with ``week_pos`` 0 and nulls.
     """
-    weeks = (
+    week_pos = F.count("pos").over(Window.partitionBy(*RUN).orderBy("pos")).cast("int")
+    return (
         explode_periods(pages)
         .groupBy(*RUN, "week_start")
         .agg(F.min("pos").alias("pos"), *(F.max_by(name, "pos").alias(name) for name in AMOUNTS))
+        .transform(round_amounts, AMOUNTS)
+        .withColumn("week_pos", week_pos)
+        .drop("pos")
     )
-    week_pos = F.count("pos").over(Window.partitionBy(*RUN).orderBy("pos")).cast("int")
-    return round_amounts(weeks, AMOUNTS).withColumn("week_pos", week_pos).drop("pos")
 
 
 def unpivot_categories(weeks: DataFrame) -> DataFrame:
     """Turn each row of three amounts into three labelled rows with ``ord`` and ``amount``."""
-    rows = ", ".join(
-        f"named_struct('ord', {place}, '{LABEL_COLUMN}', {literal(category.label)}, 'amount', {category.column})"
-        for place, category in enumerate(CATEGORIES, 1)
+    rows = (
+        F.struct(F.lit(place).alias("ord"), F.lit(label).alias(LABEL_COLUMN), F.col(name).alias("amount"))
+        for place, (_, label, name) in enumerate(CATEGORIES, 1)
     )
-    return weeks.selectExpr(f"* EXCEPT ({', '.join(AMOUNTS)})", f"inline(array({rows}))")
+    return weeks.select("*", F.inline(F.array(*rows))).drop(*AMOUNTS)
 
 
 def matrix_json(weeks: DataFrame) -> DataFrame:
@@ -91,18 +88,18 @@ def matrix_json(weeks: DataFrame) -> DataFrame:
     The weeks gathered for a run all came from one reply, so no group outgrows an input row.
     """
 
-    def row_of(category: Category) -> str:
-        label = f"to_json(map('{LABEL_COLUMN}', {literal(category.label)}))"
-        cells = f"transform(weeks, week -> to_json(map(week.week_start, week.{category.column})))"
-        members = f"transform(array_prepend({cells}, {label}), cell -> substr(cell, 2, length(cell) - 2))"
-        return f"concat('{{', array_join({members}, ','), '}}')"
+    def cell(key: Column, value: Column) -> Column:
+        return members_of(F.to_json(F.create_map(key, value)))
 
-    in_order = f"sort_array(collect_list(IF(week_pos > 0, struct(week_pos, week_start, {', '.join(AMOUNTS)}), NULL)))"
-    rows = ", ".join(map(row_of, CATEGORIES))
+    def row_of(category: Category) -> Column:
+        cells = F.transform("weeks", lambda week: cell(week.week_start, week[category.column]))
+        return object_of(cell(F.lit(LABEL_COLUMN), F.lit(category.label)), cells)
+
+    week = F.when(F.col("week_pos") > 0, F.struct("week_pos", "week_start", *AMOUNTS))
     return (
         weeks.groupBy(*RUN)
-        .agg(F.expr(f"{in_order} AS weeks"))
-        .selectExpr(*RUN, f"concat('[', concat_ws(',', {rows}), ']') AS matrix")
+        .agg(F.sort_array(F.collect_list(week)).alias("weeks"))
+        .select(*RUN, array_of(*map(row_of, CATEGORIES)).alias("matrix"))
     )
 
 
@@ -110,7 +107,7 @@ def discover_weeks(weeks: DataFrame) -> list[str]:
     """Every week that occurs, in first-seen order. Fails if they are too many to be columns."""
     most = int(weeks.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = (
-        weeks.where("week_start IS NOT NULL")
+        weeks.where(F.isnotnull("week_start"))
         .groupBy("week_start")
         .agg(F.min(F.struct(*SERIES_ORDER, "week_pos")).alias("first_seen"))
         .orderBy("first_seen")
@@ -124,10 +121,10 @@ def discover_weeks(weeks: DataFrame) -> list[str]:
 def week_columns(wanted: Sequence[str]) -> dict[str, str]:
     """A distinct, plain column name for each week, such as ``week_2026_03_02``."""
     names: dict[str, str] = {}
-    uses: dict[str, int] = {}
+    uses: Counter[str] = Counter()
     for week in dict.fromkeys(wanted):
         name = re.sub("[^0-9a-z]+", "_", f"week {week}".lower())
-        uses[name] = uses.get(name, 0) + 1
+        uses[name] += 1
         names[week] = name if uses[name] == 1 else f"{name}__{uses[name]}"
     return names
 
@@ -135,17 +132,41 @@ def week_columns(wanted: Sequence[str]) -> dict[str, str]:
 def pivot_weeks(weeks: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Three rows per run, with a column per wanted week; null where the run lacks the week.
 
-    Each column carries the week's exact text in its metadata. A row's cells all came from one
-    reply, which bounds the map that they are gathered in.
+    Each column carries the week's exact text in its metadata.
     """
-    cell = "IF(week_start IS NULL, NULL, struct(week_start, amount))"
-    rows = (
+    names, row = week_columns(wanted), ("run_id", "ord", "scope", LABEL_COLUMN)
+    return (
         unpivot_categories(weeks)
-        .groupBy("run_id", "ord", "scope", LABEL_COLUMN)
-        .agg(F.expr(f"map_from_entries(collect_list({cell})) AS cells"))
+        .groupBy(*row)
+        .pivot("week_start", list(names))
+        .agg(F.max("amount"))
+        .toDF(*row, *names.values())
+        .select(*row, *(F.col(name).alias(name, metadata={"week": week}) for week, name in names.items()))
     )
-    columns = [
-        F.expr(f"cells[{literal(week)}]").alias(name, metadata={"week": week})
-        for week, name in week_columns(wanted).items()
-    ]
-    return rows.select("run_id", "ord", "scope", LABEL_COLUMN, *columns)
+
+
+@built_once
+def _typed_periods() -> Column:
+    """From ``periods`` as maps of week to figures, to structs of week and amounts."""
+
+    def week_of(period: Column, week: Column) -> Column:
+        figures = period[week]
+        has_figures = F.isnotnull(figures) & ~F.is_variant_null(figures)
+        return F.when(has_figures, F.struct(week.alias("start"), Json(figures).cast(_METRICS_TYPE).alias("metrics")))
+
+    def typed(week: Column) -> Column:
+        amounts = (as_amount_or_zero(Json(week.metrics[metric])).alias(name) for metric, _, name in CATEGORIES)
+        return F.when(F.isnotnull(week), F.struct(week.start.alias("week_start"), *amounts))
+
+    return F.transform(F.zip_with("periods", _first_keys(), week_of), typed)
+
+
+def _first_keys() -> Column:
+    """Variants sort their keys, so the rare reply with several keys in a period is read again as text."""
+    in_data = Unwrapping.TRUTHY_DATA_OR_SELF.takes_data
+    holder = F.when(in_data, member_as_written("body", "data")).otherwise(F.col("body"))
+    as_written = F.from_json(member_as_written(holder, "periods"), "array<string>")
+    return F.when(
+        F.exists("periods", lambda period: F.size(period) > 1),
+        F.transform(as_written, lambda period: F.get(F.json_object_keys(period), 0)),
+    ).otherwise(F.transform("periods", lambda period: F.get(F.map_keys(period), 0)))

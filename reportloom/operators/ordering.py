@@ -7,10 +7,11 @@ slice is worked on alone and then corrected by what came before it, which takes
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reportloom.catalog import CHUNK_SIZE
+from reportloom.functions.common import quotient
 from reportloom.session import checkpointed
 
 Order = Sequence[str | Column]
@@ -25,7 +26,7 @@ def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     per group, so even a group that holds most of the table stays small.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn(_PLACE, F.row_number().over(newest_first)).where(f"{_PLACE} = 1").drop(_PLACE)
+    return rows.withColumn(_PLACE, F.row_number().over(newest_first)).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -64,14 +65,14 @@ def trailing_aggregate(
 
     Groups are cut into short stretches, and the last rows of each are lent to the next.
     """
-    length = 100 * span
-    stretches = f"array_distinct(array(_row DIV {length}, (_row + {span}) DIV {length}))"
+    length, row = 100 * span, F.col("_row")
+    own_stretch, lent_to = quotient(row, length), quotient(row + span, length)
     trailing = Window.partitionBy(*keys, "_stretch").orderBy("_row").rowsBetween(-span, -1)
     return (
         number_rows(rows, keys, order, "_row")
-        .selectExpr("*", f"explode({stretches}) AS _stretch")
+        .withColumn("_stretch", F.explode(F.sequence(own_stretch, lent_to)))
         .withColumn(name, aggregate.over(trailing))
-        .where(f"_stretch = _row DIV {length}")
+        .where(F.col("_stretch") == own_stretch)
         .drop("_row", "_stretch")
     )
 
@@ -83,10 +84,9 @@ def assign_chunks(rows: DataFrame, order: Order, chunk_size: int = CHUNK_SIZE, k
     """
     if chunk_size < 1:
         raise ValueError(f"chunk_size must be at least 1, not {chunk_size}")
-    return number_rows(rows, keys, order, "row_no").selectExpr(
-        "*",
-        f"CAST((row_no - 1) DIV {chunk_size} + 1 AS INT) AS chunk",
-        f"CAST((row_no - 1) % {chunk_size} AS INT) AS pos",
+    before = F.col("row_no") - 1
+    return number_rows(rows, keys, order, "row_no").withColumns(
+        {"chunk": (quotient(before, chunk_size) + 1).cast("int"), "pos": (before % chunk_size).cast("int")}
     )
 
 
@@ -99,7 +99,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     )
 
 
-def _before(partition: Sequence[str], order: str):
+def _before(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -113,7 +113,7 @@ def _fold_earlier_rows(
         sliced.groupBy(_GROUP, _SLICE)
         .agg(slice_total.alias(_TOTAL))
         .select(_GROUP, _SLICE, fold(_TOTAL).over(_before([_GROUP], _SLICE)).alias(_CARRY))
-        .where(f"{_CARRY} IS NOT NULL")
+        .where(F.isnotnull(_CARRY))
     )
     # Hashing could bring several slices of one group back together, so each gets the task of its number.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog
+from reportloom.functions.common import aliased, built_once
 from reportloom.operators.keys import ATTEMPT_ORDER, RUN
 from reportloom.operators.ordering import last_per_group
 
@@ -26,11 +27,11 @@ def run_outcomes(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """
     if catalog.has_paged:
         return follow_pages(pages)
-    return pages.selectExpr(
+    return pages.select(
         *RUN,
-        "page_no AS stop_page",
-        "fault AS code",
-        "IF(fault IS NULL, record_count, 0) AS record_count",
+        F.col("page_no").alias("stop_page"),
+        F.col("fault").alias("code"),
+        F.when(F.isnull("fault"), F.col("record_count")).otherwise(0).alias("record_count"),
         *_FROM_LAST_PAGE,
     )
 
@@ -40,47 +41,34 @@ def follow_pages(pages: DataFrame, **also: Column) -> DataFrame:
 
     Reading stops at the lowest page number that does not lead on, whether or not that page landed.
     """
-    first_end = (
-        F.expr(f"min_by({name}, IF(leads_on, NULL, page_no)) AS end_{name}")
-        for name in ("page_no", "fault", "record_count", *_FROM_LAST_PAGE)
-    )
-    earlier_records = "aggregate(leading, 0L, (sum, page) -> sum + IF(page.page_no < stop_page, page.record_count, 0))"
+    leads_on = F.col("leads_on")
+    leading = F.collect_list(F.when(leads_on, F.struct("page_no", "record_count")))
+    first_end = F.min(F.when(~leads_on, F.struct("page_no", "fault", "record_count", *_FROM_LAST_PAGE)))
     return (
         pages.groupBy(*RUN)
-        .agg(
-            F.expr("collect_list(IF(leads_on, struct(page_no, record_count), NULL)) AS leading"),
-            *first_end,
-            *(aggregate.alias(name) for name, aggregate in also.items()),
-        )
-        .selectExpr("*", "array_min(array_except(sequence(1, size(leading) + 1), leading.page_no)) AS stop_page")
-        .selectExpr("*", "IF(end_page_no = stop_page, end_fault, 'missing_page') AS code")
-        .selectExpr(
-            *RUN,
-            "stop_page",
-            "code",
-            f"IF(code IS NULL, {earlier_records} + end_record_count, 0) AS record_count",
-            *(f"IF(end_page_no = stop_page, end_{name}, NULL) AS {name}" for name in _FROM_LAST_PAGE),
-            *also,
-        )
+        .agg(leading.alias("leading"), first_end.alias("last"), *aliased(also))
+        .withColumn("stop_page", _first_gap(F.col("leading.page_no")))
+        .select(*RUN, "stop_page", *_outcome(), *also)
     )
 
 
 def trim_pages(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """Keep the pages that their run reads, a final faulty one included, and add ``run_is_good``."""
     if not catalog.has_paged:
-        return pages.selectExpr("*", "fault IS NULL AS run_is_good")
-    run = Window.partitionBy("run_id")
+        return pages.withColumn("run_is_good", F.isnull("fault"))
+    run, page_no, leads_on = Window.partitionBy("run_id"), F.col("page_no"), F.col("leads_on")
     return (
-        pages.where(f"page_no <= {catalog.page_cap}")
+        pages.where(page_no <= catalog.page_cap)
         .withColumns(
             {
-                "_leading": F.expr("collect_list(IF(leads_on, page_no, NULL))").over(run),
-                "_sound_end": F.expr("min(IF(fault IS NULL AND NOT leads_on, page_no, NULL))").over(run),
+                "_leading": F.collect_list(F.when(leads_on, page_no)).over(run),
+                "_sound_end": F.min(F.when(F.isnull("fault") & ~leads_on, page_no)).over(run),
             }
         )
-        .selectExpr("*", "array_min(array_except(sequence(1, size(_leading) + 1), _leading)) AS _stop")
+        .withColumn("_stop", _first_gap(F.col("_leading")))
         .where("page_no <= _stop")
-        .selectExpr("* EXCEPT (_leading, _sound_end, _stop)", "_sound_end <=> _stop AS run_is_good")
+        .withColumn("run_is_good", F.equal_null("_sound_end", "_stop"))
+        .drop("_leading", "_sound_end", "_stop")
     )
 
 
@@ -105,24 +93,24 @@ def chunk_manifest(good: DataFrame) -> DataFrame:
 
 def run_summary(runs: DataFrame) -> DataFrame:
     """One row per good run: the last page's totals and the number of blocks."""
-    return runs.where("code IS NULL").selectExpr(
+    return runs.where(F.isnull("code")).select(
         "run_id",
         "report",
-        "true AS success",
+        F.lit(True).alias("success"),
         "totalRecords",
         "totalChunks",
-        "CAST(stop_page AS BIGINT) AS filesGenerated",
+        F.col("stop_page").cast("bigint").alias("filesGenerated"),
     )
 
 
 def count_records(runs: DataFrame) -> DataFrame:
     """One row per good run: its recounted records, beside the count that upstream claimed."""
-    return runs.where("code IS NULL").selectExpr(
+    return runs.where(F.isnull("code")).select(
         "run_id",
-        "true AS success",
-        "record_count AS count",
-        "count AS upstream_count",
-        "record_count <=> count AS agrees",
+        F.lit(True).alias("success"),
+        F.col("record_count").alias("count"),
+        F.col("count").alias("upstream_count"),
+        F.equal_null("record_count", "count").alias("agrees"),
     )
 
 
@@ -131,8 +119,27 @@ def with_unanswered(requests: DataFrame, runs: DataFrame) -> DataFrame:
     outcomes = requests.select(*RUN).join(runs.drop(*RUN[1:]), "run_id", "left")
     return outcomes.withColumns(
         {
-            "code": F.expr("IF(stop_page IS NULL, 'missing_page', code)"),
-            "stop_page": F.expr("coalesce(stop_page, 1)"),
-            "record_count": F.expr("coalesce(record_count, 0)"),
+            "code": F.when(F.isnull("stop_page"), "missing_page").otherwise(F.col("code")),
+            "stop_page": F.ifnull("stop_page", F.lit(1)),
+            "record_count": F.zeroifnull("record_count"),
         }
     )
+
+
+def _first_gap(page_numbers: Column) -> Column:
+    """The lowest number from 1 that the array lacks."""
+    return F.array_min(F.array_except(F.sequence(F.lit(1), F.size(page_numbers) + 1), page_numbers))
+
+
+@built_once
+def _outcome() -> list[Column]:
+    """A run's outcome from its ``leading`` pages and its ``last``, which counts only if no page before is missing."""
+    last, stop_page = F.col("last"), F.col("stop_page")
+    is_reached = last.page_no == stop_page
+    earlier = F.filter("leading", lambda page: page.page_no < stop_page)
+    records = F.aggregate(earlier.record_count, last.record_count, lambda total, count: total + count)
+    return [
+        F.when(is_reached, last.fault).otherwise("missing_page").alias("code"),
+        F.when(is_reached & F.isnull(last.fault), records).otherwise(0).alias("record_count"),
+        *(F.when(is_reached, last[name]).alias(name) for name in _FROM_LAST_PAGE),
+    ]

@@ -1,32 +1,59 @@
 """From decoded pages to rows of records."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog, Field, Handling, Report
+from reportloom.functions.common import built_once, column
 from reportloom.functions.field_types import FIELD_TYPES
 from reportloom.functions.json_values import Json, members_type
-from reportloom.functions.sql_text import identifier
 from reportloom.operators.envelope import DATA, read_payload
 from reportloom.operators.keys import PAGE, RUN
 from reportloom.operators.ordering import last_per_group
 
 
-def record_array(catalog: Catalog, element_type: str) -> str:
-    """SQL for a page's records, each cast to ``element_type``; null if the payload is a scalar."""
-    return catalog.per_report(lambda report: _record_array(report, element_type))
+def explode_records(
+    pages: DataFrame, catalog: Catalog, element_type: str = "variant", keep: Sequence[str] = PAGE
+) -> DataFrame:
+    """One row per record, untyped: ``pos`` counts from 0 within the page and ``record`` is its value."""
+    return pages.select(*keep, F.posexplode(record_array(catalog, element_type)).alias("pos", "record"))
 
 
-def _record_array(report: Report, element_type: str) -> str:
-    def elements(payload: Json) -> str:
-        single = f"IF({payload.is_object}, array({payload.cast(element_type)}), NULL)"
-        return f"coalesce({payload.cast(f'array<{element_type}>')}, {single})"
+def typed_records(pages: DataFrame, catalog: Catalog, keep: Sequence[str] = PAGE) -> DataFrame:
+    """One row per record of all given pages, with ``pos`` and a column per declared field.
+
+    Nothing is filtered or deduplicated, and ``page_no`` and ``pos`` keep upstream's order.
+    """
+    layout, carried = RecordLayout(catalog), dict.fromkeys((*keep, "report"))
+    return (
+        pages.select(*carried, F.posexplode(layout.records).alias("pos", "record"))
+        .select(*carried, "pos", *layout.typed_slots)
+        .select(*keep, "pos", *layout.named_columns)
+    )
 
-    if report.handling is Handling.SINGLE_ROW:
-        return f"array({DATA.cast(element_type)})"
-    return read_payload(report, elements)
+
+def identified_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
+    """:func:`typed_records` with ``record_id``, the value of whichever field identifies each report's records."""
+    record_id = catalog.per_report(lambda report: report.record_id.name, column)
+    return typed_records(pages, catalog).withColumn("record_id", record_id.cast("string"))
+
+
+def keyed_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
+    """The typed records that have an id, and of an id's repeats within a run only the last."""
+    return last_of_each_id(identified_records(pages, catalog))
+
+
+def last_of_each_id(identified: DataFrame) -> DataFrame:
+    """Of a run's records with the same ``record_id``, the last. Those with a null or empty id are left out."""
+    return last_per_group(identified.where(F.col("record_id") != ""), (*RUN, "record_id"), ("page_no", "pos"))
+
+
+def record_array(catalog: Catalog, element_type: str) -> Column:
+    """A page's records, each cast to ``element_type``; null if the payload is a scalar."""
+    return catalog.per_handling(lambda handling: _records(handling, element_type))
 
 
 class Slot(NamedTuple):
@@ -39,21 +66,20 @@ class Slot(NamedTuple):
     def name(self) -> str:
         return f"_{self.type}_{self.number}"
 
-    @property
-    def raw(self) -> Json:
-        """The member as upstream wrote it, where an element of ``RecordLayout.array`` is named ``record``."""
-        return Json(f"record.{self.name}")
+    def raw(self, record: Column) -> Json:
+        """The member as upstream wrote it, in an element of ``RecordLayout.records``."""
+        return Json(record[self.name])
 
-    @property
-    def typed(self) -> str:
-        return FIELD_TYPES[self.type](self.raw)
+    def typed(self, record: Column) -> Column:
+        return FIELD_TYPES[self.type](self.raw(record))
 
 
 class RecordLayout:
     """Places the declared fields of a catalog's reports in shared slots.
 
-    One pass can then type the records of all reports, with no more generated code than the widest
-    needs. It also keeps labels out of column names, where Spark would ignore their case.
+    The first string of a customer and the first string of a ledger line, say, are both typed by the same
+    expression. One pass can then type the records of all reports, with no more generated code than the
+    widest needs. It also keeps labels out of column names, where Spark would ignore their case.
     """
 
     def __init__(self, catalog: Catalog) -> None:
@@ -66,72 +92,51 @@ class RecordLayout:
         self.slots = sorted({slot for placed in self.fields.values() for slot in placed})
 
     @property
-    def array(self) -> str:
-        """SQL for a decoded page's records as structs of slots. An element that is no object is null."""
+    def records(self) -> Column:
+        """A decoded page's records as an array of structs of slots. An element that is no object is null."""
+        by_slot = f"array<{members_type(slot.name for slot in self.slots)}>"
         return self.catalog.per_report(
-            lambda report: f"CAST({_record_array(report, self._by_label(report))} AS array<{self._by_slot}>)"
+            lambda report: (report.handling, self._by_label(report)), lambda form: _records(*form).cast(by_slot)
         )
 
     @property
-    def typed_slots(self) -> list[str]:
-        return [f"{slot.typed} AS {slot.name}" for slot in self.slots]
+    def typed_slots(self) -> list[Column]:
+        """The typed value of each slot, for rows that hold one of ``records`` in the column ``record``."""
+        return [_typed_slot(slot) for slot in self.slots]
 
     @property
-    def named_columns(self) -> list[str]:
+    def named_columns(self) -> list[Column]:
         """From ``typed_slots`` to a column per field name; null for the reports without that field."""
-        columns: dict[str, dict[str, str]] = {}
-        for report, placed in self.fields.items():
-            for slot, field in placed.items():
-                columns.setdefault(field.name, {})[report] = slot.name
-        return [f"{self._by_report(slots)} AS {identifier(name)}" for name, slots in columns.items()]
+        names = dict.fromkeys(name for report in self.catalog for name in report.columns)
+        return [self._slot_of(name).alias(name) for name in names]
 
-    def describe(self, slot: Slot, expression: Callable[[Field], str]) -> str:
-        """SQL about the field that each row's report has in ``slot``; null if it has none there."""
-        held = {report: placed[slot] for report, placed in self.fields.items() if slot in placed}
-        return self._by_report({report: expression(field) for report, field in held.items()})
+    def describe(self, slot: Slot, attribute: Callable[[Field], Hashable]) -> Column:
+        """An attribute of the field that each row's report has in ``slot``; null if it has none there."""
+        values = {report: attribute(placed[slot]) for report, placed in self.fields.items() if slot in placed}
+        return self.catalog.per_report(lambda report: values.get(report.name))
 
-    def _by_report(self, expressions: Mapping[str, str]) -> str:
-        return self.catalog.per_report(lambda report: expressions.get(report.name, "NULL"))
+    def _slot_of(self, name: str) -> Column:
+        def slot_name(report: Report) -> str | None:
+            return next((slot.name for slot, field in self.fields[report.name].items() if field.name == name), None)
+
+        return self.catalog.per_report(slot_name, F.col)
 
     def _by_label(self, report: Report) -> str:
         placed = self.fields[report.name]
         return members_type(placed[slot].label if slot in placed else f"(unused {slot.name})" for slot in self.slots)
 
-    @property
-    def _by_slot(self) -> str:
-        return members_type(slot.name for slot in self.slots)
-
-
-def explode_records(
-    pages: DataFrame, catalog: Catalog, element_type: str = "variant", keep: Sequence[str] = PAGE
-) -> DataFrame:
-    """One row per record, untyped: ``pos`` counts from 0 within the page and ``record`` is its value."""
-    return pages.selectExpr(*keep, f"posexplode({record_array(catalog, element_type)}) AS (pos, record)")
-
-
-def typed_records(pages: DataFrame, catalog: Catalog, keep: Sequence[str] = PAGE) -> DataFrame:
-    """One row per record of all given pages, with ``pos`` and a column per declared field.
-
-    Nothing is filtered or deduplicated, and ``page_no`` and ``pos`` keep upstream's order.
-    """
-    layout, carried = RecordLayout(catalog), dict.fromkeys((*keep, "report"))
-    return (
-        pages.selectExpr(*carried, f"posexplode({layout.array}) AS (pos, record)")
-        .selectExpr(*carried, "pos", *layout.typed_slots)
-        .selectExpr(*keep, "pos", *layout.named_columns)
-    )
 
+@built_once
+def _typed_slot(slot: Slot) -> Column:
+    return slot.typed(F.col("record")).alias(slot.name)
 
-def identified_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """:func:`typed_records` with ``record_id``, the value of whichever field identifies each report's records."""
-    record_id = catalog.per_report(lambda report: identifier(report.record_id.name))
-    return typed_records(pages, catalog).selectExpr("*", f"CAST({record_id} AS STRING) AS record_id")
 
+@built_once
+def _records(handling: Handling, element_type: str) -> Column:
+    def elements(payload: Json) -> Column:
+        single = F.when(payload.is_object, F.array(payload.cast(element_type)))
+        return F.ifnull(payload.cast(f"array<{element_type}>"), single)
 
-def keyed_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """The typed records that have an id, and of an id's repeats within a run only the last."""
-    return last_of_each_id(identified_records(pages, catalog))
-
-
-def last_of_each_id(identified: DataFrame) -> DataFrame:
-    return last_per_group(identified.where("record_id <> ''"), (*RUN, "record_id"), ("page_no", "pos"))
+    if handling is Handling.SINGLE_ROW:
+        return F.array(DATA.cast(element_type))
+    return read_payload(handling, elements)

@@ -3,13 +3,13 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.catalog import CHUNK_SIZE, PAGED_REPORTS, STANDARD_CATALOG, Handling, Report
+from reportloom.functions.common import aliased, column
 from reportloom.functions.json_values import Json
-from reportloom.functions.sql_text import identifier, literal
-from reportloom.operators.envelope import payload_json
+from reportloom.operators.envelope import payload_text
 from reportloom.operators.faults import VERDICT, records_in
 from reportloom.operators.keys import PAGE
 from reportloom.operators.ordering import assign_chunks
@@ -26,27 +26,22 @@ CUT = Table("cut", partition_by=("wave",))
 BLOCKS = Table("blocks", "csv")
 
 _PASSED_THROUGH = (Handling.DATA_ONLY, Handling.SINGLE_ROW, Handling.DATA_OR_SELF, Handling.UNCHANGED)
-_BLOCK_FILE = "concat('tenant_', tenant_id, '/block_', chunk, '.csv')"
-_PAGE_FILE = "concat('tenant_', tenant_id, '/run_', run_id, '_page_', page_no, '.csv')"
-_PAGE_FILE_PARTS = literal(r"/tenant_(-?\d+)/run_(-?\d+)_page_(\d+)\.csv\z")
+# Where a block's file lies, and the patterns that find its numbers in a path again.
+_BLOCK_FILE, _BLOCK_NUMBER = "tenant_%d/block_%d.csv", r"/block_(\d+)\.csv\z"
+_PAGE_FILE, _PAGE_NUMBERS = "tenant_%d/run_%d_page_%d.csv", r"/tenant_(-?\d+)/run_(-?\d+)_page_(\d+)\.csv\z"
 
 
 def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the payloads of the pass-through reports as JSON lines, a folder per report; returns the lines."""
-    reports = STANDARD_CATALOG.where(lambda report: report.handling in _PASSED_THROUGH)
-    good = read_landed(spark, data_dir, *reports.names).good_pages(f"{reports.per_report(payload_json)} AS payload")
+    reports = STANDARD_CATALOG.handled_as(*_PASSED_THROUGH)
+    good = read_landed(spark, data_dir, *reports.names).good_pages(payload=reports.per_handling(payload_text))
     store = Store(spark, out_dir).publish({PAYLOADS: good.select("run_id", "report", "payload")})
-    value = Json("value")
+    value = Json(F.col("value"))
+    member_count = F.ifnull(value.length, value.key_count)
     return (
         store.read(PAYLOADS.name)
-        .selectExpr("*", "parse_json(payload) AS value")
-        .selectExpr(
-            "run_id",
-            "report",
-            f"{value.kind} AS payload_kind",
-            f"coalesce({value.length}, array_size(map_keys({value.cast('map<string, struct<>>')}))) AS member_count",
-            "payload",
-        )
+        .withColumn("value", F.parse_json("payload"))
+        .select("run_id", "report", value.kind.alias("payload_kind"), member_count.alias("member_count"), "payload")
     )
 
 
@@ -54,18 +49,13 @@ def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Export each paged run as one nested bundle, or as an error object; returns the bundles of good runs."""
     store = Store(spark, out_dir)
     publish_bundles(build_bundles(read_landed(spark, data_dir, *PAGED_REPORTS)), store)
-    files = "from_json(bundle, 'files array<struct<data: variant>>').files"
+    files = F.from_json("bundle", "files array<struct<data: variant>>").files
     return (
         store.read(BUNDLES.name)
         .where("success")
-        .selectExpr("*", f"transform({files}, file -> {records_in(Json('file.data'))}) AS sizes")
-        .selectExpr(
-            "run_id",
-            "report",
-            "size(sizes) AS file_count",
-            "array_join(CAST(sizes AS array<string>), ',') AS block_sizes",
-            "bundle",
-        )
+        .withColumn("sizes", F.transform(files, lambda file: records_in(Json(file.data)).cast("string")))
+        .withColumns({"file_count": F.size("sizes"), "block_sizes": F.array_join("sizes", ",")})
+        .select("run_id", "report", "file_count", "block_sizes", "bundle")
     )
 
 
@@ -76,10 +66,11 @@ def write_chunk_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each run of this job publishes a folder of its own, which holds no file of an older snapshot.
     """
     landed, store = read_declared(spark, data_dir, *PAGED_REPORTS), Store(spark, out_dir)
-    current = landed.current_pages(f"{_PAGE_FILE} AS {FILE}").select(*PAGE, *VERDICT, FILE, "parsed")
+    file = F.format_string(_PAGE_FILE, "tenant_id", "run_id", "page_no")
+    current = landed.current_pages().select(*PAGE, *VERDICT, file.alias(FILE), "parsed")
     with cached(current) as pages, store.load(FULL) as load:
-        path = f"IF(record_count > 0, concat_ws('/', {literal(load.path)}, report, {FILE}), NULL) AS path"
-        outputs = {MANIFEST: pages.selectExpr(*PAGE, "chunk", "count", "record_count", path)}
+        path = F.when(F.col("record_count") > 0, F.concat_ws("/", F.lit(load.path), "report", FILE))
+        outputs = {MANIFEST: pages.select(*PAGE, "chunk", "count", "record_count", path.alias("path"))}
         for report in landed.catalog.names:
             records = typed_records(pages.where(F.col("report") == report), landed.catalog.only(report), [FILE])
             outputs[Table(report, "csv")] = records.withColumnRenamed("pos", LINE)
@@ -104,42 +95,42 @@ def export_table_in_blocks(
     if CUT.name not in store.table_names() or MANIFEST.name in store.table_names():
         store.publish({CUT: _cut(lines, chunk_size, blocks_per_wave)})
     cut = store.read(CUT.name)
+    place = F.format_string(_BLOCK_FILE, "tenant_id", "chunk").alias(FILE), F.col("pos").alias(LINE)
     for wave in range((cut.agg(F.max("wave")).first()[0] or 0) + 1):
         if f"wave-{wave}" not in store.load_names():
-            rows = cut.where(f"wave = {wave}").selectExpr(*lines.columns, f"{_BLOCK_FILE} AS {FILE}", f"pos AS {LINE}")
             with store.load(f"wave-{wave}") as load:
-                load.write({BLOCKS: rows})
+                load.write({BLOCKS: cut.where(F.col("wave") == wave).select(*lines.columns, *place)})
     with store.load("manifest") as load:
         load.write({MANIFEST: _block_files(store)})
-        totals = F.expr("sum(row_count) AS totalRecords"), F.expr("max(chunk) AS totalChunks")
+        totals = F.sum("row_count").alias("totalRecords"), F.max("chunk").alias("totalChunks")
         load.write({SUMMARY: load.read(MANIFEST.name).groupBy("tenant_id").agg(*totals)})
     files = store.read(MANIFEST.name).drop("path").join(store.read(SUMMARY.name), "tenant_id")
-    return files.selectExpr("*", "chunk < totalChunks AS hasNextChunk")
+    return files.withColumn("hasNextChunk", F.col("chunk") < F.col("totalChunks"))
 
 
 def _cut(lines: DataFrame, chunk_size: int, blocks_per_wave: int) -> DataFrame:
     waves = math.ceil((lines.count() + 1) / (chunk_size * blocks_per_wave))
     blocks = assign_chunks(lines, [F.asc_nulls_last("doc_date"), "line_id"], chunk_size, keys=["tenant_id"])
-    cut = blocks.selectExpr("*", f"pmod(hash(tenant_id, chunk), {waves}) AS wave")
+    cut = blocks.withColumn("wave", F.pmod(F.hash("tenant_id", "chunk"), F.lit(waves)))
     # Without rebalancing, every task would write a sliver of every wave.
     return cut.hint("rebalance", "wave") if waves > 1 else cut
 
 
 def _page_files(store: Store, report: Report) -> DataFrame:
-    record_id = f"coalesce({identifier(report.record_id.name)}, '')"
+    record_id = F.ifnull(column(report.record_id.name), F.lit(""))
     return (
         store.read(report.name)
         .groupBy(F.col(FILE).alias("path"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"min_by({record_id}, {LINE}) AS first_id"),
-            F.expr(f"max_by({record_id}, {LINE}) AS last_id"),
+            F.count("*").alias("row_count"),
+            F.min_by(record_id, LINE).alias("first_id"),
+            F.max_by(record_id, LINE).alias("last_id"),
         )
-        .selectExpr(
-            f"CAST(regexp_extract(path, {_PAGE_FILE_PARTS}, 2) AS BIGINT) AS run_id",
-            f"CAST(regexp_extract(path, {_PAGE_FILE_PARTS}, 3) AS INT) AS page_no",
-            f"CAST(regexp_extract(path, {_PAGE_FILE_PARTS}, 1) AS BIGINT) AS tenant_id",
-            f"{literal(report.name)} AS report",
+        .select(
+            _number_in_path(_PAGE_NUMBERS, 2).alias("run_id"),
+            _number_in_path(_PAGE_NUMBERS, 3).cast("int").alias("page_no"),
+            _number_in_path(_PAGE_NUMBERS, 1).alias("tenant_id"),
+            F.lit(report.name).alias("report"),
             "row_count",
             "first_id",
             "last_id",
@@ -149,14 +140,19 @@ def _page_files(store: Store, report: Report) -> DataFrame:
 
 
 def _block_files(store: Store) -> DataFrame:
+    figures = {
+        "row_count": F.count("*"),
+        "first_line_id": F.min_by("line_id", LINE),
+        "last_line_id": F.max_by("line_id", LINE),
+        "memo_bytes": F.zeroifnull(F.sum(F.octet_length("memo"))),
+    }
     return (
         store.read(BLOCKS.name)
         .groupBy("tenant_id", F.col(FILE).alias("path"))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"min_by(line_id, {LINE}) AS first_line_id"),
-            F.expr(f"max_by(line_id, {LINE}) AS last_line_id"),
-            F.expr("coalesce(sum(octet_length(memo)), 0) AS memo_bytes"),
-        )
-        .selectExpr("tenant_id", "CAST(regexp_extract(path, '_([0-9]+).csv$') AS INT) AS chunk", "* EXCEPT (tenant_id)")
+        .agg(*aliased(figures))
+        .select("tenant_id", _number_in_path(_BLOCK_NUMBER, 1).cast("int").alias("chunk"), "path", *figures)
     )
+
+
+def _number_in_path(pattern: str, group: int) -> Column:
+    return F.regexp_extract("path", pattern, group).cast("bigint")

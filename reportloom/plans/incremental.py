@@ -49,16 +49,16 @@ def stored_state(store: Store, catalog: Catalog) -> DataFrame:
     """One row per stored run: whether it is good, its fault, and its stored pages and records."""
     parts = [
         store.read("errors").select("run_id", "report", "success", "code"),
-        store.read("manifest").selectExpr("run_id", "true AS is_page"),
-        *(store.read(report).selectExpr("run_id", "false AS is_page") for report in catalog.names),
+        store.read("manifest").select("run_id", F.lit(True).alias("is_page")),
+        *(store.read(report).select("run_id", F.lit(True).alias("is_record")) for report in catalog.names),
     ]
     rows = store.read("summary").select("run_id", "report", "success")
     for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
     return rows.groupBy("run_id").agg(
         *(F.max(name).alias(name) for name in ("report", "success", "code")),
-        F.expr("count_if(is_page) AS stored_pages"),
-        F.expr("count_if(NOT is_page) AS stored_records"),
+        F.count("is_page").alias("stored_pages"),
+        F.count("is_record").alias("stored_records"),
     )
 
 

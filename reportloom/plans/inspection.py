@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportloom.catalog import PAGED_REPORTS, STANDARD_CATALOG, Handling
 from reportloom.functions.json_values import Json
 from reportloom.operators import envelope, faults, paging, records
+from reportloom.operators.envelope import Unwrapping, if_unwrappable
 from reportloom.operators.faults import VERDICT
 from reportloom.operators.landed import Landed
 from reportloom.session import cached
@@ -20,18 +22,15 @@ GOOD_RESPONSES = Table("good_responses")
 
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every attempt, whether its body is strict JSON and what kind of value each unwrapping rule finds."""
-    kinds = {
-        "data_kind": envelope.DATA_ONLY.kind,
-        "or_self_kind": envelope.DATA_OR_SELF.kind,
-        "truthy_kind": envelope.TRUTHY_DATA_OR_SELF.kind,
-    }
     return (
         envelope.decode_responses(read_table(spark, data_dir, "responses"))
-        .selectExpr(
+        .select(
             "response_id",
             "valid",
-            "IF(valid, doc_kind, NULL) AS doc_kind",
-            *(f"IF(valid AND doc_kind <> 'null', {kind}, NULL) AS {name}" for name, kind in kinds.items()),
+            F.when(F.col("valid"), F.col("doc_kind")).alias("doc_kind"),
+            if_unwrappable(Unwrapping.DATA_ONLY.kind).alias("data_kind"),
+            if_unwrappable(Unwrapping.DATA_OR_SELF.kind).alias("or_self_kind"),
+            if_unwrappable(Unwrapping.TRUTHY_DATA_OR_SELF.kind).alias("truthy_kind"),
         )
         .distinct()
     )
@@ -85,9 +84,8 @@ def wrap_single_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every good directory run as raw JSON, with the labels that typing would drop."""
     landed = _handled_as(spark, data_dir, Handling.DIRECTORY)
-    return records.explode_records(landed.good_pages(), landed.catalog).selectExpr(
-        "run_id", "pos", f"{Json('record').kind} AS record_kind", "to_json(record) AS record"
-    )
+    elements, record = records.explode_records(landed.good_pages(), landed.catalog), Json(F.col("record"))
+    return elements.select("run_id", "pos", record.kind.alias("record_kind"), record.text.alias("record"))
 
 
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +96,7 @@ def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _handled_as(spark: SparkSession, data_dir: str, *handlings: Handling) -> Landed:
-    return read_landed(spark, data_dir, *STANDARD_CATALOG.where(lambda report: report.handling in handlings).names)
+    return read_landed(spark, data_dir, *STANDARD_CATALOG.handled_as(*handlings).names)
 
 
 def _payloads(landed: Landed, unwrap: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -24,23 +24,7 @@ def land_responses(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Store the attempt that counts for every page; returns what was kept and dropped per report and scope."""
     responses, store = read_table(spark, data_dir, "responses"), Store(spark, out_dir)
     upsert_responses(store, Landed(responses))
-    delivered = with_scope(responses, STANDARD_CATALOG).groupBy("report", "scope").count()
-    in_delivery = responses.selectExpr("response_id", "true AS in_delivery").distinct()
-    stored = (
-        store.read(LANDING.name)
-        .selectExpr("* EXCEPT (body)", "octet_length(body) AS body_bytes")
-        .join(in_delivery, "response_id", "left")
-        .groupBy("report", "scope")
-        .agg(
-            F.expr("count(DISTINCT run_id) AS runs"),
-            F.expr("count(*) AS pages"),
-            F.expr("coalesce(sum(body_bytes), 0) AS body_bytes"),
-            F.expr("max(fetched_at) AS last_fetched_at"),
-            F.expr("count(in_delivery) AS kept"),
-        )
-    )
-    accounts = stored.join(delivered, ["report", "scope"], "full").fillna(0)
-    return accounts.selectExpr("* EXCEPT (count, kept)", "count - kept AS dropped_rows")
+    return _accounts(store.read(LANDING.name), responses)
 
 
 def upsert_responses(store: Store, landed: Landed) -> None:
@@ -74,6 +58,29 @@ def read_landing(
     return Landed(pages.drop("scope", "scope_folder"), catalog).only(report)
 
 
+def _accounts(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Per report and scope, what is stored, and how many rows of the delivery were left out."""
+    delivered = with_scope(delivery, STANDARD_CATALOG).groupBy("report", "scope").agg(F.count("*").alias("delivered"))
+    in_delivery = delivery.select("response_id", F.lit(True).alias("in_delivery")).distinct()
+    return (
+        stored.withColumn("body_bytes", F.octet_length("body"))
+        .drop("body")
+        .join(in_delivery, "response_id", "left")
+        .groupBy("report", "scope")
+        .agg(
+            F.count_distinct("run_id").alias("runs"),
+            F.count("*").alias("pages"),
+            F.sum("body_bytes").alias("body_bytes"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.count("in_delivery").alias("kept"),
+        )
+        .join(delivered, ["report", "scope"], "full")
+        .fillna(0)
+        .withColumn("dropped_rows", F.col("delivered") - F.col("kept"))
+        .drop("delivered", "kept")
+    )
+
+
 def _folder_of(scope: Column) -> Column:
     """A safe folder name for any scope. The prefix keeps "", "2" and "02" apart for every reader."""
     return F.concat(F.lit("s"), F.when(scope.rlike(r"\A[0-9]{0,20}\z"), scope).otherwise(F.md5(scope)))

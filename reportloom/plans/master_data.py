@@ -1,7 +1,7 @@
 """Lasting tables built from reports that restate themselves in full: masters, histories and change feeds."""
 
-import datetime
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +30,14 @@ def customers_upsert(
 ) -> DataFrame:
     """Build the customer master from the runs requested before ``cutover``, then catch it up with the rest."""
     landed, store = read_declared(spark, data_dir, "customers"), Store(spark, out_dir)
-    is_history = F.expr(f"requested_at < TIMESTAMP_NTZ '{datetime.datetime.fromisoformat(cutover)}'")
+    is_history = F.col("requested_at") < F.to_timestamp_ntz(F.lit(datetime.fromisoformat(cutover).isoformat()))
     for part in (is_history, ~is_history):
         upsert_customers(store, replace(landed, responses=landed.responses.where(part)))
-    return store.read(CUSTOMERS.name).selectExpr(
+    return store.read(CUSTOMERS.name).select(
         "tenant_id",
         *landed.catalog["customers"].columns,
-        "first_seen.run_id AS first_run_id",
-        "last_seen.run_id AS last_run_id",
+        F.col("first_seen.run_id").alias("first_run_id"),
+        F.col("last_seen.run_id").alias("last_run_id"),
         "is_active",
     )
 
@@ -52,7 +52,8 @@ def upsert_customers(store: Store, landed: Landed) -> None:
         load.write({CURRENT_EXTRACTS: _current_extracts(store, landed)})
         tenants = load.read(CURRENT_EXTRACTS.name)
         master = _merged_customers(store, landed, tenants).join(tenants, "tenant_id")
-        load.write({CUSTOMERS: master.selectExpr("* EXCEPT (current)", "last_seen = current AS is_active")})
+        is_active = F.col("last_seen") == F.col("current")
+        load.write({CUSTOMERS: master.withColumn("is_active", is_active).drop("current")})
     store.compact()
 
 
@@ -62,7 +63,8 @@ def _current_extracts(store: Store, landed: Landed) -> DataFrame:
     if CURRENT_EXTRACTS.name not in store.table_names():
         return newest
     earlier = store.read(CURRENT_EXTRACTS.name).withColumnRenamed("current", "earlier")
-    return newest.join(earlier, "tenant_id", "left").selectExpr("tenant_id", "greatest(current, earlier) AS current")
+    both = newest.join(earlier, "tenant_id", "left")
+    return both.select("tenant_id", F.greatest("current", "earlier").alias("current"))
 
 
 def _merged_customers(store: Store, landed: Landed, tenants: DataFrame) -> DataFrame:
@@ -89,8 +91,11 @@ def item_sales_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     store = Store(spark, out_dir)
     for report in landed.catalog.names:
         upsert_item_sales(store, landed.only(report))
-    return store.read(ITEM_SALES.name).selectExpr(
-        "* EXCEPT (requested_at, run_id, sources)", "run_id AS source_run_id", "size(sources) > 1 AS in_both"
+    return (
+        store.read(ITEM_SALES.name)
+        .withColumnRenamed("run_id", "source_run_id")
+        .withColumn("in_both", F.size("sources") > 1)
+        .drop("requested_at", "sources")
     )
 
 
@@ -106,7 +111,7 @@ def upsert_item_sales(store: Store, landed: Landed) -> None:
             .groupBy(*key)  # at most one new and one stored row
             .agg(
                 F.max_by(F.struct(*values), F.struct(*SERIES_ORDER)).alias("line"),
-                F.expr("array_sort(array_distinct(flatten(collect_list(sources)))) AS sources"),
+                F.sort_array(F.array_union(F.min("sources"), F.max("sources"))).alias("sources"),
             )
             .select(*key, "line.*", "sources")
         )
@@ -132,12 +137,13 @@ def partner_access_by_department(spark: SparkSession, data_dir: str) -> DataFram
     fields = [replace(f, name="flag", type="variant") if f.type == "flag" else f for f in PARTNER_FIELDS]
     return (
         keyed_records(landed.current_pages(), landed.catalog.with_fields({"partners": fields}))
-        .selectExpr("tenant_id", "coalesce(departamento, '') AS departamento", f"{Json('flag').string} AS access")
+        .select("tenant_id", "departamento", Json("flag").string.alias("access"))
+        .fillna("")
         .groupBy("tenant_id", "departamento")
         .agg(
-            F.expr("count(*) AS partners"),
-            F.expr("count_if(access = 'true') AS with_access"),
-            F.expr("count(*) - count_if(access IN ('true', 'false')) AS doubtful"),
+            F.count("*").alias("partners"),
+            F.count_if(F.col("access") == "true").alias("with_access"),
+            F.count_if(~F.col("access").isin("true", "false")).alias("doubtful"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Accounts of paged runs: their blocks and totals, and what went wrong or was wasted in paging them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportloom.analytics import paging_checks
 from reportloom.catalog import PAGED_REPORTS
@@ -27,7 +28,8 @@ def trim_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_page_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every paged run, the pages it read and whether the page cap failed it."""
     runs = read_landed(spark, data_dir, *PAGED_REPORTS).runs()
-    return runs.selectExpr("run_id", "report", "stop_page AS pages_read", "code <=> 'page_cap' AS capped")
+    capped = F.col("code").eqNullSafe("page_cap")
+    return runs.select("run_id", "report", F.col("stop_page").alias("pages_read"), capped.alias("capped"))
 
 
 def page_cap_headroom(spark: SparkSession, data_dir: str) -> DataFrame:

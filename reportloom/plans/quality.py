@@ -1,11 +1,12 @@
 """Checks that upstream still delivers what the declared fields expect."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportloom.analytics import quality, quarantine
 from reportloom.catalog import STANDARD_CATALOG
 from reportloom.operators.records import RecordLayout
-from reportloom.session import staged
+from reportloom.session import scratch_table
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, publish_table
 from reportloom.sources.tables import read_declared, read_landed, read_table
@@ -31,11 +32,11 @@ def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Send each record to its report's typed table or, with its JSON, to ``quarantine``; returns the violations."""
     landed = read_declared(spark, data_dir)
     layout = RecordLayout(landed.catalog)
-    checked = staged(quarantine.check_records(landed.snapshot_pages(), layout), "report")
-    outputs = {Table(report): quarantine.clean_records(checked, layout, report) for report in landed.catalog.names}
-    outputs[QUARANTINE] = quarantine.quarantined_records(checked, layout)
-    quarantined = Store(spark, out_dir).publish(outputs).read(QUARANTINE.name).selectExpr("*", "inline(violations)")
-    return quarantined.select("run_id", "page_no", "pos", "field_name", "report", "problem")
+    with scratch_table(quarantine.check_records(landed.snapshot_pages(), layout), "report") as checked:
+        outputs = {Table(report): quarantine.clean_records(checked, layout, report) for report in landed.catalog.names}
+        store = Store(spark, out_dir).publish({**outputs, QUARANTINE: quarantine.quarantined_records(checked)})
+    violations = store.read(QUARANTINE.name).select("*", F.inline("violations"))
+    return violations.select("run_id", "page_no", "pos", "field_name", "report", "problem")
 
 
 def field_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from reportloom.operators.faults import VERDICT, collect_errors
 from reportloom.operators.keys import PAGE
 from reportloom.operators.landed import Landed
 from reportloom.operators.matrix import read_periods
-from reportloom.session import cached, staged
+from reportloom.session import cached, scratch_table
+from reportloom.sinks.formats import Table
 from reportloom.sinks.report_tables import COUNTS, ERRORS, MANIFEST, RUNS, SUMMARY, report_table
 from reportloom.sinks.store import Store
 from reportloom.sources.tables import check_schemas, read_catalog, read_fields, read_table
@@ -39,33 +40,38 @@ def refresh_all_reports(
     requests, responses = (
         _selected(read_table(spark, data_dir, name), catalog, subsidiary) for name in ("report_requests", "responses")
     )
-    pages = staged(Landed(responses, catalog).pages().select(*PAGE, *VERDICT, "body"), "report")
-
-    def handled_as(handling: Handling, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("report").isin(catalog.where(lambda report: report.handling is handling).names))
-
-    with cached(paging.with_unanswered(requests, paging.run_outcomes(pages, catalog))) as runs:
-        outputs = {
-            RUNS: runs,
-            ERRORS: collect_errors(runs),
-            MANIFEST: paging.chunk_manifest(paging.good_pages(handled_as(Handling.PAGED, pages), catalog)),
-            SUMMARY: paging.run_summary(handled_as(Handling.PAGED, runs)),
-            COUNTS: paging.count_records(handled_as(Handling.DIRECTORY, runs)),
-        }
-        for report in catalog:
-            outputs |= report_table(_decoded_good_pages(pages, report), report)
-        store = Store(spark, out_dir).publish(outputs)
-    return store.read(RUNS.name).selectExpr(
+    with (
+        scratch_table(Landed(responses, catalog).pages().select(*PAGE, *VERDICT, "body"), "report") as pages,
+        cached(paging.with_unanswered(requests, paging.run_outcomes(pages, catalog))) as runs,
+    ):
+        store = Store(spark, out_dir).publish(_outputs(pages, runs, catalog))
+    success = F.isnull("code")
+    return store.read(RUNS.name).select(
         "run_id",
         "report",
         "scope",
-        "code IS NULL AS success",
+        success.alias("success"),
         "code",
-        "IF(code IS NULL, NULL, stop_page) AS failed_page",
+        F.when(~success, F.col("stop_page")).alias("failed_page"),
         "record_count",
     )
 
 
+def _outputs(pages: DataFrame, runs: DataFrame, catalog: Catalog) -> dict[Table, DataFrame]:
+    is_paged = catalog.report_is(lambda report: report.is_paged)
+    is_directory = catalog.report_is(lambda report: report.handling is Handling.DIRECTORY)
+    outputs = {
+        RUNS: runs,
+        ERRORS: collect_errors(runs),
+        MANIFEST: paging.chunk_manifest(paging.good_pages(pages.where(is_paged), catalog)),
+        SUMMARY: paging.run_summary(runs.where(is_paged)),
+        COUNTS: paging.count_records(runs.where(is_directory)),
+    }
+    for report in catalog:
+        outputs |= report_table(_decoded_good_pages(pages, report), report)
+    return outputs
+
+
 def _selected(rows: DataFrame, catalog: Catalog, subsidiary: str | None) -> DataFrame:
     scoped = with_scope(rows.where(F.col("report").isin(catalog.names)), catalog)
     if subsidiary is None:

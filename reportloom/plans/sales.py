@@ -102,4 +102,4 @@ def weighted_funnel(spark: SparkSession, data_dir: str, published_dir: str | Non
     funnel = read_records(spark, data_dir, "sales_funnel", published_dir)
     history = win_model.label_opportunities(funnel.snapshot_records(), test_from=datetime.date.max)
     model = WinModel.fit(checkpointed(history.where("won IS NOT NULL")))
-    return sales.weighted_by_stage(model.score(funnel.current_records().where(f"{win_model.WON} IS NULL")))
+    return sales.weighted_by_stage(model.score(funnel.current_records().where(F.isnull(win_model.is_won()))))

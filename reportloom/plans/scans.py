@@ -1,12 +1,13 @@
 """Bringing reports in, from upstream's endpoints or from a folder of files. Each job lands its replies once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.catalog import PAGED_REPORTS, STANDARD_CATALOG, Handling
-from reportloom.functions.money import TOTAL, total_of
+from reportloom.functions.common import aliased
+from reportloom.functions.money import total_of
 from reportloom.operators.envelope import DECODED, decode_responses
-from reportloom.operators.faults import DELIVERY_FAULT, judge_attempts
+from reportloom.operators.faults import delivery_fault, judge_attempts
 from reportloom.operators.landed import Landed
 from reportloom.operators.paging import trim_pages
 from reportloom.operators.records import typed_records
@@ -21,22 +22,20 @@ FEED_LINES = Table("lines")
 FEED_FILES = Table("files")
 FEED_QUARANTINE = Table("quarantine")
 
-_IS_PAGED = f"handling = '{Handling.PAGED.value}'"
-_FINGERPRINT = ("CAST(octet_length(body) AS BIGINT) AS body_bytes", "sha2(body, 256) AS body_sha256")
-
 
 def scan_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
     """Fetch every request for an authenticated single-reply report; returns what was sent and what came back."""
-    return _land(spark, data_dir, out_dir, scanner, f"needs_auth AND NOT {_IS_PAGED}").selectExpr(
+    sent = F.col("parameters")
+    return _land(spark, data_dir, out_dir, scanner, F.col("needs_auth") & ~_is_paged()).select(
         "run_id",
-        "parameters['script'] AS script_id",
-        "parameters['deploy'] AS deploy_id",
-        "parameters['subsidiary'] AS subsidiary_sent",
+        sent["script"].alias("script_id"),
+        sent["deploy"].alias("deploy_id"),
+        sent["subsidiary"].alias("subsidiary_sent"),
         "status",
-        *_FINGERPRINT,
-        "transport_error IS NOT NULL OR status IS NULL AS transport_failed",
+        *aliased(_fingerprint()),
+        (F.isnotnull("transport_error") | F.isnull("status")).alias("transport_failed"),
     )
 
 
@@ -44,11 +43,18 @@ def scan_paged(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
     """Fetch every request for a paged report up to its end, fault or cap; returns each page read and its outcome."""
-    catalog = read_catalog(spark, data_dir).where(lambda report: report.is_paged)
-    pages = judge_attempts(_land(spark, data_dir, out_dir, scanner, _IS_PAGED), catalog).selectExpr("*", *_FINGERPRINT)
-    outcome = "IF(ending = 'silence', 'missing_page', coalesce(fault, IF(leads_on, 'more', 'last')))"
-    return trim_pages(pages, catalog).selectExpr(
-        "run_id", "page_no", f"{outcome} AS outcome", "status", "body_bytes", "body_sha256"
+    catalog = read_catalog(spark, data_dir).handled_as(Handling.PAGED)
+    outcome = (
+        F.when(F.col("ending") == "silence", "missing_page")
+        .when(F.isnotnull("fault"), F.col("fault"))
+        .when(F.col("leads_on"), "more")
+        .otherwise("last")
+    )
+    return (
+        judge_attempts(_land(spark, data_dir, out_dir, scanner, _is_paged()), catalog)
+        .withColumns(_fingerprint())
+        .transform(trim_pages, catalog)
+        .select("run_id", "page_no", outcome.alias("outcome"), "status", "body_bytes", "body_sha256")
     )
 
 
@@ -56,16 +62,17 @@ def scan_json_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
     """Fetch every request for an open feed, unsigned and within its time limit; returns each outcome."""
-    outcome = f"""CASE ending WHEN 'silence' THEN 'missing_page' WHEN 'timeout' THEN 'timeout'
-        ELSE coalesce({DELIVERY_FAULT}, 'ok') END"""
+    outcome = (
+        F.when(F.col("ending") == "silence", "missing_page")
+        .when(F.col("ending") == "timeout", "timeout")
+        .otherwise(F.ifnull(delivery_fault(), F.lit("ok")))
+    )
+    facts = {"doc_kind": F.col("doc_kind"), **_fingerprint()}
+    if_ok = (F.when(F.col("outcome") == "ok", fact).alias(name) for name, fact in facts.items())
     return (
-        decode_responses(_land(spark, data_dir, out_dir, scanner, "NOT needs_auth"))
-        .selectExpr("run_id", f"{outcome} AS outcome", "doc_kind", *_FINGERPRINT)
-        .selectExpr(
-            "run_id",
-            "outcome",
-            *(f"IF(outcome = 'ok', {name}, NULL) AS {name}" for name in ("doc_kind", "body_bytes", "body_sha256")),
-        )
+        decode_responses(_land(spark, data_dir, out_dir, scanner, ~F.col("needs_auth")))
+        .withColumn("outcome", outcome)
+        .select("run_id", "outcome", *if_ok)
     )
 
 
@@ -73,7 +80,7 @@ def fetch_live_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
     """Fetch every request of every configured report into one ``responses`` table; returns how each run ended."""
-    runs = Landed(_land(spark, data_dir, out_dir, scanner, "true"), read_catalog(spark, data_dir)).runs()
+    runs = Landed(_land(spark, data_dir, out_dir, scanner, F.lit(True)), read_catalog(spark, data_dir)).runs()
     return _endings(runs)
 
 
@@ -101,32 +108,26 @@ def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir:
                 FEED_QUARANTINE: documents.where("NOT valid").select(*origin),
             }
         )
-    sides = ("debit", "credit")
-    totals = (
-        store.read(FEED_LINES.name)
-        .groupBy("path")
-        .agg(F.expr("count(*) AS record_count"), *(F.expr(f"{total_of(side)} AS {side}") for side in sides))
-    )
-    return (
-        store.read(FEED_FILES.name)
-        .join(totals, "path", "left")
-        .selectExpr(
-            "run_id",
-            "tenant_id",
-            "valid",
-            "IF(valid, coalesce(record_count, 0), NULL) AS record_count",
-            *(f"CAST(IF(valid, coalesce({side}, 0), NULL) AS {TOTAL}) AS {side}" for side in sides),
-        )
-    )
+    totals = {"record_count": F.count("*"), "debit": total_of("debit"), "credit": total_of("credit")}
+    per_file = store.read(FEED_LINES.name).groupBy("path").agg(*aliased(totals))
+    if_valid = (F.when(F.col("valid"), F.zeroifnull(name)).alias(name) for name in totals)
+    return store.read(FEED_FILES.name).join(per_file, "path", "left").select("run_id", "tenant_id", "valid", *if_valid)
 
 
-def _land(spark: SparkSession, data_dir: str, out_dir: str | None, scanner: Scanner | None, which: str) -> DataFrame:
+def _land(spark: SparkSession, data_dir: str, out_dir: str | None, scanner: Scanner | None, which: Column) -> DataFrame:
     endpoints = read_table(spark, data_dir, "report_catalog").where(which)
     calls = plan_calls(read_table(spark, data_dir, "report_requests"), endpoints)
     return (scanner or Scanner()).land(calls, Store(spark, out_dir))
 
 
+def _is_paged() -> Column:
+    return F.col("handling") == Handling.PAGED.value
+
+
+def _fingerprint() -> dict[str, Column]:
+    return {"body_bytes": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
+
+
 def _endings(runs: DataFrame) -> DataFrame:
-    return runs.selectExpr(
-        "run_id", "tenant_id", "report", "code IS NULL AS success", "code", "stop_page AS pages_read", "record_count"
-    )
+    success, pages_read = F.isnull("code").alias("success"), F.col("stop_page").alias("pages_read")
+    return runs.select("run_id", "tenant_id", "report", success, "code", pages_read, "record_count")

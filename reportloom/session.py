@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from reportloom.sinks.folders import Folder
+
 MAX_BROADCAST_KEYS = 1_000_000
 # Stores replies in about half the space of Spark's default codec.
 PARQUET_OPTIONS = {"compression": "zstd"}
@@ -72,11 +74,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like :func:`checkpointed`, but as a Parquet table: readers can skip partitions, and Spark knows its true size."""
-    folder = new_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table, so that Spark knows its true size."""
+    return _as_table(rows, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Hold a large intermediate result as a partitioned table in the shared folder, and remove it after the block."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    with Folder(rows.sparkSession, folder).temporary():
+        yield _as_table(rows, f"{folder}/rows", *partition_by)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -93,3 +101,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:
         rows.unpersist()
+
+
+def _as_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,12 +1,12 @@
 """A paged run as the single nested JSON document that spreadsheet clients consume."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.operators.envelope import DATA_ONLY, DOCUMENT
-from reportloom.operators.faults import ERROR_MESSAGE
+from reportloom.functions.common import quotient
+from reportloom.functions.json_text import array_of, member, object_of
+from reportloom.operators.envelope import DOCUMENT, Unwrapping
+from reportloom.operators.faults import error_message
 from reportloom.operators.landed import Landed
 from reportloom.operators.paging import follow_pages
 from reportloom.sinks.formats import Table
@@ -21,50 +21,37 @@ def build_bundles(landed: Landed) -> DataFrame:
 
     A bundle is one value, so its blocks meet in one row. The page cap bounds how many they are.
     """
-    data = f"""concat('"data":', {DATA_ONLY.json})"""
-    pages = landed.pages(
-        f"IF(fault IS NULL AND page_no <= {landed.catalog.page_cap}, "
-        f"{_object([*_as_received('chunk', 'count'), data])}, NULL) AS block",
-        f"array({', '.join(_as_received('totalRecords', 'totalChunks'))}) AS totals",
-    )
-    runs = follow_pages(
-        pages,
-        blocks=F.expr("sort_array(collect_list(IF(block IS NULL, NULL, struct(page_no, block, totals))))"),
+    block = F.struct(
+        "page_no",
+        object_of(*_as_received("chunk", "count"), member("data", Unwrapping.DATA_ONLY.text)).alias("text"),
+        F.array(*_as_received("totalRecords", "totalChunks")).alias("totals"),
     )
-    bundle = _object(
-        [
-            """'"success":true'""",
-            "blocks[stop_page - 1].totals",
-            """concat('"filesGenerated":', stop_page)""",
-            """concat('"files":[', array_join(slice(blocks.block, 1, stop_page), ','), ']')""",
-        ]
+    pages = landed.pages(block=F.when(F.isnull("fault") & (F.col("page_no") <= landed.catalog.page_cap), block))
+    stop_page, success = F.col("stop_page"), F.isnull("code")
+    bundle = object_of(
+        member("success", F.lit("true")),
+        F.element_at("blocks", stop_page).totals,
+        member("filesGenerated", stop_page.cast("string")),
+        member("files", array_of(F.slice("blocks.text", 1, stop_page))),
     )
-    return runs.selectExpr(
-        "run_id",
-        "report",
-        "code IS NULL AS success",
-        f"IF(code IS NULL, {bundle}, to_json(named_struct('error', {ERROR_MESSAGE}))) AS bundle",
+    failure = F.to_json(F.struct(error_message().alias("error")))
+    return follow_pages(pages, blocks=F.sort_array(F.collect_list("block"))).select(
+        "run_id", "report", success.alias("success"), F.when(success, bundle).otherwise(failure).alias("bundle")
     )
 
 
 def publish_bundles(bundles: DataFrame, store: Store) -> None:
     """Store bundles in a folder per range of run ids. Rebalancing keeps each task from writing into every folder."""
-    store.publish({BUNDLES: bundles.withColumn("shelf", _shelf(F.col("run_id"))).hint("rebalance", "shelf")})
+    shelved = bundles.withColumn("shelf", quotient(F.col("run_id"), RUN_IDS_PER_SHELF))
+    store.publish({BUNDLES: shelved.hint("rebalance", "shelf")})
 
 
 def find_bundle(store: Store, run_id: int) -> DataFrame:
     """One run's stored bundle. Only the folder of its shelf is read."""
-    return store.read(BUNDLES.name).where((F.col("shelf") == _shelf(F.lit(run_id))) & (F.col("run_id") == run_id))
-
-
-def _shelf(run_id: Column) -> Column:
-    return F.call_function("div", run_id, F.lit(RUN_IDS_PER_SHELF))
-
-
-def _as_received(*keys: str) -> list[str]:
-    """SQL for members of the page's document as JSON text; SQL null for those that upstream left out."""
-    return [f"""concat('"{key}":', to_json({DOCUMENT[key].variant}))""" for key in keys]
+    on_shelf = F.col("shelf") == quotient(F.lit(run_id), RUN_IDS_PER_SHELF)
+    return store.read(BUNDLES.name).where(on_shelf & (F.col("run_id") == run_id))
 
 
-def _object(members: Sequence[str]) -> str:
-    return f"concat('{{', concat_ws(',', {', '.join(members)}), '}}')"
+def _as_received(*keys: str) -> list[Column]:
+    """Members of the page's document as JSON text; SQL null for those that upstream left out."""
+    return [member(key, DOCUMENT[key].text) for key in keys]

@@ -1,6 +1,7 @@
-"""Small marker files on whatever file system Spark is configured for."""
+"""Folders and small marker files on whatever file system Spark is configured for."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,17 @@ class Folder:
         self._system.mkdirs(self._path)
         return self._system.makeQualified(self._path).toString()
 
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Make the folder for the length of a block. One that exists already is refused, and so never removed."""
+        if self._system.exists(self._path):
+            raise FileExistsError(self._path.toString())
+        self.create()
+        try:
+            yield
+        finally:
+            self._system.delete(self._path, True)
+
     def names(self) -> list[str]:
         """What lies directly in the folder; nothing if the folder does not exist."""
         if not self._system.exists(self._path):

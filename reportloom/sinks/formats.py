@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reportloom.functions.sql_text import identifier
+from reportloom.functions.common import quoted
+from reportloom.functions.json_text import member, members_of, object_of, or_null
 from reportloom.session import PARQUET_OPTIONS
 from reportloom.sinks.block_files import write_block_files
 
@@ -65,13 +66,13 @@ def read_files(spark: SparkSession, table: Table, path: str, schema: StructType)
         rows = _unnest(spark.read.text(path), table, schema)
     else:
         rows = spark.read.options(**_OPTIONS[table.format]).load(path, table.format, schema)
-    return rows.selectExpr(*map(identifier, schema.names))
+    return rows.select(*map(quoted, schema.names))
 
 
 def _write_csv(rows: DataFrame, path: str) -> None:
     names, header = [name for name in rows.columns if name not in (FILE, LINE)], io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(names)
-    cells = [F.col(identifier(name)) for name in names]
+    cells = [F.col(quoted(name)) for name in names]
     if len(cells) == 1:  # a lone null would make a blank line, which readers skip
         cells = [F.coalesce(cells[0].cast("string"), F.lit(""))]
     lines = rows.select(FILE, LINE, F.concat(F.to_csv(F.struct(*cells), _OPTIONS["csv"]), F.lit("\n")))
@@ -90,18 +91,14 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _nest(rows: DataFrame, table: Table) -> DataFrame:
-    plain = F.to_json(F.struct(*(identifier(name) for name in rows.columns if name != table.nested)), _OPTIONS["json"])
-    line = F.concat(
-        F.regexp_replace(plain, r"\}\z", ""),
-        F.lit(_member_prefix(table)),
-        F.coalesce(table.nested, F.lit("null")),
-        F.lit("}"),
-    )
+    plain = F.to_json(F.struct(*(quoted(name) for name in rows.columns if name != table.nested)), _OPTIONS["json"])
+    line = object_of(members_of(plain), member(table.nested, or_null(table.nested)))
     return rows.select(*table.partition_by, line.alias("value"))
 
 
 def _unnest(lines: DataFrame, table: Table, schema: StructType) -> DataFrame:
-    prefix = _member_prefix(table)
+    # What precedes the nested value on a line. Its bare quotes cannot occur inside a JSON string.
+    prefix = f',"{table.nested}":'
     head = F.substring_index("value", prefix, 1)
     plain_schema = StructType([column for column in schema if column.name not in (table.nested, *table.partition_by)])
     start = F.length(head) + len(prefix) + 1
@@ -112,8 +109,3 @@ def _unnest(lines: DataFrame, table: Table, schema: StructType) -> DataFrame:
         F.from_json(F.concat(head, F.lit("}")), plain_schema, _TIMESTAMPS).alias("plain"),
         F.substring("value", start, F.length("value") - start).alias(table.nested),
     ).select(*table.partition_by, "plain.*", table.nested)
-
-
-def _member_prefix(table: Table) -> str:
-    """What precedes the nested value on a line. Its bare quotes cannot occur inside a JSON string."""
-    return f',"{table.nested}":'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reportloom.catalog import Catalog, Handling, Report
-from reportloom.operators.envelope import payload_json
+from reportloom.operators.envelope import payload_text
 from reportloom.operators.matrix import matrix_json, weekly_figures
 from reportloom.operators.records import typed_records
 from reportloom.sinks.formats import Table
@@ -37,5 +37,5 @@ def report_table(good: DataFrame, report: Report) -> dict[Table, DataFrame]:
             return {Table(report.name): typed_records(good, alone, (*_OWNER, "page_no"))}
         keep = (*_OWNER, "record_count") if report.handling is Handling.DIRECTORY else _OWNER
         return {Table(report.name, "json"): typed_records(good, alone, keep)}
-    payloads = good.selectExpr(*_OWNER, "scope", "page_no", f"{payload_json(report)} AS payload")
+    payloads = good.select(*_OWNER, "scope", "page_no", payload_text(report.handling).alias("payload"))
     return {Table(report.name, "json", nested="payload"): payloads}

@@ -2,11 +2,11 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reportloom.functions.sql_text import literal
 from reportloom.session import configure
 
-_FILE_NAME = literal(r"/tenant_(-?[0-9]+)/run_(-?[0-9]+)\.json\z")
+_FILE_NAME = r"/tenant_(-?[0-9]+)/run_(-?[0-9]+)\.json\z"
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,18 +17,16 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     configure(spark)
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    contents = files.selectExpr("_metadata.file_path AS path", "try_validate_utf8(CAST(content AS STRING)) AS body")
+    contents = files.select(
+        F.col("_metadata.file_path").alias("path"), F.try_validate_utf8(F.col("content").cast("string")).alias("body")
+    )
     listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
     # The listing and the scan spell a path's scheme differently.
-    same_spelling = "regexp_replace(path, ':/+', ':/') AS location"
-    unread = listed.selectExpr("path", same_spelling).join(contents.selectExpr(same_spelling), "location", "left_anti")
-    return (
-        contents.select("path", "body")
-        .union(unread.selectExpr("path", "'' AS body"))
-        .selectExpr(
-            "path",
-            f"try_cast(regexp_extract(path, {_FILE_NAME}, 1) AS BIGINT) AS tenant_id",
-            f"try_cast(regexp_extract(path, {_FILE_NAME}, 2) AS BIGINT) AS run_id",
-            "body",
-        )
+    location = F.regexp_replace("path", ":/+", ":/").alias("location")
+    unread = listed.select("path", location).join(contents.select(location), "location", "left_anti")
+    return contents.union(unread.select("path", F.lit(""))).select(
+        "path",
+        F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("tenant_id"),
+        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("run_id"),
+        "body",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.catalog import STANDARD_CATALOG, Report
-from reportloom.functions.sql_text import identifier
+from reportloom.functions.common import column
 from reportloom.operators.keys import RUN, SERIES, SERIES_ORDER
 from reportloom.operators.landed import IS_SNAPSHOT, Landed
 from reportloom.operators.ordering import last_per_group
@@ -33,12 +33,12 @@ class Published:
         return self._keyed(last_per_group(self.snapshots(), SERIES, SERIES_ORDER))
 
     def _keyed(self, runs: DataFrame) -> DataFrame:
-        records = self.store.read(self.report.name).selectExpr(
+        records = self.store.read(self.report.name).select(
             "run_id",
-            "page_no" if self.report.is_paged else "1 AS page_no",
+            "page_no" if self.report.is_paged else F.lit(1).alias("page_no"),
             "pos",
-            *map(identifier, self.report.columns),
-            f"CAST({identifier(self.report.record_id.name)} AS STRING) AS record_id",
+            *map(column, self.report.columns),
+            column(self.report.record_id.name).cast("string").alias("record_id"),
         )
         return last_of_each_id(records.join(runs.select(*RUN), "run_id"))
 

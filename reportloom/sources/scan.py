@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reportloom.catalog import CHUNK_SIZE, FEED_TIMEOUT_MS, MAX_PAGES, Handling
-from reportloom.operators.columns import ASKED_SUBSIDIARY
+from reportloom.operators.columns import asked_subsidiary
 from reportloom.operators.envelope import DOCUMENT, decode_responses
-from reportloom.operators.faults import DELIVERY_FAULT
+from reportloom.operators.faults import delivery_fault
+from reportloom.operators.keys import REQUEST
 from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
@@ -81,44 +82,41 @@ def plan_calls(requests: DataFrame, endpoints: DataFrame) -> DataFrame:
     may bring its own ``page_no`` and ``follow``, as a refetch plan does; otherwise it reads a whole run.
     """
     if "page_no" not in requests.columns:
-        requests = requests.selectExpr("*", "1 AS page_no", "true AS follow")
-    is_paged = f"handling = '{Handling.PAGED.value}'"
+        requests = requests.withColumns({"page_no": F.lit(1), "follow": F.lit(True)})
+    is_paged = F.col("handling") == Handling.PAGED.value
     # The names that upstream's report scripts take; each page adds its own `chunk`.
-    parameters = f"""map(
-        'script', script_id,
-        'deploy', deploy_id,
-        'subsidiary', IF(takes_subsidiary, {ASKED_SUBSIDIARY}, NULL),
-        'chunkSize', IF({is_paged}, CAST(coalesce(chunk_size, {CHUNK_SIZE}) AS STRING), NULL))"""
+    parameters = {
+        "script": F.col("script_id"),
+        "deploy": F.col("deploy_id"),
+        "subsidiary": F.when(F.col("takes_subsidiary"), asked_subsidiary()),
+        "chunkSize": F.when(is_paged, F.ifnull("chunk_size", F.lit(CHUNK_SIZE))).cast("string"),
+    }
+    by_name = F.map_from_arrays(F.lit(list(parameters)), F.array(*parameters.values()))
+    page_cap = F.ifnull("max_chunks", F.lit(MAX_PAGES))
     # The catalog has one row per kind of report, however many runs there are.
-    return requests.join(F.broadcast(endpoints), "report").selectExpr(
-        "run_id",
-        "tenant_id",
-        "report",
-        "subsidiary",
-        "requested_at",
+    return requests.join(F.broadcast(endpoints), "report").select(
+        *REQUEST,
         "endpoint",
         "needs_auth",
-        f"coalesce(timeout_ms, IF(needs_auth, NULL, {FEED_TIMEOUT_MS})) AS timeout_ms",
-        f"map_filter({parameters}, (name, value) -> value IS NOT NULL) AS parameters",
-        f"{is_paged} AS is_paged",
+        F.ifnull("timeout_ms", F.when(~F.col("needs_auth"), FEED_TIMEOUT_MS)).alias("timeout_ms"),
+        F.map_filter(by_name, lambda _, value: F.isnotnull(value)).alias("parameters"),
+        is_paged.alias("is_paged"),
         "page_no",
-        f"IF({is_paged} AND follow, coalesce(max_chunks, {MAX_PAGES}), page_no) AS last_page",
+        F.when(is_paged & F.col("follow"), page_cap).otherwise(F.col("page_no")).alias("last_page"),
     )
 
 
 def _calls_after(first_pages: DataFrame, calls: DataFrame) -> DataFrame:
     """One call per page that a first page announces. ``totalChunks`` is only a hint, so the last call reads on."""
-    announcing = decode_responses(first_pages).selectExpr(
-        "run_id",
-        "page_no",
-        f"IF({DELIVERY_FAULT} IS NULL AND {DOCUMENT['hasNextChunk'].is_truthy}, "
-        f"coalesce({DOCUMENT['totalChunks'].whole_number('int')}, 0), NULL) AS announced",
-    )
+    leads_on = F.isnull(delivery_fault()) & DOCUMENT["hasNextChunk"].is_truthy
+    announced = F.when(leads_on, F.zeroifnull(DOCUMENT["totalChunks"].whole_number("int")))
+    announcing = checkpointed(decode_responses(first_pages).select("run_id", "page_no", announced.alias("announced")))
+    page_no, last_page = F.col("page_no"), F.col("last_page")
     return (
-        calls.where("page_no < last_page")
-        .join(checkpointed(announcing).where("announced IS NOT NULL"), ["run_id", "page_no"])
-        .withColumn("expected_end", F.expr("least(greatest(announced, page_no + 1), last_page)"))
-        .withColumn("page_no", F.expr("explode(sequence(page_no + 1, expected_end))"))
-        .withColumn("last_page", F.expr("IF(page_no = expected_end, last_page, page_no)"))
+        calls.where(page_no < last_page)
+        .join(announcing.where(F.isnotnull("announced")), ["run_id", "page_no"])
+        .withColumn("expected_end", F.least(F.greatest("announced", page_no + 1), last_page))
+        .withColumn("page_no", F.explode(F.sequence(page_no + 1, "expected_end")))
+        .withColumn("last_page", F.when(page_no == F.col("expected_end"), last_page).otherwise(page_no))
         .select(calls.columns)
     )

@@ -1,9 +1,10 @@
 """Tables that always show the last snapshot's word: partner directories and cash-inflow cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reportloom.functions.money import round_cents
 from reportloom.operators import paging
+from reportloom.operators.columns import round_amounts
 from reportloom.operators.faults import VERDICT, collect_errors
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE, SERIES_ORDER
 from reportloom.operators.landed import Landed
@@ -27,36 +28,37 @@ def partner_directory(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``directories``. A tenant's current partners are one row, so they are replaced all at once."""
     landed = Landed(batch).only("partners")
     layout = RecordLayout(landed.catalog)
-    columns = ", ".join(f"{slot.typed} AS {field.name}" for slot, field in layout.fields["partners"].items())
-    partners = f"transform({layout.array}, record -> struct({columns}))"
-    _keep_latest(landed, f"array(struct({partners} AS partners))", DIRECTORIES, store, load)
+
+    def partner(record: Column) -> Column:
+        return F.struct(*(slot.typed(record).alias(field.name) for slot, field in layout.fields["partners"].items()))
+
+    directory = F.struct(F.transform(layout.records, partner).alias("partners"))
+    _keep_latest(landed, F.array(directory), DIRECTORIES, store, load)
 
 
 def read_directory(store: Store) -> DataFrame:
     """The stored directories, one row per partner."""
-    partners = store.read(DIRECTORIES.name).selectExpr("*", "posexplode(partners) AS (pos, partner)")
+    partners = store.read(DIRECTORIES.name).select("*", F.posexplode("partners").alias("pos", "partner"))
     return partners.select("tenant_id", "pos", "run_id", "partner.*")
 
 
 def cash_inflow_cells(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``cells``: the latest figures for every subsidiary and week. Weeks that newer runs omit stay."""
-    amounts = ", ".join(f"{round_cents(f'period.{name}')} AS {name}" for name in AMOUNTS)
-    cells = f"transform(periods, period -> struct(period.week_start AS week_start, {amounts}))"
-    _keep_latest(Landed(batch).only("cash_inflow"), cells, CELLS, store, load)
+    _keep_latest(Landed(batch).only("cash_inflow"), F.col("periods"), CELLS, store, load)
 
 
 def read_cells(store: Store) -> DataFrame:
-    """The stored cells, each with the run that it came from."""
-    return store.read(CELLS.name).select(*CELLS.key, "run_id", *AMOUNTS)
+    """The stored cells rounded to cents, each with the run that it came from."""
+    return round_amounts(store.read(CELLS.name), AMOUNTS).select(*CELLS.key, "run_id", *AMOUNTS)
 
 
-def _keep_latest(landed: Landed, entries: str, table: Table, store: Store, load: Load) -> None:
+def _keep_latest(landed: Landed, entries: Column, table: Table, store: Store, load: Load) -> None:
     """Keep, for each key of ``table``, the entry of the last snapshot that has one; and keep ``errors``.
 
-    ``entries`` is SQL for a reply's array of entries. New ones compete with the stored ones alone. A
+    ``entries`` is a reply's array of entries. New ones compete with the stored ones alone. A
     tenant's older attempts are read only if a retry has superseded the attempt behind a stored entry.
     """
-    attempts = landed.pages(f"IF(fault IS NULL AND NOT declined, {entries}, NULL) AS entries")
+    attempts = landed.pages(entries=F.when(F.isnull("fault") & ~F.col("declined"), entries))
     load.write({ATTEMPTS: attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries")})
     arrived = load.read(ATTEMPTS.name)
     if table.name in store.table_names():
@@ -74,8 +76,9 @@ def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
     held = checkpointed(
         store.read(table.name)
         .join(counted.select("tenant_id"), "tenant_id", "left_semi")
-        .join(counted.selectExpr("run_id", "response_id AS counted_id"), "run_id", "left")
-        .selectExpr(*table.key, *_ENTRY_ORDER, "coalesce(counted_id = response_id, true) AS stands")
+        .join(counted.select("run_id", F.col("response_id").alias("counted_id")), "run_id", "left")
+        .withColumn("stands", F.isnull("counted_id") | (F.col("counted_id") == F.col("response_id")))
+        .select(*table.key, *_ENTRY_ORDER, "stands")
     )
     withdrawn = held.where("NOT stands")
     if not withdrawn.isEmpty():
@@ -87,8 +90,8 @@ def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
 
 
 def _entries(attempts: DataFrame) -> DataFrame:
-    exploded = attempts.selectExpr(*_OWNER, *SERIES_ORDER, "response_id", "posexplode(entries) AS (entry_no, entry)")
-    return exploded.selectExpr("* EXCEPT (entry)", "entry.*")
+    exploded = attempts.select("*", F.posexplode("entries").alias("entry_no", "entry"))
+    return exploded.select(*_OWNER, *_ENTRY_ORDER, "response_id", "entry.*")
 
 
 def _winners(entries: DataFrame, table: Table) -> DataFrame:

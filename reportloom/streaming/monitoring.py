@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.catalog import PAGED_REPORTS
+from reportloom.functions.common import aliased
 from reportloom.operators import paging
 from reportloom.operators.envelope import decode_responses
-from reportloom.operators.faults import DELIVERY_FAULT, VERDICT
+from reportloom.operators.faults import VERDICT, delivery_fault
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
 from reportloom.operators.landed import Landed
 from reportloom.sinks.formats import Table
@@ -21,6 +22,8 @@ ALERTS = Table("alerts", key=("run_id",))
 
 REPLY_DEADLINE_SECONDS = 600
 
+_REQUEST = ("run_id", "tenant_id", "report", "requested_at")
+
 
 def assemble_runs(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``run_states``: each paged run is complete, failed, or waiting for a page. A retry can change any state."""
@@ -29,43 +32,44 @@ def assemble_runs(batch: DataFrame, store: Store, load: Load) -> None:
     arrived = load.read(ATTEMPTS.name)
     known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
     runs = paging.run_outcomes(paging.latest_attempts(known, landed.catalog), landed.catalog)
-    state = "CASE WHEN code IS NULL THEN 'complete' WHEN code = 'missing_page' THEN 'waiting' ELSE 'failed' END"
-    states = runs.selectExpr("run_id", "report", f"{state} AS run_state", "code", "stop_page", "record_count")
+    state = F.when(F.isnull("code"), "complete").when(F.col("code") == "missing_page", "waiting").otherwise("failed")
+    states = runs.select("run_id", "report", state.alias("run_state"), "code", "stop_page", "record_count")
     load.write({RUN_STATES: states})
 
 
 def hourly_health(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``hours``: attempts, faults, bytes and the slowest call per report and hour. Late rows correct theirs."""
-    measured = decode_responses(batch).selectExpr(
-        "response_id", "report", "fetched_at", "elapsed_ms", f"{DELIVERY_FAULT} AS fault", "octet_length(body) AS bytes"
+    measured = (
+        decode_responses(batch)
+        .withColumns({"fault": delivery_fault(), "bytes": F.octet_length("body")})
+        .select("response_id", "report", "fetched_at", "elapsed_ms", "fault", "bytes")
     )
     append_unseen(measured, ATTEMPTS, store, load)
     counters = {
-        "attempts": "count(*)",
-        "transport_faults": "count_if(fault = 'transport')",
-        "http_faults": "count_if(fault = 'http')",
-        "json_faults": "count_if(fault = 'invalid_json')",
-        "body_bytes": "coalesce(sum(bytes), 0)",
+        "attempts": F.count("*"),
+        "transport_faults": F.count_if(F.col("fault") == "transport"),
+        "http_faults": F.count_if(F.col("fault") == "http"),
+        "json_faults": F.count_if(F.col("fault") == "invalid_json"),
+        "body_bytes": F.zeroifnull(F.sum("bytes")),
     }
     # date_trunc would pass through the session's time zone.
-    hour = "CAST(CAST(fetched_at AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(fetched_at))"
+    hour_start = F.to_date("fetched_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("fetched_at"))
     added = (
         load.read(ATTEMPTS.name)
-        .groupBy("report", F.expr(f"{hour} AS hour_start"))
-        .agg(*(F.expr(sql).alias(name) for name, sql in counters.items()), F.expr("max(elapsed_ms) AS max_elapsed_ms"))
+        .groupBy("report", hour_start.alias("hour_start"))
+        .agg(*aliased(counters), F.max("elapsed_ms").alias("max_elapsed_ms"))
     )
     hours = (
         added.unionByName(store.history(HOURS.name, added, HOURS.key))
         .groupBy(*HOURS.key)
-        .agg(*(F.sum(name).alias(name) for name in counters), F.expr("max(max_elapsed_ms) AS max_elapsed_ms"))
+        .agg(*(F.sum(name).alias(name) for name in counters), F.max("max_elapsed_ms").alias("max_elapsed_ms"))
     )
     load.write({HOURS: hours})
 
 
 def requests_and_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The two streams as one, for :func:`unanswered_requests`. A request is a row without ``fetched_at``."""
-    run = ("run_id", "tenant_id", "report", "requested_at")
-    return requests.select(*run).unionByName(responses.select(*run, "fetched_at"), allowMissingColumns=True)
+    return requests.select(*_REQUEST).unionByName(responses.select(*_REQUEST, "fetched_at"), allowMissingColumns=True)
 
 
 def unanswered_requests(batch: DataFrame, store: Store, load: Load) -> None:
@@ -74,25 +78,19 @@ def unanswered_requests(batch: DataFrame, store: Store, load: Load) -> None:
     Either side may arrive first, and a timely reply that lands late withdraws the alert. A request is
     listed from the moment it arrives; a pager should wait for its ``due_at``.
     """
-    run = ("run_id", "tenant_id", "report", "requested_at")
-    sightings = batch.groupBy(*run).agg(
-        F.expr("any(fetched_at IS NULL) AS is_requested"), F.expr("min(fetched_at) AS first_fetched_at")
+    sightings = batch.groupBy(*_REQUEST).agg(
+        F.bool_or(F.isnull("fetched_at")).alias("is_requested"), F.min("fetched_at").alias("first_fetched_at")
     )
     load.write({SIGHTINGS: sightings})
     arrived = load.read(SIGHTINGS.name)
+    first_reply = F.col("first_fetched_at")
     alerts = (
         arrived.unionByName(store.history(SIGHTINGS.name, arrived, ["run_id"], "requested_at"))
-        .groupBy(*run)
-        .agg(F.expr("any(is_requested) AS is_requested"), F.expr("min(first_fetched_at) AS first_fetched_at"))
-        .selectExpr("*", f"requested_at + INTERVAL {REPLY_DEADLINE_SECONDS} SECONDS AS due_at")
-        .where("is_requested AND (first_fetched_at IS NULL OR first_fetched_at > due_at)")
-        .selectExpr(
-            "run_id",
-            "tenant_id",
-            "report",
-            "IF(first_fetched_at IS NULL, 'unanswered', 'slow') AS verdict",
-            "first_fetched_at",
-            "due_at",
-        )
+        .groupBy(*_REQUEST)
+        .agg(F.bool_or("is_requested").alias("is_requested"), F.min(first_reply).alias("first_fetched_at"))
+        .withColumn("due_at", F.col("requested_at") + F.make_dt_interval(secs=F.lit(REPLY_DEADLINE_SECONDS)))
+        .withColumn("verdict", F.when(F.isnull(first_reply), "unanswered").when(first_reply > F.col("due_at"), "slow"))
+        .where("is_requested AND verdict IS NOT NULL")
+        .select("run_id", "tenant_id", "report", "verdict", first_reply, "due_at")
     )
     load.write({ALERTS: with_deletes(alerts, arrived.select("run_id"))})

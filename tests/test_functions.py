@@ -10,10 +10,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from reportloom.functions.common import column
 from reportloom.functions.field_types import FIELD_TYPES
+from reportloom.functions.json_text import array_of, member, members_of, object_of
 from reportloom.functions.money import round_cents
-from reportloom.functions.sql_text import identifier, literal
 from reportloom.operators.envelope import DOCUMENT, decode_responses
 from tests.brute_force import values
 from tests.odd_sample import BROKEN_BODIES, FALSY, ODD_TEXTS, ODD_VALUES, TRUTHY
@@ -27,12 +29,12 @@ json_values = st.recursive(
 
 def on_documents(spark, bodies, expression):
     decoded = decode_responses(spark.createDataFrame(pa.table({"body": pa.array(bodies, pa.string())})))
-    return [row[0] for row in decoded.selectExpr(expression).collect()]
+    return [row[0] for row in decoded.select(expression).collect()]
 
 
 def rounded_by_spark(spark, amounts):
     frame = spark.createDataFrame(pa.table({"amount": pa.array(amounts, pa.float64())}))
-    return frame.selectExpr(round_cents("amount")).toArrow().column(0).to_pylist()
+    return frame.select(round_cents(frame.amount)).toArrow().column(0).to_pylist()
 
 
 def test_rounding_follows_the_binary_value(spark):
@@ -63,7 +65,7 @@ def test_nearly_json_is_invalid(spark):
 def test_validity_agrees_with_a_strict_parser(spark, cases):
     bodies = [json.dumps(value)[: -cut or None] + junk for value, junk, cut in cases]
     expected = [None if (doc := values.parse(body)) is values.INVALID else values.kind(doc) for body in bodies]
-    assert on_documents(spark, bodies, "IF(valid, doc_kind, NULL)") == expected
+    assert on_documents(spark, bodies, F.when(F.col("valid"), F.col("doc_kind"))) == expected
 
 
 def test_last_value_of_a_repeated_key_wins(spark):
@@ -101,7 +103,16 @@ def test_field_types_match_brute_force(spark, field_type):
     assert on_documents(spark, bodies, FIELD_TYPES[field_type](DOCUMENT)) == expected
 
 
-def test_quoting_round_trips(spark):
-    texts = [*ODD_TEXTS, "it's", "a`b", "\\'", "\\u0041", "${spark.app.name}", "%_\\%"]
-    assert list(spark.sql(f"SELECT {', '.join(map(literal, texts))}").first()) == texts
-    assert spark.range(1).selectExpr(f"1 AS {identifier('a`b. c')}").columns == ["a`b. c"]
+def test_odd_names_survive_as_columns_and_as_json_keys(spark):
+    texts = [*ODD_TEXTS, "it's", "a`b. c", "\\'", "\\u0041", "${spark.app.name}", "%_\\%"]
+    row = spark.createDataFrame([texts], texts)
+    assert list(row.select(*map(column, texts)).first()) == texts
+    keyed = object_of(*(member(text, F.lit("1")) for text in texts))
+    assert list(json.loads(row.select(keyed).first()[0])) == texts
+
+
+def test_json_text_keeps_order_and_leaves_out_sql_nulls(spark):
+    nothing = F.lit(None).cast("string")
+    elements = array_of(F.lit(["1", "null"]), nothing)
+    members = member("z", elements), member("gone", nothing), members_of(F.lit('{"a":{}}'))
+    assert spark.range(1).select(object_of(*members)).first()[0] == '{"z":[1,null],"a":{}}'

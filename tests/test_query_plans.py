@@ -28,9 +28,10 @@ AS_IF_HUGE = {
 
 
 def plan_of(frame):
+    """The current physical plan. Subqueries print an initial plan too; the query's own comes last."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return printed.getvalue().rsplit("== Initial Plan ==", 1)[0]
 
 
 def shuffled_columns(frame):

@@ -93,7 +93,8 @@ def test_signature_base_matches_the_example_in_the_standard():
 
 
 def test_every_request_is_signed_afresh_over_exactly_what_is_sent(spark, sample, tmp_path):
-    for report, subsidiary in [("customers", "5"), ("cash_inflow", ""), ("purchase_orders", " 2&ñ"), ("partners", "5")]:
+    asked = {"customers": "5", "cash_inflow": "", "purchase_orders": " 2&ñ", "partners": "5"}
+    for report, subsidiary in asked.items():
         sample.run(report, subsidiary=subsidiary)
     sample.run("general_ledger")
     scans.fetch_live_reports(spark, sample.save(tmp_path), tmp_path / "out", scanner(echoing(pages=2)))
