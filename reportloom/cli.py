@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from types import ModuleType
@@ -18,7 +19,7 @@ from reportloom.streaming import jobs as streaming_jobs
 Job = Callable[..., Any]
 
 _PREVIEW_ROWS = 20
-_SCANNER_OPTIONS = ("max_in_flight", "max_per_tenant", "prefetch")
+_SCANNER_OPTIONS = ("max_in_flight", "max_per_tenant", "prefetch", "retries")
 
 
 def batch_jobs() -> dict[str, Job]:
@@ -30,6 +31,8 @@ def batch_jobs() -> dict[str, Job]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reportloom").setLevel(logging.INFO)
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
     if "max_in_flight" in options:
         options["scanner"] = Scanner(**{name: options.pop(name) for name in _SCANNER_OPTIONS})
@@ -72,6 +75,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--max-in-flight", type=int, help="requests in flight at once, over all tenants")
         command.add_argument("--max-per-tenant", type=int, help="requests in flight at once for one tenant")
         command.add_argument("--prefetch", action="store_true", help="fetch the pages of a run side by side")
+        command.add_argument("--retries", type=int, default=0, help="further tries after throttling or an outage")
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name)
     else:

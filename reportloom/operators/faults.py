@@ -23,6 +23,9 @@ FAULT_MESSAGES = {
 # The figures that upstream claims on a page, and their column types.
 CLAIMS = {"chunk": "int", "count": "bigint", "totalRecords": "bigint", "totalChunks": "int"}
 
+# The handlings whose clients expect `"success": false` beside an error.
+_ERRORS_WITH_SUCCESS = (Handling.DIRECTORY, Handling.DATA_ONLY, Handling.SINGLE_ROW, Handling.UNCHANGED)
+
 VERDICT = ("fault", "detail", "leads_on", "declined", "record_count", *CLAIMS)
 
 
@@ -70,6 +73,15 @@ def error_message() -> Column:
     return F.concat_ws(": ", page, lookup(FAULT_MESSAGES, F.col("code")), "detail")
 
 
+def error_object(catalog: Catalog) -> Column:
+    """A failed run as JSON text for its client: upstream's own words where they are passed on, else our message."""
+    is_directory = catalog.report_is(lambda report: report.handling is Handling.DIRECTORY)
+    passed_on = (F.col("code") == "http") | ((F.col("code") == "upstream") & is_directory)
+    error = F.ifnull(F.when(passed_on, F.col("detail")), error_message())
+    success = F.when(catalog.report_is(lambda report: report.handling in _ERRORS_WITH_SUCCESS), False)
+    return F.to_json(F.struct(success.alias("success"), error.alias("error")), {"ignoreNullFields": "true"})
+
+
 @built_once
 def delivery_fault() -> Column:
     """The faults that any decoded reply can have, whatever its report."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +23,34 @@ IS_SNAPSHOT = "code IS NULL AND NOT declined"
 class Landed:
     """Rows in the ``responses`` schema, with the catalog that says how to read them.
 
-    ``derived`` arguments are further columns over the decoded reply. They are computed before the
-    first shuffle, so a job moves their values instead of whole replies.
+    Replies are judged where they are read, so a job that needs no records shuffles only verdicts and its
+    ``derived`` columns, which are computed from the decoded reply. Other jobs start from :meth:`counted`.
     """
 
     responses: DataFrame
     catalog: Catalog = STANDARD_CATALOG
+    is_counted: bool = False
 
     def only(self, *reports: str) -> Landed:
         """The responses of the named reports."""
-        return Landed(self.responses.where(F.col("report").isin(*reports)), self.catalog.only(*reports))
+        responses = self.responses.where(F.col("report").isin(*reports))
+        return replace(self, responses=responses, catalog=self.catalog.only(*reports))
+
+    def counted(self) -> Landed:
+        """Only the attempt that counts for each page, chosen before any reply is decoded.
+
+        This shuffles whole replies, which a job that keeps their content must do anyway. In return, retries
+        and copies are never decoded, and decoding is spread evenly however the input files are laid out.
+        """
+        if self.is_counted:
+            return self
+        return Landed(paging.latest_attempts(self.responses, self.catalog), self.catalog, is_counted=True)
 
     def for_subsidiary(self, subsidiary: str | None) -> Landed:
         """The runs whose latest attempt asked for one subsidiary; None and "" mean the default one."""
-        scoped = with_scope(paging.latest_attempts(self.responses, self.catalog), self.catalog)
-        return Landed(filter_subsidiary(scoped, subsidiary, "scope").drop("scope"), self.catalog)
+        counted = self.counted()
+        chosen = filter_subsidiary(with_scope(counted.responses, self.catalog), subsidiary, "scope")
+        return replace(counted, responses=chosen.drop("scope"))
 
     def attempts(self, **derived: Column) -> DataFrame:
         """Every delivery, judged on its own."""
@@ -45,7 +58,8 @@ class Landed:
 
     def pages(self, **derived: Column) -> DataFrame:
         """The attempt that counts for each page."""
-        return paging.latest_attempts(self.attempts(**derived), self.catalog)
+        attempts = self.attempts(**derived)
+        return attempts if self.is_counted else paging.latest_attempts(attempts, self.catalog)
 
     def good_pages(self, **derived: Column) -> DataFrame:
         """The pages read by good runs."""
@@ -65,17 +79,17 @@ class Landed:
 
     def snapshot_records(self) -> DataFrame:
         """The keyed records of all snapshots."""
-        return keyed_records(self.snapshot_pages(), self.catalog)
+        return keyed_records(self.counted().snapshot_pages(), self.catalog)
 
     def current_snapshots(self) -> DataFrame:
         """The last snapshot of every series."""
         return last_per_group(self.snapshots(), SERIES, SERIES_ORDER)
 
-    def current_pages(self, **derived: Column) -> DataFrame:
+    def current_pages(self) -> DataFrame:
         """The pages of the last snapshot of every series."""
         if self.catalog.has_paged:
-            return self.pages_of(self.current_snapshots()).withColumns(derived)
-        return last_per_group(self.snapshot_pages(**derived), SERIES, SERIES_ORDER)
+            return self.pages_of(self.current_snapshots())
+        return last_per_group(self.counted().snapshot_pages(), SERIES, SERIES_ORDER)
 
     def current_records(self) -> DataFrame:
         """The keyed records of the last snapshot of every series."""
@@ -85,4 +99,4 @@ class Landed:
         """The pages read by the given run outcomes. Only these replies are decoded."""
         wanted = broadcast_if_few(runs.select("run_id", "stop_page"))
         read = self.responses.join(wanted, "run_id").where("page_no <= stop_page")
-        return judge_attempts(paging.latest_attempts(read, self.catalog), self.catalog)
+        return replace(self, responses=read).counted().pages()

@@ -54,9 +54,10 @@ def follow_pages(pages: DataFrame, **also: Column) -> DataFrame:
 
 def trim_pages(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """Keep the pages that their run reads, a final faulty one included, and add ``run_is_good``."""
-    if not catalog.has_paged:
-        return pages.withColumn("run_is_good", F.isnull("fault"))
     run, page_no, leads_on = Window.partitionBy("run_id"), F.col("page_no"), F.col("leads_on")
+    if not catalog.has_paged:
+        # A run is one row here. The window keeps Spark from pushing later filters down and so parsing again.
+        return pages.withColumn("run_is_good", F.count("fault").over(run) == 0)
     return (
         pages.where(page_no <= catalog.page_cap)
         .withColumns(

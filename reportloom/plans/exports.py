@@ -1,4 +1,4 @@
-"""Files for spreadsheet and BI clients: JSON payloads, nested bundles and CSV blocks."""
+"""Files for spreadsheet and BI clients: JSON payloads, nested bundles, whole replies and CSV blocks."""
 
 import math
 from functools import reduce
@@ -17,6 +17,7 @@ from reportloom.operators.records import typed_records
 from reportloom.session import cached
 from reportloom.sinks.bundles import BUNDLES, build_bundles, publish_bundles
 from reportloom.sinks.formats import FILE, LINE, Table
+from reportloom.sinks.replies import REPLIES, build_replies
 from reportloom.sinks.report_tables import MANIFEST, SUMMARY
 from reportloom.sinks.store import FULL, Store
 from reportloom.sources.tables import read_declared, read_landed, read_table
@@ -34,7 +35,8 @@ _PAGE_FILE, _PAGE_NUMBERS = "tenant_%d/run_%d_page_%d.csv", r"/tenant_(-?\d+)/ru
 def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the payloads of the pass-through reports as JSON lines, a folder per report; returns the lines."""
     reports = STANDARD_CATALOG.handled_as(*_PASSED_THROUGH)
-    good = read_landed(spark, data_dir, *reports.names).good_pages(payload=reports.per_handling(payload_text))
+    landed = read_landed(spark, data_dir, *reports.names).counted()
+    good = landed.good_pages(payload=reports.per_handling(payload_text))
     store = Store(spark, out_dir).publish({PAYLOADS: good.select("run_id", "report", "payload")})
     value = Json(F.col("value"))
     member_count = F.ifnull(value.length, value.key_count)
@@ -59,6 +61,15 @@ def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def write_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export every run of every report as the finished reply to its client, so existing workbooks need no change.
+
+    A good run has status 200 and its matrix, directory, bundle or payload; a failed one has status 500
+    and an error object. Stored as JSON lines in ``replies``, a folder per report; returns a row per line.
+    """
+    return Store(spark, out_dir).publish({REPLIES: build_replies(read_landed(spark, data_dir))}).read(REPLIES.name)
+
+
 def write_chunk_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each tenant's current paged extracts as one CSV file per non-empty page; returns a row per file.
 

@@ -1,5 +1,7 @@
 """Keeping stored paged extracts up to date as late pages and retries land."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, with_deletes
 from reportloom.sources.tables import read_declared
 
+log = logging.getLogger(__name__)
+
 # Judged attempts with their replies: a later load may turn any failed run good.
 ATTEMPTS = Table("attempts")
 
@@ -33,9 +37,10 @@ def apply_load(store: Store, landed: Landed, name: str) -> None:
     that was stopped left nothing visible, so a schedule of loads can simply be run again.
     """
     if store.has_load(name):
+        log.info("skipped load %s, which %s already has", name, store.root)
         return
     with store.load(name) as load:
-        load.write({ATTEMPTS: landed.pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "body")})
+        load.write({ATTEMPTS: landed.counted().pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "body")})
         arrived = load.read(ATTEMPTS.name)
         earlier = store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at")
         revisited = checkpointed(earlier.select("run_id").distinct())

@@ -38,7 +38,7 @@ def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the runs: ``errors`` gets each failed run's first fault, ``good_responses`` the pages of the others."""
-    landed = read_landed(spark, data_dir)
+    landed = read_landed(spark, data_dir).counted()
     with cached(landed.pages().select(*landed.responses.columns, "scope", *VERDICT)) as pages:
         store = Store(spark, out_dir).publish(
             {
@@ -83,14 +83,14 @@ def wrap_single_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every good directory run as raw JSON, with the labels that typing would drop."""
-    landed = _handled_as(spark, data_dir, Handling.DIRECTORY)
+    landed = _handled_as(spark, data_dir, Handling.DIRECTORY).counted()
     elements, record = records.explode_records(landed.good_pages(), landed.catalog), Json(F.col("record"))
     return elements.select("run_id", "pos", record.kind.alias("record_kind"), record.text.alias("record"))
 
 
 def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each record of every good paged run lies, in upstream's order and with repeats kept."""
-    landed = read_declared(spark, data_dir, *PAGED_REPORTS)
+    landed = read_declared(spark, data_dir, *PAGED_REPORTS).counted()
     found = records.identified_records(landed.good_pages(), landed.catalog.with_only_fields())
     return found.select("run_id", "page_no", "pos", "report", "record_id")
 
@@ -100,5 +100,5 @@ def _handled_as(spark: SparkSession, data_dir: str, *handlings: Handling) -> Lan
 
 
 def _payloads(landed: Landed, unwrap: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    pages = paging.latest_attempts(unwrap(landed.attempts()), landed.catalog)
+    pages = unwrap(landed.counted().pages())
     return paging.good_pages(pages, landed.catalog).select("run_id", "report", "payload_kind", "payload")

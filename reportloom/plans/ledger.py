@@ -15,4 +15,4 @@ def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_unbalanced_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every delivered feed that do not balance, which shows repeated, lost or unreadable lines."""
     landed = read_declared(spark, data_dir, "general_ledger")
-    return ledger.unbalanced_entries(typed_records(landed.snapshot_pages(), landed.catalog))
+    return ledger.unbalanced_entries(typed_records(landed.counted().snapshot_pages(), landed.catalog))

@@ -20,7 +20,7 @@ from reportloom.sources.tables import read_declared, read_landed
 
 CUSTOMERS = Table("customers", key=("tenant_id", "customer_id"))
 CURRENT_EXTRACTS = Table("current_extracts", key=("tenant_id",))
-ITEM_SALES = Table("item_sales")
+ITEM_SALES = Table("item_sales", key=("tenant_id", "line_ref"))
 
 _CHANGE_FEED_REPORTS = ("customers", "sales_orders", "general_ledger")
 
@@ -100,22 +100,26 @@ def item_sales_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def upsert_item_sales(store: Store, landed: Landed) -> None:
-    """Merge one report's current lines into the stored ones. The later request wins a line whole; none is deleted."""
+    """Merge one report's current lines into the stored ones. The later request wins a line whole; none is deleted.
+
+    Only the report's own lines are written, however large the stored table has grown.
+    """
     (report,) = landed.catalog
-    key = ("tenant_id", "line_ref")
-    values = [*(name for name in report.columns if name not in key), *SERIES_ORDER]
-    lines = landed.current_records().select(*key, *values, F.array("report").alias("sources"))
+    key = list(ITEM_SALES.key)
+    line = F.struct(*(name for name in report.columns if name not in key), *SERIES_ORDER)
+    lines = landed.current_records().select(*key, line.alias("line"), F.array("report").alias("sources"))
     if ITEM_SALES.name in store.table_names():
-        lines = (
-            lines.unionByName(store.read(ITEM_SALES.name))
-            .groupBy(*key)  # at most one new and one stored row
-            .agg(
-                F.max_by(F.struct(*values), F.struct(*SERIES_ORDER)).alias("line"),
-                F.sort_array(F.array_union(F.min("sources"), F.max("sources"))).alias("sources"),
-            )
-            .select(*key, "line.*", "sources")
+        stored = store.read(ITEM_SALES.name).select(*key, line.alias("held"), F.col("sources").alias("held_sources"))
+        held_order, new_order = (F.struct(*(f"{side}.{name}" for name in SERIES_ORDER)) for side in ("held", "line"))
+        lines = lines.join(stored, key, "left").withColumns(
+            {
+                "line": F.when(held_order > new_order, F.col("held")).otherwise(F.col("line")),
+                "sources": F.array_union(F.ifnull("held_sources", "sources"), "sources"),
+            }
         )
-    store.publish({ITEM_SALES: lines})
+    with store.load(report.name) as load:
+        load.write({ITEM_SALES: lines.select(*key, "line.*", "sources")})
+    store.compact()
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,12 +25,13 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_record_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A record schema for each report from all its snapshots, with the evidence; stored as ``inferred_fields``."""
     landed = read_landed(spark, data_dir, *(name for name in STANDARD_CATALOG.names if name not in _KEYED_BY_WEEK))
-    return publish_table(quality.infer_fields(landed.snapshot_pages(), landed.catalog), "inferred_fields", out_dir)
+    fields = quality.infer_fields(landed.counted().snapshot_pages(), landed.catalog)
+    return publish_table(fields, "inferred_fields", out_dir)
 
 
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send each record to its report's typed table or, with its JSON, to ``quarantine``; returns the violations."""
-    landed = read_declared(spark, data_dir)
+    landed = read_declared(spark, data_dir).counted()
     layout = RecordLayout(landed.catalog)
     with scratch_table(quarantine.check_records(landed.snapshot_pages(), layout), "report") as checked:
         outputs = {Table(report): quarantine.clean_records(checked, layout, report) for report in landed.catalog.names}
@@ -41,7 +42,7 @@ def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def field_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each declared text field has, to tell identifiers from categories."""
-    landed = read_declared(spark, data_dir)
+    landed = read_declared(spark, data_dir).counted()
     declared = read_table(spark, data_dir, "report_fields").where("field_type = 'string'")
     estimates = quality.distinct_text_values(landed.snapshot_pages(), landed.catalog)
     return declared.select("report", "field_name").join(estimates, ["report", "field_name"], "left").fillna(0)

@@ -40,8 +40,9 @@ def refresh_all_reports(
     requests, responses = (
         _selected(read_table(spark, data_dir, name), catalog, subsidiary) for name in ("report_requests", "responses")
     )
+    judged = Landed(responses, catalog).counted().pages()
     with (
-        scratch_table(Landed(responses, catalog).pages().select(*PAGE, *VERDICT, "body"), "report") as pages,
+        scratch_table(judged.select(*PAGE, *VERDICT, "body"), "report") as pages,
         cached(paging.with_unanswered(requests, paging.run_outcomes(pages, catalog))) as runs,
     ):
         store = Store(spark, out_dir).publish(_outputs(pages, runs, catalog))

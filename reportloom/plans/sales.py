@@ -65,7 +65,7 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = checkpointed(sales.extracts_as_of(landed.snapshots()))
     consulted = extracts.where("extract IS NOT NULL").select("extract.*").distinct()
     return sales.with_customers(
-        typed_records(orders.snapshot_pages(), orders.catalog.with_only_fields("customer_id")),
+        typed_records(orders.counted().snapshot_pages(), orders.catalog.with_only_fields("customer_id")),
         extracts,
         keyed_records(customers.pages_of(consulted), customers.catalog),
     )

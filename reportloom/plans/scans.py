@@ -88,11 +88,15 @@ def resume_broken_runs(
     spark: SparkSession, data_dir: str, plan_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
     """Fetch only the pages that ``refetch_plan`` stored in ``plan_dir``; returns how each of their runs now ends."""
-    before = read_landed(spark, data_dir, *PAGED_REPORTS)
     calls = plan_calls(Store(spark, plan_dir).read("requests"), read_table(spark, data_dir, "report_catalog"))
-    fetched = (scanner or Scanner()).land(calls, Store(spark, out_dir), read_table(spark, data_dir, "responses"))
-    earlier = before.responses.join(fetched.select("run_id"), "run_id", "left_semi")
-    return _endings(Landed(earlier.union(fetched.select(earlier.columns)), before.catalog).runs())
+    return resume_runs(read_landed(spark, data_dir), calls, Store(spark, out_dir), scanner or Scanner())
+
+
+def resume_runs(before: Landed, calls: DataFrame, store: Store, scanner: Scanner) -> DataFrame:
+    """Land the replies to ``calls``, and judge their runs again together with the pages landed ``before``."""
+    fetched, paged = scanner.land(calls, store, before.responses), before.only(*PAGED_REPORTS)
+    earlier = paged.responses.join(fetched.select("run_id"), "run_id", "left_semi")
+    return _endings(Landed(earlier.union(fetched.select(earlier.columns)), paged.catalog).runs())
 
 
 def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:

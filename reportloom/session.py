@@ -14,6 +14,16 @@ MAX_BROADCAST_KEYS = 1_000_000
 # Stores replies in about half the space of Spark's default codec.
 PARQUET_OPTIONS = {"compression": "zstd"}
 
+# Settings that a session takes only when it starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every node of a column takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let the outputs of a refresh, and the batches of a stream, reuse each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 # Applied only where the session does not set them.
 _TUNING = {
     # Split a hot join key even if a later step then needs a shuffle of its own.
@@ -30,9 +40,7 @@ _TUNING = {
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A configured session. Under ``spark-submit``, leave ``master`` to the launcher."""
-    builder = SparkSession.builder.appName("reportloom").config(
-        map={"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true", **settings}
-    )
+    builder = SparkSession.builder.appName("reportloom").config(map=_AT_START | settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     configure(spark)
     return spark

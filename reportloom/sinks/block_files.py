@@ -3,6 +3,10 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -10,30 +14,35 @@ from pyspark.sql import DataFrame
 
 from reportloom.sinks.folders import Folder
 
+_BUFFER_BYTES = 2**16
+
 
 def write_block_files(lines: DataFrame, folder: str, header: str = "") -> None:
     """Write the ``text`` of all rows that share a relative path ``file`` to that file, in ``line`` order.
 
-    The rows of one file are held in memory, so they must be a bounded block, such as one page.
-
     Spark's own writer would need a folder per file, and would end by moving them one at a time. Here
-    the tasks put the files in place themselves, through Arrow's file systems. Each file appears whole,
-    and a retried task writes the same files again.
+    Spark sorts the lines by file and the tasks stream them into place, through Arrow's file systems.
+    Each file appears whole, and a retried task writes the same files again.
     """
     location = Folder(lines.sparkSession, folder).create()
 
-    def save(block: pa.Table) -> pa.Table:
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if location.startswith("file:"):
             system, root = LocalFileSystem(), location.removeprefix("file:")
         else:
             system, root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
-        path = posixpath.join(root, block["file"][0].as_py())
-        draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
-        system.create_dir(posixpath.dirname(path))
-        with system.open_output_stream(draft) as output:
-            output.write("".join([header, *block.sort_by("line")["text"].to_pylist()]).encode())
-        system.move(draft, path)
-        return block.select(["file"]).slice(0, 0)
-
-    written = lines.select("file", "line", "text").groupBy("file").applyInArrow(save, "file string")
-    written.write.save(format="noop", mode="append")
+        create_dir = cache(system.create_dir)
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["text"].to_pylist()))
+        for name, file_rows in groupby(rows, itemgetter(0)):
+            path = posixpath.join(root, name)
+            draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+            create_dir(posixpath.dirname(path))
+            with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as output:
+                output.write(header.encode())
+                output.writelines(text for _, text in file_rows)
+            system.move(draft, path)
+        return iter(())
+
+    in_order = lines.repartition("file").sortWithinPartitions("file", "line")
+    encoded = in_order.select("file", in_order["text"].cast("binary"))
+    encoded.mapInArrow(save, "file string").write.save(format="noop", mode="append")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reportloom.functions.common import quotient
 from reportloom.functions.json_text import array_of, member, object_of
 from reportloom.operators.envelope import DOCUMENT, Unwrapping
-from reportloom.operators.faults import error_message
+from reportloom.operators.faults import error_object
 from reportloom.operators.landed import Landed
 from reportloom.operators.paging import follow_pages
 from reportloom.sinks.formats import Table
@@ -26,7 +26,8 @@ def build_bundles(landed: Landed) -> DataFrame:
         object_of(*_as_received("chunk", "count"), member("data", Unwrapping.DATA_ONLY.text)).alias("text"),
         F.array(*_as_received("totalRecords", "totalChunks")).alias("totals"),
     )
-    pages = landed.pages(block=F.when(F.isnull("fault") & (F.col("page_no") <= landed.catalog.page_cap), block))
+    is_usable = F.isnull("fault") & (F.col("page_no") <= landed.catalog.page_cap)
+    pages = landed.counted().pages(block=F.when(is_usable, block))
     stop_page, success = F.col("stop_page"), F.isnull("code")
     bundle = object_of(
         member("success", F.lit("true")),
@@ -34,7 +35,7 @@ def build_bundles(landed: Landed) -> DataFrame:
         member("filesGenerated", stop_page.cast("string")),
         member("files", array_of(F.slice("blocks.text", 1, stop_page))),
     )
-    failure = F.to_json(F.struct(error_message().alias("error")))
+    failure = error_object(landed.catalog)
     return follow_pages(pages, blocks=F.sort_array(F.collect_list("block"))).select(
         "run_id", "report", success.alias("success"), F.when(success, bundle).otherwise(failure).alias("bundle")
     )

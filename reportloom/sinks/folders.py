@@ -10,7 +10,8 @@ class Folder:
     """A folder reached through Hadoop, with the session's own settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -34,7 +35,10 @@ class Folder:
         """What lies directly in the folder; nothing if the folder does not exist."""
         if not self._system.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # Joined inside the JVM: a long-running stream leaves too many entries for a call each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))

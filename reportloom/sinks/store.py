@@ -13,7 +13,9 @@ deleted, so a stop at any point leaves the last finished state readable. One job
 from __future__ import annotations
 
 import json
+import logging
 import re
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +31,8 @@ from reportloom.session import new_folder
 from reportloom.sinks.folders import Folder
 from reportloom.sinks.formats import Table, read_files, write_files
 
+log = logging.getLogger(__name__)
+
 FULL = "full"
 LOADS_PER_MERGE = 8
 
@@ -52,10 +56,7 @@ class Load:
     def write(self, outputs: Mapping[Table, DataFrame]) -> None:
         """Write several tables side by side, so that small ones do not leave the cluster idle."""
         with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write_files), rows, table, self.folder(table.name))
-                for table, rows in outputs.items()
-            ]
+            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), *out) for out in outputs.items()]
         for finished in writes:
             finished.result()
         for table, rows in outputs.items():
@@ -73,6 +74,12 @@ class Load:
         schema = StructType.fromJson(self.tables[name]["schema"])
         return read_files(self.spark, self.table(name), self.folder(name), schema)
 
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        started = time.monotonic()
+        self.spark.sparkContext.setJobDescription(f"write {table.name} ({self.name})")
+        write_files(rows, table, self.folder(table.name))
+        log.info("wrote %s in %.1f s", self.folder(table.name), time.monotonic() - started)
+
 
 class Store:
     """The output folder ``root``; by default, a new one in the session's shared folder."""
@@ -101,6 +108,7 @@ class Store:
         marker = {"covers_from": load.covers_from, "merged": load.merged, "tables": load.tables}
         self._folder.write_text(f"{folder}/{_MARKER}", json.dumps(marker))
         self._finished[folder] = load
+        log.info("finished %s with %s", load.path, ", ".join(load.tables) or "no tables")
 
     def has_load(self, name: str) -> bool:
         """Whether a load of this name has finished, even if it has since been merged or replaced."""

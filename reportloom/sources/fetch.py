@@ -2,18 +2,21 @@
 
 import datetime
 import json
-from collections.abc import Callable, Iterator, Mapping
-from functools import cache
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, partial
 from typing import Any
 
 import pyarrow as pa
 
+from reportloom.operators.keys import REQUEST
 from reportloom.sources.oauth import Credentials, MissingCredentialsError, authorization
 from reportloom.sources.transport import Reply, Request, Send
 
 CredentialSource = Callable[[int], Credentials]
+Call = Mapping[str, Any]
 
-# ``ending`` is "reply", "timeout", or "silence" if the transport had nothing at all.
+# ``ending`` is "reply", "timeout", "unsent" for lack of credentials, or "silence" if the transport had nothing at all.
 FETCHED = pa.schema(
     {
         "run_id": pa.int64(),
@@ -32,19 +35,26 @@ FETCHED = pa.schema(
     }
 )
 
-_FROM_REQUEST = ("run_id", "tenant_id", "report", "subsidiary", "requested_at")
 _BATCH_CHARACTERS = 8_000_000
+# The statuses that may pass by themselves: no reply, a timeout, throttling, and upstream's own failures.
+_PASSING_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 
 
 def fetch_batches(
-    batches: Iterator[pa.RecordBatch], connect: Callable[[], Send], credentials: CredentialSource
+    batches: Iterator[pa.RecordBatch],
+    connect: Callable[[], Send],
+    credentials: CredentialSource,
+    waits: Sequence[float],
 ) -> Iterator[pa.RecordBatch]:
-    """Make a task's calls one at a time, holding only a few megabytes of replies."""
-    send, credentials = connect(), cache(credentials)
+    """Make a task's calls one at a time, holding only a few megabytes of replies.
+
+    ``waits`` are the seconds to pause before each retry of a page. Every attempt gives a row.
+    """
+    attempt = partial(_attempt, connect(), cache(credentials))
     for batch in batches:
         held, characters = [], 0
         for call in batch.to_pylist():
-            for row in _fetch_pages(call, send, credentials):
+            for row in _fetch_pages(call, attempt, waits):
                 held.append(row)
                 characters += len(row["body"] or "")
                 if characters > _BATCH_CHARACTERS:
@@ -53,31 +63,31 @@ def fetch_batches(
         yield pa.RecordBatch.from_pylist(held, FETCHED)
 
 
-def _fetch_pages(call: Mapping[str, Any], send: Send, credentials: CredentialSource) -> Iterator[dict[str, Any]]:
+def _fetch_pages(
+    call: Call, attempt: Callable[[Call, Mapping[str, str]], tuple[Reply, str]], waits: Sequence[float]
+) -> Iterator[dict[str, Any]]:
+    request = {name: call[name] for name in REQUEST}
     for page_no in range(call["page_no"], call["last_page"] + 1):
         parameters = dict(call["parameters"]) | ({"chunk": str(page_no)} if call["is_paged"] else {})
-        reply, ending = _attempt(call, parameters, send, credentials)
-        yield {
-            **{name: call[name] for name in _FROM_REQUEST},
-            **reply._asdict(),
-            "page_no": page_no,
-            "fetched_at": datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None),
-            "parameters": parameters,
-            "ending": ending,
-        }
+        for wait in (*waits, None):
+            reply, ending = attempt(call, parameters)
+            now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+            sent = {"page_no": page_no, "parameters": parameters, "fetched_at": now, "ending": ending}
+            yield request | sent | reply._asdict()
+            if wait is None or ending == "unsent" or reply.status not in _PASSING_STATUSES:
+                break
+            time.sleep(wait)
         if page_no == call["last_page"] or not _may_lead_on(reply):
             return
 
 
-def _attempt(
-    call: Mapping[str, Any], parameters: Mapping[str, str], send: Send, credentials: CredentialSource
-) -> tuple[Reply, str]:
+def _attempt(send: Send, credentials: CredentialSource, call: Call, parameters: Mapping[str, str]) -> tuple[Reply, str]:
     headers = {"Accept": "application/json"}
     if call["needs_auth"]:
         try:
             headers["Authorization"] = authorization(call["endpoint"], parameters, credentials(call["tenant_id"]))
         except MissingCredentialsError as error:
-            return Reply(transport_error=str(error)), "reply"
+            return Reply(transport_error=str(error)), "unsent"
     limit = call["timeout_ms"]
     reply = send(Request(call["endpoint"], parameters, headers, limit, call))
     if reply is None:

@@ -12,7 +12,8 @@ from reportloom.catalog import CHUNK_SIZE, FEED_TIMEOUT_MS, MAX_PAGES, Handling
 from reportloom.operators.columns import asked_subsidiary
 from reportloom.operators.envelope import DOCUMENT, decode_responses
 from reportloom.operators.faults import delivery_fault
-from reportloom.operators.keys import REQUEST
+from reportloom.operators.keys import ATTEMPT_ORDER, REQUEST
+from reportloom.operators.ordering import last_per_group
 from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
@@ -30,6 +31,8 @@ class Scanner:
     cluster's cores. ``max_per_tenant`` further confines each ERP account to that many of them.
     With ``prefetch``, the pages of a run are fetched side by side once its first has said how many
     there are. That shortens a few long runs, but wastes calls where a run fails or ends early.
+    A page that meets throttling or an outage is signed and sent again up to ``retries`` times, after
+    waits that double from ``first_wait_seconds``.
     ``credentials`` is called on the executors, so secrets never enter a plan, a column or a log.
     """
 
@@ -38,9 +41,11 @@ class Scanner:
     max_in_flight: int | None = None
     max_per_tenant: int | None = None
     prefetch: bool = False
+    retries: int = 0
+    first_wait_seconds: float = 1.0
 
     def land(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
-        """Make the calls once, append every reply and failure to the store's ``responses``, and return those rows.
+        """Make the calls once, append every attempt to the store's ``responses``, and return each page's last.
 
         Their ids lie above all in the store and in ``landed_elsewhere``.
         """
@@ -58,7 +63,8 @@ class Scanner:
         with store.load("scan") as load:
             load.write({RESPONSES: self._fetch(calls).select(response_id, "*")})
         store.compact()
-        return load.read(RESPONSES.name)
+        attempts = load.read(RESPONSES.name)
+        return last_per_group(attempts, ["run_id", "page_no"], ATTEMPT_ORDER) if self.retries else attempts
 
     def _fetch(self, calls: DataFrame) -> DataFrame:
         # Shipped with the task, so executors need not have this package installed.
@@ -67,7 +73,10 @@ class Scanner:
         lane = F.xxhash64("run_id", "page_no")
         lanes = ["tenant_id", F.pmod(lane, F.lit(self.max_per_tenant))] if self.max_per_tenant else [lane]
         tasks = self.max_in_flight or calls.sparkSession.sparkContext.defaultParallelism
-        work = partial(fetch.fetch_batches, connect=self.transport.connector(), credentials=self.credentials)
+        waits = [self.first_wait_seconds * 2**retry for retry in range(self.retries)]
+        work = partial(
+            fetch.fetch_batches, connect=self.transport.connector(), credentials=self.credentials, waits=waits
+        )
         return (
             self.transport.attach(calls)
             .repartition(tasks, *lanes)

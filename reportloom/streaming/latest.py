@@ -58,7 +58,7 @@ def _keep_latest(landed: Landed, entries: Column, table: Table, store: Store, lo
     ``entries`` is a reply's array of entries. New ones compete with the stored ones alone. A
     tenant's older attempts are read only if a retry has superseded the attempt behind a stored entry.
     """
-    attempts = landed.pages(entries=F.when(F.isnull("fault") & ~F.col("declined"), entries))
+    attempts = landed.counted().pages(entries=F.when(F.isnull("fault") & ~F.col("declined"), entries))
     load.write({ATTEMPTS: attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries")})
     arrived = load.read(ATTEMPTS.name)
     if table.name in store.table_names():

@@ -1,6 +1,7 @@
 """Expected rows of the report, scan, landing, export and inspection jobs."""
 
 import hashlib
+import json
 import math
 from unittest.mock import ANY
 
@@ -162,6 +163,51 @@ def write_bundles(tables):
         yield run.run_id, run.report, len(run.pages), sizes, JsonText(bundle)
 
 
+def write_replies(tables):
+    bundles = {row[0]: row[-1] for row in write_bundles(tables)}
+    for run in tables.answered():
+        if not run.good:
+            yield run.run_id, run.report, 500, _ErrorObject(run)
+        else:
+            yield run.run_id, run.report, 200, bundles.get(run.run_id) or JsonText(_reply(run))
+
+
+def _reply(run):
+    if run.report == "cash_inflow":
+        return [
+            {"categoriaCuenta": label} | {week: Number(repr(amounts[index])) for week, amounts in run.weeks.items()}
+            for index, label in enumerate(METRICS.values())
+        ]
+    if run.report != "partners":
+        return None if run.last.payload is MISSING else run.last.payload
+    entries = [
+        {
+            "id": member(raw, "ID"),
+            "internalId": member(raw, "ID interno"),
+            "name": member(raw, "Nombre"),
+            "hasLoginAccess": member(raw, "Acceso de inicio de sesión") == "true",
+            "departamento": member(raw, "Departamento") if truthy(member(raw, "Departamento")) else "",
+        }
+        for raw in run.last.records
+    ]
+    return {"success": True, "count": Number(str(len(entries))), "data": entries}
+
+
+class _ErrorObject:
+    """Equal to JSON text with the members that the run's client expects, and upstream's words where it gave any."""
+
+    def __init__(self, run):
+        self.run = run
+
+    def __eq__(self, text):
+        found, run = json.loads(text), self.run
+        error = found.pop("error")
+        says_success = run.report in ("partners", "sales_orders", "purchase_orders", "general_ledger")
+        is_verbatim = run.detail and (run.code == "http" or (run.code, run.report) == ("upstream", "partners"))
+        is_right = error == run.detail if is_verbatim else error.startswith(f"Page {run.stop_page}: ")
+        return is_right and found == ({"success": False} if says_success else {})
+
+
 def write_chunk_files(tables):
     for run in tables.current(*PAGED):
         for number, records in grouped(run.records, lambda record: record.page_no).items():

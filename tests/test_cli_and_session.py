@@ -1,10 +1,12 @@
 """The command line, and where jobs keep intermediate results."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from reportloom import Store, cli, session
+from reportloom.sinks.folders import Folder
 from tests.compare import rows_of
 
 
@@ -32,6 +34,20 @@ def test_tuning_leaves_the_owners_settings_alone(spark, with_settings):
     assert spark.conf.get("spark.sql.files.openCostInBytes") == "7m"
 
 
+def test_a_scratch_table_is_removed_even_if_the_job_fails(spark):
+    with pytest.raises(RuntimeError, match="stopped"), session.scratch_table(spark.range(3)) as table:
+        (file, *_), rows = table.inputFiles(), rows_of(table)
+        raise RuntimeError("stopped by the test")
+    assert rows == [(0,), (1,), (2,)]
+    assert not Path(file.removeprefix("file:")).parent.exists()
+
+
+def test_a_folder_that_existed_before_is_never_taken_as_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).temporary():
+        pass
+    assert tmp_path.exists()
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

@@ -78,6 +78,13 @@ def test_copies_of_a_page_are_dropped_before_the_shuffle(spark, odd):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(read_landed(spark, odd.folder).pages()))
 
 
+@pytest.mark.parametrize("job", [inspection.union_pages, ledger.ledger_trial_balance, cash.cash_inflow_total_check])
+def test_jobs_that_keep_the_content_drop_copies_before_parsing(spark, odd, job):
+    after_the_shuffle, _, before_it = plan_of(job(spark, odd.folder)).rpartition("Exchange")
+    assert "Partial" in before_it and "parseJson" not in before_it
+    assert after_the_shuffle.count("parseJson") == 1
+
+
 def test_filters_and_projections_reach_the_scan(spark, odd):
     assert "EqualTo(report,partners)" in plan_of(inspection.count_records(spark, odd.folder))
     assert "body" not in plan_of(health.latency_percentiles(spark, odd.folder))

@@ -35,8 +35,9 @@ def scanner(transport, **limits):
     return Scanner(transport, credentials, **limits)
 
 
-def echoing(pages=1, announced=None, fail_on=None):
-    """The real HTTP transport, over an adapter that answers with what it was sent."""
+def echoing(pages=1, announced=None, fail_on=None, statuses=()):
+    """The real HTTP transport, over an adapter that answers with what it was sent: with ``statuses``, then 200."""
+    statuses = iter(statuses)
 
     class Echo(requests.adapters.BaseAdapter):
         def send(self, request, timeout=None, **_):
@@ -46,7 +47,7 @@ def echoing(pages=1, announced=None, fail_on=None):
             echo = {"url": request.url, "headers": dict(request.headers), "timeout": timeout, "totalChunks": announced}
             echo |= {"task": TaskContext.get().partitionId(), "hasNextChunk": int(sent.get("chunk", pages)) < pages}
             answer = requests.Response()
-            answer.status_code, answer.raw = 200, io.BytesIO(json.dumps(echo).encode("utf-8-sig"))
+            answer.status_code, answer.raw = next(statuses, 200), io.BytesIO(json.dumps(echo).encode("utf-8-sig"))
             return answer
 
     def new_session():
@@ -148,6 +149,20 @@ def test_requests_in_flight_are_limited_overall_and_per_tenant(spark, sample, tm
     assert all(sum(tenant == wanted for tenant, _ in lanes) <= 2 for wanted in range(3))
 
 
+@pytest.mark.parametrize(
+    ("statuses", "outcomes"),
+    [([429, 503, 200, 200], ["more", "last"]), ([200, 500, 500, 500], ["more", "http"]), ([401], ["http"])],
+)
+def test_passing_faults_are_retried_and_every_attempt_is_landed(spark, sample, tmp_path, statuses, outcomes):
+    sample.run("customers")
+    patient = scanner(echoing(pages=2, statuses=statuses), retries=2, first_wait_seconds=0.01)
+    pages = scans.scan_paged(spark, sample.save(tmp_path), tmp_path / "out", patient)
+    assert rows_of(pages, "page_no", "outcome") == list(enumerate(outcomes, 1))
+    landed = sorted(echoes(spark, tmp_path / "out"), key=lambda attempt: attempt[0].response_id)
+    assert [row.status for row, _ in landed] == statuses
+    assert len({echo["headers"]["Authorization"] for _, echo in landed}) == len(statuses)
+
+
 def test_a_failed_request_stops_no_other(spark, sample, tmp_path):
     sample.run("partners")
     sample.run("sales_orders")
