@@ -103,10 +103,10 @@ def _landed_pages_by_run(landed: Landed) -> DataFrame:
     """Each run's outcome, where it is known or likely to end, and a map of its ``landed`` pages up to the cap."""
     page_no, is_sound = F.col("page_no"), F.col("is_sound")
     within_cap = page_no <= landed.catalog.page_cap
-    total = DOCUMENT["totalChunks"]
+    total = DOCUMENT["totalChunks"].number
     pages = landed.pages(
         is_sound=within_cap & (F.isnull("fault") | (F.col("fault") == "page_cap")),
-        announced=F.when(total.is_number & (total.cast("double") % 1 == 0), total.cast("double")),
+        announced=F.when(total % 1 == 0, total),
     )
     attempts = landed.responses.groupBy("run_id", "page_no").agg(F.count_distinct("response_id").alias("attempts"))
     entry = F.struct(page_no, F.struct(is_sound, "fault", "attempts"))

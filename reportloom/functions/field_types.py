@@ -37,7 +37,7 @@ def as_decimal(value: Json) -> Column:
 
 def as_amount_or_zero(value: Json) -> Column:
     """A number as a double, or 0 for a falsy value. Numeric text is not converted."""
-    return F.when(value.is_number, value.cast("double")).when(~value.is_truthy, 0.0)
+    return F.ifnull(value.number, F.when(~value.is_truthy, 0.0))
 
 
 def day_from_text(text: Column | str) -> Column:

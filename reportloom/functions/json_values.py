@@ -65,6 +65,11 @@ class Json:
         """The content of a JSON string, else null. No other kind can be cast to binary."""
         return self.cast("binary").cast("string")
 
+    @property
+    def number(self) -> Column:
+        """A JSON number as a double, else null. The text of no other kind can be cast to one."""
+        return self.text.try_cast("double")
+
     @property
     def length(self) -> Column:
         """The number of elements of an array, else null."""

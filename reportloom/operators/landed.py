@@ -14,7 +14,7 @@ from reportloom.operators.faults import judge_attempts
 from reportloom.operators.keys import SERIES, SERIES_ORDER
 from reportloom.operators.ordering import last_per_group
 from reportloom.operators.records import keyed_records
-from reportloom.session import broadcast_if_few
+from reportloom.session import checkpointed, may_broadcast
 
 IS_SNAPSHOT = "code IS NULL AND NOT declined"
 
@@ -46,6 +46,11 @@ class Landed:
             return self
         return Landed(paging.latest_attempts(self.responses, self.catalog), self.catalog, is_counted=True)
 
+    def capped(self) -> Landed:
+        """Treat all pages past the cap, which no run reads, as one. That bounds what is stored and joined per run."""
+        page_no = F.least("page_no", self.catalog.page_cap + 1)
+        return Landed(self.responses.withColumn("page_no", page_no), self.catalog)
+
     def for_subsidiary(self, subsidiary: str | None) -> Landed:
         """The runs whose latest attempt asked for one subsidiary; None and "" mean the default one."""
         counted = self.counted()
@@ -96,7 +101,15 @@ class Landed:
         return keyed_records(self.current_pages(), self.catalog)
 
     def pages_of(self, runs: DataFrame) -> DataFrame:
-        """The pages read by the given run outcomes. Only these replies are decoded."""
-        wanted = broadcast_if_few(runs.select("run_id", "stop_page"))
-        read = self.responses.join(wanted, "run_id").where("page_no <= stop_page")
-        return replace(self, responses=read).counted().pages()
+        """The pages read by the given run outcomes. Only these replies are decoded.
+
+        Few runs are broadcast, so that other replies are not even shuffled. Otherwise the join is by
+        page and comes after copies are dropped, where it needs no further shuffle and meets no hot key.
+        """
+        wanted = checkpointed(runs.select("run_id", "stop_page"))
+        if may_broadcast(wanted):
+            read = self.responses.join(F.broadcast(wanted), "run_id").where("page_no <= stop_page")
+            return replace(self, responses=read.drop("stop_page")).counted().pages()
+        counted = self.counted()
+        numbers = wanted.select("run_id", F.explode(F.sequence(F.lit(1), "stop_page")).alias("page_no"))
+        return replace(counted, responses=counted.responses.join(numbers.hint("merge"), numbers.columns)).pages()

@@ -83,8 +83,10 @@ def good_stored_pages(pages: DataFrame, catalog: Catalog) -> DataFrame:
 
     Only the verdicts are gathered by run. The replies stay spread by page, so a long run has many tasks.
     """
-    good, page = good_pages(pages, catalog), ["run_id", "page_no"]
-    return pages.join(good.select(page), page, "left_semi") if catalog.has_paged else good
+    if not catalog.has_paged:
+        return pages.where(F.isnull("fault"))
+    page = ["run_id", "page_no"]
+    return pages.join(good_pages(pages, catalog).select(page), page, "left_semi")
 
 
 def chunk_manifest(good: DataFrame) -> DataFrame:

@@ -33,7 +33,11 @@ _PAGE_FILE, _PAGE_NUMBERS = "tenant_%d/run_%d_page_%d.csv", r"/tenant_(-?\d+)/ru
 
 
 def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the payloads of the pass-through reports as JSON lines, a folder per report; returns the lines."""
+    """Export the payloads of the pass-through reports as JSON lines, a folder per report; returns the lines.
+
+    One line per good run, with the payload as a nested value, so that it reads back without loss. A rerun publishes a
+    new folder in place of the last.
+    """
     reports = STANDARD_CATALOG.handled_as(*_PASSED_THROUGH)
     landed = read_landed(spark, data_dir, *reports.names).counted()
     good = landed.good_pages(payload=reports.per_handling(payload_text))
@@ -48,7 +52,11 @@ def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export each paged run as one nested bundle, or as an error object; returns the bundles of good runs."""
+    """Export each paged run as one nested bundle, or as an error object; returns the bundles of good runs.
+
+    A bundle holds the last page's totals and ``files``, one entry per page with its members as received.
+    ``sinks.bundles.find_bundle`` fetches one by run id.
+    """
     store = Store(spark, out_dir)
     publish_bundles(build_bundles(read_landed(spark, data_dir, *PAGED_REPORTS)), store)
     files = F.from_json("bundle", "files array<struct<data: variant>>").files

@@ -19,7 +19,10 @@ SPREADSHEET_NAMES = {
 
 
 def clean_columns(spark: SparkSession, data_dir: str, subsidiary: str | None = None) -> DataFrame:
-    """One subsidiary's lines with every clean-up step applied, in a single pass without a shuffle."""
+    """One subsidiary's lines with every clean-up step applied, in a single pass without a shuffle.
+
+    Columns get their spreadsheet names, the billed flag becomes a boolean, blanks are filled and amounts are rounded.
+    """
     return (
         filter_subsidiary(spark, data_dir, subsidiary)
         .transform(columns.project_rename, SPREADSHEET_NAMES)
@@ -31,7 +34,10 @@ def clean_columns(spark: SparkSession, data_dir: str, subsidiary: str | None = N
 
 
 def assign_chunks(spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Number all lines by date, order and id, and give each its block and its place in it."""
+    """Number all lines by date, order and id, and give each its block and its place in it.
+
+    One row per line. Numbers run over the whole table without gaps, however it is stored; nulls sort last.
+    """
     order = [F.asc_nulls_last("doc_date"), F.asc_nulls_last("doc_no"), "line_id"]
     lines = _lines(spark, data_dir).select("doc_date", "doc_no", "line_id")
     return ordering.assign_chunks(lines, order, chunk_size).select("line_id", "row_no", "chunk", "pos")

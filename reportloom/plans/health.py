@@ -13,19 +13,28 @@ _ERP_REPORTS = tuple(name for name in STANDARD_CATALOG.names if name != "general
 
 
 def report_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Which run each workbook should be served, and how stale it is; stored as ``current_runs``."""
+    """Which run each workbook should be served, and how stale it is; stored as ``current_runs``.
+
+    One row per tenant, report and subsidiary. ``misses`` counts the runs since that one, none of which gave a report.
+    """
     landed = read_landed(spark, data_dir)
     requests = with_scope(read_table(spark, data_dir, "report_requests"), landed.catalog)
     return publish_table(health.freshness(requests, landed.snapshots()), "current_runs", out_dir)
 
 
 def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a tenant's runs kept failing, as with expired credentials or upstream downtime."""
+    """Stretches in which a tenant's runs kept failing, as with expired credentials or upstream downtime.
+
+    One row per stretch of two or more failed runs, with its first fault and the time of the good run that ended it.
+    """
     return health.failure_spells(read_landed(spark, data_dir, *_ERP_REPORTS).runs())
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many calls each tenant had in flight at once, beside throttled replies, to choose ``max_per_tenant``."""
+    """How many calls each tenant had in flight at once, beside throttled replies, to choose ``max_per_tenant``.
+
+    One row per tenant and UTC day. Calls that only touch do not overlap.
+    """
     return health.daily_concurrency(read_landed(spark, data_dir, *_ERP_REPORTS).responses)
 
 
@@ -35,10 +44,16 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail latency of each report, to choose time limits."""
+    """The median and tail latency of each report, to choose time limits.
+
+    One row per report, over all attempts. The percentiles are estimates whose rank is off by 0.01% at most.
+    """
     return health.latency_quantiles(read_table(spark, data_dir, "responses"))
 
 
 def fetch_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each report's cost per call and per kilobyte, to choose page sizes; stored as ``coefficients``."""
+    """Each report's cost per call and per kilobyte, to choose page sizes; stored as ``coefficients``.
+
+    One row per report: the least-squares line through its whole replies, and that line's error.
+    """
     return publish_table(health.fit_fetch_time(read_table(spark, data_dir, "responses")), "coefficients", out_dir)

@@ -12,7 +12,7 @@ from reportloom.operators.faults import VERDICT, collect_errors
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
 from reportloom.operators.landed import Landed
 from reportloom.operators.records import typed_records
-from reportloom.session import cached, checkpointed
+from reportloom.session import cached
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, with_deletes
 from reportloom.sources.tables import read_declared
@@ -40,13 +40,12 @@ def apply_load(store: Store, landed: Landed, name: str) -> None:
         log.info("skipped load %s, which %s already has", name, store.root)
         return
     with store.load(name) as load:
-        load.write({ATTEMPTS: landed.counted().pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "body")})
+        load.write({ATTEMPTS: landed.capped().counted().pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "body")})
         arrived = load.read(ATTEMPTS.name)
-        earlier = store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at")
-        revisited = checkpointed(earlier.select("run_id").distinct())
-        with cached(paging.latest_attempts(arrived.unionByName(earlier), landed.catalog)) as pages:
-            tables = _tables_of(pages, landed.catalog)
-            load.write({Table(table, key=("run_id",)): with_deletes(rows, revisited) for table, rows in tables.items()})
+        known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
+        with cached(paging.latest_attempts(known, landed.catalog)) as pages:
+            tables, touched = _tables_of(pages, landed.catalog), arrived.select("run_id")
+            load.write({Table(table, key=("run_id",)): with_deletes(rows, touched) for table, rows in tables.items()})
     store.compact()
 
 

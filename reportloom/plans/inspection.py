@@ -21,7 +21,10 @@ GOOD_RESPONSES = Table("good_responses")
 
 
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every attempt, whether its body is strict JSON and what kind of value each unwrapping rule finds."""
+    """For every attempt, whether its body is strict JSON and what kind of value each unwrapping rule finds.
+
+    One row per ``response_id``, whatever its status and whether or not a retry replaced it.
+    """
     return (
         envelope.decode_responses(read_table(spark, data_dir, "responses"))
         .select(
@@ -37,7 +40,10 @@ def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the runs: ``errors`` gets each failed run's first fault, ``good_responses`` the pages of the others."""
+    """Split the runs: ``errors`` gets each failed run's first fault, ``good_responses`` the pages of the others.
+
+    Returns the errors: the page at fault, its ``code``, upstream's own words as ``detail``, and a readable message.
+    """
     landed = read_landed(spark, data_dir).counted()
     with cached(landed.pages().select(*landed.responses.columns, "scope", *VERDICT)) as pages:
         store = Store(spark, out_dir).publish(
@@ -50,7 +56,10 @@ def collect_errors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def check_success(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure envelopes that would reach a spreadsheet as data, because their report does not check ``success``."""
+    """Failure envelopes that would reach a spreadsheet as data, because their report does not check ``success``.
+
+    One row per good run whose ``success`` is false, with upstream's error and the records it delivers all the same.
+    """
     unchecked = set(Handling) - {Handling.PAGED, Handling.DIRECTORY}
     declined = _handled_as(spark, data_dir, *unchecked).good_pages().where("declined")
     return declined.select("run_id", "tenant_id", "report", "upstream_error", "record_count")

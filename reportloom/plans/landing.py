@@ -21,7 +21,11 @@ LANDING = Table(
 
 
 def land_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the attempt that counts for every page; returns what was kept and dropped per report and scope."""
+    """Store the attempt that counts for every page; returns what was kept and dropped per report and scope.
+
+    A later delivery to the same ``out_dir`` is upserted by run and page: an older attempt never replaces a newer one,
+    and loading the same rows again changes nothing.
+    """
     responses, store = read_table(spark, data_dir, "responses"), Store(spark, out_dir)
     upsert_responses(store, Landed(responses))
     return _accounts(store.read(LANDING.name), responses)

@@ -8,11 +8,17 @@ from reportloom.sources.tables import read_declared
 
 
 def ledger_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly trial balance with running account balances, from each tenant's current feed."""
+    """A monthly trial balance with running account balances, from each tenant's current feed.
+
+    One row per tenant, account and month with a dated line. Balances start from 0 and carry over a year's end.
+    """
     return ledger.trial_balance(read_declared(spark, data_dir, "general_ledger").current_records())
 
 
 def ledger_unbalanced_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of every delivered feed that do not balance, which shows repeated, lost or unreadable lines."""
+    """The entries of every delivered feed that do not balance, which shows repeated, lost or unreadable lines.
+
+    One row per run and entry whose debits and credits differ, if only by a cent.
+    """
     landed = read_declared(spark, data_dir, "general_ledger")
     return ledger.unbalanced_entries(typed_records(landed.counted().snapshot_pages(), landed.catalog))

@@ -28,7 +28,11 @@ _CHANGE_FEED_REPORTS = ("customers", "sales_orders", "general_ledger")
 def customers_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutover: str = "2026-03-01"
 ) -> DataFrame:
-    """Build the customer master from the runs requested before ``cutover``, then catch it up with the rest."""
+    """Build the customer master from the runs requested before ``cutover``, then catch it up with the rest.
+
+    Returns the master: one row per tenant and customer ever seen, with its latest details. ``is_active`` is false
+    once the tenant's current extract lacks it.
+    """
     landed, store = read_declared(spark, data_dir, "customers"), Store(spark, out_dir)
     is_history = F.col("requested_at") < F.to_timestamp_ntz(F.lit(datetime.fromisoformat(cutover).isoformat()))
     for part in (is_history, ~is_history):
@@ -86,7 +90,10 @@ def _merged_customers(store: Store, landed: Landed, tenants: DataFrame) -> DataF
 
 
 def item_sales_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each tenant's accumulated sales lines, then bring them up to date with its recent report."""
+    """Store each tenant's accumulated sales lines, then bring them up to date with its recent report.
+
+    Returns one row per tenant and line in either report, taken whole from the one that was requested later.
+    """
     landed = read_declared(spark, data_dir, "region_item_sales_accumulated", "region_item_sales")
     store = Store(spark, out_dir)
     for report in landed.catalog.names:
@@ -123,20 +130,29 @@ def upsert_item_sales(store: Store, landed: Landed) -> None:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Customers, sales orders and ledger lines as a feed of inserts, updates and deletes; stored as ``changes``."""
+    """Customers, sales orders and ledger lines as a feed of inserts, updates and deletes; stored as ``changes``.
+
+    One row per snapshot and record id that differs from the snapshot before. An update names the fields that changed.
+    """
     landed = read_declared(spark, data_dir, *_CHANGE_FEED_REPORTS)
     feed = changes.change_feed(landed.snapshots(), landed.snapshot_records(), landed.catalog)
     return publish_table(feed, "changes", out_dir)
 
 
 def partner_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every version of each partner's name, login access and department, for access audits; stored as ``history``."""
+    """Every version of each partner's name, login access and department, for access audits; stored as ``history``.
+
+    One row per version, with ``valid_from`` and ``valid_to``. A partner that vanishes and returns starts a new one.
+    """
     landed = read_landed(spark, data_dir, "partners")
     return publish_table(changes.partner_versions(landed.snapshots(), landed.snapshot_records()), "history", out_dir)
 
 
 def partner_access_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current partners with login access per department, and the flags whose spelling makes that count doubtful."""
+    """Current partners with login access per department, and the flags whose spelling makes that count doubtful.
+
+    One row per tenant and department. A flag is doubtful unless it is the string "true" or "false".
+    """
     landed = read_landed(spark, data_dir, "partners")
     fields = [replace(f, name="flag", type="variant") if f.type == "flag" else f for f in PARTNER_FIELDS]
     return (
@@ -153,6 +169,9 @@ def partner_access_by_department(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def customer_top_parent(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
-    """Each current customer's top-level parent, so that figures can be grouped by customer family."""
+    """Each current customer's top-level parent, so that figures can be grouped by customer family.
+
+    One row per customer, with its ``depth`` and whether its links are rooted, dangling or caught in a loop.
+    """
     customers = read_records(spark, data_dir, "customers", published_dir).current_records()
     return top_parents(customers, "tenant_id", "customer_id", "parent_id")

@@ -11,17 +11,26 @@ from reportloom.sources.tables import read_declared, read_landed
 
 
 def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blocks of every good paged run, as upstream numbered and counted them."""
+    """The blocks of every good paged run, as upstream numbered and counted them.
+
+    One row per page read, empty ones included. A figure that is no whole JSON number is null.
+    """
     return paging.chunk_manifest(read_landed(spark, data_dir, *PAGED_REPORTS).good_pages())
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upstream's final totals and the number of blocks of every good paged run."""
+    """Upstream's final totals and the number of blocks of every good paged run.
+
+    One row per run. The totals are the last page's, even where earlier pages or the data disagree.
+    """
     return paging.run_summary(read_landed(spark, data_dir, *PAGED_REPORTS).runs())
 
 
 def trim_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether its run uses each landed attempt, so that retries and over-fetching can be measured and trimmed."""
+    """Whether its run uses each landed attempt, so that retries and over-fetching can be measured and trimmed.
+
+    One row per ``response_id``: read, superseded by a retry, surplus past the end, or stranded past a fault.
+    """
     return paging_checks.page_dispositions(read_landed(spark, data_dir, *PAGED_REPORTS))
 
 
@@ -33,17 +42,26 @@ def enforce_page_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_cap_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tenants' extracts have hit the page cap, or are within a tenth of it."""
+    """Which tenants' extracts have hit the page cap, or are within a tenth of it.
+
+    One row per tenant and report. The verdict, "over", "near" or "ok", is about its last good or capped run.
+    """
     landed = read_landed(spark, data_dir, *PAGED_REPORTS)
     return paging_checks.cap_headroom(landed.runs(), landed.catalog)
 
 
 def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extracts that succeeded but contradict themselves, or repeat records because upstream's order shifted."""
+    """Extracts that succeeded but contradict themselves, or repeat records because upstream's order shifted.
+
+    One row per good run, counting its wrong counts, page numbers and totals, and the ids found on several pages.
+    """
     return paging_checks.audit_paging(read_declared(spark, data_dir, *PAGED_REPORTS))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The pages to fetch again so that broken runs resume; stored as ``requests`` that the paged scan takes."""
+    """The pages to fetch again so that broken runs resume; stored as ``requests`` that the paged scan takes.
+
+    One row per missing or faulty page. Runs that failed on the page cap are left out, as no fetch can mend them.
+    """
     plan = paging_checks.pages_to_refetch(read_landed(spark, data_dir, *PAGED_REPORTS))
     return publish_table(plan, "requests", out_dir).select("run_id", "page_no", "reason", "attempts", "last_page")

@@ -18,19 +18,29 @@ _KEYED_BY_WEEK = ("cash_inflow", "entered_orders")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that each tenant's upstream added, dropped or renamed, and when."""
+    """The labels that each tenant's upstream added, dropped or renamed, and when.
+
+    One row per tenant, report and label that was undeclared or absent in some snapshot. A rename gives one of each.
+    """
     return quality.label_drift(read_declared(spark, data_dir))
 
 
 def infer_record_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A record schema for each report from all its snapshots, with the evidence; stored as ``inferred_fields``."""
+    """A record schema for each report from all its snapshots, with the evidence; stored as ``inferred_fields``.
+
+    One row per report and label: how many records hold each kind of value there, and the likeliest type.
+    """
     landed = read_landed(spark, data_dir, *(name for name in STANDARD_CATALOG.names if name not in _KEYED_BY_WEEK))
     fields = quality.infer_fields(landed.counted().snapshot_pages(), landed.catalog)
     return publish_table(fields, "inferred_fields", out_dir)
 
 
 def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Send each record to its report's typed table or, with its JSON, to ``quarantine``; returns the violations."""
+    """Send each record to its report's typed table or, with its JSON, to ``quarantine``; returns the violations.
+
+    A record is set aside if it is no object, lacks a required value, or has one that cannot be typed. Its run stays
+    good.
+    """
     landed = read_declared(spark, data_dir).counted()
     layout = RecordLayout(landed.catalog)
     with scratch_table(quarantine.check_records(landed.snapshot_pages(), layout), "report") as checked:
@@ -41,7 +51,10 @@ def quarantine_records(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def field_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each declared text field has, to tell identifiers from categories."""
+    """About how many distinct values each declared text field has, to tell identifiers from categories.
+
+    One row per report and field, over all snapshots: an exact count of its values, and an estimate within about 1%.
+    """
     landed = read_declared(spark, data_dir).counted()
     declared = read_table(spark, data_dir, "report_fields").where("field_type = 'string'")
     estimates = quality.distinct_text_values(landed.snapshot_pages(), landed.catalog)
@@ -49,5 +62,8 @@ def field_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshots that succeeded but hold far fewer or more records than their series usually does."""
+    """Snapshots that succeeded but hold far fewer or more records than their series usually does.
+
+    One row per snapshot after the first of its series, judged against the median of up to five before it.
+    """
     return quality.volume_verdicts(read_landed(spark, data_dir).snapshots())

@@ -32,6 +32,7 @@ def refresh_all_reports(
     Writes one output per report, ``manifest`` and ``summary`` for the paged ones, ``counts`` for
     directories, ``errors``, and ``runs``, whose accounts are returned. They appear together, so a rerun
     after a stop doubles nothing. ``subsidiary`` narrows the reports that take one; None means all.
+    Whatever is published replaces all earlier outputs in ``out_dir``, so give a narrowed refresh its own.
     """
     check_schemas(spark, data_dir, "report_requests", "report_catalog", "responses", "report_fields")
     catalog = read_catalog(spark, data_dir).with_fields(read_fields(spark, data_dir) | {"partners": PARTNER_FIELDS})

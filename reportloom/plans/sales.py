@@ -27,7 +27,10 @@ _LINES = "region_item_sales_accumulated"
 
 
 def region_sales_by_month(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
-    """Each tenant's current sales by region and month, with the year to date."""
+    """Each tenant's current sales by region and month, with the year to date.
+
+    One row per tenant, region and month with a dated document. A document listed twice counts once.
+    """
     return sales.monthly_by_region(read_records(spark, data_dir, _DOCUMENTS, published_dir).current_records())
 
 
@@ -40,17 +43,26 @@ def sales_by_customer_family(spark: SparkSession, data_dir: str, published_dir:
 def top_items_by_region(
     spark: SparkSession, data_dir: str, published_dir: str | None = None, count: int = 5
 ) -> DataFrame:
-    """The best-selling items of each tenant and region in the current item extract."""
+    """The best-selling items of each tenant and region in the current item extract.
+
+    Up to ``count`` rows each, ranked by amount with returns included; ties go by item.
+    """
     return sales.top_items(read_records(spark, data_dir, _LINES, published_dir).current_records(), count)
 
 
 def order_backlog_aging(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
-    """Each tenant's current sales orders, banded by how far they are past their delivery date."""
+    """Each tenant's current sales orders, banded by how far they are past their delivery date.
+
+    One row per tenant and band. Delays run up to the day on which the report was requested.
+    """
     return sales.backlog_by_age(read_records(spark, data_dir, "sales_orders", published_dir).current_records())
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current document extract against the current line extract, for tenants that have both."""
+    """The current document extract against the current line extract, for tenants that have both.
+
+    One row per document number on either side, with the verdict match, differs, no_lines or no_document.
+    """
     landed = read_declared(spark, data_dir, _DOCUMENTS, _LINES)
     extracts = F.count("*").over(Window.partitionBy("tenant_id"))  # at most two rows per tenant
     both = landed.current_snapshots().withColumn("extracts", extracts).where("extracts = 2")
@@ -59,7 +71,11 @@ def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order of every sales-order snapshot, with its customer as known at that time."""
+    """Every order of every sales-order snapshot, with its customer as known at that time.
+
+    The customer is looked up in the tenant's last extract up to then. An order with an unknown customer stays,
+    unmatched.
+    """
     landed = read_declared(spark, data_dir, "sales_orders", "customers")
     orders, customers = landed.only("sales_orders"), landed.only("customers")
     extracts = checkpointed(sales.extracts_as_of(landed.snapshots()))
@@ -72,7 +88,10 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_stage_moves(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
-    """How opportunities moved between stages from one funnel snapshot to the next."""
+    """How opportunities moved between stages from one funnel snapshot to the next.
+
+    One row per tenant and pair of stages, backward moves included.
+    """
     funnel = read_records(spark, data_dir, "sales_funnel", published_dir)
     return changes.stage_moves(funnel.snapshots(), funnel.snapshot_records())
 

@@ -26,7 +26,10 @@ FEED_QUARANTINE = Table("quarantine")
 def scan_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
-    """Fetch every request for an authenticated single-reply report; returns what was sent and what came back."""
+    """Fetch every request for an authenticated single-reply report; returns what was sent and what came back.
+
+    One row per request, with the size and SHA-256 of its body. A failed request is landed too, and stops no other.
+    """
     sent = F.col("parameters")
     return _land(spark, data_dir, out_dir, scanner, F.col("needs_auth") & ~_is_paged()).select(
         "run_id",
@@ -42,7 +45,10 @@ def scan_report(
 def scan_paged(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
-    """Fetch every request for a paged report up to its end, fault or cap; returns each page read and its outcome."""
+    """Fetch every request for a paged report up to its end, fault or cap; returns each page read and its outcome.
+
+    ``hasNextChunk`` alone decides where a run ends. Pages fetched ahead of that are landed but not returned.
+    """
     catalog = read_catalog(spark, data_dir).handled_as(Handling.PAGED)
     outcome = (
         F.when(F.col("ending") == "silence", "missing_page")
@@ -100,7 +106,10 @@ def resume_runs(before: Landed, calls: DataFrame, store: Store, scanner: Scanner
 
 
 def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type a folder of ledger documents into ``lines``, and ``quarantine`` broken files; returns totals per file."""
+    """Type a folder of ledger documents into ``lines``, and ``quarantine`` broken files; returns totals per file.
+
+    Each file, named ``tenant_T/run_R.json``, is one document. An empty file counts as broken.
+    """
     catalog = STANDARD_CATALOG.only("general_ledger").with_fields(read_fields(spark, data_dir))
     decoded = decode_responses(read_feed_folder(spark, feed_dir)).withColumn("report", F.lit("general_ledger"))
     origin = ("path", "run_id", "tenant_id")

@@ -1,3 +1,4 @@
+-- How the expected inflow of each week was revised from run to run.
 WITH steps AS (
     SELECT *, total::DECIMAL(20, 2) - lag(total) OVER (PARTITION BY tenant_id, scope, week_start ORDER BY place) AS step
     FROM weeks)

@@ -1,3 +1,4 @@
+-- Split the runs: errors gets each failed run's first fault, good_responses the pages of the others.
 WITH messages(code, message) AS (VALUES
     ('missing_page', 'no response has landed'),
     ('transport', 'no whole reply came'),

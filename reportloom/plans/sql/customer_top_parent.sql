@@ -1,3 +1,4 @@
+-- Each current customer's top-level parent, so that figures can be grouped by customer family.
 WITH RECURSIVE links AS (SELECT tenant_id, customer_id, parent_id FROM keyed WHERE is_current AND report = 'customers'),
 descent AS (
     SELECT tenant_id, customer_id, customer_id AS top_id, 0 AS depth, if(parent_id <> '', 'dangling', 'rooted') AS state

@@ -1,3 +1,4 @@
+-- For every attempt, whether its body is strict JSON and what kind of value each unwrapping rule finds.
 SELECT response_id, doc IS NOT NULL AS valid, d.kind AS doc_kind,
     CASE WHEN d.kind <> 'null' THEN m.kind END AS data_kind,
     CASE WHEN d.kind <> 'null' THEN if(m.kind IN ('null', 'missing'), d.kind, m.kind) END AS or_self_kind,

@@ -1,3 +1,4 @@
+-- Cut each tenant's order lines, by date, into CSV files of chunk_size rows; returns a row per file.
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY tenant_id ORDER BY doc_date NULLS LAST, line_id) AS row_no,
         count(*) OVER (PARTITION BY tenant_id) AS totalRecords

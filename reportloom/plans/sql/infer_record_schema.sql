@@ -1,3 +1,4 @@
+-- A record schema for each report from all its snapshots, with the evidence; stored as inferred_fields.
 WITH totals AS (
     SELECT report, count(*) AS objects FROM raw_records SEMI JOIN snapshots USING (run_id)
     WHERE json_type(element) = 'OBJECT' AND report NOT IN ('cash_inflow', 'entered_orders') GROUP BY ALL),

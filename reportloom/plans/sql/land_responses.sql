@@ -1,3 +1,4 @@
+-- Store the attempt that counts for every page; returns what was kept and dropped per report and scope.
 WITH deliveries AS (
     SELECT a.*,
         row_number() OVER (PARTITION BY a.run_id, a.page_no ORDER BY a.fetched_at DESC, response_id DESC) = 1 AS kept

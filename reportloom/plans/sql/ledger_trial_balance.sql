@@ -1,3 +1,4 @@
+-- A monthly trial balance with running account balances, from each tenant's current feed.
 WITH months AS (
     SELECT tenant_id, coalesce(account, '') AS account, date_trunc('month', posted_on)::DATE AS month_start,
         count(*) AS line_count,

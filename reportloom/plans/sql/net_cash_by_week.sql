@@ -1,3 +1,4 @@
+-- Each subsidiary's current weekly inflow, set against its current purchase commitments.
 WITH entries AS (
     SELECT tenant_id, scope, unnest(json_extract(data, '$.Semanas[*]')) AS entry
     FROM good_pages WHERE report = 'purchase_orders' AND run_id IN (SELECT run_id FROM snapshots WHERE is_current)),

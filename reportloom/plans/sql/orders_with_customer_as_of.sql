@@ -1,3 +1,4 @@
+-- Every order of every sales-order snapshot, with its customer as known at that time.
 WITH known AS (
     SELECT o.run_id, arg_max(c.run_id, c.place) AS customers_run_id
     FROM snapshots o

@@ -1,3 +1,4 @@
+-- Stretches in which a tenant's runs kept failing, as with expired credentials or upstream downtime.
 WITH timeline AS (
     SELECT *, count(*) FILTER (code IS NULL) OVER in_order AS good_so_far, row_number() OVER in_order AS place,
         lead(requested_at) OVER in_order AS next_requested_at

@@ -1,3 +1,4 @@
+-- Which tenants' extracts have hit the page cap, or are within a tenth of it.
 SELECT tenant_id, report, count(*) - count(code) AS good_runs, count(code) AS capped_runs,
     max(stop_page) FILTER (code IS NULL) AS max_pages,
     arg_max(200 - stop_page, (requested_at, run_id)) AS pages_left,

@@ -1,3 +1,4 @@
+-- Extracts that succeeded but contradict themselves, or repeat records because upstream's order shifted.
 WITH overlapping AS (
     SELECT run_id FROM records WHERE record_id <> '' GROUP BY run_id, record_id HAVING count(DISTINCT page_no) > 1),
 misstated AS (

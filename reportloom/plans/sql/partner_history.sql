@@ -1,3 +1,4 @@
+-- Every version of each partner's name, login access and department, for access audits; stored as history.
 WITH stretches AS (
     SELECT *, place - row_number() OVER (
         PARTITION BY tenant_id, internalId, name, hasLoginAccess, departamento ORDER BY place) AS stretch

@@ -1,3 +1,4 @@
+-- How many calls each tenant had in flight at once, beside throttled replies, to choose max_per_tenant.
 WITH calls AS (
     SELECT response_id, tenant_id, status, fetched_at - to_milliseconds(elapsed_ms) AS started, fetched_at AS ended
     FROM attempts WHERE elapsed_ms > 0 AND report <> 'general_ledger'),

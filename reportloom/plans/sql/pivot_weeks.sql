@@ -1,3 +1,4 @@
+-- All good runs in one wide table, with a column for each of weeks.
 SELECT run_id, ord, scope, label AS categoriaCuenta,
     max(amount) FILTER (week_start = '2026-03-02') AS week_2026_03_02,
     max(amount) FILTER (week_start = '2026-03-09') AS week_2026_03_09,

@@ -1,3 +1,4 @@
+-- The pages to fetch again so that broken runs resume; stored as requests that the paged scan takes.
 WITH landed AS (SELECT *, fault IS NULL AND page_no <= 200 AS sound FROM counted),
 ends AS (
     SELECT run_id, coalesce(

@@ -1,3 +1,4 @@
+-- Publish every report of the catalog and account for each request, answered or not.
 SELECT run_id, q.report, q.scope,
     stop_page IS NOT NULL AND o.code IS NULL AS success,
     if(stop_page IS NULL, 'missing_page', o.code) AS code,

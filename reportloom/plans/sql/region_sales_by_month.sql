@@ -1,3 +1,4 @@
+-- Each tenant's current sales by region and month, with the year to date.
 WITH months AS (
     SELECT tenant_id, coalesce(sales_region, '') AS sales_region, date_trunc('month', doc_date)::DATE AS month_start,
         count(*) AS documents, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount

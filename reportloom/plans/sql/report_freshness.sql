@@ -1,3 +1,4 @@
+-- Which run each workbook should be served, and how stale it is; stored as current_runs.
 WITH placed AS (
     SELECT *, run_id IN (SELECT run_id FROM snapshots) AS is_snapshot, max(requested_at) OVER () AS newest,
         row_number() OVER (PARTITION BY tenant_id, report, scope ORDER BY requested_at, run_id) AS place

@@ -1,3 +1,4 @@
+-- The terms that all statements share: attempts, pages, runs, snapshots and their typed records.
 WITH
 falsy AS (SELECT unnest(['null', 'false', '0', '0.0', '-0.0', '""']) AS text),
 

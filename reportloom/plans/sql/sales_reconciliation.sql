@@ -1,3 +1,4 @@
+-- The current document extract against the current line extract, for tenants that have both.
 WITH stated AS (
     SELECT tenant_id, doc_no, coalesce(amount, 0) AS doc_amount
     FROM keyed WHERE is_current AND report = 'region_sales_accumulated'),

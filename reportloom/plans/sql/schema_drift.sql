@@ -1,3 +1,4 @@
+-- The labels that each tenant's upstream added, dropped or renamed, and when.
 WITH seen AS (SELECT DISTINCT run_id, field_label FROM members WHERE report IN (SELECT report FROM report_fields)),
 declared AS (
     SELECT DISTINCT run_id, field_label FROM raw_records JOIN report_fields USING (report)

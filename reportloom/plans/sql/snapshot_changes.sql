@@ -1,3 +1,4 @@
+-- Customers, sales orders and ledger lines as a feed of inserts, updates and deletes; stored as changes.
 WITH states AS (
     SELECT run_id, next_run_id, record_id, field_no, field_name, typed
     FROM keyed JOIN cells USING (run_id, report, page_no, pos)

@@ -1,3 +1,4 @@
+-- The best-selling items of each tenant and region in the current item extract.
 WITH sold AS (
     SELECT tenant_id, coalesce(sales_region, '') AS sales_region, item,
         coalesce(sum(quantity), 0)::DECIMAL(28, 2) AS quantity, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount

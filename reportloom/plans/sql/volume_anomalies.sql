@@ -1,3 +1,4 @@
+-- Snapshots that succeeded but hold far fewer or more records than their series usually does.
 SELECT run_id, tenant_id, report, record_count,
     median(record_count) OVER (
         PARTITION BY tenant_id, report, scope ORDER BY place ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS baseline,

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reportloom.sinks.folders import Folder
 
 MAX_BROADCAST_KEYS = 1_000_000
-# Stores replies in about half the space of Spark's default codec.
-PARQUET_OPTIONS = {"compression": "zstd"}
+PARQUET_OPTIONS = {
+    # Stores replies in about half the space of Spark's default codec.
+    "compression": "zstd",
+    # After small replies, Parquet would buffer up to 10,000 rows unchecked, however large they turn out.
+    "parquet.page.size.row.check.max": "500",
+}
 
 # Settings that a session takes only when it starts.
 _AT_START = {
@@ -95,18 +99,21 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         yield _as_table(rows, f"{folder}/rows", *partition_by)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Prepare rows of a few numbers for a join: broadcast them if a count shows them to be few, else shuffle."""
-    stored = checkpointed(keys)
-    allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored.hint("broadcast" if allowed and stored.count() <= MAX_BROADCAST_KEYS else "merge")
+def may_broadcast(keys: DataFrame) -> bool:
+    """Whether stored rows of a few numbers each are few enough to broadcast, and the session allows it."""
+    is_allowed = not keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and keys.count() <= MAX_BROADCAST_KEYS
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between several writes. The lineage is kept, so lost blocks are recomputed."""
+    """Share ``rows`` between several writes. The lineage is kept, so lost blocks are recomputed.
+
+    The cache is filled at once; writes that start side by side would otherwise each compute it.
+    """
     try:
-        yield rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        rows.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
+        yield rows
     finally:
         rows.unpersist()
 

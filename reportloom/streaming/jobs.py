@@ -14,7 +14,10 @@ from reportloom.streaming.runner import FILES_PER_BATCH, read_stream, start
 def stream_land_responses(
     spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Append arriving responses to a landing table exactly once, despite repeated deliveries and restarts."""
+    """Append arriving responses to a landing table exactly once, despite repeated deliveries and restarts.
+
+    Keeps ``responses``, a folder per report, with one row per ``response_id``. Retries and faulty replies all stay.
+    """
     responses = read_stream(spark, data_dir, "responses", files_per_batch)
     return start(responses, Store(spark, out_dir), landing.land_responses, every)
 
@@ -22,7 +25,10 @@ def stream_land_responses(
 def stream_assemble_runs(
     spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Track paged runs as their pages arrive out of order: complete, failed or still waiting."""
+    """Track paged runs as their pages arrive out of order: complete, failed or still waiting.
+
+    Keeps ``run_states``, with one row per run and the page at which it ends, failed or waits.
+    """
     responses = read_stream(spark, data_dir, "responses", files_per_batch)
     return start(responses, Store(spark, out_dir), monitoring.assemble_runs, every)
 
@@ -30,7 +36,10 @@ def stream_assemble_runs(
 def stream_partner_directory(
     spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Keep each tenant's partner directory current, never replacing it with a failed or older run."""
+    """Keep each tenant's partner directory current, never replacing it with a failed or older run.
+
+    Read it with ``streaming.latest.read_directory``. Failed runs are kept in ``errors``.
+    """
     responses = read_stream(spark, data_dir, "responses", files_per_batch)
     return start(responses, Store(spark, out_dir), latest.partner_directory, every)
 
@@ -38,7 +47,10 @@ def stream_partner_directory(
 def stream_cash_inflow_cells(
     spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Keep the latest known inflow figures of every subsidiary and week."""
+    """Keep the latest known inflow figures of every subsidiary and week.
+
+    Read them with ``streaming.latest.read_cells``. Figures that a retry supersedes are withdrawn.
+    """
     responses = read_stream(spark, data_dir, "responses", files_per_batch)
     return start(responses, Store(spark, out_dir), latest.cash_inflow_cells, every)
 
@@ -46,7 +58,10 @@ def stream_cash_inflow_cells(
 def stream_hourly_health(
     spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Keep hourly calls, failures, volume and latency per report, corrected when late rows arrive."""
+    """Keep hourly calls, failures, volume and latency per report, corrected when late rows arrive.
+
+    Keeps ``hours``, with one row per report and UTC hour. An attempt counts once, however often it is delivered.
+    """
     responses = read_stream(spark, data_dir, "responses", files_per_batch)
     return start(responses, Store(spark, out_dir), monitoring.hourly_health, every)
 
@@ -54,7 +69,10 @@ def stream_hourly_health(
 def stream_unanswered_requests(
     spark: SparkSession, data_dir: str, out_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Match requests with responses, and keep an alert for each run without a reply in ten minutes."""
+    """Match requests with responses, and keep an alert for each run without a reply in ten minutes.
+
+    Keeps ``alerts``, each "unanswered" or "slow". A timely reply that lands late withdraws its alert.
+    """
     streams = (read_stream(spark, data_dir, table, files_per_batch) for table in ("report_requests", "responses"))
     both = monitoring.requests_and_replies(*streams)
     return start(both, Store(spark, out_dir), monitoring.unanswered_requests, every)

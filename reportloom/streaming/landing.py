@@ -1,6 +1,7 @@
 """Landing a stream of responses exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reportloom.operators.ordering import last_per_group
 from reportloom.session import cached
@@ -15,6 +16,12 @@ def land_responses(batch: DataFrame, store: Store, load: Load) -> None:
     append_unseen(batch, RESPONSES, store, load)
 
 
+def read_inventory(store: Store) -> DataFrame:
+    """One row per landed attempt, with the size of its body in place of the body."""
+    body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
+    return store.read(RESPONSES.name).select("response_id", "run_id", "report", "page_no", "fetched_at", body_bytes)
+
+
 def append_unseen(attempts: DataFrame, table: Table, store: Store, load: Load) -> None:
     """Append the attempts whose ``response_id`` the table lacks.
 

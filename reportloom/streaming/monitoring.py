@@ -1,5 +1,7 @@
 """Live monitoring: the state of paged runs, hourly health, and requests that wait too long."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ _REQUEST = ("run_id", "tenant_id", "report", "requested_at")
 
 def assemble_runs(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``run_states``: each paged run is complete, failed, or waiting for a page. A retry can change any state."""
-    landed = Landed(batch).only(*PAGED_REPORTS)
+    landed = Landed(batch).only(*PAGED_REPORTS).capped()
     load.write({ATTEMPTS: landed.pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT)})
     arrived = load.read(ATTEMPTS.name)
     known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
@@ -76,7 +78,7 @@ def unanswered_requests(batch: DataFrame, store: Store, load: Load) -> None:
     """Keep ``alerts``: the requests that are unanswered, or whose first reply came after ``due_at``.
 
     Either side may arrive first, and a timely reply that lands late withdraws the alert. A request is
-    listed from the moment it arrives; a pager should wait for its ``due_at``.
+    listed from the moment it arrives; a pager should pass the time to :func:`read_alerts`.
     """
     sightings = batch.groupBy(*_REQUEST).agg(
         F.bool_or(F.isnull("fetched_at")).alias("is_requested"), F.min("fetched_at").alias("first_fetched_at")
@@ -94,3 +96,11 @@ def unanswered_requests(batch: DataFrame, store: Store, load: Load) -> None:
         .select("run_id", "tenant_id", "report", "verdict", first_reply, "due_at")
     )
     load.write({ALERTS: with_deletes(alerts, arrived.select("run_id"))})
+
+
+def read_alerts(store: Store, due_by: datetime | None = None) -> DataFrame:
+    """The stored alerts. With ``due_by``, a UTC time, only those whose deadline has passed by then."""
+    alerts = store.read(ALERTS.name)
+    if due_by:
+        alerts = alerts.where(F.col("due_at") < F.to_timestamp_ntz(F.lit(due_by.isoformat())))
+    return alerts.drop("due_at")

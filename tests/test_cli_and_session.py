@@ -28,6 +28,11 @@ def test_help_lists_batch_and_streaming_jobs(capsys):
     assert all(name in listed for name in [*cli.batch_jobs(), "stream_assemble_runs"])
 
 
+def test_the_guide_describes_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in cli.batch_jobs() if f"**`{name}`**" not in guide] == []
+
+
 def test_tuning_leaves_the_owners_settings_alone(spark, with_settings):
     with_settings({"spark.sql.files.openCostInBytes": "7m"})
     session.configure(spark)

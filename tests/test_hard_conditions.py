@@ -5,7 +5,7 @@ import pytest
 from reportloom.plans import flat_extract, health, master_data, reports, sales
 from tests.brute_force.model import Tables
 from tests.compare import assert_rows
-from tests.test_jobs_match_brute_force import EXPECTED, JOBS
+from tests.jobs import EXPECTED, JOBS
 
 
 def test_every_job_copes_with_empty_tables(spark, sample, tmp_path, side_by_side):

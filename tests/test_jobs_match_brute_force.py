@@ -4,16 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reportloom.cli import batch_jobs
 from reportloom.plans import sql
-from tests.brute_force import analysis, ingestion
 from tests.compare import assert_rows, sql_rows
-
-EXPECTED = {**vars(ingestion), **vars(analysis)}
-
-# Their jobs need a transport, a folder of files or a load name, and have test files of their own.
-OTHER_MODULES = ("reportloom.plans.scans", "reportloom.plans.incremental")
-JOBS = {name: job for name, job in batch_jobs().items() if job.__module__ not in OTHER_MODULES}
+from tests.jobs import EXPECTED, JOBS
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """Sliced operators against plain windows, with one group holding half of the rows."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -52,6 +53,12 @@ def test_trailing_aggregate_crosses_stretches(rows):
     assert_rows(ordering.trailing_aggregate(rows, ["key"], ["time", "id"], F.sum("id"), 3, "sum"), expected.collect())
 
 
+@pytest.mark.parametrize("fold", [ordering.running_sum, ordering.previous_value])
+def test_no_task_gets_the_hot_group_whole(rows, fold):
+    per_task = fold(rows, ["key"], ["time", "id"], "value", "folded").select("folded", F.spark_partition_id()).collect()
+    assert max(Counter(task for _, task in per_task).values()) < len(per_task) / 10
+
+
 def test_chunks_do_not_depend_on_how_the_input_is_stored(rows):
     ordered = sorted(rows.select("time", "id").collect())
     expected = [(row.id, place + 1, place // 7 + 1, place % 7) for place, row in enumerate(ordered)]

@@ -1,9 +1,11 @@
 """Streams over shuffled, repeated and late rows, with a stop in the middle."""
 
+from datetime import timedelta
+
 import pytest
 
 from reportloom import Store
-from reportloom.streaming import jobs, latest
+from reportloom.streaming import jobs, latest, monitoring
 from tests.brute_force import analysis
 from tests.compare import assert_rows, rows_of
 from tests.samples import COLUMNS, write_table
@@ -17,7 +19,7 @@ STREAMS = {
     jobs.stream_partner_directory: (latest.read_directory, analysis.partner_directory),
     jobs.stream_cash_inflow_cells: (latest.read_cells, analysis.cash_inflow_cells),
     jobs.stream_hourly_health: (lambda store: store.read("hours"), analysis.hourly_health),
-    jobs.stream_unanswered_requests: (lambda store: store.read("alerts").drop("due_at"), analysis.alerts),
+    jobs.stream_unanswered_requests: (monitoring.read_alerts, analysis.alerts),
 }
 KEEP_ERRORS = {jobs.stream_partner_directory: "partners", jobs.stream_cash_inflow_cells: "cash_inflow"}
 
@@ -81,3 +83,10 @@ def test_a_timely_reply_that_lands_late_withdraws_the_alert(spark, sample, tmp_p
     assert rows_of(inbox.drop(requests=[run]).run().read("alerts"), "verdict") == [("unanswered",)]
     assert rows_of(inbox.drop([sample.reply(run, "", after=601)]).run().read("alerts"), "verdict") == [("slow",)]
     assert rows_of(inbox.drop([sample.reply(run, "", after=600)]).run().read("alerts")) == []
+
+
+def test_a_pager_sees_an_alert_only_once_it_is_due(spark, sample, tmp_path):
+    run = sample.run("partners")
+    store = Inbox(spark, tmp_path, jobs.stream_unanswered_requests).drop(requests=[run]).run()
+    times = [run["requested_at"] + timedelta(seconds=seconds) for seconds in (600, 601)]
+    assert [monitoring.read_alerts(store, time).count() for time in times] == [0, 1]
