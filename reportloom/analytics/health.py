@@ -1,10 +1,10 @@
 """How upstream is behaving: freshness, outages, concurrency and latency."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.operators.keys import ATTEMPT_ORDER, SERIES, SERIES_ORDER
-from reportloom.operators.ordering import previous_value, running_sum
+from reportloom.operators.ordering import number_rows, previous_value, running_sum
 from reportloom.session import checkpointed
 
 TOO_MANY_REQUESTS = 429
@@ -13,10 +13,10 @@ _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 _QUANTILE_ACCURACY = 10_000
 
 
-def freshness(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+def freshness(requests: DataFrame, snapshots: DataFrame, now: Column | None = None) -> DataFrame:
     """Per series of scoped requests: the run to serve, how many came to nothing since, and its age.
 
-    Age is measured against the newest request of all, so that a rerun gives the same figures.
+    By default age is measured against the newest request of all, so that a rerun gives the same figures.
     """
     in_series = F.struct(*SERIES_ORDER)
     # From a checkpoint this side is shuffled afresh, which lets adaptive execution split a huge series.
@@ -25,7 +25,7 @@ def freshness(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.count("*").alias("good"), F.max(in_series).alias("served"))
     )
-    age = requests.agg(F.max("requested_at")).scalar() - F.col("served_at")
+    age = _now(requests, now) - F.col("served_at")
     return (
         requests.join(served, list(SERIES), "left")
         .groupBy(*SERIES)
@@ -41,6 +41,19 @@ def freshness(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def renewals(requests: DataFrame, snapshots: DataFrame, max_age_seconds: int, now: Column | None = None) -> DataFrame:
+    """A new request, made at ``now``, for each series whose snapshot is missing or too old. Run ids count on."""
+    age = F.col("stale_seconds")
+    due = freshness(requests, snapshots, now).where(F.isnull(age) | (age > max_age_seconds)).select(*SERIES)
+    return number_rows(due, [], SERIES, "number").select(
+        (requests.agg(F.max("run_id")).scalar() + F.col("number")).alias("run_id"),
+        "tenant_id",
+        "report",
+        F.nullif("scope", F.lit("")).alias("subsidiary"),
+        _now(requests, now).alias("requested_at"),
+    )
+
+
 def failure_spells(runs: DataFrame, at_least: int = 2) -> DataFrame:
     """Each tenant's stretches of consecutive failed runs, and when a good run ended them.
 
@@ -151,3 +164,7 @@ def fit_fetch_time(responses: DataFrame) -> DataFrame:
             F.round(F.sqrt(mean_squared_error), 2).alias("rmse_ms"),
         )
     )
+
+
+def _now(requests: DataFrame, given: Column | None) -> Column:
+    return requests.agg(F.max("requested_at")).scalar() if given is None else given

@@ -1,6 +1,7 @@
 """Small helpers for building columns."""
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
+from datetime import datetime, timezone
 from functools import lru_cache, wraps
 from itertools import chain
 from typing import TypeVar
@@ -46,6 +47,13 @@ def quotient(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
 
+def utc_time(moment: datetime | str) -> Column:
+    """A time, or its ISO text, as the tables hold times: in UTC and without a zone. A time without one is UTC."""
+    parsed = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+    in_utc = parsed.astimezone(timezone.utc).replace(tzinfo=None) if parsed.tzinfo else parsed
+    return F.to_timestamp_ntz(F.lit(in_utc.isoformat()))
+
+
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Remember the columns that ``build`` returns for the same arguments and Spark context.
 

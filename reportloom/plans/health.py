@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportloom.analytics import health
 from reportloom.catalog import STANDARD_CATALOG
+from reportloom.functions.common import utc_time
 from reportloom.operators.columns import with_scope
 from reportloom.sinks.store import publish_table
 from reportloom.sources.tables import read_landed, read_table
@@ -22,6 +23,19 @@ def report_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish_table(health.freshness(requests, landed.snapshots()), "current_runs", out_dir)
 
 
+def request_stale_reports(
+    spark: SparkSession, data_dir: str, max_age_hours: int = 24, now: str | None = None
+) -> DataFrame:
+    """The requests to add so that no workbook is served a report older than ``max_age_hours``.
+
+    One new row of ``report_requests`` per series that is due at ``now``, which is ISO text and by default
+    the time of the newest request.
+    """
+    landed = read_landed(spark, data_dir)
+    requests = with_scope(read_table(spark, data_dir, "report_requests"), landed.catalog)
+    return health.renewals(requests, landed.snapshots(), max_age_hours * 3600, utc_time(now) if now else None)
+
+
 def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a tenant's runs kept failing, as with expired credentials or upstream downtime.
 

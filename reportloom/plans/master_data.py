@@ -1,13 +1,13 @@
 """Lasting tables built from reports that restate themselves in full: masters, histories and change feeds."""
 
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.analytics import changes
 from reportloom.catalog import PARTNER_FIELDS
+from reportloom.functions.common import utc_time
 from reportloom.functions.json_values import Json
 from reportloom.operators.hierarchy import top_parents
 from reportloom.operators.keys import SERIES_ORDER
@@ -34,7 +34,7 @@ def customers_upsert(
     once the tenant's current extract lacks it.
     """
     landed, store = read_declared(spark, data_dir, "customers"), Store(spark, out_dir)
-    is_history = F.col("requested_at") < F.to_timestamp_ntz(F.lit(datetime.fromisoformat(cutover).isoformat()))
+    is_history = F.col("requested_at") < utc_time(cutover)
     for part in (is_history, ~is_history):
         upsert_customers(store, replace(landed, responses=landed.responses.where(part)))
     return store.read(CUSTOMERS.name).select(

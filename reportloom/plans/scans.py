@@ -16,7 +16,7 @@ from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
 from reportloom.sources.feed_files import read_feed_folder
 from reportloom.sources.scan import Scanner, plan_calls
-from reportloom.sources.tables import read_catalog, read_fields, read_landed, read_table
+from reportloom.sources.tables import has_table, read_catalog, read_fields, read_landed, read_table
 
 FEED_LINES = Table("lines")
 FEED_FILES = Table("files")
@@ -90,6 +90,22 @@ def fetch_live_reports(
     return _endings(runs)
 
 
+def fetch_pending_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
+) -> DataFrame:
+    """Fetch only the requests that have no response yet; returns how each of these runs ended.
+
+    With the subfolder ``responses`` of ``data_dir`` as ``out_dir``, it can run on a schedule as requests are added.
+    """
+    pending, landed = read_table(spark, data_dir, "report_requests"), None
+    if has_table(spark, data_dir, "responses"):
+        landed = read_table(spark, data_dir, "responses")
+        pending = pending.join(landed.select("run_id").distinct(), "run_id", "left_anti")
+    calls = plan_calls(pending, read_table(spark, data_dir, "report_catalog"))
+    fetched = (scanner or Scanner()).land(calls, Store(spark, out_dir), landed)
+    return _endings(Landed(fetched, read_catalog(spark, data_dir)).runs())
+
+
 def resume_broken_runs(
     spark: SparkSession, data_dir: str, plan_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:

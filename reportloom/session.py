@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from reportloom.sinks.folders import Folder
+from reportloom.folders import Folder
 
 MAX_BROADCAST_KEYS = 1_000_000
 PARQUET_OPTIONS = {

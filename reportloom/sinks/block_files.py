@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
-from reportloom.sinks.folders import Folder
+from reportloom.folders import Folder
 
 _BUFFER_BYTES = 2**16
 

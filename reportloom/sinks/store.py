@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reportloom.folders import Folder
 from reportloom.session import new_folder
-from reportloom.sinks.folders import Folder
 from reportloom.sinks.formats import Table, read_files, write_files
 
 log = logging.getLogger(__name__)

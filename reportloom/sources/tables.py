@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from reportloom.catalog import MAX_PAGES, STANDARD_CATALOG, Catalog, Field, Handling, Report
+from reportloom.folders import Folder
 from reportloom.operators.landed import Landed
 from reportloom.session import configure
-from reportloom.sinks.folders import Folder
 from reportloom.sinks.store import Store
 
 SCHEMAS = {
@@ -45,6 +45,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table exists yet."""
+    if store := _store_of(spark, data_dir, name):
+        return name in store.table_names()
+    return Folder(spark, str(data_dir)).exists(f"{name}.parquet")
+
+
 def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Fail with every difference between the stored tables and their declared schemas. Extra columns are fine."""
     problems = []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.catalog import PAGED_REPORTS
-from reportloom.functions.common import aliased
+from reportloom.functions.common import aliased, utc_time
 from reportloom.operators import paging
 from reportloom.operators.envelope import decode_responses
 from reportloom.operators.faults import VERDICT, delivery_fault
@@ -99,8 +99,8 @@ def unanswered_requests(batch: DataFrame, store: Store, load: Load) -> None:
 
 
 def read_alerts(store: Store, due_by: datetime | None = None) -> DataFrame:
-    """The stored alerts. With ``due_by``, a UTC time, only those whose deadline has passed by then."""
+    """The stored alerts. With ``due_by``, only those whose deadline has passed by then."""
     alerts = store.read(ALERTS.name)
     if due_by:
-        alerts = alerts.where(F.col("due_at") < F.to_timestamp_ntz(F.lit(due_by.isoformat())))
+        alerts = alerts.where(F.col("due_at") < utc_time(due_by))
     return alerts.drop("due_at")

@@ -379,6 +379,13 @@ def report_freshness(tables):
             yield *key, len(runs), 0, None, len(runs), None
 
 
+def request_stale_reports(tables):
+    runs = tables.requested()
+    due = sorted(row[:3] for row in report_freshness(tables) if row[-1] is None or row[-1] > 24 * 3600)
+    for run_id, (tenant_id, report, scope) in enumerate(due, max((run.run_id for run in runs), default=0) + 1):
+        yield run_id, tenant_id, report, scope or None, runs[-1].requested_at
+
+
 def outage_spells(tables):
     erp_runs = [run for run in tables.answered() if run.report != "general_ledger"]
     for tenant, runs in grouped(erp_runs, lambda run: run.tenant_id).items():

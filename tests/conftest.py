@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from reportloom import build_session
-from reportloom.sinks.folders import Folder
+from reportloom.folders import Folder
 from tests.brute_force.model import Tables
 from tests.odd_sample import odd_sample
 from tests.samples import Sample

@@ -120,7 +120,7 @@ class Sample:
         self.responses.append(response)
         return response
 
-    def save(self, folder, without=None):
+    def save(self, folder, without=()):
         tables = {
             "report_requests": self.requests,
             "responses": self.responses,
@@ -132,9 +132,8 @@ class Sample:
                 for n, field in reversed(list(enumerate(fields, 1)))
             ],
         }
-        tables.pop(without, None)
-        for name, rows in tables.items():
-            write_table(f"{folder}/{name}.parquet", name, rows)
+        for name in tables.keys() - without:
+            write_table(f"{folder}/{name}.parquet", name, tables[name])
         return str(folder)
 
 

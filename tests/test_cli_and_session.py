@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from reportloom import Store, cli, session
-from reportloom.sinks.folders import Folder
+from reportloom.folders import Folder
 from tests.compare import rows_of
 
 

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 
 from reportloom import Store
 from reportloom.plans import scans
+from reportloom.plans.health import request_stale_reports
 from reportloom.plans.paged_runs import refetch_plan
 from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sources import oauth
@@ -23,7 +24,7 @@ from reportloom.sources.tables import read_table
 from reportloom.sources.transport import HttpTransport, ReplayTransport
 from tests.brute_force import ingestion
 from tests.compare import assert_rows, rows_of
-from tests.samples import page
+from tests.samples import page, write_table
 
 VARIABLES = ("ACCOUNT_ID", "CONSUMER_KEY", "CONSUMER_SECRET", "TOKEN_ID", "TOKEN_SECRET")
 
@@ -133,12 +134,27 @@ def test_replies_are_landed_once_and_later_scans_append_with_new_ids(spark, samp
 
 def test_fetched_replies_are_the_input_of_the_report_jobs(spark, sample, tmp_path):
     sample.run("customers")
-    folder = sample.save(tmp_path, without="responses")
+    folder = sample.save(tmp_path, without=["responses"])
     scans.fetch_live_reports(spark, folder, f"{folder}/responses", scanner(echoing(pages=3)))
     assert rows_of(refresh_all_reports(spark, folder, tmp_path / "out", ["customers"]), "success") == [(True,)]
     assert rows_of(Store(spark, tmp_path / "out").read("summary"), "filesGenerated") == [(3,)]
 
 
+def test_a_schedule_renews_stale_reports_and_fetches_each_request_once(spark, sample, tmp_path):
+    sample.run("cash_inflow", subsidiary="3")
+    folder = sample.save(tmp_path, without=["responses", "report_requests"])
+    write_table(tmp_path / "report_requests.parquet/first.parquet", "report_requests", sample.requests)
+
+    def fetched():
+        return rows_of(scans.fetch_pending_reports(spark, folder, f"{folder}/responses", scanner(echoing())), "run_id")
+
+    assert fetched() == [(1,)]
+    for now, expected in [("2026-02-24T02:00:00+01:00", []), ("2026-02-24T01:00:01", [(2,)])]:
+        request_stale_reports(spark, folder, now=now).write.parquet(f"{folder}/report_requests.parquet", "append")
+        assert fetched() == expected
+    assert [echo["url"].endswith("subsidiary=3") for _, echo in echoes(spark, f"{folder}/responses")] == [True, True]
+
+
 def test_requests_in_flight_are_limited_overall_and_per_tenant(spark, sample, tmp_path):
     for number in range(90):
         sample.run("partners", tenant_id=number % 3)
