@@ -36,12 +36,12 @@ def label_drift(landed: Landed) -> DataFrame:
         lambda report: tuple(field.label for field in report.fields), lambda labels: F.lit(list(labels))
     )
     objects = F.array_compact(record_array(landed.catalog, "map<string, struct<>>"))
+    labels = F.transform(objects, lambda record: F.map_keys(record))
     run = ("run_id", "tenant_id", "report", "requested_at")
     among_seen = F.col("place") < F.size("seen")
     return (
-        landed.snapshot_pages(layouts=F.array_distinct(F.transform(objects, lambda record: F.map_keys(record))))
-        .where(F.size("layouts") > 0)
-        .select(*run, F.array_distinct(F.flatten("layouts")).alias("seen"))
+        landed.snapshot_pages(labels=labels, objects=F.size("labels"), seen=F.array_distinct(F.flatten("labels")))
+        .where(F.col("objects") > 0)
         .select("*", F.posexplode(F.concat("seen", declared)).alias("place", "field_label"))
         .groupBy(*run, "field_label")
         .agg(F.bool_or(among_seen).alias("is_seen"), F.bool_or(~among_seen).alias("is_declared"))

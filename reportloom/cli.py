@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from types import ModuleType
 from typing import Any, get_args
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reportloom import plans
 from reportloom.session import build_session
+from reportloom.sinks.store import Store
 from reportloom.sources.scan import Scanner
 from reportloom.streaming import jobs as streaming_jobs
 
@@ -29,6 +31,11 @@ def batch_jobs() -> dict[str, Job]:
     return {name: job for module in modules for name, job in _jobs_in(module).items()}
 
 
+def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The current rows of a table that any job has stored, such as its ``errors``."""
+    return Store(spark, out_dir).read(table)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -58,7 +65,7 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reportloom", description="Fetch, validate and publish ERP reports.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    batch = batch_jobs()
+    batch = batch_jobs() | {"read_output": read_output}
     for name, job in (batch | _jobs_in(streaming_jobs)).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)

@@ -24,7 +24,7 @@ class Landed:
     """Rows in the ``responses`` schema, with the catalog that says how to read them.
 
     Replies are judged where they are read, so a job that needs no records shuffles only verdicts and its
-    ``derived`` columns, which are computed from the decoded reply. Other jobs start from :meth:`counted`.
+    ``derived`` columns, which are added to the decoded reply in turn. Other jobs start from :meth:`counted`.
     """
 
     responses: DataFrame
@@ -59,7 +59,10 @@ class Landed:
 
     def attempts(self, **derived: Column) -> DataFrame:
         """Every delivery, judged on its own."""
-        return judge_attempts(self.responses, self.catalog).withColumns(derived)
+        attempts = judge_attempts(self.responses, self.catalog)
+        for name, value in derived.items():
+            attempts = attempts.withColumn(name, value)
+        return attempts
 
     def pages(self, **derived: Column) -> DataFrame:
         """The attempt that counts for each page."""

@@ -122,6 +122,7 @@ def with_unanswered(requests: DataFrame, runs: DataFrame) -> DataFrame:
     outcomes = requests.select(*RUN).join(runs.drop(*RUN[1:]), "run_id", "left")
     return outcomes.withColumns(
         {
+            "is_answered": F.isnotnull("stop_page"),
             "code": F.when(F.isnull("stop_page"), "missing_page").otherwise(F.col("code")),
             "stop_page": F.ifnull("stop_page", F.lit(1)),
             "record_count": F.zeroifnull("record_count"),

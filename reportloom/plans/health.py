@@ -1,4 +1,7 @@
-"""Operational monitoring of the fetches, and the figures from which to tune them."""
+"""Operational monitoring of the fetches, and the figures from which to tune them.
+
+Given ``published_dir``, the output of a refresh, a job reads the stored outcomes of runs instead of decoding replies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,42 +9,48 @@ from reportloom.analytics import health
 from reportloom.catalog import STANDARD_CATALOG
 from reportloom.functions.common import utc_time
 from reportloom.operators.columns import with_scope
+from reportloom.operators.landed import IS_SNAPSHOT
 from reportloom.sinks.store import publish_table
+from reportloom.sources.published import read_runs
 from reportloom.sources.tables import read_landed, read_table
 
 # The ledger comes from a separate feed, so it says nothing about a tenant's ERP account.
 _ERP_REPORTS = tuple(name for name in STANDARD_CATALOG.names if name != "general_ledger")
 
 
-def report_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_freshness(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, published_dir: str | None = None
+) -> DataFrame:
     """Which run each workbook should be served, and how stale it is; stored as ``current_runs``.
 
     One row per tenant, report and subsidiary. ``misses`` counts the runs since that one, none of which gave a report.
     """
-    landed = read_landed(spark, data_dir)
-    requests = with_scope(read_table(spark, data_dir, "report_requests"), landed.catalog)
-    return publish_table(health.freshness(requests, landed.snapshots()), "current_runs", out_dir)
+    snapshots = read_runs(spark, data_dir, published_dir).where(IS_SNAPSHOT)
+    return publish_table(health.freshness(_requests(spark, data_dir), snapshots), "current_runs", out_dir)
 
 
 def request_stale_reports(
-    spark: SparkSession, data_dir: str, max_age_hours: int = 24, now: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    published_dir: str | None = None,
+    max_age_hours: int = 24,
+    now: str | None = None,
 ) -> DataFrame:
     """The requests to add so that no workbook is served a report older than ``max_age_hours``.
 
     One new row of ``report_requests`` per series that is due at ``now``, which is ISO text and by default
     the time of the newest request.
     """
-    landed = read_landed(spark, data_dir)
-    requests = with_scope(read_table(spark, data_dir, "report_requests"), landed.catalog)
-    return health.renewals(requests, landed.snapshots(), max_age_hours * 3600, utc_time(now) if now else None)
+    snapshots = read_runs(spark, data_dir, published_dir).where(IS_SNAPSHOT)
+    return health.renewals(_requests(spark, data_dir), snapshots, max_age_hours * 3600, utc_time(now) if now else None)
 
 
-def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_spells(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Stretches in which a tenant's runs kept failing, as with expired credentials or upstream downtime.
 
     One row per stretch of two or more failed runs, with its first fault and the time of the good run that ended it.
     """
-    return health.failure_spells(read_landed(spark, data_dir, *_ERP_REPORTS).runs())
+    return health.failure_spells(read_runs(spark, data_dir, published_dir, *_ERP_REPORTS))
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +80,7 @@ def fetch_time_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One row per report: the least-squares line through its whole replies, and that line's error.
     """
     return publish_table(health.fit_fetch_time(read_table(spark, data_dir, "responses")), "coefficients", out_dir)
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_scope(read_table(spark, data_dir, "report_requests"), STANDARD_CATALOG)

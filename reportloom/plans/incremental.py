@@ -1,21 +1,21 @@
-"""Keeping stored paged extracts up to date as late pages and retries land."""
+"""Keeping stored reports up to date as new runs, late pages and retries land."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportloom.catalog import PAGED_REPORTS, Catalog
+from reportloom.catalog import Catalog
 from reportloom.operators import paging
-from reportloom.operators.envelope import decode_responses
-from reportloom.operators.faults import VERDICT, collect_errors
+from reportloom.operators.faults import VERDICT
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
 from reportloom.operators.landed import Landed
-from reportloom.operators.records import typed_records
 from reportloom.session import cached
 from reportloom.sinks.formats import Table
+from reportloom.sinks.report_tables import ERRORS, MANIFEST, RUNS, refresh_tables
 from reportloom.sinks.store import Store, with_deletes
-from reportloom.sources.tables import read_declared
+from reportloom.sources.tables import read_publishing_catalog, read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +23,16 @@ log = logging.getLogger(__name__)
 ATTEMPTS = Table("attempts")
 
 
-def refresh_paged_reports(spark: SparkSession, data_dir: str, out_dir: str, load_name: str) -> DataFrame:
-    """Apply one delivery of responses to the paged extracts stored in ``out_dir``, and return their state."""
-    landed, store = read_declared(spark, data_dir, *PAGED_REPORTS), Store(spark, out_dir)
-    apply_load(store, landed, load_name)
-    return stored_state(store, landed.catalog)
+def apply_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str, load_name: str, reports: Sequence[str] | None = None
+) -> DataFrame:
+    """Apply one delivery of responses to the reports stored in ``out_dir``, and return the state of every run.
+
+    Keeps the tables that ``refresh_all_reports`` publishes, all as Parquet, for the runs that have a response.
+    """
+    catalog, store = read_publishing_catalog(spark, data_dir, reports), Store(spark, out_dir)
+    apply_load(store, Landed(read_table(spark, data_dir, "responses"), catalog).only(*catalog.names), load_name)
+    return stored_state(store, catalog)
 
 
 def apply_load(store: Store, landed: Landed, name: str) -> None:
@@ -44,37 +49,29 @@ def apply_load(store: Store, landed: Landed, name: str) -> None:
         arrived = load.read(ATTEMPTS.name)
         known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
         with cached(paging.latest_attempts(known, landed.catalog)) as pages:
-            tables, touched = _tables_of(pages, landed.catalog), arrived.select("run_id")
-            load.write({Table(table, key=("run_id",)): with_deletes(rows, touched) for table, rows in tables.items()})
+            tables = refresh_tables(pages, paging.run_outcomes(pages, landed.catalog), landed.catalog)
+            touched = arrived.select("run_id")
+            load.write({_by_run(table): with_deletes(rows, touched) for table, rows in tables.items()})
     store.compact()
 
 
 def stored_state(store: Store, catalog: Catalog) -> DataFrame:
-    """One row per stored run: whether it is good, its fault, and its stored pages and records."""
-    parts = [
-        store.read("errors").select("run_id", "report", "success", "code"),
-        store.read("manifest").select("run_id", F.lit(True).alias("is_page")),
-        *(store.read(report).select("run_id", F.lit(True).alias("is_record")) for report in catalog.names),
-    ]
-    rows = store.read("summary").select("run_id", "report", "success")
+    """One row per stored run: whether it is good, its stored fault, and its rows in the manifest and in its report."""
+    rows = store.read(RUNS.name).select("run_id", "report", F.lit(False).alias("is_page"))
+    parts = [store.read(ERRORS.name).select("run_id", "code")]
+    parts += [store.read(report).select("run_id", F.lit(True).alias("is_record")) for report in catalog.names]
+    if catalog.has_paged:
+        parts.append(store.read(MANIFEST.name).select("run_id", F.lit(True).alias("is_page")))
     for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
     return rows.groupBy("run_id").agg(
-        *(F.max(name).alias(name) for name in ("report", "success", "code")),
-        F.count("is_page").alias("stored_pages"),
-        F.count("is_record").alias("stored_records"),
+        F.max("report").alias("report"),
+        F.isnull(F.max("code")).alias("success"),
+        F.max("code").alias("code"),
+        F.count_if("is_page").alias("stored_pages"),
+        F.count_if("is_record").alias("stored_records"),
     )
 
 
-def _tables_of(pages: DataFrame, catalog: Catalog) -> dict[str, DataFrame]:
-    runs = paging.run_outcomes(pages, catalog)
-    tables = {
-        "errors": collect_errors(runs),
-        "summary": paging.run_summary(runs),
-        "manifest": paging.chunk_manifest(paging.good_pages(pages, catalog)),
-    }
-    for report in catalog.names:
-        alone = catalog.only(report)
-        good = paging.good_stored_pages(pages.where(F.col("report") == report), alone)
-        tables[report] = typed_records(decode_responses(good), alone, ("run_id", "tenant_id", "page_no"))
-    return tables
+def _by_run(table: Table) -> Table:
+    return Table(table.name, key=("run_id",))

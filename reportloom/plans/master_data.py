@@ -12,7 +12,7 @@ from reportloom.functions.json_values import Json
 from reportloom.operators.hierarchy import top_parents
 from reportloom.operators.keys import SERIES_ORDER
 from reportloom.operators.landed import Landed
-from reportloom.operators.records import keyed_records
+from reportloom.operators.records import keyed_records, typed_records
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, publish_table
 from reportloom.sources.published import read_records
@@ -74,14 +74,15 @@ def _current_extracts(store: Store, landed: Landed) -> DataFrame:
 def _merged_customers(store: Store, landed: Landed, tenants: DataFrame) -> DataFrame:
     details = [name for name in landed.catalog["customers"].columns if name not in CUSTOMERS.key]
     seen = (F.struct(*SERIES_ORDER).alias(name) for name in ("first_seen", "last_seen"))
-    sightings = landed.snapshot_records().select(*CUSTOMERS.key, *details, *seen)
+    records = typed_records(landed.counted().snapshot_pages(), landed.catalog).where(F.col("customer_id") != "")
+    sightings = records.select(*CUSTOMERS.key, *details, *seen, "page_no", "pos")
     if CUSTOMERS.name in store.table_names():
         stored = store.read(CUSTOMERS.name).join(tenants, "tenant_id", "left_semi")
-        sightings = sightings.unionByName(stored.drop("is_active"))
+        sightings = sightings.unionByName(stored.drop("is_active"), allowMissingColumns=True)
     return (
         sightings.groupBy(*CUSTOMERS.key)
         .agg(
-            F.max_by(F.struct(*details), "last_seen").alias("details"),
+            F.max_by(F.struct(*details), F.struct("last_seen", "page_no", "pos")).alias("details"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )

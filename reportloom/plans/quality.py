@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from reportloom.analytics import quality, quarantine
 from reportloom.catalog import STANDARD_CATALOG
+from reportloom.operators.landed import IS_SNAPSHOT
 from reportloom.operators.records import RecordLayout
 from reportloom.session import scratch_table
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, publish_table
+from reportloom.sources.published import read_runs
 from reportloom.sources.tables import read_declared, read_landed, read_table
 
 QUARANTINE = Table("quarantine")
@@ -61,9 +63,9 @@ def field_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared.select("report", "field_name").join(estimates, ["report", "field_name"], "left").fillna(0)
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_anomalies(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Snapshots that succeeded but hold far fewer or more records than their series usually does.
 
     One row per snapshot after the first of its series, judged against the median of up to five before it.
     """
-    return quality.volume_verdicts(read_landed(spark, data_dir).snapshots())
+    return quality.volume_verdicts(read_runs(spark, data_dir, published_dir).where(IS_SNAPSHOT))

@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportloom.catalog import DEFAULT_SUBSIDIARY, PARTNER_FIELDS, Catalog, Handling, Report
+from reportloom.catalog import DEFAULT_SUBSIDIARY, Catalog
 from reportloom.operators import paging
 from reportloom.operators.columns import with_scope
-from reportloom.operators.envelope import decode_responses
-from reportloom.operators.faults import VERDICT, collect_errors
+from reportloom.operators.faults import VERDICT
 from reportloom.operators.keys import PAGE
 from reportloom.operators.landed import Landed
-from reportloom.operators.matrix import read_periods
 from reportloom.session import cached, scratch_table
-from reportloom.sinks.formats import Table
-from reportloom.sinks.report_tables import COUNTS, ERRORS, MANIFEST, RUNS, SUMMARY, report_table
+from reportloom.sinks.report_tables import RUNS, refresh_tables
 from reportloom.sinks.store import Store
-from reportloom.sources.tables import check_schemas, read_catalog, read_fields, read_table
+from reportloom.sources.tables import check_schemas, read_publishing_catalog, read_table
 
 
 def refresh_all_reports(
@@ -35,9 +32,7 @@ def refresh_all_reports(
     Whatever is published replaces all earlier outputs in ``out_dir``, so give a narrowed refresh its own.
     """
     check_schemas(spark, data_dir, "report_requests", "report_catalog", "responses", "report_fields")
-    catalog = read_catalog(spark, data_dir).with_fields(read_fields(spark, data_dir) | {"partners": PARTNER_FIELDS})
-    if reports:
-        catalog = catalog.only(*reports)
+    catalog = read_publishing_catalog(spark, data_dir, reports)
     requests, responses = (
         _selected(read_table(spark, data_dir, name), catalog, subsidiary) for name in ("report_requests", "responses")
     )
@@ -46,7 +41,7 @@ def refresh_all_reports(
         scratch_table(judged.select(*PAGE, *VERDICT, "body"), "report") as pages,
         cached(paging.with_unanswered(requests, paging.run_outcomes(pages, catalog))) as runs,
     ):
-        store = Store(spark, out_dir).publish(_outputs(pages, runs, catalog))
+        store = Store(spark, out_dir).publish(refresh_tables(pages, runs, catalog))
     success = F.isnull("code")
     return store.read(RUNS.name).select(
         "run_id",
@@ -59,29 +54,8 @@ def refresh_all_reports(
     )
 
 
-def _outputs(pages: DataFrame, runs: DataFrame, catalog: Catalog) -> dict[Table, DataFrame]:
-    is_paged = catalog.report_is(lambda report: report.is_paged)
-    is_directory = catalog.report_is(lambda report: report.handling is Handling.DIRECTORY)
-    outputs = {
-        RUNS: runs,
-        ERRORS: collect_errors(runs),
-        MANIFEST: paging.chunk_manifest(paging.good_pages(pages.where(is_paged), catalog)),
-        SUMMARY: paging.run_summary(runs.where(is_paged)),
-        COUNTS: paging.count_records(runs.where(is_directory)),
-    }
-    for report in catalog:
-        outputs |= report_table(_decoded_good_pages(pages, report), report)
-    return outputs
-
-
 def _selected(rows: DataFrame, catalog: Catalog, subsidiary: str | None) -> DataFrame:
     scoped = with_scope(rows.where(F.col("report").isin(catalog.names)), catalog)
     if subsidiary is None:
         return scoped
     return scoped.where(F.col("scope").isin("", subsidiary or DEFAULT_SUBSIDIARY))
-
-
-def _decoded_good_pages(pages: DataFrame, report: Report) -> DataFrame:
-    alone = Catalog((report,))
-    good = decode_responses(paging.good_stored_pages(pages.where(F.col("report") == report.name), alone))
-    return read_periods(good, alone) if report.handling is Handling.MATRIX else good

@@ -1,6 +1,6 @@
 """Sales, funnel and backlog reporting.
 
-Given ``published_dir``, the output of ``refresh_all_reports``, a job reads typed records instead of decoding replies.
+Given ``published_dir``, the output of a refresh, a job reads typed records instead of decoding replies.
 """
 
 import datetime

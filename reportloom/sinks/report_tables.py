@@ -1,10 +1,13 @@
 """The tables that a report publishes, according to its handling."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog, Handling, Report
-from reportloom.operators.envelope import payload_text
-from reportloom.operators.matrix import matrix_json, weekly_figures
+from reportloom.operators import paging
+from reportloom.operators.envelope import decode_responses, payload_text
+from reportloom.operators.faults import collect_errors
+from reportloom.operators.matrix import matrix_json, read_periods, weekly_figures
 from reportloom.operators.records import typed_records
 from reportloom.sinks.formats import Table
 
@@ -17,6 +20,28 @@ COUNTS = Table("counts", "json")
 _OWNER = ("run_id", "tenant_id")
 
 
+def refresh_tables(pages: DataFrame, runs: DataFrame, catalog: Catalog) -> dict[Table, DataFrame]:
+    """``runs``, its side tables and every report's own output, from stored pages with their verdicts and bodies."""
+    outputs = {RUNS: runs, **side_tables(pages, runs, catalog)}
+    for report in catalog:
+        alone = catalog.only(report.name)
+        good = decode_responses(paging.good_stored_pages(pages.where(F.col("report") == report.name), alone))
+        outputs |= report_table(read_periods(good, alone) if report.handling is Handling.MATRIX else good, report)
+    return outputs
+
+
+def side_tables(pages: DataFrame, runs: DataFrame, catalog: Catalog) -> dict[Table, DataFrame]:
+    """``errors``; for any paged reports, ``manifest`` and ``summary``; and for any directories, ``counts``."""
+    outputs = {ERRORS: collect_errors(runs)}
+    if paged := catalog.handled_as(Handling.PAGED).names:
+        is_paged = F.col("report").isin(paged)
+        outputs[MANIFEST] = paging.chunk_manifest(paging.good_pages(pages.where(is_paged), catalog))
+        outputs[SUMMARY] = paging.run_summary(runs.where(is_paged))
+    if directories := catalog.handled_as(Handling.DIRECTORY).names:
+        outputs[COUNTS] = paging.count_records(runs.where(F.col("report").isin(directories)))
+    return outputs
+
+
 def is_delivered_as_rows(report: Report) -> bool:
     """Whether a report's output is typed records, rather than one JSON value per page."""
     return bool(report.fields) and report.handling not in (Handling.MATRIX, Handling.SINGLE_ROW, Handling.UNCHANGED)

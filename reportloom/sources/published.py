@@ -1,4 +1,4 @@
-"""Reading back the typed records of a refresh, so that analyses need not decode the replies again."""
+"""Reading back the runs and typed records of a refresh, so that analyses need not decode the replies again."""
 
 from dataclasses import dataclass
 
@@ -13,12 +13,12 @@ from reportloom.operators.ordering import last_per_group
 from reportloom.operators.records import last_of_each_id
 from reportloom.sinks.report_tables import RUNS
 from reportloom.sinks.store import Store
-from reportloom.sources.tables import read_declared, read_fields
+from reportloom.sources.tables import read_declared, read_fields, read_landed
 
 
 @dataclass(frozen=True)
 class Published:
-    """One report that ``refresh_all_reports`` stored as rows, with the views that :class:`Landed` has of it."""
+    """One report that a full or incremental refresh stored as rows, with the views that :class:`Landed` has of it."""
 
     store: Store
     report: Report
@@ -48,3 +48,12 @@ def read_records(spark: SparkSession, data_dir: str, report: str, published_dir:
     if published_dir is None:
         return read_declared(spark, data_dir, report)
     return Published(Store(spark, published_dir), STANDARD_CATALOG.with_fields(read_fields(spark, data_dir))[report])
+
+
+def read_runs(spark: SparkSession, data_dir: str, published_dir: str | None, *reports: str) -> DataFrame:
+    """The outcomes of the named reports' runs that have a response; like :func:`read_records`, from either place."""
+    if published_dir is None:
+        return read_landed(spark, data_dir, *reports).runs()
+    runs = Store(spark, published_dir).read(RUNS.name)
+    answered = runs.where("is_answered") if "is_answered" in runs.columns else runs
+    return answered.where(F.col("report").isin(*reports)) if reports else answered

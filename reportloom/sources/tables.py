@@ -3,10 +3,12 @@
 A table is ``NAME.parquet`` or, failing that, what a scan or landing job has stored in the subfolder ``NAME``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from reportloom.catalog import MAX_PAGES, STANDARD_CATALOG, Catalog, Field, Handling, Report
+from reportloom.catalog import MAX_PAGES, PARTNER_FIELDS, STANDARD_CATALOG, Catalog, Field, Handling, Report
 from reportloom.folders import Folder
 from reportloom.operators.landed import Landed
 from reportloom.session import configure
@@ -83,6 +85,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     )
 
 
+def read_publishing_catalog(spark: SparkSession, data_dir: str, reports: Sequence[str] | None = None) -> Catalog:
+    """The named reports, or all, with the fields that they are published with. Those of the partners are fixed."""
+    catalog = read_catalog(spark, data_dir).with_fields(read_fields(spark, data_dir) | {"partners": PARTNER_FIELDS})
+    return catalog.only(*reports) if reports else catalog
+
+
 def read_landed(spark: SparkSession, data_dir: str, *reports: str) -> Landed:
     """The responses of the named standard reports, or of all."""
     landed = Landed(read_table(spark, data_dir, "responses"), STANDARD_CATALOG)

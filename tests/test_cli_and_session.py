@@ -10,7 +10,7 @@ from reportloom.folders import Folder
 from tests.compare import rows_of
 
 
-def test_job_parameters_become_options(spark, sample, tmp_path):
+def test_job_parameters_become_options(spark, sample, tmp_path, capsys):
     sample.run("cash_inflow", {}, subsidiary="0")
     sample.run("cash_inflow", {})
     sample.run("partners")
@@ -19,6 +19,8 @@ def test_job_parameters_become_options(spark, sample, tmp_path):
     cli.main(["refresh_all_reports", sample.save(tmp_path), *options, *folders])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "run_id", "success") == [(1, True), (3, False)]
     assert rows_of(Store(spark, tmp_path / "out").read("errors"), "run_id") == [(3,)]
+    cli.main(["read_output", f"{tmp_path}/out", "errors"])
+    assert "missing_page" in capsys.readouterr().out
 
 
 def test_help_lists_batch_and_streaming_jobs(capsys):
