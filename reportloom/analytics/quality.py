@@ -38,10 +38,11 @@ def label_drift(landed: Landed) -> DataFrame:
     objects = F.array_compact(record_array(landed.catalog, "map<string, struct<>>"))
     labels = F.transform(objects, lambda record: F.map_keys(record))
     run = ("run_id", "tenant_id", "report", "requested_at")
-    among_seen = F.col("place") < F.size("seen")
+    among_seen = F.col("place") < F.col("seen_count")
     return (
         landed.snapshot_pages(labels=labels, objects=F.size("labels"), seen=F.array_distinct(F.flatten("labels")))
         .where(F.col("objects") > 0)
+        .withColumn("seen_count", F.size("seen"))
         .select("*", F.posexplode(F.concat("seen", declared)).alias("place", "field_label"))
         .groupBy(*run, "field_label")
         .agg(F.bool_or(among_seen).alias("is_seen"), F.bool_or(~among_seen).alias("is_declared"))

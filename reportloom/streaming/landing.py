@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.operators.ordering import last_per_group
-from reportloom.session import cached
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Load, Store
 
@@ -27,10 +26,8 @@ def append_unseen(attempts: DataFrame, table: Table, store: Store, load: Load) -
 
     Copies share their ``fetched_at``, so only the ids stored for the batch's span of time are read.
     """
-    distinct = last_per_group(attempts, ["response_id"], ["fetched_at"])
-    if table.name not in store.table_names():
-        load.write({table: distinct})
-        return
-    with cached(distinct) as arrived:
-        seen = store.read_during(table.name, arrived, "fetched_at").select("response_id")
-        load.write({table: arrived.join(seen, "response_id", "left_anti")})
+    unseen = last_per_group(attempts, ["response_id"], ["fetched_at"])
+    if table.name in store.table_names():
+        seen = store.read_during(table.name, attempts, "fetched_at").select("response_id")
+        unseen = unseen.join(seen, "response_id", "left_anti")
+    load.write({table: unseen})
