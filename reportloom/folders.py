@@ -1,8 +1,10 @@
 """Folders and small marker files on whatever file system Spark is configured for."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -15,17 +17,23 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def create(self) -> str:
-        """Make the folder if need be, and return its full location, scheme included."""
-        self._system.mkdirs(self._path)
+    @property
+    def location(self) -> str:
+        """The full path, scheme included."""
         return self._system.makeQualified(self._path).toString()
 
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The folder as an Arrow file system and a path in it. Python tasks can use those, unlike Hadoop's."""
+        if self.location.startswith("file:"):
+            return LocalFileSystem(), self.location.removeprefix("file:")
+        return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.location))
+
     @contextmanager
     def temporary(self) -> Iterator[None]:
         """Make the folder for the length of a block. One that exists already is refused, and so never removed."""
         if self._system.exists(self._path):
             raise FileExistsError(self._path.toString())
-        self.create()
+        self._system.mkdirs(self._path)
         try:
             yield
         finally:

@@ -1,7 +1,6 @@
 """Writing very many small text files, each under a name that the job chooses."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -9,7 +8,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 
 from reportloom.folders import Folder
@@ -24,13 +22,10 @@ def write_block_files(lines: DataFrame, folder: str, header: str = "") -> None:
     Spark sorts the lines by file and the tasks stream them into place, through Arrow's file systems.
     Each file appears whole, and a retried task writes the same files again.
     """
-    location = Folder(lines.sparkSession, folder).create()
+    system, root = Folder(lines.sparkSession, folder).for_tasks()
+    system.create_dir(root)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if location.startswith("file:"):
-            system, root = LocalFileSystem(), location.removeprefix("file:")
-        else:
-            system, root = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
         create_dir = cache(system.create_dir)
         rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["text"].to_pylist()))
         for name, file_rows in groupby(rows, itemgetter(0)):

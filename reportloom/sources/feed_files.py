@@ -1,32 +1,53 @@
 """A folder of landed feed documents, each in a file named ``tenant_T/run_R.json``."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportloom.folders import Folder
 from reportloom.session import configure
 
 _FILE_NAME = r"/tenant_(-?[0-9]+)/run_(-?[0-9]+)\.json\z"
+# Like Spark, skip whatever lies under a name that begins with a dot or an underscore.
+_HIDDEN = "/[._]"
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.json`` file: ``path``, ``tenant_id`` and ``run_id`` from its name, and its whole ``body``.
 
-    Spark lists empty files but never reads them. They are added back from that listing, because an
-    empty document is a broken delivery and must be seen. A file that is not UTF-8 has a null body.
+    Spark never reads empty files. They are looked for separately, because an empty document is a
+    broken delivery and must be seen. A file that is not UTF-8 has a null body.
     """
     configure(spark)
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    contents = files.select(
-        F.col("_metadata.file_path").alias("path"), F.try_validate_utf8(F.col("content").cast("string")).alias("body")
-    )
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    # The listing and the scan spell a path's scheme differently.
-    location = F.regexp_replace("path", ":/+", ":/").alias("location")
-    unread = listed.select("path", location).join(contents.select(location), "location", "left_anti")
-    return contents.union(unread.select("path", F.lit(""))).select(
+    contents = files.select("path", F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+    return contents.union(_empty_files(spark, Folder(spark, folder))).select(
         "path",
         F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("tenant_id"),
         F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("run_id"),
         "body",
     )
+
+
+def _empty_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The path and blank body of each empty document. The tenants' folders are listed by the tasks."""
+    system, root = folder.for_tasks()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            empty = []
+            for entry in system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
+                below = [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path, recursive=True))
+                empty += (file.path.removeprefix(root) for file in below if file.is_file and file.size == 0)
+            yield pa.record_batch({"name": pa.array(empty, pa.string())})
+
+    name = F.col("name")
+    return (
+        spark.createDataFrame(pa.table({"name": pa.array(folder.names(), pa.string())}))
+        .mapInArrow(find, "name string")
+        .where(name.endswith(".json") & ~name.rlike(_HIDDEN))
+        .select(F.concat(F.lit(folder.location), name), F.lit(""))
+    )

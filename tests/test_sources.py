@@ -18,6 +18,7 @@ from reportloom.plans.health import request_stale_reports
 from reportloom.plans.paged_runs import refetch_plan
 from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sources import oauth
+from reportloom.sources.feed_files import read_feed_folder
 from reportloom.sources.oauth import Credentials
 from reportloom.sources.scan import Scanner
 from reportloom.sources.tables import read_table
@@ -232,3 +233,14 @@ def test_feed_folder_matches_brute_force_and_quarantines_broken_files(spark, odd
     assert_rows(store.read("quarantine").select("run_id"), [row[:1] for row in expected if not row[2]])
     lines = [(run.run_id, record.pos, *record.values) for run in runs for record in run.records]
     assert_rows(store.read("lines").drop("path", "tenant_id"), lines)
+
+
+def test_empty_feed_files_are_found_wherever_spark_would_find_full_ones(spark, tmp_path):
+    places = {"": True, "tenant_1/": True, "a b/deeper/": True, "_staging/": False, "tenant_1/.": False}
+    for place in places:
+        for name, content in {"empty.json": "", "full.json": "[]", "empty.txt": ""}.items():
+            (tmp_path / f"{place}{name}").parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / f"{place}{name}").write_text(content)
+    visible = [f"file:{tmp_path}/{place}" for place, is_visible in places.items() if is_visible]
+    expected = [(place + name, body) for place in visible for name, body in (("empty.json", ""), ("full.json", "[]"))]
+    assert_rows(read_feed_folder(spark, str(tmp_path)).select("path", "body"), expected)
