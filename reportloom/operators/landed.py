@@ -24,7 +24,8 @@ class Landed:
     """Rows in the ``responses`` schema, with the catalog that says how to read them.
 
     Replies are judged where they are read, so a job that needs no records shuffles only verdicts and its
-    ``derived`` columns, which are added to the decoded reply in turn. Other jobs start from :meth:`counted`.
+    ``derived`` columns, which are added to the decoded reply in turn. Other jobs start from :meth:`counted`,
+    which sets ``is_counted``: the rows then hold one attempt per page.
     """
 
     responses: DataFrame

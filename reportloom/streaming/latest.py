@@ -72,10 +72,14 @@ def _keep_latest(landed: Landed, entries: Column, table: Table, store: Store, lo
 
 
 def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
-    """The upserts and deletes that the attempts now counting for a batch's runs bring to ``table``."""
+    """The upserts and deletes that the attempts now counting for a batch's runs bring to ``table``.
+
+    A stored entry ``stands`` unless the attempt that it came from no longer counts. Standing entries only
+    compete and are not written again; the others are withdrawn, and the next best is looked up for them.
+    """
     held = checkpointed(
         store.read(table.name)
-        .join(counted.select("tenant_id"), "tenant_id", "left_semi")
+        .join(counted.select("tenant_id").distinct(), "tenant_id", "left_semi")
         .join(counted.select("run_id", F.col("response_id").alias("counted_id")), "run_id", "left")
         .withColumn("stands", F.isnull("counted_id") | (F.col("counted_id") == F.col("response_id")))
         .select(*table.key, *_ENTRY_ORDER, "stands")
