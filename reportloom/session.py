@@ -36,6 +36,8 @@ _TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A full page is over half a megabyte; the default 4,096 rows per batch could not be held.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A batch of replies on its way to Python is copied several times outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Compressed JSON costs far more work per byte than Spark's defaults assume.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
