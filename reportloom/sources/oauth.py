@@ -7,7 +7,6 @@ import secrets
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
-from functools import lru_cache
 from urllib.parse import parse_qsl, quote, urlsplit
 
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
@@ -67,6 +66,5 @@ def authorization(url: str, parameters: Mapping[str, str], credentials: Credenti
     return "OAuth " + ",".join(f'{name}="{_encode(value)}"' for name, value in members.items())
 
 
-@lru_cache(maxsize=1024)
 def _encode(text: str) -> str:
     return quote(text, safe="")

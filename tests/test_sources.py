@@ -6,6 +6,7 @@ import hmac
 import io
 import json
 import re
+import sys
 from urllib.parse import parse_qsl, unquote, urlsplit
 
 import pytest
@@ -48,6 +49,7 @@ def echoing(pages=1, announced=None, fail_on=None, statuses=()):
                 raise requests.ConnectionError("refused")
             echo = {"url": request.url, "headers": dict(request.headers), "timeout": timeout, "totalChunks": announced}
             echo |= {"task": TaskContext.get().partitionId(), "hasNextChunk": int(sent.get("chunk", pages)) < pages}
+            echo["has_library"] = "reportloom" in sys.modules
             answer = requests.Response()
             answer.status_code, answer.raw = next(statuses, 200), io.BytesIO(json.dumps(echo).encode("utf-8-sig"))
             return answer
@@ -180,6 +182,12 @@ def test_passing_faults_are_retried_and_every_attempt_is_landed(spark, sample, t
     assert len({echo["headers"]["Authorization"] for _, echo in landed}) == len(statuses)
 
 
+def test_executors_fetch_without_importing_the_library(spark, sample, tmp_path):
+    sample.run("partners")
+    scans.scan_report(spark, sample.save(tmp_path), tmp_path / "out", scanner(echoing()))
+    assert [echo["has_library"] for _, echo in echoes(spark, tmp_path / "out")] == [False]
+
+
 def test_a_failed_request_stops_no_other(spark, sample, tmp_path):
     sample.run("partners")
     sample.run("sales_orders")
