@@ -3,7 +3,7 @@
 A *ragged* array is a flat array with ``bounds``: its row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
 from itertools import pairwise
 
 import numpy as np
@@ -64,6 +64,19 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in text_stretches(batch["text"]))
 
 
+def gathered(parts: Iterable[Sized], rows: int) -> Iterator[list]:
+    """Lists of consecutive parts, each closed as soon as it holds ``rows`` rows."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= rows:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers. The constants are those of the SplitMix64 generator."""
     mixed = numbers.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.llm.arrays import scrambled
-from reportloom.session import staged
+from reportloom.llm.arrays import gathered, scrambled
+from reportloom.llm.rows import stored
 
 LINKS_PER_TASK = 1_000_000
 
@@ -25,16 +25,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     while count := links.count():
         contract = partial(_contract, seed=len(rounds), at_once=2 * links_per_task)
         dealt = links.select("node", "other").repartition(math.ceil(count / links_per_task))
-        parts = staged(dealt.mapInArrow(contract, "node long, part long"))
-        chosen = staged(parts.groupBy("node").agg(F.min("part").alias("root")))
+        parts = stored(dealt.mapInArrow(contract, "node long, part long"))
+        chosen = stored(parts.groupBy("node").agg(F.min("part").alias("root")))
         rounds.append(chosen)
         overlaps = parts.join(chosen, "node").where(F.col("part") != F.col("root"))
-        links = staged(overlaps.select(F.col("part").alias("node"), F.col("root").alias("other")).distinct())
+        links = stored(overlaps.select(F.col("part").alias("node"), F.col("root").alias("other")).distinct())
 
     roots = rounds.pop() if rounds else links.select("node", F.col("other").alias("root"))
     for earlier in reversed(rounds):
         followed = with_roots(earlier.toDF("start", "node"), roots)
-        roots = staged(followed.select(F.col("start").alias("node"), "root"))
+        roots = stored(followed.select(F.col("start").alias("node"), "root"))
     return roots
 
 
@@ -45,8 +45,9 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def with_smallest_ids(rows: DataFrame, id_col: str) -> DataFrame:
     """``rows`` with the smallest id under their ``root`` as ``component_id``, and ``kept`` where that is their own."""
-    rows = staged(rows)
-    smallest = rows.groupBy("root").agg(F.min(id_col).alias("component_id"))
+    rows = stored(rows)
+    # Spark splits the hot keys of a join only if neither side comes straight from an aggregation.
+    smallest = stored(rows.groupBy("root").agg(F.min(id_col).alias("component_id")))
     return rows.join(smallest, "root").withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
@@ -64,19 +65,8 @@ def smallest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 def _contract(batches: Iterable[pa.RecordBatch], seed: int, at_once: int) -> Iterator[pa.RecordBatch]:
     salt = scrambled(np.array([seed], np.int64)).view(np.int64)
-    for links in _gathered(batches, at_once):
+    for links in map(pa.Table.from_batches, gathered(batches, at_once)):
         ends = np.concatenate([links["node"], links["other"]])
         _, firsts, ranks = np.unique(scrambled(ends ^ salt), return_index=True, return_inverse=True)
         nodes = ends[firsts]
         yield pa.record_batch({"node": nodes, "part": nodes[smallest_connected(len(nodes), *ranks.reshape(2, -1))]})
-
-
-def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)

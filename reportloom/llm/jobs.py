@@ -7,21 +7,30 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.pa
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportloom.llm import bpe
+from reportloom.llm import bpe, quality, toxicity
+from reportloom.llm.embedding_dedup import embedding_near_duplicates
 from reportloom.llm.exact_dedup import exact_duplicates
+from reportloom.llm.lm_scoring import score_documents, train_bloom_model
+from reportloom.llm.minhash import near_duplicates
 from reportloom.llm.mixing import mix_sources
 from reportloom.llm.rows import text_of
 from reportloom.llm.sharding import assign_shards, size_in_bytes
 from reportloom.llm.substring_dedup import remove_repeated_passages
+from reportloom.llm.toxicity_model import ToxicityModel
 from reportloom.session import configure
 from reportloom.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
+# Documents fall into folds by the CRC-32 of their id. No model learns from this one, so that it can judge them.
+_HELD_OUT_FOLD = 2
+_TOXICITY_FOLDS = 4
+_LANGUAGE_MODEL_FOLDS = 7
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
@@ -33,6 +42,12 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def fit_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, without the held-out fold."""
+    labels = read_corpus_table(spark, folder, "labels").where(~_is_held_out(_TOXICITY_FOLDS))
+    return toxicity.train_toxicity(read_corpus_table(spark, folder, "documents"), labels)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
     tokenizer = load_tokenizer(tokenizer_dir)
@@ -45,6 +60,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, how many of its label are nearly the same, and which one of those connected stays."""
+    return embedding_near_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and its offending spans, and whether its label was held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(documents, fit_toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _is_held_out(_TOXICITY_FOLDS), "score", predicted, "spans")
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str, max_trusted: int = quality.MAX_TRUSTED) -> DataFrame:
+    """Each document's perplexity under a model of documents labelled good, and whether it is low enough to stay."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = quality.train_on_labelled(documents, read_corpus_table(spark, data_dir, "labels"), max_trusted)
+    return quality.classify_quality(documents, model)
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the long passages that an earlier one has too, and the spans that were removed."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
@@ -55,6 +95,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model of all but the held-out fold, beside a baseline."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _is_held_out(_LANGUAGE_MODEL_FOLDS)
+    model = train_bloom_model(documents.where(~held_out))
+    train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
+    scored = score_documents(documents, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with the same text."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -70,3 +120,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     )
     placed = assign_shards(manifest, shards, F.col("size"), ["doc_id", "text_crc32"])
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def _is_held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(_HELD_OUT_FOLD).alias("held_out")

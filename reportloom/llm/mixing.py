@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import column, quotient
-from reportloom.llm.rows import WORD, all_blocks, blocks_for, key_of, numbered, small_side, text_of, with_keys
-from reportloom.session import staged
+from reportloom.llm.rows import WORD, all_blocks, blocks_for, key_of, numbered, small_side, stored, text_of, with_keys
 
 # Weights by source, or weights that the sources take in turn, ordered by code point and with null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -52,7 +51,7 @@ class Mix:
         """
         times = F.round(F.try_divide(F.sum("taken"), F.max("size"))).cast("long")
         per_key = self._taken().groupBy("key").agg(times.alias("times"), F.count("*").alias("rows"))
-        wanted = staged(per_key.where(F.col("times") > 0))
+        wanted = stored(per_key.where(F.col("times") > 0))
         chosen = with_keys(self.documents, self.key).join(small_side(wanted), "key")
         is_repeated = F.col("rows") > 1
         if not wanted.where(is_repeated).isEmpty():
@@ -93,7 +92,7 @@ def mix_sources(
     totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     weighted = totals.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
     sources = _with_targets(weighted.withColumn("weight", _weight(weights)), budget, max_epochs)
-    sources = staged(_with_shares(sources, block_words))
+    sources = stored(_with_shares(sources, block_words))
 
     blocks = _blocks(sized, sources, block_words, seed, rows_per_bucket)
     pieces = blocks.join(_schedule(sources, rows_per_bucket), ["source_no", "block"])

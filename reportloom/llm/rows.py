@@ -9,6 +9,8 @@ from reportloom.session import may_broadcast, staged
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def id_of(id_col: str) -> Column:
     return column(id_col).cast("long").alias("doc_id")
@@ -23,9 +25,20 @@ def key_of(id_col: str, text_col: str) -> Column:
     return F.struct(id_of(id_col), F.xxhash64(text_of(text_col)).alias("text_hash")).alias("key")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder, and free the shuffle files that it took to get there."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return staged(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Store ``rows`` with a unique ``row`` number. Once stored, the numbers survive any task's retry."""
-    return staged(rows.withColumn("row", F.monotonically_increasing_id()))
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def small_side(rows: DataFrame) -> DataFrame:
@@ -51,7 +64,7 @@ def with_keys(documents: DataFrame, key: Column) -> DataFrame:
 def keep_only(documents: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row of ``documents`` for each ``key`` that has a verdict of ``kept``. There must be a verdict per row."""
     per_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = staged(per_key.where(~F.col("kept") | (F.col("rows") > 1)))
+    exceptions = stored(per_key.where(~F.col("kept") | (F.col("rows") > 1)))
     keyed = with_keys(documents, key_of(id_col, text_col))
     survivors = keyed.join(small_side(exceptions.select("key")), "key", "left_anti")
     repeated = exceptions.where("kept").select("key")
@@ -60,13 +73,13 @@ def keep_only(documents: DataFrame, verdicts: DataFrame, id_col: str, text_col:
     return survivors.select("document.*")
 
 
-def sample_texts(documents: DataFrame, ids: DataFrame, at_most: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``text`` and a random ``rank`` of up to ``at_most`` of the documents that ``ids`` lists.
+def sample_labels(labels: DataFrame, documents: DataFrame, at_most: int, id_col: str) -> DataFrame:
+    """Up to ``at_most`` of the labels, one per ``doc_id``, whose document exists. A hash of the ids chooses them."""
+    present = labels.join(documents.select(id_of(id_col)), "doc_id", "left_semi")
+    return present.orderBy(F.xxhash64("doc_id")).limit(at_most)
+
 
-    The choice follows a hash of the ids, so reruns agree. Of several texts under one id, the greatest is taken.
-    """
-    texts = documents.select(id_of(id_col), text_of(text_col))
-    rank = F.xxhash64("doc_id").alias("rank")
-    present = ids.select(id_of(id_col)).distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = F.broadcast(present.orderBy(rank).limit(at_most))
-    return texts.join(chosen, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"), rank)
+def with_texts(sample: DataFrame, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """A result of :func:`sample_labels` with each document's ``text``; of several under one id, the greatest."""
+    labelled = documents.select(id_of(id_col), text_of(text_col)).join(F.broadcast(sample), "doc_id")
+    return labelled.groupBy(*sample.columns).agg(F.max("text").alias("text"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import column, quotient
-from reportloom.llm.rows import text_of
-from reportloom.session import PARQUET_OPTIONS, staged
+from reportloom.llm.rows import stored, text_of
+from reportloom.session import PARQUET_OPTIONS
 
 
 def size_in_bytes(text_col: str) -> Column:
@@ -32,12 +32,12 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
         F.struct(*map(column, rows.columns)).alias("row"),
     )
-    parts = staged(packed.repartitionByRange("order", "origin").withColumn("part", F.spark_partition_id()))
+    parts = stored(packed.repartitionByRange("order", "origin").withColumn("part", F.spark_partition_id()))
 
     # One row per partition.
     totals = parts.groupBy("part").agg(F.sum("size").alias("bytes"))
     before = F.sum("bytes").over(Window.orderBy("part")) - F.col("bytes")
-    offsets = staged(totals.select("part", "bytes", before.alias("offset")))
+    offsets = stored(totals.select("part", "bytes", before.alias("offset")))
     total = offsets.agg(F.sum("bytes")).first()[0] or 1
 
     in_part = Window.partitionBy("part").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0)
@@ -50,7 +50,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
     # One row per partition, and one more per cut.
     pieces = placed.groupBy("part", "shard").agg(F.count("*").alias("rows"), F.max("rank").alias("last_rank"))
     last_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - 1
-    shifts = staged(pieces.select("part", "shard", (last_slot - F.col("last_rank")).alias("shift")))
+    shifts = stored(pieces.select("part", "shard", (last_slot - F.col("last_rank")).alias("shift")))
     slotted = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("rank") + F.col("shift"))
     return placed.join(F.broadcast(shifts), ["part", "shard"]).select(slotted.alias("row")).select("row.*")
 

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reportloom.llm.arrays import in_slices, scrambled
-from reportloom.llm.rows import key_of, text_of
+from reportloom.llm.rows import key_of, stored, text_of
 from reportloom.llm.words import Texts
-from reportloom.session import staged
 
 MIN_WORDS = 30
 
@@ -61,7 +60,7 @@ def remove_repeated_passages(
 
     in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
     repeated = chunks.withColumn("rank", F.rank().over(in_order)).where(F.col("seen") | (F.col("rank") > 1))
-    spans = staged(_spans(repeated, min_words))
+    spans = stored(_spans(repeated, min_words))
 
     found = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

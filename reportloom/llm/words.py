@@ -108,7 +108,13 @@ def ngram_keys(tokens: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray
     keys = np.empty((order, len(tokens)), np.uint64)
     keys[0] = tokens
     for n in range(1, order):
-        context = np.roll(keys[n - 1], 1)
-        context[bounds[:-1]] = keys[n - 1, bounds[:-1]]
+        context = at_token_before(keys[n - 1], bounds)
         keys[n] = (context << np.uint64(CONTEXT_ROTATION) | context >> np.uint64(64 - CONTEXT_ROTATION)) ^ tokens
     return keys
+
+
+def at_token_before(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each marked token, the value at the one before it. ``BEGIN`` has its own."""
+    before = np.roll(values, 1)
+    before[bounds[:-1]] = values[bounds[:-1]]
+    return before
