@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 from typing import Any, get_args
 
@@ -28,7 +28,7 @@ def batch_jobs() -> dict[str, Job]:
     """Every job in ``reportloom.plans``, by name."""
     names = (f"{plans.__name__}.{found.name}" for found in pkgutil.iter_modules(plans.__path__))
     modules = map(importlib.import_module, names)
-    return {name: job for module in modules for name, job in _jobs_in(module).items()}
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -37,7 +37,12 @@ def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    jobs = batch_jobs() | {"read_output": read_output} | jobs_in(streaming_jobs)
+    run(parser_for("reportloom", "Fetch, validate and publish ERP reports.", jobs), arguments)
+
+
+def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reportloom").setLevel(logging.INFO)
     job, result_dir = options.pop("job"), options.pop("result_dir", None)
@@ -52,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(_PREVIEW_ROWS)
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -62,16 +67,15 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reportloom", description="Fetch, validate and publish ERP reports.")
+def parser_for(program: str, description: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    batch = batch_jobs() | {"read_output": read_output}
-    for name, job in (batch | _jobs_in(streaming_jobs)).items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        if name in batch:
+        if inspect.signature(job).return_annotation is not StreamingQuery:
             command.add_argument("--result-dir", help="a new folder for the returned rows, instead of a preview")
     return parser
 
