@@ -125,7 +125,8 @@ def _odds(emission: np.ndarray, bond: np.ndarray) -> np.ndarray:
     """
     length = math.isqrt(len(emission)) // 4 + 1
     padding = (0, length - len(emission) % length)
-    emissions, bonds = (np.pad(row, padding, constant_values=1).reshape(-1, length).T.copy() for row in (emission, bond))
+    padded = (np.pad(row, padding, constant_values=1) for row in (emission, bond))
+    emissions, bonds = (row.reshape(-1, length).T.copy() for row in padded)
 
     inside, outside = np.eye(2)[:, :, None].repeat(emissions.shape[1], axis=2)
     for emitted, bound in zip(emissions, bonds):

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.functions.common import column
+from reportloom.functions.common import aliased, column
 from reportloom.llm.arrays import to_matrix, to_rows
 from reportloom.llm.components import connected_components, smallest_connected, with_roots, with_smallest_ids
 from reportloom.llm.product_quantizer import ProductQuantizer, cosines
@@ -59,11 +59,12 @@ def embedding_near_duplicates(
     group, vector = column(group_col) if group_col else F.lit(0), column(vector_col)
     digest = F.struct(*(F.xxhash64(F.lit(seed), group, vector) for seed in (0, 1)))
     digest = F.when(group.isNotNull() & _is_usable(vector), digest)
-    rows = numbered(vectors.select(column(id_col).cast("long"), group, vector, digest).toDF("vec_id", "group", "vector", "digest"))
+    columns = {"vec_id": column(id_col).cast("long"), "group": group, "vector": vector, "digest": digest}
+    rows = numbered(vectors.select(aliased(columns)))
 
     same = (F.first(name).alias(name) for name in ("group", "vector"))
-    nodes = rows.dropna(subset="digest").groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"), *same)
-    nodes = stored(nodes)
+    copies = rows.dropna(subset="digest").groupBy("digest")
+    nodes = stored(copies.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *same))
     total, largest_group = nodes.groupBy("group").count().agg(F.sum("count"), F.max("count")).first()
     if total:
         lot = F.xxhash64("digest")

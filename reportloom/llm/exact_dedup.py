@@ -28,6 +28,7 @@ DIGESTS_PER_RANGE = 200_000
 _ENTRY = "<44s?qqq"
 Entry = tuple[bytes, bool, int, int, int]
 _RUNS = "digest_range long, holder long, run binary"
+_GROUPS = {"fingerprint": "binary", "keep_id": "long", "keep_row": "long", "group_size": "long"}
 
 
 def exact_duplicates(
@@ -77,7 +78,7 @@ def _verdicts(documents: DataFrame, id_col: str, text_col: str, fan_in: int, dig
         if not last_holder:
             break
 
-    groups = runs.mapInArrow(_unpacked, "fingerprint binary, keep_id long, keep_row long, group_size long")
+    groups = runs.mapInArrow(_unpacked, ", ".join(map(" ".join, _GROUPS.items())))
     return digests.join(groups, "fingerprint").select(
         "key",
         doc_id,
@@ -90,7 +91,8 @@ def _verdicts(documents: DataFrame, id_col: str, text_col: str, fan_in: int, dig
 
 def _fingerprints(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """A fingerprint is the digest of the normalised text, followed by the hash and length that verify it."""
-    normalised = documents.select(key_of(id_col, text_col), F.regexp_replace(text_of(text_col), SPACE, " ").alias("text"))
+    spaced = F.regexp_replace(text_of(text_col), SPACE, " ")
+    normalised = documents.select(key_of(id_col, text_col), spaced.alias("text"))
     witnesses = F.lpad(F.hex(F.xxhash64("text")), 16, "0"), F.lpad(F.hex(F.octet_length("text")), 8, "0")
     fingerprint = F.unhex(F.concat(F.sha2("text", 256), *witnesses))
     return normalised.select("key", fingerprint.alias("fingerprint"), F.spark_partition_id().alias("holder"))
@@ -125,4 +127,4 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in (run for batch in batches for run in batch["run"].to_pylist()):
         fingerprints, no_ids, ids, rows, counts = zip(*_entries(run))
         keep_ids = pa.array(ids, pa.int64(), mask=pa.array(no_ids))
-        yield pa.record_batch({"fingerprint": fingerprints, "keep_id": keep_ids, "keep_row": rows, "group_size": counts})
+        yield pa.record_batch(dict(zip(_GROUPS, (fingerprints, keep_ids, rows, counts))))

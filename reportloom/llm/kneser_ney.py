@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportloom.functions.common import aliased
 from reportloom.llm.arrays import in_slices
 from reportloom.llm.rows import numbered, stored, text_of
 from reportloom.llm.weight_table import MAX_SLOTS, PARTIAL_SUMS, WeightTable, partial_sums
@@ -40,7 +41,8 @@ class KneserNeyModel:
         schema = f"{texts.drop('text').schema.toDDL()}, n_tokens long, {PARTIAL_SUMS}"
         looked_up = texts.mapInArrow(partial(_look_up, order=self.order, summary=self.weights.summary), schema)
         log_prob = F.col("weight") + F.col("n_tokens") * math.log(self.unknown)
-        return self.weights.completed(numbered(looked_up)).withColumn("log_prob", log_prob).drop("weight", "hits", "row")
+        summed = self.weights.completed(numbered(looked_up))
+        return summed.withColumn("log_prob", log_prob).drop("weight", "hits", "row")
 
 
 def train_kneser_ney(
@@ -95,7 +97,8 @@ def _adjusted_counts(texts: DataFrame, order: int) -> list[DataFrame]:
         key, suffix = F.col(names[n - 1]), F.col(names[max(n - 2, 0)])
         rotated = key.bitwiseXOR(F.col(names[0]))
         context = F.shiftrightunsigned(rotated, CONTEXT_ROTATION).bitwiseOR(F.shiftleft(rotated, 64 - CONTEXT_ROTATION))
-        levels.append(counted.select(F.lit(n), key, context, suffix, "count").toDF("n", "key", "context", "suffix", "count"))
+        roles = {"n": F.lit(n), "key": key, "context": context, "suffix": suffix}
+        levels.append(counted.select(*aliased(roles), "count"))
     return levels[::-1]
 
 

@@ -165,7 +165,8 @@ def _build_segment(segment: int, batches: Iterable[pa.RecordBatch], order: int)
     beginnings = ngram_keys(np.array([BEGIN], np.uint64), np.array([0, 1]), order).view(np.int64)
     is_token = [keys != beginning for (keys, _), beginning in zip(tallies, beginnings)]
     word_keys, word_counts = (values[is_token[0]] for values in tallies[0])
-    lists = {"words": words, "distinct": np.array(list(map(np.sum, is_token))), "keys": word_keys, "counts": word_counts}
+    distinct = np.array([own.sum() for own in is_token])
+    lists = {"words": words, "distinct": distinct, "keys": word_keys, "counts": word_counts}
     return pa.record_batch({"segment": [segment]} | {name: to_lists(row, [0, len(row)]) for name, row in lists.items()})
 
 
@@ -182,7 +183,7 @@ def _read(
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         tokens, bounds = Words.of(batch["text"]).marked()
-        row = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds) - 1, **partial_sums(summary.value, tokens, bounds)}
+        row = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds) - 1} | partial_sums(summary.value, tokens, bounds)
         if shared:
             coded = map(pd.factorize, ngram_keys(tokens, bounds, len(smoothing.distinct)))
             levels = np.stack([bloom.read_levels(*shared.value, keys)[places] for places, keys in coded])
@@ -193,7 +194,7 @@ def _read(
 
 
 def _scores_by_request(rows: DataFrame, model: BloomLanguageModel) -> DataFrame:
-    """``row`` and ``score``. Each block of documents asks every segment for the levels of its distinct n-grams there."""
+    """``row`` and ``score``. Each block of documents asks the segments for the levels of its distinct n-grams."""
     smoothing, segments = model.smoothing, len(model.bounds) - 1
 
     def ngrams_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,7 +206,8 @@ def _scores_by_request(rows: DataFrame, model: BloomLanguageModel) -> DataFrame:
     def ask(block: pa.Table) -> pa.Table:
         keys = ngrams_of(block)[0]
         numbers, bounds = _by_segment(keys, segments)
-        return pa.table({"segment": numbers, "block": pa.repeat(block["block"][0], len(numbers)), "data": to_lists(keys, bounds)})
+        sender = pa.repeat(block["block"][0], len(numbers))
+        return pa.table({"segment": numbers, "block": sender, "data": to_lists(keys, bounds)})
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A segment's own row, which has no block, comes before the requests to it."""

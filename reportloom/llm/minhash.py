@@ -99,7 +99,8 @@ def _join_in_bundles(suspects: DataFrame, minhash: MinHash, block_load: int) ->
     large = with_roots(members.join(sizes.where(blocks > 2), "bundle"), roots)
     parts = large.groupBy("bundle", "root").agg(F.sum("load").alias("load"))
     cores = parts.groupBy("bundle").agg(
-        F.max_by("root", "load").alias("core"), blocks_for(F.sum("load") - F.max("load"), block_load).alias("stray_blocks")
+        F.max_by("root", "load").alias("core"),
+        blocks_for(F.sum("load") - F.max("load"), block_load).alias("stray_blocks"),
     )
     cores = stored(cores.where(F.col("stray_blocks") > 0))
     if cores.isEmpty():
@@ -107,7 +108,8 @@ def _join_in_bundles(suspects: DataFrame, minhash: MinHash, block_load: int) ->
     unsettled = large.join(cores, "bundle")
     strays = unsettled.where(F.col("root") != F.col("core"))
     everyone = _in_tiles(unsettled, block, F.explode(all_blocks("stray_blocks")), probes=False, posted=True)
-    visitors = _in_tiles(strays, F.explode(all_blocks("blocks")), _block_among("stray_blocks"), probes=True, posted=False)
+    stray_block = _block_among("stray_blocks")
+    visitors = _in_tiles(strays, F.explode(all_blocks("blocks")), stray_block, probes=True, posted=False)
     further = _links(everyone.union(visitors), minhash)
     return roots if further.isEmpty() else connected_components(links.union(further))
 
@@ -118,7 +120,8 @@ def _block_among(blocks: str) -> Column:
 
 def _in_tiles(members: DataFrame, across: Column, down: Column, probes: bool, posted: bool) -> DataFrame:
     roles = F.lit(probes).alias("probes"), F.lit(posted).alias("posted")
-    return members.select("bundle", across.alias("across"), down.alias("down"), "root", "listed", "tokens", "text", *roles)
+    tile = "bundle", across.alias("across"), down.alias("down")
+    return members.select(*tile, "root", "listed", "tokens", "text", *roles)
 
 
 def _links(tiles: DataFrame, minhash: MinHash) -> DataFrame:

@@ -46,7 +46,7 @@ class MinHash:
         return sum(chance <= self.miss_chance for chance in at_most)
 
     def sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text: its ``key``, and the size, a digest and the signature tokens of its set. Empty sets have neither."""
+        """Per text: its ``key``, the size of its set and, unless that is empty, its digest and signature tokens."""
         coordinates = np.arange(self.coordinates, dtype=np.uint64)
         permutations = scrambled(coordinates)[:, None] | np.uint64(1)
         for batch in in_slices(batches):
@@ -59,7 +59,7 @@ class MinHash:
                 {
                     "key": batch["key"],
                     "n_shingles": sizes,
-                    "digest": pa.array([xxh3_128_digest(hashes) if len(hashes) else None for hashes in sets], pa.binary()),
+                    "digest": pa.array(list(map(xxh3_128_digest, sets)), pa.binary(), mask=sizes == 0),
                     "signature": to_lists(tokens.ravel(), np.append(0, np.cumsum(sizes > 0)) * self.coordinates),
                 }
             )

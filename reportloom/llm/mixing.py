@@ -171,7 +171,8 @@ def _blocks(sized: DataFrame, sources: DataFrame, block_words: int, seed: int, r
 
     start, end = F.col("start"), F.least(F.col("start") + F.col("size"), "quota")
     placed = _with_starts(shuffled, "lot", "row").where(start < F.col("quota"))
-    cut = placed.withColumn("block", F.explode(F.sequence(quotient(start, block_words), quotient(end - 1, block_words))))
+    touched = F.sequence(quotient(start, block_words), quotient(end - 1, block_words))
+    cut = placed.withColumn("block", F.explode(touched))
     block_start = F.col("block") * block_words
     piece_start = F.greatest(start, block_start)
     return cut.withColumns(

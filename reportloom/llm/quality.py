@@ -52,7 +52,8 @@ def classify_quality(
 
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    enough = scored.groupBy("language", "step").count().withColumn("share", share).where(F.col("share") >= keep_quantile)
+    histogram = scored.groupBy("language", "step").count()
+    enough = histogram.withColumn("share", share).where(F.col("share") >= keep_quantile)
     limits = stored(enough.groupBy("language").agg(F.min("step").alias("limit")))
     return scored.join(limits, "language").select(
         "doc_id",

@@ -125,7 +125,8 @@ def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, text_hashes = (ordered[name].chunk(0).take(chunks.owners) for name in ("doc_id", "text_hash"))
         starts, ends = texts.in_characters(np.stack([chunks.starts, chunks.ends]), chunks.owners)
         seen = pd.Index(chunks.digests).duplicated()
-        anywhere = scrambled(scrambled(np.asarray(doc_ids.fill_null(0)) ^ np.asarray(text_hashes)).view(np.int64) + starts)
+        of_text = scrambled(np.asarray(doc_ids.fill_null(0)) ^ np.asarray(text_hashes))
+        anywhere = scrambled(of_text.view(np.int64) + starts)
         yield pa.record_batch(
             {
                 "doc_id": doc_ids,
@@ -145,10 +146,11 @@ def _spans(repeated: DataFrame, min_words: int) -> DataFrame:
     end = F.col("start") + F.col("chars")
     # Equal rows in different batches have each listed their chunks.
     once = repeated.withColumn("end_before", F.lag(end, 1, -1).over(in_text)).where(F.col("end_before") != end)
+    span = F.struct(F.min("start").alias("start"), F.max(end).alias("end"))
     runs = (
         once.withColumn("run", F.count_if(F.col("end_before") != F.col("start")).over(in_text))
         .groupBy("doc_id", "text_hash", "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max(end).alias("end")).alias("span"), F.sum("words").alias("words"))
+        .agg(span.alias("span"), F.sum("words").alias("words"))
     )
     spans = F.array_sort(F.collect_list("span")).alias("spans")
     per_text = runs.where(F.col("words") >= min_words).groupBy("doc_id", "text_hash").agg(spans)

@@ -22,6 +22,7 @@ MAX_SAMPLE_BYTES = 12 << 20
 # No text may take more than this share of the sample's bytes.
 _LARGEST_SHARE = 1 / 16
 _SHINGLE_WORDS = 5
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 def train_toxicity(
@@ -42,7 +43,7 @@ def train_toxicity(
     are ignored, and of conflicting ones, toxic wins. Without toxic examples, the model finds nothing toxic.
     """
     spans = column(spans_col) if spans_col else F.lit(None)
-    label = F.struct((column(label_col).cast("int") == 1).alias("toxic"), spans.cast("array<struct<start:int,end:int>>").alias("spans"))
+    label = F.struct((column(label_col).cast("int") == 1).alias("toxic"), spans.cast(_SPANS).alias("spans"))
     known = labels.where(column(label_col).isNotNull()).groupBy(id_of(id_col)).agg(F.max(label).alias("label"))
     known = stored(known.select("doc_id", "label.*"))
     toxic = sample_labels(known.where("toxic"), documents, max_toxic, id_col)
@@ -76,7 +77,7 @@ def drop_toxic(
 
 
 def _tagged(model: ToxicityModel, text_col: str) -> Column:
-    @F.arrow_udf("score double, spans array<struct<start: int, end: int>>")
+    @F.arrow_udf(f"score double, spans {_SPANS}")
     def tag(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.tag(texts[some]) for some in text_stretches(texts)])
 
@@ -94,7 +95,7 @@ def _fetched(sample: DataFrame, max_bytes: int) -> pa.Table:
 
 
 def _without_copies(sample: pa.Table) -> pa.Table:
-    """Of texts alike in label and smallest shingle, the first. Copies of a toxic text would make all its words look so."""
+    """The first of the texts alike in label and smallest shingle. Copies would make all of a text's words cues."""
     shingles, bounds = Words.of(sample["text"].combine_chunks()).shingles(_SHINGLE_WORDS)
     firsts: dict[tuple, int] = {}
     for row, (toxic, own) in enumerate(zip(sample["toxic"].to_pylist(), np.split(shingles, bounds[1:-1]))):

@@ -85,12 +85,13 @@ class ToxicityModel:
     def fit(
         cls, texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, spans: Sequence[Sequence[Span]] | None = None
     ) -> "ToxicityModel":
-        """Learn from texts that each stand for ``weights`` others, and from their toxic ``spans`` if those are known."""
+        """Learn from texts that each stand for ``weights`` others, and from their toxic ``spans`` if known."""
         tokens = Tokens.of(texts)
         words, coded = tokens.words, tokens.features().dictionary_encode()
         features = _per_word(coded.indices)
         in_toxic_text = np.repeat(toxic, np.diff(words.bounds))
-        tags = in_toxic_text & (_cue_words(words, features, toxic)[words.codes] if spans is None else tokens.within(spans))
+        marked = _cue_words(words, features, toxic)[words.codes] if spans is None else tokens.within(spans)
+        tags = marked & in_toxic_text
 
         # Only features of tagged words get a weight; for all others, the bias speaks.
         supported = np.setdiff1d(features[:, words.codes[tags]], [-1])

@@ -11,4 +11,5 @@ def data_dir(data_root):
 
 @pytest.fixture(scope="session")
 def supplied_rows(data_dir):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/documents.parquet", columns=SCHEMA.names).to_pylist()]
+    documents = pq.read_table(f"{data_dir}/documents.parquet", columns=SCHEMA.names)
+    return [tuple(row.values()) for row in documents.to_pylist()]

@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, supplied_r
         return sorted(re.sub(r"[\x20\x09-\x0D]+", " ", row.text or "") for row in rows)
 
     assert spaced(distinct) == sorted(set(spaced(harmless)))
-    assert tuples(row[:1] for row in dissimilar) == tuples(row[:1] for row in test_minhash.brute_force(distinct) if row[3])
+    staying = [row for row in test_minhash.brute_force(distinct) if row[3]]
+    assert tuples(row[:1] for row in dissimilar) == tuples(row[:1] for row in staying)
 
     for source, target in sizes_and_targets([row[:4] for row in dissimilar])[1].items():
         longest = max(len(words_of(row.text)) for row in dissimilar if row.source == source)

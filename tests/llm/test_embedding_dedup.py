@@ -22,7 +22,8 @@ def brute_force(rows):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     names = [smallest(ids[list(group)].tolist()) for group in classes(len(rows), np.argwhere(linked).tolist())]
-    return tuples((row[0], int(links) - 1, name, row[0] == name) for row, links, name in zip(rows, linked.sum(1), names))
+    links = (linked.sum(axis=1) - 1).tolist()
+    return tuples((row[0], count, name, row[0] == name) for row, count, name in zip(rows, links, names))
 
 
 def at_cosine(chance, vectors, cosines):
@@ -37,7 +38,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     bases = chance.normal(size=(2000, 64))
     partners = at_cosine(chance, bases, np.resize([0.980001, 0.979999], (2000, 1)))
     rows = [(number, vector, 0) for number, vector in enumerate(np.vstack([bases, partners]).tolist())]
-    found = {row.vec_id for row in embedding_near_duplicates(frame(spark, rows), vectors_per_list=4).collect() if row.n_links}
+    result = embedding_near_duplicates(frame(spark, rows), vectors_per_list=4)
+    found = {row.vec_id for row in result.collect() if row.n_links}
     expected = {row[0] for row in brute_force(rows) if row[1]}
     assert found <= expected and len(found) >= 0.99 * len(expected) > 0
 
@@ -54,7 +56,8 @@ def test_a_crowd_across_many_tiles_is_counted_once(spark):
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(1, [3.0, 4.0], 0), (1, [3.0, 4.0], 0), (2, [3e300, 4e300], 0), (None, [3e-300, 4e-300], 0)]
-    alone = [(3, [3.0, 4.0], 1), (4, [3.0, 4.0], None), (5, [3.0, 4.0], None), (6, [3.0, 4.0, 0.0], 0), (7, [-3.0, -4.0], 0)]
+    alone = [(3, [3.0, 4.0], 1), (4, [3.0, 4.0], None), (5, [3.0, 4.0], None)]
+    alone += [(6, [3.0, 4.0, 0.0], 0), (7, [-3.0, -4.0], 0)]
     alone += [(number, vector, 0) for number, vector in enumerate(unusable * 2, 10)]
     longer = [(8, [1.0] * 99, 0), (9, [2.0] * 99, 0)]
     assert tuples(embedding_near_duplicates(frame(spark, rows + alone + longer)).collect()) == tuples(
@@ -69,5 +72,6 @@ def test_nothing_to_index(spark, rows):
 
 
 def test_the_job(spark, data_dir):
-    rows = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/embeddings.parquet", columns=SCHEMA.names).to_pylist()]
+    embeddings = pq.read_table(f"{data_dir}/embeddings.parquet", columns=SCHEMA.names)
+    rows = [tuple(row.values()) for row in embeddings.to_pylist()]
     assert tuples(jobs.embedding_dedup(spark, data_dir).collect()) == brute_force(rows)

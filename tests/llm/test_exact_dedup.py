@@ -5,8 +5,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from reportloom.llm import jobs
+from reportloom.llm import jobs, jobs_sql
 from reportloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from tests.compare import assert_rows, sql_rows
 from tests.llm.corpus import frame, odd_rows, smallest, tuples
 
 
@@ -44,4 +45,4 @@ def test_texts_whose_digests_collide_stay_apart(spark, monkeypatch):
 
 
 def test_the_job(spark, data_dir, supplied_rows):
-    assert tuples(jobs.exact_dedup(spark, data_dir).collect()) == brute_force(supplied_rows)
+    assert_rows(jobs.exact_dedup(spark, data_dir), brute_force(supplied_rows), sql_rows(jobs_sql.EXACT_DEDUP, data_dir))

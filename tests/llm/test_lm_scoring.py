@@ -3,7 +3,6 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
-import pytest
 
 from reportloom.llm import bloom, jobs
 from reportloom.llm.lm_scoring import score_documents, train_bloom_model
@@ -67,7 +66,8 @@ def test_scores_are_the_same_with_and_without_a_broadcast(spark):
 
 def test_nothing_to_learn_from_or_to_score(spark):
     model = train_bloom_model(frame(spark, []))
-    assert set(tuples(score_documents(frame(spark, odd_rows()), model), "n_known", "base_score", "score")) == {(0, 0, 0)}
+    scored = score_documents(frame(spark, odd_rows()), model)
+    assert set(tuples(scored, "n_known", "base_score", "score")) == {(0, 0, 0)}
     assert score_documents(frame(spark, []), model).collect() == []
 
 

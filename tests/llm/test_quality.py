@@ -70,12 +70,14 @@ def test_perplexities_and_thresholds(spark, order, max_slots):
 def test_with_nothing_trusted_everything_stays(spark):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1), (999, 1)], "doc_id long, quality int")
     model = train_on_labelled(frame(spark, odd_rows()), labels, order=2)
-    assert tuples(classify_quality(frame(spark, odd_rows()), model), "perplexity", "kept") == [(1, True)] * len(odd_rows())
+    classified = classify_quality(frame(spark, odd_rows()), model)
+    assert tuples(classified, "perplexity", "kept") == [(1, True)] * len(odd_rows())
     assert classify_quality(frame(spark, []), model).collect() == []
 
 
 def test_the_job_drops_junk_and_keeps_good_documents(spark, data_root):
     folder = data_root / "sf0.1"
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
-    fates = Counter((labels.get(row.doc_id), row.kept) for row in jobs.perplexity_quality(spark, str(folder), 500).collect())
+    classified = jobs.perplexity_quality(spark, str(folder), max_trusted=500)
+    fates = Counter((labels.get(row.doc_id), row.kept) for row in classified.collect())
     assert fates[1, False] < 0.02 * fates[1, True] and fates[0, False] > fates[0, True]

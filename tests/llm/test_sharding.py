@@ -9,7 +9,7 @@ from tests.llm.corpus import frame, odd_rows, prose, tuples
 
 
 def brute_force(rows, shards):
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] is not None, (row[1] or "").encode()))
+    ordered = sorted(rows, key=lambda row: [() if value is None else (value,) for value in row[:2]])
     sizes = [len((text or "").encode()) + 1 for _, text, *_ in ordered]
     filled, start, total = Counter(), 0, sum(sizes)
     for (doc_id, text, *_), size in zip(ordered, sizes):

@@ -39,7 +39,8 @@ def test_long_passages_go_and_short_ones_stay(spark):
     for number in range(300):
         passage = prose(f"passage {number}", 51 if number % 2 else MIN_WORDS - 3)
         for copy in (0, 1000):
-            before, after = prose(f"before {number + copy}", number % 7 * 9), prose(f"after {number + copy}", number % 5)
+            before = prose(f"before {number + copy}", number % 7 * 9)
+            after = prose(f"after {number + copy}", number % 5)
             rows.append((number + copy, f"{before} {passage} {after}"))
     texts = dict(rows)
     for row in remove_repeated_passages(frame(spark, rows)).collect():
@@ -52,7 +53,8 @@ def test_long_passages_go_and_short_ones_stay(spark):
 def test_odd_rows_in_any_partitioning(spark):
     unspaced = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5000), k=300)))
     passage = prose("twice", 100)
-    rows = odd_rows() + [(20, unspaced), (21, f"漢{unspaced}"), (22, f"{passage} and again {passage}"), (23, "ha " * 500)]
+    texts = unspaced, f"漢{unspaced}", f"{passage} and again {passage}", "ha " * 500
+    rows = odd_rows() + list(enumerate(texts, 20))
     result = remove_repeated_passages(frame(spark, rows, partitions=1)).collect()
     assert tuples(result) == tuples(remove_repeated_passages(frame(spark, rows, partitions=21)).collect())
     assert tuples(row[:1] for row in result) == tuples(row[:1] for row in rows)

@@ -26,7 +26,8 @@ def model(request, spark):
     rows = [(number, prose(number, 60)) for number in range(100, 500)] + [(n, text) for n, (text, _) in toxic.items()]
     labels = [(row[0], 0, None) for row in rows + odd_rows()] + [(n, 1, [span]) for n, (_, span) in toxic.items()]
     labels += [(100, None, None), (None, 1, None), (10**9, 1, None)]
-    return train_toxicity(frame(spark, rows + odd_rows()), spark.createDataFrame(labels, LABELS), spans_col=request.param)
+    documents = frame(spark, rows + odd_rows())
+    return train_toxicity(documents, spark.createDataFrame(labels, LABELS), spans_col=request.param)
 
 
 def test_forward_backward_equals_summing_over_all_taggings():
