@@ -1,10 +1,6 @@
 """Byte-level BPE over whole corpora. The vocabulary is compiled once and broadcast; nothing is shuffled."""
 
 import json
-import re
-import sys
-from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,11 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers
 
 from reportloom.functions.common import column
-from reportloom.llm.arrays import bounds_of, to_lists
-from reportloom.llm.bpe_automaton import Automaton, accepted_path, compile_merges
+from reportloom.llm.arrays import bounds_of, from_lists, text_stretches, to_lists
+from reportloom.llm.bpe_automaton import Automaton, compile_merges
+from reportloom.llm.bpe_splitting import character_classes, split_words
 from reportloom.llm.rows import text_of
 from reportloom.llm.words import Texts
 
@@ -27,18 +23,15 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 64
-
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A compiled vocabulary: the bytes of each id, the ids of tokens matched as a whole, and how words are split."""
+    """A compiled vocabulary: the bytes of each id, the tokens that are matched as a whole, and character classes."""
 
     automaton: Automaton
     labels: list[bytes]
-    added: dict[str, int]
-    word_pattern: str
+    added: list[bytes]
+    classes: np.ndarray
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Tokenizer":
@@ -52,12 +45,13 @@ class Tokenizer:
         def raw(token: str) -> bytes:
             return token.translate(byte_of).encode("latin-1")
 
-        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        ids = {raw(token): number for token, number in spec["model"]["vocab"].items()}
+        added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        ids = {raw(token): number for token, number in spec["model"]["vocab"].items()} | added
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        by_id = {number: label for label, number in ids.items()} | {n: token.encode() for token, n in added.items()}
+        automaton = compile_merges(ids, [(raw(left), raw(right)) for left, right in pairs], list(added))
+        by_id = {number: label for label, number in ids.items()}
         labels = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
-        return cls(compile_merges(ids, [(raw(a), raw(b)) for a, b in pairs]), labels, added, _word_pattern())
+        return cls(automaton, labels, list(added), character_classes())
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -65,15 +59,20 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, text_col: str = "text", i
 
     No special token is added, but those that a text spells out get their ids. Null and empty texts have no tokens.
     """
-    automaton = documents.sparkSession.sparkContext.broadcast(tokenizer.automaton)
-    added, word_pattern = tokenizer.added, tokenizer.word_pattern
+    shared = documents.sparkSession.sparkContext.broadcast((tuple(tokenizer.automaton), tokenizer.classes))
+    added = tokenizer.added
+
+    def encoded(texts: Texts) -> pa.Array:
+        tables, classes = shared.value
+        words = split_words(texts, classes, added)
+        coded = words.to_arrow().dictionary_encode()
+        paths = to_lists(*Automaton(*tables).encode(Texts.of(coded.dictionary)))
+        ids, bounds = from_lists(paths.take(coded.indices))
+        return to_lists(ids, bounds[words.bounds.searchsorted(texts.bounds)])
 
     @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(automaton.value, added, word_pattern)
-        for texts in batches:
-            packed = Texts.of(pa.array(map(encoder.encode, texts.to_pylist()), pa.large_binary()))
-            yield to_lists(packed.data.view(np.int32), packed.bounds // 4)
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([encoded(Texts.of(texts[some])) for some in text_stretches(texts)])
 
     # Declared nondeterministic only so that Spark does not run it again for each use of the column.
     return documents.withColumn(ids_col, token_ids.asNondeterministic()(F.make_valid_utf8(text_of(text_col))))
@@ -97,31 +96,6 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids", te
     return rows.withColumn(text_col, F.make_valid_utf8(spelled(column(ids_col)).cast("string")))
 
 
-class _Encoder(dict):
-    """Encodes texts as packed 32-bit ids. As a dictionary, it remembers the ids of recent words."""
-
-    def __init__(self, automaton: Automaton, added: dict[str, int], word_pattern: str) -> None:
-        super().__init__()
-        self.automaton, self.added = automaton, added
-        self.words = re.compile(word_pattern).findall
-        alternatives = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
-        self.around_added = re.compile(f"({alternatives or '(?!)'})").split
-
-    def __missing__(self, word: str) -> bytes:
-        packed = array("i", accepted_path(self.automaton, word.encode())).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        parts = self.around_added(text)
-        parts[::2] = (b"".join(map(self.__getitem__, self.words(plain))) for plain in parts[::2])
-        parts[1::2] = (array("i", [self.added[token]]).tobytes() for token in parts[1::2])
-        return b"".join(parts)
-
-
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     return (
@@ -131,26 +105,3 @@ def _is_plain_byte_level(spec: dict) -> bool:
         and not any(map(model.get, _MODEL_OPTIONS))
         and not any(token.get(option) for token in spec["added_tokens"] for option in _ADDED_TOKEN_OPTIONS)
     )
-
-
-def _word_pattern() -> str:
-    """How byte-level BPE splits a text: contractions, and runs of letters, digits, other signs or white space.
-
-    The classes are read from the ``tokenizers`` library, whose Unicode version need not be Python's.
-    """
-    common = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
-    rare = "".join(map(chr, range(0x10000, sys.maxunicode + 1)))
-
-    def ranges(characters: str, without: str) -> str:
-        members = normalizers.Replace(Regex(f"{without}+"), "").normalize_str(characters)
-        points = np.frombuffer(members.encode("utf-32-le"), np.int32)
-        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
-
-    # Python tests the ranges above U+FFFF one by one, so they are kept out of the way of the common characters.
-    runs = (
-        rf" ?(?:[{ranges(common, other)}]+|(?=[^\x00-\U0000ffff])[{ranges(rare, other)}]+)+"
-        for other in (r"\P{L}", r"\P{N}", r"[\s\p{L}\p{N}]")
-    )
-    space = ranges(common, r"\S")
-    return "|".join(("'(?:s|t|re|ve|m|ll|d)", *runs, f"[{space}]+(?![^{space}])", f"[{space}]+"))

@@ -11,46 +11,108 @@ table columns such that each is followed by all that are later built upon its ri
 range of columns, and a state's row of the transition table is a short, sorted list of range ends.
 """
 
-from array import array
 from bisect import bisect
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-# The ends of the column ranges that have no arc.
-State = array
-# The token's id, length and column, the state that it leads to, and the arc of the longest token that it starts with.
-Arc = tuple[int, int, int, State, "Arc | None"]
-# A tree of the labels, by byte. Each node also has, under ``_LONGEST``, the arc of the longest label on the way to it.
-Automaton = dict[int, "Automaton | Arc"]
+import numpy as np
+import pandas as pd
 
-_LONGEST = -1
+from reportloom.llm.words import Texts
 
+State = tuple[int, ...]
+Merge = tuple[bytes, bytes]
 
-def accepted_path(automaton: Automaton, word: bytes) -> list[int]:
-    """The ids along the one path that spells ``word``.
+# As a token id: no token, as before a word's first. Tables by token end with an entry for it.
+_NONE = -1
 
-    The walk takes the longest arc and backs out of dead ends. As only one path leads to each position, no
-    position is entered twice, and the time is linear in the length of the word.
+
+class Automaton(NamedTuple):
+    """The transition table, and a tree of the labels that finds the arcs which fit some bytes.
+
+    By token: its ``length``, its ``column``, where the ``row`` of its target starts, and the longest ``shorter``
+    token that it starts with. ``closed`` holds the ends of all closed ranges, with the rows laid end to end.
+    A node of the tree is a position in ``branches``, which holds ``256 * parent + byte``; the root is -1.
+    ``longest`` is the last token on the way to each node.
     """
-    path: list[Arc] = []
-    state, at, end = (), 0, len(word)
-    while at < end:
-        node, ahead = automaton[word[at]], at + 1
-        while ahead < end and word[ahead] in node:
-            node, ahead = node[word[ahead]], ahead + 1
-        arc = node[_LONGEST]
-        while arc is None or bisect(state, arc[2]) & 1:
-            if arc is None:
-                arc = path.pop()
-                state, at = path[-1][3] if path else (), at - arc[1]
-            arc = arc[4]
-        path.append(arc)
-        state, at = arc[3], at + arc[1]
-    return [arc[0] for arc in path]
-
-
-def compile_merges(ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> Automaton:
-    """The automaton of ``merges``, most urgent first. Each must join earlier tokens into a new one."""
+
+    length: np.ndarray
+    column: np.ndarray
+    row: np.ndarray
+    shorter: np.ndarray
+    closed: np.ndarray
+    branches: pd.Index
+    longest: np.ndarray
+
+    def encode(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and bounds of the one path that spells each non-empty word. All words advance side by side.
+
+        A walk tries the longest arc first, and backs out of dead ends. As only one path leads to each position,
+        no position is entered twice, and the steps are linear in the length of the word.
+        """
+        fitting = self._longest_fitting(words)
+        # The tokens of the paths so far, each at its last byte.
+        taken = np.full(len(words.data), _NONE, np.int32)
+        start, end = words.bounds[:-1], words.bounds[1:]
+        at, token = start, fitting[start]
+        while len(at):
+            before = np.where(at > start, taken[at - 1], _NONE)
+            is_stuck = token == _NONE
+            is_open = ~is_stuck & self._has_arc(before, token)
+            reached = at + is_open * self.length[token] - is_stuck * self.length[before]
+            taken[at[is_stuck] - 1] = _NONE
+            taken[reached[is_open] - 1] = token[is_open]
+            token = np.where(is_open, fitting[reached], self.shorter[np.where(is_stuck, before, token)])
+            going = np.flatnonzero(reached < end)
+            start, end, at, token = start[going], end[going], reached[going], token[going]
+        lasts = np.flatnonzero(taken != _NONE)
+        return taken[lasts], lasts.searchsorted(words.bounds)
+
+    def _has_arc(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        places, cells = pd.factorize(self.row[before] + self.column[token])
+        return (self.closed.searchsorted(cells, "right") % 2 == 0)[places]
+
+    def _longest_fitting(self, words: Texts) -> np.ndarray:
+        """For each byte, the longest token that starts there and ends within its word."""
+        ends_here = np.zeros(len(words.data) + 1, bool)
+        ends_here[words.bounds] = True
+        deepest = np.zeros(len(ends_here), np.int64)
+        starts, nodes, depth = np.arange(len(words.data)), np.int64(-1), 0
+        while len(starts):
+            nodes = self.branches.get_indexer(256 * nodes + words.data[starts + depth])
+            found = np.flatnonzero(nodes >= 0)
+            starts, nodes, depth = starts[found], nodes[found], depth + 1
+            deepest[starts] = nodes
+            going = np.flatnonzero(~ends_here[starts + depth])
+            starts, nodes = starts[going], nodes[going]
+        return self.longest[deepest]
+
+
+def compile_merges(ids: Mapping[bytes, int], merges: Sequence[Merge], whole_words: Sequence[bytes] = ()) -> Automaton:
+    """The automaton of ``merges``, most urgent first. Each must join earlier tokens into a new one.
+
+    ``whole_words`` are further tokens, which the splitting of texts must leave as words of their own.
+    """
+    columns, targets = _apply_gadgets(merges)
+    targets |= dict.fromkeys(whole_words, ())
+    rows = {state: number * len(columns) for number, state in enumerate(dict.fromkeys([(), *targets.values()]))}
+    closed = np.concatenate([np.array(state, np.int64) + start for state, start in rows.items()])
+
+    by_token = np.zeros((max(ids.values()) + 2, 4), np.int64)
+    nodes, branches, longest = {b"": -1}, [], {b"": _NONE}
+    for label in sorted(targets, key=len):
+        for prefix in (label[:size] for size in range(1, len(label) + 1)):
+            if prefix not in nodes:
+                nodes[prefix], longest[prefix] = len(branches), longest[prefix[:-1]]
+                branches.append(256 * nodes[prefix[:-1]] + prefix[-1])
+        by_token[ids[label]] = len(label), columns.get(label, 0), rows[targets[label]], longest[label]
+        longest[label] = ids[label]
+    return Automaton(*by_token.T.copy(), closed, pd.Index(branches), np.array(list(longest.values())[1:]))
+
+
+def _apply_gadgets(merges: Sequence[Merge]) -> tuple[dict[bytes, int], dict[bytes, State]]:
+    """Each token's column, and the target of each token that some text is encoded with."""
     built_upon: Counter[bytes] = Counter()
     for left, right in reversed(merges):
         built_upon[left] += 1 + built_upon[left + right]
@@ -59,7 +121,7 @@ def compile_merges(ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes
     free = 0
     for byte in (bytes([value]) for value in range(256)):
         columns[byte] = range(free, free := free + 1 + built_upon[byte])
-    targets = dict.fromkeys(columns, array("i"))
+    targets: dict[bytes, State] = dict.fromkeys(columns, ())
 
     for left, right in merges:
         merged = left + right
@@ -74,12 +136,5 @@ def compile_merges(ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes
             place = bisect(between, closed.start)
             if place % 2 == 0:
                 targets[merged] = targets[right]
-                targets[left] = between[:place] + array("i", (closed.start, closed.stop)) + between[place:]
-
-    tree: Automaton = {_LONGEST: None}
-    for label in sorted(targets, key=len):
-        node = tree
-        for byte in label:
-            node = node.setdefault(byte, {_LONGEST: node[_LONGEST]})
-        node[_LONGEST] = (ids[label], len(label), columns[label].start, targets[label], node[_LONGEST])
-    return tree
+                targets[left] = (*between[:place], closed.start, closed.stop, *between[place:])
+    return {label: own.start for label, own in columns.items()}, targets

@@ -4,13 +4,15 @@ from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reportloom.llm import bpe, jobs
-from reportloom.llm.bpe_automaton import accepted_path, compile_merges
+from reportloom.llm.bpe_automaton import compile_merges
+from reportloom.llm.words import Texts
 from tests.llm.corpus import frame, odd_rows, tuples
 
 
@@ -43,9 +45,10 @@ def test_the_automaton_accepts_what_merging_gives(seed):
             tokens.append(left + right)
     labels = [bytes([byte]) for byte in range(256)] + tokens[3:]
     automaton = compile_merges({label: number for number, label in enumerate(labels)}, merges)
-    for _ in range(20):
-        word = b"".join(chance.choices(tokens, k=chance.randrange(8)))
-        assert [labels[number] for number in accepted_path(automaton, word)] == merged_one_by_one(word, merges)
+    words = [b"".join(chance.choices(tokens, k=chance.randrange(1, 8))) for _ in range(20)]
+    ids, bounds = automaton.encode(Texts.of(pa.array(words)))
+    for word, (start, end) in zip(words, pairwise(bounds), strict=True):
+        assert [labels[number] for number in ids[start:end]] == merged_one_by_one(word, merges)
 
 
 def test_unusable_vocabularies_are_refused():
@@ -65,6 +68,7 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, tokenizer, li
         "=" * 5001,
         "".join(f"{sign}'s {sign}{sign}1" for sign in signs),
         "".join(chance.choices(labels, k=50_000)),
+        *("".join(chance.choices([*"'' \n\xa0stmdrevl1.é", "<|endoftext|>"], k=size % 12)) for size in range(3000)),
     ]
     documents = frame(spark, odd_rows() + list(enumerate(texts)))
     rows = bpe.decode(bpe.encode(documents, tokenizer), tokenizer, text_col="decoded").collect()
@@ -77,8 +81,10 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, tokenizer, li
 def test_broken_id_lists_decode_as_the_library_does(spark, tokenizer, library):
     chance = random.Random(2)
     lists = [None, [], [64, None, -5, 10**6, 65], *(chance.choices(range(256), k=30) for _ in range(50))]
-    for row in bpe.decode(spark.createDataFrame([(ids,) for ids in lists], "token_ids array<long>"), tokenizer).collect():
-        expected = library.decode([n for n in row.token_ids or [] if n is not None and n >= 0], skip_special_tokens=False)
+    paths = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<long>")
+    for row in bpe.decode(paths, tokenizer).collect():
+        unsigned = [number for number in row.token_ids or [] if number is not None and number >= 0]
+        expected = library.decode(unsigned, skip_special_tokens=False)
         assert row.text == expected
 
 
