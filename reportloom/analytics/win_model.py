@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.operators.keys import SERIES_ORDER
@@ -18,51 +18,45 @@ from reportloom.operators.ordering import last_per_group
 WON_STAGE = "Ganada"
 LOST_STAGE = "Perdida"
 
-# Channels with a weight of their own; the rarer ones share the intercept.
-_NAMED_CHANNELS = 64
 # The strength of the pull of each weight towards 0, which fades as examples add up.
 _PRIOR_EXAMPLES = 2.0
+# Every channel starts with this many imagined examples that end just as the other features predict.
+_CHANNEL_PRIOR_EXAMPLES = 5.0
 
 
 @dataclass(frozen=True)
 class WinModel:
-    """The channels with a weight, then one weight per feature of :func:`_features`, and the intercept."""
+    """A regression on contacts and amount, and a shift of its log odds for every channel seen in training.
 
-    channels: list[str]
-    weights: list[float]
-    intercept: float
+    ``regression`` is one row of ``weights`` and ``intercept``. ``channels`` has a row per channel, however many.
+    """
+
+    regression: DataFrame
+    channels: DataFrame
 
     @classmethod
     def fit(cls, closed: DataFrame) -> WinModel:
         """Fit on opportunities whose ``won`` is known. Without any, every probability is 0.5."""
-        examples, wins = closed.select(F.count("*"), F.count_if("won")).first()
-        if wins in (0, examples):
-            return cls([], [0.0] * len(_features([])), math.log((wins + 1) / (examples - wins + 1)))
-        common = closed.where(F.isnotnull("channel")).groupBy("channel").count().orderBy(F.desc("count"), "channel")
-        channels = [row.channel for row in common.take(_NAMED_CHANNELS)]
-        features = array_to_vector(F.array(*_features(channels)))
-        fitted = LogisticRegression(regParam=_PRIOR_EXAMPLES / examples, tol=1e-4).fit(
-            closed.select(features.alias("features"), F.col("won").cast("double").alias("label"))
-        )
-        return cls(channels, fitted.coefficients.toArray().tolist(), fitted.intercept)
-
-    @classmethod
-    def from_table(cls, saved: DataFrame) -> WinModel:
-        return cls(**saved.first().asDict())
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        return spark.range(1, numPartitions=1).select(
-            F.lit(self.channels).cast("array<string>").alias("channels"),
-            F.lit(self.weights).alias("weights"),
-            F.lit(self.intercept).alias("intercept"),
+        weights, intercept = _regress(closed)
+        expected = F.avg(_probability(_log_odds(weights, intercept)))
+        wins = F.count_if("won") + _CHANNEL_PRIOR_EXAMPLES * expected
+        losses = F.count_if(~F.col("won")) + _CHANNEL_PRIOR_EXAMPLES * (1 - expected)
+        shift = F.log(F.try_divide(wins * (1 - expected), losses * expected))
+        one_row = closed.sparkSession.range(1, numPartitions=1)
+        return cls(
+            one_row.select(F.lit(weights).alias("weights"), F.lit(intercept).alias("intercept")),
+            closed.groupBy("channel").agg(shift.alias("shift")),
         )
 
     def score(self, opportunities: DataFrame) -> DataFrame:
-        """Add ``win_probability``."""
-        log_odds = F.lit(self.intercept)
-        for weight, feature in zip(self.weights, _features(self.channels), strict=True):
-            log_odds += feature * weight
-        return opportunities.withColumn("win_probability", 1 / (1 + F.exp(-log_odds)))
+        """Add ``win_probability``. Null is a channel like any other, and an unseen one shifts nothing."""
+        shifts = self.channels.toDF("_channel", "_shift")
+        log_odds = _log_odds(*self.regression.first()) + F.zeroifnull("_shift")
+        return (
+            opportunities.join(shifts, F.equal_null("channel", "_channel"), "left")
+            .withColumn("win_probability", _probability(log_odds))
+            .drop(*shifts.columns)
+        )
 
 
 def is_won() -> Column:
@@ -94,8 +88,25 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def _features(channels: list[str]) -> list[Column]:
-    """Contacts and amount on a log scale, a marker for each being unknown, and a marker per channel."""
+def _regress(closed: DataFrame) -> tuple[list[float], float]:
+    examples, wins = closed.select(F.count("*"), F.count_if("won")).first()
+    if wins in (0, examples):
+        return [0.0] * len(_features()), math.log((wins + 1) / (examples - wins + 1))
+    fitted = LogisticRegression(regParam=_PRIOR_EXAMPLES / examples, tol=1e-4).fit(
+        closed.select(array_to_vector(F.array(_features())), F.col("won").cast("double")).toDF("features", "label")
+    )
+    return fitted.coefficients.toArray().tolist(), fitted.intercept
+
+
+def _features() -> list[Column]:
+    """Contacts and amount on a log scale, and a marker for each being unknown."""
     sizes = [F.signum(name) * F.log1p(F.abs(name)) for name in ("contacts", "amount")]
-    markers = [F.isnull("contacts"), F.isnull("amount"), *(F.col("channel") == channel for channel in channels)]
-    return [F.zeroifnull(feature.cast("double")) for feature in (*sizes, *markers)]
+    return [F.zeroifnull(feature.cast("double")) for feature in (*sizes, F.isnull("contacts"), F.isnull("amount"))]
+
+
+def _log_odds(weights: list[float], intercept: float) -> Column:
+    return sum((feature * weight for weight, feature in zip(weights, _features(), strict=True)), F.lit(intercept))
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

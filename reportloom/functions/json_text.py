@@ -29,6 +29,11 @@ def array_of(*elements: Column) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", *elements), F.lit("]"))
 
 
+def string_of(text: Column) -> Column:
+    """Any text as a JSON string."""
+    return F.to_json(text.cast("variant"))
+
+
 def or_null(value: Column | str) -> Column:
     """The value, or JSON null in place of SQL null."""
     return F.ifnull(value, F.lit("null"))

@@ -18,6 +18,12 @@ def asked_subsidiary() -> Column:
     return F.ifnull(F.nullif("subsidiary", F.lit("")), F.lit(DEFAULT_SUBSIDIARY))
 
 
+def asks_for(subsidiary: str | None) -> Column:
+    """Whether :func:`asked_subsidiary` is the given one, in a form that Spark pushes down to the files."""
+    raw, wanted = F.col("subsidiary"), subsidiary or DEFAULT_SUBSIDIARY
+    return raw.isNull() | raw.isin("", wanted) if wanted == DEFAULT_SUBSIDIARY else raw == wanted
+
+
 def with_scope(runs: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``scope``: the subsidiary that a run really asked for, or "" if its report takes none."""
     takes_one = catalog.report_is(lambda report: report.takes_subsidiary)

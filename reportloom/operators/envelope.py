@@ -17,6 +17,16 @@ DATA = DOCUMENT["data"]
 # The columns of a decoded row from which its records are read.
 DECODED = ("parsed", "doc_kind", "data_kind", "data_truthy")
 
+# What the parser cannot be made to read. It descends by recursion, so deeper nesting could overflow its stack.
+MAX_DEPTH = 2_000
+MAX_KEY_CHARACTERS = 50_000
+MAX_DOCUMENT_BYTES = 128 * 2**20
+
+# Spark's JSON readers stop at 1,000 levels, 1,000 digits and 20 million characters unless told otherwise.
+_LOWEST_DEFAULT_LIMIT = 1_000
+ROOMY = {"maxNestingDepth": str(MAX_DEPTH + 2), "maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Parse ``body``, which is JSON text or already a variant, as one strict JSON value.
@@ -25,19 +35,41 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     through ``DOCUMENT``. The last value of a repeated key wins; that needs a session setting, made here.
 
     Spark's parser ignores text after the first value. The body is therefore parsed inside
-    ``[body, hash of body]``: the hash comes out second only if the body was exactly one value.
+    ``[body, hash of body]``: the hash comes out second only if the body was exactly one value. A rejected
+    body that is long enough to have met one of the parser's default limits is read again without them.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if isinstance(responses.schema["body"].dataType, VariantType):
         responses = responses.withColumn("body", F.to_json("body"))
-    seal = F.xxhash64("body")
     return (
-        responses.withColumn("parsed", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))))
-        .withColumn("parsed", F.when(Json("parsed", "$[1]").cast("bigint") == seal, F.col("parsed")))
+        responses.withColumn("parsed", _sealed_document())
+        .withColumn("parsed", F.when(Json("parsed", "$[1]").cast("bigint") == F.xxhash64("body"), F.col("parsed")))
         .withColumns(_document_facts())
     )
 
 
+def parse_large(json_text: Column | str) -> Column:
+    """JSON text as a variant, free of the default limits. Spark lifts them only for the members of a struct."""
+    return F.from_json(F.concat(F.lit('{"value":'), json_text, F.lit("}")), "value variant", ROOMY | _STRICT)["value"]
+
+
+@built_once
+def exceeded_limit() -> Column:
+    """For a rejected ``body``, a limit that it exceeds, in words. Such a body may be sound JSON after all."""
+    unescaped = F.regexp_replace("body", r"\\.", "_")
+    brackets = F.split(F.regexp_replace(unescaped, r'"[^"]*+"|[^"\[\]{}]++', ""), "")
+    depth = F.aggregate(
+        brackets, F.lit(0), lambda n, mark: F.when(n > MAX_DEPTH, n).when(mark.isin("[", "{"), n + 1).otherwise(n - 1)
+    )
+    size, long_key = F.octet_length("body"), rf'"[^"]{{{MAX_KEY_CHARACTERS + 1},}}+"\s*:'
+    return (
+        F.when(size <= MAX_DEPTH, None)
+        .when(size > MAX_DOCUMENT_BYTES, f"{MAX_DOCUMENT_BYTES:,} bytes")
+        .when(unescaped.rlike(long_key), f"{MAX_KEY_CHARACTERS:,} characters in a key")
+        .when(depth > MAX_DEPTH, f"{MAX_DEPTH:,} levels of nesting")
+    )
+
+
 def check_success(decoded: DataFrame) -> DataFrame:
     """Add ``declined``, true if ``success`` is the boolean false, and ``upstream_error``, its reason if it gave one."""
     return decoded.withColumns(
@@ -99,7 +131,7 @@ def payload_text(handling: Handling) -> Column:
 
 def member_as_written(json_object: Column | str, key: str) -> Column:
     """The JSON text of an array or object member, with its keys in upstream's order."""
-    return F.from_json(json_object, f"{key} string")[key]
+    return F.from_json(json_object, f"{key} string", ROOMY)[key]
 
 
 def unwrap_or_self(decoded: DataFrame) -> DataFrame:
@@ -131,6 +163,13 @@ def _with_payload(decoded: DataFrame, kind: Column, text: Column) -> DataFrame:
     return decoded.withColumns({"payload_kind": if_unwrappable(kind), "payload": if_unwrappable(text)})
 
 
+@built_once
+def _sealed_document() -> Column:
+    sealed = F.concat(F.lit("["), "body", F.lit(","), F.xxhash64("body"), F.lit("]"))
+    is_long = F.octet_length("body") > _LOWEST_DEFAULT_LIMIT
+    return F.coalesce(F.try_parse_json(sealed), F.when(is_long, parse_large(sealed)))
+
+
 @built_once
 def _document_facts() -> dict[str, Column]:
     return {
@@ -152,4 +191,4 @@ def _document_text() -> Column:
 @built_once
 def _data_text() -> Column:
     """Copying a large member token by token is several times faster than printing a variant."""
-    return F.when(F.col("data_kind").isin("object", "array"), member_as_written("body", "data")).otherwise(DATA.text)
+    return F.coalesce(F.when(F.col("data_kind").isin("object", "array"), member_as_written("body", "data")), DATA.text)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog, Handling
 from reportloom.functions.common import built_once, lookup
+from reportloom.functions.json_text import member, object_of, string_of
 from reportloom.functions.json_values import Json
 from reportloom.operators.columns import with_scope
-from reportloom.operators.envelope import DOCUMENT, check_success, decode_responses, read_payload
+from reportloom.operators.envelope import DOCUMENT, check_success, decode_responses, exceeded_limit, read_payload
 from reportloom.operators.matrix import has_malformed_period, read_periods
 
 FAULT_MESSAGES = {
@@ -26,15 +27,16 @@ CLAIMS = {"chunk": "int", "count": "bigint", "totalRecords": "bigint", "totalChu
 # The handlings whose clients expect `"success": false` beside an error.
 _ERRORS_WITH_SUCCESS = (Handling.DIRECTORY, Handling.DATA_ONLY, Handling.SINGLE_ROW, Handling.UNCHANGED)
 
-VERDICT = ("fault", "detail", "leads_on", "declined", "record_count", *CLAIMS)
+VERDICT = ("fault", "detail", "error_json", "exceeds", "leads_on", "declined", "record_count", *CLAIMS)
 
 
 def judge_attempts(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Decode every response and add its ``scope`` and the ``VERDICT`` columns, without a shuffle.
 
     ``fault`` is the first of ``FAULT_MESSAGES`` that applies and ``detail`` is what upstream said
-    about it. ``leads_on`` is true for a sound page that announces another. Spark computes only the
-    columns that a job goes on to use, so jobs that need no records never shuffle a body.
+    about it. ``error_json`` is a failure envelope's truthy ``error`` of any kind, and ``exceeds`` the limit
+    that kept a reply from being read. ``leads_on`` is true for a sound page that announces another. Spark
+    computes only the columns that a job goes on to use, so jobs that need no records never shuffle a body.
     """
     decoded = responses.transform(with_scope, catalog).transform(decode_responses).transform(check_success)
     if catalog.handled_as(Handling.MATRIX).reports:
@@ -42,7 +44,7 @@ def judge_attempts(responses: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         decoded.withColumns(_findings(catalog) | _claims())
         .transform(enforce_page_cap, catalog)
-        .withColumns({"leads_on": F.col("has_next") & F.isnull("fault"), "detail": _detail(catalog)})
+        .withColumns({"leads_on": F.col("has_next") & F.isnull("fault"), **_explanations(catalog)})
     )
 
 
@@ -52,6 +54,14 @@ def enforce_page_cap(pages: DataFrame, catalog: Catalog) -> DataFrame:
     return pages.withColumn("fault", F.ifnull("fault", F.when(leads_beyond, "page_cap")))
 
 
+def under_page_cap(judged: DataFrame, catalog: Catalog) -> DataFrame:
+    """Stored verdicts as the catalog's present cap makes them, which may not be the cap that they were given under."""
+    has_next = F.col("leads_on") | F.col("fault").eqNullSafe("page_cap")
+    uncapped = judged.withColumns({"has_next": has_next, "fault": F.nullif("fault", F.lit("page_cap"))})
+    capped = enforce_page_cap(uncapped, catalog)
+    return capped.withColumn("leads_on", F.col("has_next") & F.isnull("fault")).drop("has_next")
+
+
 def collect_errors(runs: DataFrame) -> DataFrame:
     """The errors table: one row per failed run, with the page at fault and a readable message."""
     return runs.where(F.isnotnull("code")).select(
@@ -70,16 +80,17 @@ def collect_errors(runs: DataFrame) -> DataFrame:
 def error_message() -> Column:
     """A failed run's page, fault and detail in words."""
     page = F.concat(F.lit("Page "), "stop_page")
-    return F.concat_ws(": ", page, lookup(FAULT_MESSAGES, F.col("code")), "detail")
+    too_large = F.concat(F.lit("the reply exceeds the limit of "), "exceeds")
+    return F.concat_ws(": ", page, F.ifnull(too_large, lookup(FAULT_MESSAGES, F.col("code"))), "detail")
 
 
 def error_object(catalog: Catalog) -> Column:
     """A failed run as JSON text for its client: upstream's own words where they are passed on, else our message."""
     is_directory = catalog.report_is(lambda report: report.handling is Handling.DIRECTORY)
-    passed_on = (F.col("code") == "http") | ((F.col("code") == "upstream") & is_directory)
-    error = F.ifnull(F.when(passed_on, F.col("detail")), error_message())
-    success = F.when(catalog.report_is(lambda report: report.handling in _ERRORS_WITH_SUCCESS), False)
-    return F.to_json(F.struct(success.alias("success"), error.alias("error")), {"ignoreNullFields": "true"})
+    in_words = F.ifnull(F.when(F.col("code") == "http", F.col("detail")), error_message())
+    error = F.ifnull(F.when(is_directory, F.col("error_json")), string_of(in_words))
+    success = F.when(catalog.report_is(lambda report: report.handling in _ERRORS_WITH_SUCCESS), "false")
+    return object_of(member("success", success), member("error", error))
 
 
 @built_once
@@ -112,15 +123,20 @@ def _claims() -> dict[str, Column]:
 
 
 @built_once
-def _detail(catalog: Catalog) -> Column:
+def _explanations(catalog: Catalog) -> dict[str, Column]:
     # A feed's error pages are never passed on.
     shows_body = catalog.report_is(lambda report: report.handling is not Handling.UNCHANGED)
-    fault = F.col("fault")
-    return (
+    fault, error = F.col("fault"), DOCUMENT["error"]
+    detail = (
         F.when(fault == "transport", F.col("transport_error"))
         .when((fault == "http") & shows_body, F.nullif("body", F.lit("")))
         .when(fault == "upstream", F.col("upstream_error"))
     )
+    return {
+        "detail": detail,
+        "error_json": F.when((fault == "upstream") & error.is_truthy, error.text),
+        "exceeds": F.when(fault == "invalid_json", exceeded_limit()),
+    }
 
 
 @built_once

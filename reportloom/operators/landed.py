@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +11,18 @@ from pyspark.sql import functions as F
 
 from reportloom.catalog import STANDARD_CATALOG, Catalog
 from reportloom.operators import paging
-from reportloom.operators.columns import filter_subsidiary, with_scope
-from reportloom.operators.faults import judge_attempts
-from reportloom.operators.keys import SERIES, SERIES_ORDER
+from reportloom.operators.columns import asks_for
+from reportloom.operators.faults import VERDICT, judge_attempts
+from reportloom.operators.keys import PAGE, SERIES, SERIES_ORDER
 from reportloom.operators.ordering import last_per_group
-from reportloom.operators.records import keyed_records
-from reportloom.session import checkpointed, may_broadcast
+from reportloom.operators.records import (
+    keyed_records,
+    last_of_each_id,
+    packed_records,
+    unpacked_records,
+    with_record_id,
+)
+from reportloom.session import checkpointed, may_broadcast, scratch_table
 
 IS_SNAPSHOT = "code IS NULL AND NOT declined"
 
@@ -47,16 +55,17 @@ class Landed:
             return self
         return Landed(paging.latest_attempts(self.responses, self.catalog), self.catalog, is_counted=True)
 
-    def capped(self) -> Landed:
-        """Treat all pages past the cap, which no run reads, as one. That bounds what is stored and joined per run."""
-        page_no = F.least("page_no", self.catalog.page_cap + 1)
-        return Landed(self.responses.withColumn("page_no", page_no), self.catalog)
-
     def for_subsidiary(self, subsidiary: str | None) -> Landed:
-        """The runs whose latest attempt asked for one subsidiary; None and "" mean the default one."""
-        counted = self.counted()
-        chosen = filter_subsidiary(with_scope(counted.responses, self.catalog), subsidiary, "scope")
-        return replace(counted, responses=chosen.drop("scope"))
+        """The runs that asked for one subsidiary; None and "" mean the default one."""
+        takes_one = self.catalog.report_is(lambda report: report.takes_subsidiary)
+        return replace(self, responses=self.responses.where(takes_one & asks_for(subsidiary)))
+
+    @contextmanager
+    def typed(self) -> Iterator[TypedPages]:
+        """Decode each reply once, for a block of work that needs both the runs' outcomes and their records."""
+        pages = self.counted().pages(records=F.when(F.isnull("fault"), packed_records(self.catalog)))
+        with scratch_table(pages.select(*PAGE, *VERDICT, "records")) as stored:
+            yield TypedPages(stored, self.catalog)
 
     def attempts(self, **derived: Column) -> DataFrame:
         """Every delivery, judged on its own."""
@@ -117,3 +126,22 @@ class Landed:
         counted = self.counted()
         numbers = wanted.select("run_id", F.explode(F.sequence(F.lit(1), "stop_page")).alias("page_no"))
         return replace(counted, responses=counted.responses.join(numbers.hint("merge"), numbers.columns)).pages()
+
+
+@dataclass(frozen=True)
+class TypedPages:
+    """Stored pages with their verdicts and packed records. Only verdicts are gathered by run."""
+
+    pages: DataFrame
+    catalog: Catalog
+
+    def snapshots(self) -> DataFrame:
+        return paging.run_outcomes(self.pages, self.catalog).where(IS_SNAPSHOT)
+
+    def records(self) -> DataFrame:
+        """Every record of every snapshot."""
+        return unpacked_records(paging.good_stored_pages(self.pages, self.catalog).where("NOT declined"), self.catalog)
+
+    def snapshot_records(self) -> DataFrame:
+        """The keyed records of all snapshots."""
+        return last_of_each_id(with_record_id(self.records(), self.catalog))

@@ -11,7 +11,7 @@ from reportloom.functions.common import aliased, built_once
 from reportloom.operators.keys import ATTEMPT_ORDER, RUN
 from reportloom.operators.ordering import last_per_group
 
-_FROM_LAST_PAGE = ("detail", "declined", "count", "totalRecords", "totalChunks")
+_FROM_LAST_PAGE = ("detail", "error_json", "exceeds", "declined", "count", "totalRecords", "totalChunks")
 
 
 def latest_attempts(attempts: DataFrame, catalog: Catalog) -> DataFrame:

@@ -37,8 +37,33 @@ def typed_records(pages: DataFrame, catalog: Catalog, keep: Sequence[str] = PAGE
 
 def identified_records(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """:func:`typed_records` with ``record_id``, the value of whichever field identifies each report's records."""
+    return with_record_id(typed_records(pages, catalog), catalog)
+
+
+def with_record_id(records: DataFrame, catalog: Catalog) -> DataFrame:
     record_id = catalog.per_report(lambda report: report.record_id.name, column)
-    return typed_records(pages, catalog).withColumn("record_id", record_id.cast("string"))
+    return records.withColumn("record_id", record_id.cast("string"))
+
+
+@built_once
+def packed_records(catalog: Catalog) -> Column:
+    """A decoded page's typed records as one array, which is far smaller than the reply and needs no decoding."""
+    layout = RecordLayout(catalog)
+
+    def typed(record: Column) -> Column:
+        return F.struct(*(slot.typed(record).alias(slot.name) for slot in layout.slots))
+
+    return F.transform(layout.records, typed)
+
+
+def unpacked_records(pages: DataFrame, catalog: Catalog, keep: Sequence[str] = PAGE) -> DataFrame:
+    """:func:`typed_records` from pages whose ``records`` were packed for these reports, or for more."""
+    carried = dict.fromkeys((*keep, "report"))
+    return (
+        pages.select(*carried, F.posexplode("records").alias("pos", "record"))
+        .select(*carried, "pos", "record.*")
+        .select(*keep, "pos", *RecordLayout(catalog).named_columns)
+    )
 
 
 def keyed_records(pages: DataFrame, catalog: Catalog) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from reportloom.catalog import CHUNK_SIZE, PAGED_REPORTS, STANDARD_CATALOG, Handling, Report
 from reportloom.functions.common import aliased, column
 from reportloom.functions.json_values import Json
-from reportloom.operators.envelope import payload_text
+from reportloom.operators.envelope import ROOMY, parse_large, payload_text, read_payload
 from reportloom.operators.faults import VERDICT, records_in
 from reportloom.operators.keys import PAGE
+from reportloom.operators.leaves import flatten
 from reportloom.operators.ordering import assign_chunks
 from reportloom.operators.records import typed_records
 from reportloom.session import cached
@@ -23,6 +24,7 @@ from reportloom.sinks.store import FULL, Store
 from reportloom.sources.tables import read_declared, read_landed, read_table
 
 PAYLOADS = Table("payloads", "json", partition_by=("report",), nested="payload")
+LEAVES = Table("leaves", partition_by=("report",))
 CUT = Table("cut", partition_by=("wave",))
 BLOCKS = Table("blocks", "csv")
 
@@ -46,11 +48,27 @@ def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     member_count = F.ifnull(value.length, value.key_count)
     return (
         store.read(PAYLOADS.name)
-        .withColumn("value", F.parse_json("payload"))
+        .withColumn("value", parse_large("payload"))
         .select("run_id", "report", value.kind.alias("payload_kind"), member_count.alias("member_count"), "payload")
     )
 
 
+def flatten_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the payloads of the pass-through reports as paths and values, to be queried without any schema.
+
+    One row per good run and leaf, such as ``/0/Semanas/2/Importe``. Stored as ``leaves``, a folder per report.
+    """
+    reports = STANDARD_CATALOG.handled_as(*_PASSED_THROUGH)
+    # A single row is ``data`` as the only element of an array, with null for a missing one.
+    is_wrapped = reports.report_is(lambda report: report.handling is Handling.SINGLE_ROW)
+    payload = reports.per_handling(lambda handling: read_payload(handling, lambda value: value.variant))
+    value, path = F.coalesce(payload, F.when(is_wrapped, F.parse_json(F.lit("null")))), F.when(is_wrapped, "/0")
+    good = read_landed(spark, data_dir, *reports.names).counted().good_pages(value=value, path=path.otherwise(""))
+    leaves = flatten(good.where(F.isnotnull("value")), ["run_id", "report"])
+    stored = Store(spark, out_dir).publish({LEAVES: leaves}).read(LEAVES.name)
+    return stored.select("run_id", "path", "report", "kind", "text_value", "number_value", "flag_value")
+
+
 def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each paged run as one nested bundle, or as an error object; returns the bundles of good runs.
 
@@ -59,7 +77,7 @@ def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     store = Store(spark, out_dir)
     publish_bundles(build_bundles(read_landed(spark, data_dir, *PAGED_REPORTS)), store)
-    files = F.from_json("bundle", "files array<struct<data: variant>>").files
+    files = F.from_json("bundle", "files array<struct<data: variant>>", ROOMY).files
     return (
         store.read(BUNDLES.name)
         .where("success")
@@ -72,10 +90,11 @@ def write_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def write_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every run of every report as the finished reply to its client, so existing workbooks need no change.
 
-    A good run has status 200 and its matrix, directory, bundle or payload; a failed one has status 500
+    A good run has status 200 and its matrix, directory, bundle or payload; a failed or unanswered one has status 500
     and an error object. Stored as JSON lines in ``replies``, a folder per report; returns a row per line.
     """
-    return Store(spark, out_dir).publish({REPLIES: build_replies(read_landed(spark, data_dir))}).read(REPLIES.name)
+    replies = build_replies(read_landed(spark, data_dir), read_table(spark, data_dir, "report_requests"))
+    return Store(spark, out_dir).publish({REPLIES: replies}).read(REPLIES.name)
 
 
 def write_chunk_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,54 +8,58 @@ from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog
 from reportloom.operators import paging
-from reportloom.operators.faults import VERDICT
+from reportloom.operators.faults import VERDICT, under_page_cap
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
 from reportloom.operators.landed import Landed
 from reportloom.session import cached
 from reportloom.sinks.formats import Table
-from reportloom.sinks.report_tables import ERRORS, MANIFEST, RUNS, refresh_tables
-from reportloom.sinks.store import Store, with_deletes
+from reportloom.sinks.report_tables import ERRORS, MANIFEST, RUNS, page_content, refresh_tables
+from reportloom.sinks.store import Load, Store, with_deletes
 from reportloom.sources.tables import read_publishing_catalog, read_table
 
 log = logging.getLogger(__name__)
 
-# Judged attempts with their replies: a later load may turn any failed run good.
+# Judged attempts with their content: a later load may turn any failed run good.
 ATTEMPTS = Table("attempts")
 
 
 def apply_delivery(
     spark: SparkSession, data_dir: str, out_dir: str, load_name: str, reports: Sequence[str] | None = None
 ) -> DataFrame:
-    """Apply one delivery of responses to the reports stored in ``out_dir``, and return the state of every run.
+    """Apply one delivery of responses to the reports stored in ``out_dir``; returns how it left the runs it touched.
 
     Keeps the tables that ``refresh_all_reports`` publishes, all as Parquet, for the runs that have a response.
+    Records are typed as they arrive, so start a new ``out_dir`` when the declared fields change.
     """
     catalog, store = read_publishing_catalog(spark, data_dir, reports), Store(spark, out_dir)
-    apply_load(store, Landed(read_table(spark, data_dir, "responses"), catalog).only(*catalog.names), load_name)
-    return stored_state(store, catalog)
+    landed = Landed(read_table(spark, data_dir, "responses"), catalog).only(*catalog.names)
+    return stored_state(apply_load(store, landed, load_name), catalog)
 
 
-def apply_load(store: Store, landed: Landed, name: str) -> None:
+def apply_load(store: Store, landed: Landed, name: str) -> Load:
     """Judge again the runs that ``landed`` touches, and replace their records, manifest, summary and error.
 
-    The work grows with the load, not with the history. A load that has finished is skipped, and one
-    that was stopped left nothing visible, so a schedule of loads can simply be run again.
+    Of the history, only the attempts requested around the same times are read. A load that has finished is
+    skipped, and one that was stopped left nothing visible, so a schedule of loads can simply be run again.
     """
-    if store.has_load(name):
+    if finished := store.finished_load(name):
         log.info("skipped load %s, which %s already has", name, store.root)
-        return
+        return finished
     with store.load(name) as load:
-        load.write({ATTEMPTS: landed.capped().counted().pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "body")})
+        judged = landed.counted().pages()
+        load.write({ATTEMPTS: judged.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, *page_content(landed.catalog))})
         arrived = load.read(ATTEMPTS.name)
-        known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
+        earlier = under_page_cap(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"), landed.catalog)
+        known = arrived.unionByName(earlier, allowMissingColumns=True)
         with cached(paging.latest_attempts(known, landed.catalog)) as pages:
             tables = refresh_tables(pages, paging.run_outcomes(pages, landed.catalog), landed.catalog)
-            touched = arrived.select("run_id")
+            touched = arrived.select("run_id").distinct()
             load.write({_by_run(table): with_deletes(rows, touched) for table, rows in tables.items()})
     store.compact()
+    return load
 
 
-def stored_state(store: Store, catalog: Catalog) -> DataFrame:
+def stored_state(store: Store | Load, catalog: Catalog) -> DataFrame:
     """One row per stored run: whether it is good, its stored fault, and its rows in the manifest and in its report."""
     rows = store.read(RUNS.name).select("run_id", "report", F.lit(False).alias("is_page"))
     parts = [store.read(ERRORS.name).select("run_id", "code")]

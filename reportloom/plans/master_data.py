@@ -1,8 +1,9 @@
 """Lasting tables built from reports that restate themselves in full: masters, histories and change feeds."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.analytics import changes
@@ -11,8 +12,9 @@ from reportloom.functions.common import utc_time
 from reportloom.functions.json_values import Json
 from reportloom.operators.hierarchy import top_parents
 from reportloom.operators.keys import SERIES_ORDER
-from reportloom.operators.landed import Landed
-from reportloom.operators.records import keyed_records, typed_records
+from reportloom.operators.landed import Landed, TypedPages
+from reportloom.operators.records import keyed_records
+from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store, publish_table
 from reportloom.sources.published import read_records
@@ -23,6 +25,7 @@ CURRENT_EXTRACTS = Table("current_extracts", key=("tenant_id",))
 ITEM_SALES = Table("item_sales", key=("tenant_id", "line_ref"))
 
 _CHANGE_FEED_REPORTS = ("customers", "sales_orders", "general_ledger")
+_ITEM_REPORTS = ("region_item_sales_accumulated", "region_item_sales")
 
 
 def customers_upsert(
@@ -52,29 +55,29 @@ def upsert_customers(store: Store, landed: Landed) -> None:
     The merge takes only minima and maxima in series order, so loads may come in any order or twice.
     Only the tenants in the load are rewritten.
     """
-    with store.load("customers") as load:
-        load.write({CURRENT_EXTRACTS: _current_extracts(store, landed)})
+    with store.load("customers") as load, landed.typed() as typed:
+        load.write({CURRENT_EXTRACTS: _current_extracts(store, CURRENT_EXTRACTS, typed.snapshots())})
         tenants = load.read(CURRENT_EXTRACTS.name)
-        master = _merged_customers(store, landed, tenants).join(tenants, "tenant_id")
+        master = _merged_customers(store, typed, tenants).join(tenants, "tenant_id")
         is_active = F.col("last_seen") == F.col("current")
         load.write({CUSTOMERS: master.withColumn("is_active", is_active).drop("current")})
     store.compact()
 
 
-def _current_extracts(store: Store, landed: Landed) -> DataFrame:
+def _current_extracts(store: Store, table: Table, snapshots: DataFrame) -> DataFrame:
     """For each tenant with a snapshot in the load, its last snapshot in this load or any before."""
-    newest = landed.snapshots().groupBy("tenant_id").agg(F.max(F.struct(*SERIES_ORDER)).alias("current"))
-    if CURRENT_EXTRACTS.name not in store.table_names():
+    newest = snapshots.groupBy("tenant_id").agg(F.max(F.struct(*SERIES_ORDER)).alias("current"))
+    if table.name not in store.table_names():
         return newest
-    earlier = store.read(CURRENT_EXTRACTS.name).withColumnRenamed("current", "earlier")
+    earlier = store.read(table.name).withColumnRenamed("current", "earlier")
     both = newest.join(earlier, "tenant_id", "left")
     return both.select("tenant_id", F.greatest("current", "earlier").alias("current"))
 
 
-def _merged_customers(store: Store, landed: Landed, tenants: DataFrame) -> DataFrame:
-    details = [name for name in landed.catalog["customers"].columns if name not in CUSTOMERS.key]
+def _merged_customers(store: Store, typed: TypedPages, tenants: DataFrame) -> DataFrame:
+    details = [name for name in typed.catalog["customers"].columns if name not in CUSTOMERS.key]
     seen = (F.struct(*SERIES_ORDER).alias(name) for name in ("first_seen", "last_seen"))
-    records = typed_records(landed.counted().snapshot_pages(), landed.catalog).where(F.col("customer_id") != "")
+    records = typed.records().where(F.col("customer_id") != "")
     sightings = records.select(*CUSTOMERS.key, *details, *seen, "page_no", "pos")
     if CUSTOMERS.name in store.table_names():
         stored = store.read(CUSTOMERS.name).join(tenants, "tenant_id", "left_semi")
@@ -94,50 +97,63 @@ def item_sales_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store each tenant's accumulated sales lines, then bring them up to date with its recent report.
 
     Returns one row per tenant and line in either report, taken whole from the one that was requested later.
+    ``in_both`` is true only while the current snapshots of both hold the line.
     """
-    landed = read_declared(spark, data_dir, "region_item_sales_accumulated", "region_item_sales")
-    store = Store(spark, out_dir)
-    for report in landed.catalog.names:
+    landed, store = read_declared(spark, data_dir, *_ITEM_REPORTS), Store(spark, out_dir)
+    for report in _ITEM_REPORTS:
         upsert_item_sales(store, landed.only(report))
-    return (
-        store.read(ITEM_SALES.name)
-        .withColumnRenamed("run_id", "source_run_id")
-        .withColumn("in_both", F.size("sources") > 1)
-        .drop("requested_at", "sources")
-    )
+    lines = store.read(ITEM_SALES.name).withColumn("in_both", F.lit(True))
+    for report in _ITEM_REPORTS:
+        with_current = lines.join(store.read(_extracts_of(report).name), "tenant_id", "left")
+        is_held = F.ifnull(F.col("last_in")[report] == F.col("current"), F.lit(False))
+        lines = with_current.withColumn("in_both", F.col("in_both") & is_held).drop("current")
+    return lines.withColumnRenamed("run_id", "source_run_id").drop("requested_at", "last_in")
 
 
 def upsert_item_sales(store: Store, landed: Landed) -> None:
     """Merge one report's current lines into the stored ones. The later request wins a line whole; none is deleted.
 
-    Only the report's own lines are written, however large the stored table has grown.
+    Only the report's own lines are written, however large the stored table has grown. Each remembers, as
+    ``last_in``, the last snapshot of either report that held it.
     """
     (report,) = landed.catalog
-    key = list(ITEM_SALES.key)
+    key, seen = list(ITEM_SALES.key), F.struct(*SERIES_ORDER)
     line = F.struct(*(name for name in report.columns if name not in key), *SERIES_ORDER)
-    lines = landed.current_records().select(*key, line.alias("line"), F.array("report").alias("sources"))
+    current = checkpointed(landed.current_snapshots())
+    lines = keyed_records(landed.pages_of(current), landed.catalog).select(
+        *key, line.alias("line"), _last_in(lambda name: F.when(F.col("report") == name, seen)).alias("last_in")
+    )
     if ITEM_SALES.name in store.table_names():
-        stored = store.read(ITEM_SALES.name).select(*key, line.alias("held"), F.col("sources").alias("held_sources"))
+        stored = store.read(ITEM_SALES.name).select(*key, line.alias("held"), F.col("last_in").alias("held_in"))
         held_order, new_order = (F.struct(*(f"{side}.{name}" for name in SERIES_ORDER)) for side in ("held", "line"))
         lines = lines.join(stored, key, "left").withColumns(
             {
                 "line": F.when(held_order > new_order, F.col("held")).otherwise(F.col("line")),
-                "sources": F.array_union(F.ifnull("held_sources", "sources"), "sources"),
+                "last_in": _last_in(lambda name: F.greatest(f"held_in.{name}", f"last_in.{name}")),
             }
         )
+    extracts, merged = _extracts_of(report.name), lines.select(*key, "line.*", "last_in")
     with store.load(report.name) as load:
-        load.write({ITEM_SALES: lines.select(*key, "line.*", "sources")})
+        load.write({ITEM_SALES: merged, extracts: _current_extracts(store, extracts, current)})
     store.compact()
 
 
+def _last_in(snapshot_of: Callable[[str], Column]) -> Column:
+    return F.struct(*(snapshot_of(report).alias(report) for report in _ITEM_REPORTS))
+
+
+def _extracts_of(report: str) -> Table:
+    return replace(CURRENT_EXTRACTS, name=f"current_{report}")
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customers, sales orders and ledger lines as a feed of inserts, updates and deletes; stored as ``changes``.
 
     One row per snapshot and record id that differs from the snapshot before. An update names the fields that changed.
     """
-    landed = read_declared(spark, data_dir, *_CHANGE_FEED_REPORTS)
-    feed = changes.change_feed(landed.snapshots(), landed.snapshot_records(), landed.catalog)
-    return publish_table(feed, "changes", out_dir)
+    with read_declared(spark, data_dir, *_CHANGE_FEED_REPORTS).typed() as typed:
+        feed = changes.change_feed(typed.snapshots(), typed.snapshot_records(), typed.catalog)
+        return publish_table(feed, "changes", out_dir)
 
 
 def partner_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,8 +161,8 @@ def partner_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     One row per version, with ``valid_from`` and ``valid_to``. A partner that vanishes and returns starts a new one.
     """
-    landed = read_landed(spark, data_dir, "partners")
-    return publish_table(changes.partner_versions(landed.snapshots(), landed.snapshot_records()), "history", out_dir)
+    with read_landed(spark, data_dir, "partners").typed() as typed:
+        return publish_table(changes.partner_versions(typed.snapshots(), typed.snapshot_records()), "history", out_dir)
 
 
 def partner_access_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

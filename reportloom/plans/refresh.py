@@ -12,7 +12,7 @@ from reportloom.operators.faults import VERDICT
 from reportloom.operators.keys import PAGE
 from reportloom.operators.landed import Landed
 from reportloom.session import cached, scratch_table
-from reportloom.sinks.report_tables import RUNS, refresh_tables
+from reportloom.sinks.report_tables import RUNS, page_content, refresh_tables
 from reportloom.sinks.store import Store
 from reportloom.sources.tables import check_schemas, read_publishing_catalog, read_table
 
@@ -38,7 +38,7 @@ def refresh_all_reports(
     )
     judged = Landed(responses, catalog).counted().pages()
     with (
-        scratch_table(judged.select(*PAGE, *VERDICT, "body"), "report") as pages,
+        scratch_table(judged.select(*PAGE, *VERDICT, *page_content(catalog)), "report") as pages,
         cached(paging.with_unanswered(requests, paging.run_outcomes(pages, catalog))) as runs,
     ):
         store = Store(spark, out_dir).publish(refresh_tables(pages, runs, catalog))

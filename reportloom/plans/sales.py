@@ -19,6 +19,7 @@ from reportloom.sources.published import read_records
 from reportloom.sources.tables import read_declared
 
 MODEL = Table("model")
+CHANNELS = Table("channels")
 SCORES = Table("scores")
 EVALUATION = Table("evaluation")
 
@@ -92,8 +93,8 @@ def funnel_stage_moves(spark: SparkSession, data_dir: str, published_dir: str |
 
     One row per tenant and pair of stages, backward moves included.
     """
-    funnel = read_records(spark, data_dir, "sales_funnel", published_dir)
-    return changes.stage_moves(funnel.snapshots(), funnel.snapshot_records())
+    with read_records(spark, data_dir, "sales_funnel", published_dir).typed() as funnel:
+        return checkpointed(changes.stage_moves(funnel.snapshots(), funnel.snapshot_records()))
 
 
 def funnel_win_model(
@@ -105,13 +106,14 @@ def funnel_win_model(
 ) -> DataFrame:
     """Learn from closed opportunities how likely each is to be won, holding out those opened from ``test_from``.
 
-    Stores the ``model``, the ``scores`` that the stored model gives, and their ``evaluation``.
+    Stores the ``model`` with its ``channels``, the ``scores`` that the stored model gives, and their ``evaluation``.
     """
     records = read_records(spark, data_dir, "sales_funnel", published_dir).snapshot_records()
     opportunities = checkpointed(win_model.label_opportunities(records, datetime.date.fromisoformat(test_from)))
     with Store(spark, out_dir).load(FULL) as load:
-        load.write({MODEL: WinModel.fit(opportunities.where("split = 'train'")).to_table(spark)})
-        scored = WinModel.from_table(load.read(MODEL.name)).score(opportunities)
+        model = WinModel.fit(opportunities.where("split = 'train'"))
+        load.write({MODEL: model.regression, CHANNELS: model.channels})
+        scored = WinModel(load.read(MODEL.name), load.read(CHANNELS.name)).score(opportunities)
         load.write({SCORES: scored, EVALUATION: win_model.evaluate(scored)})
     return load.read(SCORES.name).select("tenant_id", "opportunity_id", "split", "won", "win_probability")
 

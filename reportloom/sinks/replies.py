@@ -23,8 +23,8 @@ REPLIES = Table("replies", "json", partition_by=("report",), nested="body")
 OK, FAILED = 200, 500
 
 
-def build_replies(landed: Landed) -> DataFrame:
-    """One row per run with a response: ``status``, and ``body`` as JSON text in its report's own shape."""
+def build_replies(landed: Landed, requests: DataFrame) -> DataFrame:
+    """One row per run, answered or not: ``status``, and ``body`` as JSON text in its report's own shape."""
     catalog = landed.catalog
     builders = [
         (catalog.handled_as(Handling.PAGED), build_bundles),
@@ -32,10 +32,20 @@ def build_replies(landed: Landed) -> DataFrame:
         (catalog.where(lambda report: not report.is_paged), _single_replies),
     ]
     parts = (build(landed.only(*reports.names)) for reports, build in builders if reports.names)
-    replies = reduce(DataFrame.union, parts).toDF("run_id", "report", "success", "body")
+    replies = reduce(DataFrame.union, parts, _unanswered(landed, requests)).toDF("run_id", "report", "success", "body")
     return replies.select("run_id", "report", F.when(F.col("success"), OK).otherwise(FAILED).alias("status"), "body")
 
 
+def _unanswered(landed: Landed, requests: DataFrame) -> DataFrame:
+    nothing_said = dict.fromkeys(("detail", "error_json", "exceeds"), F.lit(None).cast("string"))
+    return (
+        requests.where(F.col("report").isin(landed.catalog.names))
+        .join(landed.responses.select("run_id").distinct(), "run_id", "left_anti")
+        .withColumns({"stop_page": F.lit(1), "code": F.lit("missing_page"), **nothing_said})
+        .select("run_id", "report", F.lit(False), error_object(landed.catalog))
+    )
+
+
 def _matrices(landed: Landed) -> DataFrame:
     return matrix_json(weekly_figures(landed.counted().good_pages())).select("run_id", "report", F.lit(True), "matrix")
 

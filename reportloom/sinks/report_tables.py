@@ -1,14 +1,14 @@
 """The tables that a report publishes, according to its handling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.catalog import Catalog, Handling, Report
 from reportloom.operators import paging
-from reportloom.operators.envelope import decode_responses, payload_text
+from reportloom.operators.envelope import payload_text
 from reportloom.operators.faults import collect_errors
-from reportloom.operators.matrix import matrix_json, read_periods, weekly_figures
-from reportloom.operators.records import typed_records
+from reportloom.operators.matrix import matrix_json, weekly_figures
+from reportloom.operators.records import packed_records, unpacked_records
 from reportloom.sinks.formats import Table
 
 RUNS = Table("runs")
@@ -20,13 +20,32 @@ COUNTS = Table("counts", "json")
 _OWNER = ("run_id", "tenant_id")
 
 
+def page_content(catalog: Catalog) -> list[Column]:
+    """All that the reports' outputs need of a decoded page, so that the reply itself need not be kept.
+
+    That is its typed ``records``, its ``periods`` or its ``payload`` text. A page that is only past the cap keeps it.
+    """
+    as_rows, as_matrix = catalog.where(is_delivered_as_rows), catalog.handled_as(Handling.MATRIX)
+    as_text = catalog.where(lambda report: report not in as_rows and report not in as_matrix)
+    builders = {
+        "records": (as_rows, packed_records),
+        "periods": (as_matrix, lambda _: F.col("periods")),
+        "payload": (as_text, lambda reports: reports.per_handling(payload_text)),
+    }
+    is_sound = F.isnull("fault") | (F.col("fault") == "page_cap")
+    return [
+        F.when(is_sound & F.col("report").isin(reports.names), build(reports)).alias(name)
+        for name, (reports, build) in builders.items()
+        if reports.names
+    ]
+
+
 def refresh_tables(pages: DataFrame, runs: DataFrame, catalog: Catalog) -> dict[Table, DataFrame]:
-    """``runs``, its side tables and every report's own output, from stored pages with their verdicts and bodies."""
+    """``runs``, its side tables and every report's own output, from stored pages with their verdicts and content."""
     outputs = {RUNS: runs, **side_tables(pages, runs, catalog)}
     for report in catalog:
-        alone = catalog.only(report.name)
-        good = decode_responses(paging.good_stored_pages(pages.where(F.col("report") == report.name), alone))
-        outputs |= report_table(read_periods(good, alone) if report.handling is Handling.MATRIX else good, report)
+        own = pages.where(F.col("report") == report.name)
+        outputs |= report_table(paging.good_stored_pages(own, catalog.only(report.name)), report)
     return outputs
 
 
@@ -48,7 +67,7 @@ def is_delivered_as_rows(report: Report) -> bool:
 
 
 def report_table(good: DataFrame, report: Report) -> dict[Table, DataFrame]:
-    """A report's own output, named after it, from the decoded pages of its good runs.
+    """A report's own output, named after it, from the :func:`page_content` of its good runs.
 
     Paged records go to Parquet, other typed records to JSON lines, and a matrix or an untyped
     payload to one JSON line per page that nests the value.
@@ -59,8 +78,8 @@ def report_table(good: DataFrame, report: Report) -> dict[Table, DataFrame]:
         return {Table(report.name, "json", nested="matrix"): matrices}
     if is_delivered_as_rows(report):
         if report.is_paged:
-            return {Table(report.name): typed_records(good, alone, (*_OWNER, "page_no"))}
+            return {Table(report.name): unpacked_records(good, alone, (*_OWNER, "page_no"))}
         keep = (*_OWNER, "record_count") if report.handling is Handling.DIRECTORY else _OWNER
-        return {Table(report.name, "json"): typed_records(good, alone, keep)}
-    payloads = good.select(*_OWNER, "scope", "page_no", payload_text(report.handling).alias("payload"))
+        return {Table(report.name, "json"): unpacked_records(good, alone, keep)}
+    payloads = good.select(*_OWNER, "scope", "page_no", "payload")
     return {Table(report.name, "json", nested="payload"): payloads}

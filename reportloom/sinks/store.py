@@ -20,14 +20,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from functools import reduce
+from itertools import pairwise
+from operator import and_, or_
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportloom.folders import Folder
+from reportloom.functions.common import utc_time
 from reportloom.session import new_folder
 from reportloom.sinks.formats import Table, read_files, write_files
 
@@ -40,6 +44,7 @@ _MARKER = "_load.json"
 _LOAD_FOLDER = re.compile(r"([0-9]{6,})-([A-Za-z0-9_.-]+)")
 _DELETED = "_deleted"
 _WRITES_AT_ONCE = 8
+_SPANS_PER_FILTER = 16
 
 
 @dataclass
@@ -71,6 +76,10 @@ class Load:
 
     def read(self, name: str) -> DataFrame:
         """The rows that this load wrote to a table."""
+        return _standing(self.changes(name))
+
+    def changes(self, name: str) -> DataFrame:
+        """Like :meth:`read`, with the withdrawals."""
         schema = StructType.fromJson(self.tables[name]["schema"])
         return read_files(self.spark, self.table(name), self.folder(name), schema)
 
@@ -89,6 +98,8 @@ class Store:
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
         self._folder = Folder(spark, self.root)
         self._finished: dict[str, Load] = {}
+        # While this store writes a load, no other appears, so the folder need not be listed again.
+        self._listing: list[tuple[int, str]] | None = None
 
     def publish(self, outputs: Mapping[Table, DataFrame]) -> Store:
         """Replace the store's content by these tables."""
@@ -99,12 +110,17 @@ class Store:
     @contextmanager
     def load(self, name: str) -> Iterator[Load]:
         """Begin a load. Its tables become visible when the block ends without an error."""
-        number = max((number for number, _ in self._begun()), default=0) + 1
+        begun = self._begun()
+        number = max((number for number, _ in begun), default=0) + 1
         folder = _folder_name(number, name)
         if not _LOAD_FOLDER.fullmatch(folder):
             raise ValueError(f"a load name may hold letters, digits, '_', '.' and '-', unlike {name!r}")
         load = Load(self.spark, f"{self.root}/{folder}", name, covers_from=0 if name == FULL else number)
-        yield load
+        self._listing = begun
+        try:
+            yield load
+        finally:
+            self._listing = None
         marker = {"covers_from": load.covers_from, "merged": load.merged, "tables": load.tables}
         self._folder.write_text(f"{folder}/{_MARKER}", json.dumps(marker))
         self._finished[folder] = load
@@ -112,7 +128,10 @@ class Store:
 
     def has_load(self, name: str) -> bool:
         """Whether a load of this name has finished, even if it has since been merged or replaced."""
-        return any(self._open(number, name) for number, begun in self._begun() if begun == name)
+        return self.finished_load(name) is not None
+
+    def finished_load(self, name: str) -> Load | None:
+        return next(filter(None, (self._open(number, name) for number, begun in self._begun() if begun == name)), None)
 
     def load_names(self) -> list[str]:
         """The finished loads that make up the current state, oldest first."""
@@ -125,19 +144,18 @@ class Store:
         """The folder with a table's newest files. After :meth:`publish` that is the whole table."""
         return self._loads_with(name)[-1].folder(name)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as all finished loads have left it."""
-        rows = _combined(self._loads_with(name), name)
-        return rows.where(F.isnull(_DELETED)).drop(_DELETED) if _DELETED in rows.columns else rows
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table as all finished loads have left it. A condition on its key is applied to every file read."""
+        return _standing(_combined(self._loads_with(name), name, where))
 
     def read_during(self, name: str, rows: DataFrame, clock: str) -> DataFrame:
-        """The stored rows whose time column ``clock`` lies within the span that it has in ``rows``.
+        """The stored rows whose time column ``clock`` lies within the spans that it covers in ``rows``.
 
-        Loads arrive roughly in time order, so Parquet statistics skip the older history unread.
+        Loads arrive roughly in time order, so Parquet statistics skip the rest unread. A late row adds a
+        span of its own, rather than all the history since.
         """
-        span = rows.select(F.min(clock).cast("string"), F.max(clock).cast("string")).first()
-        first, last = (F.lit(bound).cast(rows.schema[clock].dataType) for bound in span)
-        return self.read(name).where(F.col(clock).between(first, last))
+        within = (F.col(clock).between(utc_time(first), utc_time(last)) for first, last in _spans(rows, clock))
+        return self.read(name, reduce(or_, within, F.lit(False)))
 
     def history(self, name: str, rows: DataFrame, on: Sequence[str], clock: str | None = None) -> DataFrame:
         """The stored rows that share ``on`` with any of ``rows``, and so ``clock`` too if it is given.
@@ -205,14 +223,40 @@ def publish_table(rows: DataFrame, name: str, root: str | None) -> DataFrame:
     return Store(rows.sparkSession, root).publish({Table(name): rows}).read(name)
 
 
-def _combined(loads: Sequence[Load], name: str) -> DataFrame:
-    """A table's rows in these loads, withdrawals included; for a keyed table, those of each key's newest load."""
+def _combined(loads: Sequence[Load], name: str, where: Column | None = None) -> DataFrame:
+    """A table's rows in these loads, withdrawals included; for a keyed table, those of each key's newest load.
+
+    Older loads are only checked against the keys of newer ones. While those are few, no stored row is shuffled.
+    """
     newest_first = [load for load in reversed(loads) if name in load.tables]
-    parts = [load.read(name).withColumn("_age", F.lit(age)) for age, load in enumerate(newest_first)]
-    rows = reduce(lambda newer, older: newer.unionByName(older, allowMissingColumns=True), parts)
-    if len(parts) > 1 and (key := newest_first[0].table(name).key):
-        rows = rows.withColumn("_age", F.rank().over(Window.partitionBy(*key).orderBy("_age"))).where("_age = 1")
-    return rows.drop("_age")
+    parts = [load.changes(name) if where is None else load.changes(name).where(where) for load in newest_first]
+    key = newest_first[0].table(name).key
+    if len(parts) == 1 or not key:
+        return _union(parts)
+    aged = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)]
+    newer = _union(aged[:-1]).groupBy(*key).min("_age").toDF(*(f"_newer_{column}" for column in (*key, "age")))
+    same_key = (F.equal_null(column, f"_newer_{column}") for column in key)
+    is_replaced = reduce(and_, same_key, F.col("_newer_age") < F.col("_age"))
+    still_newest = _union(aged[1:]).join(newer, is_replaced, "left_anti")
+    return _union([parts[0], still_newest.drop("_age")])
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda newer, older: newer.unionByName(older, allowMissingColumns=True), parts)
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_DELETED)).drop(_DELETED) if _DELETED in rows.columns else rows
+
+
+def _spans(rows: DataFrame, clock: str) -> list[tuple[datetime, datetime]]:
+    """A few spans that cover every time in a column: one per day, joined across all but the widest gaps."""
+    ends = (end(clock).cast("string") for end in (F.min, F.max))
+    by_day = rows.dropna(subset=clock).groupBy(F.to_date(clock)).agg(*ends)
+    days = sorted((datetime.fromisoformat(first), datetime.fromisoformat(last)) for _, first, last in by_day.collect())
+    by_gap = sorted(range(1, len(days)), key=lambda day: days[day][0] - days[day - 1][1], reverse=True)
+    cuts = sorted({0, *by_gap[: _SPANS_PER_FILTER - 1], len(days)})
+    return [(days[first][0], days[stop - 1][1]) for first, stop in pairwise(cuts)]
 
 
 def _folder_name(number: int, name: str) -> str:

@@ -1,5 +1,6 @@
 """Reading back the runs and typed records of a refresh, so that analyses need not decode the replies again."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ class Published:
     store: Store
     report: Report
 
+    def typed(self) -> AbstractContextManager["Published"]:
+        return nullcontext(self)
+
     def snapshots(self) -> DataFrame:
         return self.store.read(RUNS.name).where(F.col("report") == self.report.name).where(IS_SNAPSHOT)
 

@@ -4,6 +4,7 @@ A table is ``NAME.parquet`` or, failing that, what a scan or landing job has sto
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ SCHEMAS = {
     "report_requests": "run_id bigint, tenant_id bigint, report string, subsidiary string, requested_at timestamp_ntz",
     "report_catalog": """report string, handling string, endpoint string, script_id string, deploy_id string,
         needs_auth boolean, takes_subsidiary boolean, chunk_size int, max_chunks int, timeout_ms int""",
+    "account_endpoints": "tenant_id bigint, report string, endpoint string, script_id string, deploy_id string",
     "report_fields": """report string, field_no int, field_label string, field_name string, field_type string,
         is_required boolean, is_record_id boolean""",
     "order_lines": """line_id bigint, tenant_id bigint, subsidiary string, doc_no string, doc_date date,
@@ -91,17 +93,26 @@ def read_publishing_catalog(spark: SparkSession, data_dir: str, reports: Sequenc
     return catalog.only(*reports) if reports else catalog
 
 
+def read_standard_catalog(spark: SparkSession, data_dir: str, *reports: str) -> Catalog:
+    """The named standard reports, or all, with the page caps of ``report_catalog`` if the folder has one."""
+    catalog = STANDARD_CATALOG.only(*reports) if reports else STANDARD_CATALOG
+    if not (catalog.has_paged and has_table(spark, data_dir, "report_catalog")):
+        return catalog
+    caps = {report.name: report.max_pages for report in read_catalog(spark, data_dir)}
+    return Catalog(tuple(replace(report, max_pages=caps.get(report.name, report.max_pages)) for report in catalog))
+
+
 def read_landed(spark: SparkSession, data_dir: str, *reports: str) -> Landed:
     """The responses of the named standard reports, or of all."""
-    landed = Landed(read_table(spark, data_dir, "responses"), STANDARD_CATALOG)
+    landed = Landed(read_table(spark, data_dir, "responses"), read_standard_catalog(spark, data_dir, *reports))
     return landed.only(*reports) if reports else landed
 
 
 def read_declared(spark: SparkSession, data_dir: str, *reports: str) -> Landed:
     """Like :func:`read_landed`, with the fields of ``report_fields``; by default, all reports that have some."""
     fields = read_fields(spark, data_dir)
-    landed = Landed(read_table(spark, data_dir, "responses"), STANDARD_CATALOG.with_fields(fields))
-    return landed.only(*(reports or (name for name in STANDARD_CATALOG.names if name in fields)))
+    landed = read_landed(spark, data_dir, *(reports or (name for name in STANDARD_CATALOG.names if name in fields)))
+    return replace(landed, catalog=landed.catalog.with_fields(fields))
 
 
 def _store_of(spark: SparkSession, data_dir: str, name: str) -> Store | None:

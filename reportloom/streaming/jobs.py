@@ -3,10 +3,13 @@
 With ``every``, such as "1 minute", a job runs until it is stopped; without, until the files at hand are done.
 """
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reportloom.sinks.store import Store
+from reportloom.sources.tables import read_standard_catalog
 from reportloom.streaming import landing, latest, monitoring
 from reportloom.streaming.runner import FILES_PER_BATCH, read_stream, start
 
@@ -30,7 +33,8 @@ def stream_assemble_runs(
     Keeps ``run_states``, with one row per run and the page at which it ends, failed or waits.
     """
     responses = read_stream(spark, data_dir, "responses", files_per_batch)
-    return start(responses, Store(spark, out_dir), monitoring.assemble_runs, every)
+    assemble = partial(monitoring.assemble_runs, catalog=read_standard_catalog(spark, data_dir))
+    return start(responses, Store(spark, out_dir), assemble, every)
 
 
 def stream_partner_directory(

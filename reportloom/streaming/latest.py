@@ -15,13 +15,16 @@ from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Load, Store, with_deletes
 
+# Tables have a folder per bucket of tenants, so that a batch reads only those of the tenants in it.
+TENANT_BUCKETS = 32
+
 _OWNER = ("tenant_id", "scope")
 _ENTRY_ORDER = (*SERIES_ORDER, "entry_no")
 
-ATTEMPTS = Table("attempts")
+ATTEMPTS = Table("attempts", partition_by=("bucket",))
 ERRORS = Table("errors", key=("run_id",))
-DIRECTORIES = Table("directories", key=_OWNER)
-CELLS = Table("cells", key=(*_OWNER, "week_start"))
+DIRECTORIES = Table("directories", partition_by=("bucket",), key=(*_OWNER, "bucket"))
+CELLS = Table("cells", partition_by=("bucket",), key=(*_OWNER, "week_start", "bucket"))
 
 
 def partner_directory(batch: DataFrame, store: Store, load: Load) -> None:
@@ -49,7 +52,19 @@ def cash_inflow_cells(batch: DataFrame, store: Store, load: Load) -> None:
 
 def read_cells(store: Store) -> DataFrame:
     """The stored cells rounded to cents, each with the run that it came from."""
-    return round_amounts(store.read(CELLS.name), AMOUNTS).select(*CELLS.key, "run_id", *AMOUNTS)
+    return round_amounts(store.read(CELLS.name), AMOUNTS).select(*_OWNER, "week_start", "run_id", *AMOUNTS)
+
+
+def read_tenants(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """What a table holds of the tenants in ``rows``. The folders of other buckets are not opened."""
+    buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]
+    nearby = store.read(table.name, F.col("bucket").isin(buckets))
+    return nearby.join(rows.select("tenant_id").distinct(), "tenant_id", "left_semi")
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Keeps every task from writing a sliver into every folder."""
+    return rows.hint("rebalance", "bucket")
 
 
 def _keep_latest(landed: Landed, entries: Column, table: Table, store: Store, load: Load) -> None:
@@ -59,7 +74,8 @@ def _keep_latest(landed: Landed, entries: Column, table: Table, store: Store, lo
     tenant's older attempts are read only if a retry has superseded the attempt behind a stored entry.
     """
     attempts = landed.counted().pages(entries=F.when(F.isnull("fault") & ~F.col("declined"), entries))
-    load.write({ATTEMPTS: attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries")})
+    bucket = F.pmod(F.hash("tenant_id"), F.lit(TENANT_BUCKETS)).alias("bucket")
+    load.write({ATTEMPTS: _by_bucket(attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries", bucket))})
     arrived = load.read(ATTEMPTS.name)
     if table.name in store.table_names():
         known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
@@ -68,7 +84,7 @@ def _keep_latest(landed: Landed, entries: Column, table: Table, store: Store, lo
     else:
         counted, changes = arrived, _winners(_entries(arrived), table)
     errors = collect_errors(paging.run_outcomes(counted, landed.catalog))
-    load.write({table: changes, ERRORS: with_deletes(errors, arrived.select("run_id"))})
+    load.write({table: _by_bucket(changes), ERRORS: with_deletes(errors, arrived.select("run_id"))})
 
 
 def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
@@ -78,15 +94,14 @@ def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
     compete and are not written again; the others are withdrawn, and the next best is looked up for them.
     """
     held = checkpointed(
-        store.read(table.name)
-        .join(counted.select("tenant_id").distinct(), "tenant_id", "left_semi")
+        read_tenants(store, table, counted)
         .join(counted.select("run_id", F.col("response_id").alias("counted_id")), "run_id", "left")
         .withColumn("stands", F.isnull("counted_id") | (F.col("counted_id") == F.col("response_id")))
         .select(*table.key, *_ENTRY_ORDER, "stands")
     )
     withdrawn = held.where("NOT stands")
     if not withdrawn.isEmpty():
-        history = store.read(ATTEMPTS.name).join(withdrawn.select("tenant_id"), "tenant_id", "left_semi")
+        history = read_tenants(store, ATTEMPTS, withdrawn)
         counted = last_per_group(counted.unionByName(history), ["run_id"], ATTEMPT_ORDER)
     candidates = _entries(counted).unionByName(held.where("stands"), allowMissingColumns=True)
     new_winners = _winners(candidates, table).where("stands IS NULL").drop("stands")
@@ -95,7 +110,7 @@ def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
 
 def _entries(attempts: DataFrame) -> DataFrame:
     exploded = attempts.select("*", F.posexplode("entries").alias("entry_no", "entry"))
-    return exploded.select(*_OWNER, *_ENTRY_ORDER, "response_id", "entry.*")
+    return exploded.select(*_OWNER, "bucket", *_ENTRY_ORDER, "response_id", "entry.*")
 
 
 def _winners(entries: DataFrame, table: Table) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.catalog import PAGED_REPORTS
+from reportloom.catalog import PAGED_REPORTS, Catalog
 from reportloom.functions.common import aliased, utc_time
 from reportloom.operators import paging
 from reportloom.operators.envelope import decode_responses
-from reportloom.operators.faults import VERDICT, delivery_fault
+from reportloom.operators.faults import VERDICT, delivery_fault, under_page_cap
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
 from reportloom.operators.landed import Landed
 from reportloom.sinks.formats import Table
@@ -27,13 +27,13 @@ REPLY_DEADLINE_SECONDS = 600
 _REQUEST = ("run_id", "tenant_id", "report", "requested_at")
 
 
-def assemble_runs(batch: DataFrame, store: Store, load: Load) -> None:
+def assemble_runs(batch: DataFrame, store: Store, load: Load, catalog: Catalog) -> None:
     """Keep ``run_states``: each paged run is complete, failed, or waiting for a page. A retry can change any state."""
-    landed = Landed(batch).only(*PAGED_REPORTS).capped()
+    landed = Landed(batch, catalog).only(*PAGED_REPORTS)
     load.write({ATTEMPTS: landed.pages().select(*PAGE, *ATTEMPT_ORDER, *VERDICT)})
     arrived = load.read(ATTEMPTS.name)
     known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
-    runs = paging.run_outcomes(paging.latest_attempts(known, landed.catalog), landed.catalog)
+    runs = paging.run_outcomes(paging.latest_attempts(under_page_cap(known, catalog), catalog), catalog)
     state = F.when(F.isnull("code"), "complete").when(F.col("code") == "missing_page", "waiting").otherwise("failed")
     states = runs.select("run_id", "report", state.alias("run_state"), "code", "stop_page", "record_count")
     load.write({RUN_STATES: states})

@@ -242,6 +242,20 @@ def customers_upsert(tables):
             yield last.tenant_id, *last.keyed[key].values, first.run_id, last.run_id, last is series[-1]
 
 
+def publish_sales_model(tables):
+    documents, customers = (
+        {(run.tenant_id, key): record for run in tables.current(report) for key, record in run.keyed.items()}
+        for report in ("region_sales_accumulated", "customers")
+    )
+    for run in tables.current("region_item_sales_accumulated"):
+        for line in run.keyed.values():
+            document = documents.get((run.tenant_id, line.doc_no))
+            customer = document and customers.get((run.tenant_id, document.customer_id))
+            state = "linked" if customer else "no_customer" if document else "no_document"
+            buyer = document and document.customer_id, customer and customer.name, customer and customer.sales_region
+            yield run.tenant_id, *line.values, *buyer, state
+
+
 def item_sales_merge(tables):
     current = tables.current("region_item_sales_accumulated", "region_item_sales")
     for tenant, runs in grouped(sorted(current, key=lambda run: run.order), lambda run: run.tenant_id).items():

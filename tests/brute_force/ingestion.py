@@ -3,8 +3,12 @@
 import hashlib
 import json
 import math
+from collections import Counter
+from datetime import datetime
 from unittest.mock import ANY
 
+from pytest import approx
+
 from tests.brute_force.model import CAP, ENVELOPED_OR_BARE, METRICS, PAGED, scope_of
 from tests.brute_force.values import (
     INVALID,
@@ -117,11 +121,41 @@ def scan_json_feed(tables):
             yield run.run_id, "ok", kind(run.last.document), *_fingerprint(run.last)
 
 
-def fetch_live_reports(tables):
+def fetch_live_reports(tables, own_address=lambda run: None):
     for run in tables.requested():
-        too_slow = run.report == "general_ledger" and run.last and (run.last.elapsed_ms or 0) > 30000
-        code = "transport" if too_slow or run.code == "missing_page" else run.code
-        yield run.run_id, run.tenant_id, run.report, not code, code, run.stop_page, 0 if code else len(run.records)
+        entry = tables.catalog[run.report]
+        address = own_address(run) or (entry.endpoint, entry.script_id)
+        for number in range(1, run.stop_page + 1):
+            page = run.counted.get(number)
+            if page and run.report == "general_ledger" and (page.elapsed_ms or 0) > 30000:
+                page = None
+            sent = *address, run.requested_scope if entry.takes_subsidiary else None
+            reply = page and page.status, _fingerprint(page)[1], not page or page.fault == "transport"
+            yield run.run_id, number, run.tenant_id, run.report, *sent, *reply
+
+
+def archive_old_runs(tables):
+    current = {run.run_id for run in tables.current()}
+    archived = [a for a in tables.attempts if a.requested_at < datetime(2026, 3, 1) and a.run_id not in current]
+    uses = Counter((a.tenant_id, a.body) for a in archived if a.body is not None)
+    shared_by = {a.response_id: uses.get((a.tenant_id, a.body)) for a in archived}
+    for a in tables.attempts:
+        tier = "archive" if a.response_id in shared_by else "live"
+        yield a.response_id, a.run_id, a.tenant_id, tier, _fingerprint(a)[1], shared_by.get(a.response_id)
+
+
+def _leaves(value, path):
+    children = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+    steps = [(str(key).replace("~", "~0").replace("/", "~1"), child) for key, child in children]
+    return [leaf for step, child in steps for leaf in _leaves(child, f"{path}/{step}")] or [(path, value)]
+
+
+def flatten_payloads(tables):
+    for run in tables.good("sales_orders", "purchase_orders", "general_ledger", *ENVELOPED_OR_BARE):
+        for path, leaf in _leaves(run.last.payload, "") if run.last.payload is not MISSING else ():
+            text, flag = (leaf if isinstance(leaf, plain) else None for plain in (str, bool))
+            number = approx(float(leaf), rel=0, abs=0) if isinstance(leaf, Number) else None
+            yield run.run_id, path, run.report, kind(leaf), text, number, flag
 
 
 def delivered_feeds(tables):
@@ -165,7 +199,7 @@ def write_bundles(tables):
 
 def write_replies(tables):
     bundles = {row[0]: row[-1] for row in write_bundles(tables)}
-    for run in tables.answered():
+    for run in tables.requested():
         if not run.good:
             yield run.run_id, run.report, 500, _ErrorObject(run)
         else:
@@ -203,8 +237,12 @@ class _ErrorObject:
         found, run = json.loads(text), self.run
         error = found.pop("error")
         says_success = run.report in ("partners", "sales_orders", "purchase_orders", "general_ledger")
-        is_verbatim = run.detail and (run.code == "http" or (run.code, run.report) == ("upstream", "partners"))
-        is_right = error == run.detail if is_verbatim else error.startswith(f"Page {run.stop_page}: ")
+        if (run.code, run.report) == ("upstream", "partners") and truthy(run.last["error"]):
+            is_right = JsonText(run.last["error"]) == json.dumps(error)
+        elif run.code == "http" and run.detail:
+            is_right = error == run.detail
+        else:
+            is_right = error.startswith(f"Page {run.stop_page}: ")
         return is_right and found == ({"success": False} if says_success else {})
 
 

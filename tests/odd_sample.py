@@ -93,7 +93,7 @@ class _Builder:
             body,
             after=self.pick([1, 1, 2, 3, 600, 600.001, 90_000]),
             page_no=page_no,
-            subsidiary=None if self.sometimes(0.1) else request["subsidiary"],
+            subsidiary=None if request["run_id"] % 10 == 0 else request["subsidiary"],
             status=self.pick([None, 199, 204, 299, 300, 429, 429, 500]) if self.sometimes(0.08) else 200,
             transport_error=self.pick(["reset", ""]) if self.sometimes(0.02) else None,
             elapsed_ms=self.pick([*ODD_DURATIONS, self.chance.randint(1, 5000)]),

@@ -24,6 +24,7 @@ COLUMNS = {
         **dict.fromkeys(("needs_auth", "takes_subsidiary"), _FLAG),
         **dict.fromkeys(("chunk_size", "max_chunks", "timeout_ms"), _INT),
     },
+    "account_endpoints": {"tenant_id": _ID, **dict.fromkeys(("report", "endpoint", "script_id", "deploy_id"), _TEXT)},
     "report_fields": {
         **{"report": _TEXT, "field_no": _INT},
         **dict.fromkeys(("field_label", "field_name", "field_type"), _TEXT),
@@ -120,12 +121,12 @@ class Sample:
         self.responses.append(response)
         return response
 
-    def save(self, folder, without=()):
+    def save(self, folder, without=(), page_cap=200):
         tables = {
             "report_requests": self.requests,
             "responses": self.responses,
             "order_lines": self.lines,
-            "report_catalog": [_catalog_row(report, handling) for report, handling in HANDLINGS.items()],
+            "report_catalog": [_catalog_row(report, handling, page_cap) for report, handling in HANDLINGS.items()],
             "report_fields": [
                 dict(zip(COLUMNS["report_fields"], (report, n, *field, n <= 2, n == 1 and report != "purchase_orders")))
                 for report, fields in FIELDS.items()
@@ -137,9 +138,9 @@ class Sample:
         return str(folder)
 
 
-def _catalog_row(report, handling):
+def _catalog_row(report, handling, page_cap):
     row = {"report": report, "handling": handling, "takes_subsidiary": handling in ("matrix", "single_row")}
     if handling == "unchanged":
         return row | {"endpoint": "https://feed.invalid/ledger", "needs_auth": False, "timeout_ms": 30000}
     row |= {"endpoint": "https://erp.invalid/run", "needs_auth": True, "script_id": f"s_{report}", "deploy_id": "d1"}
-    return row | ({"chunk_size": 3900, "max_chunks": 200} if handling == "paged" else {})
+    return row | ({"chunk_size": 3900, "max_chunks": page_cap} if handling == "paged" else {})

@@ -3,14 +3,29 @@
 import contextlib
 import io
 import re
+from itertools import product
 
 import pytest
 
 from reportloom import Store, session
 from reportloom.analytics.health import freshness
 from reportloom.operators.columns import with_scope
-from reportloom.plans import cash, flat_extract, health, inspection, landing, ledger, paged_runs, quality, sales
+from reportloom.plans import (
+    cash,
+    flat_extract,
+    health,
+    inspection,
+    landing,
+    ledger,
+    master_data,
+    paged_runs,
+    quality,
+    sales,
+)
+from reportloom.plans.refresh import refresh_all_reports
+from reportloom.sinks.formats import Table
 from reportloom.sources.tables import read_landed, read_table
+from reportloom.streaming import latest
 from tests.brute_force import analysis, ingestion
 from tests.brute_force.model import Tables
 from tests.compare import assert_rows
@@ -92,13 +107,68 @@ def test_filters_and_projections_reach_the_scan(spark, odd):
     assert "EqualTo(subsidiary,2)" in cleaning and "Exchange" not in cleaning
 
 
+@pytest.mark.parametrize(("subsidiary", "pushed"), [("3", "EqualTo(subsidiary,3)"), (None, "Or(IsNull(subsidiary),")])
+def test_other_subsidiaries_are_dropped_in_the_scan(spark, odd, subsidiary, pushed):
+    assert pushed in plan_of(read_landed(spark, odd.folder, "cash_inflow").for_subsidiary(subsidiary).counted().pages())
+
+
+@pytest.mark.parametrize(
+    ("job", "loads"),
+    [
+        (refresh_all_reports, 1),
+        (master_data.snapshot_changes, 1),
+        (master_data.partner_history, 1),
+        (master_data.customers_upsert, 2),
+        (sales.funnel_stage_moves, 1),
+    ],
+)
+def test_jobs_of_several_steps_parse_each_reply_once(spark, sample, tmp_path, monkeypatch, job, loads):
+    frame, computed = type(spark.range(0)), []
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    monkeypatch.setattr(frame, "write", property(lambda rows: computed.append(rows) or write(rows)))
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: computed.append(rows) or checkpoint(rows))
+    computed.append(job(spark, sample.save(tmp_path)))
+    assert sum(rows._jdf.queryExecution().analyzed().toString().count("parse_json(") for rows in computed) == loads
+
+
+def test_reading_a_keyed_table_shuffles_only_the_keys_of_newer_loads(spark, tmp_path):
+    store, table = Store(spark, tmp_path), Table("t", key=("id",))
+    for rows in (1000, 10, 5):
+        with store.load("more") as load:
+            load.write({table: spark.range(rows).selectExpr("id", f"{rows} AS content")})
+    assert "Window" not in plan_of(store.read("t")) and "content" not in shuffled_columns(store.read("t"))
+    assert dict(store.read("t").groupBy("content").count().collect()) == {1000: 990, 10: 5, 5: 5}
+
+
+@pytest.mark.parametrize(
+    ("keep", "table"), [(latest.partner_directory, latest.DIRECTORIES), (latest.cash_inflow_cells, latest.CELLS)]
+)
+def test_a_batch_reads_only_the_buckets_of_its_tenants(spark, sample, tmp_path, keep, table):
+    for tenant_id, report in product(range(4), ("partners", "cash_inflow")):
+        sample.run(report, {"periods": [{"2026-01-05": {}}]}, tenant_id=tenant_id)
+    store = Store(spark, tmp_path / "out")
+    with store.load("batch") as load:
+        keep(read_table(spark, sample.save(tmp_path), "responses"), store, load)
+    for stored in (table, latest.ATTEMPTS):
+        read = latest.read_tenants(store, stored, store.read(table.name).where("tenant_id = 2"))
+        assert read.count() == 1 and re.search(r"PartitionFilters: \[.*bucket#\d+ = \d+", plan_of(read))
+
+
+def test_one_late_row_does_not_make_a_batch_read_all_history_since(spark, tmp_path):
+    days = spark.range(100).selectExpr("id", "timestamp_ntz'2026-01-01' + make_dt_interval(int(id)) AS at")
+    store = Store(spark, tmp_path).publish({Table("t"): days})
+    read = store.read_during("t", days.where("id = 3 OR id >= 60"), "at")
+    assert {row.id for row in read.collect()} == {3, *range(60, 100)}
+
+
 def test_one_report_and_subsidiary_is_read_alone_from_several_loads(spark, sample, tmp_path):
     for name in ("first", "second"):
         sample.run("cash_inflow", {}, subsidiary="3")
         landing.land_responses(spark, sample.save(tmp_path / name), tmp_path / "out")
     plan = plan_of(landing.read_landing(Store(spark, tmp_path / "out"), "cash_inflow", "3").responses)
     filters = re.findall(r"PartitionFilters: \[.*?\]", plan)
-    assert len(filters) == 2 and all("= s3)" in found and "= cash_inflow)" in found for found in filters)
+    assert len(filters) == plan.count("FileScan") == 3
+    assert all("= s3)" in found and "= cash_inflow)" in found for found in filters)
 
 
 def test_history_outside_a_batchs_span_is_filtered_in_the_scan(spark, sample, tmp_path):
@@ -109,7 +179,8 @@ def test_history_outside_a_batchs_span_is_filtered_in_the_scan(spark, sample, tm
     write_table(tmp_path / "batch.parquet", "responses", sample.responses[1:])
     recent = store.read_during("responses", spark.read.parquet(f"{tmp_path}/batch.parquet"), "requested_at")
     assert [row.run_id for row in recent.collect()] == [2]
-    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(requested_at", plan_of(recent))) == 2
+    plan = plan_of(recent)
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(requested_at", plan)) == plan.count("FileScan") == 3
 
 
 def test_a_run_with_most_attempts_is_split_in_the_join(spark, sample, tmp_path, with_settings):

@@ -1,11 +1,15 @@
 """Worked examples of the rules for unwrapping, paging, matrices and column clean-up."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from reportloom import Catalog, Field, Handling, Landed, Report
 from reportloom.operators import columns, envelope, matrix, paging
+from reportloom.operators.faults import collect_errors
 from reportloom.operators.records import typed_records
+from reportloom.plans.exports import flatten_payloads, write_replies
 from reportloom.sources.tables import read_landed, read_table
 from tests.compare import rows_of
 from tests.samples import page
@@ -63,10 +67,58 @@ def test_the_latest_attempt_counts_even_if_it_is_worse(spark, sample, tmp_path):
     assert rows_of(runs, "run_id", "code", "detail") == [(1, "http", "denied"), (2, None, None)]
 
 
-def test_choosing_a_subsidiary_does_not_revive_a_superseded_attempt(spark, sample, tmp_path):
-    sample.reply(sample.run("cash_inflow", {}), {}, subsidiary="3")
-    landed = read_landed(spark, sample.save(tmp_path), "cash_inflow")
-    assert [landed.for_subsidiary(subsidiary).runs().count() for subsidiary in (None, "3")] == [0, 1]
+def test_bodies_beyond_the_parsers_default_limits_are_read_and_still_held_to_strict_json(spark):
+    values = [f'"{"x" * 21_000_000}"', "9" * 1100, "[" * 1999 + "]" * 1999]
+    sound = [f'{{"extra":{value},"data":[1]}}' for value in values]
+    # Made-up broken replies.
+    long = sound[1]
+    broken = [long + " x", long + "]}", long[:-1], long.replace("[1]", "NaN"), long.replace('"', "'")]
+    decoded = envelope.decode_responses(spark.createDataFrame([(body,) for body in sound + broken], "body string"))
+    found = envelope.unwrap_data(decoded).select("valid", "payload").collect()
+    assert found == [(True, "[1]")] * len(sound) + [(False, None)] * len(broken)
+
+
+def test_a_reply_that_cannot_be_read_fails_with_the_name_of_the_limit(spark, sample, tmp_path):
+    for body in (f'{{"{"k" * 50_001}":1}}', "[" * 2001 + "]" * 2001, f'["{"[" * 60_000}"', f'{{"{"k" * 50_000}":1}}'):
+        sample.run("general_ledger", body)
+    assert rows_of(collect_errors(read_landed(spark, sample.save(tmp_path)).runs()), "run_id", "error") == [
+        (1, "Page 1: the reply exceeds the limit of 50,000 characters in a key"),
+        (2, "Page 1: the reply exceeds the limit of 2,000 levels of nesting"),
+        (3, "Page 1: the reply is not valid JSON"),
+    ]
+
+
+def test_every_job_obeys_the_catalogs_page_cap(spark, sample, tmp_path):
+    sample.run("customers", page([1], True), page([2], True), page([3]))
+    runs = read_landed(spark, sample.save(tmp_path, page_cap=2)).runs()
+    assert rows_of(runs, "stop_page", "code") == [(2, "page_cap")]
+
+
+def test_replies_pass_on_any_truthy_error_of_the_partners_and_answer_every_request(spark, sample, tmp_path):
+    errors = [{"code": "X1"}, 7, 'a "quoted" reason', "", 0]
+    for error in errors:
+        sample.run("partners", {"success": False, "error": error})
+    sample.run("partners")
+    sample.run("customers")
+    replies = rows_of(write_replies(spark, sample.save(tmp_path)), "run_id", "status", "body")
+    failure, silence = "Page 1: upstream reported a failure", "Page 1: no response has landed"
+    expected = [{"success": False, "error": error} for error in (*errors[:3], failure, failure, silence)]
+    assert [json.loads(body) for _, _, body in replies] == [*expected, {"error": silence}]
+    assert {status for _, status, _ in replies} == {500}
+
+
+def test_payloads_are_flattened_to_any_depth(spark, sample, tmp_path):
+    sample.run("general_ledger", {"a/b": {"~": [[[[[[[{"": "12.5"}, [], None]]]]]]]}, "n": 1.5})
+    sample.run("purchase_orders", {})
+    sample.run("sales_orders", {})
+    deep = "/a~1b/~0/0/0/0/0/0/0"
+    assert rows_of(flatten_payloads(spark, sample.save(tmp_path)), "path", "kind", "text_value", "number_value") == [
+        ("/0", "null", None, None),
+        (f"{deep}/0/", "string", "12.5", None),
+        (f"{deep}/1", "array", None, None),
+        (f"{deep}/2", "null", None, None),
+        ("/n", "number", None, 1.5),
+    ]
 
 
 def test_a_caller_can_define_a_report(spark, sample, tmp_path):

@@ -54,3 +54,14 @@ def test_open_opportunities_are_weighted_by_the_win_rate_of_their_like(spark, sa
     sample.run("sales_funnel", [opportunity(number, stage, Importe=100) for number, stage in enumerate(stages)])
     (row,) = weighted_funnel(spark, sample.save(tmp_path)).collect()
     assert (row.opportunities, row.face_amount, row.expected_wins, row.expected_amount) == (4, 400, 3, 300)
+
+
+def test_the_rarest_of_hundreds_of_channels_counts_too(spark, sample, tmp_path):
+    channels = [channel for channel in range(400) for _ in range(4 if channel >= 398 else 8)]
+    stages = ("Perdida", "Ganada")
+    records = [opportunity(n, stages[channel % 2], Origen=f"c{channel}") for n, channel in enumerate(channels)]
+    records += [opportunity(name, "Abierta", Origen=name) for name in ("c398", "c399", "new")]
+    sample.run("sales_funnel", records)
+    scored = funnel_win_model(spark, sample.save(tmp_path)).where("split = 'open'")
+    losing, winning, unseen = (chance for _, chance in rows_of(scored, "opportunity_id", "win_probability"))
+    assert losing < 0.3 and winning > 0.7 and math.isclose(unseen, 0.5)
