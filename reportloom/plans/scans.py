@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportloom.catalog import PAGED_REPORTS, STANDARD_CATALOG, Handling
+from reportloom.catalog import PAGED_REPORTS, STANDARD_CATALOG, Catalog, Handling
 from reportloom.functions.common import aliased
 from reportloom.functions.money import total_of
 from reportloom.operators.envelope import DECODED, decode_responses
@@ -30,15 +30,9 @@ def scan_report(
 
     One row per request, with the size and SHA-256 of its body. A failed request is landed too, and stops no other.
     """
-    sent = F.col("parameters")
-    return _land(spark, data_dir, out_dir, scanner, F.col("needs_auth") & ~_is_paged()).select(
-        "run_id",
-        sent["script"].alias("script_id"),
-        sent["deploy"].alias("deploy_id"),
-        sent["subsidiary"].alias("subsidiary_sent"),
-        "status",
-        *aliased(_fingerprint()),
-        (F.isnotnull("transport_error") | F.isnull("status")).alias("transport_failed"),
+    landed = _land(spark, data_dir, out_dir, scanner, F.col("needs_auth") & ~_is_paged())
+    return landed.withColumns(_fingerprint() | _exchange()).select(
+        "run_id", "script_id", "deploy_id", "subsidiary_sent", "status", "body_bytes", "body_sha256", "transport_failed"
     )
 
 
@@ -85,9 +79,19 @@ def scan_json_feed(
 def fetch_live_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
-    """Fetch every request of every configured report into one ``responses`` table; returns how each run ended."""
-    runs = Landed(_land(spark, data_dir, out_dir, scanner, F.lit(True)), read_catalog(spark, data_dir)).runs()
-    return _endings(runs)
+    """Fetch every request of every configured report from its tenant's own account; returns a row per page read.
+
+    The optional table ``account_endpoints`` holds the tenants' own addresses. All replies land in one ``responses``.
+    """
+    calls = _calls(spark, data_dir, read_table(spark, data_dir, "report_requests"))
+    return fetch_reports(calls, read_catalog(spark, data_dir), Store(spark, out_dir), scanner or Scanner())
+
+
+def fetch_reports(calls: DataFrame, catalog: Catalog, store: Store, scanner: Scanner) -> DataFrame:
+    """Land the replies to ``calls``, and tell for each page read where it was asked for and what came back."""
+    pages = judge_attempts(scanner.land(calls, store), catalog).withColumns(_fingerprint() | _exchange())
+    described = ("endpoint", "script_id", "subsidiary_sent", "status", "body_sha256", "transport_failed")
+    return trim_pages(pages, catalog).select("run_id", "page_no", "tenant_id", "report", *described)
 
 
 def fetch_pending_reports(
@@ -101,8 +105,7 @@ def fetch_pending_reports(
     if has_table(spark, data_dir, "responses"):
         landed = read_table(spark, data_dir, "responses")
         pending = pending.join(landed.select("run_id").distinct(), "run_id", "left_anti")
-    calls = plan_calls(pending, read_table(spark, data_dir, "report_catalog"))
-    fetched = (scanner or Scanner()).land(calls, Store(spark, out_dir), landed)
+    fetched = (scanner or Scanner()).land(_calls(spark, data_dir, pending), Store(spark, out_dir), landed)
     return _endings(Landed(fetched, read_catalog(spark, data_dir)).runs())
 
 
@@ -110,7 +113,7 @@ def resume_broken_runs(
     spark: SparkSession, data_dir: str, plan_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
     """Fetch only the pages that ``refetch_plan`` stored in ``plan_dir``; returns how each of their runs now ends."""
-    calls = plan_calls(Store(spark, plan_dir).read("requests"), read_table(spark, data_dir, "report_catalog"))
+    calls = _calls(spark, data_dir, Store(spark, plan_dir).read("requests"))
     return resume_runs(read_landed(spark, data_dir), calls, Store(spark, out_dir), scanner or Scanner())
 
 
@@ -144,11 +147,16 @@ def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir:
 
 
 def _land(spark: SparkSession, data_dir: str, out_dir: str | None, scanner: Scanner | None, which: Column) -> DataFrame:
-    endpoints = read_table(spark, data_dir, "report_catalog").where(which)
-    calls = plan_calls(read_table(spark, data_dir, "report_requests"), endpoints)
+    calls = _calls(spark, data_dir, read_table(spark, data_dir, "report_requests"), which)
     return (scanner or Scanner()).land(calls, Store(spark, out_dir))
 
 
+def _calls(spark: SparkSession, data_dir: str, requests: DataFrame, which: Column | str = "true") -> DataFrame:
+    has_accounts = has_table(spark, data_dir, "account_endpoints")
+    accounts = read_table(spark, data_dir, "account_endpoints") if has_accounts else None
+    return plan_calls(requests, read_table(spark, data_dir, "report_catalog").where(which), accounts)
+
+
 def _is_paged() -> Column:
     return F.col("handling") == Handling.PAGED.value
 
@@ -157,6 +165,16 @@ def _fingerprint() -> dict[str, Column]:
     return {"body_bytes": F.octet_length("body").cast("bigint"), "body_sha256": F.sha2("body", 256)}
 
 
+def _exchange() -> dict[str, Column]:
+    sent = F.col("parameters")
+    return {
+        "script_id": sent["script"],
+        "deploy_id": sent["deploy"],
+        "subsidiary_sent": sent["subsidiary"],
+        "transport_failed": F.isnotnull("transport_error") | F.isnull("status"),
+    }
+
+
 def _endings(runs: DataFrame) -> DataFrame:
     success, pages_read = F.isnull("code").alias("success"), F.col("stop_page").alias("pages_read")
     return runs.select("run_id", "tenant_id", "report", success, "code", pages_read, "record_count")

@@ -5,6 +5,8 @@ import json
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -30,12 +32,14 @@ FETCHED = pa.schema(
         "transport_error": pa.string(),
         "fetched_at": pa.timestamp("us"),
         "elapsed_ms": pa.int32(),
+        "endpoint": pa.string(),
         "parameters": pa.map_(pa.string(), pa.string()),
         "ending": pa.string(),
     }
 )
 
 _BATCH_CHARACTERS = 8_000_000
+_BATCH_ROWS = 10_000
 # The statuses that may pass by themselves: no reply, a timeout, throttling, and upstream's own failures.
 _PASSING_STATUSES = (None, 408, 429, 500, 502, 503, 504)
 
@@ -48,25 +52,26 @@ def fetch_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Make a task's calls one at a time, holding only a few megabytes of replies.
 
-    ``waits`` are the seconds to pause before each retry of a page. Every attempt gives a row.
+    ``waits`` are the seconds to pause before each retry of a page. Every attempt gives a row. Each call is
+    followed by the rows that the transport attached to it.
     """
     attempt = partial(_attempt, connect(), cache(credentials))
-    for batch in batches:
-        held, characters = [], 0
-        for call in batch.to_pylist():
-            for row in _fetch_pages(call, attempt, waits):
-                held.append(row)
-                characters += len(row["body"] or "")
-                if characters > _BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(held, FETCHED)
-                    held, characters = [], 0
-        yield pa.RecordBatch.from_pylist(held, FETCHED)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    held, characters = [], 0
+    for _, own_rows in groupby(rows, itemgetter("run_id", "page_no")):
+        for row in _fetch_pages(next(own_rows) | {"attached": own_rows}, attempt, waits):
+            held.append(row)
+            characters += len(row["body"] or "")
+            if characters > _BATCH_CHARACTERS or len(held) == _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(held, FETCHED)
+                held, characters = [], 0
+    yield pa.RecordBatch.from_pylist(held, FETCHED)
 
 
 def _fetch_pages(
     call: Call, attempt: Callable[[Call, Mapping[str, str]], tuple[Reply, str]], waits: Sequence[float]
 ) -> Iterator[dict[str, Any]]:
-    request = {name: call[name] for name in REQUEST}
+    request = {name: call[name] for name in (*REQUEST, "endpoint")}
     for page_no in range(call["page_no"], call["last_page"] + 1):
         parameters = dict(call["parameters"]) | ({"chunk": str(page_no)} if call["is_paged"] else {})
         for wait in (*waits, None):
@@ -89,7 +94,7 @@ def _attempt(send: Send, credentials: CredentialSource, call: Call, parameters:
         except MissingCredentialsError as error:
             return Reply(transport_error=str(error)), "unsent"
     limit = call["timeout_ms"]
-    reply = send(Request(call["endpoint"], parameters, headers, limit, call))
+    reply = send(Request(call["endpoint"], parameters, headers, limit, call["attached"]))
     if reply is None:
         return Reply(transport_error="nothing came back"), "silence"
     if limit is not None and (reply.elapsed_ms or 0) > limit:

@@ -1,7 +1,10 @@
 """Fetching many report runs in parallel. Requests are rows, so their number is not limited by one machine."""
 
+import math
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -14,7 +17,7 @@ from reportloom.operators.envelope import DOCUMENT, decode_responses
 from reportloom.operators.faults import delivery_fault
 from reportloom.operators.keys import ATTEMPT_ORDER, REQUEST
 from reportloom.operators.ordering import last_per_group
-from reportloom.session import checkpointed
+from reportloom.session import checkpointed, scratch_table
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
 from reportloom.sources import fetch, oauth, transport
@@ -22,6 +25,9 @@ from reportloom.sources.transport import HttpTransport, Transport
 
 RESPONSES = Table("responses", partition_by=("report",))
 
+# ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
+_ROWS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class Scanner:
@@ -33,6 +39,7 @@ class Scanner:
     there are. That shortens a few long runs, but wastes calls where a run fails or ends early.
     A page that meets throttling or an outage is signed and sent again up to ``retries`` times, after
     waits that double from ``first_wait_seconds``.
+    Replies are committed in waves of about ``calls_per_wave`` calls, which bounds what a failed task or a stop repeats.
     ``credentials`` is called on the executors, so secrets never enter a plan, a column or a log.
     """
 
@@ -43,52 +50,86 @@ class Scanner:
     prefetch: bool = False
     retries: int = 0
     first_wait_seconds: float = 1.0
+    calls_per_wave: int = 50_000
 
     def land(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
         """Make the calls once, append every attempt to the store's ``responses``, and return each page's last.
 
-        Their ids lie above all in the store and in ``landed_elsewhere``.
+        Their ids lie above all in the store and in ``landed_elsewhere``. If the last scan of the same calls was
+        stopped, this one completes it; if it finished, this one fetches afresh.
         """
-        if not self.prefetch:
-            return self._land_once(calls, store, landed_elsewhere)
-        first_pages = self._land_once(calls.withColumn("last_page", F.col("page_no")), store, landed_elsewhere)
-        return first_pages.unionByName(self._land_once(_calls_after(first_pages, calls), store))
-
-    def _land_once(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
+        size, checksum = calls.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
+        names = (f"scan-{(checksum or 0) % 2**64:016x}-{number}" for number in count(1))
+        scan = next(name for name in names if not store.has_load(name))
+        if self.prefetch:
+            first_calls = calls.withColumn("last_page", F.col("page_no"))
+            first_pages = self._land_in_waves(first_calls, size, store, f"{scan}-first", landed_elsewhere)
+            rest = _calls_after(first_pages, calls)
+            self._land_in_waves(rest, rest.count(), store, f"{scan}-rest", landed_elsewhere)
+        else:
+            self._land_in_waves(calls, size, store, f"{scan}-all", landed_elsewhere)
+        # A load without tables marks the scan as finished.
+        with store.load(scan):
+            pass
+        parts = ("first", "rest") if self.prefetch else ("all",)
+        return self._last_attempts(store, *(f"{scan}-{part}" for part in parts))
+
+    def _land_in_waves(
+        self, calls: DataFrame, size: int, store: Store, name: str, landed_elsewhere: DataFrame | None
+    ) -> DataFrame:
         earlier = [] if landed_elsewhere is None else [landed_elsewhere]
         if RESPONSES.name in store.table_names():
             earlier.append(store.read(RESPONSES.name))
-        last_id = max((rows.agg(F.max("response_id")).first()[0] or 0 for rows in earlier), default=0)
-        response_id = (F.monotonically_increasing_id() + (last_id + 1)).alias("response_id")
-        with store.load("scan") as load:
-            load.write({RESPONSES: self._fetch(calls).select(response_id, "*")})
-        store.compact()
-        attempts = load.read(RESPONSES.name)
+            # Every call lands its first page, whatever the reply.
+            made = store.read(RESPONSES.name, F.col("scan") == name).select("run_id", "page_no")
+            calls = calls.join(made, made.columns, "left_anti")
+        last_id = max(map(_last_id, earlier), default=0)
+
+        waves = math.ceil(size / self.calls_per_wave) or 1
+        # Salted, or the calls of one wave would all share a few lanes.
+        wave = F.pmod(F.xxhash64(F.lit("wave"), "run_id", "page_no"), F.lit(waves))
+        rows = self.transport.attach(calls.withColumn("place", F.lit(0))).withColumn("wave", wave)
+        with scratch_table(rows.hint("rebalance", "wave"), "wave") if waves > 1 else nullcontext(rows) as planned:
+            for number in range(waves):
+                fetched = self._fetch(planned.where(F.col("wave") == number), last_id + 1)
+                with store.load(f"wave-{number}") as load:
+                    load.write({RESPONSES: fetched.withColumn("scan", F.lit(name))})
+                store.compact()
+                if number < waves - 1:
+                    last_id = max(last_id, _last_id(load.read(RESPONSES.name)))
+        return self._last_attempts(store, name)
+
+    def _last_attempts(self, store: Store, *names: str) -> DataFrame:
+        attempts = store.read(RESPONSES.name, F.col("scan").isin(*names))
         return last_per_group(attempts, ["run_id", "page_no"], ATTEMPT_ORDER) if self.retries else attempts
 
-    def _fetch(self, calls: DataFrame) -> DataFrame:
+    def _fetch(self, rows: DataFrame, first_id: int) -> DataFrame:
         # Shipped with the task, so executors need not have this package installed.
         for module in (fetch, oauth, transport):
             cloudpickle.register_pickle_by_value(module)
         lane = F.xxhash64("run_id", "page_no")
         lanes = ["tenant_id", F.pmod(lane, F.lit(self.max_per_tenant))] if self.max_per_tenant else [lane]
-        tasks = self.max_in_flight or calls.sparkSession.sparkContext.defaultParallelism
+        tasks = self.max_in_flight or rows.sparkSession.sparkContext.defaultParallelism
         waits = [self.first_wait_seconds * 2**retry for retry in range(self.retries)]
         work = partial(
             fetch.fetch_batches, connect=self.transport.connector(), credentials=self.credentials, waits=waits
         )
+        response_id = F.monotonically_increasing_id() % _ROWS_PER_TASK * tasks + F.spark_partition_id() + first_id
         return (
-            self.transport.attach(calls)
-            .repartition(tasks, *lanes)
+            rows.repartition(tasks, *lanes)
+            .sortWithinPartitions("run_id", "page_no", "place")
             .mapInArrow(work, from_arrow_schema(fetch.FETCHED, prefer_timestamp_ntz=True))
+            .select(response_id.alias("response_id"), "*")
         )
 
 
-def plan_calls(requests: DataFrame, endpoints: DataFrame) -> DataFrame:
+def plan_calls(requests: DataFrame, endpoints: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """One call per request whose report is among ``endpoints``, rows of ``report_catalog``.
 
     A call reads from ``page_no`` for as long as pages lead on, but not past ``last_page``. A request
     may bring its own ``page_no`` and ``follow``, as a refetch plan does; otherwise it reads a whole run.
+    ``accounts`` gives tenants their own ``endpoint``, ``script_id`` and ``deploy_id`` for a report; a null
+    there leaves the catalog's. Conflicting rows for one tenant and report fail the scan before any call is made.
     """
     if "page_no" not in requests.columns:
         requests = requests.withColumns({"page_no": F.lit(1), "follow": F.lit(True)})
@@ -103,7 +144,10 @@ def plan_calls(requests: DataFrame, endpoints: DataFrame) -> DataFrame:
     by_name = F.map_from_arrays(F.lit(list(parameters)), F.array(*parameters.values()))
     page_cap = F.ifnull("max_chunks", F.lit(MAX_PAGES))
     # The catalog has one row per kind of report, however many runs there are.
-    return requests.join(F.broadcast(endpoints), "report").select(
+    addressed = requests.join(F.broadcast(endpoints), "report")
+    if accounts is not None:
+        addressed = _at_own_accounts(addressed, accounts)
+    return addressed.select(
         *REQUEST,
         "endpoint",
         "needs_auth",
@@ -115,6 +159,20 @@ def plan_calls(requests: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+def _at_own_accounts(addressed: DataFrame, accounts: DataFrame) -> DataFrame:
+    names = ("endpoint", "script_id", "deploy_id")
+    lowest, highest = F.min(F.struct(*names)), F.max(F.struct(*names))
+    complaint = F.format_string("tenant %d has conflicting account settings for %s", "tenant_id", "report")
+    only = F.when(lowest == highest, lowest).otherwise(F.raise_error(complaint))
+    own = accounts.groupBy("tenant_id", "report").agg(only.alias("own"))
+    overridden = {name: F.ifnull(f"own.{name}", name) for name in names}
+    return addressed.join(own, ["tenant_id", "report"], "left").withColumns(overridden)
+
+
+def _last_id(responses: DataFrame) -> int:
+    return responses.agg(F.max("response_id")).first()[0] or 0
+
+
 def _calls_after(first_pages: DataFrame, calls: DataFrame) -> DataFrame:
     """One call per page that a first page announces. ``totalChunks`` is only a hint, so the last call reads on."""
     leads_on = F.isnull(delivery_fault()) & DOCUMENT["hasNextChunk"].is_truthy

@@ -1,7 +1,8 @@
 """How a request reaches upstream: over HTTP, or answered from responses landed earlier."""
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from http.cookiejar import DefaultCookiePolicy
 from typing import Any, NamedTuple, Protocol
 from urllib.parse import quote, urlencode
 
@@ -13,13 +14,13 @@ from reportloom.operators.ordering import last_per_group
 
 
 class Request(NamedTuple):
-    """One signed GET. ``call`` is the row that it was made from, with whatever the transport attached."""
+    """One signed GET. ``attached`` runs through the rows that the transport attached to its call."""
 
     url: str
     parameters: Mapping[str, str]
     headers: Mapping[str, str]
     timeout_ms: int | None
-    call: Mapping[str, Any]
+    attached: Iterator[Mapping[str, Any]]
 
     def __repr__(self) -> str:
         return f"Request({self.url!r}, {dict(self.parameters)!r})"
@@ -38,7 +39,10 @@ Send = Callable[[Request], Reply | None]
 
 class Transport(Protocol):
     def attach(self, calls: DataFrame) -> DataFrame:
-        """Add any columns that sending needs to the planned calls."""
+        """The planned calls, and any further rows that sending needs.
+
+        Such a row has its call's ``tenant_id``, ``run_id`` and ``page_no``, and a ``place`` above the call's 0.
+        """
 
     def connector(self) -> Callable[[], Send]:
         """A function that is shipped to the executors, where each task calls it once."""
@@ -49,6 +53,7 @@ class HttpTransport:
 
     ``stall_seconds`` ends a call without a time limit of its own once the line stays silent that long.
     ``new_session`` may supply a ``requests.Session`` with proxies, certificates or retries.
+    A task serves many tenants, so no cookie is kept or sent.
     """
 
     def __init__(self, stall_seconds: float = 600, new_session: Callable[[], Any] | None = None) -> None:
@@ -64,6 +69,7 @@ class HttpTransport:
         import requests
 
         session = (self._new_session or requests.Session)()
+        session.cookies = requests.cookies.RequestsCookieJar(DefaultCookiePolicy(allowed_domains=[]))
 
         def send(request: Request) -> Reply:
             started = time.monotonic()
@@ -85,28 +91,37 @@ class HttpTransport:
 class ReplayTransport:
     """Answers from landed ``responses`` without waiting, to rehearse a scan with no network.
 
-    The recorded replies reach the tasks through a join, so the recording may be of any size.
+    The recorded replies reach the tasks through a join, one row each, so the recording may be of any size.
     """
 
     def __init__(self, responses: DataFrame) -> None:
         self._responses = responses
 
     def attach(self, calls: DataFrame) -> DataFrame:
-        # One row per report called. No call goes beyond its page cap, which bounds the replies gathered for a run.
-        reach = F.broadcast(calls.groupBy("report").agg(F.max("last_page").alias("last_page")))
-        reachable = self._responses.join(reach, "report").where("page_no <= last_page")
-        recorded = (
-            last_per_group(reachable, ["run_id", "page_no"], ATTEMPT_ORDER)
-            .groupBy("run_id")
-            .agg(F.collect_list(F.struct("page_no", F.struct(*Reply._fields).alias("reply"))).alias("recorded"))
+        # The kinds of report are as few as the rows of the catalog.
+        reports = [row.report for row in calls.select("report").distinct().collect()]
+        called = self._responses.where(F.col("report").isin(reports))
+        recorded = last_per_group(called, ["run_id", "page_no"], ATTEMPT_ORDER).select(
+            "run_id", F.col("page_no").alias("place"), F.struct(*Reply._fields).alias("reply")
         )
-        in_range = F.filter("recorded", lambda page: page.page_no.between(F.col("page_no"), F.col("last_page")))
-        return calls.join(recorded.hint("merge"), "run_id", "left").withColumn("recorded", in_range)
+        reach = calls.select("run_id", "tenant_id", "page_no", "last_page")
+        asked = recorded.join(reach.hint("merge"), "run_id").where("place BETWEEN page_no AND last_page")
+        return calls.unionByName(asked, allowMissingColumns=True)
 
     def connector(self) -> Callable[[], Send]:
-        return lambda: _replay
+        return _Replay
+
+
+class _Replay:
+    """Reads through each call's recorded pages as they are asked for, holding one at a time."""
 
+    def __init__(self) -> None:
+        self._pages = self._page = None
 
-def _replay(request: Request) -> Reply | None:
-    asked = int(request.parameters.get("chunk", 1))
-    return next((Reply(**page["reply"]) for page in request.call["recorded"] or () if page["page_no"] == asked), None)
+    def __call__(self, request: Request) -> Reply | None:
+        asked = int(request.parameters.get("chunk", 1))
+        if request.attached is not self._pages:
+            self._pages, self._page = request.attached, next(request.attached, None)
+        while self._page and self._page["place"] < asked:
+            self._page = next(self._pages, None)
+        return Reply(**self._page["reply"]) if self._page and self._page["place"] == asked else None

@@ -1,17 +1,20 @@
 """Scans and the feed reader. Nothing here opens a socket, and all credentials and addresses are made up."""
 
 import base64
+import email
 import hashlib
 import hmac
 import io
 import json
 import re
 import sys
+from types import SimpleNamespace
 from urllib.parse import parse_qsl, unquote, urlsplit
 
 import pytest
 import requests
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from reportloom import Store
 from reportloom.plans import scans
@@ -21,7 +24,7 @@ from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sources import oauth
 from reportloom.sources.feed_files import read_feed_folder
 from reportloom.sources.oauth import Credentials
-from reportloom.sources.scan import Scanner
+from reportloom.sources.scan import Scanner, plan_calls
 from reportloom.sources.tables import read_table
 from reportloom.sources.transport import HttpTransport, ReplayTransport
 from tests.brute_force import ingestion
@@ -52,6 +55,7 @@ def echoing(pages=1, announced=None, fail_on=None, statuses=()):
             echo["has_library"] = "reportloom" in sys.modules
             answer = requests.Response()
             answer.status_code, answer.raw = next(statuses, 200), io.BytesIO(json.dumps(echo).encode("utf-8-sig"))
+            answer.raw._original_response = SimpleNamespace(msg=email.message_from_string("Set-Cookie: sid=made-up"))
             return answer
 
     def new_session():
@@ -126,6 +130,48 @@ def test_every_request_is_signed_afresh_over_exactly_what_is_sent(spark, sample,
     assert "Authorization" not in feed["headers"]
 
 
+def test_tenants_in_one_task_reach_their_own_hosts_without_cookies(spark, sample, tmp_path):
+    for tenant_id in (1, 2, 3, 4):
+        sample.run("partners", tenant_id=tenant_id)
+    own = [
+        {"tenant_id": n, "report": "partners", "endpoint": f"https://t{n}.invalid/", "script_id": f"s{n}"}
+        for n in (1, 2)
+    ]
+    write_table(tmp_path / "account_endpoints.parquet", "account_endpoints", own * 2)
+    scans.fetch_live_reports(spark, sample.save(tmp_path), tmp_path / "out", scanner(echoing(), max_in_flight=1))
+    sent = [echo for _, echo in echoes(spark, tmp_path / "out")]
+    addresses = ["t1.invalid/?script=s1", "t2.invalid/?script=s2", *["erp.invalid/run?script=s_partners"] * 2]
+    assert [echo["url"] for echo in sent] == [f"https://{address}&deploy=d1" for address in addresses]
+    for tenant_id, echo in enumerate(sent, 1):
+        assert "Cookie" not in echo["headers"] and f'realm="acct{tenant_id}"' in echo["headers"]["Authorization"]
+
+    write_table(tmp_path / "account_endpoints.parquet", "account_endpoints", [own[0], own[1] | {"tenant_id": 1}])
+    with pytest.raises(Exception, match="tenant 1 has conflicting account settings for partners"):
+        scans.fetch_live_reports(spark, str(tmp_path), scanner=scanner(echoing()))
+
+
+def test_a_stopped_scan_fetches_no_finished_wave_again(spark, sample, tmp_path, stopping_at):
+    for _ in range(30):
+        sample.run("customers")
+    folder, in_waves = sample.save(tmp_path), scanner(echoing(pages=2), calls_per_wave=10, max_in_flight=2)
+    with stopping_at("wave-1"):
+        scans.scan_paged(spark, folder, tmp_path / "out", in_waves)
+    before = echoes(spark, tmp_path / "out")
+    assert scans.scan_paged(spark, folder, tmp_path / "out", in_waves).count() == 60
+    after = echoes(spark, tmp_path / "out")
+    assert before and all(attempt in after for attempt in before)
+    assert len(after) == len({row.response_id for row, _ in after}) == 60
+
+
+def test_a_long_run_is_replayed_with_a_row_per_page(spark, sample, tmp_path):
+    sample.run("customers", *[page(["x" * 5000], True)] * 200)
+    folder = sample.save(tmp_path)
+    calls = plan_calls(read_table(spark, folder, "report_requests"), read_table(spark, folder, "report_catalog"))
+    rows = ReplayTransport(read_table(spark, folder, "responses")).attach(calls)
+    count, widest = rows.agg(F.count("*"), F.max(F.length(F.to_json(F.struct("*"))))).first()
+    assert count == 201 and widest < 6000
+
+
 def test_replies_are_landed_once_and_later_scans_append_with_new_ids(spark, sample, tmp_path):
     sample.run("partners")
     folder = sample.save(tmp_path)
