@@ -4,10 +4,12 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reportloom.folders import Folder
@@ -27,17 +29,24 @@ def write_block_files(lines: DataFrame, folder: str, header: str = "") -> None:
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         create_dir = cache(system.create_dir)
-        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["text"].to_pylist()))
-        for name, file_rows in groupby(rows, itemgetter(0)):
+        for name, pieces in groupby(chain.from_iterable(map(_stretches, batches)), itemgetter(0)):
             path = posixpath.join(root, name)
             draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
             create_dir(posixpath.dirname(path))
             with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as output:
                 output.write(header.encode())
-                output.writelines(text for _, text in file_rows)
+                output.writelines(piece for _, piece in pieces)
             system.move(draft, path)
         return iter(())
 
     in_order = lines.repartition("file").sortWithinPartitions("file", "line")
     encoded = in_order.select("file", in_order["text"].cast("binary"))
     encoded.mapInArrow(save, "file string").write.save(format="noop", mode="append")
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each file in a sorted batch with its lines there, which Arrow already holds end to end."""
+    files, texts = pc.run_end_encode(batch["file"]), batch["text"].cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    cuts = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)[np.append(0, files.run_ends)]
+    return zip(files.values.to_pylist(), (data[start:end] for start, end in pairwise(cuts.tolist())))
