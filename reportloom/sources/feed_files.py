@@ -1,9 +1,12 @@
 """A folder of landed feed documents, each in a file named ``tenant_T/run_R.json``."""
 
+import sys
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,41 +16,58 @@ from reportloom.session import configure
 _FILE_NAME = r"/tenant_(-?[0-9]+)/run_(-?[0-9]+)\.json\z"
 # Like Spark, skip whatever lies under a name that begins with a dot or an underscore.
 _HIDDEN = "/[._]"
+_BATCH_BYTES = 4 * 2**20
+
+# Shipped with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.json`` file: ``path``, ``tenant_id`` and ``run_id`` from its name, and its whole ``body``.
 
-    Spark never reads empty files. They are looked for separately, because an empty document is a
-    broken delivery and must be seen. A file that is not UTF-8 has a null body.
+    An empty document is a broken delivery and must be seen, but Spark's own sources skip empty files, and list
+    all others on one machine. Here tasks list each tenant's folder once, and share out the files to read.
+    A file that is not UTF-8 has a null body.
     """
     configure(spark)
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
-    contents = files.select("path", F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
-    return contents.union(_empty_files(spark, Folder(spark, folder))).select(
-        "path",
-        F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint").alias("tenant_id"),
-        F.regexp_extract("path", _FILE_NAME, 2).try_cast("bigint").alias("run_id"),
-        "body",
+    place, name = Folder(spark, folder), F.col("name")
+    system, root = place.for_tasks()
+    tasks = spark.sparkContext.defaultParallelism
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+    path = F.concat(F.lit(place.location), name)
+    return (
+        top.mapInArrow(partial(_list, system=system, root=root, deep=False), top.schema)
+        .repartition(tasks, name)
+        .mapInArrow(partial(_list, system=system, root=root, deep=True), top.schema)
+        .where(name.endswith(".json") & ~name.rlike(_HIDDEN))
+        .repartition(tasks, name)
+        .mapInArrow(partial(_read, system=system, root=root), "name string, content binary")
+        .select(
+            path.alias("path"),
+            F.regexp_extract(path, _FILE_NAME, 1).try_cast("bigint").alias("tenant_id"),
+            F.regexp_extract(path, _FILE_NAME, 2).try_cast("bigint").alias("run_id"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        )
     )
 
 
-def _empty_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The path and blank body of each empty document. The tenants' folders are listed by the tasks."""
-    system, root = folder.for_tasks()
+def _list(batches: Iterator[pa.RecordBatch], system: FileSystem, root: str, deep: bool) -> Iterator[pa.RecordBatch]:
+    """The names directly under each given name or, if ``deep``, of all files under it. A file stands for itself."""
+    for batch in batches:
+        for entry in system.get_file_info([root + name for name in batch["name"].to_pylist()]):
+            below = [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path, recursive=deep))
+            names = [found.path.removeprefix(root) for found in below if found.is_file or not deep]
+            yield pa.record_batch({"name": pa.array(names, pa.string())})
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            empty = []
-            for entry in system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
-                below = [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path, recursive=True))
-                empty += (file.path.removeprefix(root) for file in below if file.is_file and file.size == 0)
-            yield pa.record_batch({"name": pa.array(empty, pa.string())})
 
-    name = F.col("name")
-    return (
-        spark.createDataFrame(pa.table({"name": pa.array(folder.names(), pa.string())}))
-        .mapInArrow(find, "name string")
-        .where(name.endswith(".json") & ~name.rlike(_HIDDEN))
-        .select(F.concat(F.lit(folder.location), name), F.lit(""))
-    )
+def _read(batches: Iterator[pa.RecordBatch], system: FileSystem, root: str) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        with system.open_input_stream(root + name, compression=None) as file:
+            held.append({"name": name, "content": file.read()})
+        size += len(held[-1]["content"])
+        if size > _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
