@@ -8,7 +8,7 @@ document's log probability is one inner join of its n-grams with that table, and
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from reportloom.functions.common import aliased
 from reportloom.llm.arrays import in_slices
-from reportloom.llm.rows import numbered, stored, text_of
+from reportloom.llm.rows import freeing_shuffles, numbered, scratch_space, stored, text_of
 from reportloom.llm.weight_table import MAX_SLOTS, PARTIAL_SUMS, WeightTable, partial_sums
 from reportloom.llm.words import CONTEXT_ROTATION, Words, ngram_keys
 
+Hold = Callable[[DataFrame], DataFrame]
+
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
@@ -49,7 +51,27 @@ def train_kneser_ney(
     trusted: DataFrame, order: int = 3, text_col: str = "text", max_slots: int = MAX_SLOTS
 ) -> KneserNeyModel:
     """Fit an unpruned model to every row of ``trusted``. Without rows, it gives each token the probability 1."""
-    levels = _adjusted_counts(trusted.select(text_of(text_col)), order)
+    with scratch_space(trusted.sparkSession) as hold:
+        unknown, weights = _estimate(_adjusted_counts(trusted.select(text_of(text_col)), order, hold), hold)
+        weights = stored(weights)
+    with freeing_shuffles(trusted.sparkSession):
+        return KneserNeyModel(order, unknown, WeightTable.of(weights, max_slots))
+
+
+def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
+    """What to take off counts of 1, 2, and 3 or more, given how many n-grams have each count from 1 to 4.
+
+    Where there are too few for the estimate to make sense, fixed values stand in.
+    """
+    if not all(map(frequencies.get, (1, 2, 3, 4))):
+        return _FALLBACK_DISCOUNTS
+    ratio = frequencies[1] / (frequencies[1] + 2 * frequencies[2])
+    found = tuple(count - (count + 1) * ratio * frequencies[count + 1] / frequencies[count] for count in (1, 2, 3))
+    return found if min(found) > 0 else _FALLBACK_DISCOUNTS
+
+
+def _estimate(levels: list[DataFrame], hold: Hold) -> tuple[float, DataFrame]:
+    """The probability of an unknown word, and the table of weights."""
     histogram = _union(levels).groupBy("n", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count")).collect()
     frequencies: dict[int, dict[int, int]] = defaultdict(dict)
     for n, count, ngrams, _ in histogram:
@@ -67,33 +89,20 @@ def train_kneser_ney(
     terms = [lower.drop("p")]
     for n, level in enumerate(levels[1:], 2):
         backoff = F.sum(discount(n)) / F.sum("count")
-        contexts = stored(level.groupBy("context").agg(F.sum("count").alias("total"), backoff.alias("backoff")))
+        contexts = hold(level.groupBy("context").agg(F.sum("count").alias("total"), backoff.alias("backoff")))
         joined = level.join(contexts, "context").join(lower.select(F.col("key").alias("suffix"), "p"), "suffix")
-        lower = stored(_interpolated(joined, discount(n), F.col("backoff") * F.col("p")))
+        lower = hold(_interpolated(joined, discount(n), F.col("backoff") * F.col("p")))
         terms += [lower.drop("p"), contexts.select("context", F.log("backoff"), F.lit(0.0))]
-    weights = _union(terms).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("heat").alias("heat"))
-    return KneserNeyModel(order, unknown, WeightTable.of(stored(weights), max_slots))
-
-
-def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
-    """What to take off counts of 1, 2, and 3 or more, given how many n-grams have each count from 1 to 4.
-
-    Where there are too few for the estimate to make sense, fixed values stand in.
-    """
-    if not all(map(frequencies.get, (1, 2, 3, 4))):
-        return _FALLBACK_DISCOUNTS
-    ratio = frequencies[1] / (frequencies[1] + 2 * frequencies[2])
-    found = tuple(count - (count + 1) * ratio * frequencies[count + 1] / frequencies[count] for count in (1, 2, 3))
-    return found if min(found) > 0 else _FALLBACK_DISCOUNTS
+    return unknown, _union(terms).groupBy("key").agg(F.sum("weight").alias("weight"), F.max("heat").alias("heat"))
 
 
-def _adjusted_counts(texts: DataFrame, order: int) -> list[DataFrame]:
+def _adjusted_counts(texts: DataFrame, order: int, hold: Hold) -> list[DataFrame]:
     """Per order from 1: how often each of the longest n-grams occurs, and how many words precede each shorter one."""
     names = [f"key{n}" for n in range(1, order + 1)]
     counted = texts.mapInArrow(partial(_ngrams, names=names), ", ".join(f"{name} long" for name in names))
     levels = []
     for n in range(order, 0, -1):
-        counted = stored(counted.groupBy(*names[:n]).count())
+        counted = hold(counted.groupBy(*names[:n]).count())
         key, suffix = F.col(names[n - 1]), F.col(names[max(n - 2, 0)])
         rotated = key.bitwiseXOR(F.col(names[0]))
         context = F.shiftrightunsigned(rotated, CONTEXT_ROTATION).bitwiseOR(F.shiftleft(rotated, 64 - CONTEXT_ROTATION))

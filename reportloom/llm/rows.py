@@ -1,10 +1,13 @@
 """Naming, storing, sampling and selecting the rows of a corpus."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import column
-from reportloom.session import may_broadcast, staged
+from reportloom.session import may_broadcast, scratch_table, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -25,15 +28,28 @@ def key_of(id_col: str, text_col: str) -> Column:
     return F.struct(id_of(id_col), F.xxhash64(text_of(text_col)).alias("text_hash")).alias("key")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and free the shuffle files that it took to get there."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark deletes each action's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return staged(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder."""
+    with freeing_shuffles(rows.sparkSession):
+        return staged(rows)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`stored`, whose tables are removed again when the block ends."""
+    with freeing_shuffles(spark), ExitStack() as tables:
+        yield lambda rows: tables.enter_context(scratch_table(rows))
 
 
 def numbered(rows: DataFrame) -> DataFrame:
