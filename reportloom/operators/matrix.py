@@ -14,7 +14,7 @@ from reportloom.functions.field_types import as_amount_or_zero
 from reportloom.functions.json_text import array_of, members_of, object_of
 from reportloom.functions.json_values import Json, members_type
 from reportloom.operators.columns import round_amounts
-from reportloom.operators.envelope import Unwrapping, member_as_written, read_payload
+from reportloom.operators.envelope import ROOMY, Unwrapping, member_as_written, read_payload
 from reportloom.operators.keys import RUN, SERIES_ORDER
 
 
@@ -165,7 +165,7 @@ def _first_keys() -> Column:
     """Variants sort their keys, so the rare reply with several keys in a period is read again as text."""
     in_data = Unwrapping.TRUTHY_DATA_OR_SELF.takes_data
     holder = F.when(in_data, member_as_written("body", "data")).otherwise(F.col("body"))
-    as_written = F.from_json(member_as_written(holder, "periods"), "array<string>")
+    as_written = F.from_json(member_as_written(holder, "periods"), "array<string>", ROOMY)
     return F.when(
         F.exists("periods", lambda period: F.size(period) > 1),
         F.transform(as_written, lambda period: F.get(F.json_object_keys(period), 0)),
