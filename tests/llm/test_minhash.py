@@ -56,5 +56,9 @@ def test_the_match_threshold_follows_the_similarity():
         MinHash(coordinates=2)
 
 
-def test_the_job(spark, data_dir, supplied_rows):
-    assert tuples(jobs.minhash_dedup(spark, data_dir).collect()) == brute_force(supplied_rows)
+def test_the_job_even_if_all_shuffle_files_are_lost(spark, data_dir, supplied_rows):
+    result, expected = jobs.minhash_dedup(spark, data_dir), brute_force(supplied_rows)
+    assert tuples(result.collect()) == expected
+    engine = spark.sparkContext._jsc.sc().env()
+    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    assert tuples(result.collect()) == expected
