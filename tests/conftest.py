@@ -19,6 +19,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        # Keeps the working folder off the workers' path: tasks must run where this package is not installed.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
     }
     os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=4g pyspark-shell")
     session = build_session("local[*]", **settings)
