@@ -68,7 +68,8 @@ def embedding_near_duplicates(
     total, largest_group = nodes.groupBy("group").count().agg(F.sum("count"), F.max("count")).first()
     if total:
         lot = F.xxhash64("digest")
-        sample = nodes.where(F.pmod(lot, math.ceil(total / max_sample)) == 0).orderBy(lot).limit(max_sample)
+        thinning = max(total // max(max_sample, _VECTORS_AT_ONCE), 1)
+        sample = nodes.where(F.pmod(lot, thinning) == 0).orderBy(lot).limit(max_sample)
         index = ProductQuantizer.fit(sample.select("vector").toArrow()["vector"], largest_group // vectors_per_list)
         found = stored(_search(nodes.drop("digest"), index, threshold, probes, vectors_per_block))
     else:
