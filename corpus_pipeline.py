@@ -34,7 +34,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the words."""
+    """Thin out or repeat each source's documents until it has its share of the words, and interleave the sources."""
     return mix_sources(docs, SOURCE_WEIGHTS).whole_documents()
 
 

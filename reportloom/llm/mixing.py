@@ -13,7 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import column, quotient
-from reportloom.llm.rows import WORD, all_blocks, blocks_for, key_of, numbered, small_side, stored, text_of, with_keys
+from reportloom.llm.rows import (
+    WORD,
+    all_blocks,
+    blocks_for,
+    key_of,
+    numbered,
+    once_each,
+    small_side,
+    stored,
+    text_of,
+    with_keys,
+)
 
 # Weights by source, or weights that the sources take in turn, ordered by code point and with null last.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -40,27 +51,22 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
-        taken = self._taken()
-        described = taken.join(self.sources.drop("source"), "source_key")
-        return described.select("key.doc_id", "size", "source_size", "target", "taken", "source")
+        taken = self.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+        described = self.sized.join(taken, "row", "left").join(self.sources.drop("source"), "source_key")
+        return described.fillna(0, ["taken"]).select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
     def whole_documents(self) -> DataFrame:
-        """The documents with all their columns, each as often as the mix takes it.
+        """The documents with all their columns, in the order in which the mix begins them, and as often.
 
         The one document per source at which the target is reached counts if at least half of it is taken.
         """
-        times = F.round(F.try_divide(F.sum("taken"), F.max("size"))).cast("long")
-        per_key = self._taken().groupBy("key").agg(times.alias("times"), F.count("*").alias("rows"))
-        wanted = stored(per_key.where(F.col("times") > 0))
-        chosen = with_keys(self.documents, self.key).join(small_side(wanted), "key")
-        is_repeated = F.col("rows") > 1
-        if not wanted.where(is_repeated).isEmpty():
-            chosen = chosen.where(~is_repeated).union(chosen.where(is_repeated).dropDuplicates(["key"]))
-        return chosen.select("document", F.explode(all_blocks("times"))).select("document.*")
-
-    def _taken(self) -> DataFrame:
-        taken = self.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
-        return self.sized.join(taken, "row", "left").fillna(0, ["taken"])
+        begin = F.min(F.struct("slot", "position")).alias("begin")
+        turns = self.pieces.groupBy("row", "epoch").agg(begin, F.sum("words").alias("words")).join(self.sized, "row")
+        counted = stored(turns.where(2 * F.col("words") >= F.col("size")).select("key", "begin"))
+        # Repeated rows share their key, and each of them has its own turns.
+        repeated = stored(self.sized.groupBy("key").count().where(F.col("count") > 1).select("key"))
+        distinct = once_each(with_keys(self.documents, self.key), repeated)
+        return distinct.join(small_side(counted), "key").orderBy("begin").select("document.*")
 
 
 def mix_sources(

@@ -81,12 +81,18 @@ def keep_only(documents: DataFrame, verdicts: DataFrame, id_col: str, text_col:
     """One row of ``documents`` for each ``key`` that has a verdict of ``kept``. There must be a verdict per row."""
     per_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = stored(per_key.where(~F.col("kept") | (F.col("rows") > 1)))
-    keyed = with_keys(documents, key_of(id_col, text_col))
-    survivors = keyed.join(small_side(exceptions.select("key")), "key", "left_anti")
-    repeated = exceptions.where("kept").select("key")
-    if not repeated.isEmpty():
-        survivors = survivors.union(keyed.join(small_side(repeated), "key", "left_semi").dropDuplicates(["key"]))
-    return survivors.select("document.*")
+    dropped, repeated = (exceptions.where(F.col("kept") == kept).select("key") for kept in (False, True))
+    survivors = with_keys(documents, key_of(id_col, text_col)).join(small_side(dropped), "key", "left_anti")
+    return once_each(survivors, repeated).select("document.*")
+
+
+def once_each(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``keyed`` with one row for each of the stored ``repeated`` keys. No other row is grouped."""
+    if repeated.isEmpty():
+        return keyed
+    repeated = small_side(repeated)
+    chosen = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(repeated, "key", "left_anti").union(chosen)
 
 
 def sample_labels(labels: DataFrame, documents: DataFrame, at_most: int, id_col: str) -> DataFrame:
