@@ -40,15 +40,14 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text again."""
-    tokenizer = load_tokenizer()
-    texts = docs.select("doc_id", "lang", "source", "text", F.xxhash64(text_of("text")).alias("text_hash"))
-    return bpe.decode(bpe.encode(texts, tokenizer), tokenizer).select(
+    hashed = docs.withColumn("text_hash", F.xxhash64(text_of("text")))
+    return bpe.round_trip(hashed, load_tokenizer()).select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trips"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trips"),
     )
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working on a text takes some tens of times its size in memory.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

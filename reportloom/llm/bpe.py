@@ -1,13 +1,14 @@
 """Byte-level BPE over whole corpora. The vocabulary is compiled once and broadcast; nothing is shuffled."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import column
@@ -29,29 +30,46 @@ class Tokenizer:
     """A compiled vocabulary: the bytes of each id, the tokens that are matched as a whole, and character classes."""
 
     automaton: Automaton
-    labels: list[bytes]
+    labels: pa.Array
     added: list[bytes]
     classes: np.ndarray
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> "Tokenizer":
-        """Compile a byte-level BPE file of the ``tokenizers`` library. Other kinds are refused."""
-        spec = json.loads(Path(path).read_text("utf-8"))
-        if not _is_plain_byte_level(spec):
-            raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
-        others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-        byte_of = dict(enumerate(others, 0x100))
+    def ids_of(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._ids_of(Texts.of(texts[some])) for some in text_stretches(texts)])
 
-        def raw(token: str) -> bytes:
-            return token.translate(byte_of).encode("latin-1")
+    def bytes_of(self, paths: pa.Array) -> pa.Array:
+        ids, unknown = np.asarray(pc.list_flatten(paths).fill_null(-1)), np.int32(len(self.labels) - 1)
+        emitted = Texts.of(self.labels.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        bounds = bounds_of(np.asarray(pc.list_value_length(paths).fill_null(0)))
+        return Texts(emitted.data, emitted.bounds[bounds]).to_arrow().cast(pa.binary())
+
+    def _ids_of(self, texts: Texts) -> pa.Array:
+        words = split_words(texts, self.classes, self.added)
+        coded = words.to_arrow().dictionary_encode()
+        paths = to_lists(*self.automaton.encode(Texts.of(coded.dictionary)))
+        ids, bounds = from_lists(paths.take(coded.indices))
+        return to_lists(ids, bounds[words.bounds.searchsorted(texts.bounds)])
 
-        added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        ids = {raw(token): number for token, number in spec["model"]["vocab"].items()} | added
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        automaton = compile_merges(ids, [(raw(left), raw(right)) for left, right in pairs], list(added))
-        by_id = {number: label for label, number in ids.items()}
-        labels = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
-        return cls(automaton, labels, list(added), character_classes())
+
+def read_tokenizer(path: str | Path) -> Tokenizer:
+    """Compile a byte-level BPE file of the ``tokenizers`` library. Other kinds are refused."""
+    spec = json.loads(Path(path).read_text("utf-8"))
+    if not _is_plain_byte_level(spec):
+        raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
+    others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
+    byte_of = dict(enumerate(others, 0x100))
+
+    def raw(token: str) -> bytes:
+        return token.translate(byte_of).encode("latin-1")
+
+    added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+    ids = {raw(token): number for token, number in spec["model"]["vocab"].items()} | added
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
+    automaton = compile_merges(ids, [(raw(left), raw(right)) for left, right in pairs], list(added))
+    by_id = {number: label for label, number in ids.items()}
+    # The last label is empty, and stands for every unknown id.
+    labels = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.large_binary())
+    return Tokenizer(automaton, labels, list(added), character_classes())
 
 
 def encode(documents: DataFrame, tokenizer: Tokenizer, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -59,23 +77,8 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, text_col: str = "text", i
 
     No special token is added, but those that a text spells out get their ids. Null and empty texts have no tokens.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((tuple(tokenizer.automaton), tokenizer.classes))
-    added = tokenizer.added
-
-    def encoded(texts: Texts) -> pa.Array:
-        tables, classes = shared.value
-        words = split_words(texts, classes, added)
-        coded = words.to_arrow().dictionary_encode()
-        paths = to_lists(*Automaton(*tables).encode(Texts.of(coded.dictionary)))
-        ids, bounds = from_lists(paths.take(coded.indices))
-        return to_lists(ids, bounds[words.bounds.searchsorted(texts.bounds)])
-
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encoded(Texts.of(texts[some])) for some in text_stretches(texts)])
-
-    # Declared nondeterministic only so that Spark does not run it again for each use of the column.
-    return documents.withColumn(ids_col, token_ids.asNondeterministic()(F.make_valid_utf8(text_of(text_col))))
+    texts = F.make_valid_utf8(text_of(text_col))
+    return documents.withColumn(ids_col, _in_tasks(documents, tokenizer, Tokenizer.ids_of, "array<int>")(texts))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:
@@ -83,17 +86,36 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids", te
 
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that are no UTF-8 give U+FFFD.
     """
-    unknown = len(tokenizer.labels)
-    labels = rows.sparkSession.sparkContext.broadcast(pa.array([*tokenizer.labels, b""], pa.large_binary()))
+    spelled = _in_tasks(rows, tokenizer, Tokenizer.bytes_of, "binary")(column(ids_col))
+    return rows.withColumn(text_col, F.make_valid_utf8(spelled.cast("string")))
 
-    @F.arrow_udf("binary")
-    def spelled(paths: pa.Array) -> pa.Array:
-        ids = np.asarray(pc.list_flatten(paths).fill_null(-1))
-        emitted = Texts.of(labels.value.take(np.where((ids >= 0) & (ids < unknown), ids, np.int32(unknown))))
-        bounds = bounds_of(np.asarray(pc.list_value_length(paths).fill_null(0)))
-        return Texts(emitted.data, emitted.bounds[bounds]).to_arrow().cast(pa.binary())
 
-    return rows.withColumn(text_col, F.make_valid_utf8(spelled(column(ids_col)).cast("string")))
+def round_trip(documents: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
+    """:func:`encode` into ``token_ids`` and :func:`decode` into ``decoded``, with one Python process per task."""
+
+    def there_and_back(local: Tokenizer, texts: pa.Array) -> pa.Array:
+        ids = local.ids_of(texts)
+        return pa.StructArray.from_arrays([ids, local.bytes_of(ids)], ["ids", "bytes"])
+
+    both = _in_tasks(documents, tokenizer, there_and_back, "ids array<int>, bytes binary")
+    packed = documents.withColumn("decoded", both(F.make_valid_utf8(text_of(text_col))))
+    return packed.withColumns({"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.bytes").cast("string")})
+
+
+def _in_tasks(
+    rows: DataFrame, tokenizer: Tokenizer, work: Callable[[Tokenizer, pa.Array], pa.Array], result_type: str
+) -> Callable[[Column], Column]:
+    # Only plain values are broadcast, as executors may lack this package's classes.
+    fields = tuple(tokenizer.automaton), tokenizer.labels, tokenizer.added, tokenizer.classes
+    shared = rows.sparkSession.sparkContext.broadcast(fields)
+
+    @F.arrow_udf(result_type)
+    def byte_pairs(values: pa.Array) -> pa.Array:
+        tables, *others = shared.value
+        return work(Tokenizer(Automaton(*tables), *others), values)
+
+    # Declared nondeterministic only so that Spark does not run it again for each use of its result.
+    return byte_pairs.asNondeterministic()
 
 
 def _is_plain_byte_level(spec: dict) -> bool:

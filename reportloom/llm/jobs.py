@@ -39,7 +39,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     """The vocabulary in ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names."""
-    return bpe.Tokenizer.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return bpe.read_tokenizer(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
 def fit_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
@@ -51,12 +51,12 @@ def fit_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
     tokenizer = load_tokenizer(tokenizer_dir)
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(documents, tokenizer), tokenizer).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

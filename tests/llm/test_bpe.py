@@ -55,13 +55,13 @@ def test_unusable_vocabularies_are_refused():
     with pytest.raises(ValueError, match="earlier tokens"):
         compile_merges({}, [(b"ab", b"c")])
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.Tokenizer.from_file(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        bpe.read_tokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def test_odd_texts_encode_as_the_library_does_and_come_back(spark, tokenizer, library):
     chance = random.Random(1)
     signs = [chr(point) for point in (*range(0x3100), *range(0xE000, 0x33500, 7))]
-    labels = [label.decode(errors="ignore") for label in tokenizer.labels]
+    labels = [label.decode(errors="ignore") for label in tokenizer.labels.to_pylist()]
     texts = [
         "a<|endoftext|><|endoftext|> b <|endoftext|",
         "I'll  say\n\n it's 'S ''d  \t",
@@ -100,5 +100,5 @@ def test_the_job_gives_the_librarys_digests_in_one_pass(spark, data_dir, supplie
         expected.append((doc_id, len(ids), *(sha256(text.encode()).hexdigest() for text in texts)))
     result = jobs.bpe_round_trip(spark, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and plan.count("token_ids(") == 1
+    assert "Exchange" not in plan and plan.count("byte_pairs(") == 1
     assert tuples(result.collect()) == tuples(expected)
