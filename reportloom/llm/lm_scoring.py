@@ -86,21 +86,20 @@ def train_bloom_model(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     segments = math.ceil(text_bytes / text_bytes_per_segment)
     partial_counts = texts.mapInArrow(
-        partial(_count, order=order, segments=segments), "segment long, n long, keys array<long>, counts array<int>"
+        partial(_count, order=order, segments=segments), "segment int, n long, keys array<long>, counts array<int>"
     )
 
     def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _build_segment(key[0].as_py(), batches, order)
 
-    schema = "segment long, words array<long>, distinct array<long>, keys array<long>, counts array<long>"
-    # Without a number, Spark would merge these partitions by their compressed size, far below the work in them.
-    tasks = max(segments // 4, training.sparkSession.sparkContext.defaultParallelism)
-    built = stored(partial_counts.repartition(tasks, "segment").groupBy("segment").applyInArrow(build, schema))
+    schema = "segment int, words binary, distinct array<long>, keys array<long>, counts array<long>"
+    # Hashing would give some tasks several segments and others none.
+    built = stored(partial_counts.repartitionById(segments, "segment").groupBy("segment").applyInArrow(build, schema))
 
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    facts = built.select("segment", F.size("words").alias("size"), tokens.alias("tokens"), "distinct").toArrow()
+    facts = built.select("segment", F.length("words").alias("bytes"), tokens.alias("tokens"), "distinct").toArrow()
     sizes = np.zeros(segments, np.int64)
-    sizes[np.asarray(facts["segment"])] = facts["size"]
+    sizes[np.asarray(facts["segment"])] = np.asarray(facts["bytes"]) // 8
     distinct = from_lists(facts["distinct"])[0].reshape(-1, order).sum(axis=0)
     smoothing = Smoothing(int(np.asarray(facts["tokens"]).sum()), tuple(distinct.tolist()))
 
@@ -147,7 +146,7 @@ def _count(batches: Iterable[pa.RecordBatch], order: int, segments: int) -> Iter
 def _by_segment(sorted_keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
     numbers = bloom.segment_of(sorted_keys, segments)
     firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    return numbers[firsts], np.append(firsts, len(numbers))
+    return numbers[firsts].astype(np.int32), np.append(firsts, len(numbers))
 
 
 def _build_segment(segment: int, batches: Iterable[pa.RecordBatch], order: int) -> pa.RecordBatch:
@@ -166,16 +165,17 @@ def _build_segment(segment: int, batches: Iterable[pa.RecordBatch], order: int)
     is_token = [keys != beginning for (keys, _), beginning in zip(tallies, beginnings)]
     word_keys, word_counts = (values[is_token[0]] for values in tallies[0])
     distinct = np.array([own.sum() for own in is_token])
-    lists = {"words": words, "distinct": distinct, "keys": word_keys, "counts": word_counts}
-    return pa.record_batch({"segment": [segment]} | {name: to_lists(row, [0, len(row)]) for name, row in lists.items()})
+    lists = {"distinct": distinct, "keys": word_keys, "counts": word_counts}
+    row = {"segment": np.array([segment], np.int32), "words": [words.tobytes()]}
+    return pa.record_batch(row | {name: to_lists(values, [0, len(values)]) for name, values in lists.items()})
 
 
 def _broadcast_filter(model: BloomLanguageModel) -> Broadcast:
-    words = np.empty(model.bounds[-1], np.int64)
-    fetched = model.segments.toArrow()
-    for segment, part in zip(fetched["segment"].to_pylist(), fetched["words"]):
-        words[model.bounds[segment] : model.bounds[segment + 1]] = part.values
-    return model.segments.sparkSession.sparkContext.broadcast((words.view(np.uint64), model.bounds))
+    """Fetched a partition at a time, so that the filter is held only once while it is put together."""
+    words = np.empty(model.bounds[-1], np.uint64)
+    for segment, part in model.segments.toLocalIterator():
+        words[model.bounds[segment] : model.bounds[segment + 1]] = np.frombuffer(part, np.uint64)
+    return model.segments.sparkSession.sparkContext.broadcast((words, model.bounds))
 
 
 def _read(
@@ -207,7 +207,8 @@ def _scores_by_request(rows: DataFrame, model: BloomLanguageModel) -> DataFrame:
         keys = ngrams_of(block)[0]
         numbers, bounds = _by_segment(keys, segments)
         sender = pa.repeat(block["block"][0], len(numbers))
-        return pa.table({"segment": numbers, "block": sender, "data": to_lists(keys, bounds)})
+        packed = [part.tobytes() for part in np.split(keys, bounds[1:-1])]
+        return pa.table({"segment": numbers, "block": sender, "data": packed})
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A segment's own row, which has no block, comes before the requests to it."""
@@ -215,7 +216,7 @@ def _scores_by_request(rows: DataFrame, model: BloomLanguageModel) -> DataFrame:
         for batch in batches:
             levels = []
             for segment, block, data in zip(batch["segment"].to_pylist(), batch["block"], batch["data"]):
-                numbers = np.asarray(data.values).view(np.uint64)
+                numbers = np.frombuffer(data.as_py(), np.uint64)
                 if block.is_valid:
                     words = current.get(segment, numbers[:0])
                     levels.append(bloom.read_levels(words, np.array([0, len(words)]), numbers).tobytes())
@@ -229,8 +230,8 @@ def _scores_by_request(rows: DataFrame, model: BloomLanguageModel) -> DataFrame:
         return pa.table({"row": block["row"], "score": smoothing.log10_probabilities(levels[places], bounds)})
 
     blocks = rows.withColumn("block", quotient(F.col("row"), _DOCUMENTS_PER_REQUEST)).groupBy("block")
-    requests = blocks.applyInArrow(ask, "segment long, block long, data array<long>")
+    requests = blocks.applyInArrow(ask, "segment int, block long, data binary")
     together = requests.union(model.segments.select("segment", F.lit(None).cast("long"), "words"))
     in_order = together.repartition("segment").sortWithinPartitions("segment", "block")
-    answers = in_order.mapInArrow(answer, "segment long, block long, levels binary")
+    answers = in_order.mapInArrow(answer, "segment int, block long, levels binary")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, "row long, score double")
