@@ -21,7 +21,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 def character_classes() -> np.ndarray:
     """The class of each code point, read from the ``tokenizers`` library, whose Unicode version may not be Python's."""
-    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    everything = np.arange(sys.maxunicode + 1, dtype="<i4").tobytes().decode("utf-32-le", errors="ignore")
     classes = np.full(sys.maxunicode + 1, _SIGN, np.int8)
     for kind, all_others in {_LETTER: r"\P{L}+", _DIGIT: r"\P{N}+", _SPACE: r"\S+"}.items():
         classes[_code_points(normalizers.Replace(Regex(all_others), "").normalize_str(everything))] = kind
