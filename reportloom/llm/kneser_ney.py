@@ -8,7 +8,7 @@ document's log probability is one inner join of its n-grams with that table, and
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from reportloom.functions.common import aliased
 from reportloom.llm.arrays import in_slices
-from reportloom.llm.rows import freeing_shuffles, numbered, scratch_space, stored, text_of
+from reportloom.llm.rows import Hold, freeing_shuffles, numbered, scratch_space, stored, text_of
 from reportloom.llm.weight_table import MAX_SLOTS, PARTIAL_SUMS, WeightTable, partial_sums
 from reportloom.llm.words import CONTEXT_ROTATION, Words, ngram_keys
 
-Hold = Callable[[DataFrame], DataFrame]
-
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 

@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 
 from reportloom.llm.components import connected_components, with_roots, with_smallest_ids
 from reportloom.llm.minhash_tiles import MinHash, Tile
-from reportloom.llm.rows import all_blocks, blocks_for, keep_only, key_of, numbered, small_side, stored, text_of
+from reportloom.llm.rows import (
+    Hold,
+    all_blocks,
+    blocks_for,
+    keep_only,
+    key_of,
+    numbered,
+    scratch_space,
+    small_side,
+    stored,
+    text_of,
+)
 
 SHINGLES_PER_BLOCK = 200_000
 # Short documents count as this many shingles, which bounds the documents in a block too.
@@ -50,27 +61,26 @@ def drop_near_duplicates(
 def _verdicts(documents: DataFrame, minhash: MinHash, id_col: str, text_col: str, block_load: int) -> DataFrame:
     texts = documents.select(key_of(id_col, text_col), text_of(text_col).cast("binary").alias("text"))
     schema = "key struct<doc_id: long, text_hash: long>, n_shingles long, digest binary, signature array<long>"
-    sketches = numbered(texts.mapInArrow(minhash.sketch, schema))
-
-    sets = sketches.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
-    collapsed = sketches.join(stored(sets.where(F.col("copies") > 1)), "digest", "left")
-    rows = stored(collapsed.select("key", "n_shingles", "row", F.coalesce("node", "row").alias("node")))
-    is_copy = F.col("row") != F.col("node")
-    nodes = sketches.join(small_side(rows.where(is_copy).select("row")), "row", "left_anti")
-
-    suspects = stored(_prefixes(nodes, minhash.min_matches).join(rows.where(~is_copy).drop("row"), "node"))
-    their_texts = texts.join(small_side(suspects.select("key")), "key", "left_semi").dropDuplicates(["key"])
-    roots = _join_in_bundles(stored(suspects.join(their_texts, "key").drop("key")), minhash, block_load)
-
-    named = with_smallest_ids(with_roots(rows, roots).withColumn("doc_id", F.col("key.doc_id")), "doc_id")
+    with scratch_space(documents.sparkSession) as hold:
+        sketches = numbered(texts.mapInArrow(minhash.sketch, schema), hold)
+        sets = sketches.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+        collapsed = sketches.join(hold(sets.where(F.col("copies") > 1)), "digest", "left")
+        rows = hold(collapsed.select("key", "n_shingles", "row", F.coalesce("node", "row").alias("node")))
+        is_copy = F.col("row") != F.col("node")
+        nodes = sketches.join(small_side(rows.where(is_copy).select("row")), "row", "left_anti")
+
+        suspects = hold(_prefixes(nodes, minhash.min_matches, hold).join(rows.where(~is_copy).drop("row"), "node"))
+        their_texts = texts.join(small_side(suspects.select("key")), "key", "left_semi").dropDuplicates(["key"])
+        roots = _join_in_bundles(hold(suspects.join(their_texts, "key").drop("key")), minhash, block_load)
+        named = with_smallest_ids(with_roots(rows, roots).withColumn("doc_id", F.col("key.doc_id")), "doc_id")
     return named.select("key", "doc_id", "n_shingles", "component_id", "kept")
 
 
-def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
+def _prefixes(nodes: DataFrame, min_matches: int, hold: Hold) -> DataFrame:
     """For each ``node`` that could have a partner, the ``tokens`` that it shares, and the ``prefix`` among them."""
     postings = nodes.select(F.col("row").alias("node"), F.explode("signature").alias("token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("node").alias("bundle"))
-    shared = postings.join(stored(lists.where(F.col("length") > 1)), "token")
+    shared = postings.join(hold(lists.where(F.col("length") > 1)), "token")
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "token", "bundle")))
     entries = shared.groupBy("node").agg(rarest_first.alias("entries"))
     prefix_size = F.size("entries") - min_matches + 1

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from reportloom.functions.common import column
 from reportloom.session import may_broadcast, scratch_table, staged
 
+# Computes rows into a table, and returns that table.
+Hold = Callable[[DataFrame], DataFrame]
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -46,15 +49,15 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_space(spark: SparkSession) -> Iterator[Hold]:
     """A function like :func:`stored`, whose tables are removed again when the block ends."""
     with freeing_shuffles(spark), ExitStack() as tables:
         yield lambda rows: tables.enter_context(scratch_table(rows))
 
 
-def numbered(rows: DataFrame) -> DataFrame:
+def numbered(rows: DataFrame, hold: Hold = stored) -> DataFrame:
     """Store ``rows`` with a unique ``row`` number. Once stored, the numbers survive any task's retry."""
-    return stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    return hold(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def small_side(rows: DataFrame) -> DataFrame:
