@@ -58,7 +58,8 @@ def read_landing(
 ) -> Landed:
     """One report's stored pages, for one subsidiary if it takes one. No other folder is read."""
     scope = F.lit((subsidiary or DEFAULT_SUBSIDIARY) if catalog[report].takes_subsidiary else "")
-    pages = store.read(LANDING.name).where((F.col("scope_folder") == _folder_of(scope)) & (F.col("scope") == scope))
+    in_folder = (F.col("report") == report) & (F.col("scope_folder") == _folder_of(scope))
+    pages = store.read(LANDING.name, in_folder).where(F.col("scope") == scope)
     return Landed(pages.drop("scope", "scope_folder"), catalog).only(report)
 
 
