@@ -124,7 +124,9 @@ def _per_word(numbers: pa.Array) -> np.ndarray:
 def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words have a feature that is far more frequent in toxic texts, beyond what chance explains.
 
-    A word counts once per text. The likelihood ratio must exceed the number of features that are tested.
+    A word counts once per text. The likelihood ratio must exceed the number of features that are tested. As a toxic
+    text is known to hold a toxic word, its likeliest one need only exceed the number of its own words, which a
+    handful of labels can achieve.
     """
     size = len(words.vocabulary)
     text, word = np.divmod(pd.unique(owners_of(words.bounds) * size + words.codes), max(size, 1))
@@ -138,9 +140,15 @@ def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndar
     )
     both = np.maximum(in_toxic + in_clean, 1)
     log_ratio = sum(n * np.log(np.maximum(n, 1) / (both * p)) for n, p in ((in_toxic, share), (in_clean, 1 - share)))
-    is_cue = (in_toxic / share >= _MIN_ENRICHMENT * in_clean / (1 - share)) & (log_ratio >= math.log(len(both)))
-    is_cue[0] = False
-    return is_cue[features + 1].any(axis=0)
+    is_enriched = in_toxic / share >= _MIN_ENRICHMENT * in_clean / (1 - share)
+    strength = np.where(features >= 0, (log_ratio * is_enriched)[features + 1], 0).max(axis=0)
+    is_cue = strength >= math.log(len(both))
+
+    text, word = text[is_toxic], word[is_toxic]
+    to_match = np.log(np.bincount(text).clip(2))
+    np.maximum.at(to_match, text, strength[word])
+    is_cue[word[strength[word] == to_match[text]]] = True
+    return is_cue
 
 
 def _evidence(posterior: Posterior, bounds: np.ndarray) -> np.ndarray:

@@ -2,12 +2,14 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from reportloom.llm import jobs
 from reportloom.llm.crf import Field, fit_field
 from reportloom.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
+from reportloom.llm.toxicity_model import ToxicityModel
 from tests.llm.corpus import frame, odd_rows, prose, tuples
 
 # Made up for the tests.
@@ -68,6 +70,13 @@ def test_held_out_texts_get_their_scores_and_offsets(spark, model):
     assert tuples(survivors, "doc_id", "text") == tuples(row[:2] for row in clean)
 
 
+def test_an_insult_is_learnt_from_three_texts():
+    texts = [f"{prose(number, 60)} {'quüx' * (number < 3)}" for number in range(36)]
+    model = ToxicityModel.fit(pa.array(texts), np.arange(36) < 3, np.ones(36))
+    toxic, clean = model.tag(pa.array([f"quüx {prose(100, 60)}", prose(100, 60)])).to_pylist()
+    assert clean["score"] < THRESHOLD <= toxic["score"] and toxic["spans"] == [{"start": 0, "end": 4}]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untaught = train_toxicity(frame(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(frame(spark, []), untaught).collect() == []
