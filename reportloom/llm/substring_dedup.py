@@ -158,7 +158,14 @@ def _spans(repeated: DataFrame, min_words: int) -> DataFrame:
 
 
 def _without_spans() -> Column:
+    """Only texts with spans go to Python. Spark's ``substring`` would count from the start again for every span."""
+
+    @F.arrow_udf("string")
+    def remains(texts: pa.Array, firsts: pa.Array, stops: pa.Array) -> pa.Array:
+        cuts = (map(slice, *ends) for ends in zip(firsts.to_pylist(), stops.to_pylist()))
+        joined = (text and "".join(text[cut] for cut in own) for text, own in zip(texts.to_pylist(), cuts))
+        return pa.array(joined, pa.string())
+
     text, spans = F.col("text"), F.col("spans")
-    firsts, lasts = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    remains = F.zip_with(firsts, lasts, lambda first, last: F.substring(text, first + 1, last - first))
-    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(remains, ""))
+    firsts, stops = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text))
+    return F.coalesce(remains(F.when(F.size(spans) > 0, text), firsts, stops), text)

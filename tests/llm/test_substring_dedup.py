@@ -63,6 +63,14 @@ def test_odd_rows_in_any_partitioning(spark):
     assert next(row.text for row in result if row.doc_id == 22).startswith(passage)
 
 
+def test_a_very_long_text_with_thousands_of_passages(spark):
+    passage = prose("refrain", 60)
+    text = " ".join(f"{passage} {' '.join(f'é{number}x{word}' for word in range(12))}" for number in range(20_000))
+    (row,) = remove_repeated_passages(frame(spark, [(1, text)])).collect()
+    assert len(row.spans) == 19_999 and row.removed_chars == len(text) - len(row.text)
+    assert row.text.count(passage) == 1 and row.text.count("x") == 12 * 20_000
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
