@@ -1,15 +1,16 @@
 """Exact deduplication, by merging sorted runs of digests up a tree of partitions.
 
 Each partition sorts its digests into runs. In every round, ``fan_in`` neighbouring partitions send their runs to
-one of them, as in a binomial reduction, and a multiway merge leaves one entry per text with its smallest id. The
-digests are cut into ranges with a tree each, so no task ever holds them all, and however many copies a text has,
-a merge sees at most one entry for it per run.
+one of them, as in a binomial reduction, and a multiway merge leaves one entry per text with its smallest id. As the
+holders grow fewer, their digests are cut into more ranges with a merge each. So every round has about as many
+merges, of about the same size, and no task ever holds all digests. However many copies a text has, a merge sees at
+most one entry for it per run.
 """
 
 import heapq
 import math
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -59,24 +60,32 @@ def merge_runs(runs: Iterable[Iterable[Entry]]) -> Iterator[Entry]:
         yield (*smallest, count + sum(entry[-1] for entry in equal))
 
 
+def ranges_by_round(digests: int, holders: int, most_held: int, fan_in: int, digests_per_range: int) -> list[int]:
+    """Into how many ranges each round cuts the digests, if none of the first ``holders`` has over ``most_held``."""
+    ranges: list[int] = []
+    while not ranges or holders > 1:
+        holders, most_held = math.ceil(holders / fan_in), min(most_held * fan_in, digests)
+        ranges.append(math.ceil(most_held / digests_per_range))
+    return ranges
+
+
 def _verdicts(documents: DataFrame, id_col: str, text_col: str, fan_in: int, digests_per_range: int) -> DataFrame:
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     digests = numbered(_fingerprints(documents, id_col, text_col))
-    count, last_holder = digests.agg(F.count("*"), F.max("holder")).first()
-    ranges = max(math.ceil(count / digests_per_range), documents.sparkSession.sparkContext.defaultParallelism)
+    extent = digests.groupBy("holder").count().agg(F.sum("count"), F.max("holder") + 1, F.max("count")).first()
+    count, holders, most_held = (number or 1 for number in extent)
+    per_core = math.ceil(count / documents.sparkSession.sparkContext.defaultParallelism)
+    first_ranges, *later_ranges = ranges_by_round(count, holders, most_held, fan_in, min(digests_per_range, per_core))
 
     doc_id = F.col("key.doc_id")
     entries = digests.select("holder", "fingerprint", doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), "row", F.lit(1))
     runs = entries.toDF("holder", "fingerprint", "no_id", "id", "row", "count").mapInArrow(
-        partial(_sorted_runs, ranges=ranges), _RUNS
+        partial(_sorted_runs, ranges=first_ranges), _RUNS
     )
-    while True:
+    for next_ranges in (*later_ranges, 1):
         sent = runs.withColumn("holder", quotient(F.col("holder"), fan_in))
-        runs = sent.groupBy("digest_range", "holder").applyInArrow(_merged, _RUNS)
-        last_holder = (last_holder or 0) // fan_in
-        if not last_holder:
-            break
+        runs = sent.groupBy("digest_range", "holder").applyInArrow(_merging_into(next_ranges), _RUNS)
 
     groups = runs.mapInArrow(_unpacked, ", ".join(map(" ".join, _GROUPS.items())))
     return digests.join(groups, "fingerprint").select(
@@ -99,24 +108,24 @@ def _fingerprints(documents: DataFrame, id_col: str, text_col: str) -> DataFrame
 
 
 def _sorted_runs(batches: Iterable[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    def place(row: tuple) -> tuple[int, int]:
-        holder, fingerprint, *_ = row
-        return int.from_bytes(fingerprint[:8], "big") * ranges >> 64, holder
-
-    for batch in filter(len, batches):
+    for batch in batches:
         rows = sorted(zip(*(values.to_pylist() for values in batch.columns)))
-        runs = [_run_row(*where, [(row[1:] for row in run)]) for where, run in groupby(rows, place)]
-        yield pa.RecordBatch.from_pylist(runs)
+        for holder, own in groupby(rows, itemgetter(0)):
+            yield from _cut(merge_runs([(row[1:] for row in own)]), holder, ranges).to_batches()
+
 
+def _merging_into(ranges: int) -> Callable[[pa.Table], pa.Table]:
+    def merge(runs: pa.Table) -> pa.Table:
+        return _cut(merge_runs(map(_entries, runs["run"].to_pylist())), runs["holder"][0].as_py(), ranges)
 
-def _merged(place: tuple, runs: pa.Table) -> pa.Table:
-    digest_range, holder = (part.as_py() for part in place)
-    return pa.Table.from_pylist([_run_row(digest_range, holder, map(_entries, runs["run"].to_pylist()))])
+    return merge
 
 
-def _run_row(digest_range: int, holder: int, runs: Iterable[Iterable[Entry]]) -> dict:
-    run = b"".join(struct.pack(_ENTRY, *entry) for entry in merge_runs(runs))
-    return {"digest_range": digest_range, "holder": holder, "run": run}
+def _cut(run: Iterable[Entry], holder: int, ranges: int) -> pa.Table:
+    """A sorted run as one row for each of the equal ranges of digests that it touches."""
+    parts = groupby(run, lambda entry: int.from_bytes(entry[0][:8], "big") * ranges >> 64)
+    packed = {number: b"".join(struct.pack(_ENTRY, *entry) for entry in part) for number, part in parts}
+    return pa.table({"digest_range": list(packed), "holder": [holder] * len(packed), "run": list(packed.values())})
 
 
 def _entries(run: bytes) -> Iterator[Entry]:

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import defaultdict
 from hashlib import sha256
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportloom.llm import jobs, jobs_sql
-from reportloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from reportloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, ranges_by_round
 from tests.compare import assert_rows, sql_rows
 from tests.llm.corpus import frame, odd_rows, smallest, tuples
 
@@ -38,6 +39,13 @@ def test_a_deep_tree_over_many_ranges_with_one_very_common_text(spark):
     assert tuples(result.collect()) == brute_force(rows)
 
 
+def test_merges_are_neither_huge_nor_tiny_in_any_round_over_billions_of_digests():
+    holders, held = 800_000, 60_000
+    rounds = ranges_by_round(holders * held, holders, held, fan_in=8, digests_per_range=200_000)
+    merges = [math.ceil(holders / 8**number) * ranges for number, ranges in enumerate(rounds, 1)]
+    assert len(merges) == 7 and all(100_000 <= holders * held / count <= 200_000 for count in merges)
+
+
 def test_texts_whose_digests_collide_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(F, "sha2", lambda *_: F.lit("00" * 32))
     result = exact_duplicates(frame(spark, [(1, "ab"), (2, "cd"), (3, "ab")]))
