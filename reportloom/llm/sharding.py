@@ -38,14 +38,14 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
     totals = parts.groupBy("part").agg(F.sum("size").alias("bytes"))
     before = F.sum("bytes").over(Window.orderBy("part")) - F.col("bytes")
     offsets = stored(totals.select("part", "bytes", before.alias("offset")))
-    total = offsets.agg(F.sum("bytes")).first()[0] or 1
+    total, tasks = (number or 1 for number in offsets.agg(F.sum("bytes"), F.max("part") + 1).first())
 
     in_part = Window.partitionBy("part").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0)
     twice_the_middle = 2 * (F.col("offset") + F.sum("size").over(in_part)) - F.col("size")
     shard = quotient(twice_the_middle.cast("decimal(20,0)") * shards, 2 * total).cast("int")
-    placed = parts.join(F.broadcast(offsets), "part").select(
-        "row", "part", shard.alias("shard"), F.count("*").over(in_part).alias("rank")
-    )
+    # Hashing would lose the parts' order, and give some tasks several parts and others none.
+    one_each = parts.repartitionById(tasks, "part").join(F.broadcast(offsets), "part")
+    placed = one_each.select("row", "part", shard.alias("shard"), F.count("*").over(in_part).alias("rank"))
 
     # One row per partition, and one more per cut.
     pieces = placed.groupBy("part", "shard").agg(F.count("*").alias("rows"), F.max("rank").alias("last_rank"))

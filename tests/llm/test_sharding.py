@@ -29,7 +29,7 @@ def test_rows_go_where_their_middle_falls(spark, with_settings, rows):
     documents = frame(spark, rows, clashing=("row", "size", "part", "slot", "a.b"))
     placed = assign_shards(documents, 5, size_in_bytes("text"), ["doc_id", "text"])
     assert placed.columns == [*documents.columns, "shard"]
-    assert tuples(placed, "doc_id", "text", "shard", "slot") == tuples(brute_force(rows, 5))
+    assert placed.select("doc_id", "text", "shard", "slot").collect() == list(brute_force(rows, 5))
 
 
 def test_written_shards_hold_every_document_once(spark, tmp_path):
