@@ -5,6 +5,7 @@ each coded member; allowing for that member's known coding error, they rule out
 enough, and the exact cosine decides the rest. A pair is missed only if neither probes the other's list.
 
 Long lists are cut into tiles of bounded size. A tile returns counts of links and a spanning forest, never pairs.
+Where a list is long because of a crowd of near copies, those form a clique, and meet only the vectors outside it.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from reportloom.functions.common import aliased, column
 from reportloom.llm.arrays import to_matrix, to_rows
 from reportloom.llm.components import connected_components, smallest_connected, with_roots, with_smallest_ids
+from reportloom.llm.embedding_cliques import find_cliques
 from reportloom.llm.product_quantizer import ProductQuantizer, cosines
 from reportloom.llm.rows import all_blocks, blocks_for, numbered, stored
 
@@ -31,7 +33,11 @@ VECTORS_PER_BLOCK = 1024
 _VECTORS_AT_ONCE = 1024
 # Covers the rounding of distances that are summed in single precision.
 _DISTANCE_SLACK = 5e-3
+# Vectors this many times the longest link apart may still be of one crowd, which must not be split over many lists.
+_CROWD_WIDTH = 1.5
 _FOUND = "node long, other long, links long"
+# Vectors meet only within one of these.
+_CELL = ["group", "dims", "list"]
 
 
 def embedding_near_duplicates(
@@ -69,8 +75,9 @@ def embedding_near_duplicates(
     if total:
         lot = F.xxhash64("digest")
         thinning = max(total // max(max_sample, _VECTORS_AT_ONCE), 1)
-        sample = nodes.where(F.pmod(lot, thinning) == 0).orderBy(lot).limit(max_sample)
-        index = ProductQuantizer.fit(sample.select("vector").toArrow()["vector"], largest_group // vectors_per_list)
+        sample = nodes.where(F.pmod(lot, thinning) == 0).orderBy(lot).limit(max_sample).select("vector").toArrow()
+        crowd_width = _CROWD_WIDTH * _distance_at(threshold)
+        index = ProductQuantizer.fit(sample["vector"], largest_group // vectors_per_list, crowd_width)
         found = stored(_search(nodes.drop("digest"), index, threshold, probes, vectors_per_block))
     else:
         found = vectors.sparkSession.createDataFrame([], _FOUND)
@@ -85,6 +92,10 @@ def embedding_near_duplicates(
     return named.select("vec_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id", "kept")
 
 
+def _distance_at(cosine: float) -> float:
+    return math.sqrt(2 - 2 * cosine)
+
+
 def _is_usable(vector: Column) -> Column:
     # NaN is above infinity, and a null component makes the result null.
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
@@ -93,27 +104,62 @@ def _is_usable(vector: Column) -> Column:
 def _search(nodes: DataFrame, index: ProductQuantizer, threshold: float, probes: int, block_size: int) -> DataFrame:
     schema = f"{nodes.schema.toDDL()}, lists array<long>, codes array<byte>, error float"
     coded = stored(nodes.mapInArrow(partial(_code, index=index, probes=probes), schema))
+    cliques = _cliques_in_long_lists(_visits(coded), threshold, block_size)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(tile, index, threshold)
+
+    tiles = _tiles(_visits(coded.join(cliques.drop("links"), "node", "left")), block_size)
+    return tiles.groupBy(*_CELL, "member_block", "query_block").applyInArrow(compare, _FOUND).union(cliques)
 
-    # A vector asks in every list that it probes, and is a member of the first.
+
+def _visits(coded: DataFrame) -> DataFrame:
+    """A vector asks in every ``list`` that it probes, and is a member of the first, its home."""
     visits = coded.select("*", F.size("vector").alias("dims"), F.posexplode("lists").alias("probe", "list"))
-    cell, is_home = ["group", "dims", "list"], F.col("probe") == 0
-    sizes = visits.groupBy(*cell).agg(
-        blocks_for(F.count_if(is_home), block_size).alias("member_blocks"),
-        blocks_for(F.count("*"), block_size).alias("query_blocks"),
-    )
-    visits = visits.join(stored(sizes.where(F.col("member_blocks") > 0)), cell)
+    return visits.withColumn("is_home", F.col("probe") == 0).drop("probe")
 
-    def in_tiles(rows: DataFrame, role: str, other_role: str) -> DataFrame:
-        own = {f"{role}_block": F.pmod(F.hash("node"), F.col(f"{role}_blocks")), "is_member": F.lit(role == "member")}
-        return rows.withColumns(own).withColumn(f"{other_role}_block", F.explode(all_blocks(f"{other_role}_blocks")))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, index, threshold)
+def _cliques_in_long_lists(visits: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """A list of several blocks is taken for a crowd, of which its first block is typical."""
+    blocks = blocks_for(F.count("*"), block_size).alias("blocks")
+    lengths = visits.where("is_home").groupBy(_CELL).agg(F.min("node").alias("crowd"), blocks)
+    long_lists = stored(lengths.where("blocks > 1"))
+    if long_lists.isEmpty():
+        return visits.selectExpr("node", "node AS clique", "0L AS links").limit(0)
+    typical = F.col("is_home") & (_block_among(F.col("blocks")) == 0)
+    return find_cliques(visits.join(long_lists, _CELL), typical, threshold)
+
 
-    queries = in_tiles(visits.drop("codes").withColumn("lists", F.slice("lists", 1, 1)), "query", "member")
-    tiles = in_tiles(visits.where(is_home), "member", "query").unionByName(queries, allowMissingColumns=True)
-    needed = tiles.drop("probe", "member_blocks", "query_blocks")
-    return needed.groupBy(*cell, "member_block", "query_block").applyInArrow(compare, _FOUND)
+def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
+    """Each block of a list's members beside each block of its queries, unless both are of its largest clique.
+
+    That clique, the list's core, has blocks of its own, which are numbered after the others.
+    """
+    parts = visits.groupBy(*_CELL, "clique").agg(F.count("*").alias("query"), F.count_if("is_home").alias("member"))
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("query", "member", "clique")))
+    layout = {"core": core["clique"]}
+    for role in ("member", "query"):
+        layout[f"{role}_core_blocks"] = blocks_for(F.zeroifnull(core[role]), block_size)
+        layout[f"{role}_blocks"] = blocks_for(F.sum(role) - F.zeroifnull(core[role]), block_size)
+    visits = visits.join(stored(parts.groupBy(_CELL).agg(*aliased(layout))), _CELL)
+    in_core = F.col("clique") == F.col("core")
+
+    def in_tiles(rows: DataFrame, role: str, other: str, *needed: Column | str) -> DataFrame:
+        blocks, core_blocks = F.col(f"{role}_blocks"), F.col(f"{role}_core_blocks")
+        block = F.when(in_core, blocks + _block_among(core_blocks)).otherwise(_block_among(blocks))
+        to_meet = F.col(f"{other}_blocks") + F.when(in_core, 0).otherwise(F.col(f"{other}_core_blocks"))
+        tile = {f"{role}_block": block, f"{other}_block": F.explode(all_blocks("to_meet"))}
+        own = {"is_member": F.lit(role == "member"), "clique": F.coalesce("clique", "node")}
+        meeting = rows.withColumn("to_meet", to_meet).where("to_meet > 0")
+        return meeting.select(*_CELL, *aliased(tile | own), "node", "copies", "vector", *needed)
+
+    members = in_tiles(visits.where("is_home"), "member", "query", "lists", "codes", "error")
+    queries = in_tiles(visits, "query", "member", F.slice("lists", 1, 1).alias("lists"))
+    return members.unionByName(queries, allowMissingColumns=True)
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.hash("node"), blocks)
 
 
 def _code(batches: Iterable[pa.RecordBatch], index: ProductQuantizer, probes: int) -> Iterator[pa.RecordBatch]:
@@ -128,24 +174,28 @@ def _code(batches: Iterable[pa.RecordBatch], index: ProductQuantizer, probes: in
 
 
 def _compare(tile: pa.Table, index: ProductQuantizer, threshold: float) -> pa.Table:
-    """For each ``node`` with links in the tile: an ``other`` that they lead to, and how many rows they reach."""
+    """For each of the tile's rows with links: its ``node``, an ``other`` that they lead to, and the rows reached."""
     members, queries = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
+    if not (members and queries and (is_candidate := _candidates(members, queries, index, threshold)).any()):
+        return pa.table(dict.fromkeys(("node", "other", "links"), pa.array([], pa.int64())))
+    rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
+    members, queries = members.filter(rows), queries.filter(columns)
     member_nodes, query_nodes = np.asarray(members["node"]), np.asarray(queries["node"])
 
-    residuals = index.residuals(index.points(queries["vector"]), np.asarray(queries["list"]))
-    reach = math.sqrt(2 - 2 * threshold) + np.asarray(members["error"]) + _DISTANCE_SLACK
-    member, query = np.nonzero(index.asymmetric_distances(residuals, to_matrix(members["codes"])) <= reach[:, None])
-
     # Two vectors that probe each other's lists meet twice; the meeting at which the smaller one asks counts.
-    is_mutual = (to_matrix(members["lists"])[member] == to_matrix(queries["lists"])[query]).any(axis=1)
-    counts = ~is_mutual | (query_nodes[query] < member_nodes[member])
-    member, query = member[counts], query[counts]
-
-    (rows, row), (columns, col) = (np.unique(side, return_inverse=True) for side in (member, query))
-    is_link = cosines(to_matrix(members["vector"])[rows], to_matrix(queries["vector"])[columns])[row, col] >= threshold
-    member, query = member[is_link], query[is_link]
-
-    nodes, ends = np.unique(np.concatenate([member_nodes[member], query_nodes[query]]), return_inverse=True)
-    reached = np.concatenate([np.asarray(queries["copies"])[query], np.asarray(members["copies"])[member]])
-    others = nodes[smallest_connected(len(nodes), *ends.reshape(2, -1))]
-    return pa.table({"node": nodes, "other": others, "links": np.bincount(ends, reached).astype(np.int64)})
+    is_mutual = (to_matrix(members["lists"])[:, :, None] == to_matrix(queries["lists"]).T).any(axis=1)
+    counts = is_candidate[rows][:, columns] & (~is_mutual | (query_nodes < member_nodes[:, None]))
+    is_link = counts & (cosines(to_matrix(members["vector"]), to_matrix(queries["vector"])) >= threshold)
+
+    nodes, (member, query) = np.concatenate([member_nodes, query_nodes]), np.nonzero(is_link)
+    others = nodes[smallest_connected(len(nodes), member, len(members) + query)]
+    links = np.concatenate([is_link @ np.asarray(queries["copies"]), np.asarray(members["copies"]) @ is_link])
+    return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)
+
+
+def _candidates(members: pa.Table, queries: pa.Table, index: ProductQuantizer, threshold: float) -> np.ndarray:
+    """Which members (rows) may, by their codes, be close enough to which queries (columns) of another clique."""
+    residuals = index.residuals(index.points(queries["vector"]), np.asarray(queries["list"]))
+    reach = _distance_at(threshold) + np.asarray(members["error"]) + _DISTANCE_SLACK
+    in_reach = index.asymmetric_distances(residuals, to_matrix(members["codes"])) <= reach[:, None]
+    return in_reach & (np.asarray(members["clique"])[:, None] != np.asarray(queries["clique"]))

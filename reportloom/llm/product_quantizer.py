@@ -29,15 +29,20 @@ class ProductQuantizer:
     fine: np.ndarray
 
     @classmethod
-    def fit(cls, sample: pa.ChunkedArray, lists: int) -> "ProductQuantizer":
-        """Train about ``lists`` lists, as far as the sample of finite, non-zero vectors allows."""
+    def fit(cls, sample: pa.ChunkedArray, lists: int, apart: float) -> "ProductQuantizer":
+        """Train about ``lists`` lists, as far as the shuffled sample of finite, non-zero vectors allows.
+
+        The lists start from points over ``apart`` from each other. Else a crowd of near copies would get lists in
+        proportion to its size, far more than its members can probe to find each other.
+        """
         step = 2 * SUBSPACE_DIMS
         points = _unit_points(sample, step * math.ceil(np.median(np.diff(from_lists(sample)[1])) / step))
         per_half = max(1, min(math.ceil(math.sqrt(lists)), len(points) // _POINTS_PER_CENTROID))
-        coarse = np.stack([_kmeans(half, per_half) for half in np.hsplit(points, 2)])
+        starts = _spread(points, per_half, apart)
+        coarse = np.stack(list(map(_kmeans, np.hsplit(points, 2), np.hsplit(starts, 2))))
         residuals = points - _decoded(_encoded(points, coarse), coarse)
         subspaces = np.hsplit(residuals, points.shape[1] // SUBSPACE_DIMS)
-        return cls(coarse, np.stack([_kmeans(subspace, CODES_PER_SUBSPACE) for subspace in subspaces]))
+        return cls(coarse, np.stack([_kmeans(subspace, subspace[:CODES_PER_SUBSPACE]) for subspace in subspaces]))
 
     def points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return _unit_points(vectors, 2 * self.coarse.shape[2])
@@ -73,6 +78,14 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Finite, non-zero vectors scaled to length 1, as a ragged array in double precision."""
+    values, bounds = from_lists(vectors)
+    owners = owners_of(bounds)
+    values = _tamed(values.astype(np.float64), np.maximum.reduceat(np.abs(values), bounds[:-1])[owners])
+    return values / np.sqrt(sums_of(values**2, bounds))[owners], bounds
+
+
 def _tamed(values: np.ndarray, largest: np.ndarray) -> np.ndarray:
     """Scaled by a power of two, which loses no digit, so that squares neither overflow nor vanish."""
     return np.ldexp(values, -np.frexp(largest)[1])
@@ -80,10 +93,8 @@ def _tamed(values: np.ndarray, largest: np.ndarray) -> np.ndarray:
 
 def _unit_points(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     """Unit vectors, padded or cut to ``dims``. Cutting only shortens distances, and so loses no candidate."""
-    values, bounds = from_lists(vectors)
+    values, bounds = unit_vectors(vectors)
     owners = owners_of(bounds)
-    values = _tamed(values.astype(np.float64), np.maximum.reduceat(np.abs(values), bounds[:-1])[owners])
-    values /= np.sqrt(sums_of(values**2, bounds))[owners]
     places = np.arange(len(values)) - bounds[owners]
     points, fits = np.zeros((len(vectors), dims), np.float32), places < dims
     points[owners[fits], places[fits]] = values[fits]
@@ -107,9 +118,20 @@ def _decoded(codes: np.ndarray, books: np.ndarray) -> np.ndarray:
     return books[np.arange(len(books)), codes].reshape(len(codes), -1)
 
 
-def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    """Lloyd's algorithm, started from the first of the points, which come in random order."""
-    centroids = points[:count].copy()
+def _spread(points: np.ndarray, count: int, apart: float) -> np.ndarray:
+    """Up to ``count`` of the first points, leaving out those within ``apart`` of one that is taken."""
+    taken = points[:1]
+    for point in points[1:]:
+        if len(taken) == count:
+            break
+        if np.linalg.norm(taken - point, axis=1).min() > apart:
+            taken = np.vstack([taken, point])
+    return taken
+
+
+def _kmeans(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm."""
+    centroids = starts.copy()
     for _ in range(_KMEANS_ROUNDS):
         nearest = _nearest(points, centroids)
         sizes = np.bincount(nearest, minlength=len(centroids))

@@ -53,6 +53,17 @@ def test_a_crowd_across_many_tiles_is_counted_once(spark):
     assert tuples(result.collect()) == brute_force(rows)
 
 
+@pytest.mark.parametrize("closeness", [0.999, 0.992], ids=["tight", "loose"])
+def test_a_crowd_with_a_third_of_all_vectors_loses_no_link(spark, closeness):
+    chance = np.random.default_rng(3)
+    cosines = np.vstack([np.full((1400, 1), closeness), chance.uniform(0.97, 0.99, (100, 1))])
+    crowd = at_cosine(chance, np.tile(chance.normal(size=64), (1500, 1)), cosines)
+    vectors = np.vstack([crowd, crowd[:3].repeat(2, axis=0), chance.normal(size=(3000, 64))]).tolist()
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+    result = embedding_near_duplicates(frame(spark, rows), vectors_per_list=2, vectors_per_block=200)
+    assert tuples(result.collect()) == brute_force(rows)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(1, [3.0, 4.0], 0), (1, [3.0, 4.0], 0), (2, [3e300, 4e300], 0), (None, [3e-300, 4e-300], 0)]
