@@ -116,7 +116,7 @@ class Store:
         if not _LOAD_FOLDER.fullmatch(folder):
             raise ValueError(f"a load name may hold letters, digits, '_', '.' and '-', unlike {name!r}")
         load = Load(self.spark, f"{self.root}/{folder}", name, covers_from=0 if name == FULL else number)
-        self._listing = begun
+        self._listing = [*begun, (number, name)]
         try:
             yield load
         finally:
@@ -188,6 +188,8 @@ class Store:
 
     def _begun(self) -> list[tuple[int, str]]:
         """The number and name of every load folder, oldest first."""
+        if self._listing:
+            return self._listing
         folders = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.names()))
         return sorted((int(folder[1]), folder[2]) for folder in folders)
 

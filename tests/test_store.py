@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from reportloom.folders import Folder
 from reportloom.sinks import store as store_module
 from reportloom.sinks.formats import FILE, LINE, Table
 from reportloom.sinks.store import Store, with_deletes
@@ -35,6 +36,17 @@ def test_publishing_replaces_all_tables_and_deletes_nothing(store, pairs):
     assert store.obsolete_paths() == [str(Path(first).parent)]
 
 
+def test_reads_during_a_load_do_not_list_the_folder_again(store, pairs, monkeypatch):
+    store.publish({PLAIN: pairs((1, "a"))})
+    listings, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.append(folder) or names(folder))
+    with store.load("more") as load:
+        assert store.table_names() == ["plain"] and not store.has_load("more")
+        load.write({PLAIN: store.read("plain")})
+    assert len(listings) == 1
+    assert rows_of(store.read("plain")) == [(1, "a"), (1, "a")]
+
+
 def test_a_stopped_load_is_invisible_and_can_be_repeated(spark, store, pairs, stopping_at):
     store.publish({PLAIN: pairs((1, "a"))})
     with stopping_at("more"), store.load("more") as load:
