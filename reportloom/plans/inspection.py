@@ -11,7 +11,7 @@ from reportloom.operators import envelope, faults, paging, records
 from reportloom.operators.envelope import Unwrapping, if_unwrappable
 from reportloom.operators.faults import VERDICT
 from reportloom.operators.landed import Landed
-from reportloom.session import cached
+from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table
 from reportloom.sinks.report_tables import ERRORS
 from reportloom.sinks.store import Store
@@ -43,15 +43,12 @@ def collect_errors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Split the runs: ``errors`` gets each failed run's first fault, ``good_responses`` the pages of the others.
 
     Returns the errors: the page at fault, its ``code``, upstream's own words as ``detail``, and a readable message.
+    Only the runs' outcomes are kept between the two writes; good replies are copied from the input, undecoded.
     """
-    landed = read_landed(spark, data_dir).counted()
-    with cached(landed.pages().select(*landed.responses.columns, "scope", *VERDICT)) as pages:
-        store = Store(spark, out_dir).publish(
-            {
-                ERRORS: faults.collect_errors(paging.run_outcomes(pages, landed.catalog)),
-                GOOD_RESPONSES: paging.good_stored_pages(pages, landed.catalog).select(landed.responses.columns),
-            }
-        )
+    landed = read_landed(spark, data_dir)
+    runs = checkpointed(landed.runs())
+    good = landed.pages_of(runs.where(F.isnull("code"))).select(landed.responses.columns)
+    store = Store(spark, out_dir).publish({ERRORS: faults.collect_errors(runs), GOOD_RESPONSES: good})
     return store.read(ERRORS.name).drop("tenant_id")
 
 

@@ -131,6 +131,18 @@ def test_jobs_of_several_steps_parse_each_reply_once(spark, sample, tmp_path, mo
     assert sum(rows._jdf.queryExecution().analyzed().toString().count("parse_json(") for rows in computed) == loads
 
 
+def test_splitting_off_the_errors_neither_caches_nor_decodes_the_good_replies(spark, odd, monkeypatch):
+    plans, publish = [], Store.publish
+
+    def explained(store, outputs):
+        plans.extend(map(plan_of, outputs.values()))
+        return publish(store, outputs)
+
+    monkeypatch.setattr(Store, "publish", explained)
+    inspection.collect_errors(spark, odd.folder)
+    assert len(plans) == 2 and not re.search("InMemoryTableScan|parseJson", " ".join(plans))
+
+
 def test_reading_a_keyed_table_shuffles_only_the_keys_of_newer_loads(spark, tmp_path):
     store, table = Store(spark, tmp_path), Table("t", key=("id",))
     for rows in (1000, 10, 5):
