@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, by a self-join over a product-quantised inverted index.
 
-Every distinct vector is filed in its nearest list and probes its few nearest. Table lookups give its distance to
-each coded member; allowing for that member's known coding error, they rule out only pairs that cannot be close
-enough, and the exact cosine decides the rest. A pair is missed only if neither probes the other's list.
+Every distinct vector is filed in its nearest list, and probes every list whose border with that one is within half
+the longest link, however many those are. So of two linked vectors, at least one probes the other's list. Table
+lookups give its distance to each coded member; allowing for that member's known coding error, they rule out only
+pairs that cannot be close enough, and the exact cosine decides the rest. No link is missed.
 
 Long lists are cut into tiles of bounded size. A tile returns counts of links and a spanning forest, never pairs.
 Where a list is long because of a crowd of near copies, those form a clique, and meet only the vectors outside it.
@@ -19,18 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import aliased, column
-from reportloom.llm.arrays import to_matrix, to_rows
+from reportloom.llm.arrays import to_lists, to_matrix, to_rows
 from reportloom.llm.components import connected_components, smallest_connected, with_roots, with_smallest_ids
 from reportloom.llm.embedding_cliques import find_cliques
 from reportloom.llm.product_quantizer import ProductQuantizer, cosines
 from reportloom.llm.rows import all_blocks, blocks_for, numbered, stored
 
-PROBES = 8
 MAX_SAMPLE = 16_384
 VECTORS_PER_LIST = 128
 VECTORS_PER_BLOCK = 1024
 
 _VECTORS_AT_ONCE = 1024
+# A vector may have to probe every list, so the more lists there are, the fewer vectors are coded together.
+_PROBES_AT_ONCE = 1 << 22
 # Covers the rounding of distances that are summed in single precision.
 _DISTANCE_SLACK = 5e-3
 # Vectors this many times the longest link apart may still be of one crowd, which must not be split over many lists.
@@ -46,7 +48,6 @@ def embedding_near_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     group_col: str | None = "label",
-    probes: int = PROBES,
     max_sample: int = MAX_SAMPLE,
     vectors_per_list: int = VECTORS_PER_LIST,
     vectors_per_block: int = VECTORS_PER_BLOCK,
@@ -78,7 +79,7 @@ def embedding_near_duplicates(
         sample = nodes.where(F.pmod(lot, thinning) == 0).orderBy(lot).limit(max_sample).select("vector").toArrow()
         crowd_width = _CROWD_WIDTH * _distance_at(threshold)
         index = ProductQuantizer.fit(sample["vector"], largest_group // vectors_per_list, crowd_width)
-        found = stored(_search(nodes.drop("digest"), index, threshold, probes, vectors_per_block))
+        found = stored(_search(nodes.drop("digest"), index, threshold, vectors_per_block))
     else:
         found = vectors.sparkSession.createDataFrame([], _FOUND)
 
@@ -101,9 +102,9 @@ def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _search(nodes: DataFrame, index: ProductQuantizer, threshold: float, probes: int, block_size: int) -> DataFrame:
-    schema = f"{nodes.schema.toDDL()}, lists array<long>, codes array<byte>, error float"
-    coded = stored(nodes.mapInArrow(partial(_code, index=index, probes=probes), schema))
+def _search(nodes: DataFrame, index: ProductQuantizer, threshold: float, block_size: int) -> DataFrame:
+    schema = f"{nodes.schema.toDDL()}, home long, lists array<long>, codes array<byte>, error float"
+    coded = stored(nodes.mapInArrow(partial(_code, index=index, threshold=threshold), schema))
     cliques = _cliques_in_long_lists(_visits(coded), threshold, block_size)
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -114,9 +115,9 @@ def _search(nodes: DataFrame, index: ProductQuantizer, threshold: float, probes:
 
 
 def _visits(coded: DataFrame) -> DataFrame:
-    """A vector asks in every ``list`` that it probes, and is a member of the first, its home."""
-    visits = coded.select("*", F.size("vector").alias("dims"), F.posexplode("lists").alias("probe", "list"))
-    return visits.withColumn("is_home", F.col("probe") == 0).drop("probe")
+    """A vector asks in every ``list`` that it probes, and is a member of one of them, its ``home``."""
+    visits = coded.select("*", F.size("vector").alias("dims"), F.explode("lists").alias("list"))
+    return visits.withColumn("is_home", F.col("list") == F.col("home")).drop("lists")
 
 
 def _cliques_in_long_lists(visits: DataFrame, threshold: float, block_size: int) -> DataFrame:
@@ -144,17 +145,17 @@ def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
     visits = visits.join(stored(parts.groupBy(_CELL).agg(*aliased(layout))), _CELL)
     in_core = F.col("clique") == F.col("core")
 
-    def in_tiles(rows: DataFrame, role: str, other: str, *needed: Column | str) -> DataFrame:
+    def in_tiles(rows: DataFrame, role: str, other: str, *needed: str) -> DataFrame:
         blocks, core_blocks = F.col(f"{role}_blocks"), F.col(f"{role}_core_blocks")
         block = F.when(in_core, blocks + _block_among(core_blocks)).otherwise(_block_among(blocks))
         to_meet = F.col(f"{other}_blocks") + F.when(in_core, 0).otherwise(F.col(f"{other}_core_blocks"))
         tile = {f"{role}_block": block, f"{other}_block": F.explode(all_blocks("to_meet"))}
         own = {"is_member": F.lit(role == "member"), "clique": F.coalesce("clique", "node")}
         meeting = rows.withColumn("to_meet", to_meet).where("to_meet > 0")
-        return meeting.select(*_CELL, *aliased(tile | own), "node", "copies", "vector", *needed)
+        return meeting.select(*_CELL, *aliased(tile | own), "node", "copies", "vector", "home", *needed)
 
-    members = in_tiles(visits.where("is_home"), "member", "query", "lists", "codes", "error")
-    queries = in_tiles(visits, "query", "member", F.slice("lists", 1, 1).alias("lists"))
+    members = in_tiles(visits.where("is_home"), "member", "query", "codes", "error")
+    queries = in_tiles(visits, "query", "member")
     return members.unionByName(queries, allowMissingColumns=True)
 
 
@@ -162,15 +163,16 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.hash("node"), blocks)
 
 
-def _code(batches: Iterable[pa.RecordBatch], index: ProductQuantizer, probes: int) -> Iterator[pa.RecordBatch]:
+def _code(batches: Iterable[pa.RecordBatch], index: ProductQuantizer, threshold: float) -> Iterator[pa.RecordBatch]:
+    at_once = min(math.ceil(_PROBES_AT_ONCE / index.list_count), _VECTORS_AT_ONCE)
     for batch in batches:
-        for start in range(0, len(batch), _VECTORS_AT_ONCE):
-            part = batch.slice(start, _VECTORS_AT_ONCE)
+        for start in range(0, len(batch), at_once):
+            part = batch.slice(start, at_once)
             points = index.points(part["vector"])
-            lists = index.nearest_lists(points, probes)
-            codes, errors = index.encode(index.residuals(points, lists[:, 0]))
-            names = [*part.schema.names, "lists", "codes", "error"]
-            yield pa.record_batch([*part.columns, to_rows(lists), to_rows(codes), pa.array(errors)], names)
+            homes, lists, bounds = index.lists_to_probe(points, _distance_at(threshold) + _DISTANCE_SLACK)
+            codes, errors = index.encode(index.residuals(points, homes))
+            added = [pa.array(homes), to_lists(lists, bounds), to_rows(codes), pa.array(errors)]
+            yield pa.record_batch([*part.columns, *added], [*part.schema.names, "home", "lists", "codes", "error"])
 
 
 def _compare(tile: pa.Table, index: ProductQuantizer, threshold: float) -> pa.Table:
@@ -182,9 +184,7 @@ def _compare(tile: pa.Table, index: ProductQuantizer, threshold: float) -> pa.Ta
     members, queries = members.filter(rows), queries.filter(columns)
     member_nodes, query_nodes = np.asarray(members["node"]), np.asarray(queries["node"])
 
-    # Two vectors that probe each other's lists meet twice; the meeting at which the smaller one asks counts.
-    is_mutual = (to_matrix(members["lists"])[:, :, None] == to_matrix(queries["lists"]).T).any(axis=1)
-    counts = is_candidate[rows][:, columns] & (~is_mutual | (query_nodes < member_nodes[:, None]))
+    counts = is_candidate[rows][:, columns] & _counts_here(members, queries, index)
     is_link = counts & (cosines(to_matrix(members["vector"]), to_matrix(queries["vector"])) >= threshold)
 
     nodes, (member, query) = np.concatenate([member_nodes, query_nodes]), np.nonzero(is_link)
@@ -193,6 +193,19 @@ def _compare(tile: pa.Table, index: ProductQuantizer, threshold: float) -> pa.Ta
     return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)
 
 
+def _counts_here(members: pa.Table, queries: pa.Table, index: ProductQuantizer) -> np.ndarray:
+    """Which members (rows) and queries (columns) are counted at this meeting, since a pair may meet twice.
+
+    The meeting that is sure to happen counts: the one nearer to the border between their homes asks, or else the
+    smaller node.
+    """
+    here, homes = np.asarray(members["home"]), np.asarray(queries["home"])
+    of_query = index.detours(index.points(queries["vector"]), homes, here[:1]).T
+    of_member = index.detours(index.points(members["vector"]), here, homes)
+    is_smaller = np.asarray(queries["node"]) < np.asarray(members["node"])[:, None]
+    return (of_query < of_member) | ((of_query == of_member) & is_smaller)
+
+
 def _candidates(members: pa.Table, queries: pa.Table, index: ProductQuantizer, threshold: float) -> np.ndarray:
     """Which members (rows) may, by their codes, be close enough to which queries (columns) of another clique."""
     residuals = index.residuals(index.points(queries["vector"]), np.asarray(queries["list"]))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from reportloom.llm.arrays import from_lists, owners_of, sums_of
+from reportloom.llm.arrays import bounds_of, from_lists, owners_of, sums_of
 
 SUBSPACE_DIMS = 4
 CODES_PER_SUBSPACE = 16
@@ -19,6 +19,8 @@ CODES_PER_SUBSPACE = 16
 _POINTS_PER_CENTROID = 8
 _KMEANS_ROUNDS = 8
 _POINTS_AT_ONCE = 2048
+# Sums of products of such multiples are exact in double precision, so all tasks get the same, in whatever order.
+_GRID = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class ProductQuantizer:
         """Train about ``lists`` lists, as far as the shuffled sample of finite, non-zero vectors allows.
 
         The lists start from points over ``apart`` from each other. Else a crowd of near copies would get lists in
-        proportion to its size, far more than its members can probe to find each other.
+        proportion to its size, and each of its members would have to probe them all.
         """
         step = 2 * SUBSPACE_DIMS
         points = _unit_points(sample, step * math.ceil(np.median(np.diff(from_lists(sample)[1])) / step))
@@ -47,17 +49,40 @@ class ProductQuantizer:
     def points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return _unit_points(vectors, 2 * self.coarse.shape[2])
 
-    def nearest_lists(self, points: np.ndarray, count: int) -> np.ndarray:
-        """For each point, up to ``count`` lists, nearest first."""
-        distances = [_squared_distances(half, book) for half, book in zip(np.hsplit(points, 2), self.coarse)]
-        upper, lower = (np.argsort(half, axis=1)[:, :count] for half in distances)
-        to_upper, to_lower = (np.take_along_axis(half, best, 1) for half, best in zip(distances, (upper, lower)))
-        sums = (to_upper[:, :, None] + to_lower[:, None, :]).reshape(len(points), -1)
-        lists = (upper[:, :, None] * self.coarse.shape[1] + lower[:, None, :]).reshape(len(points), -1)
-        return np.take_along_axis(lists, np.argsort(sums, axis=1)[:, :count], 1)
+    @property
+    def list_count(self) -> int:
+        return self.coarse.shape[1] ** 2
+
+    def lists_to_probe(self, points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each point's nearest list, its *home*, and the values and bounds of the lists it probes, that included.
+
+        A point probes a list if it is within half of ``reach`` of the plane midway between that and its home. Of two
+        points within ``reach``, on either side of such a plane, the one that is nearer to it always is.
+        """
+        nearest, detours, gaps = [], [], []
+        for half, book in zip(np.hsplit(_on_grid(points), 2), _on_grid(self.coarse)):
+            squares = _squared_distances(half, book)
+            nearest.append(squares.argmin(axis=1))
+            detours.append(squares - squares.min(axis=1, keepdims=True))
+            gaps.append(_squared_distances(book[nearest[-1]], book))
+
+        def in_reach(detour: np.ndarray, gap: np.ndarray) -> np.ndarray:
+            # The plane lies at a distance of detour / (2 * sqrt(gap)).
+            return detour**2 <= reach**2 * gap
+
+        point, upper = np.nonzero(in_reach(detours[0], gaps[0] + gaps[1].max(axis=1, keepdims=True)))
+        of_both_halves = (first[point, upper, None] + second[point] for first, second in (detours, gaps))
+        pair, lower = np.nonzero(in_reach(*of_both_halves))
+        per_half, bounds = self.coarse.shape[1], bounds_of(np.bincount(point[pair]))
+        return nearest[0] * per_half + nearest[1], upper[pair] * per_half + lower, bounds
+
+    def detours(self, points: np.ndarray, homes: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """How much greater each point's (rows) squared distance is to each list (columns) than to its home."""
+        points, own, others = map(_on_grid, (points, self._centroids(homes), self._centroids(lists)))
+        return _squared_distances(points, others) - ((points - own) ** 2).sum(axis=1, keepdims=True)
 
     def residuals(self, points: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        return points - _decoded(np.stack(np.divmod(lists, self.coarse.shape[1]), axis=1), self.coarse)
+        return points - self._centroids(lists)
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of each residual, and its distance from what they decode to."""
@@ -71,6 +96,9 @@ class ProductQuantizer:
             squares += _squared_distances(book, subspace)[column]
         return np.sqrt(np.maximum(squares, 0))
 
+    def _centroids(self, lists: np.ndarray) -> np.ndarray:
+        return _decoded(np.stack(np.divmod(lists, self.coarse.shape[1]), axis=1), self.coarse)
+
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Between all rows of two matrices, in double precision."""
@@ -101,6 +129,10 @@ def _unit_points(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     return points
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values.astype(np.float64) / _GRID) * _GRID
+
+
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
 

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from reportloom.llm import jobs
+from reportloom.llm.arrays import to_rows
 from reportloom.llm.embedding_dedup import embedding_near_duplicates
+from reportloom.llm.product_quantizer import ProductQuantizer
 from tests.llm.corpus import classes, smallest, tuples
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
@@ -64,6 +66,34 @@ def test_a_crowd_with_a_third_of_all_vectors_loses_no_link(spark, closeness):
     assert tuples(result.collect()) == brute_force(rows)
 
 
+def with_a_wide_topic(pairs):
+    """Linked pairs with cosines of about 0.90 to 0.94 to each other, and then twice as many unrelated vectors."""
+    chance = np.random.default_rng(4)
+    topic = at_cosine(chance, np.tile(chance.normal(size=64), (pairs, 1)), np.full((pairs, 1), 0.965))
+    partners = at_cosine(chance, topic, np.full((pairs, 1), 0.980001))
+    return np.vstack([topic, partners, chance.normal(size=(4 * pairs, 64))])
+
+
+def test_a_wide_topic_across_many_lists_loses_no_link(spark):
+    rows = [(number, vector, 0) for number, vector in enumerate(with_a_wide_topic(400).tolist())]
+    result = embedding_near_duplicates(frame(spark, rows), vectors_per_list=1).collect()
+    expected = brute_force(rows)
+    assert sum(row.n_links for row in result) == sum(row[1] for row in expected)
+    assert tuples(result) == expected
+
+
+def test_linked_vectors_meet_in_a_topic_across_thousands_of_lists():
+    vectors = with_a_wide_topic(2000)
+    index = ProductQuantizer.fit(to_rows(np.random.default_rng(5).permutation(vectors)), 50_000, 0.3)
+    occupied = set()
+    for pair in index.points(to_rows(vectors[:4000])).reshape(2, 2000, -1).swapaxes(0, 1):
+        homes, lists, bounds = index.lists_to_probe(pair, 0.2)
+        asking = index.detours(pair, homes, homes[::-1]).diagonal().argmin()
+        assert homes[1 - asking] in lists[bounds[asking] : bounds[asking + 1]]
+        occupied.update(homes.tolist())
+    assert len(occupied) > 2000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(1, [3.0, 4.0], 0), (1, [3.0, 4.0], 0), (2, [3e300, 4e300], 0), (None, [3e-300, 4e-300], 0)]
