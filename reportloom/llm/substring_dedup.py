@@ -4,10 +4,14 @@ A gear hash rolls over each text, and a chunk ends at a word whose hash is the l
 depend on the nearby content alone, so a passage is cut alike wherever it stands, and an insertion changes only the
 chunks around it. Unlike a test of the hash against a mask, this rule needs no minimum length to keep chunks even,
 and so never takes long to fall back into step. Chunks are then deduplicated by digest across the corpus.
+
+Chunks have no greatest length, so now and then too few of a passage's words lie in chunks wholly inside it. That
+shows in the passage alone, so wherever it stands, it also gets a digest as a whole.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -29,6 +33,10 @@ _GEAR = scrambled(np.arange(256, dtype=np.int64)).astype(np.uint16)
 _RADIUS = 2
 # In scripts without spaces, each character of a run this long counts as a word.
 _LONGEST_WORD_BYTES = 64
+# A repeated passage with this many words more than the least that is removed is always caught.
+_RAGGED_WORDS = 20
+# Above every gear hash, and so unlike the seed of any chunk's digest.
+_PASSAGE_SEED = 1 << _WINDOW_BYTES
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,9 @@ class Chunks:
     words: np.ndarray
     digests: np.ndarray
 
+    def __add__(self, other: "Chunks") -> "Chunks":
+        return Chunks(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+
 
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text"
@@ -49,14 +60,15 @@ def remove_repeated_passages(
 
     A chunk is repeated if it stands, byte for byte, in a document with a smaller id or earlier in the same one.
     Adjacent repeated chunks are removed if together they have ``min_words`` words, so shorter phrases always stay.
-    A passage's ragged ends, about ten words in all, fall into chunks that differ and stay too; by default, passages
-    of 50 words are caught. Spans count characters from 0, without their end.
+    A passage's ragged ends, about ten words in all, fall into chunks that differ and stay too. But a repeated
+    passage of ``min_words + 20`` words, by default 50, always loses at least ``min_words``: if its chunks could
+    fall short of that, it goes whole. Spans count characters from 0, without their end.
 
     Null ids come last, and a hash of the text orders equal ids. Rows equal in both get the same result.
     """
     texts = documents.select(key_of(id_col, text_col), F.make_valid_utf8(text_of(text_col)).alias("text"))
     schema = "doc_id long, text_hash long, start int, chars int, words int, digest long, seen boolean"
-    chunks = texts.select("key.*", "text").mapInArrow(_chunk_rows, schema)
+    chunks = texts.select("key.*", "text").mapInArrow(partial(_chunk_rows, min_words=min_words), schema)
 
     in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
     repeated = chunks.withColumn("rank", F.rank().over(in_order)).where(F.col("seen") | (F.col("rank") > 1))
@@ -78,7 +90,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def cut_into_chunks(texts: Texts) -> Chunks:
     """Chunks that run from the start of each text to the end of its last word, each with the space before it."""
-    ends = _word_ends(texts)
+    _, ends = _words(texts)
     owners = np.repeat(np.arange(len(texts.bounds) - 1), np.diff(ends.searchsorted(texts.bounds, "right")))
     # Near the start of a text, the high bits still remember the text before it.
     foreign_bits = np.maximum(_WINDOW_BYTES - (ends - texts.bounds[owners]), 0).astype(np.uint16)
@@ -96,24 +108,46 @@ def cut_into_chunks(texts: Texts) -> Chunks:
     starts = np.where(follows, np.roll(ends, 1), texts.bounds[owners])
     # Seeding with the hash at the cut before keeps a chunk of a few common words from matching by chance.
     seeds = np.where(follows, np.roll(hashes[cuts], 1), 0)
+    return Chunks(owners, starts, ends, np.diff(cuts, prepend=-1), _digests(texts, starts, ends, seeds))
+
+
+def _ragged_passages(texts: Texts, chunks: Chunks, min_words: int) -> Chunks:
+    """Each passage that must be caught, but has under ``min_words`` words in chunks that are alike in any context."""
+    starts, ends = _words(texts)
+    length, owners = min_words + _RAGGED_WORDS, np.repeat(chunks.owners, chunks.words)
+    firsts = np.flatnonzero(owners[length - 1 :] == owners[: 1 - length])
+    lasts, cuts = firsts + length - 1, np.cumsum(chunks.words) - 1
+    # A cut is sure if all the hashes compared for it have only bytes of the passage in them.
+    sure_from = ends.searchsorted(starts[firsts] + _WINDOW_BYTES) + _RADIUS
+    first_cuts = cuts.take(cuts.searchsorted(sure_from), mode="clip")
+    last_cuts = cuts.take(cuts.searchsorted(lasts - _RADIUS, "right") - 1, mode="clip")
+
+    firsts = firsts[last_cuts - first_cuts < min_words]
+    starts, ends = starts[firsts], ends[firsts + length - 1]
+    digests = _digests(texts, starts, ends, np.full(len(firsts), _PASSAGE_SEED))
+    return Chunks(owners[firsts], starts, ends, np.full(len(firsts), length), digests)
+
+
+def _digests(texts: Texts, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     pieces = map(texts.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    digests = np.fromiter(map(xxh3_64_intdigest, pieces, seeds.tolist()), np.uint64, len(cuts))
-    return Chunks(owners, starts, ends, np.diff(cuts, prepend=-1), digests)
+    return np.fromiter(map(xxh3_64_intdigest, pieces, seeds.tolist()), np.uint64, len(starts))
 
 
-def _word_ends(texts: Texts) -> np.ndarray:
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words start and end."""
     starts, ends = texts.runs(~texts.is_space())
     overlong = ends - starts > _LONGEST_WORD_BYTES
     if not overlong.any():
-        return ends
+        return starts, ends
     depth = np.zeros(len(texts.data) + 1, np.int8)
     depth[starts[overlong] + 1], depth[ends[overlong]] = 1, -1
     inside = np.cumsum(depth[:-1], dtype=np.int8) > 0
-    return np.sort(np.concatenate([ends, np.flatnonzero(inside & (texts.data >= 0xC0))]))
+    breaks = np.flatnonzero(inside & (texts.data >= 0xC0))
+    return np.sort(np.concatenate([starts, breaks])), np.sort(np.concatenate([ends, breaks]))
 
 
-def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk. Those ``seen`` earlier in their batch are settled, and get a random digest instead.
+def _chunk_rows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """One row per chunk and ragged passage. Those ``seen`` earlier in their batch are settled, and get random digests.
 
     So however common a chunk is, only one row per batch goes to the task that ranks its occurrences.
     """
@@ -122,6 +156,7 @@ def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordered = distinct.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")]).combine_chunks()
         texts = Texts.of(ordered["text_first"].chunk(0))
         chunks = cut_into_chunks(texts)
+        chunks += _ragged_passages(texts, chunks, min_words)
         doc_ids, text_hashes = (ordered[name].chunk(0).take(chunks.owners) for name in ("doc_id", "text_hash"))
         starts, ends = texts.in_characters(np.stack([chunks.starts, chunks.ends]), chunks.owners)
         seen = pd.Index(chunks.digests).duplicated()
@@ -141,14 +176,15 @@ def _chunk_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spans(repeated: DataFrame, min_words: int) -> DataFrame:
-    """Per ``key``, the sorted ``spans`` of the long enough runs of adjacent chunks."""
+    """Per ``key``, the sorted ``spans`` of the long enough runs of adjacent chunks and overlapping passages."""
     in_text = Window.partitionBy("doc_id", "text_hash").orderBy("start")
     end = F.col("start") + F.col("chars")
-    # Equal rows in different batches have each listed their chunks.
-    once = repeated.withColumn("end_before", F.lag(end, 1, -1).over(in_text)).where(F.col("end_before") != end)
+    end_before = F.coalesce(F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    # Equal rows in different batches have each listed their chunks, and a passage covers those inside it.
+    once = repeated.withColumn("end_before", end_before).where(F.col("end_before") < end)
     span = F.struct(F.min("start").alias("start"), F.max(end).alias("end"))
     runs = (
-        once.withColumn("run", F.count_if(F.col("end_before") != F.col("start")).over(in_text))
+        once.withColumn("run", F.count_if(F.col("end_before") < F.col("start")).over(in_text))
         .groupBy("doc_id", "text_hash", "run")
         .agg(span.alias("span"), F.sum("words").alias("words"))
     )

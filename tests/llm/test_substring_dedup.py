@@ -50,6 +50,21 @@ def test_long_passages_go_and_short_ones_stay(spark):
         assert all(texts[row.doc_id][start:end] in texts[row.doc_id - 1000] for start, end in row.spans)
 
 
+def test_no_passage_of_fifty_words_is_missed(spark):
+    count = 20_000
+    texts = [
+        f"{prose(f'before {number} {copy}', 9)} {prose(f'passage {number}', 50)} {prose(f'after {number} {copy}', 9)}"
+        for copy in (0, 1)
+        for number in range(count)
+    ]
+    changed = remove_repeated_passages(frame(spark, list(enumerate(texts)))).where("removed_chars > 0").collect()
+    assert len(changed) == count
+    for row in changed:
+        removed = [texts[row.doc_id][start:end] for start, end in row.spans]
+        assert row.doc_id >= count and row.text == without(texts[row.doc_id], row.spans)
+        assert all(len(part.split()) >= MIN_WORDS and part in texts[row.doc_id - count] for part in removed)
+
+
 def test_odd_rows_in_any_partitioning(spark):
     unspaced = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5000), k=300)))
     passage = prose("twice", 100)
