@@ -128,6 +128,7 @@ def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir:
     """Type a folder of ledger documents into ``lines``, and ``quarantine`` broken files; returns totals per file.
 
     Each file, named ``tenant_T/run_R.json``, is one document. An empty file counts as broken.
+    Spread a large tenant's files as ``tenant_T/bucket_B/run_R.json``, so that several tasks list them.
     """
     catalog = STANDARD_CATALOG.only("general_ledger").with_fields(read_fields(spark, data_dir))
     decoded = decode_responses(read_feed_folder(spark, feed_dir)).withColumn("report", F.lit("general_ledger"))

@@ -1,22 +1,29 @@
-"""A folder of landed feed documents, each in a file named ``tenant_T/run_R.json``."""
+"""A folder of landed feed documents, each in a file named ``tenant_T/run_R.json``.
 
+One folder cannot be listed by several tasks, so a large tenant's files should be spread over numbered subfolders,
+as ``tenant_T/bucket_B/run_R.json``. Buckets may be nested, and may hold the tenants' folders too.
+"""
+
+import os
 import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportloom.folders import Folder
-from reportloom.session import configure
+from reportloom.session import configure, staged
 
-_FILE_NAME = r"/tenant_(-?[0-9]+)/run_(-?[0-9]+)\.json\z"
+_FILE_NAME = r"/tenant_(-?[0-9]+)(?:/bucket_[0-9]+)*/run_(-?[0-9]+)\.json\z"
 # Like Spark, skip whatever lies under a name that begins with a dot or an underscore.
 _HIDDEN = "/[._]"
 _BATCH_BYTES = 4 * 2**20
+_NAMES_PER_BATCH = 10_000
 
 # Shipped with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,20 +33,17 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.json`` file: ``path``, ``tenant_id`` and ``run_id`` from its name, and its whole ``body``.
 
     An empty document is a broken delivery and must be seen, but Spark's own sources skip empty files, and list
-    all others on one machine. Here tasks list each tenant's folder once, and share out the files to read.
+    all others on one machine. Here tasks list the folders level by level, and share out the files to read.
     A file that is not UTF-8 has a null body.
     """
     configure(spark)
     place, name = Folder(spark, folder), F.col("name")
     system, root = place.for_tasks()
     tasks = spark.sparkContext.defaultParallelism
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
     path = F.concat(F.lit(place.location), name)
     return (
-        top.mapInArrow(partial(_list, system=system, root=root, deep=False), top.schema)
-        .repartition(tasks, name)
-        .mapInArrow(partial(_list, system=system, root=root, deep=True), top.schema)
-        .where(name.endswith(".json") & ~name.rlike(_HIDDEN))
+        _file_names(spark, system, root, tasks)
+        .where(name.endswith(".json"))
         .repartition(tasks, name)
         .mapInArrow(partial(_read, system=system, root=root), "name string, content binary")
         .select(
@@ -51,13 +55,37 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _list(batches: Iterator[pa.RecordBatch], system: FileSystem, root: str, deep: bool) -> Iterator[pa.RecordBatch]:
-    """The names directly under each given name or, if ``deep``, of all files under it. A file stands for itself."""
-    for batch in batches:
-        for entry in system.get_file_info([root + name for name in batch["name"].to_pylist()]):
-            below = [entry] if entry.is_file else system.get_file_info(FileSelector(entry.path, recursive=deep))
-            names = [found.path.removeprefix(root) for found in below if found.is_file or not deep]
-            yield pa.record_batch({"name": pa.array(names, pa.string())})
+def _file_names(spark: SparkSession, system: FileSystem, root: str, tasks: int) -> DataFrame:
+    """The ``name`` of every visible file under ``root``. The folders found at each level are shared out anew."""
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("name")), []
+    while not folders.isEmpty():
+        dealt = folders.repartition(tasks, "name")
+        entries = dealt.mapInArrow(partial(_list, system=system, root=root), "name string, is_file boolean")
+        levels.append(staged(entries.where(~F.col("name").rlike(_HIDDEN))))
+        folders = levels[-1].where("NOT is_file").select("name")
+    return reduce(lambda upper, lower: upper.union(lower), levels).where("is_file").select("name")
+
+
+def _list(batches: Iterator[pa.RecordBatch], system: FileSystem, root: str) -> Iterator[pa.RecordBatch]:
+    """The files and folders directly under each given name."""
+    paths = (root + name for batch in batches for name in batch["name"].to_pylist())
+    entries = (entry for path in paths for entry in _entries(system, path))
+    rows = ({"name": path.removeprefix(root), "is_file": is_file} for path, is_file in entries)
+    while held := list(islice(rows, _NAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(held)
+
+
+def _entries(system: FileSystem, path: str) -> Iterator[tuple[str, bool]]:
+    """Each path directly under ``path``, and whether it is a file rather than a folder. A file stands for itself."""
+    if system.get_file_info(path).is_file:
+        yield path, True
+    elif isinstance(system, LocalFileSystem):
+        # Arrow returns a folder's listing only as a whole.
+        with os.scandir(path) as below:
+            yield from ((found.path, found.is_file()) for found in below if found.is_file() or found.is_dir())
+    else:
+        below = system.get_file_info(FileSelector(path))
+        yield from ((found.path, found.is_file) for found in below if found.type in (FileType.File, FileType.Directory))
 
 
 def _read(batches: Iterator[pa.RecordBatch], system: FileSystem, root: str) -> Iterator[pa.RecordBatch]:

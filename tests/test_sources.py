@@ -11,8 +11,10 @@ import sys
 from types import SimpleNamespace
 from urllib.parse import parse_qsl, unquote, urlsplit
 
+import pyarrow as pa
 import pytest
 import requests
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from reportloom.plans import scans
 from reportloom.plans.health import request_stale_reports
 from reportloom.plans.paged_runs import refetch_plan
 from reportloom.plans.refresh import refresh_all_reports
-from reportloom.sources import oauth
+from reportloom.sources import feed_files, oauth
 from reportloom.sources.feed_files import read_feed_folder
 from reportloom.sources.oauth import Credentials
 from reportloom.sources.scan import Scanner, plan_calls
@@ -298,3 +300,26 @@ def test_empty_feed_files_are_found_wherever_spark_would_find_full_ones(spark, t
     visible = [f"file:{tmp_path}/{place}" for place, is_visible in places.items() if is_visible]
     expected = [(place + name, body) for place in visible for name, body in (("empty.json", ""), ("full.json", "[]"))]
     assert_rows(read_feed_folder(spark, str(tmp_path)).select("path", "body"), expected)
+
+
+def test_feed_files_in_buckets_keep_their_tenant_and_run(spark, tmp_path):
+    places = ["tenant_7", "tenant_7/bucket_0", "tenant_7/bucket_1/bucket_5", "bucket_3/tenant_7/bucket_2"]
+    for run_id, place in enumerate(places):
+        (tmp_path / place).mkdir(parents=True)
+        (tmp_path / place / f"run_{run_id}.json").write_text("[]")
+    found = read_feed_folder(spark, str(tmp_path)).select("tenant_id", "run_id")
+    assert_rows(found, [(7, run_id) for run_id in range(len(places))])
+
+
+@pytest.mark.parametrize("system", [LocalFileSystem(), SubTreeFileSystem("/", LocalFileSystem())])
+def test_a_task_lists_one_level_in_bounded_batches(system, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_files, "_NAMES_PER_BATCH", 4)
+    names = [f"/run_{run_id}.json" for run_id in range(9)]
+    (tmp_path / "bucket_0").mkdir()
+    for name in [*names, "/bucket_0/run_9.json"]:
+        (tmp_path / name[1:]).touch()
+    root = system.get_file_info(str(tmp_path) if isinstance(system, LocalFileSystem) else str(tmp_path)[1:]).path
+    batches = list(feed_files._list([pa.record_batch({"name": [""]})], system, root))
+    assert list(map(len, batches)) == [4, 4, 2]
+    found = {row["name"]: row["is_file"] for batch in batches for row in batch.to_pylist()}
+    assert found == dict.fromkeys(names, True) | {"/bucket_0": False}
