@@ -1,16 +1,18 @@
 """Each operator applied to a whole table of a data folder, with the settings that we run it with.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id, quality, toxic) and
-``embeddings.parquet`` (vec_id, embedding, label).
+The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id, quality, toxic),
+``embeddings.parquet`` (vec_id, embedding, label) and ``benchmark.parquet`` (item_id, text).
 """
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportloom.llm import bpe, quality, toxicity
+from reportloom.llm import bpe, fill_in_middle, quality, toxicity
+from reportloom.llm.decontamination import find_contamination
 from reportloom.llm.embedding_dedup import embedding_near_duplicates
 from reportloom.llm.exact_dedup import exact_duplicates
 from reportloom.llm.lm_scoring import score_documents, train_bloom_model
@@ -20,6 +22,7 @@ from reportloom.llm.rows import text_of
 from reportloom.llm.sharding import assign_shards, size_in_bytes
 from reportloom.llm.substring_dedup import remove_repeated_passages
 from reportloom.llm.toxicity_model import ToxicityModel
+from reportloom.llm.vector_codes import compress_vectors
 from reportloom.session import configure
 from reportloom.sources.tables import table_path
 
@@ -122,5 +125,34 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes, its own and its label's coding error, and a digest of the codebooks."""
+    compressed = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    return compressed.with_label_errors().select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat a benchmark's text, and how many and which items they come from."""
+    found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of that text and of its restoration."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    digested = fill_in_middle.round_trip(documents, collector=fill_in_middle.Sha256)
+    return digested.withColumnsRenamed({"output": "output_sha256", "restored": "restored_sha256"})
+
+
 def _is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(_HELD_OUT_FOLD).alias("held_out")

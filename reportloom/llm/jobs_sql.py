@@ -1,4 +1,4 @@
-"""Some jobs' results in DuckDB SQL, over a view ``documents``. No job runs these; the tests hold the jobs to them."""
+"""Some jobs' results in DuckDB SQL, over views of their tables. No job runs these; the tests hold the jobs to them."""
 
 EXACT_DEDUP = r"""
 WITH digests AS (
@@ -10,3 +10,53 @@ SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM digests
 WINDOW equal AS (PARTITION BY text_sha256)
 """
+
+BENCHMARK_CONTAMINATION = r"""
+WITH split AS (
+    SELECT side, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents
+          UNION ALL SELECT 'item', item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE side = 'item' AND len(words) > 0
+), windows AS (
+    SELECT side, id, width, unnest(range(1, len(words) - width + 2)) AS start,
+        unnest([array_to_string(words[n : n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS passage
+    FROM split JOIN widths ON side = 'document' OR width = least(len(words), 10)
+), hit AS (
+    SELECT own.id, item.id::VARCHAR AS item_id, unnest(range(own.start, own.start + own.width)) AS word
+    FROM windows own JOIN windows item USING (passage)
+    WHERE own.side = 'document' AND item.side = 'item'
+), found AS (
+    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids FROM hit GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM split LEFT JOIN found USING (id)
+WHERE side = 'document'
+"""
+
+INFILLING_ROUND_TRIP = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n, sha256('1:' || doc_id) AS digest,
+        [('0x' || digest[8 * k + 1 : 8 * k + 8])::BIGINT FOR k IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(units[1 : low], ''), '') AS head,
+        coalesce(array_to_string(units[low + 1 : high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1 : n], ''), '') AS tail,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
