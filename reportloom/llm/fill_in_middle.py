@@ -29,6 +29,9 @@ _FACTS = "doc_id long, n long, form string, prefix_chars long, middle_chars long
 # A document's facts travel as one more piece, which sorts before its text.
 _FACTS_POSITION = (-1, 0)
 _CHARACTERS_PER_PIECE = 1 << 14
+_TEXT_BYTES_PER_PARTITION = 64 << 20
+# About what a document's keys, facts and marks take in a task.
+_BYTES_PER_DOCUMENT = 1000
 
 # A route, a row number and a position. The route chooses the partition and depends on no order of rows, so a retried
 # task sends each row the same way. The number only keeps the rows within a partition apart.
@@ -136,8 +139,8 @@ def fill_in_middle(
     and null lengths, for a text that is not chosen, is null or empty, or holds a mark. Rows with the same id draw
     the same numbers, and a null id draws as the empty string. Repeated rows each get a result.
     """
-    pieces = _keyed(documents, id_col, text_col).flatMap(lambda row: infilling.cut(*row))
-    outputs = _in_order(pieces).mapPartitions(partial(_collected, collector=WholeText))
+    pieces = _in_order(documents, infilling.cut, id_col, text_col)
+    outputs = pieces.mapPartitions(partial(_collected, collector=WholeText))
     return documents.sparkSession.createDataFrame(outputs, f"{_FACTS}, output string")
 
 
@@ -159,8 +162,8 @@ def restore(
         yield key, (doc_id,)
         yield from _rekeyed(key, infilling.parts_of(form, pieces))
 
-    pieces = _keyed(outputs, id_col, output_col, column(form_col)).flatMap(lambda row: by_original_place(*row))
-    texts = _in_order(pieces).mapPartitions(partial(_collected, collector=WholeText))
+    pieces = _in_order(outputs, by_original_place, id_col, output_col, column(form_col))
+    texts = pieces.mapPartitions(partial(_collected, collector=WholeText))
     return outputs.sparkSession.createDataFrame(texts, "doc_id long, text string")
 
 
@@ -182,9 +185,10 @@ def round_trip(
             yield from _rekeyed(key, infilling.parts_of(form, _through(output, own)))
             yield key, (*facts, output.result())
 
-    pieces = _keyed(documents, id_col, text_col).flatMap(lambda row: infilling.cut(*row))
-    turned_back = _in_order(pieces).mapPartitions(by_original_place, preservesPartitioning=True)
-    both = _in_order(turned_back).mapPartitions(partial(_collected, collector=collector))
+    outputs = _in_order(documents, infilling.cut, id_col, text_col)
+    turned_back = outputs.mapPartitions(by_original_place, preservesPartitioning=True)
+    originals = turned_back.repartitionAndSortWithinPartitions(outputs.getNumPartitions(), _route_of)
+    both = originals.mapPartitions(partial(_collected, collector=collector))
     return documents.sparkSession.createDataFrame(both, f"{_FACTS}, output string, restored string")
 
 
@@ -196,22 +200,24 @@ def unit_edges(text: str) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def _keyed(rows: DataFrame, id_col: str, text_col: str, *more: Column) -> RDD:
-    doc_id, text = id_of(id_col), F.make_valid_utf8(text_of(text_col))
+def _in_order(rows: DataFrame, cut: Callable[..., Iterator[Piece]], id_col: str, text_col: str, *more: Column) -> RDD:
+    """The secondary sort of the pieces that ``cut`` makes of each row's route, number, id, text and further columns.
+
+    Partitions are sized by the bytes of the texts, not of their files, so that each is sorted without spilling.
+    """
+    doc_id, text = id_of(id_col), text_of(text_col)
+    size = rows.agg(F.sum(F.octet_length(text).cast("long") + _BYTES_PER_DOCUMENT)).first()[0] or 0
+    partitions = max(size // _TEXT_BYTES_PER_PARTITION + 1, rows.sparkSession.sparkContext.defaultParallelism)
     # With the partition in the hash, copies of one row do not all meet in one task.
     route = F.xxhash64(doc_id, text, F.spark_partition_id())
-    return rows.select(route, F.monotonically_increasing_id(), doc_id, text, *more).rdd
+    keyed = rows.select(route, F.monotonically_increasing_id(), doc_id, F.make_valid_utf8(text), *more).rdd
+    return keyed.flatMap(lambda row: cut(*row)).repartitionAndSortWithinPartitions(partitions, _route_of)
 
 
 def _route_of(key: Key) -> int:
     return key[0]
 
 
-def _in_order(pieces: RDD) -> RDD:
-    """The secondary sort. It makes as many partitions as it is given, and spills where one outgrows memory."""
-    return pieces.repartitionAndSortWithinPartitions(max(pieces.getNumPartitions(), 1), _route_of)
-
-
 def _documents(pieces: Iterable[Piece]) -> Iterator[tuple[Key, tuple, Iterator[str]]]:
     """For each document among sorted pieces: the key of its facts, those facts, and the stream of its text."""
     for _, own in groupby(pieces, lambda piece: piece[0][:2]):
