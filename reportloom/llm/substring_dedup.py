@@ -3,10 +3,14 @@
 A gear hash rolls over each text, and a chunk ends at a word whose hash is the lowest among its neighbours. Cuts
 depend on the nearby content alone, so a passage is cut alike wherever it stands, and an insertion changes only the
 chunks around it. Unlike a test of the hash against a mask, this rule needs no minimum length to keep chunks even,
-and so never takes long to fall back into step. Chunks are then deduplicated by digest across the corpus.
+and so never takes long to fall back into step.
 
-Chunks have no greatest length, so now and then too few of a passage's words lie in chunks wholly inside it. That
-shows in the passage alone, so wherever it stands, it also gets a digest as a whole.
+A chunk of five words repeats by chance, so each is digested together with as many after it as make a *passage* long
+enough to remove. Whatever goes has thus stood somewhere before in one piece. Now and then too few of a repeat's words
+lie in whole chunks to make such a passage. That shows in the repeat alone, so it also gets a digest as a whole.
+
+The first pass moves only digests and ids, to learn which digests each document repeats. The second cuts those
+documents again, to find where. No position is ever shuffled, and texts that repeat nothing stay where they are.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,12 +20,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reportloom.llm.arrays import in_slices, scrambled
-from reportloom.llm.rows import key_of, stored, text_of
+from reportloom.llm.arrays import bounds_of, from_lists, gathered, in_slices, owners_of, scrambled, to_lists
+from reportloom.llm.rows import id_of, stored, text_of
+from reportloom.llm.sieve import Sieve
 from reportloom.llm.words import Texts
 
 MIN_WORDS = 30
@@ -33,50 +39,49 @@ _GEAR = scrambled(np.arange(256, dtype=np.int64)).astype(np.uint16)
 _RADIUS = 2
 # In scripts without spaces, each character of a run this long counts as a word.
 _LONGEST_WORD_BYTES = 64
-# A repeated passage with this many words more than the least that is removed is always caught.
+# A repeat with this many words more than the least that is removed is always caught.
 _RAGGED_WORDS = 20
-# Above every gear hash, and so unlike the seed of any chunk's digest.
-_PASSAGE_SEED = 1 << _WINDOW_BYTES
+_DIGESTS_AT_ONCE = 1_000_000
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """For each chunk: the text that owns it, its byte positions, its number of words, and its digest."""
+    """For each chunk, or run of chunks: the text that owns it, its byte positions, and its number of words."""
 
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     words: np.ndarray
-    digests: np.ndarray
 
     def __add__(self, other: "Chunks") -> "Chunks":
         return Chunks(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
 
+    def digests(self, texts: Texts) -> np.ndarray:
+        pieces = map(texts.data.tobytes().__getitem__, map(slice, self.starts.tolist(), self.ends.tolist()))
+        return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(self.starts)).view(np.int64)
+
 
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``text`` without repeated passages, the ``spans`` removed, and ``removed_chars``.
 
-    A chunk is repeated if it stands, byte for byte, in a document with a smaller id or earlier in the same one.
-    Adjacent repeated chunks are removed if together they have ``min_words`` words, so shorter phrases always stay.
-    A passage's ragged ends, about ten words in all, fall into chunks that differ and stay too. But a repeated
-    passage of ``min_words + 20`` words, by default 50, always loses at least ``min_words``: if its chunks could
-    fall short of that, it goes whole. Spans count characters from 0, without their end.
+    A word goes only as part of ``min_words`` or more that stand, byte for byte, in a document with a smaller id or
+    earlier in the same one. A repeat's ragged ends, about ten words in all, fall into chunks that differ and stay. But
+    a repeat of ``min_words + 20`` words, by default 50, always loses at least ``min_words``. Spans count characters
+    from 0, without their end.
 
     Null ids come last, and a hash of the text orders equal ids. Rows equal in both get the same result.
     """
-    texts = documents.select(key_of(id_col, text_col), F.make_valid_utf8(text_of(text_col)).alias("text"))
-    schema = "doc_id long, text_hash long, start int, chars int, words int, digest long, seen boolean"
-    chunks = texts.select("key.*", "text").mapInArrow(partial(_chunk_rows, min_words=min_words), schema)
-
-    in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
-    repeated = chunks.withColumn("rank", F.rank().over(in_order)).where(F.col("seen") | (F.col("rank") > 1))
-    spans = stored(_spans(repeated, min_words))
-
-    found = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    texts = _keyed(documents.select(id_of(id_col), F.make_valid_utf8(text_of(text_col)).alias("text")))
+    repeats = stored(_repeated_digests(texts, min_words))
+    touched = Sieve.of(repeats, "key")
+    suspects = touched.possible(texts).join(repeats, "key", "left").select("key.doc_id", "text", "digests")
+    cut = suspects.mapInArrow(partial(_cut_out, min_words=min_words), f"doc_id long, text string, spans {_SPANS}")
+    untouched = touched.ruled_out(texts).select("key.doc_id", "text", F.array().cast(_SPANS))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return found.select("key.doc_id", _without_spans().alias("text"), "spans", removed.alias("removed_chars"))
+    return cut.union(untouched).withColumn("removed_chars", removed)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -106,9 +111,26 @@ def cut_into_chunks(texts: Texts) -> Chunks:
     owners, ends = owners[cuts], ends[cuts]
     follows = np.diff(owners, prepend=-1) == 0
     starts = np.where(follows, np.roll(ends, 1), texts.bounds[owners])
-    # Seeding with the hash at the cut before keeps a chunk of a few common words from matching by chance.
-    seeds = np.where(follows, np.roll(hashes[cuts], 1), 0)
-    return Chunks(owners, starts, ends, np.diff(cuts, prepend=-1), _digests(texts, starts, ends, seeds))
+    return Chunks(owners, starts, ends, np.diff(cuts, prepend=-1))
+
+
+def passages_in(texts: Texts, min_words: int) -> Chunks:
+    """All stretches that are deduplicated by their digest."""
+    chunks = cut_into_chunks(texts)
+    return _shortest_runs(chunks, min_words) + _ragged_passages(texts, chunks, min_words)
+
+
+def _shortest_runs(chunks: Chunks, min_words: int) -> Chunks:
+    """The fewest chunks with ``min_words`` words from each chunk on, and back from the end of each text."""
+    through = np.cumsum(chunks.words)
+    before, finals = through - chunks.words, np.flatnonzero(np.diff(chunks.owners, append=-1))
+    reached = through.searchsorted(before + min_words)
+    back = before.searchsorted(through[finals] - min_words, "right") - 1
+    is_new = reached[back] != finals
+    firsts, lasts = np.append(np.arange(len(reached)), back[is_new]), np.append(reached, finals[is_new])
+    fits = (firsts >= 0) & (lasts < len(through)) & (chunks.owners[firsts] == chunks.owners.take(lasts, mode="clip"))
+    firsts, lasts = firsts[fits], lasts[fits]
+    return Chunks(chunks.owners[firsts], chunks.starts[firsts], chunks.ends[lasts], through[lasts] - before[firsts])
 
 
 def _ragged_passages(texts: Texts, chunks: Chunks, min_words: int) -> Chunks:
@@ -123,14 +145,7 @@ def _ragged_passages(texts: Texts, chunks: Chunks, min_words: int) -> Chunks:
     last_cuts = cuts.take(cuts.searchsorted(lasts - _RADIUS, "right") - 1, mode="clip")
 
     firsts = firsts[last_cuts - first_cuts < min_words]
-    starts, ends = starts[firsts], ends[firsts + length - 1]
-    digests = _digests(texts, starts, ends, np.full(len(firsts), _PASSAGE_SEED))
-    return Chunks(owners[firsts], starts, ends, np.full(len(firsts), length), digests)
-
-
-def _digests(texts: Texts, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    pieces = map(texts.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    return np.fromiter(map(xxh3_64_intdigest, pieces, seeds.tolist()), np.uint64, len(starts))
+    return Chunks(owners[firsts], starts[firsts], ends[firsts + length - 1], np.full(len(firsts), length))
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -146,62 +161,69 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(np.concatenate([starts, breaks])), np.sort(np.concatenate([ends, breaks]))
 
 
-def _chunk_rows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and ragged passage. Those ``seen`` earlier in their batch are settled, and get random digests.
+def _keyed(texts: DataFrame) -> DataFrame:
+    """``key`` and ``text``. Only a text whose id another has too needs its hash, which would double each digest's row."""
+    shared_ids = stored(texts.groupBy("doc_id").count().where(F.col("count") > 1))
+    tie = F.when(F.col("may_be_shared"), F.xxhash64("text")).otherwise(0).alias("tie")
+    marked = Sieve.of(shared_ids, "doc_id").marked(texts, "may_be_shared")
+    return marked.select(F.struct("doc_id", tie).alias("key"), "text")
+
+
+def _repeated_digests(texts: DataFrame, min_words: int) -> DataFrame:
+    """The ``key`` of each text with repeats, and the ``digests`` of its passages that an earlier text has."""
+    schema = "doc_id long, tie long, digest long, in_earlier_text boolean, in_same_text boolean"
+    digests = texts.select("key.*", "text").mapInArrow(partial(_digest_rows, min_words=min_words), schema)
+    # What a task has already found in an earlier text needs no ranking, and so need not meet its equals.
+    lane = F.when(F.col("in_earlier_text"), F.hash("doc_id", "tie")).otherwise(0)
+    in_order = Window.partitionBy("digest", lane).orderBy(F.asc_nulls_last("doc_id"), "tie")
+    ranked = digests.withColumn("in_earlier_text", F.col("in_earlier_text") | (F.rank().over(in_order) > 1))
+    copied = F.collect_set(F.when(F.col("in_earlier_text"), F.col("digest"))).alias("digests")
+    return ranked.where("in_earlier_text OR in_same_text").groupBy(F.struct("doc_id", "tie").alias("key")).agg(copied)
+
+
+def _digest_rows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """One row per text and distinct digest, with what a million digests at a time show about it.
 
-    So however common a chunk is, only one row per batch goes to the task that ranks its occurrences.
+    However common a passage is, only one row of each such lot is left for the task that ranks its occurrences.
     """
+
+    def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = Texts.of(batch["text"])
+        passages = passages_in(texts, min_words)
+        digests = passages.digests(texts)
+        in_text = pd.Index(_within_text(digests, passages.owners))
+        rows = batch.drop_columns("text").take(passages.owners).append_column("digest", pa.array(digests))
+        return rows.append_column("in_same_text", pa.array(in_text.duplicated(keep=False))).filter(~in_text.duplicated())
+
+    for lot in map(pa.concat_batches, gathered(map(listed, in_slices(batches)), _DIGESTS_AT_ONCE)):
+        lot = lot.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
+        key = np.stack([lot["doc_id"].fill_null(0), lot["doc_id"].is_null().cast(pa.int64()), lot["tie"]])
+        places = pd.factorize(np.asarray(lot["digest"]))[0]
+        firsts = np.flatnonzero(np.diff(np.maximum.accumulate(places), prepend=-1))
+        yield lot.add_column(3, "in_earlier_text", pa.array((key != key[:, firsts[places]]).any(axis=0)))
+
+
+def _cut_out(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Each text without the passages that have one of its ``digests``, or that it has had before."""
     for batch in in_slices(batches):
-        distinct = pa.table(batch).group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("text", "first")])
-        ordered = distinct.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")]).combine_chunks()
-        texts = Texts.of(ordered["text_first"].chunk(0))
-        chunks = cut_into_chunks(texts)
-        chunks += _ragged_passages(texts, chunks, min_words)
-        doc_ids, text_hashes = (ordered[name].chunk(0).take(chunks.owners) for name in ("doc_id", "text_hash"))
-        starts, ends = texts.in_characters(np.stack([chunks.starts, chunks.ends]), chunks.owners)
-        seen = pd.Index(chunks.digests).duplicated()
-        of_text = scrambled(np.asarray(doc_ids.fill_null(0)) ^ np.asarray(text_hashes))
-        anywhere = scrambled(of_text.view(np.int64) + starts)
-        yield pa.record_batch(
-            {
-                "doc_id": doc_ids,
-                "text_hash": text_hashes,
-                "start": starts,
-                "chars": ends - starts,
-                "words": chunks.words.astype(np.int32),
-                "digest": np.where(seen, anywhere, chunks.digests).view(np.int64),
-                "seen": seen,
-            }
-        )
-
-
-def _spans(repeated: DataFrame, min_words: int) -> DataFrame:
-    """Per ``key``, the sorted ``spans`` of the long enough runs of adjacent chunks and overlapping passages."""
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("start")
-    end = F.col("start") + F.col("chars")
-    end_before = F.coalesce(F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    # Equal rows in different batches have each listed their chunks, and a passage covers those inside it.
-    once = repeated.withColumn("end_before", end_before).where(F.col("end_before") < end)
-    span = F.struct(F.min("start").alias("start"), F.max(end).alias("end"))
-    runs = (
-        once.withColumn("run", F.count_if(F.col("end_before") < F.col("start")).over(in_text))
-        .groupBy("doc_id", "text_hash", "run")
-        .agg(span.alias("span"), F.sum("words").alias("words"))
-    )
-    spans = F.array_sort(F.collect_list("span")).alias("spans")
-    per_text = runs.where(F.col("words") >= min_words).groupBy("doc_id", "text_hash").agg(spans)
-    return per_text.select(F.struct("doc_id", "text_hash").alias("key"), "spans")
-
-
-def _without_spans() -> Column:
-    """Only texts with spans go to Python. Spark's ``substring`` would count from the start again for every span."""
-
-    @F.arrow_udf("string")
-    def remains(texts: pa.Array, firsts: pa.Array, stops: pa.Array) -> pa.Array:
-        cuts = (map(slice, *ends) for ends in zip(firsts.to_pylist(), stops.to_pylist()))
-        joined = (text and "".join(text[cut] for cut in own) for text, own in zip(texts.to_pylist(), cuts))
-        return pa.array(joined, pa.string())
-
-    text, spans = F.col("text"), F.col("spans")
-    firsts, stops = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text))
-    return F.coalesce(remains(F.when(F.size(spans) > 0, text), firsts, stops), text)
+        texts = Texts.of(batch["text"])
+        passages = passages_in(texts, min_words)
+        own = pd.Index(_within_text(passages.digests(texts), passages.owners))
+        copied, bounds = from_lists(pc.fill_null(batch["digests"], []))
+        goes = own.isin(_within_text(copied, owners_of(bounds)))
+        in_order = passages.starts.argsort(kind="stable")
+        goes[in_order] |= own[in_order].duplicated()
+
+        begun, ended = (np.bincount(at[goes], minlength=len(texts.data) + 1) for at in (passages.starts, passages.ends))
+        is_removed = np.cumsum(begun - ended)[:-1] > 0
+        starts, ends = texts.runs(is_removed)
+        span_bounds = starts.searchsorted(texts.bounds)
+        spans = texts.in_characters(np.stack([starts, ends]), owners_of(span_bounds))
+        left = Texts(texts.data[~is_removed], texts.bounds - bounds_of(ends - starts)[span_bounds])
+        spans = to_lists(pa.StructArray.from_arrays(list(spans), ["start", "end"]), span_bounds)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": left.to_arrow().cast(pa.string()), "spans": spans})
+
+
+def _within_text(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Numbers that are equal only for the same digest in the same text."""
+    return digests ^ scrambled(owners).view(np.int64)

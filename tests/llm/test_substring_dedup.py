@@ -1,17 +1,71 @@
 import random
+import re
+from bisect import bisect_left
+from collections import defaultdict
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Row
 
 from reportloom.llm import jobs
 from reportloom.llm.substring_dedup import MIN_WORDS, cut_into_chunks, gear_hashes, remove_repeated_passages
 from reportloom.llm.words import Texts
 from tests.llm.corpus import frame, odd_rows, prose, tuples
 
+GEAR = [int(gear_hashes(np.array([byte]))[0]) for byte in range(256)]
+
 
 def digests(*texts):
-    chunks = cut_into_chunks(Texts.of(pa.array(texts)))
-    return chunks.digests[chunks.owners == len(texts) - 1].tolist()
+    joined = Texts.of(pa.array(texts))
+    chunks = cut_into_chunks(joined)
+    return chunks.digests(joined)[chunks.owners == len(texts) - 1].tolist()
+
+
+def passages(data):
+    """The byte positions of a text's passages, found one byte and one word at a time."""
+    words = [found.span() for found in re.finditer(rb"[^\x20\x09-\x0D]+", data)]
+    ends = [end for _, end in words]
+    rolling = list(accumulate(data, lambda before, byte: (2 * before + GEAR[byte]) % 2**16, initial=0))
+    hashes = [(rolling[end] << max(16 - end, 0)) % 2**16 for end in ends]
+    cuts = [n for n, own in enumerate(hashes) if own == min(hashes[max(n - 2, 0) : n + 3]) or n == len(words) - 1]
+    for before in [-1, *cuts]:
+        for last in cuts[bisect_left(cuts, before + MIN_WORDS) :][:1]:
+            yield ends[before] if before >= 0 else 0, ends[last]
+    for before in [cut for cut in [-1, *cuts] if len(words) - 1 - cut >= MIN_WORDS][-1:]:
+        yield ends[before] if before >= 0 else 0, ends[-1]
+    for first in range(len(words) - 49):
+        sure = cuts[bisect_left(cuts, bisect_left(ends, words[first][0] + 16) + 2) : bisect_left(cuts, first + 48)]
+        if not sure or sure[-1] - sure[0] < MIN_WORDS:
+            yield words[first][0], ends[first + 49]
+
+
+def brute_force(rows):
+    """Each text's remains and spans, from passages that are compared byte for byte."""
+    seen = set()
+    for doc_id, text, *_ in sorted(rows):
+        data, spans = text.encode(), []
+        for start, end in sorted(set(passages(data))):
+            if data[start:end] not in seen:
+                seen.add(data[start:end])
+            elif spans and start <= spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], end)
+            else:
+                spans.append([start, end])
+        spans = [Row(start=len(data[:start].decode()), end=len(data[:end].decode())) for start, end in spans]
+        yield doc_id, without(text, spans), spans, sum(end - start for start, end in spans)
+
+
+def in_repeated_windows(rows, width):
+    """By document, the characters of every run of ``width`` words that has occurred before."""
+    seen, covered = set(), defaultdict(set)
+    for doc_id, text, *_ in sorted(rows):
+        found = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
+        for first, last in zip(found, found[width - 1 :]):
+            if (window := text[first.start() : last.end()]) in seen:
+                covered[doc_id].add(range(first.start(), last.end()))
+            seen.add(window)
+    return covered
 
 
 def without(text, spans):
@@ -90,15 +144,38 @@ def test_no_documents(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
 
-def test_the_job_catches_what_comparing_all_windows_finds(spark, data_dir, supplied_rows):
-    def with_repeats(width):
-        seen = set()
-        for doc_id, text, *_ in sorted(supplied_rows):
-            words = text.split(" ")
-            for window in zip(*(words[skip:] for skip in range(width))):
-                if window in seen:
-                    yield doc_id
-                seen.add(window)
+def test_a_patchwork_of_short_repeats_stays_whole(spark):
+    words = prose("patchwork", 200).split()
+    rows = [(start, " ".join(words[start : start + 20])) for start in range(181)] + [(999, " ".join(words))]
+    assert remove_repeated_passages(frame(spark, rows)).where("removed_chars > 0").isEmpty()
+
+
+def test_a_repeat_goes_even_if_its_chunks_first_stood_elsewhere(spark):
+    words = prose("quoted", 200).split()
+    rows = [(start, " ".join(words[start : start + 20])) for start in range(0, 200, 15)]
+    rows += [(number, " ".join(words)) for number in (998, 999)]
+    changed = remove_repeated_passages(frame(spark, rows)).where("removed_chars > 0")
+    assert tuples(changed, "doc_id", "text") == [(999, "")]
+
+
+def test_untouched_texts_reach_the_result_without_a_shuffle_or_python(spark, data_dir, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    plan = jobs.substring_dedup(spark, data_dir)._jdf.queryExecution().executedPlan()
+    while plan.nodeName() != "Union":
+        plan = plan.children().head()
+    cut, untouched = (plan.children().apply(branch).toString() for branch in (0, 1))
+    assert all(step in cut and step not in untouched for step in ("hashpartitioning(key", "MapInArrow"))
+
+
+def test_the_job_removes_only_real_repeats_and_every_long_one(spark, data_dir, supplied_rows):
+    result = jobs.substring_dedup(spark, data_dir).collect()
+    assert tuples(result) == tuples(brute_force(supplied_rows))
 
-    changed = {row.doc_id for row in jobs.substring_dedup(spark, data_dir).collect() if row.spans}
-    assert set(with_repeats(50)) <= changed <= set(with_repeats(8))
+    texts = {doc_id: text for doc_id, text, *_ in supplied_rows}
+    short, long = (in_repeated_windows(supplied_rows, width) for width in (MIN_WORDS, 50))
+    assert long
+    for doc_id, _, spans, _ in result:
+        text, removed = texts[doc_id], set(chain(*(range(*span) for span in spans)))
+        assert all(text[at].isspace() for at in removed.difference(*short[doc_id]))
+        for window in long[doc_id]:
+            assert len("".join(text[at] if at in removed else " " for at in window).split()) >= MIN_WORDS
