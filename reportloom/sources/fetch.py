@@ -98,16 +98,23 @@ def _attempt(send: Send, credentials: CredentialSource, call: Call, parameters:
     if reply is None:
         return Reply(transport_error="nothing came back"), "silence"
     if limit is not None and (reply.elapsed_ms or 0) > limit:
-        return Reply(transport_error=f"no whole reply within {limit} ms", elapsed_ms=reply.elapsed_ms), "timeout"
+        return Reply.too_late(limit, reply.elapsed_ms), "timeout"
     return reply, "reply"
 
 
 def _may_lead_on(reply: Reply) -> bool:
-    """Whether the next page is worth a call. Spark judges the landed pages later, and trims any surplus."""
+    """Whether the next page is worth a call. Spark judges the landed pages later, and trims any surplus.
+
+    A missing page cannot be made up for, so this must never stop at one that Spark would read on from. Numbers are
+    thus read as doubles, which have no limit on their digits, and a page too deep for Python is followed.
+    """
     if reply.transport_error is not None or reply.status not in range(200, 300):
         return False
     try:
-        page = json.loads(reply.body or "")
-        return page.get("success") is not False and page.get("hasNextChunk") not in (None, False, "")
-    except (ValueError, AttributeError, RecursionError):
+        page = json.loads(reply.body or "", parse_int=float)
+    except json.JSONDecodeError:
         return False
+    except RecursionError:
+        return True
+    is_sound = isinstance(page, dict) and page.get("success") is not False
+    return is_sound and page.get("hasNextChunk") not in (None, False, "")

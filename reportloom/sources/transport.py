@@ -1,7 +1,10 @@
 """How a request reaches upstream: over HTTP, or answered from responses landed earlier."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, wait
+from contextlib import suppress
 from http.cookiejar import DefaultCookiePolicy
 from typing import Any, NamedTuple, Protocol
 from urllib.parse import quote, urlencode
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from reportloom.operators.keys import ATTEMPT_ORDER
 from reportloom.operators.ordering import last_per_group
 
+_READ_BYTES = 1 << 16
+
 
 class Request(NamedTuple):
     """One signed GET. ``attached`` runs through the rows that the transport attached to its call."""
@@ -32,6 +37,10 @@ class Reply(NamedTuple):
     transport_error: str | None = None
     elapsed_ms: int | None = None
 
+    @classmethod
+    def too_late(cls, limit_ms: int, elapsed_ms: int) -> "Reply":
+        return cls(transport_error=f"no whole reply within {limit_ms} ms", elapsed_ms=elapsed_ms)
+
 
 # Sends one request from an executor. None means that nothing came back at all.
 Send = Callable[[Request], Reply | None]
@@ -51,7 +60,8 @@ class Transport(Protocol):
 class HttpTransport:
     """Real HTTP through ``requests``, with one connection pool per task.
 
-    ``stall_seconds`` ends a call without a time limit of its own once the line stays silent that long.
+    A call's time limit covers all of it, from connecting to the last byte, however steadily bytes trickle in.
+    ``stall_seconds`` ends a call without a limit of its own once the line stays silent that long.
     ``new_session`` may supply a ``requests.Session`` with proxies, certificates or retries.
     A task serves many tenants, so no cookie is kept or sent.
     """
@@ -66,26 +76,73 @@ class HttpTransport:
         return self._connect
 
     def _connect(self) -> Send:
+        session = self._open_session()
+
+        def send(request: Request) -> Reply:
+            nonlocal session
+            started, limit = time.monotonic(), request.timeout_ms
+            seconds = None if limit is None else limit / 1000
+            reply = _Exchange(session, request, seconds or self._stall_seconds).within(seconds)
+            elapsed_ms = int((time.monotonic() - started) * 1000) + 1
+            if reply is not None:
+                return reply._replace(elapsed_ms=elapsed_ms)
+            # The abandoned exchange may still be using the session.
+            session = self._open_session()
+            return Reply.too_late(limit, max(elapsed_ms, limit + 1))
+
+        return send
+
+    def _open_session(self) -> Any:
         import requests
 
         session = (self._new_session or requests.Session)()
         session.cookies = requests.cookies.RequestsCookieJar(DefaultCookiePolicy(allowed_domains=[]))
+        return session
 
-        def send(request: Request) -> Reply:
-            started = time.monotonic()
-            try:
-                answer = session.get(
-                    request.url,
-                    params=urlencode(request.parameters, quote_via=quote),
-                    headers=request.headers,
-                    timeout=request.timeout_ms / 1000 if request.timeout_ms else self._stall_seconds,
-                )
-                reply = Reply(answer.status_code, answer.content.decode("utf-8-sig", errors="replace"))
-            except requests.RequestException as error:
-                reply = Reply(transport_error=f"{type(error).__name__}: {error}")
-            return reply._replace(elapsed_ms=int((time.monotonic() - started) * 1000) + 1)
 
-        return send
+class _Exchange:
+    """One request and the streamed read of its reply, on a thread that its caller can walk away from.
+
+    A socket's timeout limits only each silence, and reading the headers or a block of the body may wait through any
+    number of those. Checking the time between reads could therefore not end a call on time.
+    """
+
+    def __init__(self, session: Any, request: Request, silence_seconds: float) -> None:
+        self._session, self._request, self._silence_seconds = session, request, silence_seconds
+        self._answer, self._is_abandoned = None, False
+        self._outcome: Future[Reply | None] = Future()
+
+    def within(self, seconds: float | None) -> Reply | None:
+        """The reply, or None if it is not whole after ``seconds``."""
+        threading.Thread(target=self._run, name="exchange", daemon=True).start()
+        if wait([self._outcome], seconds).done:
+            return self._outcome.result()
+        self._is_abandoned = True
+        # Wakes the thread from a read. Where that cannot be done, it ends at its next block or silence.
+        with suppress(AttributeError, OSError, RuntimeError, ValueError):
+            self._answer.raw.shutdown()
+        return None
+
+    def _run(self) -> None:
+        import requests
+
+        try:
+            self._outcome.set_result(self._read())
+        except requests.RequestException as error:
+            self._outcome.set_result(Reply(transport_error=f"{type(error).__name__}: {error}"))
+        except BaseException as error:
+            self._outcome.set_exception(error)
+
+    def _read(self) -> Reply | None:
+        url, parameters, headers, *_ = self._request
+        query, body = urlencode(parameters, quote_via=quote), bytearray()
+        self._answer = self._session.get(url, params=query, headers=headers, timeout=self._silence_seconds, stream=True)
+        with self._answer as answer:
+            for block in answer.iter_content(_READ_BYTES):
+                if self._is_abandoned:
+                    return None
+                body += block
+            return Reply(answer.status_code, body.decode("utf-8-sig", errors="replace"))
 
 
 class ReplayTransport:

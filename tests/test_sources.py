@@ -8,6 +8,8 @@ import io
 import json
 import re
 import sys
+import threading
+import time
 from types import SimpleNamespace
 from urllib.parse import parse_qsl, unquote, urlsplit
 
@@ -19,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reportloom import Store
+from reportloom.operators.envelope import MAX_DEPTH
 from reportloom.plans import scans
 from reportloom.plans.health import request_stale_reports
 from reportloom.plans.paged_runs import refetch_plan
@@ -28,7 +31,7 @@ from reportloom.sources.feed_files import read_feed_folder
 from reportloom.sources.oauth import Credentials
 from reportloom.sources.scan import Scanner, plan_calls
 from reportloom.sources.tables import read_table
-from reportloom.sources.transport import HttpTransport, ReplayTransport
+from reportloom.sources.transport import HttpTransport, ReplayTransport, Request
 from tests.brute_force import ingestion
 from tests.compare import assert_rows, rows_of
 from tests.samples import page, write_table
@@ -68,6 +71,49 @@ def echoing(pages=1, announced=None, fail_on=None, statuses=()):
     return HttpTransport(new_session=new_session)
 
 
+def dawdling():
+    """The real HTTP transport, over an adapter that is as slow as the name of the host says."""
+
+    class Endless(io.RawIOBase):
+        def __init__(self, pause):
+            self.pause = pause
+
+        def read(self, _):
+            time.sleep(self.pause)
+            return b" "
+
+    class Dawdler(requests.adapters.BaseAdapter):
+        def send(self, request, **_):
+            manner = urlsplit(request.url).hostname.removesuffix(".invalid")
+            time.sleep(10 * (manner == "never-starts"))
+            answer, pause = requests.Response(), {"trickles": 0.01, "stalls": 10}.get(manner)
+            answer.status_code, answer.raw = 200, Endless(pause) if pause else io.BytesIO(b"[1]")
+            return answer
+
+    def new_session():
+        session = requests.Session()
+        session.mount("https://", Dawdler())
+        return session
+
+    return HttpTransport(new_session=new_session)
+
+
+def with_a_trickling_feed(sample, folder):
+    """Two ledger requests with a second to answer each. The first one's feed never ends."""
+    for tenant_id in (1, 2):
+        sample.run("general_ledger", tenant_id=tenant_id)
+    sample.save(folder, without=["report_catalog", "report_requests"])
+    feed = {"report": "general_ledger", "handling": "unchanged", "needs_auth": False, "takes_subsidiary": False}
+    tables = {
+        "report_catalog": [feed | {"endpoint": "https://prompt.invalid/", "timeout_ms": 1000}],
+        "account_endpoints": [feed | {"endpoint": "https://trickles.invalid/", "tenant_id": 1}],
+        "report_requests": sample.requests,
+    }
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet" / "all.parquet", name, rows)
+    return str(folder)
+
+
 def echoes(spark, out_dir):
     landed = Store(spark, out_dir).read("responses").orderBy("run_id", "page_no").collect()
     return [(row, json.loads(row.body)) for row in landed if row.body]
@@ -79,6 +125,47 @@ def test_replayed_scan_matches_brute_force(spark, odd, job):
     assert_rows(job(spark, odd.folder, scanner=replay), getattr(ingestion, job.__name__)(odd))
 
 
+@pytest.mark.parametrize("prefetch", [False, True])
+def test_paging_follows_every_page_that_can_be_decoded(spark, sample, tmp_path, prefetch):
+    deep = "[" * (MAX_DEPTH - 1) + "]" * (MAX_DEPTH - 1)
+    for flag, data in [("true", "9" * 5000), ("9" * 5000, "[]"), ("true", deep), ("true", '"\\ud800"')]:
+        sample.run("customers", *(f'{{"data": {data}, "hasNextChunk": {more}}}' for more in (flag, "false")))
+    folder = sample.save(tmp_path)
+    replay = scanner(ReplayTransport(read_table(spark, folder, "responses")), prefetch=prefetch)
+    pages = rows_of(scans.scan_paged(spark, folder, scanner=replay), "page_no", "outcome")
+    assert pages == [(1, "more")] * 4 + [(2, "last")] * 4
+
+
+def test_a_page_too_deep_for_anyone_fails_its_run_by_name(spark, sample, tmp_path):
+    sample.run("customers", '{"hasNextChunk": true, "data": ' + "[" * 200_000 + "]" * 200_000 + "}", page([]))
+    folder = sample.save(tmp_path)
+    pages = scans.scan_paged(spark, folder, scanner=scanner(ReplayTransport(read_table(spark, folder, "responses"))))
+    assert rows_of(pages, "page_no", "outcome") == [(1, "invalid_json")]
+
+
+@pytest.mark.parametrize("manner", ["trickles", "stalls", "never-starts"])
+def test_a_call_ends_at_its_time_limit_and_the_next_is_served(manner):
+    send, started = dawdling().connector()(), time.monotonic()
+    late = send(Request(f"https://{manner}.invalid/", {}, {}, 300, iter(())))
+    assert late[:3] == (None, None, "no whole reply within 300 ms") and late.elapsed_ms > 300
+    assert time.monotonic() - started < 2
+    assert send(Request("https://prompt.invalid/", {}, {}, 5000, iter(())))[:3] == (200, "[1]", None)
+
+
+def test_an_abandoned_call_stops_reading():
+    before = set(threading.enumerate())
+    dawdling().connector()()(Request("https://trickles.invalid/", {}, {}, 100, iter(())))
+    for thread in set(threading.enumerate()) - before:
+        thread.join(5)
+        assert not thread.is_alive()
+
+
+def test_a_trickling_feed_times_out_without_holding_up_its_task(spark, sample, tmp_path):
+    folder = with_a_trickling_feed(sample, tmp_path)
+    outcomes = scans.scan_json_feed(spark, folder, scanner=scanner(dawdling(), max_in_flight=1))
+    assert rows_of(outcomes, "run_id", "outcome") == [(1, "timeout"), (2, "ok")]
+
+
 def test_prefetching_changes_no_result_whatever_the_announced_totals(spark, odd):
     replay = scanner(ReplayTransport(read_table(spark, odd.folder, "responses")), prefetch=True)
     assert_rows(scans.scan_paged(spark, odd.folder, scanner=replay), ingestion.scan_paged(odd))
