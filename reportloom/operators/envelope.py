@@ -53,6 +53,12 @@ def parse_large(json_text: Column | str) -> Column:
     return F.from_json(F.concat(F.lit('{"value":'), json_text, F.lit("}")), "value variant", ROOMY | _STRICT)["value"]
 
 
+def nests_within(json_text: Column | str, levels: int) -> Column:
+    """Whether valid JSON has at most this many arrays and objects inside one another. Nothing is built from it."""
+    probe = F.concat(F.lit('{"skipped":'), json_text, F.lit(',"reached":true}'))
+    return F.isnotnull(F.from_json(probe, "reached boolean", ROOMY | {"maxNestingDepth": str(levels + 1)})["reached"])
+
+
 @built_once
 def exceeded_limit() -> Column:
     """For a rejected ``body``, a limit that it exceeds, in words. Such a body may be sound JSON after all."""

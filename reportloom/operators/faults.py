@@ -34,9 +34,10 @@ def judge_attempts(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Decode every response and add its ``scope`` and the ``VERDICT`` columns, without a shuffle.
 
     ``fault`` is the first of ``FAULT_MESSAGES`` that applies and ``detail`` is what upstream said
-    about it. ``error_json`` is a failure envelope's truthy ``error`` of any kind, and ``exceeds`` the limit
-    that kept a reply from being read. ``leads_on`` is true for a sound page that announces another. Spark
-    computes only the columns that a job goes on to use, so jobs that need no records never shuffle a body.
+    about it. ``error_json`` is a failure envelope's truthy ``error`` of any kind, and for a page also 0 or false.
+    ``exceeds`` is the limit that kept a reply from being read. ``leads_on`` is true for a sound page that announces
+    another. Spark computes only the columns that a job goes on to use, so jobs that need no records never shuffle
+    a body.
     """
     decoded = responses.transform(with_scope, catalog).transform(decode_responses).transform(check_success)
     if catalog.handled_as(Handling.MATRIX).reports:
@@ -78,10 +79,11 @@ def collect_errors(runs: DataFrame) -> DataFrame:
 
 @built_once
 def error_message() -> Column:
-    """A failed run's page, fault and detail in words."""
+    """A failed run's page, fault and detail in words. An ``error`` that is no text, such as a code, is given as JSON."""
     page = F.concat(F.lit("Page "), "stop_page")
     too_large = F.concat(F.lit("the reply exceeds the limit of "), "exceeds")
-    return F.concat_ws(": ", page, F.ifnull(too_large, lookup(FAULT_MESSAGES, F.col("code"))), "detail")
+    fault = F.ifnull(too_large, lookup(FAULT_MESSAGES, F.col("code")))
+    return F.concat_ws(": ", page, fault, F.ifnull("detail", "error_json"))
 
 
 def error_object(catalog: Catalog) -> Column:
@@ -127,6 +129,7 @@ def _explanations(catalog: Catalog) -> dict[str, Column]:
     # A feed's error pages are never passed on.
     shows_body = catalog.report_is(lambda report: report.handling is not Handling.UNCHANGED)
     fault, error = F.col("fault"), DOCUMENT["error"]
+    is_telling = error.is_truthy | (catalog.report_is(lambda report: report.is_paged) & ~error.is_blank)
     detail = (
         F.when(fault == "transport", F.col("transport_error"))
         .when((fault == "http") & shows_body, F.nullif("body", F.lit("")))
@@ -134,7 +137,7 @@ def _explanations(catalog: Catalog) -> dict[str, Column]:
     )
     return {
         "detail": detail,
-        "error_json": F.when((fault == "upstream") & error.is_truthy, error.text),
+        "error_json": F.when((fault == "upstream") & is_telling, error.text),
         "exceeds": F.when(fault == "invalid_json", exceeded_limit()),
     }
 

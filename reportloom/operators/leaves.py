@@ -1,60 +1,92 @@
-"""Nested JSON values as rows of paths and plain values."""
+"""Nested JSON payloads as rows of paths and plain values."""
 
-from collections.abc import Sequence
+import json
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.functions.json_values import Json
-from reportloom.operators.envelope import parse_large
-from reportloom.session import staged
+from reportloom.operators.envelope import DATA, DOCUMENT, MAX_DEPTH, nests_within, parse_large
 
-# Reports are seldom deeper, so one pass usually does.
-_LEVELS_PER_PASS = 4
+# Each level takes a step of the plan. No standard report is deeper.
+LEVELS = 6
 
+_NODES = "array<struct<path: string, value: string>>"
 
-def flatten(values: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per scalar, empty array and empty object inside each variant ``value``, at any depth.
 
-    ``path`` grows by a JSON Pointer step (RFC 6901) per level. The leaf's ``kind`` says which of ``text_value``,
-    ``number_value`` and ``flag_value`` is set.
+def payload_nodes(takes_data: Column) -> Column:
+    """A decoded reply's ``data`` or whole document, as variants of at most ``LEVELS`` levels, each with its ``path``.
+
+    Most payloads are one such node, and a missing one is none. Spark copies a variant by recursion, which costs
+    its size at every level and overflows the stack on the deepest replies. A deeper body's text is therefore cut at
+    its leaves first. They go through the same parser, as they were written, so a leaf reads alike at every depth.
     """
-    leaves = None
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            values = _descend(values, keep)
-        reached = staged(_described(values, keep))
-        found = reached.where(F.isnull("below")).drop("below")
-        leaves = leaves.union(found) if leaves else found
-        values = reached.where(F.isnotnull("below")).select(*keep, "path", parse_large("below").alias("value"))
-        if values.isEmpty():
-            return leaves
-
-
-def _descend(values: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Replace each value that has children by them."""
-    value = Json(F.col("value"))
-    elements = F.transform(value.cast("array<variant>"), lambda element, n: F.struct(n.cast("string"), element))
-    entries = "array<struct<key: string, value: variant>>"
-    children = F.coalesce(F.map_entries(value.cast("map<string, variant>")), elements.cast(entries))
-    step = F.replace(F.replace("child.key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-    return (
-        values.withColumn("children", children)
-        .withColumn("value", F.when(F.zeroifnull(F.array_size("children")) == 0, F.col("value")))
-        .select(*keep, "path", "value", F.explode_outer("children").alias("child"))
-        .select(*keep, F.concat_ws("/", "path", step).alias("path"), F.coalesce("child.value", "value").alias("value"))
+    # Shipped with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cut = F.udf(lambda body, takes_data: body and list(_leaves_as_written(body, takes_data)), _NODES, useArrow=True)
+    pieces = cut(F.when(F.col("valid") & ~nests_within("body", LEVELS), F.make_valid_utf8("body")), takes_data)
+    whole = _node(F.lit(""), F.when(takes_data, DATA.variant).otherwise(DOCUMENT.variant))
+    return F.coalesce(
+        F.transform(pieces, lambda piece: _node(piece["path"], parse_large(piece["value"]))),
+        F.filter(F.array(whole), lambda node: F.isnotnull(node["value"])),
     )
 
 
-def _described(values: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The leaves' columns, and as ``below`` the text of each value that is no leaf yet."""
+def flatten(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per scalar, empty array and empty object in each row's ``nodes``, in one pass without a shuffle.
+
+    ``path`` grows by a JSON Pointer step (RFC 6901) per level. The leaf's ``kind`` says which of ``text_value``,
+    ``number_value`` and ``flag_value`` is set.
+    """
+    nodes, children = payloads.select(*keep, F.inline_outer("nodes")), F.col("children")
+    for _ in range(LEVELS):
+        deeper = F.when(F.array_size(children) > 0, children).otherwise(F.array(F.struct("path", "value")))
+        nodes = nodes.withColumn("children", _children()).select(*keep, F.inline(deeper))
+
     value, kind = Json(F.col("value")), F.col("kind")
-    return values.withColumn("kind", value.kind).select(
+    leaves = nodes.dropna(subset="path").withColumn("kind", value.kind)
+    return leaves.select(
         *keep,
         "path",
         kind,
         value.string.alias("text_value"),
         F.when(kind == "number", value.cast("double")).alias("number_value"),
         F.when(kind == "boolean", value.cast("boolean")).alias("flag_value"),
-        F.when(F.coalesce(value.length, value.key_count) > 0, value.text).alias("below"),
     )
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))
+
+
+def _children() -> Column:
+    """The members or elements of a row's ``value``; null for a scalar."""
+
+    def member(entry: Column) -> Column:
+        step = F.replace(F.replace(entry["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        return _node(F.concat_ws("/", "path", step), entry["value"])
+
+    def element(value: Column, position: Column) -> Column:
+        return _node(F.concat_ws("/", "path", position.cast("string")), value)
+
+    members, elements = (Json(F.col("value")).cast(kind) for kind in ("map<string, variant>", "array<variant>"))
+    return F.coalesce(F.transform(F.map_entries(members), member), F.transform(elements, element))
+
+
+def _leaves_as_written(body: str, takes_data: bool) -> Iterator[tuple[str, str]]:
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * MAX_DEPTH))
+    # As bytes, numbers keep their spelling and stay apart from strings.
+    document = json.loads(body, parse_int=str.encode, parse_float=str.encode)
+    if takes_data and not (isinstance(document, dict) and "data" in document):
+        return
+    pending = [("", document["data"] if takes_data else document)]
+    while pending:
+        path, value = pending.pop()
+        if value and isinstance(value, dict | list):
+            children = value.items() if isinstance(value, dict) else enumerate(value)
+            pending += ((f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}", child) for key, child in children)
+        else:
+            yield path.encode(errors="replace").decode(), value.decode() if type(value) is bytes else json.dumps(value)

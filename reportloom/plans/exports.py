@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from reportloom.catalog import CHUNK_SIZE, PAGED_REPORTS, STANDARD_CATALOG, Handling, Report
 from reportloom.functions.common import aliased, column
 from reportloom.functions.json_values import Json
-from reportloom.operators.envelope import ROOMY, parse_large, payload_text, read_payload
+from reportloom.operators.envelope import DATA, ROOMY, parse_large, payload_text, read_payload
 from reportloom.operators.faults import VERDICT, records_in
 from reportloom.operators.keys import PAGE
-from reportloom.operators.leaves import flatten
+from reportloom.operators.leaves import flatten, payload_nodes
 from reportloom.operators.ordering import assign_chunks
 from reportloom.operators.records import typed_records
 from reportloom.session import cached
@@ -48,7 +48,7 @@ def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     member_count = F.ifnull(value.length, value.key_count)
     return (
         store.read(PAYLOADS.name)
-        .withColumn("value", parse_large("payload"))
+        .withColumn("value", F.coalesce(F.try_parse_json("payload"), parse_large("payload")))
         .select("run_id", "report", value.kind.alias("payload_kind"), member_count.alias("member_count"), "payload")
     )
 
@@ -59,12 +59,14 @@ def flatten_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One row per good run and leaf, such as ``/0/Semanas/2/Importe``. Stored as ``leaves``, a folder per report.
     """
     reports = STANDARD_CATALOG.handled_as(*_PASSED_THROUGH)
+    takes_data = reports.per_handling(lambda handling: read_payload(handling, lambda value: F.lit(value is DATA)))
+    good = read_landed(spark, data_dir, *reports.names).counted().good_pages(nodes=payload_nodes(takes_data))
     # A single row is ``data`` as the only element of an array, with null for a missing one.
     is_wrapped = reports.report_is(lambda report: report.handling is Handling.SINGLE_ROW)
-    payload = reports.per_handling(lambda handling: read_payload(handling, lambda value: value.variant))
-    value, path = F.coalesce(payload, F.when(is_wrapped, F.parse_json(F.lit("null")))), F.when(is_wrapped, "/0")
-    good = read_landed(spark, data_dir, *reports.names).counted().good_pages(value=value, path=path.otherwise(""))
-    leaves = flatten(good.where(F.isnotnull("value")), ["run_id", "report"])
+    null = F.expr("array(named_struct('path', '', 'value', parse_json('null')))")
+    payloads = good.withColumn("nodes", F.when(is_wrapped & (F.size("nodes") == 0), null).otherwise(F.col("nodes")))
+    path = F.concat(F.when(is_wrapped, "/0").otherwise(""), "path")
+    leaves = flatten(payloads, ["run_id", "report"]).withColumn("path", path)
     stored = Store(spark, out_dir).publish({LEAVES: leaves}).read(LEAVES.name)
     return stored.select("run_id", "path", "report", "kind", "text_value", "number_value", "flag_value")
 

@@ -5,6 +5,7 @@ import json
 import math
 from collections import Counter
 from datetime import datetime
+from types import SimpleNamespace
 from unittest.mock import ANY
 
 from pytest import approx
@@ -241,11 +242,23 @@ class _ErrorObject:
             is_right = JsonText(run.last["error"]) == json.dumps(error)
         elif run.code == "http" and run.detail:
             is_right = error == run.detail
+        elif run.code == "upstream" and run.report in PAGED and kind(run.last["error"]) not in ("missing", "null"):
+            said = error.removeprefix(f"Page {run.stop_page}: upstream reported a failure").removeprefix(": ")
+            is_right = said in (run.last["error"], JsonText(run.last["error"]))
         else:
             is_right = error.startswith(f"Page {run.stop_page}: ")
         return is_right and found == ({"success": False} if says_success else {})
 
 
+def answers(tables):
+    for run, (run_id, report, status, reply) in zip(tables.requested(), write_replies(tables)):
+        if report == "general_ledger" and run.last and (run.last.elapsed_ms or 0) > 30000:
+            cut_off = SimpleNamespace(report=report, code="transport", stop_page=1)
+            yield run_id, report, "timeout", 500, 1, 0, _ErrorObject(cut_off)
+        else:
+            yield run_id, report, run.code, status, run.stop_page, len(run.records), reply
+
+
 def write_chunk_files(tables):
     for run in tables.current(*PAGED):
         for number, records in grouped(run.records, lambda record: record.page_no).items():

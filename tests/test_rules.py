@@ -1,6 +1,8 @@
 """Worked examples of the rules for unwrapping, paging, matrices and column clean-up."""
 
 import json
+import math
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from reportloom.operators.faults import collect_errors
 from reportloom.operators.records import typed_records
 from reportloom.plans.exports import flatten_payloads, write_replies
 from reportloom.sources.tables import read_landed, read_table
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.samples import page
 
 
@@ -121,6 +123,38 @@ def test_payloads_are_flattened_to_any_depth(spark, sample, tmp_path):
     ]
 
 
+def test_a_leaf_reads_the_same_at_every_depth_that_a_reply_may_have(spark, sample, tmp_path):
+    depths = [1, 4, 5, 6, 7, 100, envelope.MAX_DEPTH - 1]
+    leaves = {
+        "1e400": ("", "number", None, math.inf, None),
+        "9" * 5000: ("", "number", None, math.inf, None),
+        "-0": ("", "number", None, 0.0, None),
+        '"Infinity"': ("", "string", "Infinity", None, None),
+        r'{"~\ud800": 1, "~\ud800": "\ud800é"}': ("/~0?", "string", "?é", None, None),
+        "true": ("", "boolean", None, None, True),
+        "{}": ("", "object", None, None, None),
+    }
+    for depth in depths:
+        sample.run("general_ledger", "[" * depth + ",".join(leaves) + "]" * depth, run_id=depth)
+    sample.run("sales_orders", '{"other": ' + "[" * 9 + "]" * 9 + "}", run_id=0)
+    expected = [
+        (depth, f"{'/0' * (depth - 1)}/{position}{key}", "general_ledger", *leaf)
+        for depth in depths
+        for position, (key, *leaf) in enumerate(leaves.values())
+    ]
+    started = time.monotonic()
+    assert_rows(flatten_payloads(spark, sample.save(tmp_path)), expected)
+    assert time.monotonic() - started < 60
+
+
+def test_a_paged_runs_error_reaches_its_reply_whatever_its_kind(spark, sample, tmp_path):
+    said = {": 42": 42, ": 0": 0, ': {"code":7}': {"code": 7}, ": locked": "locked", "": None}
+    for error in said.values():
+        sample.run("customers", page([], True), {"success": False, "error": error})
+    replies = [json.loads(body) for _, body in rows_of(write_replies(spark, sample.save(tmp_path)), "run_id", "body")]
+    assert replies == [{"error": f"Page 2: upstream reported a failure{ending}"} for ending in said]
+
+
 def test_a_caller_can_define_a_report(spark, sample, tmp_path):
     sample.run("stock", page([{"SKU": "A", "sku": 1}], True), page([{"a`b.c": "2026-01-05"}]))
     sample.run("stock", page([], True), page([], True), page([]))
