@@ -13,7 +13,21 @@ from pytest import approx
 
 from tests.brute_force.ingestion import partner
 from tests.brute_force.model import CAP, METRICS, PAGED
-from tests.brute_force.values import MISSING, ZERO, grouped, kind, member, size, to_cents, total, truthy, typed
+from tests.brute_force.values import (
+    INVALID,
+    MISSING,
+    ZERO,
+    JsonText,
+    grouped,
+    kind,
+    member,
+    parse,
+    size,
+    to_cents,
+    total,
+    truthy,
+    typed,
+)
 
 
 class Between:
@@ -489,3 +503,25 @@ def alerts(tables):
         first = min((attempt.fetched_at for attempt in run.attempts), default=None)
         if first is None or first - run.requested_at > datetime.timedelta(seconds=600):
             yield run.run_id, run.tenant_id, run.report, "slow" if first else "unanswered", first
+
+
+def erase_customer_details(tables, listed=None):
+    if listed is None:
+        listed = {row[:2] for row in customers_upsert(tables) if not row[-1]}
+    for attempt in (attempt for attempt in tables.attempts if attempt.report == "customers"):
+        document = parse(attempt.body)
+        data = member(document, "data")
+        entries = [
+            entry
+            for entry in (data if isinstance(data, list) else [data])
+            if (attempt.tenant_id, typed(member(entry, "ID interno"), "string")) in listed
+        ]
+        for entry in entries:
+            entry.update(Nombre=MISSING, Correo=MISSING)
+        if entries:
+            action, body = "rewritten", JsonText(document)
+        elif attempt.body and document is INVALID and any(tenant == attempt.tenant_id for tenant, _ in listed):
+            action, body = "blanked", ""
+        else:
+            action, body = "kept", attempt.body
+        yield attempt.response_id, attempt.run_id, attempt.tenant_id, action, len(entries), body
