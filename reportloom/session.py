@@ -7,10 +7,11 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 from reportloom.folders import Folder
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 48 << 20
 PARQUET_OPTIONS = {
     # Stores replies in about half the space of Spark's default codec.
     "compression": "zstd",
@@ -18,6 +19,7 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "500",
 }
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 # Settings that a session takes only when it starts.
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -41,6 +43,9 @@ _TUNING = {
     # Compressed JSON costs far more work per byte than Spark's defaults assume.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The landing stream remembers every id: keep them off the heap, and save only each batch's new ones.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -102,9 +107,10 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
 
 
 def may_broadcast(keys: DataFrame) -> bool:
-    """Whether stored rows of a few numbers each are few enough to broadcast, and the session allows it."""
+    """Whether stored rows of fixed width take few enough bytes to broadcast, and the session allows it."""
     is_allowed = not keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return is_allowed and keys.count() <= MAX_BROADCAST_KEYS
+    # A hash table holds a row, its key, which may be as wide, and pointers to both.
+    return is_allowed and keys.count() * 2 * (_bytes_of(keys.schema) + 8) <= MAX_BROADCAST_BYTES
 
 
 @contextmanager
@@ -120,6 +126,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _bytes_of(value: DataType) -> int:
+    """What a value takes in one of Spark's rows."""
+    if isinstance(value, StructType):
+        return 16 + sum(_bytes_of(field.dataType) for field in value)
+    if not isinstance(value, NumericType | BooleanType):
+        raise TypeError(f"counting rows does not bound the size of a {value.simpleString()} column")
+    return 8
+
+
 def _as_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).options(**PARQUET_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

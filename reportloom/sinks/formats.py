@@ -2,9 +2,10 @@
 
 import csv
 import io
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,12 @@ from reportloom.sinks.block_files import write_block_files
 # Columns of a CSV table that are not in its files: a row's file, and a number that orders it there.
 FILE, LINE = "_file", "_line"
 
+ROWS_PER_LOOKUP_PAGE = 16
+
+_PAGE_LIMITS = ("parquet.page.row.count.limit", "parquet.page.size.row.check.min", "parquet.page.size.row.check.max")
+_SMALL_PAGES = dict.fromkeys(_PAGE_LIMITS, ROWS_PER_LOOKUP_PAGE)
+# Of a longer list, Parquet's page index would be asked only for the least and the greatest value.
+_VALUES_PER_LIST = 10
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _OPTIONS = {
     "parquet": PARQUET_OPTIONS,
@@ -38,7 +45,8 @@ class Table:
     ``format`` is parquet, json (one object per line) or csv (one file with a header per value of
     ``FILE``). For json, ``nested`` may name a column of one-line JSON text that is written as a value
     rather than as a quoted string. With a ``key``, the rows that a load holds for a key replace the
-    rows that earlier loads hold for it.
+    rows that earlier loads hold for it. Parquet files are sorted by the column ``lookup_by``, if given, and cut
+    into small pages, so that Parquet's page index skips all that :func:`is_among` does not ask for.
     """
 
     name: str
@@ -46,6 +54,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     nested: str | None = None
     key: tuple[str, ...] = ()
+    lookup_by: str | None = None
 
 
 def write_files(rows: DataFrame, table: Table, path: str) -> None:
@@ -54,6 +63,9 @@ def write_files(rows: DataFrame, table: Table, path: str) -> None:
         _write_csv(rows, path)
     elif table.nested:
         _nest(rows, table).write.partitionBy(*table.partition_by).text(path)
+    elif table.lookup_by:
+        in_order = rows.sortWithinPartitions(*table.partition_by, table.lookup_by)
+        in_order.write.partitionBy(*table.partition_by).options(**PARQUET_OPTIONS | _SMALL_PAGES).parquet(path)
     else:
         rows.write.partitionBy(*table.partition_by).options(**_OPTIONS[table.format]).save(path, table.format)
 
@@ -69,6 +81,13 @@ def read_files(spark: SparkSession, table: Table, path: str, schema: StructType)
     return rows.select(*map(quoted, schema.names))
 
 
+def is_among(name: str, values: Sequence[object]) -> Column:
+    """Like ``isin``, in a form that Parquet can look up value by value."""
+    if len(values) <= _VALUES_PER_LIST:
+        return F.col(name).isin(*values)
+    return is_among(name, values[: len(values) // 2]) | is_among(name, values[len(values) // 2 :])
+
+
 def _write_csv(rows: DataFrame, path: str) -> None:
     names, header = [name for name in rows.columns if name not in (FILE, LINE)], io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(names)

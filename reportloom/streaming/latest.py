@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportloom.functions.common import quotient
 from reportloom.operators import paging
 from reportloom.operators.columns import round_amounts
 from reportloom.operators.faults import VERDICT, collect_errors
@@ -12,19 +13,23 @@ from reportloom.operators.matrix import AMOUNTS
 from reportloom.operators.ordering import last_per_group
 from reportloom.operators.records import RecordLayout
 from reportloom.session import checkpointed
-from reportloom.sinks.formats import Table
+from reportloom.sinks.formats import Table, is_among
 from reportloom.sinks.store import Load, Store, with_deletes
 
-# Tables have a folder per bucket of tenants, so that a batch reads only those of the tenants in it.
+# Tables are sorted by a hash of the tenant, with a folder per range of it, so a batch reads little but its own tenants.
 TENANT_BUCKETS = 32
+# A batch with more tenants than this scans the table rather than looking each one up.
+MAX_LOOKUPS = 2000
 
 _OWNER = ("tenant_id", "scope")
 _ENTRY_ORDER = (*SERIES_ORDER, "entry_no")
+_PLACE = ("bucket", "tenant_hash")
+_BY_TENANT = {"partition_by": ("bucket",), "lookup_by": "tenant_hash"}
 
-ATTEMPTS = Table("attempts", partition_by=("bucket",))
+ATTEMPTS = Table("attempts", **_BY_TENANT)
 ERRORS = Table("errors", key=("run_id",))
-DIRECTORIES = Table("directories", partition_by=("bucket",), key=(*_OWNER, "bucket"))
-CELLS = Table("cells", partition_by=("bucket",), key=(*_OWNER, "week_start", "bucket"))
+DIRECTORIES = Table("directories", key=(*_OWNER, *_PLACE), **_BY_TENANT)
+CELLS = Table("cells", key=(*_OWNER, "week_start", *_PLACE), **_BY_TENANT)
 
 
 def partner_directory(batch: DataFrame, store: Store, load: Load) -> None:
@@ -56,12 +61,25 @@ def read_cells(store: Store) -> DataFrame:
 
 
 def read_tenants(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """What a table holds of the tenants in ``rows``. The folders of other buckets are not opened."""
-    buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]
-    nearby = store.read(table.name, F.col("bucket").isin(buckets))
+    """What a table holds of the tenants in ``rows``. Other buckets' folders and other tenants' pages stay unread."""
+    nearby = store.read(table.name, _near_tenants_of(rows))
     return nearby.join(rows.select("tenant_id").distinct(), "tenant_id", "left_semi")
 
 
+def _near_tenants_of(rows: DataFrame) -> Column:
+    """A condition for the scan that holds at least for the tenants in ``rows``."""
+    tenants = rows.select(*_PLACE).distinct().orderBy("tenant_hash").take(MAX_LOOKUPS + 1)
+    if len(tenants) > MAX_LOOKUPS:
+        return F.lit(True)
+    buckets, hashes = {row.bucket for row in tenants}, [row.tenant_hash for row in tenants]
+    return F.col("bucket").isin(*buckets) & is_among("tenant_hash", hashes)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    hashed = rows.withColumn("tenant_hash", F.pmod(F.xxhash64("tenant_id"), F.lit(2**32)))
+    return hashed.withColumn("bucket", quotient(F.col("tenant_hash") * TENANT_BUCKETS, 2**32).cast("int"))
+
+
 def _by_bucket(rows: DataFrame) -> DataFrame:
     """Keeps every task from writing a sliver into every folder."""
     return rows.hint("rebalance", "bucket")
@@ -74,11 +92,11 @@ def _keep_latest(landed: Landed, entries: Column, table: Table, store: Store, lo
     tenant's older attempts are read only if a retry has superseded the attempt behind a stored entry.
     """
     attempts = landed.counted().pages(entries=F.when(F.isnull("fault") & ~F.col("declined"), entries))
-    bucket = F.pmod(F.hash("tenant_id"), F.lit(TENANT_BUCKETS)).alias("bucket")
-    load.write({ATTEMPTS: _by_bucket(attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries", bucket))})
+    load.write({ATTEMPTS: _by_bucket(_placed(attempts.select(*PAGE, *ATTEMPT_ORDER, *VERDICT, "entries")))})
     arrived = load.read(ATTEMPTS.name)
     if table.name in store.table_names():
-        known = arrived.unionByName(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"))
+        earlier = store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at").where(_near_tenants_of(arrived))
+        known = arrived.unionByName(earlier)
         counted = checkpointed(paging.latest_attempts(known, landed.catalog))
         changes = _changes(counted, table, store)
     else:
@@ -110,7 +128,7 @@ def _changes(counted: DataFrame, table: Table, store: Store) -> DataFrame:
 
 def _entries(attempts: DataFrame) -> DataFrame:
     exploded = attempts.select("*", F.posexplode("entries").alias("entry_no", "entry"))
-    return exploded.select(*_OWNER, "bucket", *_ENTRY_ORDER, "response_id", "entry.*")
+    return exploded.select(*_OWNER, *_PLACE, *_ENTRY_ORDER, "response_id", "entry.*")
 
 
 def _winners(entries: DataFrame, table: Table) -> DataFrame:

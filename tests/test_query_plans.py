@@ -6,6 +6,7 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from reportloom import Store, session
 from reportloom.analytics.health import freshness
@@ -166,6 +167,47 @@ def test_a_batch_reads_only_the_buckets_of_its_tenants(spark, sample, tmp_path,
         assert read.count() == 1 and re.search(r"PartitionFilters: \[.*bucket#\d+ = \d+", plan_of(read))
 
 
+def rows_scanned_since(spark, first_execution, folder):
+    """How many rows the scans of files under ``folder`` gave, by the metrics of Spark's SQL executions."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    status, as_list = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+    rows = 0
+    for execution in range(first_execution, next_execution(spark)):
+        values = {key._1(): key._2() for key in as_list.asJava(status.executionMetrics(execution).toSeq())}
+        scans = [node for node in as_list.asJava(status.planGraph(execution).allNodes()) if folder in node.desc()]
+        metrics = (metric for node in scans if "Scan" in node.name() for metric in as_list.asJava(node.metrics()))
+        counters = {metric.accumulatorId() for metric in metrics if metric.name() == "number of output rows"}
+        rows += sum(int(values.get(counter, "0").replace(",", "")) for counter in counters)
+    return rows
+
+
+def next_execution(spark):
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId() + 1
+
+
+@pytest.mark.parametrize(
+    ("keep", "table", "report"),
+    [(latest.partner_directory, latest.DIRECTORIES, "partners"), (latest.cash_inflow_cells, latest.CELLS, "cash_inflow")],
+)
+def test_a_batch_of_few_tenants_among_many_reads_few_rows(spark, sample, tmp_path, with_settings, keep, table, report):
+    with_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    tenants, store = 100_000, Store(spark, tmp_path / "out")
+    sample.run(report, {"periods": [{"2026-01-05": {}}]})
+    one = read_table(spark, sample.save(tmp_path), "responses")
+
+    def apply_batch(name, step, first_id):
+        many = one.withColumn("tenant_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(tenants), F.lit(step))))
+        with store.load(name) as load:
+            keep(many.withColumns(dict.fromkeys(("run_id", "response_id"), many.tenant_id + first_id)), store, load)
+        return load
+
+    history, first_execution = apply_batch("all", 1, 0), next_execution(spark)
+    assert apply_batch("few", 500, tenants).read(table.name).count() == 200
+    stored = history.read(table.name).count() + history.read(latest.ATTEMPTS.name).count()
+    scanned = rows_scanned_since(spark, first_execution, history.path) - stored
+    assert stored == 2 * tenants and 400 <= scanned < 0.05 * stored
+
+
 def test_one_late_row_does_not_make_a_batch_read_all_history_since(spark, tmp_path):
     days = spark.range(100).selectExpr("id", "timestamp_ntz'2026-01-01' + make_dt_interval(int(id)) AS at")
     store = Store(spark, tmp_path).publish({Table("t"): days})
@@ -231,8 +273,13 @@ def test_a_series_with_most_requests_is_split_in_the_join(spark, sample, tmp_pat
 def test_run_ids_are_broadcast_only_while_they_are_few(spark, odd, monkeypatch):
     customers = read_landed(spark, odd.folder, "customers")
     expected = [(reply.response_id,) for run in odd.current("customers") for reply in run.pages]
-    for limit, join in ((1000, "BroadcastHashJoin"), (3, "SortMergeJoin")):
-        monkeypatch.setattr(session, "MAX_BROADCAST_KEYS", limit)
+    for limit, join in ((80_000, "BroadcastHashJoin"), (240, "SortMergeJoin")):
+        monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", limit)
         pages = customers.current_pages().select("response_id")
         assert_rows(pages, expected)
         assert join in plan_of(pages)
+
+
+def test_rows_of_unbounded_width_are_never_judged_by_their_count(spark):
+    with pytest.raises(TypeError, match="string"):
+        session.may_broadcast(spark.range(1).selectExpr("struct(id, string(id)) AS key"))
