@@ -15,7 +15,7 @@ from reportloom.session import cached
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
 from reportloom.sources.feed_files import read_feed_folder
-from reportloom.sources.scan import Scanner, plan_calls
+from reportloom.sources.scan import Scanner, read_calls
 from reportloom.sources.tables import has_table, read_catalog, read_fields, read_landed, read_table
 
 FEED_LINES = Table("lines")
@@ -83,7 +83,7 @@ def fetch_live_reports(
 
     The optional table ``account_endpoints`` holds the tenants' own addresses. All replies land in one ``responses``.
     """
-    calls = _calls(spark, data_dir, read_table(spark, data_dir, "report_requests"))
+    calls = read_calls(spark, data_dir, read_table(spark, data_dir, "report_requests"))
     return fetch_reports(calls, read_catalog(spark, data_dir), Store(spark, out_dir), scanner or Scanner())
 
 
@@ -105,7 +105,7 @@ def fetch_pending_reports(
     if has_table(spark, data_dir, "responses"):
         landed = read_table(spark, data_dir, "responses")
         pending = pending.join(landed.select("run_id").distinct(), "run_id", "left_anti")
-    fetched = (scanner or Scanner()).land(_calls(spark, data_dir, pending), Store(spark, out_dir), landed)
+    fetched = (scanner or Scanner()).land(read_calls(spark, data_dir, pending), Store(spark, out_dir), landed)
     return _endings(Landed(fetched, read_catalog(spark, data_dir)).runs())
 
 
@@ -113,7 +113,7 @@ def resume_broken_runs(
     spark: SparkSession, data_dir: str, plan_dir: str, out_dir: str | None = None, scanner: Scanner | None = None
 ) -> DataFrame:
     """Fetch only the pages that ``refetch_plan`` stored in ``plan_dir``; returns how each of their runs now ends."""
-    calls = _calls(spark, data_dir, Store(spark, plan_dir).read("requests"))
+    calls = read_calls(spark, data_dir, Store(spark, plan_dir).read("requests"))
     return resume_runs(read_landed(spark, data_dir), calls, Store(spark, out_dir), scanner or Scanner())
 
 
@@ -148,16 +148,10 @@ def load_feed_files(spark: SparkSession, data_dir: str, feed_dir: str, out_dir:
 
 
 def _land(spark: SparkSession, data_dir: str, out_dir: str | None, scanner: Scanner | None, which: Column) -> DataFrame:
-    calls = _calls(spark, data_dir, read_table(spark, data_dir, "report_requests"), which)
+    calls = read_calls(spark, data_dir, read_table(spark, data_dir, "report_requests"), which)
     return (scanner or Scanner()).land(calls, Store(spark, out_dir))
 
 
-def _calls(spark: SparkSession, data_dir: str, requests: DataFrame, which: Column | str = "true") -> DataFrame:
-    has_accounts = has_table(spark, data_dir, "account_endpoints")
-    accounts = read_table(spark, data_dir, "account_endpoints") if has_accounts else None
-    return plan_calls(requests, read_table(spark, data_dir, "report_catalog").where(which), accounts)
-
-
 def _is_paged() -> Column:
     return F.col("handling") == Handling.PAGED.value
 

@@ -7,7 +7,7 @@ from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,9 +21,11 @@ from reportloom.session import checkpointed, scratch_table
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
 from reportloom.sources import fetch, oauth, transport
+from reportloom.sources.tables import has_table, read_table
 from reportloom.sources.transport import HttpTransport, Transport
 
 RESPONSES = Table("responses", partition_by=("report",))
+CALLS_PER_TASK_AND_WAVE = 10_000
 
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -40,6 +42,7 @@ class Scanner:
     A page that meets throttling or an outage is signed and sent again up to ``retries`` times, after
     waits that double from ``first_wait_seconds``.
     Replies are committed in waves of about ``calls_per_wave`` calls, which bounds what a failed task or a stop repeats.
+    By default a wave grows with the number of tasks, so that a large cluster does not wait at the end of many.
     ``credentials`` is called on the executors, so secrets never enter a plan, a column or a log.
     """
 
@@ -50,7 +53,7 @@ class Scanner:
     prefetch: bool = False
     retries: int = 0
     first_wait_seconds: float = 1.0
-    calls_per_wave: int = 50_000
+    calls_per_wave: int | None = None
 
     def land(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
         """Make the calls once, append every attempt to the store's ``responses``, and return each page's last.
@@ -71,6 +74,7 @@ class Scanner:
         # A load without tables marks the scan as finished.
         with store.load(scan):
             pass
+        store.compact()
         parts = ("first", "rest") if self.prefetch else ("all",)
         return self._last_attempts(store, *(f"{scan}-{part}" for part in parts))
 
@@ -85,7 +89,7 @@ class Scanner:
             calls = calls.join(made, made.columns, "left_anti")
         last_id = max(map(_last_id, earlier), default=0)
 
-        waves = math.ceil(size / self.calls_per_wave) or 1
+        waves = math.ceil(size / (self.calls_per_wave or CALLS_PER_TASK_AND_WAVE * self._tasks(calls))) or 1
         # Salted, or the calls of one wave would all share a few lanes.
         wave = F.pmod(F.xxhash64(F.lit("wave"), "run_id", "page_no"), F.lit(waves))
         rows = self.transport.attach(calls.withColumn("place", F.lit(0))).withColumn("wave", wave)
@@ -94,7 +98,6 @@ class Scanner:
                 fetched = self._fetch(planned.where(F.col("wave") == number), last_id + 1)
                 with store.load(f"wave-{number}") as load:
                     load.write({RESPONSES: fetched.withColumn("scan", F.lit(name))})
-                store.compact()
                 if number < waves - 1:
                     last_id = max(last_id, _last_id(load.read(RESPONSES.name)))
         return self._last_attempts(store, name)
@@ -103,13 +106,16 @@ class Scanner:
         attempts = store.read(RESPONSES.name, F.col("scan").isin(*names))
         return last_per_group(attempts, ["run_id", "page_no"], ATTEMPT_ORDER) if self.retries else attempts
 
+    def _tasks(self, calls: DataFrame) -> int:
+        return self.max_in_flight or calls.sparkSession.sparkContext.defaultParallelism
+
     def _fetch(self, rows: DataFrame, first_id: int) -> DataFrame:
         # Shipped with the task, so executors need not have this package installed.
         for module in (fetch, oauth, transport):
             cloudpickle.register_pickle_by_value(module)
         lane = F.xxhash64("run_id", "page_no")
         lanes = ["tenant_id", F.pmod(lane, F.lit(self.max_per_tenant))] if self.max_per_tenant else [lane]
-        tasks = self.max_in_flight or rows.sparkSession.sparkContext.defaultParallelism
+        tasks = self._tasks(rows)
         waits = [self.first_wait_seconds * 2**retry for retry in range(self.retries)]
         work = partial(
             fetch.fetch_batches, connect=self.transport.connector(), credentials=self.credentials, waits=waits
@@ -159,6 +165,13 @@ def plan_calls(requests: DataFrame, endpoints: DataFrame, accounts: DataFrame |
     )
 
 
+def read_calls(spark: SparkSession, data_dir: str, requests: DataFrame, which: Column | str = "true") -> DataFrame:
+    """:func:`plan_calls` with a folder's catalog, or the rows ``which`` selects, and its accounts if it has any."""
+    has_accounts = has_table(spark, data_dir, "account_endpoints")
+    accounts = read_table(spark, data_dir, "account_endpoints") if has_accounts else None
+    return plan_calls(requests, read_table(spark, data_dir, "report_catalog").where(which), accounts)
+
+
 def _at_own_accounts(addressed: DataFrame, accounts: DataFrame) -> DataFrame:
     names = ("endpoint", "script_id", "deploy_id")
     lowest, highest = F.min(F.struct(*names)), F.max(F.struct(*names))

@@ -44,9 +44,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which spares Spark a job to infer one."""
     configure(spark)
-    if store := _store_of(spark, data_dir, name):
-        return store.read(name).select(StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    store, schema = _store_of(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    rows = store.read(name) if store else spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return rows.select(schema.names)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -1,6 +1,6 @@
-"""Structured Streaming jobs that keep tables current as responses arrive.
+"""Structured Streaming jobs that answer requests, and keep tables current as responses arrive.
 
-A reply may land days late and must still count, so there are no watermarks. Spark's state store
-could then never forget a key. The jobs keep their state in tables instead: each batch reads the
-rows that it touches and commits their replacements as one load of a ``Store``.
+A reply may land days late and must still count, so there are no watermarks, and Spark's state store can never
+forget a key. Landing uses it all the same, as it keeps nothing but ids. The other jobs keep their state in tables:
+each batch reads the rows that it touches and commits their replacements as one load of a ``Store``.
 """

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reportloom.sinks.store import Store
+from reportloom.sources.scan import Scanner
 from reportloom.sources.tables import read_standard_catalog
-from reportloom.streaming import landing, latest, monitoring
-from reportloom.streaming.runner import FILES_PER_BATCH, read_stream, start
+from reportloom.streaming import answers, landing, latest, monitoring
+from reportloom.streaming.runner import FILES_PER_BATCH, launch, read_stream, start
 
 
 def stream_land_responses(
@@ -19,10 +20,29 @@ def stream_land_responses(
 ) -> StreamingQuery:
     """Append arriving responses to a landing table exactly once, despite repeated deliveries and restarts.
 
-    Keeps ``responses``, a folder per report, with one row per ``response_id``. Retries and faulty replies all stay.
+    Keeps ``responses.parquet``, a folder per report, with one row per ``response_id``. Retries and faulty replies all
+    stay. Batch jobs and the other streams can read ``out_dir`` as their ``data_dir`` while this one runs.
     """
     responses = read_stream(spark, data_dir, "responses", files_per_batch)
-    return start(responses, Store(spark, out_dir), landing.land_responses, every)
+    return launch(landing.landing_writer(responses, out_dir), out_dir, every)
+
+
+def stream_answer_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    scanner: Scanner | None = None,
+) -> StreamingQuery:
+    """Answer report requests as they arrive: fetch, validate and shape each run, and publish its one reply.
+
+    Keeps ``answers``; ``streaming.answers.find_answer`` fetches one by run id. A failed or timed-out run gets status
+    500 and an error object, and stops no other. After a stop, only the unfinished batch is fetched again.
+    """
+    requests = read_stream(spark, data_dir, "report_requests", files_per_batch)
+    answer = partial(answers.answer_requests, data_dir=data_dir, scanner=scanner or Scanner())
+    return start(requests, Store(spark, out_dir), answer, every)
 
 
 def stream_assemble_runs(

@@ -1,33 +1,25 @@
-"""Landing a stream of responses exactly once."""
+"""Landing a stream of responses exactly once, with Spark's own state store and file sink."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from reportloom.operators.ordering import last_per_group
-from reportloom.sinks.formats import Table
-from reportloom.sinks.store import Load, Store
+from reportloom.session import PARQUET_OPTIONS
+from reportloom.sources.tables import read_table, table_path
 
-RESPONSES = Table("responses", partition_by=("report",))
 
+def landing_writer(responses: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Append each attempt to ``responses.parquet`` once, however often and however far apart it is delivered.
 
-def land_responses(batch: DataFrame, store: Store, load: Load) -> None:
-    """Append each attempt to ``responses`` once, however often and however far apart it is delivered."""
-    append_unseen(batch, RESPONSES, store, load)
+    The state holds an id per attempt and nothing else. The sink's log names the files of finished batches, and
+    Spark's readers take only those, so a batch that is repeated after a stop doubles nothing.
+    """
+    writer = responses.dropDuplicates(["response_id"]).writeStream.format("parquet").partitionBy("report")
+    return writer.options(path=table_path(out_dir, "responses"), **PARQUET_OPTIONS)
 
 
-def read_inventory(store: Store) -> DataFrame:
+def read_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per landed attempt, with the size of its body in place of the body."""
     body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
-    return store.read(RESPONSES.name).select("response_id", "run_id", "report", "page_no", "fetched_at", body_bytes)
-
-
-def append_unseen(attempts: DataFrame, table: Table, store: Store, load: Load) -> None:
-    """Append the attempts whose ``response_id`` the table lacks.
-
-    Copies share their ``fetched_at``, so only the ids stored for the batch's span of time are read.
-    """
-    unseen = last_per_group(attempts, ["response_id"], ["fetched_at"])
-    if table.name in store.table_names():
-        seen = store.read_during(table.name, attempts, "fetched_at").select("response_id")
-        unseen = unseen.join(seen, "response_id", "left_anti")
-    load.write({table: unseen})
+    landed = read_table(spark, out_dir, "responses")
+    return landed.select("response_id", "run_id", "report", "page_no", "fetched_at", body_bytes)

@@ -12,9 +12,9 @@ from reportloom.operators.envelope import decode_responses
 from reportloom.operators.faults import VERDICT, delivery_fault, under_page_cap
 from reportloom.operators.keys import ATTEMPT_ORDER, PAGE
 from reportloom.operators.landed import Landed
+from reportloom.operators.ordering import last_per_group
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Load, Store, with_deletes
-from reportloom.streaming.landing import append_unseen
 
 ATTEMPTS = Table("attempts")
 RUN_STATES = Table("run_states", key=("run_id",))
@@ -46,7 +46,7 @@ def hourly_health(batch: DataFrame, store: Store, load: Load) -> None:
         .withColumns({"fault": delivery_fault(), "bytes": F.octet_length("body")})
         .select("response_id", "report", "fetched_at", "elapsed_ms", "fault", "bytes")
     )
-    append_unseen(measured, ATTEMPTS, store, load)
+    load.write({ATTEMPTS: _unseen(measured, store)})
     counters = {
         "attempts": F.count("*"),
         "transport_faults": F.count_if(F.col("fault") == "transport"),
@@ -104,3 +104,15 @@ def read_alerts(store: Store, due_by: datetime | None = None) -> DataFrame:
     if due_by:
         alerts = alerts.where(F.col("due_at") < utc_time(due_by))
     return alerts.drop("due_at")
+
+
+def _unseen(attempts: DataFrame, store: Store) -> DataFrame:
+    """One row for each attempt that is not stored yet.
+
+    Copies share their ``fetched_at``, so only the ids stored for the batch's span of time are read.
+    """
+    distinct = last_per_group(attempts, ["response_id"], ["fetched_at"])
+    if ATTEMPTS.name not in store.table_names():
+        return distinct
+    seen = store.read_during(ATTEMPTS.name, attempts, "fetched_at").select("response_id")
+    return distinct.join(seen, "response_id", "left_anti")

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reportloom.session import configure
 from reportloom.sinks.store import Load, Store
@@ -37,6 +37,10 @@ def start(stream: DataFrame, store: Store, apply_batch: ApplyBatch, every: str |
                 apply_batch(batch, store, load)
         store.compact()
 
+    return launch(stream.writeStream.foreachBatch(apply_once), store.root, every)
+
+
+def launch(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
+    """Start a stream, or resume it from its checkpoint in ``out_dir``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{store.root}/_checkpoint")
-    return writer.trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(**trigger).start()

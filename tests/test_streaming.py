@@ -1,20 +1,21 @@
 """Streams over shuffled, repeated and late rows, with a stop in the middle."""
 
+import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from reportloom import Store
-from reportloom.streaming import jobs, latest, monitoring
-from tests.brute_force import analysis
+from reportloom.sources.tables import read_table
+from reportloom.sources.transport import ReplayTransport
+from reportloom.streaming import answers, jobs, latest, monitoring
+from tests.brute_force import analysis, ingestion
 from tests.compare import assert_rows, rows_of
 from tests.samples import COLUMNS, write_table
+from tests.test_sources import dawdling, echoing, scanner, with_a_trickling_feed
 
 STREAMS = {
-    jobs.stream_land_responses: (
-        lambda store: store.read("responses"),
-        lambda tables: [[getattr(attempt, name) for name in COLUMNS["responses"]] for attempt in tables.attempts],
-    ),
     jobs.stream_assemble_runs: (lambda store: store.read("run_states"), analysis.run_states),
     jobs.stream_partner_directory: (latest.read_directory, analysis.partner_directory),
     jobs.stream_cash_inflow_cells: (latest.read_cells, analysis.cash_inflow_cells),
@@ -56,6 +57,51 @@ def test_result_equals_the_batch_result_despite_a_stop(spark, odd, odd_rows, tmp
         assert_rows(store.read("errors").select("run_id", "code"), failed)
 
 
+def test_landing_keeps_each_attempt_once_across_restarts_and_a_repeated_batch(spark, odd, odd_rows, tmp_path):
+    inbox = Inbox(spark, tmp_path, jobs.stream_land_responses)
+    inbox.drop(odd_rows.responses[0::3]).drop(odd_rows.responses[1::3]).run()
+    # As if the job had died after writing the second batch's files, before anything recorded them.
+    for log in ("_checkpoint/commits", "responses.parquet/_spark_metadata"):
+        for record in ("1", ".1.crc"):
+            (tmp_path / "out" / log / record).unlink(missing_ok=record != "1")
+    inbox.drop(odd_rows.responses[2::3]).run()
+    inbox.drop(odd_rows.responses[::7]).run()
+    expected = [[getattr(attempt, name) for name in COLUMNS["responses"]] for attempt in odd.attempts]
+    assert_rows(read_table(spark, tmp_path / "out", "responses"), expected)
+    assert (tmp_path / "out/responses.parquet/report=partners").is_dir()
+
+
+def test_every_request_is_answered_once_despite_a_stop(spark, odd, odd_rows, sample, tmp_path, stopping_at):
+    sample.save(tmp_path, without=["responses", "report_requests"])
+    replay = scanner(ReplayTransport(read_table(spark, odd.folder, "responses")))
+    inbox = Inbox(spark, tmp_path, partial(jobs.stream_answer_requests, scanner=replay))
+    inbox.drop(requests=odd_rows.requests[1::2]).drop(requests=odd_rows.requests[::2] + odd_rows.requests[:9])
+    with stopping_at("batch-1"):
+        inbox.run()
+    store = inbox.run()
+    assert_rows(answers.read_answers(store), ingestion.answers(odd))
+    run_id = odd_rows.requests[0]["run_id"]
+    assert rows_of(answers.find_answer(store, run_id), "run_id") == [(run_id,)]
+
+
+def test_a_published_run_is_not_fetched_again(spark, sample, tmp_path):
+    sample.save(tmp_path, without=["responses", "report_requests"])
+    first, second = sample.run("region_sales"), sample.run("region_sales")
+    # In each batch, only the first call of the one task would succeed.
+    once = scanner(echoing(statuses=[200, 500]), max_in_flight=1)
+    inbox = Inbox(spark, tmp_path, partial(jobs.stream_answer_requests, scanner=once))
+    store = inbox.drop(requests=[first]).drop(requests=[first, second]).run()
+    assert rows_of(answers.read_answers(store), "run_id", "status") == [(1, 200), (2, 200)]
+
+
+def test_a_trickling_feed_is_answered_as_a_timeout(spark, sample, tmp_path):
+    folder = with_a_trickling_feed(sample, tmp_path)
+    jobs.stream_answer_requests(spark, folder, f"{folder}/out", scanner=scanner(dawdling())).awaitTermination()
+    late, prompt = rows_of(answers.read_answers(Store(spark, f"{folder}/out")))
+    assert late[2:6] == ("timeout", 500, 1, 0) and "within 1000 ms" in json.loads(late[6])["error"]
+    assert prompt[2:] == (None, 200, 1, 1, "[1]")
+
+
 def test_a_batch_that_spark_repeats_after_its_load_finished_is_not_doubled(spark, sample, tmp_path):
     sample.run("partners", {})
     inbox = Inbox(spark, tmp_path, jobs.stream_hourly_health).drop(sample.responses)
