@@ -3,25 +3,25 @@
 The field is fitted to a bounded sample of labelled texts. Tagging is one pass over the corpus, without a shuffle.
 """
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import column
 from reportloom.llm.arrays import text_stretches
 from reportloom.llm.rows import id_of, sample_labels, stored, text_of, with_texts
-from reportloom.llm.toxicity_model import ToxicityModel
-from reportloom.llm.words import Words
+from reportloom.llm.toxicity_model import Span, ToxicityModel
 
 THRESHOLD = 0.3
 MAX_TOXIC = 1_000
 MAX_CLEAN = 2_500
 MAX_SAMPLE_BYTES = 12 << 20
+PIECE_CHARS = 1 << 18
 
-# No text may take more than this share of the sample's bytes.
-_LARGEST_SHARE = 1 / 16
-_SHINGLE_WORDS = 5
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -35,12 +35,18 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     spans_col: str | None = None,
+    piece_chars: int = PIECE_CHARS,
 ) -> ToxicityModel:
     """Fit a model to a repeatable sample of the labelled documents, within all three bounds. It sees only their texts.
 
     Tokens are labelled by ``spans_col``, lists of the ``start`` and ``end`` of toxic spans in characters. Without
     it, the tokens of toxic documents are labelled by the words and stems that set those documents apart. Null labels
     are ignored, and of conflicting ones, toxic wins. Without toxic examples, the model finds nothing toxic.
+
+    The three bounds alone keep a labelled text out; neither its length nor its likeness to another does. Texts are
+    fetched in pieces of ``piece_chars``. If ``max_sample_bytes`` cannot hold all, every text gets a piece before any
+    gets another, and those with toxic spans come first. What a near copy repeats of an earlier text with the same
+    label does not count again towards making a word toxic; all that is its own does.
     """
     spans = column(spans_col) if spans_col else F.lit(None)
     label = F.struct((column(label_col).cast("int") == 1).alias("toxic"), spans.cast(_SPANS).alias("spans"))
@@ -48,15 +54,16 @@ def train_toxicity(
     known = stored(known.select("doc_id", "label.*"))
     toxic = sample_labels(known.where("toxic"), documents, max_toxic, id_col)
     clean = sample_labels(known.where(~F.col("toxic")), documents, max_clean, id_col)
-    sample = _without_copies(_fetched(with_texts(toxic.union(clean), documents, id_col, text_col), max_sample_bytes))
+    pieces = _in_pieces(with_texts(toxic.union(clean), documents, id_col, text_col), piece_chars)
+    sample = [_rejoined(list(own)) for _, own in groupby(_fetched(pieces, max_sample_bytes), itemgetter("doc_id"))]
+    texts, is_toxic, marked = zip(*sample) if sample else ((), (), ())
 
     # The sample favours the rarer class. Weights restore the labels' proportions, so that scores are probabilities.
-    is_toxic = np.asarray(sample["toxic"]).astype(bool)
+    classes = np.array(is_toxic, int)
     toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    class_weights = np.array([1 - toxic_share, toxic_share]) * len(sample) / np.bincount(is_toxic, minlength=2).clip(1)
-    marked = [[(span["start"], span["end"]) for span in own or ()] for own in sample["spans"].to_pylist()]
-    texts = sample["text"].combine_chunks()
-    return ToxicityModel.fit(texts, is_toxic, class_weights[is_toxic.astype(int)], marked if spans_col else None)
+    class_weights = np.array([1 - toxic_share, toxic_share]) * len(sample) / np.bincount(classes, minlength=2).clip(1)
+    spans = marked if spans_col else None
+    return ToxicityModel.fit(pa.array(texts, pa.string()), classes == 1, class_weights[classes], spans)
 
 
 def score_toxicity(
@@ -84,20 +91,33 @@ def _tagged(model: ToxicityModel, text_col: str) -> Column:
     return tag(F.make_valid_utf8(text_of(text_col)))
 
 
-def _fetched(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """As many of the sample's rows, in a random but fixed order, as fit into ``max_bytes``."""
-    size, lot = F.octet_length("text"), F.xxhash64("text", "doc_id")
-    rows = stored(sample.where(size <= max_bytes * _LARGEST_SHARE).withColumns({"size": size, "lot": lot}))
-    sizes = rows.select("lot", "size").toArrow().sort_by("lot")
-    left_out = sizes["lot"][np.cumsum(np.asarray(sizes["size"])).searchsorted(max_bytes, "right") :]
-    fitting = rows.where(F.col("lot") < left_out[0].as_py()) if len(left_out) else rows
-    return fitting.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("lot")
-
-
-def _without_copies(sample: pa.Table) -> pa.Table:
-    """The first of the texts alike in label and smallest shingle. Copies would make all of a text's words cues."""
-    shingles, bounds = Words.of(sample["text"].combine_chunks()).shingles(_SHINGLE_WORDS)
-    firsts: dict[tuple, int] = {}
-    for row, (toxic, own) in enumerate(zip(sample["toxic"].to_pylist(), np.split(shingles, bounds[1:-1]))):
-        firsts.setdefault((toxic, own.min() if len(own) else None), row)
-    return sample.take(pa.array(firsts.values(), pa.int64()))
+def _in_pieces(sample: DataFrame, piece_chars: int) -> DataFrame:
+    """Each text's pieces, with the ``start`` and ``spans`` of each, and its ``turn`` to be fetched."""
+    start, lot = F.col("start"), F.xxhash64("text", "doc_id").alias("lot")
+    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(piece_chars))
+    pieces = sample.withColumn("text", F.make_valid_utf8("text")).select("*", lot, F.explode(starts).alias("start"))
+    spans = F.filter("spans", lambda span: (span["start"] < start + piece_chars) & (span["end"] > start))
+    cut = pieces.withColumns({"text": F.substring("text", start + 1, piece_chars), "spans": F.ifnull(spans, F.array())})
+    in_turn = Window.partitionBy("doc_id").orderBy(F.size("spans") == 0, F.xxhash64("lot", start))
+    return cut.withColumn("turn", F.row_number().over(in_turn))
+
+
+def _fetched(pieces: DataFrame, max_bytes: int) -> list[dict]:
+    """As many pieces as fit into ``max_bytes``, by turn and then in a random but fixed order; a text's in its order."""
+    pieces = stored(pieces)
+    sizes = sorted(pieces.select("turn", "lot", F.octet_length("text").alias("size")).collect())
+    fitting = np.cumsum([row.size for row in sizes]).searchsorted(max_bytes, "right")
+    if fitting < len(sizes):
+        turn, lot, _ = sizes[fitting]
+        pieces = pieces.where((F.col("turn") < turn) | ((F.col("turn") == turn) & (F.col("lot") < lot)))
+    return sorted(pieces.toArrow().to_pylist(), key=itemgetter("lot", "start"))
+
+
+def _rejoined(pieces: list[dict]) -> tuple[str, bool, list[Span]]:
+    """What was fetched of one text, its label, and its toxic spans at their places in that."""
+    text, spans = "", []
+    for piece in pieces:
+        first, shift = len(text), len(text) - piece["start"]
+        text += piece["text"]
+        spans += [(max(span["start"] + shift, first), min(span["end"] + shift, len(text))) for span in piece["spans"]]
+    return text, pieces[0]["toxic"], spans

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 from reportloom.llm.arrays import bounds_of, owners_of, stretches, sums_of, to_lists
 from reportloom.llm.crf import Field, Posterior, fit_field, minimise
+from reportloom.llm.sample_copies import copied_words
 from reportloom.llm.words import Texts, Words
 
 Span = tuple[int, int]
@@ -22,6 +23,7 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _SIGN_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 # A feature marks toxic words if it is this many times as frequent in toxic texts as in clean ones.
 _MIN_ENRICHMENT = 8
+_WORDS_PER_PIECE = 5_000
 _PENALTY = 0.3
 _STEPS = 25
 # The weights of a text's evidence before any text is seen: one sure span makes it toxic.
@@ -124,13 +126,16 @@ def _per_word(numbers: pa.Array) -> np.ndarray:
 def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words have a feature that is far more frequent in toxic texts, beyond what chance explains.
 
-    A word counts once per text. The likelihood ratio must exceed the number of features that are tested. As a toxic
-    text is known to hold a toxic word, its likeliest one need only exceed the number of its own words, which a
-    handful of labels can achieve.
+    A word counts once per text, or per piece of a long one, and not where a near copy repeats it: else copies would
+    make cues of all of a text's words. The likelihood ratio must exceed the number of features that are tested. As
+    a toxic text is known to hold a toxic word, its likeliest one need only exceed the number of its own words, which
+    a handful of labels can achieve.
     """
-    size = len(words.vocabulary)
-    text, word = np.divmod(pd.unique(owners_of(words.bounds) * size + words.codes), max(size, 1))
-    is_toxic = toxic[text]
+    size, owners = len(words.vocabulary), owners_of(words.bounds)
+    places = np.arange(len(owners))
+    piece_starts = places - (places - words.bounds[owners]) % _WORDS_PER_PIECE
+    piece, word = np.divmod(pd.unique((piece_starts * size + words.codes)[~copied_words(words, toxic)]), max(size, 1))
+    is_toxic = toxic[owners[piece]]
     if is_toxic.all() or not is_toxic.any():
         return np.zeros(size, bool)
     share = is_toxic.mean()
@@ -144,7 +149,7 @@ def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndar
     strength = np.where(features >= 0, (log_ratio * is_enriched)[features + 1], 0).max(axis=0)
     is_cue = strength >= math.log(len(both))
 
-    text, word = text[is_toxic], word[is_toxic]
+    text, word = np.divmod(pd.unique((owners * size + words.codes)[toxic[owners]]), size)
     to_match = np.log(np.bincount(text).clip(2))
     np.maximum.at(to_match, text, strength[word])
     is_cue[word[strength[word] == to_match[text]]] = True

@@ -10,7 +10,7 @@ from reportloom.llm import jobs
 from reportloom.llm.crf import Field, fit_field
 from reportloom.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from reportloom.llm.toxicity_model import ToxicityModel
-from tests.llm.corpus import frame, odd_rows, prose, tuples
+from tests.llm.corpus import edited, frame, odd_rows, prose, tuples
 
 # Made up for the tests.
 INSULTS = ("zorgwit", "zorgface", "quüx")
@@ -77,6 +77,51 @@ def test_an_insult_is_learnt_from_three_texts():
     assert clean["score"] < THRESHOLD <= toxic["score"] and toxic["spans"] == [{"start": 0, "end": 4}]
 
 
+def flagged(model, texts):
+    return sum(found["score"] >= THRESHOLD for found in model.tag(pa.array(texts)).to_pylist())
+
+
+def trained_on(spark, texts, toxic, spans=None, **bounds):
+    labels = [(number, int(number in toxic), (spans or {}).get(number)) for number in range(len(texts))]
+    documents, spans_col = frame(spark, list(enumerate(texts))), spans and "spans"
+    return train_toxicity(documents, spark.createDataFrame(labels, LABELS), spans_col=spans_col, **bounds)
+
+
+def test_short_comments_under_one_long_footer_are_all_learnt_from(spark):
+    def comment(number, is_toxic):
+        return f"{insulting(number, 18)[0] if is_toxic else prose(number, 20)} {prose('footer', 300)}"
+
+    model = trained_on(spark, [comment(number + 1, number < 200) for number in range(1400)], range(200))
+    toxic, clean = ([comment(number, is_toxic) for number in range(5000, 5040)] for is_toxic in (True, False))
+    assert flagged(model, toxic) == 40 and flagged(model, clean) == 0
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    harmless = " ".join(f"{number}th" for number in range(100, 300))
+    texts = [f"{edited(harmless, number, number % 3)} zorgwit" for number in range(100)]
+    texts += [insulting(number, 60)[0] for number in range(100, 130)] + [prose(number, 60) for number in range(300)]
+    model = trained_on(spark, texts, range(130))
+    assert flagged(model, [harmless]) == 0 and flagged(model, [insulting(999, 60)[0]]) == 1
+
+
+def test_an_insult_is_learnt_from_one_text_of_over_a_megabyte(spark):
+    long = " ".join(f"{prose(f'long {number}', 400)} quüx" for number in range(500))
+    texts = [long, prose("clean", 200_000)] + [prose(number, 400) for number in range(300)]
+    model = trained_on(spark, texts, [0])
+    assert len(long.encode()) > 2**20
+    assert flagged(model, [f"quüx {prose(-1, 60)} quüx", long]) == 2 and flagged(model, [prose(-1, 60), texts[1]]) == 0
+
+
+def test_a_text_larger_than_the_whole_sample_gives_its_toxic_pieces_and_crowds_out_no_other(spark):
+    before, insults = prose("before", 50_000), " ".join(["blargh"] * 40)
+    others = [insulting(number, 60) for number in range(1, 30)]
+    texts = [f"{before} {insults} {before}"] + [text for text, _ in others] + [prose(number, 60) for number in range(99)]
+    spans = dict(enumerate([[(len(before), len(before) + len(insults))]] + [[span] for _, span in others]))
+    model = trained_on(spark, texts, spans, spans, max_sample_bytes=60_000, piece_chars=5_000)
+    assert flagged(model, [f"{prose(-1, 60)} blargh blargh blargh", insulting(999, 60)[0]]) == 2
+    assert flagged(model, [prose(-1, 60)]) == 0
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untaught = train_toxicity(frame(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(frame(spark, []), untaught).collect() == []
