@@ -29,6 +29,7 @@ from reportloom.llm.rows import (
 # Weights by source, or weights that the sources take in turn, ordered by code point and with null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
+MIX_POSITION = "mix_position"
 ROWS_PER_BUCKET = 4096
 _POINTS_PER_CELL = 256
 
@@ -48,6 +49,7 @@ class Mix:
     sources: DataFrame
     sized: DataFrame
     pieces: DataFrame
+    block_words: int
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
@@ -58,15 +60,18 @@ class Mix:
     def whole_documents(self) -> DataFrame:
         """The documents with all their columns, in the order in which the mix begins them, and as often.
 
-        The one document per source at which the target is reached counts if at least half of it is taken.
+        Files are not read back in the order they were written, so that order is also a column: ``mix_position`` is
+        unique, has gaps, and replaces a column of that name. The one document per source at which the target is
+        reached counts if at least half of it is taken.
         """
-        begin = F.min(F.struct("slot", "position")).alias("begin")
+        begin = F.min(F.col("slot") * self.block_words + F.col("position")).alias("begin")
         turns = self.pieces.groupBy("row", "epoch").agg(begin, F.sum("words").alias("words")).join(self.sized, "row")
         counted = stored(turns.where(2 * F.col("words") >= F.col("size")).select("key", "begin"))
         # Repeated rows share their key, and each of them has its own turns.
         repeated = stored(self.sized.groupBy("key").count().where(F.col("count") > 1).select("key"))
         distinct = once_each(with_keys(self.documents, self.key), repeated)
-        return distinct.join(small_side(counted), "key").orderBy("begin").select("document.*")
+        placed = F.col("document").withField(MIX_POSITION, F.col("begin")).alias("document")
+        return distinct.join(small_side(counted), "key").orderBy("begin").select(placed).select("document.*")
 
 
 def mix_sources(
@@ -108,6 +113,7 @@ def mix_sources(
         sources.select("source", "source_size", "weight", "target", "source_key"),
         sized,
         pieces.select("slot", "position", "source", "doc_id", "row", "epoch", "first_word", "words"),
+        block_words,
     )
 
 

@@ -1,7 +1,8 @@
 """Naming, storing, sampling and selecting the rows of a corpus."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_store: ContextVar[Hold] = ContextVar("store", default=staged)
 
 
 def id_of(id_col: str) -> Column:
@@ -43,9 +45,9 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder."""
+    """Compute ``rows`` into a table in the shared folder. It stays, unless a step of :func:`in_turn` makes it."""
     with freeing_shuffles(rows.sparkSession):
-        return staged(rows)
+        return _store.get()(rows)
 
 
 @contextmanager
@@ -55,6 +57,32 @@ def scratch_space(spark: SparkSession) -> Iterator[Hold]:
         yield lambda rows: tables.enter_context(scratch_table(rows))
 
 
+def in_turn(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before. Only the last result stays in the shared folder.
+
+    Once a step's result is written, its input and all tables that it stored on the way are removed.
+    """
+    spark = rows.sparkSession
+    with ExitStack() as given:
+        for number, step in enumerate(steps, 1):
+            with ExitStack() as made:
+                keep = staged if number == len(steps) else lambda result: made.enter_context(scratch_table(result))
+                with scratch_space(spark) as hold, _storing_with(hold):
+                    rows = keep(step(rows))
+                given.close()
+                given.enter_context(made.pop_all())
+    return rows
+
+
+@contextmanager
+def _storing_with(hold: Hold) -> Iterator[None]:
+    before = _store.set(hold)
+    try:
+        yield
+    finally:
+        _store.reset(before)
+
+
 def numbered(rows: DataFrame, hold: Hold = stored) -> DataFrame:
     """Store ``rows`` with a unique ``row`` number. Once stored, the numbers survive any task's retry."""
     return hold(rows.withColumn("row", F.monotonically_increasing_id()))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportloom.functions.common import column, quotient
+from reportloom.llm.mixing import MIX_POSITION
 from reportloom.llm.rows import stored, text_of
 from reportloom.session import PARQUET_OPTIONS
 
@@ -56,8 +57,12 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
 
 
 def write_shards(
-    documents: DataFrame, path: str, shards: int, order_by: Sequence[str] = ("doc_id",), text_col: str = "text"
+    documents: DataFrame, path: str, shards: int, order_by: Sequence[str] | None = None, text_col: str = "text"
 ) -> None:
-    """Write ``documents`` with their slots as Parquet into the new folder ``path``, a subfolder per shard."""
+    """Write ``documents`` with their slots as Parquet into the new folder ``path``, a subfolder per shard.
+
+    By default, documents that come from a mix keep its order, and others are ordered by ``doc_id``.
+    """
+    order_by = order_by or [MIX_POSITION if MIX_POSITION in documents.columns else "doc_id"]
     placed = assign_shards(documents, shards, size_in_bytes(text_col), order_by)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").options(**PARQUET_OPTIONS).parquet(path)

@@ -3,11 +3,13 @@ import re
 import pytest
 
 import corpus_pipeline
-from reportloom.llm.jobs import read_corpus_table
+from reportloom import session
+from reportloom.llm.jobs import SOURCE_WEIGHTS, read_corpus_table
+from reportloom.llm.mixing import mix_sources
 from reportloom.llm.rows import stored
 from tests.llm import test_minhash
-from tests.llm.corpus import frame, odd_rows, tuples, words_of
-from tests.llm.test_mixing import sizes_and_targets
+from tests.llm.corpus import CLASHING, frame, odd_rows, tuples, words_of
+from tests.llm.test_mixing import scheduled_ids, sizes_and_targets
 
 
 def after_each_stage(spark, documents, data_dir):
@@ -17,9 +19,11 @@ def after_each_stage(spark, documents, data_dir):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, supplied_rows):
-    documents = frame(spark, supplied_rows + [(row[0] and row[0] + 10**6, *row[1:]) for row in odd_rows()])
+    rows = supplied_rows + [(row[0] and row[0] + 10**6, *row[1:]) for row in odd_rows()]
+    documents = frame(spark, rows, clashing=(*CLASHING, "text_hash", "token_ids", "decoded", "position"))
     harmless, distinct, dissimilar, mixed, encoded = after_each_stage(spark, documents, data_dir)
-    assert all(list(rows[0].asDict()) == documents.columns for rows in (harmless, distinct, dissimilar, mixed))
+    assert all(list(rows[0].asDict()) == documents.columns for rows in (harmless, distinct, dissimilar))
+    assert list(mixed[0].asDict()) == [*documents.columns, "mix_position"]
 
     labels, kept = read_corpus_table(spark, data_dir, "labels").collect(), {row.doc_id for row in harmless}
     assert sum((label.doc_id in kept) == label.toxic for label in labels) < 0.03 * len(labels)
@@ -36,11 +40,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, supplied_r
         taken = sum(len(words_of(row.text)) for row in mixed if row.source == source)
         assert taken == pytest.approx(target, abs=longest / 2 + 1)
 
-    assert tuples(row[:1] for row in encoded) == tuples(row[:1] for row in mixed)
+    schedule = scheduled_ids(mix_sources(frame(spark, [row[:4] for row in dissimilar]), SOURCE_WEIGHTS))
+    assert [row.doc_id for row in sorted(encoded, key=lambda row: row.mix_position)] == schedule
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
-def test_no_documents(spark, data_dir, tmp_path):
+def test_no_documents_give_none_and_only_the_result_stays_stored(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
     for name in ("documents", "labels"):
         read_corpus_table(spark, data_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(list((tmp_path / "reportloom").iterdir())) == 1

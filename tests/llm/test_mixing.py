@@ -5,6 +5,7 @@ import pytest
 
 from reportloom.llm import jobs
 from reportloom.llm.mixing import mix_sources
+from reportloom.llm.sharding import write_shards
 from tests.llm.corpus import frame, odd_rows, prose, tuples, words_of
 
 ROWS = [(n, prose(n, 5 + n % 40), "en", "abbbbbbccd"[n % 10] if n % 200 else "e") for n in range(600)]
@@ -25,6 +26,14 @@ def sizes_and_targets(rows):
         full |= over
 
 
+def scheduled_ids(mix):
+    """The documents in the order in which the schedule begins them, without those of which it takes under half."""
+    sizes, taken = {row.row: row.size for row in mix.sized.collect()}, Counter()
+    for piece in mix.pieces.orderBy("slot", "position").collect():
+        taken[piece.doc_id, piece.row, piece.epoch] += piece.words
+    return [doc_id for (doc_id, row, _), words in taken.items() if 2 * words >= sizes[row]]
+
+
 def check_usage(usage, rows):
     sizes, targets = sizes_and_targets(rows)
     assert tuples(row[:2] for row in usage) == tuples((row[0], len(words_of(row[1]))) for row in rows)
@@ -66,12 +75,22 @@ def test_whole_documents_come_as_often_as_they_are_taken(spark, rows):
     mix = mix_sources(documents, jobs.SOURCE_WEIGHTS)
     usage = [row for row in mix.usage().collect() if row.taken]
     mixed = mix.whole_documents()
-    assert mixed.columns == documents.columns
+    assert mixed.columns == [*documents.columns, "mix_position"]
     assert tuples(mixed, "doc_id", "source") == tuples(
         (row.doc_id, row.source) for row in usage for _ in range(int(row.taken / row.size + 0.5))
     )
 
 
+def test_shards_keep_the_order_of_a_mix_that_was_read_back_from_several_files(spark, tmp_path):
+    documents = frame(spark, ROWS, clashing=["mix_position"])
+    mix = mix_sources(documents, {"a": 5, "b": 2, "c": 1}, budget=1.5, block_words=64)
+    mix.whole_documents().write.option("maxRecordsPerFile", 50).parquet(f"{tmp_path}/mix")
+    write_shards(spark.read.parquet(f"{tmp_path}/mix"), f"{tmp_path}/shards", shards=7)
+    sharded = spark.read.parquet(f"{tmp_path}/shards").orderBy("shard", "slot").collect()
+    assert [row.doc_id for row in sharded] == scheduled_ids(mix)
+    assert len({row.mix_position for row in sharded}) == len(sharded) > len(ROWS)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "en", "a")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, rows):
     assert tuples(mix_sources(frame(spark, rows), [1]).usage().collect()) == [(1, 0, 0, 0.0, 0, "a")] * len(rows)
