@@ -1,11 +1,15 @@
 """From raw documents to token ids: drop toxic texts and copies, mix the sources, and encode.
 
 Each stage reads what the one before wrote as Parquet in the shared folder, so losing an executor never repeats a
-finished stage. All but the last return the documents' own columns, extra ones included. Null texts count as empty:
-one of them passes the deduplication, and the mix, which takes words, leaves it out. Of repeated rows one stays,
-until the mix repeats documents on purpose. No documents in gives none out.
+finished stage; that table is removed once the next is written. All but the last return the documents' own columns,
+extra ones included. The mix adds ``mix_position``, and sorting the result by it gives the order to train in.
+
+Null texts count as empty: one of them passes the deduplication, and the mix, which takes words, leaves it out. Of
+repeated rows one stays, until the mix repeats documents on purpose. No documents in gives none out.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,8 @@ from reportloom.llm import bpe
 from reportloom.llm.exact_dedup import drop_exact_duplicates
 from reportloom.llm.jobs import SOURCE_WEIGHTS, fit_toxicity_model, load_tokenizer, read_corpus_table
 from reportloom.llm.minhash import drop_near_duplicates
-from reportloom.llm.mixing import mix_sources
-from reportloom.llm.rows import stored, text_of
+from reportloom.llm.mixing import MIX_POSITION, mix_sources
+from reportloom.llm.rows import in_turn, text_of
 from reportloom.llm.toxicity import drop_toxic
 
 
@@ -39,12 +43,13 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and whether they decode to its text again."""
+    """Each document's place in the mix, its ``token_ids``, their number, and whether they decode to its text again."""
     hashed = docs.withColumn("text_hash", F.xxhash64(text_of("text")))
     return bpe.round_trip(hashed, load_tokenizer()).select(
         "doc_id",
         "lang",
         "source",
+        *{MIX_POSITION}.intersection(docs.columns),
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
         (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trips"),
@@ -62,7 +67,5 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
-    return docs
+    steps = [partial(stage, spark, data_dir=data_dir) for _, stage in STAGES]
+    return in_turn(read_corpus_table(spark, data_dir, "documents"), steps)
