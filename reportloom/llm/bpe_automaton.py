@@ -26,6 +26,8 @@ Merge = tuple[bytes, bytes]
 
 # As a token id: no token, as before a word's first. Tables by token end with an entry for it.
 _NONE = -1
+# A step of all words side by side costs about as much as this many steps of one.
+_FEW_WORDS = 100
 
 
 class Automaton(NamedTuple):
@@ -49,14 +51,14 @@ class Automaton(NamedTuple):
         """The ids and bounds of the one path that spells each non-empty word. All words advance side by side.
 
         A walk tries the longest arc first, and backs out of dead ends. As only one path leads to each position,
-        no position is entered twice, and the steps are linear in the length of the word.
+        no position is entered twice, and the steps are linear in the length of the word. The longest few finish alone.
         """
         fitting = self._longest_fitting(words)
         # The tokens of the paths so far, each at its last byte.
         taken = np.full(len(words.data), _NONE, np.int32)
         start, end = words.bounds[:-1], words.bounds[1:]
         at, token = start, fitting[start]
-        while len(at):
+        while len(at) > _FEW_WORDS:
             before = np.where(at > start, taken[at - 1], _NONE)
             is_stuck = token == _NONE
             is_open = ~is_stuck & self._has_arc(before, token)
@@ -66,9 +68,25 @@ class Automaton(NamedTuple):
             token = np.where(is_open, fitting[reached], self.shorter[np.where(is_stuck, before, token)])
             going = np.flatnonzero(reached < end)
             start, end, at, token = start[going], end[going], reached[going], token[going]
+        for walk in zip(start.tolist(), end.tolist(), at.tolist(), token.tolist()):
+            self._finish(*walk, memoryview(fitting), memoryview(taken))
         lasts = np.flatnonzero(taken != _NONE)
         return taken[lasts], lasts.searchsorted(words.bounds)
 
+    def _finish(self, start: int, end: int, at: int, token: int, fitting: memoryview, taken: memoryview) -> None:
+        """The same walk for the rest of one word."""
+        length, column, row, shorter, closed = map(memoryview, self[:5])
+        while at < end:
+            before = taken[at - 1] if at > start else _NONE
+            if token == _NONE:
+                taken[at - 1] = _NONE
+                at, token = at - length[before], shorter[before]
+            elif bisect(closed, row[before] + column[token]) % 2:
+                token = shorter[token]
+            else:
+                at += length[token]
+                taken[at - 1], token = token, fitting[at]
+
     def _has_arc(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
         places, cells = pd.factorize(self.row[before] + self.column[token])
         return (self.closed.searchsorted(cells, "right") % 2 == 0)[places]

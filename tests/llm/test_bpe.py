@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -45,7 +46,7 @@ def test_the_automaton_accepts_what_merging_gives(seed):
             tokens.append(left + right)
     labels = [bytes([byte]) for byte in range(256)] + tokens[3:]
     automaton = compile_merges({label: number for number, label in enumerate(labels)}, merges)
-    words = [b"".join(chance.choices(tokens, k=chance.randrange(1, 8))) for _ in range(20)]
+    words = [b"".join(chance.choices(tokens, k=chance.randrange(1, 8))) for _ in range(150)]
     ids, bounds = automaton.encode(Texts.of(pa.array(words)))
     for word, (start, end) in zip(words, pairwise(bounds), strict=True):
         assert [labels[number] for number in ids[start:end]] == merged_one_by_one(word, merges)
@@ -78,6 +79,23 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, tokenizer, li
         assert (row.decoded, row["a.b"]) == (row.text or "", "extra")
 
 
+def test_a_word_of_a_megabyte_takes_seconds(tokenizer, library):
+    texts = ["".join(random.Random(3).choices("aeinrstxz", k=2**20)), "y" * 2**20]
+    started = time.process_time()
+    ids = tokenizer.ids_of(pa.array(texts)).to_pylist()
+    assert time.process_time() - started < 20
+    assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_round_trip_takes_null_texts_and_replaces_its_own_columns(spark, tokenizer, library):
+    documents = frame(spark, odd_rows(), clashing=("token_ids", "decoded"))
+    result = bpe.round_trip(documents, tokenizer)
+    assert result.columns == documents.columns
+    for row in result.collect():
+        assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
+        assert row.decoded == (row.text or "")
+
+
 def test_broken_id_lists_decode_as_the_library_does(spark, tokenizer, library):
     chance = random.Random(2)
     lists = [None, [], [64, None, -5, 10**6, 65], *(chance.choices(range(256), k=30) for _ in range(50))]
