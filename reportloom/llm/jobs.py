@@ -78,9 +78,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, data_dir: str, max_trusted: int = quality.MAX_TRUSTED) -> DataFrame:
     """Each document's perplexity under a model of documents labelled good, and whether it is low enough to stay."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    model = quality.train_on_labelled(documents, read_corpus_table(spark, data_dir, "labels"), max_trusted)
-    return quality.classify_quality(documents, model)
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.train_on_labelled(documents, labels, max_trusted)
+    return quality.classify_quality(documents, model, trained_ids=quality.trusted_ids(documents, labels, max_trusted))
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reportloom.functions.common import column
 from reportloom.llm.kneser_ney import KneserNeyModel, train_kneser_ney
-from reportloom.llm.rows import id_of, sample_labels, stored, text_of, with_texts
+from reportloom.llm.rows import id_of, sample_labels, small_side, stored, text_of, with_texts
 
 MAX_TRUSTED = 3_000
 KEEP_QUANTILE = 0.9
@@ -23,12 +23,23 @@ def train_on_labelled(
     text_col: str = "text",
     label_col: str = "quality",
 ) -> KneserNeyModel:
-    """Fit a model to a repeatable sample of up to ``max_trusted`` documents whose labels, nulls aside, are all 1."""
-    worst = labels.groupBy(id_of(id_col)).agg(F.min(column(label_col).cast("int")).alias("label"))
-    sample = sample_labels(worst.where(F.col("label") == 1).select("doc_id"), documents, max_trusted, id_col)
+    """Fit a model to the documents of :func:`trusted_ids`."""
+    sample = trusted_ids(documents, labels, max_trusted, id_col, label_col)
     return train_kneser_ney(with_texts(sample, documents, id_col, text_col), order)
 
 
+def trusted_ids(
+    documents: DataFrame,
+    labels: DataFrame,
+    max_trusted: int = MAX_TRUSTED,
+    id_col: str = "doc_id",
+    label_col: str = "quality",
+) -> DataFrame:
+    """The ``doc_id`` of a repeatable sample of up to ``max_trusted`` documents whose labels, nulls aside, are all 1."""
+    worst = labels.groupBy(id_of(id_col)).agg(F.min(column(label_col).cast("int")).alias("label"))
+    return sample_labels(worst.where(F.col("label") == 1).select("doc_id"), documents, max_trusted, id_col)
+
+
 def classify_quality(
     documents: DataFrame,
     model: KneserNeyModel,
@@ -36,11 +47,15 @@ def classify_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    trained_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its language's ``threshold``, and ``kept``.
+    """Per document: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, its ``threshold``, ``kept`` and ``trained``.
 
     The threshold is the ``keep_quantile`` of the perplexities of all the language's documents, rounded up by at
     most 0.1%. Documents up to it are kept, so ties share their fate. Null is a language of its own.
+
+    A model finds its own training texts far less surprising than equally good others. Documents among ``trained_ids``
+    are therefore marked, and count towards a quantile only in a language that has no others.
     """
     if not 0 < keep_quantile <= 1:
         raise ValueError("keep_quantile must be above 0 and at most 1")
@@ -48,11 +63,14 @@ def classify_quality(
     surprise = -F.col("log_prob") / F.col("n_tokens")
     # Inside a struct, the null language joins with itself.
     measures = {"perplexity": F.exp(surprise), "step": F.ceil(surprise * _STEPS_PER_NAT), "language": F.struct("lang")}
-    scored = stored(model.log_probabilities(texts).withColumns(measures))
+    trained = (texts.limit(0) if trained_ids is None else trained_ids).select("doc_id", F.lit(True).alias("trained"))
+    marked = model.log_probabilities(texts).join(small_side(stored(trained.distinct())), "doc_id", "left")
+    scored = stored(marked.fillna({"trained": False}).withColumns(measures))
 
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scored.groupBy("language", "step").count()
+    counts = scored.groupBy("language", "step", "trained").count()
+    histogram = counts.withColumn("only_trained", F.min("trained").over(language)).where("trained = only_trained")
     enough = histogram.withColumn("share", share).where(F.col("share") >= keep_quantile)
     limits = stored(enough.groupBy("language").agg(F.min("step").alias("limit")))
     return scored.join(limits, "language").select(
@@ -62,4 +80,5 @@ def classify_quality(
         "perplexity",
         F.exp(F.col("limit") / _STEPS_PER_NAT).alias("threshold"),
         (F.col("step") <= F.col("limit")).alias("kept"),
+        "trained",
     )

@@ -67,6 +67,16 @@ def test_perplexities_and_thresholds(spark, order, max_slots):
         assert row.kept == (row.perplexity <= row.threshold)
 
 
+def test_training_texts_do_not_lower_the_threshold_of_the_others(spark):
+    trained = [(number, row[1], "en" if number else "alone") for number, row in enumerate(TRUSTED)]
+    others = [(number, prose(number, 50), "en") for number in range(1000, 1040)]
+    model = train_kneser_ney(frame(spark, trained), 2)
+    result = classify_quality(frame(spark, trained + others), model, 0.5, trained_ids=frame(spark, trained)).collect()
+    assert {row.doc_id for row in result if row.trained} == {row[0] for row in trained}
+    assert sum(row.kept for row in result if not row.trained) == 20
+    assert [row.kept for row in result if row.lang == "alone"] == [True]
+
+
 def test_with_nothing_trusted_everything_stays(spark):
     labels = spark.createDataFrame([(1, 1), (1, 0), (2, None), (None, 1), (999, 1)], "doc_id long, quality int")
     model = train_on_labelled(frame(spark, odd_rows()), labels, order=2)
