@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, by a self-join over a product-quantised inverted index.
 
-Every distinct vector is filed in its nearest list, and probes every list whose border with that one is within half
-the longest link, however many those are. So of two linked vectors, at least one probes the other's list. Table
-lookups give its distance to each coded member; allowing for that member's known coding error, they rule out only
-pairs that cannot be close enough, and the exact cosine decides the rest. No link is missed.
+Every distinct vector travels whole to one list, its home, where it is a *resident*. To the lists that it probes it
+goes as a *visitor*, with nothing but its code. Table lookups give each visitor's distance to each resident and rule
+out nearly all pairs. The exact cosine decides the rest: at once if the visitor is at home, and otherwise in a second
+pass, which fetches the vectors of those candidates alone. ``embedding_recall`` sets how far a vector probes.
 
 Long lists are cut into tiles of bounded size. A tile returns counts of links and a spanning forest, never pairs.
 Where a list is long because of a crowd of near copies, those form a clique, and meet only the vectors outside it.
@@ -11,35 +11,47 @@ Where a list is long because of a crowd of near copies, those form a clique, and
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reportloom.functions.common import aliased, column
-from reportloom.llm.arrays import to_lists, to_matrix, to_rows
+from reportloom.llm.arrays import to_lists, to_matrix
 from reportloom.llm.components import connected_components, smallest_connected, with_roots, with_smallest_ids
 from reportloom.llm.embedding_cliques import find_cliques
+from reportloom.llm.embedding_recall import Search, calibrated
 from reportloom.llm.product_quantizer import ProductQuantizer, cosines
-from reportloom.llm.rows import all_blocks, blocks_for, numbered, stored
+from reportloom.llm.rows import Hold, all_blocks, blocks_for, numbered, scratch_space, small_side, stored
+from reportloom.llm.sieve import Sieve
+from reportloom.llm.words import Texts
 
+MIN_RECALL = 0.95
 MAX_SAMPLE = 16_384
-VECTORS_PER_LIST = 128
-VECTORS_PER_BLOCK = 1024
+MAX_QUERIES = 4_096
+VECTORS_PER_LIST = 512
+VECTORS_PER_BLOCK = 2048
 
 _VECTORS_AT_ONCE = 1024
 # A vector may have to probe every list, so the more lists there are, the fewer vectors are coded together.
 _PROBES_AT_ONCE = 1 << 22
-# Covers the rounding of distances that are summed in single precision.
-_DISTANCE_SLACK = 5e-3
+# Codes are small, so a block holds this many times as many visitors as residents.
+_VISITORS_PER_RESIDENT = 16
 # Vectors this many times the longest link apart may still be of one crowd, which must not be split over many lists.
 _CROWD_WIDTH = 1.5
-_FOUND = "node long, other long, links long"
-# Vectors meet only within one of these.
-_CELL = ["group", "dims", "list"]
+# Recall is measured first on the vectors whose id is a multiple of this.
+_QUERY_SPACING = 100
+# Vectors meet only within one of these. A space is a hash of a group and a number of dimensions.
+_CELL = ["space", "list"]
+_TILE = [*_CELL, "resident_block", "visitor_block"]
+# A row has either a node's links, or the tile and role in which its vector is still needed.
+_FOUND = pa.schema(
+    dict.fromkeys(("node", "other", "links", *_CELL), pa.int64())
+    | {"resident_block": pa.int32(), "visitor_block": pa.int32(), "is_resident": pa.bool_()}
+)
 
 
 def embedding_near_duplicates(
@@ -48,7 +60,9 @@ def embedding_near_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     group_col: str | None = "label",
+    min_recall: float = MIN_RECALL,
     max_sample: int = MAX_SAMPLE,
+    max_queries: int = MAX_QUERIES,
     vectors_per_list: int = VECTORS_PER_LIST,
     vectors_per_block: int = VECTORS_PER_BLOCK,
 ) -> DataFrame:
@@ -59,32 +73,40 @@ def embedding_near_duplicates(
     or hold anything null or not finite, have no links. Repeated rows are linked with each other, and agree in
     ``kept``, which says that a row has its component's id. Null ids come last.
 
-    The codebooks are fitted to at most ``max_sample`` vectors; all are indexed and searched.
+    The codebooks are fitted to at most ``max_sample`` vectors; all are indexed and searched. Up to ``max_queries``
+    vectors, first those with an id divisible by 100, are compared with all others by brute force, and the search is
+    widened until it finds ``min_recall`` of their links. At 1 it provably misses no link at all, but in hundreds of
+    dimensions then probes most lists. No false link is made at any setting.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError("a cosine lies between -1 and 1")
+    if not (-1 <= threshold <= 1 and 0 < min_recall <= 1):
+        raise ValueError("a cosine lies between -1 and 1, and a recall above 0 and at most 1")
     group, vector = column(group_col) if group_col else F.lit(0), column(vector_col)
     digest = F.struct(*(F.xxhash64(F.lit(seed), group, vector) for seed in (0, 1)))
-    digest = F.when(group.isNotNull() & _is_usable(vector), digest)
-    columns = {"vec_id": column(id_col).cast("long"), "group": group, "vector": vector, "digest": digest}
-    rows = numbered(vectors.select(aliased(columns)))
-
-    same = (F.first(name).alias(name) for name in ("group", "vector"))
-    copies = rows.dropna(subset="digest").groupBy("digest")
-    nodes = stored(copies.agg(F.min("row").alias("node"), F.count("*").alias("copies"), *same))
-    total, largest_group = nodes.groupBy("group").count().agg(F.sum("count"), F.max("count")).first()
-    if total:
-        lot = F.xxhash64("digest")
-        thinning = max(total // max(max_sample, _VECTORS_AT_ONCE), 1)
-        sample = nodes.where(F.pmod(lot, thinning) == 0).orderBy(lot).limit(max_sample).select("vector").toArrow()
-        crowd_width = _CROWD_WIDTH * _distance_at(threshold)
-        index = ProductQuantizer.fit(sample["vector"], largest_group // vectors_per_list, crowd_width)
-        found = stored(_search(nodes.drop("digest"), index, threshold, vectors_per_block))
-    else:
-        found = vectors.sparkSession.createDataFrame([], _FOUND)
+    is_usable = group.isNotNull() & _is_usable(vector)
+    hashes = {"digest": F.when(is_usable, digest), "space": F.xxhash64(group, F.size(vector))}
+    given = vectors.select(aliased({"vec_id": column(id_col).cast("long"), **hashes, "vector": vector}))
+    rows = numbered(given.drop("vector"))
+
+    is_query = F.bool_or(F.col("vec_id") % _QUERY_SPACING == 0).alias("is_query")
+    copies = rows.dropna(subset="digest").groupBy("digest", "space")
+    distinct = stored(copies.agg(F.min("row").alias("node"), F.count("*").alias("copies"), is_query))
+    largest_group = distinct.groupBy("space").count().agg(F.max("count")).first()[0]
+    found = rows.selectExpr("row AS node", "row AS other", "row AS links").limit(0)
+    if largest_group:
+        with scratch_space(vectors.sparkSession) as hold:
+            with scratch_space(vectors.sparkSession) as hold_briefly:
+                one_each = given.select("digest", "vector").dropna(subset="digest").dropDuplicates(["digest"])
+                nodes = hold_briefly(one_each.join(distinct, "digest"))
+                crowd_width = _CROWD_WIDTH * math.sqrt(2 - 2 * threshold)
+                sample = _first(nodes, max_sample)["vector"]
+                search = Search(ProductQuantizer.fit(sample, largest_group // vectors_per_list, crowd_width), threshold)
+                if min_recall < 1:
+                    search = calibrated(search, nodes, _first(nodes, max_queries, F.desc("is_query")), min_recall)
+                coded = hold(_coded(nodes.drop("digest", "is_query"), search))
+            found = stored(_links(coded, search, vectors_per_block, hold))
 
     linked = (
-        rows.join(nodes.select("digest", "node", "copies"), "digest", "left")
+        rows.join(distinct.select("digest", "node", "copies"), "digest", "left")
         .select("vec_id", F.coalesce("node", "row").alias("node"), "copies")
         .join(stored(found.groupBy("node").agg(F.sum("links").alias("links"))), "node", "left")
         .fillna({"copies": 1, "links": 0})
@@ -93,56 +115,83 @@ def embedding_near_duplicates(
     return named.select("vec_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id", "kept")
 
 
-def _distance_at(cosine: float) -> float:
-    return math.sqrt(2 - 2 * cosine)
-
-
 def _is_usable(vector: Column) -> Column:
     # NaN is above infinity, and a null component makes the result null.
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _search(nodes: DataFrame, index: ProductQuantizer, threshold: float, block_size: int) -> DataFrame:
-    schema = f"{nodes.schema.toDDL()}, home long, lists array<long>, codes array<byte>, error float"
-    coded = stored(nodes.mapInArrow(partial(_code, index=index, threshold=threshold), schema))
-    cliques = _cliques_in_long_lists(_visits(coded), threshold, block_size)
+def _first(nodes: DataFrame, count: int, *order: Column) -> pa.Table:
+    """The first nodes in the given order, and then in a random but fixed one. No other vector leaves its task."""
+    lot = F.xxhash64("digest")
+    chosen = nodes.orderBy(*order, lot).limit(count).select("node", lot.alias("lot"))
+    return nodes.select("node", "space", "vector").join(F.broadcast(chosen), "node").toArrow().sort_by("lot")
+
+
+def _coded(nodes: DataFrame, search: Search) -> DataFrame:
+    """``nodes`` with their ``home``, the ``lists`` that they probe, and their ``code``."""
+    index = search.index
+    at_once = min(math.ceil(_PROBES_AT_ONCE / index.list_count), _VECTORS_AT_ONCE)
+
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
+            points = index.points(part["vector"])
+            homes, lists, bounds = index.lists_to_probe(points, search.probing_reach)
+            codes = index.encode(points, homes)
+            packed = Texts(codes.view(np.uint8), np.arange(len(codes) + 1) * codes.itemsize).to_arrow()
+            added = [pa.array(homes), to_lists(lists, bounds), packed.cast(pa.binary())]
+            yield pa.record_batch([*part.columns, *added], [*part.schema.names, "home", "lists", "code"])
+
+    return nodes.mapInArrow(code, f"{nodes.schema.toDDL()}, home long, lists array<long>, code binary")
+
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, index, threshold)
+def _links(coded: DataFrame, search: Search, block_size: int, hold: Hold) -> DataFrame:
+    """Rows of a ``node``, an ``other`` that its links lead to, and how many rows those ``links`` reach."""
 
-    tiles = _tiles(_visits(coded.join(cliques.drop("links"), "node", "left")), block_size)
-    return tiles.groupBy(*_CELL, "member_block", "query_block").applyInArrow(compare, _FOUND).union(cliques)
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_TILE).applyInArrow(lambda tile: _compare(tile, search), from_arrow_schema(_FOUND))
+
+    cliques = _cliques_in_long_lists(coded, search.threshold, block_size)
+    coded = coded.join(cliques.drop("links"), "node", "left")
+    by_codes = hold(compared(_tiles(coded, block_size)))
+    needed = hold(by_codes.dropna(subset="is_resident").select("node", "is_resident", *_TILE))
+    fetched = Sieve.of(needed, "node").possible(coded).select("node", "clique", "copies", "vector", "code")
+    both = by_codes.union(compared(fetched.join(needed, "node")))
+    return both.dropna(subset="links").select("node", "other", "links").union(cliques)
 
 
 def _visits(coded: DataFrame) -> DataFrame:
-    """A vector asks in every ``list`` that it probes, and is a member of one of them, its ``home``."""
-    visits = coded.select("*", F.size("vector").alias("dims"), F.explode("lists").alias("list"))
-    return visits.withColumn("is_home", F.col("list") == F.col("home")).drop("lists")
+    """A vector visits every ``list`` that it probes, its home included."""
+    return coded.withColumn("list", F.explode("lists")).withColumn("is_home", F.col("list") == F.col("home"))
 
 
-def _cliques_in_long_lists(visits: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _cliques_in_long_lists(coded: DataFrame, threshold: float, block_size: int) -> DataFrame:
     """A list of several blocks is taken for a crowd, of which its first block is typical."""
     blocks = blocks_for(F.count("*"), block_size).alias("blocks")
-    lengths = visits.where("is_home").groupBy(_CELL).agg(F.min("node").alias("crowd"), blocks)
+    lengths = coded.groupBy("space", F.col("home").alias("list")).agg(F.min("node").alias("crowd"), blocks)
     long_lists = stored(lengths.where("blocks > 1"))
     if long_lists.isEmpty():
-        return visits.selectExpr("node", "node AS clique", "0L AS links").limit(0)
-    typical = F.col("is_home") & (_block_among(F.col("blocks")) == 0)
-    return find_cliques(visits.join(long_lists, _CELL), typical, threshold)
+        return coded.selectExpr("node", "node AS clique", "0L AS links").limit(0)
+    crowd = F.struct("crowd", (F.col("is_home") & (_block_among(F.col("blocks")) == 0)).alias("is_typical"))
+    near = stored(_visits(coded).join(long_lists, _CELL).groupBy("node").agg(F.collect_list(crowd).alias("crowds")))
+    fetched = Sieve.of(near, "node").possible(coded).join(near, "node")
+    return find_cliques(fetched.select("node", "copies", "vector", F.inline("crowds")), F.col("is_typical"), threshold)
 
 
-def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
-    """Each block of a list's members beside each block of its queries, unless both are of its largest clique.
+def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
+    """Each block of a list's residents beside each block of its visitors, unless both are of its largest clique.
 
     That clique, the list's core, has blocks of its own, which are numbered after the others.
     """
-    parts = visits.groupBy(*_CELL, "clique").agg(F.count("*").alias("query"), F.count_if("is_home").alias("member"))
-    core = F.max(F.when(F.isnotnull("clique"), F.struct("query", "member", "clique")))
-    layout = {"core": core["clique"]}
-    for role in ("member", "query"):
-        layout[f"{role}_core_blocks"] = blocks_for(F.zeroifnull(core[role]), block_size)
-        layout[f"{role}_blocks"] = blocks_for(F.sum(role) - F.zeroifnull(core[role]), block_size)
-    visits = visits.join(stored(parts.groupBy(_CELL).agg(*aliased(layout))), _CELL)
+    sizes = {"resident": block_size, "visitor": block_size * _VISITORS_PER_RESIDENT}
+    counts = F.count("*").alias("visitor"), F.count_if("is_home").alias("resident")
+    core = F.max(F.when(F.isnotnull("clique"), F.struct("visitor", "resident", "clique")))
+    layout, usual = {"core": core["clique"]}, {}
+    for role, size in sizes.items():
+        layout[f"{role}_core_blocks"] = blocks_for(F.zeroifnull(core[role]), size)
+        layout[f"{role}_blocks"] = blocks_for(F.sum(role) - F.zeroifnull(core[role]), size)
+        usual |= {f"{role}_core_blocks": 0, f"{role}_blocks": 1}
+    layouts = _visits(coded).groupBy(*_CELL, "clique").agg(*counts).groupBy(_CELL).agg(*aliased(layout))
+    unusual = stored(layouts.where("core IS NOT NULL OR resident_blocks > 1 OR visitor_blocks > 1"))
     in_core = F.col("clique") == F.col("core")
 
     def in_tiles(rows: DataFrame, role: str, other: str, *needed: str) -> DataFrame:
@@ -150,65 +199,68 @@ def _tiles(visits: DataFrame, block_size: int) -> DataFrame:
         block = F.when(in_core, blocks + _block_among(core_blocks)).otherwise(_block_among(blocks))
         to_meet = F.col(f"{other}_blocks") + F.when(in_core, 0).otherwise(F.col(f"{other}_core_blocks"))
         tile = {f"{role}_block": block, f"{other}_block": F.explode(all_blocks("to_meet"))}
-        own = {"is_member": F.lit(role == "member"), "clique": F.coalesce("clique", "node")}
-        meeting = rows.withColumn("to_meet", to_meet).where("to_meet > 0")
-        return meeting.select(*_CELL, *aliased(tile | own), "node", "copies", "vector", "home", *needed)
+        laid_out = rows.join(small_side(unusual), _CELL, "left").fillna(usual)
+        meeting = laid_out.withColumns({"to_meet": to_meet, "is_resident": F.lit(role == "resident")})
+        return meeting.where("to_meet > 0").select(*_CELL, *aliased(tile), "is_resident", "node", "clique", *needed)
 
-    members = in_tiles(visits.where("is_home"), "member", "query", "codes", "error")
-    queries = in_tiles(visits, "query", "member")
-    return members.unionByName(queries, allowMissingColumns=True)
+    residents = in_tiles(coded.withColumn("list", F.col("home")), "resident", "visitor", "copies", "vector")
+    return residents.unionByName(in_tiles(_visits(coded), "visitor", "resident", "code"), allowMissingColumns=True)
 
 
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.hash("node"), blocks)
 
 
-def _code(batches: Iterable[pa.RecordBatch], index: ProductQuantizer, threshold: float) -> Iterator[pa.RecordBatch]:
-    at_once = min(math.ceil(_PROBES_AT_ONCE / index.list_count), _VECTORS_AT_ONCE)
-    for batch in batches:
-        for start in range(0, len(batch), at_once):
-            part = batch.slice(start, at_once)
-            points = index.points(part["vector"])
-            homes, lists, bounds = index.lists_to_probe(points, _distance_at(threshold) + _DISTANCE_SLACK)
-            codes, errors = index.encode(index.residuals(points, homes))
-            added = [pa.array(homes), to_lists(lists, bounds), to_rows(codes), pa.array(errors)]
-            yield pa.record_batch([*part.columns, *added], [*part.schema.names, "home", "lists", "codes", "error"])
-
-
-def _compare(tile: pa.Table, index: ProductQuantizer, threshold: float) -> pa.Table:
-    """For each of the tile's rows with links: its ``node``, an ``other`` that they lead to, and the rows reached."""
-    members, queries = tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
-    if not (members and queries and (is_candidate := _candidates(members, queries, index, threshold)).any()):
-        return pa.table(dict.fromkeys(("node", "other", "links"), pa.array([], pa.int64())))
-    rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    members, queries = members.filter(rows), queries.filter(columns)
-    member_nodes, query_nodes = np.asarray(members["node"]), np.asarray(queries["node"])
-
-    counts = is_candidate[rows][:, columns] & _counts_here(members, queries, index)
-    is_link = counts & (cosines(to_matrix(members["vector"]), to_matrix(queries["vector"])) >= threshold)
-
-    nodes, (member, query) = np.concatenate([member_nodes, query_nodes]), np.nonzero(is_link)
-    others = nodes[smallest_connected(len(nodes), member, len(members) + query)]
-    links = np.concatenate([is_link @ np.asarray(queries["copies"]), np.asarray(members["copies"]) @ is_link])
-    return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)
-
-
-def _counts_here(members: pa.Table, queries: pa.Table, index: ProductQuantizer) -> np.ndarray:
-    """Which members (rows) and queries (columns) are counted at this meeting, since a pair may meet twice.
-
-    The meeting that is sure to happen counts: the one nearer to the border between their homes asks, or else the
-    smaller node.
+def _compare(tile: pa.Table, search: Search) -> pa.Table:
+    """The links among a tile's candidates whose vectors are at hand, and the nodes of all its other candidates."""
+    residents, visitors = tile.filter(tile["is_resident"]), tile.filter(pc.invert(tile["is_resident"]))
+    if not residents:
+        return _FOUND.empty_table()
+    points, cliques = search.index.points(residents["vector"]), _cliques(residents)
+    found, is_needed = [_FOUND.empty_table()], np.zeros(len(residents), bool)
+    for start in range(0, len(visitors), _VECTORS_AT_ONCE):
+        some = _with_vectors(visitors.slice(start, _VECTORS_AT_ONCE), residents)
+        codes = Texts.of(some["code"].combine_chunks()).data.view(search.index.code_type)
+        is_candidate = search.candidates(codes, points) & (_cliques(some)[:, None] != cliques)
+        has_vector, has_candidate = np.asarray(some["vector"].is_valid()), is_candidate.any(axis=1)
+        is_needed |= is_candidate[~has_vector].any(axis=0)
+        found.append(some.select(["node", "is_resident", *_TILE]).filter(has_candidate & ~has_vector))
+        if (ready := has_candidate & has_vector).any():
+            found.append(_reranked(some.filter(ready), codes["home"][ready], residents, is_candidate[ready], search))
+    found.append(residents.select(["node", "is_resident", *_TILE]).filter(is_needed))
+    return pa.concat_tables(found, promote_options="default")
+
+
+def _cliques(rows: pa.Table) -> np.ndarray:
+    return np.asarray(pc.coalesce(rows["clique"], rows["node"]))
+
+
+def _with_vectors(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """A visitor that is among the residents finds its vector there."""
+    at_home = residents.select(["vector", "copies"]).take(pc.index_in(visitors["node"], residents["node"]))
+    for name in at_home.column_names:
+        visitors = visitors.drop_columns(name).append_column(name, pc.coalesce(visitors[name], at_home[name]))
+    return visitors
+
+
+def _reranked(
+    visitors: pa.Table, homes: np.ndarray, residents: pa.Table, is_candidate: np.ndarray, search: Search
+) -> pa.Table:
+    """For each row with links by the exact cosine: its ``node``, an ``other`` that they lead to, and the rows reached.
+
+    A pair may meet twice. The meeting that is surest to happen counts: the one nearer to the border between their
+    homes visits, or else the smaller node.
     """
-    here, homes = np.asarray(members["home"]), np.asarray(queries["home"])
-    of_query = index.detours(index.points(queries["vector"]), homes, here[:1]).T
-    of_member = index.detours(index.points(members["vector"]), here, homes)
-    is_smaller = np.asarray(queries["node"]) < np.asarray(members["node"])[:, None]
-    return (of_query < of_member) | ((of_query == of_member) & is_smaller)
-
-
-def _candidates(members: pa.Table, queries: pa.Table, index: ProductQuantizer, threshold: float) -> np.ndarray:
-    """Which members (rows) may, by their codes, be close enough to which queries (columns) of another clique."""
-    residuals = index.residuals(index.points(queries["vector"]), np.asarray(queries["list"]))
-    reach = _distance_at(threshold) + np.asarray(members["error"]) + _DISTANCE_SLACK
-    in_reach = index.asymmetric_distances(residuals, to_matrix(members["codes"])) <= reach[:, None]
-    return in_reach & (np.asarray(members["clique"])[:, None] != np.asarray(queries["clique"]))
+    index, is_near = search.index, is_candidate.any(axis=0)
+    residents = residents.filter(is_near)
+    here, visitor_nodes, resident_nodes = map(np.asarray, (residents["list"], visitors["node"], residents["node"]))
+    of_visitor = index.detours(index.points(visitors["vector"]), homes, here[:1])
+    of_resident = index.detours(index.points(residents["vector"]), here, homes).T
+    counts = (of_visitor < of_resident) | ((of_visitor == of_resident) & (visitor_nodes[:, None] < resident_nodes))
+    is_close = cosines(to_matrix(visitors["vector"]), to_matrix(residents["vector"])) >= search.threshold
+    is_link = is_candidate[:, is_near] & counts & is_close
+
+    nodes, (visitor, resident) = np.concatenate([visitor_nodes, resident_nodes]), np.nonzero(is_link)
+    others = nodes[smallest_connected(len(nodes), visitor, len(visitors) + resident)]
+    links = np.concatenate([is_link @ np.asarray(residents["copies"]), np.asarray(visitors["copies"]) @ is_link])
+    return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)

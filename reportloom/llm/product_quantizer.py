@@ -2,7 +2,8 @@
 
 The coarse quantiser has a codebook for each half of a vector, and a list for each pair of their centroids
 (Babenko and Lempitsky, 2012). A bounded sample can thus train millions of lists, and lists stay short as the
-collection grows. All distances are between unit vectors.
+collection grows. A residual's length is kept apart from the codes of its direction, so that those are as fine in a
+dense topic as elsewhere. All distances are between unit vectors.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow as pa
 from reportloom.llm.arrays import bounds_of, from_lists, owners_of, sums_of
 
 SUBSPACE_DIMS = 4
-CODES_PER_SUBSPACE = 16
+CODES_PER_SUBSPACE = 256
 
 _POINTS_PER_CENTROID = 8
 _KMEANS_ROUNDS = 8
@@ -42,12 +43,17 @@ class ProductQuantizer:
         per_half = max(1, min(math.ceil(math.sqrt(lists)), len(points) // _POINTS_PER_CENTROID))
         starts = _spread(points, per_half, apart)
         coarse = np.stack(list(map(_kmeans, np.hsplit(points, 2), np.hsplit(starts, 2))))
-        residuals = points - _decoded(_encoded(points, coarse), coarse)
-        subspaces = np.hsplit(residuals, points.shape[1] // SUBSPACE_DIMS)
+        some = points[: CODES_PER_SUBSPACE * _POINTS_PER_CENTROID]
+        directions, _ = _directions(some - _decoded(_encoded(some, coarse), coarse))
+        subspaces = np.hsplit(directions, points.shape[1] // SUBSPACE_DIMS)
         return cls(coarse, np.stack([_kmeans(subspace, subspace[:CODES_PER_SUBSPACE]) for subspace in subspaces]))
 
     def points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return _unit_points(vectors, 2 * self.coarse.shape[2])
+        return _unit_points(vectors, self.dims)
+
+    @property
+    def dims(self) -> int:
+        return 2 * self.coarse.shape[2]
 
     @property
     def list_count(self) -> int:
@@ -81,20 +87,41 @@ class ProductQuantizer:
         points, own, others = map(_on_grid, (points, self._centroids(homes), self._centroids(lists)))
         return _squared_distances(points, others) - ((points - own) ** 2).sum(axis=1, keepdims=True)
 
-    def residuals(self, points: np.ndarray, lists: np.ndarray) -> np.ndarray:
-        return points - self._centroids(lists)
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        upper, lower = _encoded(_on_grid(points), _on_grid(self.coarse)).T
+        return upper * self.coarse.shape[1] + lower
 
-    def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of each residual, and its distance from what they decode to."""
-        codes = _encoded(residuals, self.fine)
-        return codes.astype(np.int8), np.linalg.norm(residuals - _decoded(codes, self.fine), axis=1)
+    def reach_to_meet(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For all pairs of two sets of points, the least ``reach`` at which one of them probes the other's home."""
+        of_left, of_right = self.homes(left), self.homes(right)
+        detours = np.minimum(self.detours(left, of_left, of_right), self.detours(right, of_right, of_left).T)
+        gaps = _squared_distances(*(_on_grid(self._centroids(homes)) for homes in (of_left, of_right)))
+        return detours / np.sqrt(gaps.clip(_GRID**2))
 
-    def asymmetric_distances(self, residuals: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """From each coded vector (rows) to each exact residual (columns), summed from a table per subspace."""
-        squares = np.zeros((len(codes), len(residuals)), np.float32)
-        for book, subspace, column in zip(self.fine, np.hsplit(residuals, len(self.fine)), codes.T):
-            squares += _squared_distances(book, subspace)[column]
-        return np.sqrt(np.maximum(squares, 0))
+    @property
+    def code_type(self) -> np.dtype:
+        """A coded vector: its ``home``, the ``length`` and ``direction`` of its residual, and the ``error`` left."""
+        return np.dtype([("home", "<i4"), ("length", "<f2"), ("error", "<f2"), ("direction", "u1", (len(self.fine),))])
+
+    def encode(self, points: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        residuals, codes = points - self._centroids(homes), np.zeros(len(points), self.code_type)
+        directions, codes["length"] = _directions(residuals)
+        codes["home"], codes["direction"] = homes, _encoded(directions, self.fine)
+        codes["error"] = np.linalg.norm(points - self.decode(codes), axis=1)
+        return codes
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        return self._centroids(codes["home"]) + codes["length"][:, None] * _decoded(codes["direction"], self.fine)
+
+    def asymmetric_distances(self, codes: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The squares from each coded vector (rows) to each exact point (columns), summed from a table per subspace."""
+        products = np.zeros((len(codes), len(points)), np.float32)
+        for book, subspace, column in zip(self.fine, np.hsplit(points, len(self.fine)), codes["direction"].T):
+            products += (book @ subspace.T).take(column, axis=0)
+        products *= codes["length"].astype(np.float32)[:, None]
+        homes, places = np.unique(codes["home"], return_inverse=True)
+        products += (self._centroids(homes) @ points.T).take(places, axis=0)
+        return (self.decode(codes) ** 2).sum(axis=1)[:, None] - 2 * products + (points**2).sum(axis=1)
 
     def _centroids(self, lists: np.ndarray) -> np.ndarray:
         return _decoded(np.stack(np.divmod(lists, self.coarse.shape[1]), axis=1), self.coarse)
@@ -129,6 +156,12 @@ def _unit_points(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     return points
 
 
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows scaled to length 1, unless they are zero, and their lengths."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
+
+
 def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values.astype(np.float64) / _GRID) * _GRID
 
@@ -139,7 +172,8 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     parts = np.array_split(points, len(points) // _POINTS_AT_ONCE + 1)
-    return np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
+    half_squares = (centroids**2).sum(axis=1) / 2
+    return np.concatenate([(half_squares - part @ centroids.T).argmin(axis=1) for part in parts])
 
 
 def _encoded(points: np.ndarray, books: np.ndarray) -> np.ndarray:

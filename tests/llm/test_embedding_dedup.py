@@ -5,9 +5,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reportloom.llm import jobs
+from reportloom.llm import embedding_dedup, jobs
 from reportloom.llm.arrays import to_rows
 from reportloom.llm.embedding_dedup import embedding_near_duplicates
+from reportloom.llm.embedding_recall import calibrated
 from reportloom.llm.product_quantizer import ProductQuantizer
 from tests.llm.corpus import classes, smallest, tuples
 
@@ -51,7 +52,7 @@ def test_a_crowd_across_many_tiles_is_counted_once(spark):
     crowd = at_cosine(chance, np.tile(chance.normal(size=30), (400, 1)), chance.uniform(0.98, 1, (400, 1)))
     vectors = np.vstack([crowd, crowd[:5].repeat(30, axis=0), chance.normal(size=(600, 30))]).tolist()
     rows = [(number * 37 % 2003, vector, number % 2) for number, vector in enumerate(vectors)]
-    result = embedding_near_duplicates(frame(spark, rows), vectors_per_list=100, vectors_per_block=40)
+    result = embedding_near_duplicates(frame(spark, rows), min_recall=1, vectors_per_list=100, vectors_per_block=10)
     assert tuples(result.collect()) == brute_force(rows)
 
 
@@ -62,26 +63,46 @@ def test_a_crowd_with_a_third_of_all_vectors_loses_no_link(spark, closeness):
     crowd = at_cosine(chance, np.tile(chance.normal(size=64), (1500, 1)), cosines)
     vectors = np.vstack([crowd, crowd[:3].repeat(2, axis=0), chance.normal(size=(3000, 64))]).tolist()
     rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
-    result = embedding_near_duplicates(frame(spark, rows), vectors_per_list=2, vectors_per_block=200)
+    result = embedding_near_duplicates(frame(spark, rows), min_recall=1, vectors_per_list=2, vectors_per_block=200)
     assert tuples(result.collect()) == brute_force(rows)
 
 
-def with_a_wide_topic(pairs):
+def with_a_wide_topic(pairs, dims=64):
     """Linked pairs with cosines of about 0.90 to 0.94 to each other, and then twice as many unrelated vectors."""
     chance = np.random.default_rng(4)
-    topic = at_cosine(chance, np.tile(chance.normal(size=64), (pairs, 1)), np.full((pairs, 1), 0.965))
+    topic = at_cosine(chance, np.tile(chance.normal(size=dims), (pairs, 1)), np.full((pairs, 1), 0.965))
     partners = at_cosine(chance, topic, np.full((pairs, 1), 0.980001))
-    return np.vstack([topic, partners, chance.normal(size=(4 * pairs, 64))])
+    return np.vstack([topic, partners, chance.normal(size=(4 * pairs, dims))])
 
 
 def test_a_wide_topic_across_many_lists_loses_no_link(spark):
     rows = [(number, vector, 0) for number, vector in enumerate(with_a_wide_topic(400).tolist())]
-    result = embedding_near_duplicates(frame(spark, rows), vectors_per_list=1).collect()
+    result = embedding_near_duplicates(frame(spark, rows), min_recall=1, vectors_per_list=1).collect()
     expected = brute_force(rows)
     assert sum(row.n_links for row in result) == sum(row[1] for row in expected)
     assert tuples(result) == expected
 
 
+def on_a_sheet(count, dims):
+    """Vectors that vary in only four directions, so that their links are far from square to the lists' borders."""
+    chance = np.random.default_rng(6)
+    return chance.normal(size=(count, 4)) @ np.linalg.qr(chance.normal(size=(dims, 4)))[0].T
+
+
+@pytest.mark.parametrize(
+    "vectors", [with_a_wide_topic(400), with_a_wide_topic(400, 384), on_a_sheet(2000, 384)], ids=["64", "384", "sheet"]
+)
+def test_the_search_is_widened_until_it_has_the_recall_asked_for(spark, monkeypatch, vectors):
+    searches = []
+    monkeypatch.setattr(embedding_dedup, "calibrated", lambda *given: searches.append(calibrated(*given)) or searches[0])
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    result = embedding_near_duplicates(frame(spark, rows), max_queries=600, vectors_per_list=8)
+    found, expected = ({row[0]: row[1] for row in own} for own in (result.collect(), brute_force(rows)))
+    assert all(found[number] <= links for number, links in expected.items())
+    assert sum(found.values()) >= 0.92 * sum(expected.values()) > 0
+    assert searches[0].alignment < 0.8
+
+
 def test_linked_vectors_meet_in_a_topic_across_thousands_of_lists():
     vectors = with_a_wide_topic(2000)
     index = ProductQuantizer.fit(to_rows(np.random.default_rng(5).permutation(vectors)), 50_000, 0.3)
