@@ -19,9 +19,9 @@ from reportloom.llm.sieve import Sieve
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
-# Once A-Z are in lower case: runs of digits, a-z and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests a class of single characters with one lookup, but a class of ranges one range after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def find_contamination(
@@ -54,7 +54,7 @@ def find_contamination(
         hits = hold(_hits(texts, windows, gram_words, hold))
         findings = stored(_findings(hold(_extended(hits, texts, windows)), holders))
 
-    n_words = F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("long").alias("n_words")
+    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words")
     found = texts.select("key", n_words).join(findings, "key", "left").fillna(0, ["n_hit"])
     lists = (F.ifnull(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     return found.select("key.doc_id", "n_words", "n_hit", *lists, "key")
