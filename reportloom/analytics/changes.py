@@ -15,23 +15,22 @@ from reportloom.operators.ordering import previous_value, running_sum
 def compare_snapshots(snapshots: DataFrame, records: DataFrame, state: Column) -> DataFrame:
     """One row per snapshot and record id that it, or the snapshot before it, holds.
 
-    ``before`` and ``after`` are the non-null ``state`` of the keyed record in each of the two, or null
-    where it is absent. Every record is sent to its own snapshot and to the next, so a group has at
-    most two rows however long a series or large a tenant is.
+    ``before`` and ``after`` are the non-null ``state`` of the id's last record in each of the two, or null
+    where it is absent; records without an id are left out. Every record is sent to its own snapshot and to the
+    next, so a group holds one id of two runs, however long a series or large a tenant is.
     """
     pairs = previous_value(snapshots.select(*RUN), SERIES, SERIES_ORDER, "run_id", "previous_run_id")
     readers = pairs.withColumn("holder", F.explode(F.array("run_id", "previous_run_id")))
-    is_own = F.col("holder") == F.col("run_id")
+    is_own, place = F.col("holder") == F.col("run_id"), F.shiftleft(F.col("page_no").cast("long"), 32) + F.col("pos")
+    sides = {"before": ~is_own, "after": is_own}
     # Spark sizes records by the compressed replies they came from, and might otherwise broadcast them.
     return (
-        records.select(F.col("run_id").alias("holder"), "record_id", state.alias("state"))
+        records.where(F.col("record_id") != "")
+        .select(F.col("run_id").alias("holder"), "record_id", place.alias("place"), state.alias("state"))
         .join(readers.hint("merge"), "holder")
         .repartition("record_id", "run_id")
         .groupBy("record_id", *RUN, "previous_run_id")
-        .agg(
-            F.any_value(F.when(~is_own, F.col("state")), True).alias("before"),
-            F.any_value(F.when(is_own, F.col("state")), True).alias("after"),
-        )
+        .agg(*(F.max_by("state", F.when(is_on_side, F.col("place"))).alias(side) for side, is_on_side in sides.items()))
     )
 
 

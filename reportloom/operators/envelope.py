@@ -24,6 +24,8 @@ MAX_DOCUMENT_BYTES = 128 * 2**20
 
 # Spark's JSON readers stop at 1,000 levels, 1,000 digits and 20 million characters unless told otherwise.
 _LOWEST_DEFAULT_LIMIT = 1_000
+# Even skipping a value takes memory for every level. A body deeper than this is only said not to be JSON.
+_DEEPEST_RECOGNISED = 1_000_000
 ROOMY = {"maxNestingDepth": str(MAX_DEPTH + 2), "maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -63,16 +65,13 @@ def nests_within(json_text: Column | str, levels: int) -> Column:
 def exceeded_limit() -> Column:
     """For a rejected ``body``, a limit that it exceeds, in words. Such a body may be sound JSON after all."""
     unescaped = F.regexp_replace("body", r"\\.", "_")
-    brackets = F.split(F.regexp_replace(unescaped, r'"[^"]*+"|[^"\[\]{}]++', ""), "")
-    depth = F.aggregate(
-        brackets, F.lit(0), lambda n, mark: F.when(n > MAX_DEPTH, n).when(mark.isin("[", "{"), n + 1).otherwise(n - 1)
-    )
+    is_too_deep = nests_within("body", _DEEPEST_RECOGNISED) & ~nests_within("body", MAX_DEPTH)
     size, long_key = F.octet_length("body"), rf'"[^"]{{{MAX_KEY_CHARACTERS + 1},}}+"\s*:'
     return (
         F.when(size <= MAX_DEPTH, None)
         .when(size > MAX_DOCUMENT_BYTES, f"{MAX_DOCUMENT_BYTES:,} bytes")
         .when(unescaped.rlike(long_key), f"{MAX_KEY_CHARACTERS:,} characters in a key")
-        .when(depth > MAX_DEPTH, f"{MAX_DEPTH:,} levels of nesting")
+        .when(is_too_deep, f"{MAX_DEPTH:,} levels of nesting")
     )
 
 

@@ -59,7 +59,7 @@ def without_members(document: str, positions: Collection[int], labels: Collectio
 
 
 def _findings(responses: DataFrame, listed: DataFrame, report: Report) -> DataFrame:
-    """For the attempts that must change: the ``positions`` of their listed records, or that their body ``is_broken``."""
+    """Per attempt that must change: the ``positions`` of its listed records, or that its body ``is_broken``."""
     id_field, subject = report.record_id, ["tenant_id", "record_id"]
     is_broken = (~F.col("valid") & (F.col("body") != "")).alias("is_broken")
     records = F.posexplode_outer(record_array(Catalog((report,)), members_type([id_field.label])))

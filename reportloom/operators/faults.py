@@ -79,7 +79,7 @@ def collect_errors(runs: DataFrame) -> DataFrame:
 
 @built_once
 def error_message() -> Column:
-    """A failed run's page, fault and detail in words. An ``error`` that is no text, such as a code, is given as JSON."""
+    """A failed run's page, fault and detail in words. An ``error`` that is no text, like a code, is given as JSON."""
     page = F.concat(F.lit("Page "), "stop_page")
     too_large = F.concat(F.lit("the reply exceeds the limit of "), "exceeds")
     fault = F.ifnull(too_large, lookup(FAULT_MESSAGES, F.col("code")))

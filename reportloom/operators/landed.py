@@ -15,13 +15,7 @@ from reportloom.operators.columns import asks_for
 from reportloom.operators.faults import VERDICT, judge_attempts
 from reportloom.operators.keys import PAGE, SERIES, SERIES_ORDER
 from reportloom.operators.ordering import last_per_group
-from reportloom.operators.records import (
-    keyed_records,
-    last_of_each_id,
-    packed_records,
-    unpacked_records,
-    with_record_id,
-)
+from reportloom.operators.records import keyed_records, packed_records, unpacked_records, with_record_id
 from reportloom.session import checkpointed, may_broadcast, scratch_table
 
 IS_SNAPSHOT = "code IS NULL AND NOT declined"
@@ -123,8 +117,7 @@ class Landed:
         if may_broadcast(wanted):
             read = self.responses.join(F.broadcast(wanted), "run_id").where("page_no <= stop_page")
             return replace(self, responses=read.drop("stop_page")).counted().pages()
-        counted = self.counted()
-        numbers = wanted.select("run_id", F.explode(F.sequence(F.lit(1), "stop_page")).alias("page_no"))
+        counted, numbers = self.counted(), paging.page_numbers(wanted)
         return replace(counted, responses=counted.responses.join(numbers.hint("merge"), numbers.columns)).pages()
 
 
@@ -142,6 +135,6 @@ class TypedPages:
         """Every record of every snapshot."""
         return unpacked_records(paging.good_stored_pages(self.pages, self.catalog).where("NOT declined"), self.catalog)
 
-    def snapshot_records(self) -> DataFrame:
-        """The keyed records of all snapshots."""
-        return last_of_each_id(with_record_id(self.records(), self.catalog))
+    def identified_records(self) -> DataFrame:
+        """The same with their ``record_id``, repeats included."""
+        return with_record_id(self.records(), self.catalog)

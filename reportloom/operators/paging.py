@@ -89,6 +89,11 @@ def good_stored_pages(pages: DataFrame, catalog: Catalog) -> DataFrame:
     return pages.join(good_pages(pages, catalog).select(page), page, "left_semi")
 
 
+def page_numbers(runs: DataFrame) -> DataFrame:
+    """The ``run_id`` and ``page_no`` of each page that the given run outcomes read."""
+    return runs.select("run_id", F.explode(F.sequence(F.lit(1), "stop_page")).alias("page_no"))
+
+
 def chunk_manifest(good: DataFrame) -> DataFrame:
     """One row per block, with ``chunk`` and ``count`` as upstream reported them, right or wrong."""
     return good.select("run_id", "page_no", "report", "chunk", "count")

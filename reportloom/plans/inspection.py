@@ -9,7 +9,6 @@ from reportloom.catalog import PAGED_REPORTS, STANDARD_CATALOG, Handling
 from reportloom.functions.json_values import Json
 from reportloom.operators import envelope, faults, paging, records
 from reportloom.operators.envelope import Unwrapping, if_unwrappable
-from reportloom.operators.faults import VERDICT
 from reportloom.operators.landed import Landed
 from reportloom.session import checkpointed
 from reportloom.sinks.formats import Table

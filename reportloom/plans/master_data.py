@@ -152,7 +152,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One row per snapshot and record id that differs from the snapshot before. An update names the fields that changed.
     """
     with read_declared(spark, data_dir, *_CHANGE_FEED_REPORTS).typed() as typed:
-        feed = changes.change_feed(typed.snapshots(), typed.snapshot_records(), typed.catalog)
+        feed = changes.change_feed(typed.snapshots(), typed.identified_records(), typed.catalog)
         return publish_table(feed, "changes", out_dir)
 
 
@@ -162,7 +162,8 @@ def partner_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     One row per version, with ``valid_from`` and ``valid_to``. A partner that vanishes and returns starts a new one.
     """
     with read_landed(spark, data_dir, "partners").typed() as typed:
-        return publish_table(changes.partner_versions(typed.snapshots(), typed.snapshot_records()), "history", out_dir)
+        versions = changes.partner_versions(typed.snapshots(), typed.identified_records())
+        return publish_table(versions, "history", out_dir)
 
 
 def partner_access_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def funnel_stage_moves(spark: SparkSession, data_dir: str, published_dir: str |
     One row per tenant and pair of stages, backward moves included.
     """
     with read_records(spark, data_dir, "sales_funnel", published_dir).typed() as funnel:
-        return checkpointed(changes.stage_moves(funnel.snapshots(), funnel.snapshot_records()))
+        return checkpointed(changes.stage_moves(funnel.snapshots(), funnel.identified_records()))
 
 
 def funnel_win_model(

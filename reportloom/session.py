@@ -29,6 +29,9 @@ _AT_START = {
     # Let the outputs of a refresh, and the batches of a stream, reuse each other's compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark copies and prints JSON by recursion, and the deepest replies that it can read overflow a default stack.
+    "spark.driver.defaultJavaOptions": "-Xss8m",
+    "spark.executorEnv.JDK_JAVA_OPTIONS": "-Xss8m",
 }
 # Applied only where the session does not set them.
 _TUNING = {

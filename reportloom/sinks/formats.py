@@ -78,7 +78,7 @@ def read_files(spark: SparkSession, table: Table, path: str, schema: StructType)
         rows = _unnest(spark.read.text(path), table, schema)
     else:
         rows = spark.read.options(**_OPTIONS[table.format]).load(path, table.format, schema)
-    return rows.select(*map(quoted, schema.names))
+    return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
 def is_among(name: str, values: Sequence[object]) -> Column:

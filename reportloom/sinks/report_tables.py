@@ -43,9 +43,13 @@ def page_content(catalog: Catalog) -> list[Column]:
 def refresh_tables(pages: DataFrame, runs: DataFrame, catalog: Catalog) -> dict[Table, DataFrame]:
     """``runs``, its side tables and every report's own output, from stored pages with their verdicts and content."""
     outputs = {RUNS: runs, **side_tables(pages, runs, catalog)}
+    sound, good_runs = pages.where(F.isnull("fault")), runs.where(F.isnull("code"))
     for report in catalog:
-        own = pages.where(F.col("report") == report.name)
-        outputs |= report_table(paging.good_stored_pages(own, catalog.only(report.name)), report)
+        is_own = F.col("report") == report.name
+        good = sound.where(is_own)
+        if report.is_paged:
+            good = good.join(paging.page_numbers(good_runs.where(is_own)), ["run_id", "page_no"], "left_semi")
+        outputs |= report_table(good, report)
     return outputs
 
 

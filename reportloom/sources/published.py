@@ -30,13 +30,16 @@ class Published:
     def snapshots(self) -> DataFrame:
         return self.store.read(RUNS.name).where(F.col("report") == self.report.name).where(IS_SNAPSHOT)
 
+    def identified_records(self) -> DataFrame:
+        return self._records_of(self.snapshots())
+
     def snapshot_records(self) -> DataFrame:
-        return self._keyed(self.snapshots())
+        return last_of_each_id(self.identified_records())
 
     def current_records(self) -> DataFrame:
-        return self._keyed(last_per_group(self.snapshots(), SERIES, SERIES_ORDER))
+        return last_of_each_id(self._records_of(last_per_group(self.snapshots(), SERIES, SERIES_ORDER)))
 
-    def _keyed(self, runs: DataFrame) -> DataFrame:
+    def _records_of(self, runs: DataFrame) -> DataFrame:
         records = self.store.read(self.report.name).select(
             "run_id",
             "page_no" if self.report.is_paged else F.lit(1).alias("page_no"),
@@ -44,7 +47,7 @@ class Published:
             *map(column, self.report.columns),
             column(self.report.record_id.name).cast("string").alias("record_id"),
         )
-        return last_of_each_id(records.join(runs.select(*RUN), "run_id"))
+        return records.join(runs.select(*RUN), "run_id")
 
 
 def read_records(spark: SparkSession, data_dir: str, report: str, published_dir: str | None) -> Landed | Published:

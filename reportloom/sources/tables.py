@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
     store, schema = _store_of(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
     rows = store.read(name) if store else spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return rows.select(schema.names)
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

@@ -170,8 +170,8 @@ def test_a_batch_reads_only_the_buckets_of_its_tenants(spark, sample, tmp_path,
 def rows_scanned_since(spark, first_execution, folder):
     """How many rows the scans of files under ``folder`` gave, by the metrics of Spark's SQL executions."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    status, as_list = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
-    rows = 0
+    status, rows = spark._jsparkSession.sharedState().statusStore(), 0
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters
     for execution in range(first_execution, next_execution(spark)):
         values = {key._1(): key._2() for key in as_list.asJava(status.executionMetrics(execution).toSeq())}
         scans = [node for node in as_list.asJava(status.planGraph(execution).allNodes()) if folder in node.desc()]
@@ -187,7 +187,10 @@ def next_execution(spark):
 
 @pytest.mark.parametrize(
     ("keep", "table", "report"),
-    [(latest.partner_directory, latest.DIRECTORIES, "partners"), (latest.cash_inflow_cells, latest.CELLS, "cash_inflow")],
+    [
+        (latest.partner_directory, latest.DIRECTORIES, "partners"),
+        (latest.cash_inflow_cells, latest.CELLS, "cash_inflow"),
+    ],
 )
 def test_a_batch_of_few_tenants_among_many_reads_few_rows(spark, sample, tmp_path, with_settings, keep, table, report):
     with_settings({"spark.sql.maxMetadataStringLength": "1000"})

@@ -11,7 +11,7 @@ from reportloom import Catalog, Field, Handling, Landed, Report
 from reportloom.operators import columns, envelope, matrix, paging
 from reportloom.operators.faults import collect_errors
 from reportloom.operators.records import typed_records
-from reportloom.plans.exports import flatten_payloads, write_replies
+from reportloom.plans.exports import flatten_payloads, write_json, write_replies
 from reportloom.sources.tables import read_landed, read_table
 from tests.compare import assert_rows, rows_of
 from tests.samples import page
@@ -147,6 +147,12 @@ def test_a_leaf_reads_the_same_at_every_depth_that_a_reply_may_have(spark, sampl
     assert time.monotonic() - started < 60
 
 
+def test_the_deepest_reply_is_passed_on_whole(spark, sample, tmp_path):
+    deep = "[" * (envelope.MAX_DEPTH - 1) + "]" * (envelope.MAX_DEPTH - 1)
+    sample.run("sales_orders", f'{{"data": {deep}}}')
+    assert rows_of(write_json(spark, sample.save(tmp_path)), "payload") == [(deep,)]
+
+
 def test_a_paged_runs_error_reaches_its_reply_whatever_its_kind(spark, sample, tmp_path):
     said = {": 42": 42, ": 0": 0, ': {"code":7}': {"code": 7}, ": locked": "locked", "": None}
     for error in said.values():
