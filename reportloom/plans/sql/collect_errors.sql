@@ -10,5 +10,7 @@ WITH messages(code, message) AS (VALUES
 SELECT run_id, report, stop_page AS page_no, false AS success, code,
     CASE code WHEN 'transport' THEN transport_error WHEN 'upstream' THEN upstream_error
         WHEN 'http' THEN if(report = 'general_ledger', NULL, nullif(body, '')) END AS detail,
-    concat_ws(': ', 'Page ' || stop_page, message, detail) AS error
+    concat_ws(': ', 'Page ' || stop_page, message, coalesce(detail, CASE WHEN code = 'upstream'
+        AND runs.error::VARCHAR NOT IN (FROM falsy WHERE report = 'partners' OR text IN ('null', '""'))
+        THEN runs.error::VARCHAR END)) AS error
 FROM runs JOIN messages USING (code)
