@@ -5,7 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from reportloom.llm.arrays import owners_of, scrambled
+from reportloom.llm.arrays import scrambled
 from reportloom.llm.words import Words
 
 SHINGLE_WORDS = 5
@@ -18,10 +18,12 @@ _SKETCH_SIZE = 4
 def copied_words(words: Words, classes: np.ndarray) -> np.ndarray:
     """Which words lie in a shingle that an earlier text of the same family of near copies has."""
     shingles, bounds = words.shingles(SHINGLE_WORDS)
-    owners = owners_of(bounds)
-    in_family = shingles ^ scrambled(_families(shingles, bounds, classes))[owners]
-    is_copy = pd.Series(owners).groupby(in_family).transform("first").to_numpy() != owners
-    starts, text = np.flatnonzero(is_copy), owners[is_copy]
+    families = _families(shingles, bounds, classes)
+    related = np.flatnonzero(np.repeat(np.bincount(families)[families] > 1, np.diff(bounds)))
+    owners = bounds.searchsorted(related, "right") - 1
+    in_family = shingles[related] ^ scrambled(families)[owners]
+    is_copy = pd.Series(owners).groupby(in_family, sort=False).transform("first").to_numpy() != owners
+    starts, text = related[is_copy], owners[is_copy]
     is_copied = np.zeros(len(words.codes), bool)
     for step in range(SHINGLE_WORDS):
         is_copied[np.minimum(starts - bounds[text] + words.bounds[text] + step, words.bounds[text + 1] - 1)] = True

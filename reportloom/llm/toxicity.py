@@ -3,6 +3,8 @@
 The field is fitted to a bounded sample of labelled texts. Tagging is one pass over the corpus, without a shuffle.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from reportloom.functions.common import column
 from reportloom.llm.arrays import text_stretches
 from reportloom.llm.rows import id_of, sample_labels, stored, text_of, with_texts
-from reportloom.llm.toxicity_model import Span, ToxicityModel
+from reportloom.llm.toxicity_model import MODEL_SCHEMA, Span, ToxicityModel
 
 THRESHOLD = 0.3
 MAX_TOXIC = 1_000
@@ -44,7 +46,7 @@ def train_toxicity(
     are ignored, and of conflicting ones, toxic wins. Without toxic examples, the model finds nothing toxic.
 
     The three bounds alone keep a labelled text out; neither its length nor its likeness to another does. Texts are
-    fetched in pieces of ``piece_chars``. If ``max_sample_bytes`` cannot hold all, every text gets a piece before any
+    taken in pieces of ``piece_chars``. If ``max_sample_bytes`` cannot hold all, every text gets a piece before any
     gets another, and those with toxic spans come first. What a near copy repeats of an earlier text with the same
     label does not count again towards making a word toxic; all that is its own does.
     """
@@ -55,15 +57,10 @@ def train_toxicity(
     toxic = sample_labels(known.where("toxic"), documents, max_toxic, id_col)
     clean = sample_labels(known.where(~F.col("toxic")), documents, max_clean, id_col)
     pieces = _in_pieces(with_texts(toxic.union(clean), documents, id_col, text_col), piece_chars)
-    sample = [_rejoined(list(own)) for _, own in groupby(_fetched(pieces, max_sample_bytes), itemgetter("doc_id"))]
-    texts, is_toxic, marked = zip(*sample) if sample else ((), (), ())
-
-    # The sample favours the rarer class. Weights restore the labels' proportions, so that scores are probabilities.
-    classes = np.array(is_toxic, int)
     toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    class_weights = np.array([1 - toxic_share, toxic_share]) * len(sample) / np.bincount(classes, minlength=2).clip(1)
-    spans = marked if spans_col else None
-    return ToxicityModel.fit(pa.array(texts, pa.string()), classes == 1, class_weights[classes], spans)
+    fit = partial(_fit, toxic_share=toxic_share, has_spans=bool(spans_col))
+    fitted = _within(stored(pieces), max_sample_bytes).repartition(1).mapInArrow(fit, MODEL_SCHEMA).toArrow()
+    return ToxicityModel.from_row(fitted if len(fitted) else next(fit([])))
 
 
 def score_toxicity(
@@ -92,7 +89,7 @@ def _tagged(model: ToxicityModel, text_col: str) -> Column:
 
 
 def _in_pieces(sample: DataFrame, piece_chars: int) -> DataFrame:
-    """Each text's pieces, with the ``start`` and ``spans`` of each, and its ``turn`` to be fetched."""
+    """Each text's pieces, with the ``start`` and ``spans`` of each, and its ``turn`` to be taken."""
     start, lot = F.col("start"), F.xxhash64("text", "doc_id").alias("lot")
     starts = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(piece_chars))
     pieces = sample.withColumn("text", F.make_valid_utf8("text")).select("*", lot, F.explode(starts).alias("start"))
@@ -102,19 +99,30 @@ def _in_pieces(sample: DataFrame, piece_chars: int) -> DataFrame:
     return cut.withColumn("turn", F.row_number().over(in_turn))
 
 
-def _fetched(pieces: DataFrame, max_bytes: int) -> list[dict]:
-    """As many pieces as fit into ``max_bytes``, by turn and then in a random but fixed order; a text's in its order."""
-    pieces = stored(pieces)
+def _within(pieces: DataFrame, max_bytes: int) -> DataFrame:
+    """As many stored pieces as fit into ``max_bytes``, by turn and then in a random but fixed order."""
     sizes = sorted(pieces.select("turn", "lot", F.octet_length("text").alias("size")).collect())
     fitting = np.cumsum([row.size for row in sizes]).searchsorted(max_bytes, "right")
-    if fitting < len(sizes):
-        turn, lot, _ = sizes[fitting]
-        pieces = pieces.where((F.col("turn") < turn) | ((F.col("turn") == turn) & (F.col("lot") < lot)))
-    return sorted(pieces.toArrow().to_pylist(), key=itemgetter("lot", "start"))
+    if fitting == len(sizes):
+        return pieces
+    turn, lot, _ = sizes[fitting]
+    return pieces.where((F.col("turn") < turn) | ((F.col("turn") == turn) & (F.col("lot") < lot)))
+
+
+def _fit(batches: Iterable[pa.RecordBatch], toxic_share: float, has_spans: bool) -> Iterator[pa.RecordBatch]:
+    """The model of a sample's pieces. This takes some thirty times their size in memory, so an executor does it."""
+    pieces = sorted((piece for batch in batches for piece in batch.to_pylist()), key=itemgetter("lot", "start"))
+    sample = [_rejoined(list(own)) for _, own in groupby(pieces, itemgetter("doc_id"))]
+    texts, is_toxic, spans = zip(*sample) if sample else ((), (), ())
+    # The sample favours the rarer class. Weights restore the labels' proportions, so that scores are probabilities.
+    classes = np.array(is_toxic, int)
+    weights = np.array([1 - toxic_share, toxic_share]) * len(sample) / np.bincount(classes, minlength=2).clip(1)
+    marked = spans if has_spans else None
+    yield ToxicityModel.fit(pa.array(texts, pa.string()), classes == 1, weights[classes], marked).to_row()
 
 
 def _rejoined(pieces: list[dict]) -> tuple[str, bool, list[Span]]:
-    """What was fetched of one text, its label, and its toxic spans at their places in that."""
+    """What was taken of one text, its label, and its toxic spans at their places in that."""
     text, spans = "", []
     for piece in pieces:
         first, shift = len(text), len(text) - piece["start"]

@@ -16,6 +16,8 @@ from reportloom.llm.words import Texts, Words
 
 Span = tuple[int, int]
 
+MODEL_SCHEMA = "features array<string>, weights array<double>, calibration array<double>, bias double, coupling double"
+
 # Besides the whole word, its beginnings of these lengths are features, so that unseen forms of a stem are known.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # How UTF-8 starts U+0080 to U+00BF, U+2000 to U+2FFF and U+10000 and up, where punctuation, symbols and emoji lie,
@@ -110,6 +112,17 @@ class ToxicityModel:
             evidence[some] = _evidence(field.posterior(scores[words.codes[ends[0] : ends[-1]]], bounds), bounds)
         return cls(coded.dictionary.take(supported), field, _calibration(evidence, toxic, weights))
 
+    def to_row(self) -> pa.RecordBatch:
+        """The model as one row in ``MODEL_SCHEMA``, to be moved or saved."""
+        lists = {"features": self.features, "weights": self.field.weights, "calibration": self.calibration}
+        row = {name: to_lists(values, [0, len(values)]) for name, values in lists.items()}
+        return pa.record_batch(row | {"bias": [self.field.bias], "coupling": [self.field.coupling]})
+
+    @classmethod
+    def from_row(cls, row: pa.RecordBatch | pa.Table) -> "ToxicityModel":
+        features, weights, calibration, bias, coupling = (column[0].as_py() for column in row.columns)
+        return cls(pa.array(features, pa.string()), Field(np.array(weights), bias, coupling), np.array(calibration))
+
     def tag(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``score``, and the ``spans`` of the words that are more likely toxic than not."""
         tokens = Tokens.of(texts)

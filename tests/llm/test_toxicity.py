@@ -1,4 +1,6 @@
+import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -109,13 +111,15 @@ def test_an_insult_is_learnt_from_one_text_of_over_a_megabyte(spark):
     texts = [long, prose("clean", 200_000)] + [prose(number, 400) for number in range(300)]
     model = trained_on(spark, texts, [0])
     assert len(long.encode()) > 2**20
-    assert flagged(model, [f"quüx {prose(-1, 60)} quüx", long]) == 2 and flagged(model, [prose(-1, 60), texts[1]]) == 0
+    assert flagged(model, [f"quüx {prose(-1, 60)} quüx", long]) == 2
+    assert flagged(model, [prose(-1, 60), texts[1]]) == 0
 
 
 def test_a_text_larger_than_the_whole_sample_gives_its_toxic_pieces_and_crowds_out_no_other(spark):
     before, insults = prose("before", 50_000), " ".join(["blargh"] * 40)
     others = [insulting(number, 60) for number in range(1, 30)]
-    texts = [f"{before} {insults} {before}"] + [text for text, _ in others] + [prose(number, 60) for number in range(99)]
+    texts = [f"{before} {insults} {before}"] + [text for text, _ in others]
+    texts += [prose(number, 60) for number in range(99)]
     spans = dict(enumerate([[(len(before), len(before) + len(insults))]] + [[span] for _, span in others]))
     model = trained_on(spark, texts, spans, spans, max_sample_bytes=60_000, piece_chars=5_000)
     assert flagged(model, [f"{prose(-1, 60)} blargh blargh blargh", insulting(999, 60)[0]]) == 2
@@ -128,6 +132,34 @@ def test_without_labels_nothing_is_toxic(spark):
     assert drop_toxic(frame(spark, odd_rows(), partitions=17), untaught).count() == len(odd_rows())
 
 
+def score_word_by_word(model, text):
+    """A text's score from the model's weights, by the textbook forward and backward recursions."""
+    weights, coupling = dict(zip(model.features.to_pylist(), model.field.weights)), math.exp(model.field.coupling)
+    words = re.findall("[0-9a-z\xc0-\u1fff\u3000-\uffff]+", text.lower())
+    features = ([f"{word}$", *(word[:n] for n in range(3, min(len(word), 7) + 1))] for word in words)
+    scores = (model.field.bias + sum(weights.get(name, 0) for name in own) for own in features)
+    odds = [math.exp(min(max(score, -30), 30)) for score in scores]
+
+    def recursion(emissions):
+        out, inside = 1.0, 0.0
+        for emission in emissions:
+            total = 1 + (weight := emission * (out + inside * coupling))
+            out, inside = 1 / total, weight / total
+            yield weight
+
+    forward, backward = list(recursion(odds)), list(recursion(odds[::-1]))[::-1]
+    any_toxic = 1 - math.exp(-sum(map(math.log1p, forward)))
+    expected = sum(before * after / (own + before * after) for before, after, own in zip(forward, backward, odds))
+    dilution = any_toxic * math.log1p(len(words) / (100 * (expected + 1)))
+    return 1 / (1 + math.exp(-model.calibration @ [1, any_toxic, math.log1p(expected), dilution]))
+
+
+def test_the_jobs_scores_equal_those_worked_out_word_by_word(spark, data_dir, supplied_rows):
+    model = jobs.fit_toxicity_model(spark, data_dir)
+    expected = {doc_id: score_word_by_word(model, text) for doc_id, text, *_ in supplied_rows}
+    assert dict(tuples(jobs.toxicity_scores(spark, data_dir), "doc_id", "score")) == pytest.approx(expected)
+
+
 def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
     folder = data_root / "sf0.1"
     labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(folder / "labels.parquet").to_pylist()}
