@@ -14,12 +14,15 @@ import pyarrow as pa
 
 from reportloom.llm.arrays import bounds_of, from_lists, owners_of, sums_of
 
-SUBSPACE_DIMS = 4
+# The more dimensions, the less the distances of unrelated vectors vary, and the coarser the codes that tell them apart.
+SUBSPACE_DIMS, WIDE_SUBSPACE_DIMS, WIDE_FROM_DIMS = 4, 8, 256
 CODES_PER_SUBSPACE = 256
 
 _POINTS_PER_CENTROID = 8
 _KMEANS_ROUNDS = 8
 _POINTS_AT_ONCE = 2048
+# So that a table and the sums over it stay in the processor's cache.
+_POINTS_PER_TABLE = 64
 # Sums of products of such multiples are exact in double precision, so all tasks get the same, in whatever order.
 _GRID = 2.0**-20
 
@@ -38,14 +41,15 @@ class ProductQuantizer:
         The lists start from points over ``apart`` from each other. Else a crowd of near copies would get lists in
         proportion to its size, and each of its members would have to probe them all.
         """
-        step = 2 * SUBSPACE_DIMS
-        points = _unit_points(sample, step * math.ceil(np.median(np.diff(from_lists(sample)[1])) / step))
+        dims = np.median(np.diff(from_lists(sample)[1]))
+        width = WIDE_SUBSPACE_DIMS if dims >= WIDE_FROM_DIMS else SUBSPACE_DIMS
+        points = _unit_points(sample, 2 * width * math.ceil(dims / (2 * width)))
         per_half = max(1, min(math.ceil(math.sqrt(lists)), len(points) // _POINTS_PER_CENTROID))
         starts = _spread(points, per_half, apart)
         coarse = np.stack(list(map(_kmeans, np.hsplit(points, 2), np.hsplit(starts, 2))))
         some = points[: CODES_PER_SUBSPACE * _POINTS_PER_CENTROID]
         directions, _ = _directions(some - _decoded(_encoded(some, coarse), coarse))
-        subspaces = np.hsplit(directions, points.shape[1] // SUBSPACE_DIMS)
+        subspaces = np.hsplit(directions, points.shape[1] // width)
         return cls(coarse, np.stack([_kmeans(subspace, subspace[:CODES_PER_SUBSPACE]) for subspace in subspaces]))
 
     def points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -115,14 +119,22 @@ class ProductQuantizer:
 
     def asymmetric_distances(self, codes: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The squares from each coded vector (rows) to each exact point (columns), summed from a table per subspace."""
-        products = np.zeros((len(codes), len(points)), np.float32)
-        for book, subspace, column in zip(self.fine, np.hsplit(points, len(self.fine)), codes["direction"].T):
-            products += (book @ subspace.T).take(column, axis=0)
+        by_subspace = codes["direction"].T.astype(np.intp, order="C")
+        parts = np.array_split(points, len(points) // _POINTS_PER_TABLE + 1)
+        products = np.hstack([self._looked_up(by_subspace, part) for part in parts])
         products *= codes["length"].astype(np.float32)[:, None]
         homes, places = np.unique(codes["home"], return_inverse=True)
         products += (self._centroids(homes) @ points.T).take(places, axis=0)
         return (self.decode(codes) ** 2).sum(axis=1)[:, None] - 2 * products + (points**2).sum(axis=1)
 
+    def _looked_up(self, by_subspace: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The products of coded directions with a few points."""
+        tables = self.fine @ points.T.copy().reshape(len(self.fine), -1, len(points))
+        products, entries = np.zeros((2, by_subspace.shape[1], len(points)), np.float32)
+        for table, codes in zip(tables, by_subspace):
+            products += table.take(codes, axis=0, out=entries, mode="clip")
+        return products
+
     def _centroids(self, lists: np.ndarray) -> np.ndarray:
         return _decoded(np.stack(np.divmod(lists, self.coarse.shape[1]), axis=1), self.coarse)
 

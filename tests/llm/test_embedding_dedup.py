@@ -94,7 +94,12 @@ def on_a_sheet(count, dims):
 )
 def test_the_search_is_widened_until_it_has_the_recall_asked_for(spark, monkeypatch, vectors):
     searches = []
-    monkeypatch.setattr(embedding_dedup, "calibrated", lambda *given: searches.append(calibrated(*given)) or searches[0])
+
+    def recorded(*arguments):
+        searches.append(calibrated(*arguments))
+        return searches[0]
+
+    monkeypatch.setattr(embedding_dedup, "calibrated", recorded)
     rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
     result = embedding_near_duplicates(frame(spark, rows), max_queries=600, vectors_per_list=8)
     found, expected = ({row[0]: row[1] for row in own} for own in (result.collect(), brute_force(rows)))
