@@ -60,3 +60,37 @@ SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN length(head) END AS prefi
     sha256(whole) AS restored_sha256
 FROM cut
 """
+
+# One assignment of all parts to the entries of ``book_{n}``, and the codebooks that follow from it.
+_CODING_ROUND = """,
+nearest_{n} AS MATERIALIZED (
+    SELECT vec_id, label, part, piece, unnest(min(struct_pack(
+        error := list_sum([(x - centre[k]) * (x - centre[k]) FOR x, k IN piece]), entry := entry)))
+    FROM pieces JOIN book_{n} USING (part)
+    GROUP BY vec_id, label, part, piece
+), book_{following} AS MATERIALIZED (
+    SELECT part, entry, coalesce(mean, centre) AS centre
+    FROM book_{n} LEFT JOIN (
+        SELECT part, entry, list(x ORDER BY k) AS mean
+        FROM (SELECT part, entry, k, floor(sum(x) / count(*))::BIGINT AS x
+              FROM (SELECT part, entry, unnest(piece) AS x, generate_subscripts(piece, 1) AS k FROM nearest_{n})
+              GROUP BY ALL)
+        GROUP BY ALL) USING (part, entry)
+)"""
+
+VECTOR_CODES = f"""
+WITH pieces AS MATERIALIZED (
+    SELECT vec_id, label, part, [floor(1024 * x::DOUBLE)::BIGINT
+        FOR x IN embedding[part * len(embedding) // 4 + 1 : (part + 1) * len(embedding) // 4]] AS piece
+    FROM embeddings, range(4) parts(part)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), book_0 AS MATERIALIZED (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, piece AS centre
+    FROM pieces QUALIFY entry < 256
+){"".join(_CODING_ROUND.format(n=n, following=n + 1) for n in range(5))}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(error)::BIGINT AS error,
+    (sum(sum(error)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry)) FROM book_4) AS codebooks_sha256
+FROM nearest_4
+GROUP BY vec_id, label
+"""

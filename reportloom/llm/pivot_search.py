@@ -1,18 +1,17 @@
 """The nearest entry of a codebook, exactly, by LAESA (Micó, Oncina and Vidal, 1994).
 
 By the triangle inequality, a point and an entry are at least as far apart as their distances to any *pivot* differ.
-Entries are tried in the order of that bound, and those whose bound exceeds the best distance so far are never tried.
+Entries are tried in the order of that bound, and the search ends once it exceeds the best distance so far.
 """
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 # Pivot distances are held in single precision. This share of the largest of them covers their rounding.
 _ROUNDING = 1e-6
-_POINTS_AT_ONCE = 512
-_UNTRIED = np.iinfo(np.int64).max
+_POINTS_AT_ONCE = 256
+_ENTRIES_AT_ONCE = 24
 
 
 class Nearest(NamedTuple):
@@ -50,26 +49,33 @@ class PivotTable:
         return Nearest(*map(np.concatenate, zip(*(self._search(points[some], to_pivots[some]) for some in blocks))))
 
     def _search(self, points: np.ndarray, to_pivots: np.ndarray) -> Nearest:
+        """All points advance side by side, by a few entries at first and then by more."""
         bounds = self._lower_bounds(to_pivots)
-        order = bounds.argsort(axis=1)
-        bounds = np.take_along_axis(bounds, order, axis=1)
-        errors, best = np.full(order.shape, _UNTRIED), np.full(len(points), _UNTRIED)
-        # All points advance together, by twice as many entries each time.
-        for first, stop in pairwise([0, *(1 << step for step in range(len(self.entries).bit_length() + 1))]):
+        order, going, first = bounds.argsort(axis=1), np.arange(len(points)), 0
+        best = Nearest(*np.array([[0], [np.iinfo(np.int64).max], [0]]).repeat(len(points), axis=1))
+        # No distance exceeds the way over a pivot. Where its square fits, narrower integers are as exact and faster.
+        integer = np.int32 if to_pivots.max() + self.from_pivots.max() < 2**15 else np.int64
+        points, book = points.astype(integer), self.entries.astype(integer)
+        while first < len(self.entries) and len(going):
             # An entry whose bound equals the best distance is tried, as it may tie and have the lower index.
-            point, rank = np.nonzero(bounds[:, first:stop] <= np.sqrt(best)[:, None])
-            tried = self.entries.take(order[point, first + rank], axis=0)
-            errors[point, first + rank] = _squares(points.take(point, axis=0) - tried)
-            best = np.minimum(best, errors[:, first:stop].min(axis=1, initial=_UNTRIED))
-        entries = np.where(errors == best[:, None], order, len(self.entries)).min(axis=1)
-        return Nearest(entries, best, (errors != _UNTRIED).sum(axis=1))
+            going = going[bounds[going, order[going, first]] <= np.sqrt(best.errors[going])]
+            tried = order[going, first : first + min(first + 1, _ENTRIES_AT_ONCE)]
+            differences = book.take(tried, axis=0)
+            differences -= points[going, None]
+            errors = np.hstack([best.errors[going, None], _squares(differences)])
+            least, entries = errors.min(axis=1), np.hstack([best.entries[going, None], tried])
+            best.entries[going] = np.where(errors == least[:, None], entries, len(self.entries)).min(axis=1)
+            best.errors[going] = least
+            best.evaluations[going] = first = first + tried.shape[1]
+        return best
 
     def _lower_bounds(self, to_pivots: np.ndarray) -> np.ndarray:
-        bounds = np.zeros((len(to_pivots), len(self.entries)), np.float32)
+        bounds, gaps = np.zeros((2, len(to_pivots), len(self.entries)), np.float32)
         for of_points, of_entries in zip(to_pivots.T, self.from_pivots):
-            np.maximum(bounds, np.abs(of_points[:, None] - of_entries), out=bounds)
+            np.subtract(of_points[:, None], of_entries, out=gaps)
+            np.maximum(bounds, np.abs(gaps, out=gaps), out=bounds)
         return bounds - _ROUNDING * np.maximum(to_pivots.max(axis=1, keepdims=True), self.from_pivots.max())
 
 
 def _squares(differences: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", differences, differences)
+    return np.einsum("...j,...j->...", differences, differences)

@@ -38,7 +38,7 @@ class CompressedVectors:
     codes: DataFrame
 
     def with_label_errors(self) -> DataFrame:
-        """``codes`` with the ``label_error`` of all with the same label, nulls together; null if no long can hold it."""
+        """``codes`` with the ``label_error`` of all with the same label, nulls together; null if it overflows."""
         # Inside a struct, the null label joins with itself.
         labelled = self.codes.withColumn("group", F.struct("label"))
         totals = stored(labelled.groupBy("group").agg(F.try_sum("error").alias("label_error")))

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from reportloom.llm import jobs
+from reportloom.llm import jobs, jobs_sql
 from reportloom.llm.pivot_search import PivotTable, choose_pivots, pivot_distances
 from reportloom.llm.vector_codes import compress_vectors
-from tests.compare import assert_rows
+from tests.compare import assert_rows, sql_rows
 from tests.llm.corpus import tuples
 from tests.llm.test_embedding_dedup import SCHEMA, frame
 
@@ -96,9 +96,9 @@ def test_codes_decode_to_vectors_at_the_stated_error(spark):
         assert ((np.floor(vectors[vec_id] * 1024) - np.array(decoded) * 1024) ** 2).sum() == error
 
 
-def test_the_job(spark, data_root):
-    embeddings = pq.read_table(data_root / "sf0.1" / "embeddings.parquet", columns=SCHEMA.names)
+def test_the_job(spark, data_dir):
+    embeddings = pq.read_table(f"{data_dir}/embeddings.parquet", columns=SCHEMA.names)
     expected, codebooks = brute_force([tuple(row.values()) for row in embeddings.to_pylist()])
     digest = sha256(",".join(str(value) for value in codebooks.flat).encode()).hexdigest()
-    result = jobs.vector_codes(spark, str(data_root / "sf0.1"))
-    assert_rows(result, [(vec_id, code.hex(), *errors, digest) for vec_id, code, *errors in expected])
+    result, stated = jobs.vector_codes(spark, data_dir), sql_rows(jobs_sql.VECTOR_CODES, data_dir)
+    assert_rows(result, [(vec_id, code.hex(), *errors, digest) for vec_id, code, *errors in expected], stated)
