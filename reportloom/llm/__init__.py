@@ -1,4 +1,4 @@
-"""Prepare text corpora for training language models: filter, deduplicate, score, mix, shard and tokenize.
+"""Prepare text corpora for training language models: clean, deduplicate, score, mix, rearrange, shard and tokenize.
 
 Operators take and return DataFrames. Unless one says otherwise:
 

@@ -91,7 +91,10 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids", te
 
 
 def round_trip(documents: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
-    """:func:`encode` into ``token_ids`` and :func:`decode` into ``decoded``, with one Python process per task."""
+    """:func:`encode` into ``token_ids`` and :func:`decode` into ``decoded``, with one Python process per task.
+
+    Both replace columns of those names. A null text has no tokens, and decodes to the empty text.
+    """
 
     def there_and_back(local: Tokenizer, texts: pa.Array) -> pa.Array:
         ids = local.ids_of(texts)

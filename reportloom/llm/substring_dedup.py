@@ -162,7 +162,7 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
-    """``key`` and ``text``. Only a text whose id another has too needs its hash, which would double each digest's row."""
+    """``key`` and ``text``. Only texts with a shared id need their hash, which would widen each digest's row."""
     shared_ids = stored(texts.groupBy("doc_id").count().where(F.col("count") > 1))
     tie = F.when(F.col("may_be_shared"), F.xxhash64("text")).otherwise(0).alias("tie")
     marked = Sieve.of(shared_ids, "doc_id").marked(texts, "may_be_shared")
@@ -193,7 +193,8 @@ def _digest_rows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[
         digests = passages.digests(texts)
         in_text = pd.Index(_within_text(digests, passages.owners))
         rows = batch.drop_columns("text").take(passages.owners).append_column("digest", pa.array(digests))
-        return rows.append_column("in_same_text", pa.array(in_text.duplicated(keep=False))).filter(~in_text.duplicated())
+        marked = rows.append_column("in_same_text", pa.array(in_text.duplicated(keep=False)))
+        return marked.filter(~in_text.duplicated())
 
     for lot in map(pa.concat_batches, gathered(map(listed, in_slices(batches)), _DIGESTS_AT_ONCE)):
         lot = lot.sort_by([("doc_id", "ascending"), ("tie", "ascending")])
