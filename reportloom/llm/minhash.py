@@ -8,18 +8,19 @@
 4. Tasks merge the lists of a bundle, count collisions, and confirm pairs on their full sets. They return only
    links that connect something new, never all pairs.
 5. A large bundle is cut into blocks. First each block meets the next, which is enough to unite a big family of
-   near copies. Then the nodes left outside the bundle's largest component meet every block, so no pair is lost.
+   near copies. Then the nodes left outside the bundle's largest component meet all others, so no pair is lost.
+   ``minhash_strays`` does that without copying any text.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportloom.llm.components import connected_components, with_roots, with_smallest_ids
+from reportloom.llm.minhash_strays import links_of_strays
 from reportloom.llm.minhash_tiles import MinHash, Tile
 from reportloom.llm.rows import (
     Hold,
-    all_blocks,
     blocks_for,
     keep_only,
     key_of,
@@ -98,46 +99,25 @@ def _join_in_bundles(suspects: DataFrame, minhash: MinHash, block_load: int) ->
         }
     )
     sizes = stored(members.groupBy("bundle").agg(blocks_for(F.sum("load"), block_load).alias("blocks")))
-    blocks, block = F.col("blocks"), _block_among("blocks")
+    blocks, block = F.col("blocks"), F.pmod(F.hash("bundle", "node"), F.col("blocks"))
+    min_matches = minhash.min_matches
+
+    def merge_lists(rows: pa.Table) -> pa.Table:
+        return Tile(rows, minhash, min_matches).links()
 
     # Tile t holds the blocks t and t + 1, so bundles of one or two blocks are finished at once.
     neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.greatest(F.least(block, blocks - 2), F.lit(0)))
-    chained = members.join(sizes, "bundle").withColumn("root", F.col("node"))
-    links = _links(_in_tiles(chained, F.explode(neighbours), F.lit(0), probes=True, posted=True), minhash)
+    tiles = members.join(sizes, "bundle").withColumn("tile", F.explode(neighbours))
+    needed = tiles.select("bundle", "tile", (blocks <= 2).alias("is_whole_bundle"), "node", "listed", "tokens", "text")
+    links = stored(needed.groupBy("bundle", "tile").applyInArrow(merge_lists, "node long, other long"))
     roots = connected_components(links)
 
     large = with_roots(members.join(sizes.where(blocks > 2), "bundle"), roots)
-    parts = large.groupBy("bundle", "root").agg(F.sum("load").alias("load"))
-    cores = parts.groupBy("bundle").agg(
-        F.max_by("root", "load").alias("core"),
-        blocks_for(F.sum("load") - F.max("load"), block_load).alias("stray_blocks"),
-    )
-    cores = stored(cores.where(F.col("stray_blocks") > 0))
+    parts = large.groupBy("bundle", "root").count()
+    cores = parts.groupBy("bundle").agg(F.max_by("root", "count").alias("core"), F.count("*").alias("parts"))
+    cores = stored(cores.where(F.col("parts") > 1))
     if cores.isEmpty():
         return roots
-    unsettled = large.join(cores, "bundle")
-    strays = unsettled.where(F.col("root") != F.col("core"))
-    everyone = _in_tiles(unsettled, block, F.explode(all_blocks("stray_blocks")), probes=False, posted=True)
-    stray_block = _block_among("stray_blocks")
-    visitors = _in_tiles(strays, F.explode(all_blocks("blocks")), stray_block, probes=True, posted=False)
-    further = _links(everyone.union(visitors), minhash)
+    unsettled = large.join(cores, "bundle").withColumn("is_stray", F.col("root") != F.col("core"))
+    further = links_of_strays(unsettled, suspects.select("node", "text"), minhash, block_load)
     return roots if further.isEmpty() else connected_components(links.union(further))
-
-
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.hash("bundle", "node"), F.col(blocks))
-
-
-def _in_tiles(members: DataFrame, across: Column, down: Column, probes: bool, posted: bool) -> DataFrame:
-    roles = F.lit(probes).alias("probes"), F.lit(posted).alias("posted")
-    tile = "bundle", across.alias("across"), down.alias("down")
-    return members.select(*tile, "root", "listed", "tokens", "text", *roles)
-
-
-def _links(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    min_matches = minhash.min_matches
-
-    def merge_lists(rows: pa.Table) -> pa.Table:
-        return Tile(rows, minhash, min_matches).links()
-
-    return stored(tiles.groupBy("bundle", "across", "down").applyInArrow(merge_lists, "node long, other long"))

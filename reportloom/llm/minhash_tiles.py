@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 from operator import or_
 
@@ -19,6 +19,7 @@ from reportloom.llm.words import Words
 # A token is a signature's value with the number of its coordinate in these bits.
 _COORDINATE_BITS = 0xFF
 _SHINGLES_AT_ONCE = 512
+_MISSES_BEFORE_DEFERRING = 16
 
 
 @dataclass(frozen=True)
@@ -64,29 +65,44 @@ class MinHash:
                 }
             )
 
+    def signatures(self, nodes: pa.Array | pa.ChunkedArray, shared: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A row per node. Where one has not ``shared`` its token with any other, a number of its own stands in."""
+        tokens, bounds = from_lists(shared)
+        signatures = scrambled(scrambled(np.asarray(nodes)).view(np.int64)[:, None] + np.arange(self.coordinates))
+        signatures[owners_of(bounds), tokens & _COORDINATE_BITS] = tokens.view(np.uint64)
+        return signatures
+
+    def are_similar(self, common: int | np.ndarray, together: int | np.ndarray) -> bool | np.ndarray:
+        """Whether two sets reach the similarity, by the size of their intersection and the sum of their sizes."""
+        return common * self._ratio.denominator >= (together - common) * self._ratio.numerator
+
+    @cached_property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.similarity).limit_denominator()
+
     def shingle_set(self, text: bytes) -> set[bytes]:
         words = text.lower().split()
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(self.width, len(words)))))))
 
 
 class Tile:
-    """Some documents of one bundle, each with the ``root`` of the component that it is known to be in.
+    """Some documents of one bundle.
+
+    Each in turn merges the posting lists of its ``listed`` prefix tokens, and then joins them. Its other, longer lists
+    are skipped: collisions are counted by looking its ``tokens`` up in the candidates' signatures. So are all
+    documents that it is already connected with, which makes a tile of mutual near copies cost one comparison per
+    document. Lists and components are bit sets over the tile's rows.
 
-    A document that ``probes`` merges the posting lists of its ``listed`` prefix tokens, and one that is ``posted``
-    then joins them. Its other, longer lists are skipped: collisions are counted by looking its ``tokens`` up in the
-    candidates' signatures. So are all documents that it is already connected with, which makes a tile of mutual
-    near copies cost one comparison per document. Lists and components are bit sets over the tile's rows.
+    If the tile is only part of its bundle, all pairs that it leaves unconnected are compared again, and more cheaply,
+    by ``minhash_strays``. A document whose best candidates fail then defers the others.
     """
 
     def __init__(self, rows: pa.Table, minhash: MinHash, min_matches: int) -> None:
         self.rows, self.minhash, self.min_matches = rows, minhash, min_matches
-        self.similarity = Fraction(str(minhash.similarity))
-        tokens, bounds = from_lists(rows["tokens"])
-        # Where a document shares its value with no other, it has no token, and its row number stands in.
-        self.signatures = np.arange(len(rows))[:, None].repeat(minhash.coordinates, axis=1)
-        self.signatures[owners_of(bounds), tokens & _COORDINATE_BITS] = tokens
+        self.signatures = minhash.signatures(rows["node"], rows["tokens"])
+        self.is_whole_bundle = rows["is_whole_bundle"][0].as_py()
         self.sets: dict[int, set[bytes]] = {}
-        self.roots = rows["root"].to_pylist()
+        self.roots = rows["node"].to_pylist()
         self.merged_into: dict[int, int] = {}
         self.members: dict[int, int] = defaultdict(int)
         for row, root in enumerate(self.roots):
@@ -95,13 +111,10 @@ class Tile:
     def links(self) -> pa.Table:
         """Confirmed links between roots: a forest that connects whatever the tile's similar pairs connect."""
         postings: dict[int, int] = defaultdict(int)
-        listed, probes, posted = (self.rows[name].to_pylist() for name in ("listed", "probes", "posted"))
-        for row in sorted(range(len(listed)), key=probes.__getitem__):
-            if probes[row]:
-                self._link(row, reduce(or_, map(postings.__getitem__, listed[row])) & ~self.members[self._root(row)])
-            if posted[row]:
-                for token in listed[row]:
-                    postings[token] |= 1 << row
+        for row, listed in enumerate(self.rows["listed"].to_pylist()):
+            self._link(row, reduce(or_, map(postings.__getitem__, listed)) & ~self.members[self._root(row)])
+            for token in listed:
+                postings[token] |= 1 << row
         ends = {"node": self.merged_into.keys(), "other": self.merged_into.values()}
         return pa.table({name: pa.array(list(roots), pa.int64()) for name, roots in ends.items()})
 
@@ -111,11 +124,17 @@ class Tile:
         packed = np.frombuffer(met.to_bytes(met.bit_length() // 8 + 1, "little"), np.uint8)
         others = np.flatnonzero(np.unpackbits(packed, bitorder="little"))
         matches = (self.signatures[others] == self.signatures[row]).sum(axis=1)
-        for other in others[np.argsort(-matches)[: (matches >= self.min_matches).sum()]].tolist():
+        candidates = others[np.argsort(-matches)[: (matches >= self.min_matches).sum()]]
+        misses = 0
+        for other in candidates.tolist():
             root, other_root = self._root(row), self._root(other)
-            if root != other_root and self._are_similar(row, other):
+            if root == other_root:
+                continue
+            if self._are_similar(row, other):
                 self.merged_into[root] = other_root
                 self.members[other_root] |= self.members.pop(root)
+            elif not self.is_whole_bundle and (misses := misses + 1) == _MISSES_BEFORE_DEFERRING:
+                return
 
     def _root(self, row: int) -> int:
         while self.roots[row] in self.merged_into:
@@ -127,8 +146,7 @@ class Tile:
             if row not in self.sets:
                 self.sets[row] = self.minhash.shingle_set(self.rows["text"][row].as_py())
         left, right = map(self.sets.get, pair)
-        common = len(left & right)
-        return common * self.similarity.denominator >= (len(left) + len(right) - common) * self.similarity.numerator
+        return self.minhash.are_similar(len(left & right), len(left) + len(right))
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from reportloom.llm import jobs
+from reportloom.llm import jobs, minhash_strays
 from reportloom.llm.minhash import drop_near_duplicates, near_duplicates
 from reportloom.llm.minhash_tiles import MinHash
 from tests.llm.corpus import classes, edited, frame, odd_rows, prose, smallest, tuples, words_of
@@ -43,6 +43,19 @@ def test_no_link_is_lost_when_bundles_span_many_blocks(spark):
     assert tuples(near_duplicates(frame(spark, rows), shingles_per_block=4000).collect()) == brute_force(rows)
 
 
+def test_pages_of_one_template_are_compared_without_their_texts(spark, monkeypatch):
+    template, tiled, per_tile = prose("template", 100), [], minhash_strays._per_tile
+    monkeypatch.setattr(minhash_strays, "_per_tile", lambda rows, *more: tiled.append(rows) or per_tile(rows, *more))
+    # Pages are 0.6 to 0.74 similar. Those with the same first words of their own are just above or below 0.75.
+    texts = [f"{template} {prose(seed, 17 + seed % 15)}" for seed in range(400)]
+    texts += [f"{template} {prose(seed, seed % 12)} {prose(f'other {seed}', 20)}" for seed in range(100)]
+    rows = [(number * 37 % 1009, text) for number, text in enumerate(texts)]
+    expected = brute_force(rows)
+    assert 10 < sum(not kept for *_, kept in expected) < 250
+    assert tuples(near_duplicates(frame(spark, rows), shingles_per_block=4000).collect()) == expected
+    assert len(tiled) == 2 and not any("text" in rows.columns for rows in tiled)
+
+
 def test_one_document_of_each_group_stays(spark):
     documents = frame(spark, odd_rows())
     survivors = drop_near_duplicates(documents)
