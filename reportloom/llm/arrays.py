@@ -3,8 +3,9 @@
 A *ragged* array is a flat array with ``bounds``: its row ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator, Sized
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -64,13 +65,13 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in text_stretches(batch["text"]))
 
 
-def gathered(parts: Iterable[Sized], rows: int) -> Iterator[list]:
-    """Lists of consecutive parts, each closed as soon as it holds ``rows`` rows."""
+def gathered(parts: Iterable, enough: int, size_of: Callable[[Any], int] = len) -> Iterator[list]:
+    """Lists of consecutive parts, each closed as soon as their sizes add up to ``enough``."""
     held, size = [], 0
     for part in parts:
         held.append(part)
-        size += len(part)
-        if size >= rows:
+        size += size_of(part)
+        if size >= enough:
             yield held
             held, size = [], 0
     if held:

@@ -4,7 +4,8 @@ A count is quantised to its number of binary digits, its *level*, and the key is
 1 to that. Reading probes the levels in turn until one is absent. A level is thus never too low, and too high by
 ``k`` with a chance of about ``0.013 ** k``. All bits of one entry lie in the same 64-bit word.
 
-The filter is cut into segments by ranges of keys, so that each task can build one, sized to what it holds.
+The filter is cut into segments by ranges of keys, so that each task can build one, sized to what it holds. A key's
+high half chooses its segment, and within that only its low half, its *fingerprint*, counts.
 """
 
 import math
@@ -32,9 +33,13 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words
 
 
-def read_levels(words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key, 0 if absent, in the filter whose segments are the ragged array of ``words``."""
-    segments = segment_of(keys, len(bounds) - 1)
+def fingerprints(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32)
+
+
+def read_levels(words: np.ndarray, bounds: np.ndarray, keys: np.ndarray, segment_count: int = 1) -> np.ndarray:
+    """The level of each key, 0 if absent. The ragged array of ``words`` holds the segments up to the last key's."""
+    segments = segment_of(keys, segment_count)
     firsts, sizes = bounds[segments], np.diff(bounds)[segments]
     levels, rising, level = np.zeros(len(keys), np.int8), np.flatnonzero(sizes), 1
     while len(rising):
@@ -51,7 +56,7 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
 
 
 def _cells(keys: np.ndarray, level: int, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashes = scrambled(keys + np.uint64(level))
+    hashes = scrambled(fingerprints(keys) | np.uint64(level << 32))
     bits = np.zeros(len(keys), np.uint64)
     for shift in range(0, 6 * _BITS_SET, 6):
         bits |= np.uint64(1) << (hashes >> shift & 63)

@@ -1,14 +1,16 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
-Every n-gram of the training texts is counted; none is pruned. The filter takes under two bytes for each and is
-broadcast if its size allows. A larger one stays a table, and the n-grams travel to its segments instead, for the
-same scores. Single words are also counted exactly, for a baseline that the model can be held against.
+Every n-gram of the training texts is counted; none is pruned. The filter takes under two bytes for each, and as many
+of its segments as a bound allows are broadcast. Texts are scored in blocks. A block probes the broadcast segments
+itself and asks the others, if any, with four bytes per distinct n-gram, so scores are the same wherever the bound lies.
+Single words are also counted exactly, for a baseline that the model can be held against.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -17,18 +19,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportloom.functions.common import quotient
 from reportloom.llm import bloom
 from reportloom.llm.arrays import bounds_of, from_lists, gathered, in_slices, sums_of, to_lists
-from reportloom.llm.rows import id_of, numbered, stored, text_of
+from reportloom.llm.rows import id_of, numbered, scratch_space, stored, text_of
+from reportloom.llm.token_blocks import PACKED, TokenBlock, token_blocks
 from reportloom.llm.weight_table import MAX_SLOTS, PARTIAL_SUMS, WeightTable, partial_sums
-from reportloom.llm.words import BEGIN, Words, at_token_before, ngram_keys
+from reportloom.llm.words import BEGIN, Texts, Words, at_token_before, ngram_keys
 
 MAX_BROADCAST_BYTES = 128 << 20
-TEXT_BYTES_PER_SEGMENT = 8 << 20
+# A segment is built in memory. Beyond 6 TB of text, tasks take several in turn: fifteen each for 100 TB.
+TEXT_BYTES_PER_SEGMENT = 32 << 20
+MAX_TASKS = 200_000
 
 _KEYS_AT_ONCE = 2_000_000
-_DOCUMENTS_PER_REQUEST = 256
+_SCORED = f"doc_id long, n_tokens long, {PARTIAL_SUMS}, score double"
 
 
 @dataclass(frozen=True)
@@ -62,16 +66,49 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """The filter as rows of a ``segment`` and its ``words``, and the ``bounds`` of those words laid end to end."""
+    """The filter as a row of a ``segment`` and its ``words`` for each of ``segment_count`` that holds any key."""
 
     segments: DataFrame
-    bounds: np.ndarray
+    segment_count: int
+    largest_segment_bytes: int
     smoothing: Smoothing
     exact_words: WeightTable
 
-    @property
-    def filter_bytes(self) -> int:
-        return 8 * int(self.bounds[-1])
+
+@dataclass(frozen=True)
+class Scorer:
+    """What tasks need of a model: the words and bounds of the segments that are ``at_hand``, and the hottest words."""
+
+    at_hand: Broadcast
+    segment_count: int
+    smoothing: Smoothing
+    summary: Broadcast
+
+    def requests(self, packed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block's ``row`` and each ``segment`` not at hand, the fingerprints whose levels it needs."""
+        for row in (batch.slice(at, 1) for batch in packed for at in range(len(batch))):
+            keys = np.sort(pd.unique(self._ngrams(TokenBlock.unpacked(row)).ravel()))
+            wanted = keys[self._count_at_hand(keys) :]
+            segments, bounds = _by_segment(wanted, self.segment_count)
+            data = Texts(bloom.fingerprints(wanted).view(np.uint8), 4 * bounds).to_arrow().cast(pa.binary())
+            yield pa.record_batch({"segment": segments, "row": pa.repeat(row["row"][0], len(data)), "data": data})
+
+    def scores(self, block: TokenBlock, answers: bytes = b"") -> pa.RecordBatch:
+        """A block's documents, given the ``answers`` to its requests in the order of their segments."""
+        ngrams = self._ngrams(block)
+        places, keys = pd.factorize(ngrams.ravel(), sort=True)
+        probed = bloom.read_levels(*self.at_hand.value, keys[: self._count_at_hand(keys)], self.segment_count)
+        levels = np.concatenate([probed, np.frombuffer(answers, np.int8)])[places].reshape(ngrams.shape)
+        exact = {"n_tokens": np.diff(block.bounds) - 1} | partial_sums(self.summary.value, block.tokens, block.bounds)
+        score = self.smoothing.log10_probabilities(levels, block.bounds)
+        return pa.record_batch({"doc_id": block.doc_ids, **exact, "score": score})
+
+    def _ngrams(self, block: TokenBlock) -> np.ndarray:
+        return ngram_keys(block.tokens, block.bounds, len(self.smoothing.distinct))
+
+    def _count_at_hand(self, sorted_keys: np.ndarray) -> int:
+        _, bounds = self.at_hand.value
+        return bloom.segment_of(sorted_keys, self.segment_count).searchsorted(len(bounds) - 1)
 
 
 def train_bloom_model(
@@ -93,19 +130,15 @@ def train_bloom_model(
         yield _build_segment(key[0].as_py(), batches, order)
 
     schema = "segment int, words binary, distinct array<long>, keys array<long>, counts array<long>"
-    # Hashing would give some tasks several segments and others none.
-    built = stored(partial_counts.repartitionById(segments, "segment").groupBy("segment").applyInArrow(build, schema))
+    built = stored(_by_task(partial_counts, segments).groupBy("segment").applyInArrow(build, schema))
 
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    facts = built.select("segment", F.length("words").alias("bytes"), tokens.alias("tokens"), "distinct").toArrow()
-    sizes = np.zeros(segments, np.int64)
-    sizes[np.asarray(facts["segment"])] = np.asarray(facts["bytes"]) // 8
-    distinct = from_lists(facts["distinct"])[0].reshape(-1, order).sum(axis=0)
-    smoothing = Smoothing(int(np.asarray(facts["tokens"]).sum()), tuple(distinct.tolist()))
-
+    totals = built.agg(F.max(F.length("words")), F.sum(tokens), *(F.sum(F.col("distinct")[n]) for n in range(order)))
+    largest, tokens, *distinct = (total or 0 for total in totals.first())
     counts = built.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "heat")
     exact_words = WeightTable.of(counts.withColumn("weight", F.log10(F.col("heat") + 1)), max_slots)
-    return BloomLanguageModel(built.select("segment", "words"), bounds_of(sizes), smoothing, exact_words)
+    smoothing = Smoothing(tokens, tuple(distinct))
+    return BloomLanguageModel(built.select("segment", "words"), segments, largest, smoothing, exact_words)
 
 
 def score_documents(
@@ -121,17 +154,24 @@ def score_documents(
     them occur in the training texts. ``base_score`` is the add-one estimate from exact counts of single words, and
     ``score`` is the model's.
     """
-    shared = _broadcast_filter(model) if model.filter_bytes <= max_broadcast_bytes else None
-    read = partial(_read, summary=model.exact_words.summary, shared=shared, smoothing=model.smoothing)
-    schema = f"doc_id long, n_tokens long, {PARTIAL_SUMS}, {'score double' if shared else 'tokens array<long>'}"
-    rows = numbered(documents.select(id_of(id_col), text_of(text_col)).mapInArrow(read, schema))
+    at_hand = min(max_broadcast_bytes // max(model.largest_segment_bytes, 1), model.segment_count)
+    shared = _broadcast(model.segments, at_hand)
+    scorer = Scorer(shared, model.segment_count, model.smoothing, model.exact_words.summary)
+    texts = documents.select(id_of(id_col), text_of(text_col))
+    if at_hand == model.segment_count:
+        rows = numbered(texts.mapInArrow(lambda batches: map(scorer.scores, token_blocks(batches)), _SCORED))
+    else:
+        rows = _scored_with_requests(texts, scorer, model.segments.where(F.col("segment") >= at_hand))
     scored = model.exact_words.completed(rows)
-    if not shared:
-        scored = scored.join(_scores_by_request(rows.select("row", "tokens"), model), "row")
     base_score = F.col("weight") - F.col("n_tokens") * math.log10(model.smoothing.add_one_total)
     return scored.select("doc_id", "n_tokens", F.col("hits").alias("n_known"), base_score.alias("base_score"), "score")
 
 
+def _by_task(rows: DataFrame, segments: int) -> DataFrame:
+    """Dealt in turn, as hashing would give some tasks many segments and others none."""
+    return rows.repartitionById(min(segments, MAX_TASKS), "segment")
+
+
 def _count(batches: Iterable[pa.RecordBatch], order: int, segments: int) -> Iterator[pa.RecordBatch]:
     """Counts of millions of n-grams at a time, as one row per segment and order."""
     per_token = (ngram_keys(*Words.of(batch["text"]).marked(), order).T for batch in in_slices(batches))
@@ -151,9 +191,9 @@ def _by_segment(sorted_keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.
 
 def _build_segment(segment: int, batches: Iterable[pa.RecordBatch], order: int) -> pa.RecordBatch:
     tallies = [(np.empty(0, np.int64), np.empty(0, np.int64))] * order
-    for batch in batches:
+    for lot in map(pa.Table.from_batches, gathered(batches, 12 * _KEYS_AT_ONCE, attrgetter("nbytes"))):
         for n, (keys, counts) in enumerate(tallies):
-            more = batch.filter(np.asarray(batch["n"]) == n)
+            more = lot.filter(np.asarray(lot["n"]) == n)
             places, keys = pd.factorize(np.concatenate([keys, from_lists(more["keys"])[0]]))
             summed = np.bincount(places, np.concatenate([counts, from_lists(more["counts"])[0]]))
             tallies[n] = keys, summed.astype(np.int64)
@@ -170,68 +210,43 @@ def _build_segment(segment: int, batches: Iterable[pa.RecordBatch], order: int)
     return pa.record_batch(row | {name: to_lists(values, [0, len(values)]) for name, values in lists.items()})
 
 
-def _broadcast_filter(model: BloomLanguageModel) -> Broadcast:
-    """Fetched a partition at a time, so that the filter is held only once while it is put together."""
-    words = np.empty(model.bounds[-1], np.uint64)
-    for segment, part in model.segments.toLocalIterator():
-        words[model.bounds[segment] : model.bounds[segment + 1]] = np.frombuffer(part, np.uint64)
-    return model.segments.sparkSession.sparkContext.broadcast((words, model.bounds))
-
-
-def _read(
-    batches: Iterable[pa.RecordBatch], summary: Broadcast, shared: Broadcast | None, smoothing: Smoothing
-) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches):
-        tokens, bounds = Words.of(batch["text"]).marked()
-        row = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds) - 1} | partial_sums(summary.value, tokens, bounds)
-        if shared:
-            coded = map(pd.factorize, ngram_keys(tokens, bounds, len(smoothing.distinct)))
-            levels = np.stack([bloom.read_levels(*shared.value, keys)[places] for places, keys in coded])
-            row["score"] = smoothing.log10_probabilities(levels, bounds)
-        else:
-            row["tokens"] = to_lists(tokens, bounds)
-        yield pa.record_batch(row)
-
-
-def _scores_by_request(rows: DataFrame, model: BloomLanguageModel) -> DataFrame:
-    """``row`` and ``score``. Each block of documents asks the segments for the levels of its distinct n-grams."""
-    smoothing, segments = model.smoothing, len(model.bounds) - 1
-
-    def ngrams_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tokens, bounds = from_lists(block["tokens"])
-        keys = ngram_keys(tokens.view(np.uint64), bounds, len(smoothing.distinct))
-        distinct, places = np.unique(keys, return_inverse=True)
-        return distinct, places.reshape(keys.shape), bounds
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys = ngrams_of(block)[0]
-        numbers, bounds = _by_segment(keys, segments)
-        sender = pa.repeat(block["block"][0], len(numbers))
-        packed = [part.tobytes() for part in np.split(keys, bounds[1:-1])]
-        return pa.table({"segment": numbers, "block": sender, "data": packed})
-
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A segment's own row, which has no block, comes before the requests to it."""
-        current: dict[int, np.ndarray] = {}
-        for batch in batches:
-            levels = []
-            for segment, block, data in zip(batch["segment"].to_pylist(), batch["block"], batch["data"]):
-                numbers = np.frombuffer(data.as_py(), np.uint64)
-                if block.is_valid:
-                    words = current.get(segment, numbers[:0])
-                    levels.append(bloom.read_levels(words, np.array([0, len(words)]), numbers).tobytes())
-                else:
-                    current = {segment: numbers}
-            yield batch.drop_columns("data").drop_null().append_column("levels", pa.array(levels, pa.binary()))
+def _broadcast(segments: DataFrame, count: int) -> Broadcast:
+    """The first segments, fetched a partition at a time, so that they are held only once while put together."""
+    first, sizes = segments.where(F.col("segment") < count), np.zeros(count, np.int64)
+    for segment, size in first.select("segment", F.length("words")).collect():
+        sizes[segment] = size // 8
+    bounds = bounds_of(sizes)
+    words = np.empty(bounds[-1], np.uint64)
+    for segment, part in first.toLocalIterator():
+        words[bounds[segment] : bounds[segment + 1]] = np.frombuffer(part, np.uint64)
+    return segments.sparkSession.sparkContext.broadcast((words, bounds))
+
+
+def _scored_with_requests(texts: DataFrame, scorer: Scorer, far_segments: DataFrame) -> DataFrame:
+    """Blocks wait, packed, while their requests go to the segments that were not broadcast."""
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, places, bounds = ngrams_of(block)
-        levels = np.frombuffer(b"".join(answers.sort_by("segment")["levels"].to_pylist()), np.int8)
-        return pa.table({"row": block["row"], "score": smoothing.log10_probabilities(levels[places], bounds)})
-
-    blocks = rows.withColumn("block", quotient(F.col("row"), _DOCUMENTS_PER_REQUEST)).groupBy("block")
-    requests = blocks.applyInArrow(ask, "segment int, block long, data binary")
-    together = requests.union(model.segments.select("segment", F.lit(None).cast("long"), "words"))
-    in_order = together.repartition("segment").sortWithinPartitions("segment", "block")
-    answers = in_order.mapInArrow(answer, "segment int, block long, levels binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, "row long, score double")
+        levels = b"".join(answers.sort_by("segment")["levels"].to_pylist())
+        return pa.table(scorer.scores(TokenBlock.unpacked(block), levels))
+
+    with scratch_space(texts.sparkSession) as hold:
+        blocks = numbered(texts.mapInArrow(lambda batches: map(TokenBlock.packed, token_blocks(batches)), PACKED), hold)
+        requests = blocks.mapInArrow(scorer.requests, "segment int, row long, data binary")
+        together = requests.union(far_segments.select("segment", F.lit(None).cast("long"), "words"))
+        in_order = _by_task(together, scorer.segment_count).sortWithinPartitions("segment", "row")
+        answers = in_order.mapInArrow(_answers, "segment int, row long, levels binary")
+        return numbered(blocks.groupBy("row").cogroup(answers.groupBy("row")).applyInArrow(score, _SCORED))
+
+
+def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A segment's own row, which is no block's, comes before the requests to it."""
+    current: dict[int, np.ndarray] = {}
+    for batch in batches:
+        levels = []
+        for segment, block, data in zip(*(column.to_pylist() for column in batch.columns)):
+            if block is None:
+                current = {segment: np.frombuffer(data, np.uint64)}
+            else:
+                words, asked = current.get(segment, np.empty(0, np.uint64)), np.frombuffer(data, np.uint32)
+                levels.append(bloom.read_levels(words, np.array([0, len(words)]), asked.astype(np.uint64)).tobytes())
+        yield batch.drop_columns("data").drop_null().append_column("levels", pa.array(levels, pa.binary()))

@@ -49,15 +49,17 @@ def test_the_filter_errs_rarely_and_only_upwards():
     assert excess.min() == 0 and (excess > 0).mean() < 0.015
 
 
-def test_scores_are_the_same_with_and_without_a_broadcast(spark):
+def test_scores_are_the_same_however_much_of_the_filter_is_broadcast(spark):
     training = [(number, prose(number, 80)) for number in range(100, 300)] + odd_rows()[:12]
     rows = odd_rows() + [(number, prose(number, 80)) for number in range(200, 900)]
     model = train_bloom_model(frame(spark, training), order=3, text_bytes_per_segment=10_000, max_slots=64)
     result = score_documents(frame(spark, rows), model).collect()
     assert tuples((*row[:3], f"{row.base_score:.8g}") for row in result) == tuples(baseline(training, rows))
 
-    requested = score_documents(frame(spark, rows, partitions=2), model, max_broadcast_bytes=0)
-    assert tuples(requested, "doc_id", "score") == tuples((row.doc_id, row.score) for row in result)
+    for at_hand in (0, model.segment_count // 2):
+        bound = at_hand * model.largest_segment_bytes
+        requested = score_documents(frame(spark, rows, partitions=2), model, max_broadcast_bytes=bound)
+        assert tuples(requested.drop("base_score").collect()) == tuples((*row[:3], row.score) for row in result)
 
     exact = without_false_positives(training, 3)
     errors = [row.score / exact(prose(row.doc_id, 80)) - 1 for row in result if row.doc_id in range(200, 900)]
@@ -68,7 +70,8 @@ def test_nothing_to_learn_from_or_to_score(spark):
     model = train_bloom_model(frame(spark, []))
     scored = score_documents(frame(spark, odd_rows()), model)
     assert set(tuples(scored, "n_known", "base_score", "score")) == {(0, 0, 0)}
-    assert score_documents(frame(spark, []), model).collect() == []
+    for bound in (0, 1 << 20):
+        assert score_documents(frame(spark, []), model, max_broadcast_bytes=bound).collect() == []
 
 
 def test_the_job_learns_nothing_from_the_held_out_fold(spark, data_dir, supplied_rows):
@@ -79,3 +82,7 @@ def test_the_job_learns_nothing_from_the_held_out_fold(spark, data_dir, supplied
     assert {row.doc_id for row in result if not row.held_out} == {row[0] for row in training}
     assert {row.train_tokens for row in result} == {sum(row.n_tokens for row in result if not row.held_out)}
     assert sum(row.score - row.base_score for row in result if row.held_out) > 0
+
+    exact, texts = without_false_positives(training, 2), {row[0]: row[1] for row in supplied_rows}
+    errors = np.abs([row.score / exact(texts[row.doc_id]) - 1 for row in result])
+    assert errors.mean() < 0.01 and np.isclose(errors, 0).any()
