@@ -50,22 +50,21 @@ class PivotTable:
 
     def _search(self, points: np.ndarray, to_pivots: np.ndarray) -> Nearest:
         """All points advance side by side, by a few entries at first and then by more."""
-        bounds = self._lower_bounds(to_pivots)
-        order, going, first = bounds.argsort(axis=1), np.arange(len(points)), 0
+        bounds, order = _in_order(self._lower_bounds(to_pivots))
+        going, first = np.arange(len(points)), 0
         best = Nearest(*np.array([[0], [np.iinfo(np.int64).max], [0]]).repeat(len(points), axis=1))
         # No distance exceeds the way over a pivot. Where its square fits, narrower integers are as exact and faster.
         integer = np.int32 if to_pivots.max() + self.from_pivots.max() < 2**15 else np.int64
         points, book = points.astype(integer), self.entries.astype(integer)
+        point_squares, entry_squares = _squares(points), _squares(book)
         while first < len(self.entries) and len(going):
             # An entry whose bound equals the best distance is tried, as it may tie and have the lower index.
-            going = going[bounds[going, order[going, first]] <= np.sqrt(best.errors[going])]
+            going = going[bounds[going, first] <= np.sqrt(best.errors[going])]
             tried = order[going, first : first + min(first + 1, _ENTRIES_AT_ONCE)]
-            differences = book.take(tried, axis=0)
-            differences -= points[going, None]
-            errors = np.hstack([best.errors[going, None], _squares(differences)])
-            least, entries = errors.min(axis=1), np.hstack([best.entries[going, None], tried])
-            best.entries[going] = np.where(errors == least[:, None], entries, len(self.entries)).min(axis=1)
-            best.errors[going] = least
+            # The terms may wrap around. Their sum fits, so it is exact all the same.
+            products = np.einsum("ptj,pj->pt", book.take(tried, axis=0), points[going])
+            errors = point_squares[going, None] + entry_squares.take(tried) - 2 * products
+            _keep_nearer(best, going, tried, errors)
             best.evaluations[going] = first = first + tried.shape[1]
         return best
 
@@ -77,5 +76,27 @@ class PivotTable:
         return bounds - _ROUNDING * np.maximum(to_pivots.max(axis=1, keepdims=True), self.from_pivots.max())
 
 
-def _squares(differences: np.ndarray) -> np.ndarray:
-    return np.einsum("...j,...j->...", differences, differences)
+def _in_order(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of bounds in ascending order, slightly rounded down, and the entries that they belong to.
+
+    Floats without a sign sort like their bits. With the entry in place of the lowest bits, a sort of values does the
+    work of a much slower sort of indexes.
+    """
+    entry_bits = (1 << (bounds.shape[1] - 1).bit_length()) - 1
+    keys = np.maximum(bounds.view(np.int32), 0) & ~entry_bits | np.arange(bounds.shape[1], dtype=np.int32)
+    keys.sort(axis=1)
+    return (keys & ~entry_bits).view(np.float32), (keys & entry_bits).astype(np.intp)
+
+
+def _keep_nearer(best: Nearest, points: np.ndarray, tried: np.ndarray, errors: np.ndarray) -> None:
+    """Update ``best`` for those of the points that have tried a nearer entry, or an equally near and earlier one."""
+    may_gain = (errors <= best.errors[points, None]).any(axis=1)
+    points = points[may_gain]
+    errors = np.hstack([best.errors[points, None], errors[may_gain]])
+    entries = np.hstack([best.entries[points, None], tried[may_gain]])
+    best.errors[points] = least = errors.min(axis=1)
+    best.entries[points] = np.where(errors == least[:, None], entries, np.iinfo(entries.dtype).max).min(axis=1)
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("...j,...j->...", vectors, vectors)

@@ -58,6 +58,16 @@ def test_pruning_never_changes_the_nearest_entry_or_its_tie(dims, spread, offset
     assert np.array_equal(nearest.entries, exact.argmin(axis=1)) and np.array_equal(nearest.errors, exact.min(axis=1))
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 255, 256])
+def test_points_close_together_but_far_from_zero_get_exact_errors(count):
+    chance = np.random.default_rng(count)
+    points, entries = (chance.integers(-9, 9, (rows, 16)) + 10**8 for rows in (600, count))
+    pivots = choose_pivots(entries, 4)
+    nearest = PivotTable(entries, pivots).nearest(points, pivot_distances(points, pivots))
+    exact = all_distances(points, entries)
+    assert np.array_equal(nearest.entries, exact.argmin(axis=1)) and np.array_equal(nearest.errors, exact.min(axis=1))
+
+
 def test_pivots_spare_most_evaluations_where_vectors_have_structure(spark):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(1500, 3)) @ chance.normal(size=(3, 64))
