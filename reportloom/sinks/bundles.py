@@ -21,6 +21,11 @@ def build_bundles(landed: Landed) -> DataFrame:
 
     A bundle is one value, so its blocks meet in one row. The page cap bounds how many they are.
     """
+    return bundled_runs(landed).select("run_id", "report", F.isnull("code").alias("success"), "bundle")
+
+
+def bundled_runs(landed: Landed) -> DataFrame:
+    """The outcome of every paged run that has a response, with its ``bundle``."""
     block = F.struct(
         "page_no",
         object_of(*_as_received("chunk", "count"), member("data", Unwrapping.DATA_ONLY.text)).alias("text"),
@@ -36,9 +41,8 @@ def build_bundles(landed: Landed) -> DataFrame:
         member("files", array_of(F.slice("blocks.text", 1, stop_page))),
     )
     failure = error_object(landed.catalog)
-    return follow_pages(pages, blocks=F.sort_array(F.collect_list("block"))).select(
-        "run_id", "report", success.alias("success"), F.when(success, bundle).otherwise(failure).alias("bundle")
-    )
+    runs = follow_pages(pages, blocks=F.sort_array(F.collect_list("block")))
+    return runs.withColumn("bundle", F.when(success, bundle).otherwise(failure)).drop("blocks")
 
 
 def publish_bundles(bundles: DataFrame, store: Store) -> None:

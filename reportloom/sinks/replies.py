@@ -13,8 +13,7 @@ from reportloom.operators.envelope import DATA, payload_text
 from reportloom.operators.faults import error_object
 from reportloom.operators.landed import Landed
 from reportloom.operators.matrix import matrix_json, weekly_figures
-from reportloom.operators.paging import trim_pages
-from reportloom.sinks.bundles import build_bundles
+from reportloom.sinks.bundles import bundled_runs
 from reportloom.sinks.formats import Table
 
 REPLIES = Table("replies", "json", partition_by=("report",), nested="body")
@@ -22,18 +21,25 @@ REPLIES = Table("replies", "json", partition_by=("report",), nested="body")
 # The only two HTTP statuses that clients are given.
 OK, FAILED = 200, 500
 
+_OUTCOME = ("run_id", "tenant_id", "report", "requested_at", "stop_page", "code", "record_count")
+
 
 def build_replies(landed: Landed, requests: DataFrame) -> DataFrame:
     """One row per run, answered or not: ``status``, and ``body`` as JSON text in its report's own shape."""
+    return replied_runs(landed, requests).select("run_id", "report", "status", "body")
+
+
+def replied_runs(landed: Landed, requests: DataFrame) -> DataFrame:
+    """:func:`build_replies` with each run's ``stop_page``, ``code`` and ``record_count``, from the same decoding."""
     catalog = landed.catalog
     builders = [
-        (catalog.handled_as(Handling.PAGED), build_bundles),
+        (catalog.handled_as(Handling.PAGED), _bundles),
         (catalog.handled_as(Handling.MATRIX), _matrices),
-        (catalog.where(lambda report: not report.is_paged), _single_replies),
+        (catalog.handled_as(*set(Handling) - {Handling.PAGED, Handling.MATRIX}), _single_replies),
     ]
     parts = (build(landed.only(*reports.names)) for reports, build in builders if reports.names)
-    replies = reduce(DataFrame.union, parts, _unanswered(landed, requests)).toDF("run_id", "report", "success", "body")
-    return replies.select("run_id", "report", F.when(F.col("success"), OK).otherwise(FAILED).alias("status"), "body")
+    replies = reduce(DataFrame.union, parts, _unanswered(landed, requests)).toDF(*_OUTCOME, "body")
+    return replies.withColumn("status", F.when(F.isnull("code"), OK).otherwise(FAILED))
 
 
 def _unanswered(landed: Landed, requests: DataFrame) -> DataFrame:
@@ -42,24 +48,37 @@ def _unanswered(landed: Landed, requests: DataFrame) -> DataFrame:
         requests.where(F.col("report").isin(landed.catalog.names))
         .join(landed.responses.select("run_id").distinct(), "run_id", "left_anti")
         .withColumns({"stop_page": F.lit(1), "code": F.lit("missing_page"), **nothing_said})
-        .select("run_id", "report", F.lit(False), error_object(landed.catalog))
+        .withColumn("record_count", F.lit(0).cast("bigint"))
+        .select(*_OUTCOME, error_object(landed.catalog))
     )
 
 
+def _bundles(landed: Landed) -> DataFrame:
+    return bundled_runs(landed).select(*_OUTCOME, "bundle")
+
+
 def _matrices(landed: Landed) -> DataFrame:
-    return matrix_json(weekly_figures(landed.counted().good_pages())).select("run_id", "report", F.lit(True), "matrix")
+    """A failed run goes along as one without periods, so that no reply is decoded a second time for its fault."""
+    runs = _unpaged_runs(landed.counted()).withColumn("periods", F.when(F.isnull("code"), F.col("periods")))
+    run = (*_OUTCOME, "failure")
+    return matrix_json(weekly_figures(runs, run), run).select(*_OUTCOME, F.ifnull("failure", "matrix"))
 
 
 def _single_replies(landed: Landed) -> DataFrame:
-    """All unpaged runs except the good matrices, whose weeks need a grouping of their own."""
-    catalog, is_good = landed.catalog, F.col("run_is_good")
+    catalog = landed.catalog
     directories = catalog.per_report(lambda r: r.fields if r.handling is Handling.DIRECTORY else None, _directory)
-    body = F.when(is_good, F.ifnull(directories, catalog.per_handling(payload_text))).otherwise(error_object(catalog))
+    body = F.coalesce("failure", directories, catalog.per_handling(payload_text))
+    return _unpaged_runs(landed.counted()).select(*_OUTCOME, body)
+
+
+def _unpaged_runs(counted: Landed) -> DataFrame:
+    """Each run's one decoded page with the run's outcome, and with its error object as ``failure`` if it has one."""
+    has_failed = F.isnotnull("code")
     return (
-        trim_pages(landed.counted().pages(), catalog)
-        .where(~is_good | catalog.report_is(lambda report: report.handling is not Handling.MATRIX))
+        counted.pages()
         .withColumnsRenamed({"page_no": "stop_page", "fault": "code"})
-        .select("run_id", "report", is_good, body)
+        .withColumn("record_count", F.when(has_failed, 0).otherwise(F.col("record_count")))
+        .withColumn("failure", F.when(has_failed, error_object(counted.catalog)))
     )
 
 

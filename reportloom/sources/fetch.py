@@ -3,9 +3,9 @@
 import datetime
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache, partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -56,7 +56,7 @@ def fetch_batches(
     followed by the rows that the transport attached to it.
     """
     attempt = partial(_attempt, connect(), cache(credentials))
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = (row for batch in batches for row in _rows_of(batch.schema.names, batch.columns))
     held, characters = [], 0
     for _, own_rows in groupby(rows, itemgetter("run_id", "page_no")):
         for row in _fetch_pages(next(own_rows) | {"attached": own_rows}, attempt, waits):
@@ -68,6 +68,26 @@ def fetch_batches(
     yield pa.RecordBatch.from_pylist(held, FETCHED)
 
 
+def _rows_of(names: Sequence[str], columns: Sequence[pa.Array]) -> Iterator[dict[str, Any]]:
+    return (dict(zip(names, values)) for values in zip(*map(_values_of, columns)))
+
+
+def _values_of(column: pa.Array) -> Iterable[Any]:
+    """What ``to_pylist`` gives, without its cost of wrapping every value in an Arrow scalar first."""
+    kind = column.type
+    if column.null_count:
+        present = iter(_values_of(column.drop_null()))
+        return (next(present) if is_valid else None for is_valid in _values_of(column.is_valid()))
+    if pa.types.is_struct(kind) and kind.num_fields:
+        return _rows_of([field.name for field in kind], column.flatten())
+    if pa.types.is_map(kind) and len(column):
+        entries = list(zip(_values_of(column.keys), _values_of(column.items)))
+        return (entries[start:end] for start, end in pairwise(_values_of(column.offsets)))
+    if pa.types.is_integer(kind) or kind in (pa.string(), pa.bool_(), pa.timestamp("us")):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def _fetch_pages(
     call: Call, attempt: Callable[[Call, Mapping[str, str]], tuple[Reply, str]], waits: Sequence[float]
 ) -> Iterator[dict[str, Any]]:

@@ -3,6 +3,7 @@
 import base64
 import hmac
 import os
+import re
 import secrets
 import time
 from collections.abc import Mapping
@@ -10,6 +11,7 @@ from dataclasses import dataclass, fields
 from urllib.parse import parse_qsl, quote, urlsplit
 
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
+_UNRESERVED = re.compile(r"[A-Za-z0-9._~-]*")
 
 
 class MissingCredentialsError(RuntimeError):
@@ -45,9 +47,11 @@ def signature_base(url: str, parameters: Mapping[str, str]) -> str:
     """The text to sign: the method, the normalised address and all parameters, those in ``url`` included."""
     parts = urlsplit(url)
     host = parts.netloc.lower().removesuffix(_DEFAULT_PORTS.get(parts.scheme, ""))
-    pairs = [*parse_qsl(parts.query, keep_blank_values=True), *parameters.items()]
-    query = "&".join(map("=".join, sorted((_encode(key), _encode(value)) for key, value in pairs)))
-    return "&".join(map(_encode, ("GET", f"{parts.scheme}://{host}{parts.path or '/'}", query)))
+    pairs = [*(parse_qsl(parts.query, keep_blank_values=True) if parts.query else ()), *parameters.items()]
+    query = "&".join(map("=".join, sorted(_encode_pairs(pairs))))
+    # The query is encoded once more, and by now holds no other reserved characters than these.
+    query = query.replace("%", "%25").replace("&", "%26").replace("=", "%3D")
+    return "&".join(("GET", _encode(f"{parts.scheme}://{host}{parts.path or '/'}"), query))
 
 
 def authorization(url: str, parameters: Mapping[str, str], credentials: Credentials) -> str:
@@ -62,9 +66,17 @@ def authorization(url: str, parameters: Mapping[str, str], credentials: Credenti
     }
     key = f"{_encode(credentials.consumer_secret)}&{_encode(credentials.token_secret)}"
     digest = hmac.digest(key.encode(), signature_base(url, {**parameters, **protocol}).encode(), "sha256")
-    members = {"realm": credentials.account_id, **protocol, "oauth_signature": base64.b64encode(digest).decode()}
-    return "OAuth " + ",".join(f'{name}="{_encode(value)}"' for name, value in members.items())
+    signature = base64.b64encode(digest).decode().replace("+", "%2B").replace("/", "%2F").replace("=", "%3D")
+    members = [*_encode_pairs([("realm", credentials.account_id), *protocol.items()]), ("oauth_signature", signature)]
+    return "OAuth " + ",".join([f'{name}="{value}"' for name, value in members])
+
+
+def _encode_pairs(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Names and values rarely need any escape, which one look at them all can tell."""
+    if _UNRESERVED.fullmatch("".join(map("".join, pairs))):
+        return pairs
+    return [(_encode(name), _encode(value)) for name, value in pairs]
 
 
 def _encode(text: str) -> str:
-    return quote(text, safe="")
+    return text if _UNRESERVED.fullmatch(text) else quote(text, safe="")

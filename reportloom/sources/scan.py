@@ -55,11 +55,14 @@ class Scanner:
     first_wait_seconds: float = 1.0
     calls_per_wave: int | None = None
 
-    def land(self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None) -> DataFrame:
+    def land(
+        self, calls: DataFrame, store: Store, landed_elsewhere: DataFrame | None = None, compact: bool = True
+    ) -> DataFrame:
         """Make the calls once, append every attempt to the store's ``responses``, and return each page's last.
 
         Their ids lie above all in the store and in ``landed_elsewhere``. If the last scan of the same calls was
-        stopped, this one completes it; if it finished, this one fetches afresh.
+        stopped, this one completes it; if it finished, this one fetches afresh. Turn ``compact`` off for a store
+        that is read once and thrown away.
         """
         size, checksum = calls.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
         names = (f"scan-{(checksum or 0) % 2**64:016x}-{number}" for number in count(1))
@@ -74,7 +77,8 @@ class Scanner:
         # A load without tables marks the scan as finished.
         with store.load(scan):
             pass
-        store.compact()
+        if compact:
+            store.compact()
         parts = ("first", "rest") if self.prefetch else ("all",)
         return self._last_attempts(store, *(f"{scan}-{part}" for part in parts))
 
@@ -93,7 +97,10 @@ class Scanner:
         # Salted, or the calls of one wave would all share a few lanes.
         wave = F.pmod(F.xxhash64(F.lit("wave"), "run_id", "page_no"), F.lit(waves))
         rows = self.transport.attach(calls.withColumn("place", F.lit(0))).withColumn("wave", wave)
-        with scratch_table(rows.hint("rebalance", "wave"), "wave") if waves > 1 else nullcontext(rows) as planned:
+        # A file per wave and core: with fewer, most cores would wait while each wave is read back.
+        piece = F.pmod(F.xxhash64("run_id", "page_no"), F.lit(calls.sparkSession.sparkContext.defaultParallelism))
+        in_pieces = rows.withColumn("_piece", piece).hint("rebalance", "wave", "_piece").drop("_piece")
+        with scratch_table(in_pieces, "wave") if waves > 1 else nullcontext(rows) as planned:
             for number in range(waves):
                 fetched = self._fetch(planned.where(F.col("wave") == number), last_id + 1)
                 with store.load(f"wave-{number}") as load:

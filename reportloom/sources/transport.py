@@ -16,6 +16,8 @@ from reportloom.operators.keys import ATTEMPT_ORDER
 from reportloom.operators.ordering import last_per_group
 
 _READ_BYTES = 1 << 16
+# The 64-bit words of the bitmap that marks the runs being called.
+_SIEVE_WORDS = 1 << 19
 
 
 class Request(NamedTuple):
@@ -157,18 +159,33 @@ class ReplayTransport:
     def attach(self, calls: DataFrame) -> DataFrame:
         # The kinds of report are as few as the rows of the catalog.
         reports = [row.report for row in calls.select("report").distinct().collect()]
-        called = self._responses.where(F.col("report").isin(reports))
-        recorded = last_per_group(called, ["run_id", "page_no"], ATTEMPT_ORDER).select(
-            "run_id", F.col("page_no").alias("place"), F.struct(*Reply._fields).alias("reply")
+        called = _sifted(self._responses.where(F.col("report").isin(reports)), calls)
+        recorded = called.select(
+            "run_id", F.col("page_no").alias("place"), F.struct(*Reply._fields).alias("reply"), *ATTEMPT_ORDER
         )
         reach = calls.select("run_id", "tenant_id", "page_no", "last_page")
-        asked = recorded.join(reach.hint("merge"), "run_id").where("place BETWEEN page_no AND last_page")
+        attempts = recorded.join(reach.hint("merge"), "run_id").where("place BETWEEN page_no AND last_page")
+        # The join has brought each run together, so choosing among its attempts takes no shuffle of its own.
+        asked = last_per_group(attempts, [*reach.columns, "place"], ATTEMPT_ORDER).drop(*ATTEMPT_ORDER)
         return calls.unionByName(asked, allowMissingColumns=True)
 
     def connector(self) -> Callable[[], Send]:
         return _Replay
 
 
+def _sifted(responses: DataFrame, calls: DataFrame) -> DataFrame:
+    """All responses of the runs called and a few others, so that a small scan does not shuffle a whole recording.
+
+    Only a bitmap of bounded size is broadcast. The more runs it marks, the more others pass.
+    """
+    run = F.xxhash64("run_id")
+    word = F.pmod(F.shiftright(run, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), run.bitwiseAND(63).cast("int"))
+    bitmap = calls.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return responses.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 class _Replay:
     """Reads through each call's recorded pages as they are asked for, holding one at a time."""
 

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from reportloom.catalog import PARTNER_FIELDS, Catalog
 from reportloom.folders import Folder
-from reportloom.operators.columns import with_scope
 from reportloom.operators.landed import Landed
 from reportloom.operators.ordering import last_per_group
-from reportloom.operators.paging import with_unanswered
-from reportloom.session import new_folder, scratch_table
+from reportloom.session import may_broadcast, new_folder, scratch_table
 from reportloom.sinks.formats import Table
-from reportloom.sinks.replies import build_replies
+from reportloom.sinks.replies import replied_runs
 from reportloom.sinks.store import Load, Store
 from reportloom.sources.scan import Scanner, read_calls
 from reportloom.sources.tables import read_catalog
@@ -26,7 +24,7 @@ def answer_requests(batch: DataFrame, store: Store, load: Load, data_dir: str, s
     pending = last_per_group(batch, ["run_id"], ["requested_at"]).join(answered.select("run_id"), "run_id", "left_anti")
     pages = Store(spark, new_folder(spark, "pages"))
     with scratch_table(pending) as requests, Folder(spark, pages.root).temporary():
-        fetched = scanner.land(read_calls(spark, data_dir, requests), pages)
+        fetched = scanner.land(read_calls(spark, data_dir, requests), pages, compact=False)
         catalog = read_catalog(spark, data_dir).with_fields({"partners": PARTNER_FIELDS})
         load.write({ANSWERS: answers_from(fetched, requests, catalog)})
 
@@ -37,14 +35,13 @@ def answers_from(fetched: DataFrame, requests: DataFrame, catalog: Catalog) -> D
     A call that was cut off at its time limit has the ``code`` "timeout", and reads as a transport fault in the reply.
     """
     landed = Landed(fetched.where(F.col("ending") != "silence"), catalog, is_counted=True)
-    outcomes = with_unanswered(with_scope(requests, catalog), landed.runs())
-    late = fetched.where(F.col("ending") == "timeout").select("run_id", F.col("page_no").alias("stop_page"), "ending")
-    replies = build_replies(landed, requests).select("run_id", "status", F.col("body").alias("reply"))
-    # Spark sizes replies by the compressed pages they came from, and might otherwise broadcast them.
-    answers = outcomes.join(late, ["run_id", "stop_page"], "left").join(replies.hint("merge"), "run_id")
+    cut_off = fetched.where(F.col("ending") == "timeout").select("run_id", F.col("page_no").alias("stop_page"))
+    # While timeouts are few, the finished replies need not be shuffled to meet them.
+    late = cut_off.withColumn("ending", F.lit("timeout")).hint("broadcast" if may_broadcast(cut_off) else "merge")
+    answers = replied_runs(landed, requests).join(late, cut_off.columns, "left")
     code, pages_read = F.ifnull("ending", "code").alias("code"), F.col("stop_page").alias("pages_read")
     request = "run_id", "tenant_id", "report", "requested_at"
-    return answers.select(*request, code, "status", pages_read, "record_count", "reply")
+    return answers.select(*request, code, "status", pages_read, "record_count", F.col("body").alias("reply"))
 
 
 def read_answers(store: Store) -> DataFrame:

@@ -26,7 +26,7 @@ from reportloom.plans import (
 from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sinks.formats import Table
 from reportloom.sources.tables import read_landed, read_table
-from reportloom.streaming import latest
+from reportloom.streaming import answers, latest
 from tests.brute_force import analysis, ingestion
 from tests.brute_force.model import Tables
 from tests.compare import assert_rows
@@ -132,6 +132,23 @@ def test_jobs_of_several_steps_parse_each_reply_once(spark, sample, tmp_path, mo
     assert sum(rows._jdf.queryExecution().analyzed().toString().count("parse_json(") for rows in computed) == loads
 
 
+def test_answers_take_outcome_and_reply_from_one_decoding(spark, odd):
+    landed, requests = read_landed(spark, odd.folder), read_table(spark, odd.folder, "report_requests")
+    fetched = landed.counted().responses.withColumn("ending", F.lit("reply"))
+    for report in ("customers", "cash_inflow", "sales_orders"):
+        assert plan_of(answers.answers_from(fetched, requests, landed.catalog.only(report))).count("parseJson") == 1
+
+
+def test_appended_loads_are_read_in_one_scan(spark, tmp_path):
+    store, table = Store(spark, tmp_path), Table("t", partition_by=("part",))
+    for first, stop in ((0, 3), (3, 3), (3, 4)):
+        with store.load("more") as load:
+            load.write({table: spark.range(first, stop).selectExpr("concat('0', id % 2) AS part", "id")})
+    assert plan_of(store.read("t")).count("FileScan") == 1
+    assert_rows(store.read("t"), [("00", 0), ("01", 1), ("00", 2), ("01", 3)])
+    assert_rows(store.read("t", F.col("part") == "01"), [("01", 1), ("01", 3)])
+
+
 def test_splitting_off_the_errors_neither_caches_nor_decodes_the_good_replies(spark, odd, monkeypatch):
     plans, publish = [], Store.publish
 

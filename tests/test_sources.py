@@ -26,12 +26,12 @@ from reportloom.plans import scans
 from reportloom.plans.health import request_stale_reports
 from reportloom.plans.paged_runs import refetch_plan
 from reportloom.plans.refresh import refresh_all_reports
-from reportloom.sources import feed_files, oauth
+from reportloom.sources import feed_files, fetch, oauth
 from reportloom.sources.feed_files import read_feed_folder
 from reportloom.sources.oauth import Credentials
 from reportloom.sources.scan import Scanner, plan_calls
 from reportloom.sources.tables import read_table
-from reportloom.sources.transport import HttpTransport, ReplayTransport, Request
+from reportloom.sources.transport import HttpTransport, ReplayTransport, Request, _sifted
 from tests.brute_force import ingestion
 from tests.compare import assert_rows, rows_of
 from tests.samples import page, write_table
@@ -261,6 +261,26 @@ def test_a_long_run_is_replayed_with_a_row_per_page(spark, sample, tmp_path):
     assert count == 201 and widest < 6000
 
 
+def test_replaying_a_few_runs_leaves_the_rest_of_the_recording_behind(spark):
+    recording = spark.range(-5000, 5000).toDF("run_id")
+    kept = {row.run_id for row in _sifted(recording, recording.where("run_id % 100 = 0")).collect()}
+    assert kept >= set(range(-5000, 5000, 100)) and len(kept) < 110
+
+
+def test_calls_reach_python_with_every_value_as_it_was():
+    columns = [
+        pa.array([2**63 - 1, None, -1, 0]),
+        pa.array(["ñ", None, "", "b"]),
+        pa.array([True, None, False, True]),
+        pa.array([1, None, -1, 2**55], pa.timestamp("us")),
+        pa.array([[("a", "1")], None, [], [("b", None), ("c", "3")]], pa.map_(pa.string(), pa.string())),
+        pa.array([{"n": 1, "list": [1]}, None, {"n": None, "list": None}, {"n": 2, "list": []}]),
+    ]
+    for column in columns:
+        for part in (column, column[2:], column[1:2], column[:0]):
+            assert list(fetch._values_of(part)) == part.to_pylist()
+
+
 def test_replies_are_landed_once_and_later_scans_append_with_new_ids(spark, sample, tmp_path):
     sample.run("partners")
     folder = sample.save(tmp_path)

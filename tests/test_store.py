@@ -87,6 +87,16 @@ def test_loads_replace_and_withdraw_whole_keys_across_compaction(store, pairs, m
     assert store.has_load("load-0")
 
 
+def test_a_pile_of_loads_is_rewritten_only_once(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "LOADS_PER_MERGE", 2)
+    for number in range(5):
+        with store.load(f"load-{number}") as load:
+            load.write({PLAIN: pairs((number, ""))})
+    store.compact()
+    assert store.load_names() == ["merged"] and len(list(Path(store.root).glob("*-merged"))) == 1
+    assert rows_of(store.read("plain"), "key") == [(number,) for number in range(5)]
+
+
 def test_a_load_name_cannot_leave_the_store(store):
     with pytest.raises(ValueError, match="load name"), store.load("../elsewhere"):
         pass
