@@ -1,5 +1,6 @@
 """Every run as the status and JSON body that a workbook's web query expects to receive."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,9 @@ def _bundles(landed: Landed) -> DataFrame:
 
 def _matrices(landed: Landed) -> DataFrame:
     """A failed run goes along as one without periods, so that no reply is decoded a second time for its fault."""
-    runs = _unpaged_runs(landed.counted()).withColumn("periods", F.when(F.isnull("code"), F.col("periods")))
+    counted = landed.counted()
+    spread = replace(counted, responses=counted.responses.repartition(landed.tasks_to_expand(), "run_id"))
+    runs = _unpaged_runs(spread).withColumn("periods", F.when(F.isnull("code"), F.col("periods")))
     run = (*_OUTCOME, "failure")
     return matrix_json(weekly_figures(runs, run), run).select(*_OUTCOME, F.ifnull("failure", "matrix"))
 

@@ -13,6 +13,7 @@ from reportloom.analytics.health import freshness
 from reportloom.operators.columns import with_scope
 from reportloom.plans import (
     cash,
+    exports,
     flat_extract,
     health,
     inspection,
@@ -290,6 +291,19 @@ def test_a_series_with_most_requests_is_split_in_the_join(spark, sample, tmp_pat
     assert "skew=true" in plan_of(result)
 
 
+def most_rows_in_a_file(rows):
+    return rows.select(F.input_file_name().alias("file")).groupBy("file").count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("runs", [100, 400])
+def test_more_matrices_take_more_tasks_rather_than_larger_ones(spark, sample, tmp_path, monkeypatch, runs):
+    monkeypatch.setattr("reportloom.operators.landed.MOST_BYTES_EXPANDED", 4000, raising=False)
+    for _ in range(runs):
+        sample.run("cash_inflow", {"periods": [{f"2026-01-{day:02}": {}} for day in range(1, 11)]})
+    replies = exports.write_replies(spark, sample.save(tmp_path))
+    assert replies.where("status = 200").count() == runs and most_rows_in_a_file(replies) <= 40
+
+
 def test_run_ids_are_broadcast_only_while_they_are_few(spark, odd, monkeypatch):
     customers = read_landed(spark, odd.folder, "customers")
     expected = [(reply.response_id,) for run in odd.current("customers") for reply in run.pages]
