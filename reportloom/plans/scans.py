@@ -89,9 +89,15 @@ def fetch_live_reports(
 
 def fetch_reports(calls: DataFrame, catalog: Catalog, store: Store, scanner: Scanner) -> DataFrame:
     """Land the replies to ``calls``, and tell for each page read where it was asked for and what came back."""
-    pages = judge_attempts(scanner.land(calls, store), catalog).withColumns(_fingerprint() | _exchange())
+    pages = scanner.land(calls, store).withColumns(_fingerprint() | _exchange())
     described = ("endpoint", "script_id", "subsidiary_sent", "status", "body_sha256", "transport_failed")
-    return trim_pages(pages, catalog).select("run_id", "page_no", "tenant_id", "report", *described)
+    columns, paged = ["run_id", "page_no", "tenant_id", "report", *described], catalog.handled_as(Handling.PAGED)
+    if not paged.names:
+        return pages.select(columns)
+    # Only a paged run can have pages beyond its end, so no other reply needs decoding.
+    is_paged = F.col("report").isin(paged.names)
+    read = trim_pages(judge_attempts(pages.where(is_paged), paged), paged)
+    return read.select(columns).union(pages.where(~is_paged).select(columns))
 
 
 def fetch_pending_reports(

@@ -23,15 +23,18 @@ from reportloom.plans import (
     paged_runs,
     quality,
     sales,
+    scans,
 )
 from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sinks.formats import Table
 from reportloom.sources.tables import read_landed, read_table
+from reportloom.sources.transport import ReplayTransport
 from reportloom.streaming import answers, latest
 from tests.brute_force import analysis, ingestion
 from tests.brute_force.model import Tables
 from tests.compare import assert_rows
 from tests.samples import page, write_table
+from tests.test_sources import scanner
 
 # Sizes at which adaptive execution treats a few thousand rows as it would treat gigabytes.
 AS_IF_HUGE = {
@@ -140,6 +143,16 @@ def test_answers_take_outcome_and_reply_from_one_decoding(spark, odd):
         assert plan_of(answers.answers_from(fetched, requests, landed.catalog.only(report))).count("parseJson") == 1
 
 
+def test_a_scan_in_waves_decodes_only_its_paged_replies_and_in_one_step(spark, odd, odd_rows):
+    half = len(odd_rows.requests) // 2 + 1
+    in_waves = scanner(ReplayTransport(read_table(spark, odd.folder, "responses")), calls_per_wave=half)
+    pages = scans.fetch_live_reports(spark, odd.folder, scanner=in_waves)
+    _, decoded = plan_of(pages).split("parseJson")
+    reports = re.search(r"PartitionFilters: \[.*?\]", decoded)[0]
+    assert "customers" in reports and "NOT" not in reports and "partners" not in reports
+    assert_rows(pages, ingestion.fetch_live_reports(odd))
+
+
 def test_appended_loads_are_read_in_one_scan(spark, tmp_path):
     store, table = Store(spark, tmp_path), Table("t", partition_by=("part",))
     for first, stop in ((0, 3), (3, 3), (3, 4)):
