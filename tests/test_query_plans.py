@@ -317,6 +317,15 @@ def test_more_matrices_take_more_tasks_rather_than_larger_ones(spark, sample, tm
     assert replies.where("status = 200").count() == runs and most_rows_in_a_file(replies) <= 40
 
 
+@pytest.mark.parametrize("runs", [100, 400])
+def test_more_payloads_are_flattened_by_more_tasks_rather_than_larger_ones(spark, sample, tmp_path, monkeypatch, runs):
+    monkeypatch.setattr("reportloom.operators.landed.MOST_BYTES_EXPANDED", 3000, raising=False)
+    for _ in range(runs):
+        sample.run("sales_orders", {"data": list(range(50))})
+    leaves = exports.flatten_payloads(spark, sample.save(tmp_path))
+    assert leaves.count() == 50 * runs and most_rows_in_a_file(leaves) <= 50 * 40
+
+
 def test_run_ids_are_broadcast_only_while_they_are_few(spark, odd, monkeypatch):
     customers = read_landed(spark, odd.folder, "customers")
     expected = [(reply.response_id,) for run in odd.current("customers") for reply in run.pages]
