refresh_incremental: work out the runs of a load once

Symptom: Each of a load's seven tables read the new attempts again for the runs to replace, six recomputed the run outcomes, and reading the state back scanned the newer records twice.
Evidence: On 0.01 GB, 971,560 rows read in 65 file scans and 127 stages, 68 MB shuffled; on 0.08 GB the run passed 1,500 MB of driver memory in its last step and was stopped, 5,145,982 rows in.
Fix: Run outcomes are computed once per load and feed every table and its withdrawals; the stored state takes the replaced run ids from the runs table (new keys_in argument of Store.read).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1698 -> 1433 s, shuffle 6.44 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 72.17 -> 41.62 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 6784 -> 6504 s, shuffle 41.91 -> 38.45 GB, spill 0.04 -> 0.00 GB, read 372.11 -> 218.42 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 1040 -> 612 MB; with hot keys, at 1 GB of input CPU 1507 -> 1417 s, shuffle 6.44 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 72.15 -> 41.83 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,11 @@ def apply_load(store: Store, landed: Landed, name: str) -> Load:
         arrived = load.read(ATTEMPTS.name)
         earlier = under_page_cap(store.history(ATTEMPTS.name, arrived, ["run_id"], "requested_at"), landed.catalog)
         known = arrived.unionByName(earlier, allowMissingColumns=True)
-        with cached(paging.latest_attempts(known, landed.catalog)) as pages:
-            tables = refresh_tables(pages, paging.run_outcomes(pages, landed.catalog), landed.catalog)
-            touched = arrived.select("run_id").distinct()
+        with (
+            cached(paging.latest_attempts(known, landed.catalog)) as pages,
+            cached(paging.run_outcomes(pages, landed.catalog)) as runs,
+        ):
+            tables, touched = refresh_tables(pages, runs, landed.catalog), runs.select("run_id")
             load.write({_by_run(table): with_deletes(rows, touched) for table, rows in tables.items()})
     store.compact()
     return load
@@ -61,11 +64,13 @@ def apply_load(store: Store, landed: Landed, name: str) -> Load:
 
 def stored_state(store: Store | Load, catalog: Catalog) -> DataFrame:
     """One row per stored run: whether it is good, its stored fault, and its rows in the manifest and in its report."""
-    rows = store.read(RUNS.name).select("run_id", "report", F.lit(False).alias("is_page"))
-    parts = [store.read(ERRORS.name).select("run_id", "code")]
-    parts += [store.read(report).select("run_id", F.lit(True).alias("is_record")) for report in catalog.names]
+    # A load replaces the same runs in all its tables, so the far larger records need not be searched for their ids.
+    read = partial(store.read, keys_in=RUNS.name) if isinstance(store, Store) else store.read
+    rows = read(RUNS.name).select("run_id", "report", F.lit(False).alias("is_page"))
+    parts = [read(ERRORS.name).select("run_id", "code")]
+    parts += [read(report).select("run_id", F.lit(True).alias("is_record")) for report in catalog.names]
     if catalog.has_paged:
-        parts.append(store.read(MANIFEST.name).select("run_id", F.lit(True).alias("is_page")))
+        parts.append(read(MANIFEST.name).select("run_id", F.lit(True).alias("is_page")))
     for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
     return rows.groupBy("run_id").agg(

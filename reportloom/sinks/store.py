@@ -144,9 +144,13 @@ class Store:
         """The folder with a table's newest files. After :meth:`publish` that is the whole table."""
         return self._loads_with(name)[-1].folder(name)
 
-    def read(self, name: str, where: Column | None = None) -> DataFrame:
-        """A table as all finished loads have left it. A condition on its key is applied to every file read."""
-        return _standing(_combined(self._loads_with(name), name, where))
+    def read(self, name: str, where: Column | None = None, keys_in: str | None = None) -> DataFrame:
+        """A table as all finished loads have left it. A condition on its key is applied to every file read.
+
+        Newer loads are read a second time for the keys that they replace. ``keys_in`` may name another table to read
+        for that, in which each load holds the same keys.
+        """
+        return _standing(_combined(self._loads_with(name), name, where, keys_in))
 
     def read_during(self, name: str, rows: DataFrame, clock: str) -> DataFrame:
         """The stored rows whose time column ``clock`` lies within the spans that it covers in ``rows``.
@@ -229,7 +233,7 @@ def publish_table(rows: DataFrame, name: str, root: str | None) -> DataFrame:
     return Store(rows.sparkSession, root).publish({Table(name): rows}).read(name)
 
 
-def _combined(loads: Sequence[Load], name: str, where: Column | None = None) -> DataFrame:
+def _combined(loads: Sequence[Load], name: str, where: Column | None = None, keys_in: str | None = None) -> DataFrame:
     """A table's rows in these loads, withdrawals included; for a keyed table, those of each key's newest load.
 
     Older loads are only checked against the keys of newer ones. While those are few, no stored row is shuffled.
@@ -239,14 +243,18 @@ def _combined(loads: Sequence[Load], name: str, where: Column | None = None) ->
     key = newest_first[0].table(name).key
     if len(parts) == 1 or not key:
         return _union(parts)
-    aged = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)]
-    newer = _union(aged[:-1]).groupBy(*key).min("_age").toDF(*(f"_newer_{column}" for column in (*key, "age")))
+    replacing = [load.changes(keys_in) for load in newest_first[:-1]] if keys_in else parts[:-1]
+    newer = _union(_aged(replacing)).groupBy(*key).min("_age").toDF(*(f"_newer_{column}" for column in (*key, "age")))
     same_key = (F.equal_null(column, f"_newer_{column}") for column in key)
     is_replaced = reduce(and_, same_key, F.col("_newer_age") < F.col("_age"))
-    still_newest = _union(aged[1:]).join(newer, is_replaced, "left_anti")
+    still_newest = _union(_aged(parts)[1:]).join(newer, is_replaced, "left_anti")
     return _union([parts[0], still_newest.drop("_age")])
 
 
+def _aged(newest_first: Sequence[DataFrame]) -> list[DataFrame]:
+    return [part.withColumn("_age", F.lit(age)) for age, part in enumerate(newest_first)]
+
+
 def _scans(loads: Sequence[Load], name: str) -> list[DataFrame]:
     """A table's changes in each load, or in all at once where they only append Parquet files of the same form."""
     forms = [(load.table(name), load.tables[name]["schema"]) for load in loads]

@@ -16,6 +16,7 @@ from reportloom.plans import (
     exports,
     flat_extract,
     health,
+    incremental,
     inspection,
     landing,
     ledger,
@@ -27,7 +28,7 @@ from reportloom.plans import (
 )
 from reportloom.plans.refresh import refresh_all_reports
 from reportloom.sinks.formats import Table
-from reportloom.sources.tables import read_landed, read_table
+from reportloom.sources.tables import read_declared, read_landed, read_table
 from reportloom.sources.transport import ReplayTransport
 from reportloom.streaming import answers, latest
 from tests.brute_force import analysis, ingestion
@@ -242,6 +243,18 @@ def test_a_batch_of_few_tenants_among_many_reads_few_rows(spark, sample, tmp_pat
     assert stored == 2 * tenants and 400 <= scanned < 0.05 * stored
 
 
+def test_a_load_reads_its_attempts_once_for_all_tables_and_the_state_each_record_once(spark, sample, tmp_path):
+    for _ in range(10):
+        sample.run("customers", page([{}] * 50))
+    landed, store = read_declared(spark, sample.save(tmp_path), "customers"), Store(spark, tmp_path / "out")
+    first_execution = next_execution(spark)
+    first = incremental.apply_load(store, landed, "first")
+    attempts_read = rows_scanned_since(spark, first_execution, first.folder("attempts"))
+    again = incremental.apply_load(store, landed, "again")
+    assert_rows(incremental.stored_state(store, landed.catalog).select("stored_records"), [(50,)] * 10)
+    assert (attempts_read, rows_scanned_since(spark, first_execution, again.folder("customers"))) == (10, 500)
+
+
 def test_one_late_row_does_not_make_a_batch_read_all_history_since(spark, tmp_path):
     days = spark.range(100).selectExpr("id", "timestamp_ntz'2026-01-01' + make_dt_interval(int(id)) AS at")
     store = Store(spark, tmp_path).publish({Table("t"): days})
