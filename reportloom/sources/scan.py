@@ -17,7 +17,7 @@ from reportloom.operators.envelope import DOCUMENT, decode_responses
 from reportloom.operators.faults import delivery_fault
 from reportloom.operators.keys import ATTEMPT_ORDER, REQUEST
 from reportloom.operators.ordering import last_per_group
-from reportloom.session import checkpointed, scratch_table
+from reportloom.session import cached_on_disk, checkpointed, scratch_table
 from reportloom.sinks.formats import Table
 from reportloom.sinks.store import Store
 from reportloom.sources import fetch, oauth, transport
@@ -64,16 +64,18 @@ class Scanner:
         stopped, this one completes it; if it finished, this one fetches afresh. Turn ``compact`` off for a store
         that is read once and thrown away.
         """
-        size, checksum = calls.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
-        names = (f"scan-{(checksum or 0) % 2**64:016x}-{number}" for number in count(1))
-        scan = next(name for name in names if not store.has_load(name))
-        if self.prefetch:
-            first_calls = calls.withColumn("last_page", F.col("page_no"))
-            first_pages = self._land_in_waves(first_calls, size, store, f"{scan}-first", landed_elsewhere)
-            rest = _calls_after(first_pages, calls)
-            self._land_in_waves(rest, rest.count(), store, f"{scan}-rest", landed_elsewhere)
-        else:
-            self._land_in_waves(calls, size, store, f"{scan}-all", landed_elsewhere)
+        # The checksum, the transport and the waves would otherwise each read and join the requests again.
+        with cached_on_disk(calls):
+            size, checksum = calls.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
+            names = (f"scan-{(checksum or 0) % 2**64:016x}-{number}" for number in count(1))
+            scan = next(name for name in names if not store.has_load(name))
+            if self.prefetch:
+                first_calls = calls.withColumn("last_page", F.col("page_no"))
+                first_pages = self._land_in_waves(first_calls, size, store, f"{scan}-first", landed_elsewhere)
+                rest = _calls_after(first_pages, calls)
+                self._land_in_waves(rest, rest.count(), store, f"{scan}-rest", landed_elsewhere)
+            else:
+                self._land_in_waves(calls, size, store, f"{scan}-all", landed_elsewhere)
         # A load without tables marks the scan as finished.
         with store.load(scan):
             pass

@@ -255,6 +255,17 @@ def test_a_load_reads_its_attempts_once_for_all_tables_and_the_state_each_record
     assert (attempts_read, rows_scanned_since(spark, first_execution, again.folder("customers"))) == (10, 500)
 
 
+@pytest.mark.parametrize("calls_per_wave", [None, 5])
+def test_a_scan_reads_its_requests_once(spark, sample, tmp_path, calls_per_wave):
+    for _ in range(10):
+        sample.run("partners", {})
+    recording = read_table(spark, sample.save(tmp_path), "responses")
+    replay = scanner(ReplayTransport(recording), calls_per_wave=calls_per_wave)
+    runs, first_execution = recording.count(), next_execution(spark)
+    assert scans.fetch_live_reports(spark, str(tmp_path), scanner=replay).where("status = 200").count() == runs
+    assert rows_scanned_since(spark, first_execution, f"{tmp_path}/report_requests.parquet") == runs
+
+
 def test_one_late_row_does_not_make_a_batch_read_all_history_since(spark, tmp_path):
     days = spark.range(100).selectExpr("id", "timestamp_ntz'2026-01-01' + make_dt_interval(int(id)) AS at")
     store = Store(spark, tmp_path).publish({Table("t"): days})

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 import requests
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import functions as F
 
 from reportloom import Store
@@ -26,6 +26,7 @@ from reportloom.plans import scans
 from reportloom.plans.health import request_stale_reports
 from reportloom.plans.paged_runs import refetch_plan
 from reportloom.plans.refresh import refresh_all_reports
+from reportloom.session import cached
 from reportloom.sources import feed_files, fetch, oauth
 from reportloom.sources.feed_files import read_feed_folder
 from reportloom.sources.oauth import Credentials
@@ -252,6 +253,20 @@ def test_a_stopped_scan_fetches_no_finished_wave_again(spark, sample, tmp_path,
     assert len(after) == len({row.response_id for row, _ in after}) == 60
 
 
+def test_calls_may_be_repeated_null_or_absent_and_stay_cached_only_if_they_were(spark, sample, tmp_path):
+    sample.run("partners", None)
+    unanswered = sample.run("partners", tenant_id=None)
+    sample.requests += [*sample.requests, unanswered | {"run_id": None}, unanswered | {"run_id": 3, "report": None}]
+    folder = sample.save(tmp_path)
+    calls = plan_calls(read_table(spark, folder, "report_requests"), read_table(spark, folder, "report_catalog"))
+    replay = scanner(ReplayTransport(read_table(spark, folder, "responses")))
+    landed = replay.land(calls, Store(spark)).select("run_id", "status", "body", "ending")
+    assert_rows(landed, [(1, 200, None, "reply"), (2, None, None, "silence"), (None, None, None, "silence")])
+    assert calls.storageLevel == StorageLevel.NONE
+    with cached(calls.where("run_id < 0")) as no_calls:
+        assert replay.land(no_calls, Store(spark)).isEmpty() and no_calls.storageLevel.useMemory
+
+
 def test_a_long_run_is_replayed_with_a_row_per_page(spark, sample, tmp_path):
     sample.run("customers", *[page(["x" * 5000], True)] * 200)
     folder = sample.save(tmp_path)
