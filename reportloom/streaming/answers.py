@@ -7,7 +7,7 @@ from reportloom.catalog import PARTNER_FIELDS, Catalog
 from reportloom.folders import Folder
 from reportloom.operators.landed import Landed
 from reportloom.operators.ordering import last_per_group
-from reportloom.session import may_broadcast, new_folder, scratch_table
+from reportloom.session import cached_on_disk, may_broadcast, new_folder, scratch_table
 from reportloom.sinks.formats import Table
 from reportloom.sinks.replies import replied_runs
 from reportloom.sinks.store import Load, Store
@@ -20,10 +20,13 @@ ANSWERS = Table("answers", lookup_by="run_id")
 def answer_requests(batch: DataFrame, store: Store, load: Load, data_dir: str, scanner: Scanner) -> None:
     """Add to ``answers`` a row for each run that has none. The catalog in ``data_dir`` is read anew for every batch."""
     spark = batch.sparkSession
-    answered = store.history(ANSWERS.name, batch, ["run_id"], "requested_at")
-    pending = last_per_group(batch, ["run_id"], ["requested_at"]).join(answered.select("run_id"), "run_id", "left_anti")
     pages = Store(spark, new_folder(spark, "pages"))
-    with scratch_table(pending) as requests, Folder(spark, pages.root).temporary():
+    with (
+        # Spark would read the batch's files whole for each use: its time spans, its run ids and its rows.
+        cached_on_disk(batch),
+        scratch_table(_pending(batch, store)) as requests,
+        Folder(spark, pages.root).temporary(),
+    ):
         fetched = scanner.land(read_calls(spark, data_dir, requests), pages, compact=False)
         catalog = read_catalog(spark, data_dir).with_fields({"partners": PARTNER_FIELDS})
         load.write({ANSWERS: answers_from(fetched, requests, catalog)})
@@ -52,3 +55,8 @@ def read_answers(store: Store) -> DataFrame:
 def find_answer(store: Store, run_id: int) -> DataFrame:
     """One run's answer, or no row while it has none. Only the pages of files that could hold it are read."""
     return store.read(ANSWERS.name, F.col("run_id") == run_id)
+
+
+def _pending(batch: DataFrame, store: Store) -> DataFrame:
+    answered = store.history(ANSWERS.name, batch, ["run_id"], "requested_at")
+    return last_per_group(batch, ["run_id"], ["requested_at"]).join(answered.select("run_id"), "run_id", "left_anti")

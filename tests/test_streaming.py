@@ -94,6 +94,21 @@ def test_a_published_run_is_not_fetched_again(spark, sample, tmp_path):
     assert rows_of(answers.read_answers(store), "run_id", "status") == [(1, 200), (2, 200)]
 
 
+def test_each_batch_of_requests_is_read_once_and_may_be_empty_or_hold_copies_and_nulls(spark, sample, tmp_path):
+    good, blank, unanswered = sample.run("region_sales", [1]), sample.run("region_sales", None), sample.run("customers")
+    folder = sample.save(tmp_path, without=["report_requests"])
+    replay, rows_read = scanner(ReplayTransport(read_table(spark, folder, "responses"))), []
+    nulls = [unanswered | {"requested_at": None}, good | {"run_id": None}, good | {"run_id": 4, "report": None}]
+    for number, requests in enumerate([[good, good], [good, blank, *nulls], []]):
+        write_table(tmp_path / f"report_requests.parquet/{number}.parquet", "report_requests", requests)
+        stream = jobs.stream_answer_requests(spark, folder, f"{folder}/out", scanner=replay)
+        stream.awaitTermination()
+        rows_read.append(sum(progress.numInputRows for progress in stream.recentProgress))
+    published = answers.read_answers(Store(spark, f"{folder}/out")).select("run_id", "code")
+    assert_rows(published, [(1, None), (2, "invalid_json"), (3, "missing_page"), (None, "missing_page")])
+    assert rows_read == [2, 5, 0]
+
+
 def test_a_trickling_feed_is_answered_as_a_timeout(spark, sample, tmp_path):
     folder = with_a_trickling_feed(sample, tmp_path)
     jobs.stream_answer_requests(spark, folder, f"{folder}/out", scanner=scanner(dawdling())).awaitTermination()
